@@ -1,0 +1,100 @@
+"""The clean view of facts and labels that every analysis starts from.
+
+Sizes to keep in mind: a run may have any number of samples, and a key any number of repeated
+facts, but once repeats are settled a sample has one cell per gene, which a genome limits. So
+windows and arrays span the genes of a sample or a comparison, and never the samples of a run.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from exprlake.functions.labels import any_null, flowcell_of
+from exprlake.skew import add_up
+from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE
+
+PER_MILLION = 1e6
+UNKNOWN_LABELS = ("", "nan")
+
+# Statistics are rounded to this many decimals before ranking, so that float noise breaks no tie.
+TIE_DECIMALS = 9
+
+
+def usable_facts(facts: DataFrame) -> DataFrame:
+    """The facts with a complete key and a count of zero or more."""
+    return facts.where(~any_null(CELL) & (F.col("expression_value") >= 0))
+
+
+def cells(facts: DataFrame) -> DataFrame:
+    """One row per run, gene and sample; ``reads`` is the largest usable count reported for it."""
+    return usable_facts(facts).groupBy(*CELL).agg(F.max("expression_value").alias("reads"))
+
+
+def per_sample() -> WindowSpec:
+    """The window of one sample's cells."""
+    return Window.partitionBy(*SAMPLE)
+
+
+def sample_total() -> Column:
+    """The sum of ``reads`` over a cell's sample, as a double so that it cannot overflow."""
+    return F.sum(F.col("reads").cast("double")).over(per_sample())
+
+
+def log_cpm(reads: Column, total: Column) -> Column:
+    """log2(1 + counts per million)."""
+    return F.log2(1 + F.try_divide(PER_MILLION * reads, total))
+
+
+def sequenced_cells(facts: DataFrame) -> DataFrame:
+    """The cells of samples that have any reads, with the sample's ``total`` and ``log_cpm``."""
+    counted = cells(facts).withColumn("total", sample_total()).where("total > 0")
+    return counted.withColumn("log_cpm", log_cpm(F.col("reads"), F.col("total")))
+
+
+def sequenced_samples(facts: DataFrame) -> DataFrame:
+    """The samples that have any reads, found without settling repeats."""
+    return usable_facts(facts).where("expression_value > 0").select(*SAMPLE).distinct()
+
+
+def sample_groups(samples: DataFrame) -> DataFrame:
+    """Each grouped sample's ``group_name``; of several, the smallest."""
+    grouped = samples.where(~any_null(["sample_id", "group_name"]))
+    return grouped.groupBy(*SAMPLE).agg(F.min("group_name").alias("group_name"))
+
+
+def sample_conditions(samples: DataFrame) -> DataFrame:
+    """Each labelled sample's ``cell_type`` and ``status``; of several pairs, the smallest."""
+    labelled = samples.where(~any_null(["sample_id", "cell_type", "status"]))
+    pairs = labelled.groupBy(*SAMPLE).agg(F.min(F.struct("cell_type", "status")).alias("pair"))
+    return pairs.select(*SAMPLE, "pair.*")
+
+
+def is_known(label: str) -> Column:
+    """Whether a label says something, unlike null, empty text and ``nan``."""
+    return ~F.col(label).isin(*UNKNOWN_LABELS)
+
+
+def sample_cell_types(samples: DataFrame) -> DataFrame:
+    """Each sample's known ``cell_type``; of several, the smallest."""
+    known = samples.where(is_known("cell_type"))
+    return known.groupBy(*SAMPLE).agg(F.min("cell_type").alias("cell_type"))
+
+
+def sample_libraries(facts: DataFrame) -> DataFrame:
+    """Each sample's ``library_name``; of several, the smallest."""
+    libraries = facts.select(*SAMPLE, "library_name").distinct()
+    return libraries.groupBy(*SAMPLE).agg(F.min_by("library_name", "library_name").alias("library_name"))
+
+
+def sample_flowcells(facts: DataFrame) -> DataFrame:
+    """Each sample's ``flowcell``, or null if its library name does not give one."""
+    return sample_libraries(facts).select(*SAMPLE, flowcell_of("library_name").alias("flowcell"))
+
+
+def run_shapes(facts: DataFrame) -> DataFrame:
+    """The number of ``genes`` and ``samples`` with cells in each run, to size its tasks."""
+    usable = usable_facts(facts)
+    sides = (
+        usable.select(*key).distinct().select("run_id", F.lit(1).alias(name))
+        for name, key in (("genes", GENE), ("samples", SAMPLE))
+    )
+    return add_up(RUN, *sides)
