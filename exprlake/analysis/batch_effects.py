@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import flat, map_to_rows, owners
-from exprlake.operators.cells import is_known, sample_flowcells, sample_groups, sequenced_cells
+from exprlake.operators.sample_labels import is_known, sample_flowcells, sample_groups
 from exprlake.operators.summaries import latest_runs
-from exprlake.session import checkpoint, write_through
-from exprlake.skew import of_runs, salted_join, splittable_join, stacked
+from exprlake.operators.vectors import cells, sequenced_vectors, with_gene_values
+from exprlake.session import checkpoint
+from exprlake.skew import Lookup, splittable_join, stacked
 from exprlake.sources.tables import GENE, RUN, SAMPLE
 
 _BATCH = ("run_id", "gene_id", "flowcell_key")
@@ -106,10 +107,11 @@ def _group_levels(sums: DataFrame, run_penalty: float, flowcell_penalty: float)
 
 def _batch_effects(sums: DataFrame, run_penalty: float, flowcell_penalty: float) -> DataFrame:
     """The run effect plus the flowcell effect of each batch, for each gene."""
-    levels = write_through(_group_levels(sums, run_penalty, flowcell_penalty))
-    batches = splittable_join(sums, levels, ["gene_id", "group_key"]).groupBy(*_BATCH).agg(
+    levels = Lookup(_group_levels(sums, run_penalty, flowcell_penalty), ["gene_id", "group_key"])
+    batches = levels.join(sums).groupBy(*_BATCH).agg(
         F.sum("weight").alias("weight"), F.expr("sum(total - weight * level)").alias("excess")
     )
+    batches = checkpoint(batches)
     weight, excess = F.col("weight"), F.col("excess")
     share = flowcell_penalty / (weight + flowcell_penalty)
     runs = batches.groupBy(*GENE).agg(
@@ -132,24 +134,28 @@ def remove_batch_effects(
 
     A penalty is the number of samples it takes for an effect to be half believed.
     """
-    current = checkpoint(latest_runs(runs).select("run_id", "dataset"))
-    facts = of_runs(facts, current, "sample_id")
+    current = Lookup(latest_runs(runs).select("run_id", "dataset"), RUN)
+    facts = current.pick(facts, "sample_id")
     groups = sample_groups(samples.where(is_known("cell_type") & is_known("status")))
-    labels = salted_join(sample_flowcells(facts), current, RUN, ["sample_id"])
-    labels = labels.join(groups, list(SAMPLE), "left")
-    columns = ["dataset", *SAMPLE, "gene_id", "group_name", "flowcell", "log_cpm"]
-    compendium = write_through(sequenced_cells(facts).join(labels, list(SAMPLE)).select(*columns))
-
-    keyed = compendium.withColumns(
+    labels = current.join(sample_flowcells(facts), spread=["sample_id"])
+    labels = labels.join(groups, list(SAMPLE), "left").withColumns(
         {"group_key": F.xxhash64("group_name"), "flowcell_key": F.xxhash64("flowcell")}
     )
+    vectors = checkpoint(sequenced_vectors(facts, labels))
+
     weight = F.when(F.isnull("group_name"), _UNLABELLED_WEIGHT).otherwise(1.0)
-    sums = keyed.groupBy(*_BATCH, "group_key").agg(
+    sums = cells(vectors).groupBy(*_BATCH, "group_key").agg(
         F.sum(weight).alias("weight"), F.sum(weight * F.col("log_cpm")).alias("total")
     )
-    effects = _batch_effects(write_through(sums), run_penalty, flowcell_penalty)
-    return splittable_join(keyed, effects, _BATCH).selectExpr(
-        *columns,
+    effects = _batch_effects(checkpoint(sums), run_penalty, flowcell_penalty)
+    adjusted = with_gene_values(vectors, effects, ["run_id", "flowcell_key"])
+    return cells(adjusted, "run_effect", "flowcell_effect").selectExpr(
+        "dataset",
+        *SAMPLE,
+        "gene_id",
+        "group_name",
+        "flowcell",
+        "log_cpm",
         "run_effect",
         "flowcell_effect",
         "log_cpm - run_effect - flowcell_effect AS corrected_log_cpm",

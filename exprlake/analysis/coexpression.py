@@ -9,37 +9,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import as_lists, as_matrix, flat, owners
-from exprlake.operators.cells import sequenced_cells
 from exprlake.operators.components import connected_components
-from exprlake.session import checkpoint, write_through
+from exprlake.operators.vectors import cells, log_cpm, sequenced_vectors, with_gene_values
+from exprlake.session import checkpoint
 from exprlake.skew import splittable_join, with_position
-from exprlake.sources.tables import CELL, GENE, SAMPLE
+from exprlake.sources.tables import GENE, SAMPLE
 
 _SMALLEST_SQUARES = 1e-9
 
 
-def _centred_cells(facts: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
-    """The widely measured genes with a ``slot`` from 0, and their log CPM less the run mean, ``z``."""
-    counts = write_through(sequenced_cells(facts).select(*CELL, "log_cpm"))
-    samples = counts.select(*SAMPLE).distinct().count()
-    means = counts.groupBy(*GENE).agg(F.avg("log_cpm").alias("mean"), F.count("*").alias("cells"))
+def _centred_vectors(facts: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The widely measured genes, each with a ``slot`` from 0, and each sample's ``cells`` in them.
+
+    A cell has the gene's ``slot`` and ``z``, its log CPM less the gene's mean in the run.
+    """
+    vectors = checkpoint(sequenced_vectors(facts))
+    means = cells(vectors).groupBy(*GENE).agg(F.avg("log_cpm").alias("mean"), F.count("*").alias("n"))
     means = checkpoint(means)
-    coverage = means.groupBy("gene_id").agg(F.sum("cells").alias("cells"))
-    wide = with_position(coverage.where(100 * F.col("cells") >= min_percent * samples), [], ["gene_id"])
-    slots = checkpoint(wide.selectExpr("gene_id", "int(position - 1) AS slot"))
-    centred = splittable_join(counts, splittable_join(means, slots, ["gene_id"]), GENE)
-    return slots, centred.selectExpr(*SAMPLE, "slot", "log_cpm - mean AS z")
+    coverage = means.groupBy("gene_id").agg(F.sum("n").alias("n"))
+    wide = coverage.where(100 * F.col("n") >= min_percent * vectors.count())
+    slots = with_position(wide, [], ["gene_id"]).selectExpr("gene_id", "int(position - 1) AS slot")
+    slots = checkpoint(slots)
+
+    def centred(cell: Column) -> Column:
+        z = log_cpm(cell["reads"], F.col("total")) - cell["mean"]
+        return F.struct(cell["slot"].alias("slot"), z.alias("z"))
+
+    kept = F.expr("filter(arrays_zip(slot, reads, mean), cell -> cell.slot IS NOT NULL)")
+    placed = with_gene_values(vectors, splittable_join(means.drop("n"), slots, ["gene_id"], "left"))
+    return slots, placed.select(*SAMPLE, F.transform(kept, centred).alias("cells"))
 
 
-def _tiles(centred: DataFrame, blocks: int, width: int) -> DataFrame:
+def _tiles(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
     """Each sample's cells in the blocks ``low`` and ``high``; ``right`` is null if they are one."""
-    vectors = centred.groupBy(*SAMPLE).agg(F.collect_list(F.struct("slot", "z")).alias("cells"))
     parts = f"transform(sequence(0, {blocks - 1}), b -> filter(cells, c -> c.slot div {width} = b))"
-    tasks = centred.sparkSession.sparkContext.defaultParallelism
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
     shard = F.pmod(F.xxhash64(*SAMPLE), math.ceil(2 * tasks / (blocks * (blocks + 1))))
     return (
         vectors.select(shard.alias("shard"), F.expr(parts).alias("parts"))
@@ -68,7 +76,7 @@ def coexpressed_pairs(
 
     Log CPM is centred within each run first, so that differences between studies link nothing.
     """
-    slots, centred = _centred_cells(facts, min_percent)
+    slots, centred = _centred_vectors(facts, min_percent)
     genes = max(slots.count(), 1)
     width = min(genes, block_genes)
 

@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.functions.arrays import flat, owners
-from exprlake.operators.cells import TIE_DECIMALS, run_shapes, sequenced_cells
+from exprlake.functions.arrays import dense_log_cpm, flat
+from exprlake.operators.vectors import TIE_DECIMALS, run_shapes, sample_vectors
+from exprlake.session import checkpoint
 from exprlake.skew import salted_join, top_rows
 from exprlake.sources.tables import RUN, SAMPLE
 
@@ -22,11 +23,9 @@ _BLOCK_CELLS = 2_000_000
 _CANCELLATION = 1e-4
 
 
-def _dense(block: pa.Table, genes: np.ndarray) -> np.ndarray:
+def _centred(block: pa.Table, genes: np.ndarray) -> np.ndarray:
     """A block as samples by genes, each sample centred, with NaN for absent cells."""
-    cells = block["cells"]
-    matrix = np.full((len(block), len(genes)), np.nan)
-    matrix[owners(cells), np.searchsorted(genes, flat(cells, "gene_id"))] = flat(cells, "log_cpm")
+    matrix = dense_log_cpm(block, genes)
     return matrix - np.nanmean(matrix, axis=1, keepdims=True)
 
 
@@ -58,11 +57,13 @@ def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _best(
     block: pa.Table, others: pa.Table, shared: np.ndarray, correlation: np.ndarray, limit: int
 ) -> pa.Table:
-    """``others`` is sorted by id, so a stable sort gives ties to the smallest."""
+    """``others`` is sorted by id, so taking the first maximum gives ties to the smallest."""
     score = correlation.round(TIE_DECIMALS)
-    order = np.argsort(-score, axis=1, kind="stable")[:, :limit]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(score, order, axis=1)))
-    columns = order[rows, places]
+    remaining, chosen = np.nan_to_num(score, nan=-2), np.zeros(score.shape, bool)
+    for _ in range(min(limit, len(others))):
+        best = np.arange(len(block)), remaining.argmax(axis=1)
+        chosen[best], remaining[best] = True, -2
+    rows, columns = np.nonzero(chosen & np.isfinite(score))
     return pa.table(
         {
             "run_id": block["run_id"].take(rows),
@@ -80,9 +81,9 @@ def best_correlated(facts: DataFrame, limit: int = 3, block_samples: int = 1024)
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("sample_id")
-        genes = np.unique(flat(tile["cells"], "gene_id"))
+        genes = np.unique(flat(tile["genes"]))
         low, high = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
-        shared, correlation = _correlate(_dense(low, genes), _dense(high, genes))
+        shared, correlation = _correlate(_centred(low, genes), _centred(high, genes))
         if tile["low"][0] == tile["high"][0]:
             np.fill_diagonal(correlation, np.nan)
             return _best(low, high, shared, correlation, limit)
@@ -93,11 +94,10 @@ def best_correlated(facts: DataFrame, limit: int = 3, block_samples: int = 1024)
             ]
         )
 
-    per_block = F.least(F.lit(block_samples), F.ceil(_BLOCK_CELLS / F.col("genes")))
-    blocks = run_shapes(facts).select("run_id", F.ceil(F.col("samples") / per_block).alias("blocks"))
-    vectors = sequenced_cells(facts).groupBy(*SAMPLE).agg(
-        F.collect_list(F.struct("gene_id", "log_cpm")).alias("cells")
-    )
+    vectors = sample_vectors(facts).where("has_reads").select(*SAMPLE, "genes", "reads", "total")
+    vectors = checkpoint(vectors)
+    per_block = F.least(F.lit(block_samples), F.ceil(_BLOCK_CELLS / F.col("gene_count")))
+    blocks = run_shapes(vectors).select("run_id", F.ceil(F.col("sample_count") / per_block).alias("blocks"))
     tiles = (
         salted_join(vectors, blocks, RUN, ["sample_id"])
         .withColumn("block", F.pmod(F.xxhash64("sample_id"), "blocks"))

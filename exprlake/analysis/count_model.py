@@ -13,22 +13,24 @@ The steps follow Robinson and Smyth (2007) and Love, Huber and Anders (2014).
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprlake.analysis.differential import CONTROL
-from exprlake.analysis.normalization import size_factors
+from exprlake.analysis.normalization import with_size_factors
+from exprlake.functions.arrays import dense
 from exprlake.functions.significance import two_sided_p, with_q_value
-from exprlake.operators.cells import cells, is_known, sample_conditions
-from exprlake.session import checkpoint, write_through
-from exprlake.skew import salted_join, splittable_join
+from exprlake.operators.sample_labels import is_known, sample_conditions
+from exprlake.operators.vectors import by_block, cells, sequenced_vectors
+from exprlake.session import checkpoint
+from exprlake.skew import Lookup, cogroup, salted_join
 from exprlake.sources.tables import GENE, RUN, SAMPLE
 
 FACTORS = ("cell_type", "status")
 
 _DEPTH_STEPS_PER_DOUBLING = 4
-_STRATA_PER_TASK = 100_000
+SUMS_PER_TASK = 100_000
 _TYPICAL_DISPERSION = 0.1
 _SMALLEST_DISPERSION = 1e-4
 _PRIOR_COUNT = 0.125
@@ -44,74 +46,61 @@ _FITS = (
 )
 
 
-def _scaled_samples(counts: DataFrame, samples: DataFrame) -> DataFrame:
+def _sized_vectors(facts: DataFrame, samples: DataFrame) -> DataFrame:
     """Labelled samples with their ``size``: the median ratio, or failing that the relative depth."""
-    totals = counts.where("reads > 0").groupBy(*SAMPLE).agg(F.expr("ln(sum(double(reads))) AS log_total"))
-    centres = totals.groupBy("run_id").agg(F.avg("log_total").alias("centre"))
-    sized = salted_join(totals, centres, RUN, ["sample_id"]).join(size_factors(counts), list(SAMPLE))
     labels = sample_conditions(samples.where(is_known("cell_type") & is_known("status")))
-    return sized.join(labels, list(SAMPLE)).selectExpr(
-        *SAMPLE, *FACTORS, "coalesce(size_factor, exp(log_total - centre)) AS size"
+    vectors = checkpoint(sequenced_vectors(facts, labels))
+    typical = vectors.groupBy("run_id").agg(F.exp(F.avg(F.log("total"))).alias("typical_total"))
+    sized = (
+        salted_join(with_size_factors(vectors), typical, RUN, ["sample_id"])
+        .withColumn("size", F.coalesce("size_factor", F.col("total") / F.col("typical_total")))
+        .withColumn("depth", F.floor(F.log2("size") * _DEPTH_STEPS_PER_DOUBLING))
     )
+    return checkpoint(by_block(sized.select(*vectors.columns, "size", "depth")))
 
 
-def _strata(counts: DataFrame, scaled: DataFrame) -> DataFrame:
-    reads, size = F.col("reads").cast("double"), F.col("size")
-    depth = F.floor(F.log2(size) * _DEPTH_STEPS_PER_DOUBLING).alias("depth")
-    return splittable_join(counts, scaled, SAMPLE).groupBy(*GENE, *FACTORS, depth).agg(
-        F.count("*").alias("n"),
-        F.sum(reads).alias("reads"),
-        F.sum(size).alias("size"),
-        F.sum(size * size).alias("size_squares"),
-        F.sum(reads * reads / size).alias("read_squares"),
-    )
-
-
-def _gene_moments(strata: DataFrame) -> DataFrame:
+def _gene_moments(vectors: DataFrame) -> DataFrame:
     """Each gene's mean and ``raw`` dispersion, from Pearson's statistic within replicate groups.
 
     Groups with low counts say little about dispersion, so ``freedom`` counts them only in part.
     """
-    sums = ("n", "reads", "size", "size_squares", "read_squares")
-    groups = strata.groupBy(*GENE, *FACTORS).agg(
-        F.count("*").alias("strata"), *(F.sum(name).alias(name) for name in sums)
-    )
+    sums = {
+        "n": "count(*)",
+        "reads": "sum(double(reads))",
+        "size": "sum(size)",
+        "size_squares": "sum(size * size)",
+        "read_squares": "sum(reads / size * reads)",
+    }
+    groups = cells(vectors).groupBy(*GENE, *FACTORS)
+    groups = groups.agg(*(F.expr(total).alias(name) for name, total in sums.items()))
     n, reads, size, size_squares, read_squares = map(F.col, sums)
     rate, overdispersed = reads / size, _TYPICAL_DISPERSION * reads / n
     raw = (read_squares / rate - reads - (n - 1)) / (rate * (size - size_squares / size))
     freedom = (n - 1) * (overdispersed / (1 + overdispersed)) ** 2
-    genes = groups.groupBy(*GENE).agg(
-        F.sum("strata").alias("strata"),
+    return groups.groupBy(*GENE).agg(
         (F.sum(reads) / F.sum(size)).alias("base_mean"),
         F.sum(freedom).alias("freedom"),
         F.try_divide(F.sum(F.when(freedom > 0, freedom * raw)), F.sum(freedom)).alias("raw"),
     )
-    return genes.where("base_mean > 0")
 
 
 def _shared_dispersions(genes: DataFrame, prior_freedom: float) -> DataFrame:
     """Pull each gene's dispersion towards the weighted fit ``level + slope / mean`` of its run."""
-    weight, x, y = F.col("freedom"), 1 / F.col("base_mean"), F.col("raw")
+    weight, x, y = F.col("freedom"), F.expr("try_divide(1, base_mean)"), F.col("raw")
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return F.try_divide(F.sum(weight * value), F.sum(weight))
 
     spread = mean(x * x) - mean(x) ** 2
     fitted = F.when(spread > 1e-6 * mean(x * x), (mean(x * y) - mean(x) * mean(y)) / spread)
     slope = F.greatest(fitted, F.lit(0))
-    trends = genes.groupBy("run_id").agg(
-        slope.alias("slope"),
-        (mean(y) - slope * mean(x)).alias("level"),
-        F.ceil(F.max("strata") * F.count("*") / _STRATA_PER_TASK).alias("blocks"),
-    )
+    trends = genes.groupBy("run_id").agg(slope.alias("slope"), (mean(y) - slope * mean(x)).alias("level"))
     trend = F.greatest("level", F.lit(_SMALLEST_DISPERSION)) + F.col("slope") * x
     pooled = weight * F.greatest(y, F.lit(0)) + prior_freedom * trend
     return salted_join(genes, trends.where(F.isnotnull("level")), RUN, ["gene_id"]).select(
         *GENE,
-        "base_mean",
         (pooled / (weight + prior_freedom)).alias("dispersion"),
         (weight + prior_freedom).alias("freedom"),
-        F.pmod(F.xxhash64("gene_id"), "blocks").alias("block"),
     )
 
 
@@ -137,43 +126,68 @@ def _reweighted_least_squares(
     return coefficients, np.sqrt(np.linalg.inv(information).diagonal(axis1=1, axis2=2))
 
 
-def _fit_block(strata: pd.DataFrame) -> pd.DataFrame:
+def _fit_block(strata: pa.Table, genes: pa.Table) -> pa.Table:
     """Fit all genes of a block, which share a run and so a design."""
-    _, first_of_gene, rows = np.unique(strata["gene_id"], return_index=True, return_inverse=True)
-    columns = strata.groupby([*FACTORS, "depth"]).ngroup().to_numpy()
-    first_of_stratum = np.unique(columns, return_index=True)[1]
-
-    def grid(values: pd.Series) -> np.ndarray:
-        matrix = np.zeros((len(first_of_gene), len(first_of_stratum)))
-        matrix[rows, columns] = values
-        return matrix
+    genes = genes.sort_by("gene_id")
+    has_reads = np.asarray(genes["dispersion"].is_valid())
+    n, reads, size = (
+        np.nan_to_num(dense(strata, name, np.asarray(genes["gene_id"]))).T[has_reads]
+        for name in ("n", "reads", "size")
+    )
+    genes = genes.filter(has_reads)
 
-    terms, design = [], [np.ones(len(first_of_stratum))]
+    terms, design = [], [np.ones(len(strata))]
     for factor in FACTORS:
-        labels, baseline = strata[factor].to_numpy()[first_of_stratum], strata[f"base_{factor}"].iat[0]
+        labels, baseline = np.asarray(strata[factor]), strata[f"base_{factor}"][0].as_py()
         for level in sorted(set(labels) - {baseline}):
-            terms.append((factor, level, baseline))
+            terms.append({"factor": factor, "level": level, "baseline": baseline})
             design.append(labels == level)
-    coefficients, errors = _reweighted_least_squares(
-        np.column_stack(design),
-        grid(strata["reads"]),
-        grid(strata["size"]),
-        grid(strata["dispersion"] / strata["n"]),
-    )
+    noise = np.asarray(genes["dispersion"])[:, None] / np.maximum(n, 1)
+    coefficients, errors = _reweighted_least_squares(np.column_stack(design), reads, size, noise)
 
     gene, term = np.nonzero(errors[:, 1:] < _UNIDENTIFIED_ERROR)
-    described = np.array(terms, dtype=object).reshape(-1, 3)[term].T
-    kept = (*GENE, "base_mean", "dispersion", "freedom")
-    return pd.DataFrame(
+    return pa.table(
         {
-            **{name: strata[name].to_numpy()[first_of_gene[gene]] for name in kept},
-            **dict(zip(("factor", "level", "baseline"), described)),
+            **{name: genes[name].take(gene) for name in (*GENE, "dispersion", "freedom")},
+            **{
+                name: pa.array([described[name] for described in terms], pa.string()).take(term)
+                for name in ("factor", "level", "baseline")
+            },
+            "base_mean": (reads.sum(axis=1) / size.sum(axis=1))[gene],
             "log2_fold_change": coefficients[gene, term + 1] / math.log(2),
             "standard_error": errors[gene, term + 1] / math.log(2),
         }
     )
 
 
+def _fit_blocks(vectors: DataFrame, genes: DataFrame, control: str) -> DataFrame:
+    """Sum each gene's cells by stratum, and fit the genes of a run in blocks of bounded size."""
+    designs = vectors.groupBy("run_id").agg(
+        F.count_distinct(*FACTORS, "depth").alias("strata"),
+        F.min("cell_type").alias("base_cell_type"),
+        F.min(F.struct(F.col("status") != control, "status"))["status"].alias("base_status"),
+    )
+    designs = designs.join(genes.groupBy("run_id").count(), "run_id")
+    blocks = F.ceil(F.col("strata") * F.col("count") / SUMS_PER_TASK)
+    designs = Lookup(designs.withColumn("blocks", blocks).drop("strata", "count"), RUN)
+
+    stratum = ["run_id", "block", *FACTORS, "depth"]
+    sums = (
+        cells(designs.join(vectors, spread=["block"]))
+        .withColumn("block", F.pmod(F.xxhash64("gene_id"), "blocks"))
+        .groupBy(*stratum, "gene_id")
+        .agg(F.expr("struct(gene_id AS genes, count(*) AS n, sum(double(reads)) AS reads, sum(size) AS size) AS sums"))
+        .groupBy(*stratum)
+        .agg(F.sort_array(F.collect_list("sums")).alias("sums"))
+        .select(*stratum, "sums.genes", "sums.n", "sums.reads", "sums.size")
+    )
+    placed = designs.join(genes, spread=["gene_id"]).select(
+        *genes.columns, F.pmod(F.xxhash64("gene_id"), "blocks").alias("block")
+    )
+    strata = designs.join(sums, spread=["block"])
+    return cogroup(strata, placed, ["run_id", "block"]).applyInArrow(_fit_block, _FITS)
+
+
 def fit_count_models(
     facts: DataFrame, samples: DataFrame, control: str = CONTROL, prior_freedom: float = 10.0
 ) -> DataFrame:
@@ -183,17 +197,9 @@ def fit_count_models(
     weight of the run's trend in a gene's dispersion, in replicates. Runs without replicates, genes
     without reads, and effects that the design confounds cannot be tested and give no rows.
     """
-    counts = write_through(cells(facts))
-    scaled = checkpoint(_scaled_samples(counts, samples))
-    strata = write_through(_strata(counts, scaled))
-    baselines = scaled.groupBy("run_id").agg(
-        F.min("cell_type").alias("base_cell_type"),
-        F.min(F.struct(F.col("status") != control, "status"))["status"].alias("base_status"),
-    )
-    genes = _shared_dispersions(checkpoint(_gene_moments(strata)), prior_freedom)
-    genes = salted_join(genes, baselines, RUN, ["gene_id"])
-    blocks = splittable_join(strata.drop("size_squares", "read_squares"), genes, GENE)
-    fits = blocks.groupBy("run_id", "block").applyInPandas(_fit_block, _FITS)
+    vectors = _sized_vectors(facts, samples)
+    genes = checkpoint(_shared_dispersions(checkpoint(_gene_moments(vectors)), prior_freedom))
+    fits = _fit_blocks(vectors, genes, control)
 
     comparison = ["run_id", "factor", "level"]
     change, error = F.col("log2_fold_change"), F.col("standard_error")

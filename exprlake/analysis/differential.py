@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.significance import two_sided_p, with_q_value
-from exprlake.operators.cells import (
-    sample_conditions,
-    sample_groups,
-    sequenced_cells,
-    sequenced_samples,
-)
-from exprlake.session import write_through
+from exprlake.operators.sample_labels import sample_conditions, sample_groups
+from exprlake.operators.vectors import cells, sequenced_vectors
+from exprlake.session import checkpoint
 from exprlake.skew import salted_join
-from exprlake.sources.tables import GENE, RUN, SAMPLE
+from exprlake.sources.tables import GENE, RUN
 
 CONTROL = "control"
 
@@ -22,17 +18,17 @@ _SMALLEST_SPREAD = 1e-18
 
 def welch_tests(facts: DataFrame, samples: DataFrame, control: str = CONTROL) -> DataFrame:
     """Welch's t-test on log CPM, of each status against the control of its run and cell type."""
-    labelled = sequenced_cells(facts).join(sample_conditions(samples), list(SAMPLE))
+    labelled = cells(sequenced_vectors(facts, sample_conditions(samples)))
     sides = labelled.groupBy(*GENE, "cell_type", "status").agg(
         F.count("*").alias("n"),
         F.avg("log_cpm").alias("mean"),
         (F.var_samp("log_cpm") / F.count("*")).alias("error"),
     )
-    sides = write_through(sides.where("n >= 2"))
+    sides = checkpoint(sides.where("n >= 2"))
     controls = sides.where(F.col("status") == control).selectExpr(
         *GENE, "cell_type", "n AS n_control", "mean AS control_mean", "error AS control_error"
     )
-    pairs = sides.where(F.col("status") != control).join(controls, [*GENE, "cell_type"])
+    pairs = sides.where(F.col("status") != control).join(controls.hint("merge"), [*GENE, "cell_type"])
 
     change, error = F.col("mean") - F.col("control_mean"), F.col("error") + F.col("control_error")
     testable = error >= _SMALLEST_SQUARED_ERROR
@@ -56,20 +52,17 @@ def dispersion_trend(facts: DataFrame, samples: DataFrame, min_reads: int = 10)
     Each gene and group with replicates and ``min_reads`` is a point. Counts are scaled to the
     run's mean depth, which is applied to the moments of their shares instead of to every cell.
     """
-    labelled = sequenced_cells(facts).join(sample_groups(samples), list(SAMPLE))
+    vectors = checkpoint(sequenced_vectors(facts, sample_groups(samples)))
+    depths = vectors.groupBy("run_id").agg(F.avg("total").alias("depth"))
     share = F.col("reads") / F.col("total")
-    moments = labelled.groupBy(*GENE, "group_name").agg(
+    moments = cells(vectors).groupBy(*GENE, "group_name").agg(
         F.sum(F.col("reads").cast("double")).alias("reads"),
         F.avg(share).alias("mean_share"),
         F.var_samp(share).alias("share_variance"),
     )
-    moments = write_through(moments)
-    grouped = sequenced_samples(facts).join(sample_groups(samples), list(SAMPLE))
-    depths = moments.groupBy("run_id").agg(F.sum("reads").alias("run_reads"))
-    depths = depths.join(grouped.groupBy("run_id").count(), "run_id")
-
     replicated = moments.where(F.isnotnull("share_variance") & (F.col("reads") >= max(min_reads, 1)))
-    inverse_mean = F.col("count") / (F.col("run_reads") * F.col("mean_share"))
+
+    inverse_mean = 1 / (F.col("depth") * F.col("mean_share"))
     dispersion = F.col("share_variance") / F.col("mean_share") ** 2 - inverse_mean
     spread = F.var_pop(inverse_mean)
     slope = F.when(spread >= _SMALLEST_SPREAD, F.covar_pop(dispersion, inverse_mean) / spread)

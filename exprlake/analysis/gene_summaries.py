@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exprlake.operators.cells import (
+from exprlake.operators.sample_labels import sample_cell_types, sample_groups
+from exprlake.operators.summaries import latest_runs
+from exprlake.operators.vectors import (
     TIE_DECIMALS,
+    by_block,
     cells,
-    sample_cell_types,
-    sample_groups,
-    sequenced_cells,
+    sample_vectors,
+    sequenced_vectors,
 )
-from exprlake.operators.summaries import latest_runs
-from exprlake.skew import of_runs, salted_join, top_rows
+from exprlake.skew import Lookup, salted_join, top_rows
 from exprlake.sources.tables import GENE, RUN, SAMPLE
 
 
@@ -20,7 +21,8 @@ def expressed_genes(facts: DataFrame, samples: DataFrame, min_count: int = 10) -
     members = samples.select(*SAMPLE, "group_name").dropna().distinct()
     groups = members.groupBy("run_id", "group_name").count()
     smallest = groups.groupBy("run_id").agg(F.min("count").alias("required_samples"))
-    genes = cells(facts).groupBy(*GENE).agg(
+    counts = cells(by_block(sample_vectors(facts)))
+    genes = counts.groupBy(*GENE).agg(
         F.count("*").alias("samples"),
         F.try_sum("reads").alias("total_count"),
         F.count_if(F.col("reads") >= min_count).alias("expressed_samples"),
@@ -34,7 +36,7 @@ def expressed_genes(facts: DataFrame, samples: DataFrame, min_count: int = 10) -
 
 def group_summary(facts: DataFrame, samples: DataFrame) -> DataFrame:
     """Each gene's detection, mean count, and mean and spread of log CPM in each group of a run."""
-    labelled = sequenced_cells(facts).join(sample_groups(samples), list(SAMPLE))
+    labelled = cells(sequenced_vectors(facts, sample_groups(samples)))
     return labelled.groupBy("run_id", "group_name", "gene_id").agg(
         F.count("*").alias("samples"),
         F.count_if(F.col("reads") > 0).alias("detected_samples"),
@@ -46,7 +48,8 @@ def group_summary(facts: DataFrame, samples: DataFrame) -> DataFrame:
 
 def most_variable_genes(facts: DataFrame, limit: int = 50) -> DataFrame:
     """The genes whose log CPM varies most between the samples of each run."""
-    genes = sequenced_cells(facts).groupBy(*GENE).agg(
+    counts = cells(sequenced_vectors(facts))
+    genes = counts.groupBy(*GENE).agg(
         F.count("*").alias("samples"),
         F.avg("log_cpm").alias("mean_log_cpm"),
         F.var_samp("log_cpm").alias("variance"),
@@ -61,9 +64,9 @@ def cell_type_atlas(runs: DataFrame, samples: DataFrame, facts: DataFrame) -> Da
 
     ``marker_score`` is the lead in mean log CPM over the best of the other cell types.
     """
-    current = latest_runs(runs).select("run_id", "dataset")
-    labels = salted_join(sample_cell_types(samples), current, RUN, ["sample_id"])
-    labelled = sequenced_cells(of_runs(facts, current, "sample_id")).join(labels, list(SAMPLE))
+    current = Lookup(latest_runs(runs).select("run_id", "dataset"), RUN)
+    labels = current.join(sample_cell_types(samples), spread=["sample_id"])
+    labelled = cells(sequenced_vectors(current.pick(facts, "sample_id"), labels))
     atlas = labelled.groupBy("gene_id", "cell_type").agg(
         F.count("*").alias("samples"),
         F.count_distinct("dataset").alias("datasets"),

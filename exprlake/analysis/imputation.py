@@ -1,11 +1,17 @@
 """Estimating lost counts from the rest of their matrix."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.operators.cells import cells
-from exprlake.operators.constraints import missing_cells
-from exprlake.session import checkpoint, write_through
+from exprlake.operators.vectors import (
+    by_block,
+    cells,
+    run_genes,
+    sample_vectors,
+    with_gene_values,
+    with_run_values,
+)
+from exprlake.session import checkpoint
 from exprlake.skew import splittable_join, stacked, with_position
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE
 
@@ -13,23 +19,36 @@ from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE
 _SLOPE_PRIOR = 20.0
 
 
-def estimate_cells(known: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add an ``estimate`` of the log count to the ``wanted`` cells, learned from ``known.actual``.
+def _absent_cells(vectors: DataFrame) -> DataFrame:
+    measured = run_genes(vectors).groupBy("run_id").agg(F.collect_list("gene_id").alias("measured"))
+    absent = F.explode(F.array_except("measured", "genes")).alias("gene_id")
+    return with_run_values(vectors, measured).select(*SAMPLE, absent)
+
+
+def _log_reads() -> Column:
+    return F.log2(1.0 + F.col("reads"))
+
+
+def _estimate(vectors: DataFrame, visible: Column, wanted: DataFrame) -> DataFrame:
+    """Add an ``estimate`` to the ``wanted`` cells, learned from the ``visible`` ones alone.
 
     Each sample is modelled as a straight line in its run's gene means: the level is its depth,
     and the slope allows for shallow libraries, whose low counts are squeezed towards zero.
     """
-    genes = checkpoint(known.groupBy(*GENE).agg(F.avg("actual").alias("gene_mean")))
+    gene_mean = F.avg(F.when(visible, _log_reads())).alias("gene_mean")
+    genes = checkpoint(cells(vectors).groupBy(*GENE).agg(gene_mean))
+
     n = F.count("*")
-    slope = (n * F.covar_pop("gene_mean", "actual") + _SLOPE_PRIOR) / (
-        n * F.var_pop("gene_mean") + _SLOPE_PRIOR
-    )
-    lines = splittable_join(known, genes, GENE).groupBy(*SAMPLE).agg(
-        F.avg("actual").alias("level"), F.avg("gene_mean").alias("centre"), slope.alias("slope")
+    rise = n * F.covar_pop("gene_mean", _log_reads()) + _SLOPE_PRIOR
+    known = cells(with_gene_values(vectors, genes), "gene_mean").where(visible)
+    lines = known.groupBy(*SAMPLE).agg(
+        F.avg(_log_reads()).alias("level"),
+        F.avg("gene_mean").alias("centre"),
+        (rise / (n * F.var_pop("gene_mean") + _SLOPE_PRIOR)).alias("slope"),
     )
-    estimate = F.expr("greatest(coalesce(level + slope * (gene_mean - centre), gene_mean, level), 0)")
+    estimate = "greatest(coalesce(level + slope * (gene_mean - centre), gene_mean, level), 0)"
     fitted = splittable_join(splittable_join(wanted, genes, GENE, "left"), lines, SAMPLE, "left")
-    return fitted.select(*wanted.columns, estimate.alias("estimate"))
+    return fitted.selectExpr(*wanted.columns, f"{estimate} AS estimate")
 
 
 def impute_counts(facts: DataFrame, hide_one_in: int = 10) -> DataFrame:
@@ -38,12 +57,14 @@ def impute_counts(facts: DataFrame, hide_one_in: int = 10) -> DataFrame:
     A cell is hidden from the model if its gene id plus its sample's number in the run is a
     multiple of ``hide_one_in``, which spreads the test evenly over genes and samples.
     """
-    counts = write_through(cells(facts))
-    samples = checkpoint(with_position(counts.select(*SAMPLE).distinct(), RUN, ["sample_id"]))
-    numbered = splittable_join(counts, samples, SAMPLE).withColumn("actual", F.log2(1.0 + F.col("reads")))
+    vectors = checkpoint(sample_vectors(facts))
+    numbers = with_position(vectors.select(*SAMPLE), RUN, ["sample_id"])
+    vectors = checkpoint(by_block(vectors.join(numbers, list(SAMPLE))))
     hidden = (F.pmod("gene_id", hide_one_in) + F.col("position")) % hide_one_in == 0
     wanted = stacked(
-        numbered.where(hidden).select(*CELL, F.lit("hidden").alias("kind"), "actual"),
-        missing_cells(counts, samples, counts).withColumn("kind", F.lit("absent")),
+        cells(vectors)
+        .where(hidden)
+        .select(*CELL, F.lit("hidden").alias("kind"), _log_reads().alias("actual")),
+        _absent_cells(vectors).withColumn("kind", F.lit("absent")),
     )
-    return estimate_cells(numbered.where(~hidden), wanted)
+    return _estimate(vectors, ~hidden, wanted)

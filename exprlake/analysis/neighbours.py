@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from exprlake.analysis.clustering import hash_sample, seed_centres, squared_distances
 from exprlake.functions.arrays import as_matrix
 from exprlake.session import checkpoint
-from exprlake.skew import top_rows
+from exprlake.skew import Side, tiles, top_rows
 from exprlake.sources.tables import SAMPLE
 
 # The centres are all that is broadcast: at most this many profiles.
@@ -95,44 +95,30 @@ def _search(probes: DataFrame, filed: DataFrame, limit: int, tile: int) -> DataF
     """The best matches in the probed lists. Crowded lists are cut into tiles on both sides."""
 
     def match(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        rows, columns, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-        if len(queries) and len(candidates):
-            points, others = as_matrix(queries["profile"]), as_matrix(candidates["profile"])
-            runs, other_runs = np.asarray(queries["run_hash"]), np.asarray(candidates["run_hash"])
-            for start in range(0, len(points), _ROWS_AT_ONCE):
-                part = slice(start, start + _ROWS_AT_ONCE)
-                gaps = squared_distances(points[part], others)
-                gaps[runs[part, None] == other_runs] = np.inf
-                best = gaps.argpartition(min(limit, len(others)) - 1, axis=1)[:, :limit]
-                found = np.nonzero(np.isfinite(np.take_along_axis(gaps, best, axis=1)))
-                rows.append(start + found[0])
-                columns.append(best[found])
-                distances.append(np.linalg.norm(points[rows[-1]] - others[columns[-1]], axis=1))
-        rows, columns = np.concatenate(rows), np.concatenate(columns)
+        points, others = as_matrix(queries["profile"]), as_matrix(candidates["profile"])
+        runs, other_runs = np.asarray(queries["run_hash"]), np.asarray(candidates["run_hash"])
+        found = []
+        for start in range(0, len(points), _ROWS_AT_ONCE):
+            part = slice(start, start + _ROWS_AT_ONCE)
+            gaps = squared_distances(points[part], others)
+            gaps[runs[part, None] == other_runs] = np.inf
+            best = gaps.argpartition(min(limit, len(others)) - 1, axis=1)[:, :limit]
+            allowed = np.nonzero(np.isfinite(np.take_along_axis(gaps, best, axis=1)))
+            found.append([start + allowed[0], best[allowed]])
+        rows, columns = np.hstack(found)
         return pa.table(
             {
                 **{name: queries[name].take(rows) for name in SAMPLE},
                 **{f"other_{name}": candidates[name].take(columns) for name in SAMPLE},
-                "distance": np.concatenate(distances),
+                "distance": np.linalg.norm(points[rows] - others[columns], axis=1),
                 "seen": queries["seen"].take(rows),
             }
         )
 
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("list").agg(F.ceil(F.count("*") / tile).alias(name))
-
-    def tiled(side: DataFrame, own: str, other: str):
-        placed = side.join(F.broadcast(cuts), "list").withColumn(own, F.pmod(F.xxhash64(*SAMPLE), own))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.groupBy("list", "query_part", "candidate_part")
-
-    probes = checkpoint(probes)
-    cuts = checkpoint(parts(probes, "query_part").join(parts(filed, "candidate_part"), "list"))
-    tiles = tiled(probes, "query_part", "candidate_part").cogroup(
-        tiled(filed, "candidate_part", "query_part")
-    )
+    share = F.lit(1 / tile)
+    paired = tiles("list", Side(checkpoint(probes), SAMPLE, share), Side(filed, SAMPLE, share))
     order = ["distance", "seen", "other_run_id", "other_sample_id"]
-    return top_rows(tiles.applyInArrow(match, _MATCHES), SAMPLE, order, limit)
+    return top_rows(paired.applyInArrow(match, _MATCHES), SAMPLE, order, limit)
 
 
 def similar_samples(

@@ -1,70 +1,83 @@
 """Making counts comparable between samples."""
 
-from pyspark.sql import Column, DataFrame, Window
+from fractions import Fraction
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.operators.cells import (
+from exprlake.functions.numbers import array_sum, sorted_median
+from exprlake.operators.vectors import (
     PER_MILLION,
     cells,
-    per_sample,
-    sample_total,
-    sequenced_samples,
+    library_size,
+    sample_vectors,
+    sequenced_vectors,
+    with_gene_values,
+    with_run_values,
 )
-from exprlake.session import checkpoint, write_through
-from exprlake.skew import first_row, salted_join, splittable_join
+from exprlake.session import checkpoint
+from exprlake.skew import first_row, salted_join
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE
 
 
 def normalize(facts: DataFrame, genes: DataFrame) -> DataFrame:
     """Each cell as CPM, log CPM, RPKM and TPM; the last two need the gene's length."""
-    lengths = genes.where("gene_length > 0").groupBy(*GENE).agg(F.max("gene_length").alias("length"))
-    rate = F.col("reads") / F.col("length")
-    scaled = splittable_join(cells(facts), lengths, GENE, "left").withColumns(
-        {
-            "cpm": F.try_divide(PER_MILLION * F.col("reads"), sample_total()),
-            "tpm": F.try_divide(PER_MILLION * rate, F.sum(rate).over(per_sample())),
-        }
-    )
-    return scaled.selectExpr(
-        *CELL, "cpm", "log2(1 + cpm) AS log_cpm", "1000 * cpm / length AS rpkm", "tpm"
+    lengths = genes.where("gene_id IS NOT NULL AND gene_length > 0").groupBy(*GENE)
+    vectors = checkpoint(sample_vectors(facts))
+    vectors = with_gene_values(vectors, lengths.agg(F.max("gene_length").alias("bases")))
+    rates = F.expr("zip_with(reads, bases, (reads, bases) -> coalesce(reads / bases, 0))")
+    cpm = F.try_divide(PER_MILLION * F.col("reads"), "total")
+    return cells(vectors.withColumn("total_rate", array_sum(rates)), "bases").select(
+        *CELL,
+        cpm.alias("cpm"),
+        "log_cpm",
+        (1000 * cpm / F.col("bases")).alias("rpkm"),
+        F.try_divide(PER_MILLION * F.col("reads") / F.col("bases"), "total_rate").alias("tpm"),
     )
 
 
-def _in_every_sample(per_gene: DataFrame, samples: DataFrame) -> DataFrame:
-    """The genes whose ``count`` of cells equals the number of their run's samples."""
-    sizes = samples.groupBy("run_id").count()
-    return salted_join(per_gene, sizes, ["run_id", "count"], ["gene_id"], "left_semi").drop("count")
+def _with_run_size(per_gene: DataFrame, vectors: DataFrame) -> DataFrame:
+    sizes = vectors.groupBy("run_id").agg(F.count("*").alias("run_samples"))
+    return salted_join(per_gene, sizes, RUN, ["gene_id"])
 
 
-def size_factors(counts: DataFrame) -> DataFrame:
-    """Each sample's median ratio to the geometric means of its run (Anders and Huber, 2010).
+def with_size_factors(vectors: DataFrame) -> DataFrame:
+    """Add each sample's median ratio to its run's geometric means (Anders and Huber, 2010).
 
-    ``counts`` are cells. Only genes with reads in every sample are used, and ``size_factor`` is
-    null if there are none. Samples without reads are left out.
+    Only genes with reads in every sample are used, and ``size_factor`` is null if there are none.
     """
-    positive = counts.where("reads > 0").withColumn("log_reads", F.log("reads"))
-    samples = positive.select(*SAMPLE).distinct()
-    per_gene = positive.groupBy(*GENE).agg(
-        F.count("*").alias("count"), F.avg("log_reads").alias("log_typical")
+    genes = cells(vectors).groupBy(*GENE).agg(
+        F.count_if(F.col("reads") > 0).alias("detected"), F.avg(F.log("reads")).alias("mean_log")
     )
-    ratios = splittable_join(positive, _in_every_sample(per_gene, samples), GENE, "left")
-    log_ratio = F.col("log_reads") - F.col("log_typical")
-    return ratios.groupBy(*SAMPLE).agg(
-        F.count(log_ratio).alias("genes_used"), F.exp(F.median(log_ratio)).alias("size_factor")
+    typical = _with_run_size(genes, vectors).selectExpr(
+        *GENE, "if(detected = run_samples, mean_log, NULL) AS typical"
+    )
+    log_ratios = "sort_array(array_compact(zip_with(reads, typical, (r, t) -> ln(r) - t)))"
+    return (
+        with_gene_values(vectors, typical)
+        .withColumn("log_ratios", F.expr(log_ratios))
+        .select(
+            *vectors.columns,
+            F.size("log_ratios").cast("long").alias("genes_used"),
+            F.exp(sorted_median("log_ratios")).alias("size_factor"),
+        )
     )
 
 
 def median_ratio_size_factors(facts: DataFrame) -> DataFrame:
-    """:func:`size_factors` of the cells of a fact table."""
-    return size_factors(write_through(cells(facts)))
+    """The size factor of each sample with reads, and the number of genes behind it."""
+    sized = with_size_factors(checkpoint(sequenced_vectors(facts)))
+    return sized.select(*SAMPLE, "genes_used", "size_factor")
 
 
-def _inside_trim(order: list[Column], percent: int) -> Column:
-    """Whether a gene is among neither the first nor the last ``percent`` of its sample."""
-    genes = F.count("*").over(per_sample())
-    rank = F.row_number().over(per_sample().orderBy(*order, "gene_id"))
-    trimmed = F.floor(genes * percent / 100)
-    return (rank > trimmed) & (rank <= genes - trimmed)
+def _inside_trim(values: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each value is among neither the lowest nor the highest ``percent``; ties keep order."""
+    trimmed = len(values) * percent // 100
+    inside = np.zeros(len(values), bool)
+    inside[values.argsort(kind="stable")[trimmed : len(values) - trimmed]] = True
+    return inside
 
 
 def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int = 5) -> DataFrame:
@@ -72,36 +85,35 @@ def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int
 
     The trims are the percentages of genes dropped at each end, by ratio and by expression level.
     """
-    positive = write_through(cells(facts.where("expression_value > 0")))
-    samples = positive.groupBy(*SAMPLE).agg(
-        F.try_sum("reads").alias("library_size"), F.sum(F.col("reads").cast("double")).alias("total")
-    )
-    samples = checkpoint(samples)
-    deepest = first_row(samples, RUN, [F.desc("total"), F.desc("library_size"), "sample_id"])
-    baseline = splittable_join(positive, deepest, SAMPLE).selectExpr(
-        *GENE, "reads AS base_reads", "total AS base_total"
-    )
-    shared = splittable_join(positive, baseline, GENE, "left").withColumn("total", sample_total())
-
-    y, r, total, base_total = map(F.col, ("reads", "base_reads", "total", "base_total"))
-    # Doubles order ratios and products exactly unless both libraries are huge.
-    exact_y = F.when(total * base_total >= 2**52, y.cast("decimal(19,0)"))
-    exact_r = r.cast("decimal(19,0)")
-    kept = _inside_trim([y / r, exact_y / exact_r], ratio_trim)
-    kept &= _inside_trim([y.cast("double") * r, exact_y * exact_r], level_trim)
-    weight = F.try_divide(F.lit(1), (total - y) / (total * y) + (base_total - r) / (base_total * r))
-    log_ratio = F.log2((y / total) / (r / base_total))
-    means = (
-        shared.where(F.isnotnull("base_reads"))
-        .withColumn("weight", F.when(kept, weight))
-        .groupBy(*SAMPLE)
-        .agg(
-            F.when(
-                F.count("*") >= 2, F.try_divide(F.sum(F.col("weight") * log_ratio), F.sum("weight"))
-            ).alias("log_factor")
-        )
+
+    def trimmed_mean(reads: np.ndarray, base: np.ndarray, total: float, base_total: float) -> float:
+        shared = (reads > 0) & (base > 0)
+        y, r = reads[shared], base[shared]
+        if len(y) < 2:
+            return 0.0
+        if int(y.max()) * int(r.max()) < 2**52:
+            ratio, level = y / r, y * r
+        else:
+            ratio, level = np.array(list(map(Fraction, y.tolist(), r.tolist()))), y.astype(object) * r
+        kept = _inside_trim(ratio, ratio_trim) & _inside_trim(level, level_trim)
+        y, r = y[kept], r[kept]
+        variance = (total - y) / (total * y) + (base_total - r) / (base_total * r)
+        return np.average(np.log2((y / total) / (r / base_total)), weights=1 / variance)
+
+    @F.pandas_udf("double")
+    def log_factor(reads: pd.Series, base: pd.Series, total: pd.Series, base_total: pd.Series) -> pd.Series:
+        return pd.Series(map(trimmed_mean, reads, base, total, base_total))
+
+    vectors = checkpoint(sample_vectors(facts).where("has_reads").withColumn("library_size", library_size()))
+    deepest = first_row(vectors, RUN, [F.desc("total"), F.desc("library_size"), "sample_id"])
+    baseline = cells(deepest).selectExpr(*GENE, "reads AS base", "total AS base_total")
+    base = F.expr("transform(base, reads -> coalesce(reads, 0))")
+    factors = with_gene_values(vectors, baseline).select(
+        *SAMPLE,
+        "library_size",
+        log_factor("reads", base, "total", F.array_max("base_total")).alias("log_factor"),
     )
-    factors = checkpoint(samples.join(means, list(SAMPLE), "left").fillna({"log_factor": 0.0}))
+    factors = checkpoint(factors)
     centres = factors.groupBy("run_id").agg(F.avg("log_factor").alias("centre"))
     return salted_join(factors, centres, RUN, ["sample_id"]).selectExpr(
         *SAMPLE,
@@ -111,16 +123,33 @@ def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int
     )
 
 
+def _share_targets(reads: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Give each count the target of its rank, and equal counts the mean of their targets."""
+    _, which, ties = np.unique(reads, return_inverse=True, return_counts=True)
+    return (np.add.reduceat(targets, ties.cumsum() - ties) / ties)[which]
+
+
 def quantile_normalize(facts: DataFrame) -> DataFrame:
-    """Give a run's samples one distribution, over the genes they all have. Ties share a value."""
-    samples = checkpoint(sequenced_samples(facts))
-    counts = write_through(splittable_join(cells(facts), samples, SAMPLE, "left_semi"))
-    complete = _in_every_sample(counts.groupBy(*GENE).count(), samples)
-    place = F.row_number().over(per_sample().orderBy("reads", "gene_id"))
-    ranked = splittable_join(counts, complete, GENE, "left_semi").withColumn("place", place)
-
-    targets = ranked.groupBy("run_id", "place").agg(F.avg("reads").alias("target"))
-    ties = Window.partitionBy(*SAMPLE, "reads")
-    return splittable_join(ranked, targets, ["run_id", "place"]).select(
-        *CELL, F.avg("target").over(ties).alias("normalized_value")
+    """Give a run's samples one distribution of counts, over the genes that they all have."""
+
+    @F.pandas_udf("array<double>")
+    def normalized(reads: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series(map(_share_targets, reads, targets))
+
+    vectors = checkpoint(sequenced_vectors(facts))
+    genes = _with_run_size(cells(vectors).groupBy(*GENE).count(), vectors)
+    used = (
+        with_gene_values(vectors, genes.selectExpr(*GENE, "count = run_samples AS complete"))
+        .withColumn("used", F.expr("filter(arrays_zip(genes, reads, complete), c -> c.complete)"))
+        .select(*SAMPLE, "block", "total", "used.genes", "used.reads")
+    )
+    used = checkpoint(used).where(F.size("genes") > 0)
+    targets = (
+        used.select("run_id", F.posexplode(F.sort_array("reads")))
+        .groupBy("run_id", "pos")
+        .agg(F.avg("col").alias("target"))
+        .groupBy("run_id")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "target")))["target"].alias("targets"))
     )
+    shared = with_run_values(used, targets).withColumn("normalized_value", normalized("reads", "targets"))
+    return cells(shared, "normalized_value").select(*CELL, "normalized_value")

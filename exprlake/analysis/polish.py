@@ -5,11 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.functions.arrays import numbered
-from exprlake.operators.cells import cells, run_shapes
-from exprlake.session import checkpoint, write_through
-from exprlake.skew import exact_median, of_runs, splittable_join
-from exprlake.sources.tables import CELL, GENE, SAMPLE
+from exprlake.functions.arrays import dense, flat
+from exprlake.functions.numbers import sorted_median
+from exprlake.operators.vectors import cells, run_shapes, sample_vectors, with_gene_values
+from exprlake.session import checkpoint
+from exprlake.skew import Lookup, exact_median
+from exprlake.sources.tables import GENE, RUN, SAMPLE
 
 CELLS_PER_TASK = 2_000_000
 
@@ -21,63 +22,65 @@ def _row_medians(matrix: np.ndarray) -> np.ndarray:
     return (ordered[rows, (present - 1) // 2] + ordered[rows, present // 2]) / 2
 
 
-def _polish_in_tasks(logs: DataFrame, sweeps: int) -> DataFrame:
+def _polish_in_tasks(vectors: DataFrame, sweeps: int) -> DataFrame:
     """Polish each run in one go. Only for runs whose size has been checked."""
 
     def polish(run: pa.Table) -> pa.Table:
-        (samples, rows), (genes, columns) = numbered(run["sample_id"]), numbered(run["gene_id"])
-        residuals = np.full((len(samples), len(genes)), np.nan)
-        residuals[rows, columns] = np.asarray(run["log_reads"])
-        effects = np.zeros(len(samples))
+        residuals = np.log2(1 + dense(run, "reads", np.unique(flat(run["genes"]))))
+        effects = np.zeros(len(run))
         for _ in range(sweeps):
             residuals -= _row_medians(residuals.T)
             shift = _row_medians(residuals)
             residuals -= shift[:, None]
             effects += shift
-        return pa.table(
-            {
-                "run_id": run["run_id"][: len(samples)],
-                "sample_id": samples,
-                "sample_effect": effects,
-                "residual_spread": _row_medians(np.abs(residuals)),
-            }
-        )
+        fit = {"sample_effect": effects, "residual_spread": _row_medians(np.abs(residuals))}
+        return pa.table({**{name: run[name] for name in SAMPLE}, **fit})
 
     schema = "run_id string, sample_id string, sample_effect double, residual_spread double"
-    return logs.groupBy("run_id").applyInArrow(polish, schema)
+    return vectors.groupBy("run_id").applyInArrow(polish, schema)
+
+
+def _gene_effects(vectors: DataFrame, gene_fits_task: bool) -> DataFrame:
+    rest = cells(vectors).selectExpr(*GENE, "log2(1D + reads) - sample_effect AS rest")
+    if not gene_fits_task:
+        return exact_median(rest, GENE, "rest", "gene_effect")
+    gathered = rest.groupBy(*GENE).agg(F.sort_array(F.collect_list("rest")).alias("rest"))
+    return gathered.select(*GENE, sorted_median("rest").alias("gene_effect"))
 
 
-def _polish_across_tasks(logs: DataFrame, sweeps: int) -> DataFrame:
-    """Polish runs of any size. Only the effects change between sweeps, never the cells.
+def _polish_across_tasks(vectors: DataFrame, sweeps: int, gene_fits_task: bool) -> DataFrame:
+    """Polish runs of any size. Only the gene effects are saved between sweeps, never the cells.
 
     The medians subtracted so far for a gene add up to the median of its cells less the sample
     effects, and the same holds the other way around.
     """
-    logs = adjusted = write_through(logs)
+    rest = "sort_array(zip_with(reads, gene_effect, (r, effect) -> log2(1D + r) - effect))"
+    fitted = vectors.withColumn("sample_effect", F.lit(0.0))
     for _ in range(sweeps):
-        gene_effects = checkpoint(exact_median(adjusted, GENE, "log_reads", "gene_effect"))
-        rest = splittable_join(logs, gene_effects, GENE).selectExpr(*SAMPLE, "log_reads - gene_effect AS rest")
-        effects = checkpoint(rest.groupBy(*SAMPLE).agg(F.median("rest").alias("sample_effect")))
-        adjusted = splittable_join(logs, effects, SAMPLE).selectExpr(
-            *GENE, "log_reads - sample_effect AS log_reads"
+        fitted = (
+            with_gene_values(vectors, checkpoint(_gene_effects(fitted, gene_fits_task)))
+            .withColumn("rest", F.expr(rest))
+            .withColumn("sample_effect", sorted_median("rest"))
         )
-    spread = F.median(F.abs(F.col("rest") - F.col("sample_effect"))).alias("residual_spread")
-    return splittable_join(rest, effects, SAMPLE).groupBy(*effects.columns).agg(spread)
-
-
-def _log_cells(facts: DataFrame) -> DataFrame:
-    return cells(facts).select(*CELL, F.log2(1.0 + F.col("reads")).alias("log_reads"))
+    sizes = F.expr("sort_array(transform(rest, value -> abs(value - sample_effect)))")
+    return fitted.withColumn("sizes", sizes).select(
+        *SAMPLE, "sample_effect", sorted_median("sizes").alias("residual_spread")
+    )
 
 
 def median_polish(facts: DataFrame, sweeps: int = 5, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
     """Each sample's robust effect on log counts, and the median size of its residuals.
 
-    A sweep subtracts gene medians and then sample medians. Runs whose matrix has at most
-    ``cells_per_task`` entries do all sweeps in one task; larger ones are spread over the cluster.
+    A sweep subtracts gene medians and then sample medians. No task gets more than
+    ``cells_per_task`` cells: a larger run is split by gene and by sample in turn, and if even a
+    gene has more, its median is found across tasks.
     """
-    shapes = checkpoint(run_shapes(facts))
-    fits = F.col("genes") <= cells_per_task / F.col("samples")
-    if shapes.where(~fits).isEmpty():
-        return _polish_in_tasks(_log_cells(facts), sweeps)
-    small, large = (_log_cells(of_runs(facts, shapes.where(c), "sample_id")) for c in (fits, ~fits))
-    return _polish_in_tasks(small, sweeps).unionByName(_polish_across_tasks(large, sweeps))
+    vectors = checkpoint(sample_vectors(facts))
+    too_large = F.col("gene_count") > cells_per_task / F.col("sample_count")
+    large = Lookup(run_shapes(vectors).where(too_large), RUN)
+    polished = _polish_in_tasks(large.join(vectors, "left_anti", ["sample_id"]), sweeps)
+    if not large.bytes:
+        return polished
+    gene_fits_task = large.table.where(F.col("sample_count") > cells_per_task).isEmpty()
+    others = checkpoint(large.pick(vectors, "sample_id"))
+    return polished.unionByName(_polish_across_tasks(others, sweeps, gene_fits_task))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import as_matrix
-from exprlake.functions.numbers import or_zero
-from exprlake.operators.cells import cells, log_cpm, sample_cell_types, usable_facts
+from exprlake.functions.numbers import array_sum, or_zero
+from exprlake.operators.sample_labels import sample_cell_types
+from exprlake.operators.vectors import log_cpm, sample_vectors
 from exprlake.session import checkpoint
 from exprlake.skew import salted_join, splittable_join, with_position
 from exprlake.sources.tables import RUN, SAMPLE
@@ -22,27 +23,23 @@ def sample_profiles(facts: DataFrame, size: int = PROFILE_GENES) -> DataFrame:
 
     Absent cells count as zero, and samples without reads in these genes are left out.
     """
-    coverage = cells(facts).groupBy("gene_id").count()
+    vectors = checkpoint(sample_vectors(facts).select(*SAMPLE, "genes", "reads"))
+    coverage = vectors.select(F.explode("genes").alias("gene_id")).groupBy("gene_id").count()
     genes = sorted(row.gene_id for row in coverage.orderBy(F.desc("count"), "gene_id").take(size))
-    counts = ", ".join(f"max(if(gene_id = {gene}, expression_value, 0))" for gene in genes)
-    samples = (
-        usable_facts(facts)
-        .where(F.col("gene_id").isin(genes))
-        .groupBy(*SAMPLE)
-        .agg(F.expr(f"array({counts})").cast("array<double>").alias("counts"))
-        .withColumn("total", _sum_of(F.col("counts")))
-    )
-    profile = F.transform("counts", lambda reads: log_cpm(reads, F.col("total")))
-    return checkpoint(samples.where("total > 0").select(*SAMPLE, profile.alias("profile")))
 
+    def reads_of(gene: Column) -> Column:
+        return or_zero(F.get("reads", (F.array_position("genes", gene) - 1).cast("int")))
 
-def _sum_of(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    reads = F.transform(F.lit(genes).cast("array<long>"), reads_of)
+    samples = vectors.withColumn("reads", reads).withColumn("total", array_sum("reads"))
+    profile = F.transform("reads", lambda count: log_cpm(count, F.col("total")))
+    profiles = checkpoint(samples.select(*SAMPLE, "total", profile.alias("profile")))
+    return profiles.where("total > 0").drop("total")
 
 
 def squared_distance(a: Column | str, b: Column | str) -> Column:
     """The squared Euclidean distance between two profiles."""
-    return _sum_of(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
+    return array_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
 
 
 def _mean_and_scatter(profiles: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +76,7 @@ def principal_components(profiles: DataFrame, components: int = 2) -> DataFrame:
             for name, variance, axis in zip(names, variances[::-1], axes.T[::-1]):
                 axis = axis * np.sign(axis[np.abs(axis).argmax()])
                 products = F.zip_with("profile", F.lit(axis.tolist()), lambda x, weight: x * weight)
-                columns[name] = _sum_of(products) - float(mean @ axis)
+                columns[name] = array_sum(products) - float(mean @ axis)
                 columns[f"{name}_share"] = F.lit(float(max(variance, 0) / scatter.trace()))
     return profiles.select(*SAMPLE, *(value.cast("double").alias(name) for name, value in columns.items()))
 

@@ -1,99 +1,63 @@
-"""Finding failed, copied, mislabelled and confounded samples."""
+"""Finding failed, copied and confounded samples."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.operators.cells import (
-    TIE_DECIMALS,
-    cells,
-    sample_flowcells,
-    sample_groups,
-    sample_total,
-    sequenced_cells,
-)
+from exprlake.functions.numbers import array_sum, sorted_median
+from exprlake.operators.sample_labels import sample_flowcells, sample_groups
+from exprlake.operators.vectors import library_size, sample_vectors
 from exprlake.session import checkpoint
-from exprlake.skew import exact_median, salted_join, splittable_join, top_rows
-from exprlake.sources.tables import GENE, RUN, SAMPLE
+from exprlake.skew import exact_median, salted_join, splittable_join
+from exprlake.sources.tables import RUN, SAMPLE
 
 
 def library_metrics(facts: DataFrame) -> DataFrame:
     """Each sample's depth, detected genes, median count and the share of its ten largest counts."""
-    samples = cells(facts).groupBy(*SAMPLE).agg(
-        F.count("*").alias("genes"),
-        F.count_if(F.col("reads") > 0).alias("detected_genes"),
-        F.try_sum("reads").alias("library_size"),
-        F.sort_array(F.collect_list(F.col("reads").cast("double")), asc=False).alias("counts"),
-    )
-    samples = samples.selectExpr(
-        "* EXCEPT (counts)",
-        "(counts[int((genes - 1) div 2)] + counts[int(genes div 2)]) / 2 AS median_count",
-        "try_divide(aggregate(slice(counts, 1, 10), 0D, (a, b) -> a + b), library_size) AS top10_share",
+    ordered = sample_vectors(facts).withColumn("reads", F.sort_array("reads", asc=False))
+    samples = ordered.select(
+        *SAMPLE,
+        F.size("reads").cast("long").alias("genes"),
+        F.size(F.array_remove("reads", 0)).cast("long").alias("detected_genes"),
+        library_size().alias("library_size"),
+        sorted_median("reads").alias("median_count"),
+        F.try_divide(array_sum(F.slice("reads", 1, 10)), "total").alias("top10_share"),
+        "total",
     )
     samples = checkpoint(samples)
-    typical = exact_median(samples, RUN, "library_size", "typical_size")
-    return salted_join(samples, typical, RUN, ["sample_id"], "left").select(
-        *samples.columns, F.try_divide("library_size", "typical_size").alias("relative_depth")
-    )
+    typical = exact_median(samples, RUN, "total", "typical")
+    compared = salted_join(samples, typical, RUN, ["sample_id"])
+    return compared.withColumn("relative_depth", F.try_divide("total", "typical")).drop("total", "typical")
 
 
 def top_expressed_genes(facts: DataFrame, limit: int = 10) -> DataFrame:
     """The genes with the most reads in each sample, and their share of its reads."""
-    positive = cells(facts.where("expression_value > 0"))
-    shares = positive.withColumn("share", F.col("reads") / sample_total())
-    return top_rows(shares, SAMPLE, [F.desc("reads"), "gene_id"], limit).select(
-        *SAMPLE, "rank", "gene_id", F.col("reads").alias("expression_value"), "share"
+    ordered = "sort_array(zip_with(reads, genes, (reads, gene_id) -> struct(-reads AS fewer, gene_id)))"
+    vectors = sample_vectors(facts.where("expression_value > 0"))
+    top = vectors.selectExpr(*SAMPLE, "total", f"posexplode(slice({ordered}, 1, {limit:d}))")
+    return top.selectExpr(
+        *SAMPLE,
+        "pos + 1 AS rank",
+        "col.gene_id",
+        "-col.fewer AS expression_value",
+        "-col.fewer / total AS share",
     )
 
 
 def duplicate_libraries(facts: DataFrame) -> DataFrame:
     """The samples, in any runs, that have the same count for exactly the same genes.
 
-    A sample is reduced to a 192-bit signature that ignores the order of its cells, so samples
-    are neither gathered nor compared in pairs.
+    Each sample is reduced to the SHA-256 of its cells, so none are compared in pairs.
     """
-    signature = F.array(
-        F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "gene_id", "reads")) for seed in range(3))
-    )
-    samples = cells(facts).groupBy(*SAMPLE).agg(signature.alias("signature"), F.max("reads").alias("top"))
-    samples = checkpoint(samples.where("top > 0"))
-    sets = samples.groupBy("signature").agg(
+    digest = F.sha2(F.concat("genes", "reads").cast("string"), 256).alias("digest")
+    samples = checkpoint(sample_vectors(facts).where("has_reads").select(*SAMPLE, digest))
+    sets = samples.groupBy("digest").agg(
         F.min(F.struct(*SAMPLE)).alias("first"), F.count("*").alias("copies")
     )
-    return salted_join(samples, sets.where("copies > 1"), ["signature"], SAMPLE).selectExpr(
+    return salted_join(samples, sets.where("copies > 1"), ["digest"], SAMPLE).selectExpr(
         *SAMPLE, "first.run_id AS first_run_id", "first.sample_id AS first_sample_id", "copies"
     )
 
 
-def label_check(facts: DataFrame, samples: DataFrame) -> DataFrame:
-    """Flag as ``suspect`` the samples that lie nearer to another group of their run than their own.
-
-    A sample is compared with the group means in log CPM, and is left out of its own group's.
-    """
-    labelled = splittable_join(sequenced_cells(facts), sample_groups(samples), SAMPLE)
-    sums = labelled.groupBy(*GENE, F.col("group_name").alias("candidate")).agg(
-        F.sum("log_cpm").alias("group_sum"), F.count("*").alias("group_cells")
-    )
-    x, is_own = F.col("log_cpm"), F.col("candidate") == F.col("group_name")
-    own = is_own.cast("int")
-    gap = x - F.try_divide(F.col("group_sum") - own * x, F.col("group_cells") - own)
-    distances = (
-        splittable_join(labelled, sums, GENE)
-        .groupBy(*SAMPLE, "group_name", "candidate")
-        .agg(F.sqrt(F.avg(gap * gap)).alias("distance"))
-    )
-    closeness = F.struct(F.round("distance", TIE_DECIMALS), "candidate", "distance")
-    nearest = distances.groupBy(*SAMPLE, "group_name").agg(
-        F.max(F.when(is_own, F.col("distance"))).alias("own_distance"),
-        F.min(F.when(F.isnotnull("distance"), closeness)).alias("nearest"),
-    )
-    return nearest.selectExpr(
-        "* EXCEPT (nearest)",
-        "nearest.candidate AS nearest_group",
-        "nearest.distance AS nearest_distance",
-        "own_distance IS NOT NULL AND nearest.candidate != group_name AS suspect",
-    )
-
-
 def flowcell_confounding(facts: DataFrame, samples: DataFrame) -> DataFrame:
     """Cramér's V between flowcells and biological groups in each run."""
     placed = sample_flowcells(facts).where(F.isnotnull("flowcell"))

@@ -51,7 +51,14 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def numbered(column: Lists) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values of a column, and each row's index among them."""
-    values = pc.unique(column)
-    return values, np.asarray(pc.index_in(column, values))
+def dense(vectors: pa.Table, values: str, genes: np.ndarray) -> np.ndarray:
+    """One array column of gene vectors as a matrix over the sorted ``genes``, NaN where absent."""
+    matrix = np.full((len(vectors), len(genes)), np.nan)
+    columns = np.searchsorted(genes, flat(vectors["genes"]))
+    matrix[owners(vectors["genes"]), columns] = flat(vectors[values])
+    return matrix
+
+
+def dense_log_cpm(vectors: pa.Table, genes: np.ndarray) -> np.ndarray:
+    """Sample vectors as a matrix of log2(1 + counts per million)."""
+    return np.log2(1 + 1e6 * dense(vectors, "reads", genes) / np.asarray(vectors["total"])[:, None])

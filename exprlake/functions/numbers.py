@@ -10,7 +10,36 @@ from pyspark.sql import functions as F
 
 PLAIN_INTEGER = "[0-9]{1,18}+"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_LONG_DIGITS = 19
+
+_READING_STEPS = (
+    (rf"$text RLIKE r'\A{PLAIN_INTEGER}\z' AS _plain",),
+    (f"if(NOT _plain AND $text RLIKE r'{_NUMBER}', translate($text, 'E +', 'e'), NULL) AS _other",),
+    ("trim(LEADING '-' FROM substring_index(_other, 'e', 1)) AS _mantissa",),
+    (
+        "btrim(replace(_mantissa, '.'), '0') AS _digits",
+        """length(trim(LEADING '0' FROM replace(_mantissa, '.')))
+           - length(split_part(_mantissa, '.', 2))
+           + if(contains(_other, 'e'), double(substring_index(_other, 'e', -1)), 0) AS _point""",
+    ),
+    (
+        """CASE WHEN _plain THEN bigint($text)
+                WHEN _digits = '' OR _point <= 0 THEN 0
+                WHEN _point <= 19 THEN try_cast(rpad(_digits, int(_point), '0') AS bigint)
+           END AS _size""",
+    ),
+    (
+        """CASE WHEN _size IS NULL THEN NULL
+                WHEN _plain THEN least(_size, 1)
+                WHEN _digits = '' THEN 0
+                ELSE if(startswith(_other, '-'), -1, 1)
+           END AS _sign""",
+        "_size IS NOT NULL AND (_plain OR _digits = '' OR length(_digits) <= _point) AS _whole",
+    ),
+)
+_READ_NUMBER = """struct(
+    _sign * _size AS value, _sign AS sign, _whole AS whole,
+    if(_whole, string(_sign * _size), _sign || ' ' || _digits || ' ' || _point) AS exact)"""
+_HELPER_COLUMNS = ("_plain", "_other", "_mantissa", "_digits", "_point", "_size", "_sign", "_whole")
 
 
 def with_number(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -26,47 +55,9 @@ def with_number(rows: DataFrame, text: str, name: str) -> DataFrame:
     Each step is a projection of its own, so that it is computed once. A filter on the result
     would be pushed below them and repeat them many times; use it in conditional aggregates.
     """
-    plain, written, digits = F.col("_plain"), F.col("_written"), F.col("_digits")
-    point, size = F.col("_point"), F.col("_size")
-
-    mantissa = F.ltrim(F.substring_index(written, "e", 1), F.lit("-"))
-    exponent = F.when(written.contains("e"), F.substring_index(written, "e", -1).cast("double"))
-    decimals = F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
-    significant = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
-
-    sign = F.when(plain, F.least(size, F.lit(1))).when(digits == "", 0)
-    sign = sign.when(written.startswith("-"), -1).otherwise(1)
-    whole = size.isNotNull() & (plain | (digits == "") | (F.length(digits) <= point))
-    exact = F.when(whole, (sign * size).cast("string"))
-    exact = exact.when(size.isNotNull(), F.concat_ws(" ", sign, digits, point))
-
-    return (
-        rows.withColumn("_plain", F.col(text).rlike(rf"\A{PLAIN_INTEGER}\z"))
-        .withColumn(
-            "_written", F.when(~plain & F.col(text).rlike(_NUMBER), F.translate(text, "E +", "e"))
-        )
-        .withColumns(
-            {
-                "_digits": F.rtrim(significant, F.lit("0")),
-                "_point": F.length(significant) - decimals + F.coalesce(exponent, F.lit(0.0)),
-            }
-        )
-        .withColumn(
-            "_size",
-            F.when(plain, F.col(text).cast("long"))
-            .when((digits == "") | (point <= 0), 0)
-            .when(point <= _LONG_DIGITS, F.rpad(digits, point.cast("int"), "0").try_cast("long")),
-        )
-        .select(
-            *rows.columns,
-            F.struct(
-                (sign * size).alias("value"),
-                F.when(size.isNotNull(), sign).alias("sign"),
-                whole.alias("whole"),
-                exact.alias("exact"),
-            ).alias(name),
-        )
-    )
+    for step in _READING_STEPS:
+        rows = rows.selectExpr("*", *(column.replace("$text", text) for column in step))
+    return rows.withColumn(name, F.expr(_READ_NUMBER)).drop(*_HELPER_COLUMNS)
 
 
 def exact_sum(value: Column | str) -> Column:
@@ -81,3 +72,14 @@ def exact_sum(value: Column | str) -> Column:
 def or_zero(count: Column | str) -> Column:
     """The count, or 0 where it is null."""
     return F.coalesce(count, F.lit(0))
+
+
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array without nulls, as a double so that it cannot overflow."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def sorted_median(values: str) -> Column:
+    """The median of a sorted array column without nulls; null if it is empty."""
+    lower, upper = (f"get({values}, int((size({values}) - {back}) div 2))" for back in (1, 0))
+    return F.expr(f"(double({lower}) + {upper}) / 2")

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from exprlake.functions.labels import any_null, names_where, pass_if
 from exprlake.functions.numbers import or_zero
 from exprlake.operators.quality import run_tallies
-from exprlake.skew import splittable_join, stacked
+from exprlake.session import checkpoint, concurrently
+from exprlake.skew import Lookup, splittable_join, stacked
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, STAR_TABLES, Star
 
 PRIMARY_KEYS = dict(zip(STAR_TABLES, (RUN, GENE, SAMPLE, CELL)))
 PARENT_TABLES = STAR_TABLES[:-1]
+VIOLATIONS = ("null_rows", "duplicate_rows", "orphan_rows")
 
 
 def not_null_violations(star: Star) -> DataFrame:
@@ -55,14 +57,17 @@ def _orphans(facts: DataFrame, parent: DataFrame, key: tuple[str, ...]) -> DataF
 
 def foreign_key_violations(star: Star) -> DataFrame:
     """One row per fact and ``parent_table`` that lacks the run, gene or sample it names."""
-    tables = star.by_name()
-    violations = (
-        _orphans(star.facts, tables[name], PRIMARY_KEYS[name]).select(
+
+    def violations(name: str) -> DataFrame:
+        # Unknown keys are found among the distinct ones and are usually few, so facts stay put.
+        key = PRIMARY_KEYS[name]
+        named = star.facts.select(*key).distinct()
+        unknown = Lookup(_orphans(named.dropna(), star.by_name()[name], key), key)
+        return stacked(unknown.pick(star.facts), star.facts.where(any_null(key))).select(
             F.lit(name).alias("parent_table"), *CELL, "library_name", "expression_value"
         )
-        for name in PARENT_TABLES
-    )
-    return stacked(*violations)
+
+    return stacked(*concurrently(star.facts.sparkSession, violations, PARENT_TABLES))
 
 
 def _duplicate_rows() -> Column:
@@ -77,10 +82,12 @@ def meets_constraints() -> Column:
 
 def load_verdicts(star: Star) -> DataFrame:
     """Per run, its rows that break each kind of constraint, and whether it may be loaded."""
-    without_both = _orphans(_orphans(star.facts, star.samples, SAMPLE), star.genes, GENE)
-    counted_twice = without_both.groupBy("run_id").count()
+    tallies = checkpoint(run_tallies(star))
+    # A fact can lack both parents only in the few runs that have both kinds of orphan.
+    unclear = star.only(tallies.where("least(run_rows, gene_orphans, sample_orphans) > 0"))
+    without_both = _orphans(_orphans(unclear.facts, unclear.samples, SAMPLE), unclear.genes, GENE)
+    tallies = tallies.join(without_both.groupBy("run_id").count(), "run_id", "left")
     orphans = F.col("gene_orphans") + F.col("sample_orphans") - or_zero("count")
-    tallies = run_tallies(star).join(counted_twice, "run_id", "left")
     return tallies.select(
         "run_id",
         pass_if(meets_constraints()).alias("status"),

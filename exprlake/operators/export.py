@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.operators.cells import sample_libraries
 from exprlake.operators.constraints import meets_constraints
 from exprlake.operators.quality import passes_all_checks, run_tallies
+from exprlake.operators.sample_labels import sample_libraries
 from exprlake.skew import stacked, with_position
 from exprlake.sources.tables import GENE, RUN, SAMPLE, Star
 from exprlake.sources.tsv import Dialect

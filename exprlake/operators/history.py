@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.operators.cells import usable_facts
 from exprlake.operators.components import connected_components
+from exprlake.operators.vectors import usable_facts
 from exprlake.session import checkpoint
-from exprlake.skew import first_row, salted_join, splittable_join, with_neighbour, with_position
+from exprlake.skew import Lookup, first_row, salted_join, splittable_join, with_neighbour, with_position
 from exprlake.sources.tables import RUN, SAMPLE
 
 
@@ -32,7 +32,8 @@ def expression_changes(runs: DataFrame, facts: DataFrame) -> DataFrame:
     )
     is_new, value = F.col("run_id") == F.col("new_run_id"), F.col("expression_value")
     differing = (
-        salted_join(usable_facts(facts), sides, RUN, ["gene_id", "sample_id"])
+        Lookup(sides, RUN)
+        .join(usable_facts(facts), spread=["gene_id", "sample_id"])
         .groupBy("new_run_id", "gene_id", "sample_id")
         .agg(
             F.max(F.when(~is_new, value)).alias("old_value"),

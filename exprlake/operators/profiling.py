@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.operators.cells import cells
 from exprlake.functions.labels import any_null
 from exprlake.functions.numbers import or_zero
 from exprlake.functions.times import utc_period_start
+from exprlake.operators.vectors import sample_vectors
+from exprlake.session import checkpoint
 from exprlake.skew import stacked, top_rows
 from exprlake.sources.tables import CELL, RUN, SAMPLE
 
@@ -51,9 +52,12 @@ def count_quantiles(facts: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 
 def spot_check_sample(facts: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of each run's cells: those whose keys hash lowest."""
-    counts = cells(facts)
-    drawn = top_rows(counts.withColumn("draw", F.xxhash64(F.lit(seed), *CELL)), RUN, ["draw", *CELL], size)
-    sizes = counts.groupBy("run_id").agg(F.count("reads").alias("run_cells"))
-    return drawn.join(sizes, "run_id").select(
-        *CELL, F.col("reads").alias("expression_value"), "run_cells"
+    draws = f"""zip_with(genes, reads, (gene_id, expression_value) ->
+        struct(xxhash64({seed:d}, run_id, sample_id, gene_id) AS draw, gene_id, expression_value))"""
+    samples = sample_vectors(facts).selectExpr(
+        *SAMPLE, "size(genes) AS cells", f"slice(sort_array({draws}), 1, {size:d}) AS lowest"
     )
+    samples = checkpoint(samples)
+    drawn = top_rows(samples.select(*SAMPLE, F.inline("lowest")), RUN, ["draw", *CELL], size)
+    sizes = samples.groupBy("run_id").agg(F.sum("cells").alias("run_cells"))
+    return drawn.join(sizes, "run_id").select(*CELL, "expression_value", "run_cells")

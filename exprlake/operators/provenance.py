@@ -11,7 +11,7 @@ from exprlake.skew import first_row, salted_join, splittable_join, stacked
 from exprlake.sources.documents import scan_manifests
 from exprlake.sources.files import digest_files, is_gzip_name
 from exprlake.sources.line_files import digest_lines
-from exprlake.sources.raw import COUNTS_FILE, SAMPLES_FILE, RawLayer
+from exprlake.sources.raw import COUNTS_FILE, SAMPLES_FILE, RawLayer, published_files, run_of_url
 from exprlake.sources.tables import Star
 
 ROLES = ("counts", "samples")
@@ -185,6 +185,17 @@ def raw_digests(matrix_lines: DataFrame, sheet_lines: DataFrame, *more_runs: Dat
     return stacked(*files, *others).groupBy("run_id").agg(*values)
 
 
+def raw_file_digests(folder: str, runs: DataFrame) -> DataFrame:
+    """The SHA-256 of both published files of each listed run, over their exact bytes."""
+    counts, samples = (
+        digest_files(published_files(folder, runs, name)).select(
+            run_of_url(), F.col("stored.sha256").alias(f"{role}_sha256")
+        )
+        for role, name in zip(ROLES, (COUNTS_FILE, SAMPLES_FILE))
+    )
+    return checkpoint(counts.join(samples, "run_id"))
+
+
 def raw_integrity(raw: RawLayer) -> DataFrame:
     """Fingerprint the raw files again, and tell whether each still matches its manifest."""
     observed = raw_digests(raw.matrix_lines, raw.sheet_lines, raw.manifests)

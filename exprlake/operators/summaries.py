@@ -7,7 +7,7 @@ from exprlake.functions.labels import passed
 from exprlake.functions.numbers import exact_sum, or_zero
 from exprlake.functions.times import utc_text
 from exprlake.session import checkpoint
-from exprlake.skew import add_up, first_row, of_runs, stacked, with_position
+from exprlake.skew import add_up, first_row, salted_join, stacked, with_position
 from exprlake.sources.tables import RUN, Star
 
 # The report before and after its table of groups: each line's format, then SQL for its value.
@@ -94,7 +94,8 @@ def report_lines(star: Star, quality_results: DataFrame) -> DataFrame:
     runs = star.runs.join(passing, "run_id").join(run_counts(star), "run_id")
     runs = checkpoint(runs.withColumn("loaded_at", utc_text("loaded_at")))
 
-    groups = of_runs(sample_group_counts(star.samples), runs, "group_name")
+    groups = sample_group_counts(star.samples)
+    groups = salted_join(groups, runs.select("run_id"), RUN, ["group_name"], "left_semi")
     groups = with_position(groups, RUN, ["group_name"])
     head_text_lines = sum(text != "" for text, *_ in _REPORT_HEAD)
     group_lines = groups.select(

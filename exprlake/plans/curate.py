@@ -14,7 +14,7 @@ from exprlake.operators.validation import validate_runs
 from exprlake.plans.validate import Settings, read_headers
 from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Batch, Table, TableSet
-from exprlake.skew import salted_join
+from exprlake.skew import Lookup, salted_join
 from exprlake.sources.documents import SUMMARY_SCHEMAS
 from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import RUN, SAMPLE, SCHEMAS, Star
@@ -69,9 +69,10 @@ def curate(raw: RawLayer, folder: str, settings: Settings = Settings()) -> DataF
     return salted_join(samples.join(totals, list(SAMPLE)), counts, RUN, ["sample_id"])
 
 
-def read_curated(spark: SparkSession, folder: str) -> Star:
+def read_curated(spark: SparkSession, folder: str, runs: Lookup | None = None) -> Star:
     """The curated runs in warehouse form: run records from the manifests, and stamped facts."""
-    manifests, genes, samples, expression = TableSet(spark, folder, CURATED).read_together(*_DATASETS)
+    curated = TableSet(spark, folder, CURATED)
+    manifests, genes, samples, expression = curated.read_together(*_DATASETS, among=runs)
     moment = now()
     facts = expression.withColumn("written_at", moment)
     return Star(run_records(manifests, moment), genes, samples, facts)

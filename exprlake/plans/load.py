@@ -13,42 +13,33 @@ from exprlake.operators.quality import run_tallies
 from exprlake.operators.summaries import latest_runs, run_counts
 from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Batch, Table, TableSet
+from exprlake.skew import Lookup
 from exprlake.sources.documents import SUMMARY_SCHEMAS
 from exprlake.sources.tables import RUN, SCHEMAS, STAR_TABLES, Star
 
+# A run is visible while it is the latest to be published in its place. The place is the run's own
+# id in a warehouse of all runs, and its dataset in one that keeps only the current run.
 WAREHOUSE = {
-    "dim_run": Table(SCHEMAS["dim_run"], RUN),
-    "dim_gene": Table(SCHEMAS["dim_gene"], RUN, "dim_run"),
-    "dim_sample": Table(SCHEMAS["dim_sample"], RUN, "dim_run"),
-    "fact_expression": Table(SCHEMAS["fact_expression"], RUN, "dim_run"),
-    "load_reports": Table(SUMMARY_SCHEMAS["load"], RUN, "dim_run", "json"),
+    "published": Table("place string, run_id string", ("place",)),
+    **{name: Table(SCHEMAS[name], RUN, "published") for name in STAR_TABLES},
+    "load_reports": Table(SUMMARY_SCHEMAS["load"], RUN, "published", "json"),
 }
 
-# The same tables, where a run replaces the one before it in its dataset.
-CURRENT_WAREHOUSE = {**WAREHOUSE, "dim_run": Table(SCHEMAS["dim_run"], ("dataset",))}
 
+def read_warehouse(spark: SparkSession, folder: str, runs: Lookup | None = None) -> Star:
+    """All visible runs of a warehouse, or just the listed ones."""
+    return Star(*TableSet(spark, folder, WAREHOUSE).read_together(*STAR_TABLES, among=runs))
 
-def read_warehouse(spark: SparkSession, folder: str) -> Star:
-    """All runs that :func:`load` has published to a folder."""
-    return Star(*TableSet(spark, folder, WAREHOUSE).read_together(*STAR_TABLES))
 
-
-def read_current_warehouse(spark: SparkSession, folder: str) -> Star:
-    """The one run per dataset that :func:`refresh_current` keeps in a folder."""
-    return Star(*TableSet(spark, folder, CURRENT_WAREHOUSE).read_together(*STAR_TABLES))
-
-
-def _write_runs(warehouse: TableSet, star: Star) -> Batch:
-    """Write runs without publishing them, with load reports counted from the written rows."""
-    batch = warehouse.begin()
-    batch.write(**star.by_name())
+def _write_runs(batch: Batch, star: Star, place: str) -> None:
+    """Write runs without committing them, with load reports counted from the written rows."""
+    batch.write(**star.by_name(), published=star.runs.withColumn("place", F.col(place)))
     tables = F.expr(
         "struct(genes AS dim_gene, samples AS dim_sample, expression_rows AS fact_expression)"
     )
     counts = run_counts(Star(*map(batch.read, STAR_TABLES)))
     fields = {"loaded_at": now_text(), "status": F.lit("PASS"), "tables": tables}
     batch.write(load_reports=counts.withColumns(fields))
-    return batch
 
 
 def load(star: Star, folder: str, before_publish: Callable[[], None] | None = None) -> DataFrame:
@@ -58,8 +49,8 @@ def load(star: Star, folder: str, before_publish: Callable[[], None] | None = No
     written; if it raises, the warehouse stays as it was.
     """
     verdicts = checkpoint(load_verdicts(star))
-    warehouse = TableSet(verdicts.sparkSession, folder, WAREHOUSE)
-    batch = _write_runs(warehouse, star.only(verdicts.where(passed())))
+    batch = TableSet(verdicts.sparkSession, folder, WAREHOUSE).begin()
+    _write_runs(batch, star.only(verdicts.where(passed())), place="run_id")
     if before_publish:
         before_publish()
     batch.commit()
@@ -75,10 +66,11 @@ def load(star: Star, folder: str, before_publish: Callable[[], None] | None = No
 
 def refresh_current(star: Star, folder: str) -> None:
     """Make each dataset's newest loadable run its only one, unless a newer is there already."""
-    warehouse = TableSet(star.runs.sparkSession, folder, CURRENT_WAREHOUSE)
-    current = warehouse.read("dim_run")
+    warehouse = TableSet(star.runs.sparkSession, folder, WAREHOUSE)
+    batch, current = warehouse.begin(), warehouse.read("dim_run")
     loadable = star.runs.join(run_tallies(star).where(meets_constraints()), "run_id", "left_semi")
     winners = latest_runs(loadable.unionByName(current)).join(current, "run_id", "left_anti")
     winners = checkpoint(winners.select("run_id"))
     if not winners.isEmpty():
-        _write_runs(warehouse, star.only(winners)).commit()
+        _write_runs(batch, star.only(winners), place="dataset")
+        batch.commit()

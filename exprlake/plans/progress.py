@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exprlake.functions.labels import passed
 from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Table, TableSet
+from exprlake.skew import Lookup
 from exprlake.sources.tables import RUN
 
-PROGRESS = {"runs": Table("run_id string, inputs string, status string", RUN)}
+PROGRESS = {"runs": Table("run_id string, inputs string, status string, reason string", RUN)}
 
 
 def fingerprint(*values: Column | str) -> Column:
@@ -25,25 +27,23 @@ class Progress:
     folder: str
 
     def run_stage(
-        self, stage: str, runs: DataFrame, inputs: Column, work: Callable[[DataFrame], DataFrame]
+        self, stage: str, runs: DataFrame, inputs: Column, work: Callable[[Lookup], DataFrame]
     ) -> DataFrame:
         """Call ``work`` with the runs that have not finished a stage with these ``inputs``.
 
-        ``work`` returns a ``status`` per run and must be safe to repeat. The result is all of
-        ``runs``, each with its new or recorded status.
+        ``work`` returns a ``status`` and ``reason`` per run and must be safe to repeat. The
+        result is all of ``runs``, each with its new or recorded status and reason.
         """
         record = TableSet(runs.sparkSession, f"{self.folder}/{stage}", PROGRESS)
-        runs = runs.drop("status").withColumn("inputs", inputs)
-        resumed = bool(record.commits())
-
-        pending = runs
-        if resumed:
-            finished = record.read("runs").where(F.isnotnull("status"))
-            pending = checkpoint(runs.join(finished, ["run_id", "inputs"], "left_anti"))
-        if not pending.isEmpty():
-            if resumed:
+        runs = runs.drop("status", "reason").withColumn("inputs", inputs)
+        key = ["run_id", "inputs"]
+        finished = record.read("runs").where(F.isnotnull("status"))
+        pending = Lookup(runs.join(finished, key, "left_anti"), RUN)
+        if pending.bytes:
+            if record.commits():
                 # Output is about to be replaced, so what was recorded about it no longer holds.
-                record.publish(runs=pending.withColumn("status", F.lit(None)))
-            statuses = work(pending).select("run_id", "status")
-            record.publish(runs=pending.join(statuses, "run_id"))
-        return checkpoint(runs.join(record.read("runs"), ["run_id", "inputs"]).drop("inputs"))
+                record.publish(runs=pending.table.selectExpr(*key, "NULL status", "NULL reason"))
+            reason = F.when(~passed(), F.col("reason")).alias("reason")
+            statuses = work(pending).select("run_id", "status", reason)
+            record.publish(runs=pending.table.join(statuses, "run_id"))
+        return checkpoint(runs.join(record.read("runs"), key).drop("inputs"))

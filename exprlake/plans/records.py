@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exprlake.operators.history import catalog_entries, merge_catalog_entries, sample_label_history
 from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Table, TableSet
-from exprlake.skew import stacked
+from exprlake.skew import Lookup, stacked
 from exprlake.sources.documents import SUMMARY_KEY, scan_summaries
 
 GENE_CATALOG = {
@@ -43,9 +43,9 @@ AUDIT = {
 def merge_gene_catalog(runs: DataFrame, genes: DataFrame, folder: str) -> None:
     """Insert the runs' new genes into the stored catalog, and update the known ones."""
     catalog = TableSet(runs.sparkSession, folder, GENE_CATALOG)
-    changes = checkpoint(merge_catalog_entries(catalog_entries(runs, genes)))
+    changes = Lookup(merge_catalog_entries(catalog_entries(runs, genes)), ["gene_id"])
     known = catalog.read("genes", among=changes)
-    catalog.publish(genes=merge_catalog_entries(changes.unionByName(known)))
+    catalog.publish(genes=merge_catalog_entries(changes.table.unionByName(known)))
 
 
 def read_gene_catalog(spark: SparkSession, folder: str) -> DataFrame:

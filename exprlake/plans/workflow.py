@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.functions.json_text import is_json_object
-from exprlake.functions.labels import passed
+from exprlake.functions.labels import names_where, passed
 from exprlake.functions.numbers import or_zero
+from exprlake.operators.constraints import VIOLATIONS
 from exprlake.operators.provenance import SOURCE_FINGERPRINT, changed_sources, raw_digests
 from exprlake.operators.summaries import run_contents, sample_group_counts
 from exprlake.plans.curate import read_curated, write_curated
@@ -23,13 +24,19 @@ from exprlake.plans.progress import Progress, fingerprint
 from exprlake.plans.publish import write_reports
 from exprlake.plans.validate import Settings, read_headers, validate
 from exprlake.session import checkpoint
-from exprlake.skew import stacked
+from exprlake.skew import Lookup, stacked
 from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import Star
+from exprlake.sources.tsv import Matrices, Sheets
 
 
-def _all_pass(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("status", F.lit("PASS"))
+def _all_pass(runs: Lookup) -> DataFrame:
+    return runs.table.withColumns({"status": F.lit("PASS"), "reason": F.lit(None)})
+
+
+def _own_work() -> Column:
+    """A request that matches its own run may have stopped after the load, so it is carried on."""
+    return F.isnull("matched_run_id") | (F.col("matched_run_id") == F.col("run_id"))
 
 
 @dataclass(frozen=True)
@@ -44,24 +51,28 @@ class Lake:
     settings: Settings = Settings()
     before_publish: Callable[[], None] | None = None
 
-    def warehouse(self) -> Star:
-        """The runs loaded so far."""
-        return read_warehouse(self.spark, f"{self.folder}/warehouse")
+    def warehouse(self, runs: Lookup | None = None) -> Star:
+        """All runs loaded so far, or just the listed ones."""
+        return read_warehouse(self.spark, f"{self.folder}/warehouse", runs)
 
     def quality_results(self) -> DataFrame:
         """The latest quality result of each loaded run."""
         return read_quality_results(self.spark, f"{self.folder}/quality")
 
-    def run(self, requests: DataFrame, files: DataFrame) -> DataFrame:
+    def run(self, requests: DataFrame, files: DataFrame, skip_loaded: bool = False) -> DataFrame:
         """Take requests from their source files to their reports.
 
-        Returns each request's ``outcome`` and, if it was loaded, the size of its tables.
+        Returns each request's ``outcome``, the ``reason`` if it failed, and the size of its tables
+        if it was loaded. ``skip_loaded`` leaves out requests whose content some run has already
+        taken through the gate.
         """
         deliveries = verify(requests, files)
+        if skip_loaded:
+            plan = changed_sources(deliveries, self.warehouse())
+            deliveries = checkpoint(plan.where(_own_work()))
         outcomes = self._process(deliveries, files)
-        loaded = outcomes.where("is_loaded").select("run_id")
 
-        star = self.warehouse().only(loaded)
+        star = self.warehouse(Lookup.of_keys(outcomes.where("is_loaded")))
         groups = sample_group_counts(star.samples).groupBy("run_id").count()
         sizes = run_contents(star).join(groups, "run_id").join(self.quality_results(), "run_id")
         sizes = sizes.selectExpr(
@@ -85,8 +96,10 @@ class Lake:
         facts that its run has added to the lake.
         """
         plan = checkpoint(changed_sources(verify(requests, files), loaded or self.warehouse()))
-        outcomes = self._process(plan.where("action = 'PROCESS'"), files)
-        added = self.warehouse().only(outcomes.where("is_loaded")).facts.groupBy("run_id").count()
+        outcomes = self._process(plan.where("action = 'PROCESS'" if loaded else _own_work()), files)
+        processed = plan.where("action = 'PROCESS'").join(outcomes.where("is_loaded"), "run_id")
+        star = self.warehouse(Lookup.of_keys(processed))
+        added = star.facts.groupBy("run_id").count()
         return plan.join(added, "run_id", "left").select(
             "run_id", "dataset", "action", "matched_run_id", or_zero("count").alias("facts_added")
         )
@@ -115,20 +128,32 @@ class Lake:
         """The statuses of validation and load. ``runs`` has both SHA-256s and a ``manifest`` digest."""
         null_limit, dialect = self.settings.null_limit, self.settings.dialect
 
-        def validate_runs(pending: DataFrame) -> DataFrame:
-            raw = read_raw(pending)
-            matrices, sheets = read_headers(raw, dialect)
-            return validate(matrices, sheets, f"{self.folder}/validation", null_limit, pending)
-
-        def curate_runs(pending: DataFrame) -> DataFrame:
-            raw = read_raw(pending)
-            matrices, sheets = read_headers(raw, dialect)
-            write_curated(matrices, sheets, checkpoint(raw.manifests), f"{self.folder}/curated")
+        opened = []
+
+        def open_files(runs: DataFrame) -> tuple[DataFrame, Matrices, Sheets]:
+            """Curation reuses what validation has just read, unless it resumes other runs too."""
+            if not opened or not runs.join(opened[0], "run_id", "left_anti").isEmpty():
+                raw = read_raw(runs)
+                opened[:] = runs, (raw.manifests, *read_headers(raw, dialect))
+            return opened[1]
+
+        def validate_runs(pending: Lookup) -> DataFrame:
+            _, matrices, sheets = open_files(pending.table)
+            folder = f"{self.folder}/validation"
+            verdicts = validate(matrices, sheets, folder, null_limit, pending.table)
+            return verdicts.withColumnRenamed("message", "reason")
+
+        def curate_runs(pending: Lookup) -> DataFrame:
+            manifests, matrices, sheets = open_files(pending.table)
+            manifests = checkpoint(pending.pick(manifests))
+            write_curated(matrices, sheets, manifests, f"{self.folder}/curated")
             return _all_pass(pending)
 
-        def load_runs(pending: DataFrame) -> DataFrame:
-            curated = read_curated(self.spark, f"{self.folder}/curated").only(pending)
-            return load(curated, f"{self.folder}/warehouse", self.before_publish)
+        def load_runs(pending: Lookup) -> DataFrame:
+            curated = read_curated(self.spark, f"{self.folder}/curated", pending)
+            verdicts = load(curated, f"{self.folder}/warehouse", self.before_publish)
+            broken = names_where({name: F.col(name) > 0 for name in VIOLATIONS})
+            return verdicts.withColumn("reason", broken)
 
         raw_inputs = fingerprint("counts_sha256", "samples_sha256", F.lit(repr(self.settings)))
         validated = self._stage("validate", runs, raw_inputs, validate_runs)
@@ -140,15 +165,16 @@ class Lake:
         """Run all stages; give each run's ``outcome`` and whether it ``is_loaded``."""
         raw_folder = f"{self.folder}/raw"
 
-        def ingest_runs(pending: DataFrame) -> DataFrame:
+        def ingest_runs(pending: Lookup) -> DataFrame:
             publish_raw(_all_pass(pending), files, raw_folder)
             return _all_pass(pending)
 
-        def gate_runs(pending: DataFrame) -> DataFrame:
-            return gate(self.warehouse().only(pending), f"{self.folder}/quality")
+        def gate_runs(pending: Lookup) -> DataFrame:
+            verdicts = gate(self.warehouse(pending), f"{self.folder}/quality")
+            return verdicts.withColumnRenamed("failed_checks", "reason")
 
-        def report_runs(pending: DataFrame) -> DataFrame:
-            star = self.warehouse().only(pending)
+        def report_runs(pending: Lookup) -> DataFrame:
+            star = self.warehouse(pending)
             write_reports(star, self.quality_results(), f"{self.folder}/reports")
             return _all_pass(pending)
 
@@ -162,16 +188,16 @@ class Lake:
         gated = self._stage("gate", loaded.where(passed()), self._curated_inputs(), gate_runs)
         reported = self._stage("report", gated.where(passed()), self._curated_inputs(), report_runs)
 
-        endings = (
-            (deliveries.where(~passed()), "INGEST_FAILED", False),
-            (validated.where(~passed()), "VALIDATION_FAILED", False),
-            (loaded.where(~passed()), "LOAD_FAILED", False),
-            (gated.where(~passed()), "QUALITY_FAILED", True),
-            (reported, "REPORTED", True),
-        )
-        return stacked(
-            *(
-                runs.select("run_id", F.lit(name).alias("outcome"), F.lit(kept).alias("is_loaded"))
-                for runs, name, kept in endings
-            )
+        endings = {
+            "INGEST_FAILED": deliveries.where(~passed()).withColumn("reason", F.col("status")),
+            "VALIDATION_FAILED": validated.where(~passed()),
+            "LOAD_FAILED": loaded.where(~passed()),
+            "QUALITY_FAILED": gated.where(~passed()),
+            "REPORTED": reported,
+        }
+        outcomes = (
+            runs.select("run_id", F.lit(name).alias("outcome"), "reason")
+            for name, runs in endings.items()
         )
+        is_loaded = F.col("outcome").isin("QUALITY_FAILED", "REPORTED")
+        return stacked(*outcomes).withColumn("is_loaded", is_loaded)

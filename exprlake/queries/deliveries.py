@@ -22,7 +22,8 @@ def _deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 def sources_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Take every request through all six stages, and tell where each ended."""
-    return Lake(spark, work_folder(spark, "lake")).run(*_deliveries(spark, folder))
+    lake = Lake(spark, work_folder(spark, "lake"))
+    return lake.run(*_deliveries(spark, folder)).drop("reason")
 
 
 def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,113 +7,106 @@ from exprlake.analysis import (
     correlation,
     differential,
     gene_summaries,
+    label_check,
     normalization,
     polish,
     sample_qc,
 )
-from exprlake.sources.tables import read_table
-
-
-def _facts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "fact_expression")
-
-
-def _samples(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "dim_sample")
+from exprlake.queries.inputs import read_facts, read_genes, read_runs, read_samples
 
 
 def duplicate_libraries(spark: SparkSession, folder: str) -> DataFrame:
     """The samples with identical counts, which must not be taken for replicates."""
-    return sample_qc.duplicate_libraries(_facts(spark, folder))
+    return sample_qc.duplicate_libraries(read_facts(spark, folder))
 
 
 def library_qc_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's depth, detected genes and concentration, to spot failed libraries."""
-    return sample_qc.library_metrics(_facts(spark, folder))
+    return sample_qc.library_metrics(read_facts(spark, folder))
 
 
 def sample_label_check(spark: SparkSession, folder: str) -> DataFrame:
     """The samples that resemble another biological group more than their own."""
-    return sample_qc.label_check(_facts(spark, folder), _samples(spark, folder))
+    return label_check.check_labels(read_facts(spark, folder), read_samples(spark, folder))
 
 
 def sample_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's three best-correlated samples within its run."""
-    return correlation.best_correlated(_facts(spark, folder))
+    return correlation.best_correlated(read_facts(spark, folder))
 
 
 def flowcell_confounding(spark: SparkSession, folder: str) -> DataFrame:
     """How far flowcells coincide with biological groups in each run."""
-    return sample_qc.flowcell_confounding(_facts(spark, folder), _samples(spark, folder))
+    return sample_qc.flowcell_confounding(read_facts(spark, folder), read_samples(spark, folder))
 
 
 def top_expressed_genes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten genes with the most reads in every sample."""
-    return sample_qc.top_expressed_genes(_facts(spark, folder))
+    return sample_qc.top_expressed_genes(read_facts(spark, folder))
 
 
 def normalize_expression(spark: SparkSession, folder: str) -> DataFrame:
     """Every count as CPM, log CPM, RPKM and TPM."""
-    return normalization.normalize(_facts(spark, folder), read_table(spark, folder, "dim_gene"))
+    return normalization.normalize(read_facts(spark, folder), read_genes(spark, folder))
 
 
 def median_ratio_size_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's size factor, as its median ratio to the run's typical counts."""
-    return normalization.median_ratio_size_factors(_facts(spark, folder))
+    return normalization.median_ratio_size_factors(read_facts(spark, folder))
 
 
 def trimmed_mean_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Factors that correct library sizes for composition (TMM)."""
-    return normalization.trimmed_mean_factors(_facts(spark, folder))
+    return normalization.trimmed_mean_factors(read_facts(spark, folder))
 
 
 def quantile_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Counts replaced so that all samples of a run have the same distribution."""
-    return normalization.quantile_normalize(_facts(spark, folder))
+    return normalization.quantile_normalize(read_facts(spark, folder))
 
 
 def filter_expressed_genes(spark: SparkSession, folder: str) -> DataFrame:
     """Which genes of each run are expressed in enough samples to be worth testing."""
-    return gene_summaries.expressed_genes(_facts(spark, folder), _samples(spark, folder))
+    return gene_summaries.expressed_genes(read_facts(spark, folder), read_samples(spark, folder))
 
 
 def group_expression_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every gene's expression in each biological group of a run."""
-    return gene_summaries.group_summary(_facts(spark, folder), _samples(spark, folder))
+    return gene_summaries.group_summary(read_facts(spark, folder), read_samples(spark, folder))
 
 
 def most_variable_genes(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 genes that vary most between the samples of each run."""
-    return gene_summaries.most_variable_genes(_facts(spark, folder))
+    return gene_summaries.most_variable_genes(read_facts(spark, folder))
 
 
 def cell_type_atlas(spark: SparkSession, folder: str) -> DataFrame:
     """Gene expression by cell type over all datasets, with a marker score."""
-    runs = read_table(spark, folder, "dim_run")
-    return gene_summaries.cell_type_atlas(runs, _samples(spark, folder), _facts(spark, folder))
+    runs = read_runs(spark, folder)
+    return gene_summaries.cell_type_atlas(runs, read_samples(spark, folder), read_facts(spark, folder))
 
 
 def differential_expression(spark: SparkSession, folder: str) -> DataFrame:
     """Each biological state tested against its control, gene by gene, with q-values."""
-    return differential.welch_tests(_facts(spark, folder), _samples(spark, folder))
+    return differential.welch_tests(read_facts(spark, folder), read_samples(spark, folder))
 
 
 def dispersion_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How the noise between replicates depends on a gene's mean count, per run."""
-    return differential.dispersion_trend(_facts(spark, folder), _samples(spark, folder))
+    return differential.dispersion_trend(read_facts(spark, folder), read_samples(spark, folder))
 
 
 def gene_coexpression(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of widely measured genes that rise and fall together."""
-    return coexpression.coexpressed_pairs(_facts(spark, folder))
+    return coexpression.coexpressed_pairs(read_facts(spark, folder))
 
 
 def coexpression_modules(spark: SparkSession, folder: str) -> DataFrame:
     """Modules of genes linked by a correlation of 0.8 or more in size, and their hubs."""
-    pairs = coexpression.coexpressed_pairs(_facts(spark, folder), min_correlation=0.8)
+    pairs = coexpression.coexpressed_pairs(read_facts(spark, folder), min_correlation=0.8)
     return coexpression.modules(pairs)
 
 
 def median_polish(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's robust effect on log counts, and how noisy the rest is."""
-    return polish.median_polish(_facts(spark, folder))
+    return polish.median_polish(read_facts(spark, folder))

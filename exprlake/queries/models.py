@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exprlake.analysis import batch_effects, clustering, count_model, imputation, neighbours, profiles
-from exprlake.sources.tables import Star, read_table
+from exprlake.queries.inputs import read_facts, read_runs, read_samples
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.sample_profiles(read_table(spark, folder, "fact_expression"))
+    return profiles.sample_profiles(read_facts(spark, folder))
 
 
 def similar_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,22 +27,22 @@ def cluster_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_cell_type(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's cell type as learned from the other datasets, beside its given label."""
-    star = Star.read(spark, folder)
-    return profiles.predict_cell_types(_profiles(spark, folder), star.samples, star.runs)
+    samples, runs = read_samples(spark, folder), read_runs(spark, folder)
+    return profiles.predict_cell_types(_profiles(spark, folder), samples, runs)
 
 
 def impute_missing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for lost counts, and for a tenth of the known ones to show the error."""
-    return imputation.impute_counts(read_table(spark, folder, "fact_expression"))
+    return imputation.impute_counts(read_facts(spark, folder))
 
 
 def count_model_differential(spark: SparkSession, folder: str) -> DataFrame:
     """Negative-binomial fold changes by cell type and status, shrunken and tested."""
-    star = Star.read(spark, folder)
-    return count_model.fit_count_models(star.facts, star.samples)
+    facts, samples = read_facts(spark, folder), read_samples(spark, folder)
+    return count_model.fit_count_models(facts, samples)
 
 
 def remove_batch_effects(spark: SparkSession, folder: str) -> DataFrame:
     """All datasets as one compendium of log CPM, without run and flowcell effects."""
-    star = Star.read(spark, folder)
-    return batch_effects.remove_batch_effects(star.runs, star.samples, star.facts)
+    runs, samples = read_runs(spark, folder), read_samples(spark, folder)
+    return batch_effects.remove_batch_effects(runs, samples, read_facts(spark, folder))

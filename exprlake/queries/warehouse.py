@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from exprlake.operators import constraints, history, profiling, quality, summaries, user_sql
 from exprlake.plans import gate, load, publish, records
+from exprlake.queries.inputs import read_facts, read_genes, read_runs, read_samples, read_star
 from exprlake.session import work_folder
 from exprlake.sources.tables import Star, read_table
 
@@ -27,32 +28,32 @@ def _in_batches(star: Star, batches: int = 2) -> list[Star]:
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load each run whole if it meets the key and not-null constraints, else not at all."""
-    return load.load(Star.read(spark, folder), work_folder(spark, "warehouse"))
+    return load.load(read_star(spark, folder), work_folder(spark, "warehouse"))
 
 
 def refresh_current_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Apply runs in batches, keeping only each dataset's newest loadable run."""
     warehouse = work_folder(spark, "warehouse")
-    for batch in _in_batches(Star.read(spark, folder)):
+    for batch in _in_batches(read_star(spark, folder)):
         load.refresh_current(batch, warehouse)
-    return summaries.run_contents(load.read_current_warehouse(spark, warehouse)).select(
+    return summaries.run_contents(load.read_warehouse(spark, warehouse)).select(
         "dataset", "run_id", "loaded_at", "gene_rows", "sample_rows", "fact_rows", "total_count"
     )
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Records checked and failed for each of the eight quality checks in every run."""
-    return quality.quality_suite(Star.read(spark, folder))
+    return quality.quality_suite(read_star(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Save every run's quality result, and name the checks that fail it."""
-    return gate.gate(Star.read(spark, folder), work_folder(spark, "quality"))
+    return gate.gate(read_star(spark, folder), work_folder(spark, "quality"))
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the Markdown report of each run that passes the quality gate."""
-    star, output = Star.read(spark, folder), work_folder(spark, "reports")
+    star, output = read_star(spark, folder), work_folder(spark, "reports")
     gate.gate(star, f"{output}/quality")
     results = gate.read_quality_results(spark, f"{output}/quality")
     return publish.write_reports(star, results, f"{output}/reports")
@@ -60,92 +61,92 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sql_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Run users' SQL checks read-only, save their rows, and give each script a verdict."""
-    star, scripts = Star.read(spark, folder), read_table(spark, folder, "check_scripts")
+    star, scripts = read_star(spark, folder), read_table(spark, folder, "check_scripts")
     return gate.run_sql_checks(star, scripts, work_folder(spark, "checks")).drop("error")
 
 
 def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Ad hoc SQL: expression of genes of 1,000 bases or more, by dataset and group."""
-    star = Star.read(spark, folder)
+    star = read_star(spark, folder)
     return user_sql.warehouse_sql(star, EXPRESSION_BY_DATASET_AND_GROUP, {"min_length": 1000})
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse rows that hold a null, with the columns at fault."""
-    return constraints.not_null_violations(Star.read(spark, folder))
+    return constraints.not_null_violations(read_star(spark, folder))
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that repeat, as plain copies or with conflicting values."""
-    return constraints.primary_key_violations(Star.read(spark, folder))
+    return constraints.primary_key_violations(read_star(spark, folder))
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The facts that name a run, gene or sample that the warehouse lacks."""
-    return constraints.foreign_key_violations(Star.read(spark, folder))
+    return constraints.foreign_key_violations(read_star(spark, folder))
 
 
 def missing_expression_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The gene and sample pairs of each run that have no fact."""
-    star = Star.read(spark, folder)
-    return constraints.missing_cells(star.genes, star.samples, star.facts)
+    genes, samples = read_genes(spark, folder), read_samples(spark, folder)
+    return constraints.missing_cells(genes, samples, read_facts(spark, folder))
 
 
 def warehouse_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Genes, samples and expression rows per run and in all."""
-    return summaries.warehouse_counts(Star.read(spark, folder))
+    return summaries.warehouse_counts(read_star(spark, folder))
 
 
 def sample_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of samples in each biological group of every run."""
-    return summaries.sample_group_counts(read_table(spark, folder, "dim_sample"))
+    return summaries.sample_group_counts(read_samples(spark, folder))
 
 
 def run_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """The run, version and source fingerprints that each dataset was last loaded from."""
-    return summaries.latest_runs(read_table(spark, folder, "dim_run"))
+    return summaries.latest_runs(read_runs(spark, folder))
 
 
 def export_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Write each clean run back out as a wide TSV matrix with its sample sheet."""
-    return publish.export_matrices(Star.read(spark, folder), work_folder(spark, "export"))
+    return publish.export_matrices(read_star(spark, folder), work_folder(spark, "export"))
 
 
 def run_expression_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The counts added, removed or changed from each run of a dataset to the next."""
-    star = Star.read(spark, folder)
-    return history.expression_changes(star.runs, star.facts)
+    runs, facts = read_runs(spark, folder), read_facts(spark, folder)
+    return history.expression_changes(runs, facts)
 
 
 def sample_label_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write the versions of each sample's labels as corrected sheets were loaded."""
-    star = Star.read(spark, folder)
-    return records.write_label_history(star.runs, star.samples, work_folder(spark, "labels"))
+    runs, samples = read_runs(spark, folder), read_samples(spark, folder)
+    return records.write_label_history(runs, samples, work_folder(spark, "labels"))
 
 
 def merge_gene_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all runs' genes, in batches, into one catalog with each gene's newest length."""
     catalog = work_folder(spark, "catalog")
-    for batch in _in_batches(Star.read(spark, folder)):
+    for batch in _in_batches(read_star(spark, folder)):
         records.merge_gene_catalog(batch.runs, batch.genes, catalog)
     return records.read_gene_catalog(spark, catalog)
 
 
 def run_lineage_families(spark: SparkSession, folder: str) -> DataFrame:
     """The families of runs that descend from the same source files."""
-    return history.lineage_families(read_table(spark, folder, "dim_run"))
+    return history.lineage_families(read_runs(spark, folder))
 
 
 def approx_warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct runs, genes, samples and fact keys, per month and overall."""
-    return profiling.warehouse_profile(read_table(spark, folder, "fact_expression"))
+    return profiling.warehouse_profile(read_facts(spark, folder))
 
 
 def approx_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each gene's usual range of counts over the whole warehouse."""
-    return profiling.count_quantiles(read_table(spark, folder, "fact_expression"))
+    return profiling.count_quantiles(read_facts(spark, folder))
 
 
 def spot_check_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty random counts of every run, to check by hand against the source."""
-    return profiling.spot_check_sample(read_table(spark, folder, "fact_expression"))
+    return profiling.spot_check_sample(read_facts(spark, folder))

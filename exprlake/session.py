@@ -16,6 +16,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A fact compresses to about three bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.files.maxPartitionBytes": "32m",

@@ -8,14 +8,15 @@ leaves the previous state readable. A folder has one writer at a time.
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exprlake.functions.json_text import JSON_OUTPUT
-from exprlake.skew import splittable_join
-from exprlake.session import concurrently
+from exprlake.session import checkpoint, concurrently
+from exprlake.skew import Lookup
 from exprlake.storage import create_marker, escape_glob, names_in
 
 _OPTIONS = {"parquet": {"compression": "zstd"}, "json": JSON_OUTPUT}
@@ -66,14 +67,43 @@ class TableSet:
         batch.commit()
         return batch
 
-    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, among: Lookup | None = None) -> DataFrame:
         """The current rows of a table; with ``among``, only those of the keys listed there."""
-        return self._current(name, self._live_batches(), among)
+        return self.read_together(name, among=among)[0]
 
-    def read_together(self, *names: str) -> list[DataFrame]:
-        """The current rows of several tables, all as of the same commit."""
+    def read_together(self, *names: str, among: Lookup | None = None) -> list[DataFrame]:
+        """Like :meth:`read` for several tables, all as of the same commit.
+
+        Owners are looked up first, so the large tables are read only from the batches that hold
+        something wanted, and are filtered only if those batches hold something else as well.
+        """
         batches = self._live_batches()
-        return [self._current(name, batches) for name in names]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return among.pick(rows) if among else rows
+
+        def versions(name: str, rows: DataFrame) -> DataFrame:
+            newest = F.max("batch").over(Window.partitionBy(*self.layout[name].key))
+            return rows.withColumn("replaced", F.col("batch") < newest)
+
+        @cache
+        def owners(name: str, link: tuple[str, ...]) -> tuple[list[str], Lookup]:
+            rows = checkpoint(wanted(versions(name, self.scan(name, batches))))
+            in_use = rows.where("NOT replaced").select("batch").distinct()
+            holding = [row.batch for row in in_use.collect()]
+            stale = rows.where(F.col("replaced") & F.col("batch").isin(holding))
+            return holding, Lookup.of_keys(stale, [*link, "batch"])
+
+        def current(name: str) -> DataFrame:
+            table = self.layout[name]
+            if not table.key or len(batches) <= 1:
+                return wanted(self.scan(name, batches))
+            if not table.owner:
+                return versions(name, wanted(self.scan(name, batches))).where("NOT replaced")
+            holding, stale = owners(table.owner, table.key)
+            return stale.join(wanted(self.scan(name, holding)), "left_anti")
+
+        return [current(name).to(StructType.fromDDL(self.layout[name].schema)) for name in names]
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, so that readers skip all earlier ones."""
@@ -108,22 +138,6 @@ class TableSet:
         start = max((commit for commit in commits if commit.endswith(_COMPACTED)), default="")
         return [commit for commit in commits if commit >= start]
 
-    def _current(self, name: str, batches: list[str], among: DataFrame | None = None) -> DataFrame:
-        table, rows = self.layout[name], self.scan(name, batches)
-        columns = rows.columns[:-1]
-        if among is not None:
-            rows = splittable_join(rows, among.select(*table.key), table.key, "left_semi")
-        if table.key and len(batches) > 1:
-            versions = Window.partitionBy(*self.layout[table.owner or name].key)
-            replaced = F.col("batch") < F.max("batch").over(versions)
-            if table.owner:
-                owners = self.scan(table.owner, batches).withColumn("replaced", replaced)
-                link = [*table.key, "batch"]
-                rows = splittable_join(rows, owners.where("replaced"), link, "left_anti")
-            else:
-                rows = rows.withColumn("replaced", replaced).where("NOT replaced")
-        return rows.select(*columns)
-
 
 @dataclass(frozen=True)
 class Batch:

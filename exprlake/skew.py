@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from exprlake.functions.numbers import or_zero
 from exprlake.session import checkpoint
 
-SALTS = 16
+SALTS = 8
+BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = 32
 
 
 def splittable_join(
@@ -45,9 +48,69 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def of_runs(rows: DataFrame, runs: DataFrame, *spread: str) -> DataFrame:
-    """The rows of the listed runs; ``spread`` names columns that vary within a run."""
-    return salted_join(rows, runs.select("run_id"), ["run_id"], spread, "left_semi")
+class Lookup:
+    """A table of scalar columns, computed once and measured, for joins to much larger ones.
+
+    If it proves small it is broadcast, which spares the large side a shuffle. The planner could
+    only guess the size of a computed table, and learns it after that shuffle has been written.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, self.keys = checkpoint(table), list(keys)
+        texts = (or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+        row_bytes = sum(texts, F.lit(_ROW_BYTES + 8 * len(table.columns)))
+        self.bytes = self.table.agg(or_zero(F.sum(row_bytes))).first()[0]
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, keys: Sequence[str] = ("run_id",)) -> Self:
+        """Just the distinct keys of some rows, by default their runs."""
+        return cls(rows.select(*keys).distinct(), keys)
+
+    def join(self, rows: DataFrame, how: str = "inner", spread: Sequence[str] = ()) -> DataFrame:
+        """Join ``rows`` to this table. For coarse keys, name the columns to ``spread`` them by."""
+        if self.bytes <= BROADCAST_BYTES:
+            table = F.broadcast(self.table) if self.bytes else self.table.limit(0)
+            return rows.join(table, self.keys, how)
+        if spread:
+            return salted_join(rows, self.table.hint("merge"), self.keys, spread, how)
+        return splittable_join(rows, self.table.hint("merge"), self.keys, how)
+
+    def pick(self, rows: DataFrame, *spread: str) -> DataFrame:
+        """The rows whose key is in this table."""
+        return self.join(rows, "left_semi", spread).select(*rows.columns)
+
+
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Cogroup two tables, with fresh columns so that they may derive from the same source."""
+    a, b = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return a.cogroup(b)
+
+
+class Side(NamedTuple):
+    """Checkpointed rows, the columns that tell them apart, and the share of a tile each takes."""
+
+    rows: DataFrame
+    identity: Sequence[str]
+    share: Column
+
+
+def tiles(key: str, left: Side, right: Side) -> PandasCogroupedOps:
+    """Cogroup two sides by ``key``, cut into pieces of bounded size that each meet all others.
+
+    This is for kernels that compare two blocks at once and return only the best matches. Neither
+    side of a tile is empty.
+    """
+
+    def cut(side: Side, piece: str) -> DataFrame:
+        pieces = side.rows.groupBy(key).agg(F.ceil(F.sum(side.share)).alias(piece))
+        sized = salted_join(side.rows, pieces, [key], side.identity)
+        return sized.withColumn(piece, F.pmod(F.xxhash64(*side.identity), piece))
+
+    def copied(rows: DataFrame, others: DataFrame, piece: str) -> DataFrame:
+        return splittable_join(rows, others.select(key, piece).distinct(), [key])
+
+    a, b = cut(left, "_left"), cut(right, "_right")
+    return cogroup(copied(a, b, "_right"), copied(b, a, "_left"), [key, "_left", "_right"])
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import codecs
 import hashlib
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -108,21 +109,33 @@ def is_gzip_name() -> Column:
     return F.col("url").endswith(".gz")
 
 
-def _digests(chunks: Iterable[bytes]) -> tuple[int, str, str]:
-    size, md5, sha256 = 0, hashlib.md5(usedforsecurity=False), hashlib.sha256()
-    for chunk in chunks:
-        size += len(chunk)
-        md5.update(chunk)
-        sha256.update(chunk)
-    return size, md5.hexdigest(), sha256.hexdigest()
+class _Digests:
+    """The size, MD5 and SHA-256 of the chunks that have passed through."""
 
+    def __init__(self, chunks: Iterable[bytes]):
+        self.chunks, self.size = iter(chunks), 0
+        self.md5, self.sha256 = hashlib.md5(usedforsecurity=False), hashlib.sha256()
 
-def _digest_file(url: str, landed_at, content: bytes | None) -> Iterator[tuple]:
+    def __iter__(self) -> Iterator[bytes]:
+        for chunk in self.chunks:
+            self.size += len(chunk)
+            self.md5.update(chunk)
+            self.sha256.update(chunk)
+            yield chunk
+
+    def of_all(self) -> tuple[int, str, str]:
+        for _ in self:
+            pass
+        return self.size, self.md5.hexdigest(), self.sha256.hexdigest()
+
+
+def _digest_file(url: str, landed_at: datetime, content: bytes | None) -> Iterator[tuple]:
+    stored = _Digests(_stored_chunks(url, content))
     try:
-        unpacked = _digests(file_chunks(url, content, packed=True))
+        unpacked = _Digests(_unpack(stored)).of_all()
     except zlib.error:
         unpacked = None
-    yield url, landed_at, _digests(file_chunks(url, content, packed=False)), unpacked
+    yield url, landed_at, stored.of_all(), unpacked
 
 
 def digest_files(files: DataFrame) -> DataFrame:

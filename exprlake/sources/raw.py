@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.functions.labels import run_file
-from exprlake.skew import of_runs
+from exprlake.skew import Lookup
 from exprlake.session import concurrently
 from exprlake.sources.files import file_bodies, file_lines, files_in_folder, spread_out
 from exprlake.sources.tables import read_table
@@ -18,14 +18,22 @@ SAMPLES_FILE = "samples.txt"
 MANIFEST_FILE = "manifest.json"
 
 
-def _run_of_url() -> Column:
+def run_of_url() -> Column:
+    """The ``run_id`` that a raw file's ``url`` names."""
     return F.url_decode(F.regexp_extract("url", r"/run_id=([^/]*)/[^/]*\z", 1)).alias("run_id")
 
 
 def published_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs in a raw folder. A run counts once it has its manifest, which is written last."""
     files = files_in_folder(spark, folder)
-    return files.where(F.col("url").endswith(f"/{MANIFEST_FILE}")).select(_run_of_url())
+    return files.where(F.col("url").endswith(f"/{MANIFEST_FILE}")).select(run_of_url())
+
+
+def published_files(folder: str, runs: DataFrame, name: str) -> DataFrame:
+    """One of the files of each listed run, in the form of landed files."""
+    root = F.lit(f"{qualified(runs.sparkSession, folder)}/")
+    urls = spread_out(runs.select(F.concat(root, run_file(name)).alias("url")))
+    return urls.selectExpr("url", "timestamp(NULL) AS landed_at", "binary(NULL) AS content")
 
 
 @dataclass(frozen=True)
@@ -45,23 +53,20 @@ class RawLayer:
     @classmethod
     def read_files(cls, folder: str, runs: DataFrame) -> Self:
         """Read the files that ingestion published for the listed runs."""
-        spark = runs.sparkSession
-        root = F.lit(f"{qualified(spark, folder)}/")
-
-        def files(name: str) -> DataFrame:
-            urls = spread_out(runs.select(F.concat(root, run_file(name)).alias("url")))
-            return urls.withColumn("content", F.lit(None).cast("binary"))
 
         def lines(name: str) -> DataFrame:
-            return file_lines(files(name)).select(_run_of_url(), "line_no", "line")
+            files = published_files(folder, runs, name)
+            return file_lines(files).select(run_of_url(), "line_no", "line")
 
-        manifests = file_bodies(files(MANIFEST_FILE)).select(_run_of_url(), "body")
-        return cls(*concurrently(spark, lines, (COUNTS_FILE, SAMPLES_FILE)), manifests)
+        both = concurrently(runs.sparkSession, lines, (COUNTS_FILE, SAMPLES_FILE))
+        manifests = file_bodies(published_files(folder, runs, MANIFEST_FILE))
+        return cls(*both, manifests.select(run_of_url(), "body"))
 
     def only(self, runs: DataFrame) -> Self:
         """The files of the listed runs."""
+        listed = Lookup.of_keys(runs)
         return type(self)(
-            of_runs(self.matrix_lines, runs, "line_no"),
-            of_runs(self.sheet_lines, runs, "line_no"),
-            self.manifests.join(runs.select("run_id"), "run_id", "left_semi"),
+            listed.pick(self.matrix_lines, "line_no"),
+            listed.pick(self.sheet_lines, "line_no"),
+            listed.pick(self.manifests),
         )

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from exprlake.skew import of_runs
+from exprlake.skew import Lookup
 from exprlake.storage import escape_glob
 
 SCHEMAS = {
@@ -51,9 +51,11 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read ``folder/name.parquet`` as a stream that picks up files as they are added."""
-    # A stream accepts a single file only if its path is a pattern, hence the braces.
+    # A stream accepts a single file only if its path is a pattern, hence the braces. A pattern
+    # may match nothing, so the batch reader is asked first: it refuses a path that is absent.
+    schema = read_table(spark, folder, name).schema
     pattern = f"{escape_glob(folder)}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
 
 
@@ -81,9 +83,10 @@ class Star:
 
     def only(self, runs: DataFrame) -> Self:
         """The rows of the listed runs."""
+        listed = Lookup.of_keys(runs)
         return type(self)(
-            self.runs.join(runs.select("run_id"), "run_id", "left_semi"),
-            of_runs(self.genes, runs, "gene_id"),
-            of_runs(self.samples, runs, "sample_id"),
-            of_runs(self.facts, runs, "gene_id", "sample_id"),
+            listed.pick(self.runs),
+            listed.pick(self.genes, "gene_id"),
+            listed.pick(self.samples, "sample_id"),
+            listed.pick(self.facts, "gene_id", "sample_id"),
         )

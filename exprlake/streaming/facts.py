@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from exprlake.functions.labels import any_null, pass_if
 from exprlake.functions.numbers import or_zero
 from exprlake.functions.times import utc_hour_start
-from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Batch, Table, TableSet
-from exprlake.skew import add_up, first_row, of_runs, splittable_join, stacked
+from exprlake.skew import Lookup, add_up, first_row, splittable_join, stacked
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, SCHEMAS
 from exprlake.streaming.runner import start_merging
 
@@ -51,12 +50,12 @@ def upsert_facts(facts: DataFrame, folder: str, every: str | None = None) -> Str
     def merge(rows: DataFrame, batch: Batch) -> None:
         reason = F.when(any_null(rows.columns), "null").when(F.col("expression_value") < 0, "negative")
         accepted = rows.where(reason.isNull())
-        touched = checkpoint(accepted.select(*SAMPLE).distinct())
+        touched = Lookup.of_keys(accepted, SAMPLE)
         versions = accepted.unionByName(tables.read("facts", among=touched))
         newest_first = [F.desc("written_at"), F.desc("expression_value"), "library_name"]
         batch.write(
             facts=first_row(versions, CELL, newest_first),
-            samples=touched,
+            samples=touched.table,
             quarantine=rows.withColumn("reason", reason).where(F.isnotnull("reason")),
         )
 
@@ -89,8 +88,8 @@ def monitor_quality(
             (F.col("expression_value") < 0).alias("negative_rows"),
         )
         orphans = unknown(genes, GENE, "unknown_genes"), unknown(samples, SAMPLE, "unknown_samples")
-        new = checkpoint(add_up(_HOUR, flags, *orphans))
-        hours = add_up(_HOUR, new, tables.read("hours", among=new).drop("status"))
+        new = Lookup(add_up(_HOUR, flags, *orphans), _HOUR)
+        hours = add_up(_HOUR, new.table, tables.read("hours", among=new).drop("status"))
         batch.write(hours=hours.withColumn("status", pass_if(F.greatest(*_FAULTS) == 0)))
 
     return start_merging(facts, tables, merge, every)
@@ -121,12 +120,12 @@ def track_completion(
     tables = TableSet(facts.sparkSession, folder, COMPLETION)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        touched = rows.select(*SAMPLE).distinct().join(samples, list(SAMPLE), "left_semi")
-        touched = checkpoint(touched)
-        runs = touched.select("run_id").distinct()
-        run_genes, run_samples = of_runs(genes, runs, "gene_id"), of_runs(samples, runs, "sample_id")
+        runs = Lookup.of_keys(rows)
+        run_genes, run_samples = runs.pick(genes, "gene_id"), runs.pick(samples, "sample_id")
+        named = rows.select(*SAMPLE).distinct()
+        touched = Lookup(named.join(_known(run_samples, SAMPLE), list(SAMPLE)), SAMPLE)
 
-        arrivals = splittable_join(rows.select(*CELL, "written_at"), touched, SAMPLE, "left_semi")
+        arrivals = touched.pick(rows.select(*CELL, "written_at"))
         arrivals = splittable_join(arrivals, _known(run_genes, GENE), GENE, "left_semi")
         arrivals = arrivals.unionByName(tables.read("cells", among=touched))
         batch.write(cells=arrivals.groupBy(*CELL).agg(F.min("written_at").alias("written_at")))
@@ -134,7 +133,7 @@ def track_completion(
         filled = F.count("*").alias("cells"), F.max("written_at").alias("filled_at")
         batch.write(samples=batch.read("cells").groupBy(*SAMPLE).agg(*filled))
 
-        untouched = of_runs(tables.read("samples"), runs, "sample_id").join(touched, list(SAMPLE), "left_anti")
+        untouched = touched.join(tables.read("samples", among=runs), "left_anti")
         received = stacked(batch.read("samples"), untouched).groupBy("run_id").agg(
             F.sum("cells").alias("received_cells"), F.max("filled_at").alias("filled_at")
         )

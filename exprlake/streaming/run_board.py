@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from exprlake.functions.labels import passed
 from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Batch, Table, TableSet
-from exprlake.skew import first_row, stacked
+from exprlake.skew import Lookup, first_row, stacked
 from exprlake.sources.documents import STAGES, scan_summaries
 from exprlake.sources.tables import RUN
 from exprlake.streaming.runner import start_merging
@@ -27,7 +27,7 @@ def track_stages(stage_results: DataFrame, folder: str, every: str | None = None
         summaries = scan_summaries(rows).withColumnRenamed("stage", "last_stage")
         summaries = checkpoint(summaries.select("run_id", "last_stage", "saved_at", "status", "accepted"))
         new = summaries.where("accepted")
-        known = tables.read("runs", among=new.select("run_id").distinct())
+        known = tables.read("runs", among=Lookup.of_keys(new))
 
         order = F.lit([*STAGES, "report"])
         number = F.array_position(order, F.col("last_stage")).cast("int")
