@@ -35,17 +35,19 @@ _System = tuple[np.ndarray, np.ndarray]
 
 def _terms(sums: DataFrame, key: tuple[str, ...], divisor: Column) -> DataFrame:
     """One rank-one term per key: its groups' weights, its total, and what to divide by."""
-    return sums.groupBy(*key).agg(
+    terms = sums.groupBy(*key).agg(
         F.collect_list(F.struct("group_key", "weight")).alias("groups"),
         F.sum("total").alias("total"),
         divisor.alias("divisor"),
-    ).select("gene_id", "groups", "total", "divisor")
+    )
+    return terms.select("gene_id", "groups", "total", "divisor")
 
 
 def _partial_systems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the terms of each gene within an Arrow batch that is sorted by gene."""
     for batch in batches:
-        term, group, weight = owners(batch["groups"]), flat(batch["groups"], "group_key"), flat(batch["groups"], "weight")
+        term = owners(batch["groups"])
+        group, weight = flat(batch["groups"], "group_key"), flat(batch["groups"], "weight")
         total, divisor = np.asarray(batch["total"]), np.asarray(batch["divisor"])
         genes, starts = np.unique(np.asarray(batch["gene_id"]), return_index=True)
         all_groups, all_equations = [], []
@@ -88,7 +90,9 @@ def _group_levels(sums: DataFrame, run_penalty: float, flowcell_penalty: float)
     in_runs = sums.withColumn("share", left_to_run).groupBy(*GENE, "group_key").agg(
         *(F.sum(F.col("share") * F.col(name)).alias(name) for name in ("weight", "total"))
     )
-    overall = sums.groupBy("gene_id", "group_key").agg(weight.alias("weight"), F.sum("total").alias("total"))
+    overall = sums.groupBy("gene_id", "group_key").agg(
+        weight.alias("weight"), F.sum("total").alias("total")
+    )
     terms = stacked(
         _terms(overall, ("gene_id", "group_key"), weight),
         _terms(sums, _BATCH, -(weight + flowcell_penalty)),

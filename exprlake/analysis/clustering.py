@@ -45,7 +45,9 @@ def _fit(points: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarra
         gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
     centres = np.array(chosen)
     for _ in range(_SEED_STEPS):
-        _, members, sizes = np.unique(_nearest(points, centres), return_inverse=True, return_counts=True)
+        _, members, sizes = np.unique(
+            _nearest(points, centres), return_inverse=True, return_counts=True
+        )
         centres = np.column_stack([np.bincount(members, values) / sizes for values in points.T])
     return ((points - centres[members]) ** 2).sum(), centres
 
@@ -60,7 +62,7 @@ def seed_centres(profiles: DataFrame, clusters: int, samples: int, restarts: int
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     @F.arrow_udf("int")
     def nearest(profile: pa.Array) -> pa.Array:
-        # Unlike a matrix product, this rounds equal profiles equally wherever they lie in a batch.
+        # Unlike a matrix product, this treats equal profiles alike wherever they lie in a batch.
         points = as_matrix(profile)
         gaps = [((points - centre) ** 2).sum(axis=1) for centre in centres]
         return pa.array(np.argmin(gaps, axis=0), pa.int32())
@@ -97,4 +99,6 @@ def cluster_profiles(
         if settled:
             break
     mean = F.get(F.lit(centres.tolist()), "cluster")
-    return assigned.select(*SAMPLE, "cluster", F.sqrt(squared_distance("profile", mean)).alias("distance"))
+    return assigned.select(
+        *SAMPLE, "cluster", F.sqrt(squared_distance("profile", mean)).alias("distance")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from exprlake.functions.arrays import as_lists, as_matrix, flat, owners
 from exprlake.operators.components import connected_components
 from exprlake.operators.vectors import cells, log_cpm, sequenced_vectors, with_gene_values
-from exprlake.session import checkpoint
+from exprlake.session import checkpoint, task_count
 from exprlake.skew import splittable_join, with_position
 from exprlake.sources.tables import GENE, SAMPLE
 
@@ -28,7 +28,9 @@ def _centred_vectors(facts: DataFrame, min_percent: int) -> tuple[DataFrame, Dat
     A cell has the gene's ``slot`` and ``z``, its log CPM less the gene's mean in the run.
     """
     vectors = checkpoint(sequenced_vectors(facts))
-    means = cells(vectors).groupBy(*GENE).agg(F.avg("log_cpm").alias("mean"), F.count("*").alias("n"))
+    means = cells(vectors).groupBy(*GENE).agg(
+        F.avg("log_cpm").alias("mean"), F.count("*").alias("n")
+    )
     means = checkpoint(means)
     coverage = means.groupBy("gene_id").agg(F.sum("n").alias("n"))
     wide = coverage.where(100 * F.col("n") >= min_percent * vectors.count())
@@ -47,11 +49,12 @@ def _centred_vectors(facts: DataFrame, min_percent: int) -> tuple[DataFrame, Dat
 def _tiles(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
     """Each sample's cells in the blocks ``low`` and ``high``; ``right`` is null if they are one."""
     parts = f"transform(sequence(0, {blocks - 1}), b -> filter(cells, c -> c.slot div {width} = b))"
-    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(vectors.sparkSession)
     shard = F.pmod(F.xxhash64(*SAMPLE), math.ceil(2 * tasks / (blocks * (blocks + 1))))
+    # The outer form keeps Spark from adding a filter that would compute the parts twice.
     return (
         vectors.select(shard.alias("shard"), F.expr(parts).alias("parts"))
-        .selectExpr("shard", "parts", "posexplode(parts) AS (low, left)")
+        .selectExpr("shard", "parts", "posexplode_outer(parts) AS (low, left)")
         .selectExpr("shard", "low", "left", f"posexplode(slice(parts, low + 1, {blocks}))")
         .selectExpr("shard", "low", "low + pos AS high", "left", "if(pos > 0, col, NULL) AS right")
     )
@@ -97,7 +100,8 @@ def coexpressed_pairs(
             sums += as_matrix(batch["sums"]).sum(axis=0)
         shared, products, squares_a, squares_b = sums.reshape(4, width)
         b = high * width + np.arange(width)
-        usable = (b > a) & (shared >= min_samples) & (np.minimum(squares_a, squares_b) > _SMALLEST_SQUARES)
+        both_vary = np.minimum(squares_a, squares_b) > _SMALLEST_SQUARES
+        usable = (b > a) & (shared >= min_samples) & both_vary
         correlation = products / np.sqrt(np.where(usable, squares_a * squares_b, 1))
         pairs = {"a": np.full(width, a), "b": b, "shared_samples": shared.astype(np.int64)}
         pairs = pa.record_batch({**pairs, "correlation": correlation})

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import dense_log_cpm, flat
-from exprlake.operators.vectors import TIE_DECIMALS, run_shapes, sample_vectors
+from exprlake.operators.vectors import TIE_DECIMALS, content_digest, run_shapes, sample_vectors
 from exprlake.session import checkpoint
-from exprlake.skew import salted_join, top_rows
+from exprlake.skew import Lookup, salted_join, top_rows
 from exprlake.sources.tables import RUN, SAMPLE
 
 MIN_SHARED_GENES = 3
@@ -76,8 +76,8 @@ def _best(
     )
 
 
-def best_correlated(facts: DataFrame, limit: int = 3, block_samples: int = 1024) -> DataFrame:
-    """For each sample, the partners with the highest Pearson correlation of log CPM."""
+def _partners(vectors: DataFrame, limit: int, block_samples: int) -> DataFrame:
+    """Search each pair of a run's blocks once, for the samples on both of its sides."""
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("sample_id")
@@ -94,12 +94,10 @@ def best_correlated(facts: DataFrame, limit: int = 3, block_samples: int = 1024)
             ]
         )
 
-    vectors = sample_vectors(facts).where("has_reads").select(*SAMPLE, "genes", "reads", "total")
-    vectors = checkpoint(vectors)
     per_block = F.least(F.lit(block_samples), F.ceil(_BLOCK_CELLS / F.col("gene_count")))
-    blocks = run_shapes(vectors).select("run_id", F.ceil(F.col("sample_count") / per_block).alias("blocks"))
+    blocks = F.ceil(F.col("sample_count") / per_block).alias("blocks")
     tiles = (
-        salted_join(vectors, blocks, RUN, ["sample_id"])
+        salted_join(vectors, run_shapes(vectors).select("run_id", blocks), RUN, ["sample_id"])
         .withColumn("block", F.pmod(F.xxhash64("sample_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -109,6 +107,38 @@ def best_correlated(facts: DataFrame, limit: int = 3, block_samples: int = 1024)
         "run_id string, sample_id string, other_sample_id string, shared_genes long, "
         "correlation double, score double",
     )
-    return top_rows(partners, SAMPLE, [F.desc("score"), "other_sample_id"], limit).select(
-        *SAMPLE, "rank", "other_sample_id", "shared_genes", "correlation"
-    )
+    return top_rows(partners, SAMPLE, [F.desc("score"), "other_sample_id"], limit)
+
+
+def _surplus_copies(vectors: DataFrame, kept: int) -> Lookup:
+    """A run's identical samples beyond the first ``kept``, whose last is their ``stand_in``."""
+    # Only samples that share their total with enough others are worth a digest.
+    same_total = vectors.groupBy("run_id", "total").count().where(F.col("count") > kept)
+    alike = Lookup(same_total, ["run_id", "total"]).pick(vectors, "sample_id")
+    alike = alike.select(*SAMPLE, content_digest().alias("digest"))
+
+    key = ["run_id", "digest"]
+    last = top_rows(alike, key, ["sample_id"], kept).where(F.col("rank") == kept)
+    copies = salted_join(alike, last.withColumnRenamed("sample_id", "stand_in"), key, ["sample_id"])
+    return Lookup(copies.where("sample_id > stand_in").select(*SAMPLE, "stand_in"), SAMPLE)
+
+
+def best_correlated(facts: DataFrame, limit: int = 3, block_samples: int = 1024) -> DataFrame:
+    """For each sample, the partners with the highest Pearson correlation of log CPM.
+
+    Of identical samples only the first ``limit`` + 1 are searched. The later ones lose every tie
+    to those, and have the same partners as the last of them.
+    """
+    varies = (F.size("genes") >= MIN_SHARED_GENES) & (F.array_min("reads") < F.array_max("reads"))
+    vectors = sample_vectors(facts).select(*SAMPLE, "genes", "reads", "total")
+    vectors = checkpoint(vectors).where(varies)
+    surplus = _surplus_copies(vectors, limit + 1)
+    searched = surplus.join(vectors, "left_anti")
+
+    columns = (*SAMPLE, "rank", "other_sample_id", "shared_genes", "correlation")
+    partners = _partners(searched, limit, block_samples).select(*columns)
+    if surplus.is_empty:
+        return partners
+    shared = partners.withColumnRenamed("sample_id", "stand_in")
+    inherited = salted_join(surplus.table, shared, ["run_id", "stand_in"], ["sample_id"])
+    return partners.unionByName(inherited.select(*columns))

@@ -25,12 +25,12 @@ from exprlake.operators.sample_labels import is_known, sample_conditions
 from exprlake.operators.vectors import by_block, cells, sequenced_vectors
 from exprlake.session import checkpoint
 from exprlake.skew import Lookup, cogroup, salted_join
-from exprlake.sources.tables import GENE, RUN, SAMPLE
+from exprlake.sources.tables import GENE, RUN
 
 FACTORS = ("cell_type", "status")
+SUMS_PER_TASK = 100_000
 
 _DEPTH_STEPS_PER_DOUBLING = 4
-SUMS_PER_TASK = 100_000
 _TYPICAL_DISPERSION = 0.1
 _SMALLEST_DISPERSION = 1e-4
 _PRIOR_COUNT = 0.125
@@ -40,6 +40,13 @@ _FIT_STEPS = 50
 # With the ridge above, only a coefficient that the design cannot tell apart gets this error.
 _UNIDENTIFIED_ERROR = 100
 
+_SUMS = {
+    "n": "count(*)",
+    "reads": "sum(double(reads))",
+    "size": "sum(size)",
+    "size_squares": "sum(size * size)",
+    "read_squares": "sum(reads / size * reads)",
+}
 _FITS = (
     "run_id string, factor string, level string, baseline string, gene_id long, base_mean double, "
     "dispersion double, freedom double, log2_fold_change double, standard_error double"
@@ -47,7 +54,7 @@ _FITS = (
 
 
 def _sized_vectors(facts: DataFrame, samples: DataFrame) -> DataFrame:
-    """Labelled samples with their ``size``: the median ratio, or failing that the relative depth."""
+    """Labelled samples with their ``size``: the median ratio, or else the relative depth."""
     labels = sample_conditions(samples.where(is_known("cell_type") & is_known("status")))
     vectors = checkpoint(sequenced_vectors(facts, labels))
     typical = vectors.groupBy("run_id").agg(F.exp(F.avg(F.log("total"))).alias("typical_total"))
@@ -64,16 +71,9 @@ def _gene_moments(vectors: DataFrame) -> DataFrame:
 
     Groups with low counts say little about dispersion, so ``freedom`` counts them only in part.
     """
-    sums = {
-        "n": "count(*)",
-        "reads": "sum(double(reads))",
-        "size": "sum(size)",
-        "size_squares": "sum(size * size)",
-        "read_squares": "sum(reads / size * reads)",
-    }
     groups = cells(vectors).groupBy(*GENE, *FACTORS)
-    groups = groups.agg(*(F.expr(total).alias(name) for name, total in sums.items()))
-    n, reads, size, size_squares, read_squares = map(F.col, sums)
+    groups = groups.agg(*(F.expr(total).alias(name) for name, total in _SUMS.items()))
+    n, reads, size, size_squares, read_squares = map(F.col, _SUMS)
     rate, overdispersed = reads / size, _TYPICAL_DISPERSION * reads / n
     raw = (read_squares / rate - reads - (n - 1)) / (rate * (size - size_squares / size))
     freedom = (n - 1) * (overdispersed / (1 + overdispersed)) ** 2
@@ -94,7 +94,9 @@ def _shared_dispersions(genes: DataFrame, prior_freedom: float) -> DataFrame:
     spread = mean(x * x) - mean(x) ** 2
     fitted = F.when(spread > 1e-6 * mean(x * x), (mean(x * y) - mean(x) * mean(y)) / spread)
     slope = F.greatest(fitted, F.lit(0))
-    trends = genes.groupBy("run_id").agg(slope.alias("slope"), (mean(y) - slope * mean(x)).alias("level"))
+    trends = genes.groupBy("run_id").agg(
+        slope.alias("slope"), (mean(y) - slope * mean(x)).alias("level")
+    )
     trend = F.greatest("level", F.lit(_SMALLEST_DISPERSION)) + F.col("slope") * x
     pooled = weight * F.greatest(y, F.lit(0)) + prior_freedom * trend
     return salted_join(genes, trends.where(F.isnotnull("level")), RUN, ["gene_id"]).select(
@@ -121,7 +123,7 @@ def _reweighted_least_squares(
         step = np.where(present, coefficients @ design.T - log_rate, 0)
         longest = np.abs(step).max(axis=1, keepdims=True)
         log_rate += step / np.maximum(longest, 1)
-        if longest.max() < 1e-6:
+        if longest.max(initial=0) < 1e-6:
             break
     return coefficients, np.sqrt(np.linalg.inv(information).diagonal(axis1=1, axis2=2))
 
@@ -176,10 +178,10 @@ def _fit_blocks(vectors: DataFrame, genes: DataFrame, control: str) -> DataFrame
         cells(designs.join(vectors, spread=["block"]))
         .withColumn("block", F.pmod(F.xxhash64("gene_id"), "blocks"))
         .groupBy(*stratum, "gene_id")
-        .agg(F.expr("struct(gene_id AS genes, count(*) AS n, sum(double(reads)) AS reads, sum(size) AS size) AS sums"))
+        .agg(*(F.expr(_SUMS[name]).alias(name) for name in ("n", "reads", "size")))
         .groupBy(*stratum)
-        .agg(F.sort_array(F.collect_list("sums")).alias("sums"))
-        .select(*stratum, "sums.genes", "sums.n", "sums.reads", "sums.size")
+        .agg(F.collect_list(F.struct("gene_id", "n", "reads", "size")).alias("sums"))
+        .selectExpr(*stratum, "sums.gene_id AS genes", "sums.n", "sums.reads", "sums.size")
     )
     placed = designs.join(genes, spread=["gene_id"]).select(
         *genes.columns, F.pmod(F.xxhash64("gene_id"), "blocks").alias("block")

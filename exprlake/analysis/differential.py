@@ -28,7 +28,8 @@ def welch_tests(facts: DataFrame, samples: DataFrame, control: str = CONTROL) ->
     controls = sides.where(F.col("status") == control).selectExpr(
         *GENE, "cell_type", "n AS n_control", "mean AS control_mean", "error AS control_error"
     )
-    pairs = sides.where(F.col("status") != control).join(controls.hint("merge"), [*GENE, "cell_type"])
+    others = sides.where(F.col("status") != control)
+    pairs = others.join(controls.hint("merge"), [*GENE, "cell_type"])
 
     change, error = F.col("mean") - F.col("control_mean"), F.col("error") + F.col("control_error")
     testable = error >= _SMALLEST_SQUARED_ERROR
@@ -60,7 +61,9 @@ def dispersion_trend(facts: DataFrame, samples: DataFrame, min_reads: int = 10)
         F.avg(share).alias("mean_share"),
         F.var_samp(share).alias("share_variance"),
     )
-    replicated = moments.where(F.isnotnull("share_variance") & (F.col("reads") >= max(min_reads, 1)))
+    replicated = moments.where(
+        F.isnotnull("share_variance") & (F.col("reads") >= max(min_reads, 1))
+    )
 
     inverse_mean = 1 / (F.col("depth") * F.col("mean_share"))
     dispersion = F.col("share_variance") / F.col("mean_share") ** 2 - inverse_mean

@@ -17,7 +17,7 @@ from exprlake.sources.tables import GENE, RUN, SAMPLE
 
 
 def expressed_genes(facts: DataFrame, samples: DataFrame, min_count: int = 10) -> DataFrame:
-    """Mark to ``keep`` the genes that reach ``min_count`` in as many samples as the smallest group."""
+    """``keep`` the genes that reach ``min_count`` in as many samples as the smallest group has."""
     members = samples.select(*SAMPLE, "group_name").dropna().distinct()
     groups = members.groupBy("run_id", "group_name").count()
     smallest = groups.groupBy("run_id").agg(F.min("count").alias("required_samples"))

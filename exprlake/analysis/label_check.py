@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import dense, dense_log_cpm, flat
@@ -19,7 +19,7 @@ _DISTANCES = (
 
 
 def _compare(samples: pa.Table, groups: pa.Table) -> pa.Table:
-    """Each sample's distance to its own and to the nearest of some groups; infinite if undefined."""
+    """Each sample's distance to its own and the nearest of some groups; infinite if undefined."""
     groups = groups.sort_by("group_name")
     genes = np.union1d(flat(samples["genes"]), flat(groups["genes"]))
     x = dense_log_cpm(samples, genes)
@@ -64,9 +64,13 @@ def check_labels(facts: DataFrame, samples: DataFrame, tile_cells: int = 500_000
         .selectExpr("run_id", "group_name", "all.gene_id AS genes", "all.sums", "all.members")
     )
     share = F.greatest(F.size("genes") / tile_cells, F.lit(1 / 2048))
-    paired = tiles("run_id", Side(vectors, ["sample_id"], share), Side(checkpoint(groups), ["group_name"], share))
+    paired = tiles(
+        "run_id",
+        Side(vectors, ["sample_id"], share),
+        Side(checkpoint(groups), ["group_name"], share),
+    )
 
-    def defined(distance: str):
+    def defined(distance: str) -> Column:
         return F.col(distance) < float("inf")
 
     nearest = F.struct("score", "nearest_group", "nearest_distance")

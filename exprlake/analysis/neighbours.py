@@ -122,7 +122,11 @@ def _search(probes: DataFrame, filed: DataFrame, limit: int, tile: int) -> DataF
 
 
 def similar_samples(
-    profiles: DataFrame, limit: int = 5, recall: float = 0.97, list_size: int = 512, tile: int = 8192
+    profiles: DataFrame,
+    limit: int = 5,
+    recall: float = 0.97,
+    list_size: int = 512,
+    tile: int = 8192,
 ) -> DataFrame:
     """For each sample, ``limit`` near samples of other runs, with their true distances.
 

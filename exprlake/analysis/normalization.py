@@ -1,6 +1,7 @@
 """Making counts comparable between samples."""
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -73,38 +74,44 @@ def median_ratio_size_factors(facts: DataFrame) -> DataFrame:
 
 
 def _inside_trim(values: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each value is among neither the lowest nor the highest ``percent``; ties keep order."""
+    """Whether each value is outside the lowest and the highest ``percent``; ties keep order."""
     trimmed = len(values) * percent // 100
     inside = np.zeros(len(values), bool)
     inside[values.argsort(kind="stable")[trimmed : len(values) - trimmed]] = True
     return inside
 
 
+def _trimmed_log_ratio(
+    trims: tuple[int, int], reads: np.ndarray, base: np.ndarray, total: float, base_total: float
+) -> float:
+    shared = (reads > 0) & (base > 0)
+    y, r = reads[shared], base[shared]
+    if len(y) < 2:
+        return 0.0
+    if int(y.max()) * int(r.max()) < 2**52:
+        ratio, level = y / r, y * r
+    else:
+        # Doubles could no longer tell all ratios and products apart.
+        ratio = np.array(list(map(Fraction, y.tolist(), r.tolist())))
+        level = y.astype(object) * r
+    kept = _inside_trim(ratio, trims[0]) & _inside_trim(level, trims[1])
+    y, r = y[kept], r[kept]
+    variance = (total - y).clip(min=1) / (total * y) + (base_total - r) / (base_total * r)
+    return np.average(np.log2((y / total) / (r / base_total)), weights=1 / variance)
+
+
 def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int = 5) -> DataFrame:
     """TMM factors against each run's deepest sample (Robinson and Oshlack, 2010).
 
     The trims are the percentages of genes dropped at each end, by ratio and by expression level.
     """
 
-    def trimmed_mean(reads: np.ndarray, base: np.ndarray, total: float, base_total: float) -> float:
-        shared = (reads > 0) & (base > 0)
-        y, r = reads[shared], base[shared]
-        if len(y) < 2:
-            return 0.0
-        if int(y.max()) * int(r.max()) < 2**52:
-            ratio, level = y / r, y * r
-        else:
-            ratio, level = np.array(list(map(Fraction, y.tolist(), r.tolist()))), y.astype(object) * r
-        kept = _inside_trim(ratio, ratio_trim) & _inside_trim(level, level_trim)
-        y, r = y[kept], r[kept]
-        variance = (total - y) / (total * y) + (base_total - r) / (base_total * r)
-        return np.average(np.log2((y / total) / (r / base_total)), weights=1 / variance)
-
     @F.pandas_udf("double")
-    def log_factor(reads: pd.Series, base: pd.Series, total: pd.Series, base_total: pd.Series) -> pd.Series:
-        return pd.Series(map(trimmed_mean, reads, base, total, base_total))
+    def log_factor(*columns: pd.Series) -> pd.Series:
+        return pd.Series(map(partial(_trimmed_log_ratio, (ratio_trim, level_trim)), *columns))
 
-    vectors = checkpoint(sample_vectors(facts).where("has_reads").withColumn("library_size", library_size()))
+    vectors = sample_vectors(facts).where("has_reads")
+    vectors = checkpoint(vectors.withColumn("library_size", library_size()))
     deepest = first_row(vectors, RUN, [F.desc("total"), F.desc("library_size"), "sample_id"])
     baseline = cells(deepest).selectExpr(*GENE, "reads AS base", "total AS base_total")
     base = F.expr("transform(base, reads -> coalesce(reads, 0))")
@@ -151,5 +158,6 @@ def quantile_normalize(facts: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "target")))["target"].alias("targets"))
     )
-    shared = with_run_values(used, targets).withColumn("normalized_value", normalized("reads", "targets"))
+    values = normalized("reads", "targets")
+    shared = with_run_values(used, targets).withColumn("normalized_value", values)
     return cells(shared, "normalized_value").select(*CELL, "normalized_value")

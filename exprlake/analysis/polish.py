@@ -16,7 +16,7 @@ CELLS_PER_TASK = 2_000_000
 
 
 def _row_medians(matrix: np.ndarray) -> np.ndarray:
-    """Like ``nanmedian``, but several times faster: NaN sorts last, so the middle can be counted."""
+    """Like ``nanmedian``, but faster: NaN sorts last, so the middle can be counted off."""
     ordered, present = np.sort(matrix, axis=1), np.isfinite(matrix).sum(axis=1)
     rows = np.arange(len(matrix))
     return (ordered[rows, (present - 1) // 2] + ordered[rows, present // 2]) / 2
@@ -68,7 +68,9 @@ def _polish_across_tasks(vectors: DataFrame, sweeps: int, gene_fits_task: bool)
     )
 
 
-def median_polish(facts: DataFrame, sweeps: int = 5, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+def median_polish(
+    facts: DataFrame, sweeps: int = 5, cells_per_task: int = CELLS_PER_TASK
+) -> DataFrame:
     """Each sample's robust effect on log counts, and the median size of its residuals.
 
     A sweep subtracts gene medians and then sample medians. No task gets more than
@@ -79,7 +81,7 @@ def median_polish(facts: DataFrame, sweeps: int = 5, cells_per_task: int = CELLS
     too_large = F.col("gene_count") > cells_per_task / F.col("sample_count")
     large = Lookup(run_shapes(vectors).where(too_large), RUN)
     polished = _polish_in_tasks(large.join(vectors, "left_anti", ["sample_id"]), sweeps)
-    if not large.bytes:
+    if large.is_empty:
         return polished
     gene_fits_task = large.table.where(F.col("sample_count") > cells_per_task).isEmpty()
     others = checkpoint(large.pick(vectors, "sample_id"))

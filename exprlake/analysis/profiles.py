@@ -12,7 +12,7 @@ from exprlake.functions.numbers import array_sum, or_zero
 from exprlake.operators.sample_labels import sample_cell_types
 from exprlake.operators.vectors import log_cpm, sample_vectors
 from exprlake.session import checkpoint
-from exprlake.skew import salted_join, splittable_join, with_position
+from exprlake.skew import salted_join, with_position
 from exprlake.sources.tables import RUN, SAMPLE
 
 PROFILE_GENES = 40
@@ -78,7 +78,9 @@ def principal_components(profiles: DataFrame, components: int = 2) -> DataFrame:
                 products = F.zip_with("profile", F.lit(axis.tolist()), lambda x, weight: x * weight)
                 columns[name] = array_sum(products) - float(mean @ axis)
                 columns[f"{name}_share"] = F.lit(float(max(variance, 0) / scatter.trace()))
-    return profiles.select(*SAMPLE, *(value.cast("double").alias(name) for name, value in columns.items()))
+    return profiles.select(
+        *SAMPLE, *(value.cast("double").alias(name) for name, value in columns.items())
+    )
 
 
 def _centroids_without_own_dataset(samples: DataFrame) -> DataFrame:
@@ -91,7 +93,9 @@ def _centroids_without_own_dataset(samples: DataFrame) -> DataFrame:
     )
 
     def sums_by(*key: str) -> DataFrame:
-        entries = values.groupBy(*key, "pos").agg(F.sum("col").alias("sum"), F.count("*").alias("n"))
+        entries = values.groupBy(*key, "pos").agg(
+            F.sum("col").alias("sum"), F.count("*").alias("n")
+        )
         in_order = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]
         return entries.groupBy(*key).agg(in_order.alias("sums"), F.max("n").alias("n"))
 
@@ -99,10 +103,13 @@ def _centroids_without_own_dataset(samples: DataFrame) -> DataFrame:
     positions = F.explode(F.sequence(F.lit(1), F.lit(max(labels.count(), 1)))).alias("position")
     wanted = samples.select("dataset").distinct().select("dataset", positions)
     own = sums_by("dataset", "label").withColumnsRenamed({"sums": "own_sums", "n": "own_n"})
-    both = salted_join(wanted, labels, ["position"], ["dataset"]).join(own, ["dataset", "label"], "left")
+    both = salted_join(wanted, labels, ["position"], ["dataset"])
+    both = both.join(own, ["dataset", "label"], "left")
 
     others = F.col("n") - or_zero("own_n")
-    centroid = F.transform("sums", lambda total, i: (total - or_zero(F.get("own_sums", i))) / others)
+    centroid = F.transform(
+        "sums", lambda total, i: (total - or_zero(F.get("own_sums", i))) / others
+    )
     return both.where(others > 0).select("dataset", "label", centroid.alias("centroid"))
 
 
@@ -112,7 +119,7 @@ def predict_cell_types(profiles: DataFrame, samples: DataFrame, runs: DataFrame)
     known = checkpoint(known.join(sample_cell_types(samples), list(SAMPLE), "left"))
     closeness = F.struct(squared_distance("profile", "centroid"), "label")
     return (
-        splittable_join(known, _centroids_without_own_dataset(known), ["dataset"], "left")
+        salted_join(known, _centroids_without_own_dataset(known), ["dataset"], SAMPLE, "left")
         .select(*SAMPLE, "cell_type", closeness.alias("closeness"))
         .groupBy(*SAMPLE, "cell_type")
         .agg(F.min("closeness")["label"].alias("predicted_cell_type"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.numbers import array_sum, sorted_median
 from exprlake.operators.sample_labels import sample_flowcells, sample_groups
-from exprlake.operators.vectors import library_size, sample_vectors
+from exprlake.operators.vectors import content_digest, library_size, sample_vectors
 from exprlake.session import checkpoint
 from exprlake.skew import exact_median, salted_join, splittable_join
 from exprlake.sources.tables import RUN, SAMPLE
@@ -26,20 +26,22 @@ def library_metrics(facts: DataFrame) -> DataFrame:
     samples = checkpoint(samples)
     typical = exact_median(samples, RUN, "total", "typical")
     compared = salted_join(samples, typical, RUN, ["sample_id"])
-    return compared.withColumn("relative_depth", F.try_divide("total", "typical")).drop("total", "typical")
+    return compared.selectExpr(
+        "* EXCEPT (total, typical)", "try_divide(total, typical) AS relative_depth"
+    )
 
 
 def top_expressed_genes(facts: DataFrame, limit: int = 10) -> DataFrame:
     """The genes with the most reads in each sample, and their share of its reads."""
-    ordered = "sort_array(zip_with(reads, genes, (reads, gene_id) -> struct(-reads AS fewer, gene_id)))"
+    ordered = "sort_array(zip_with(reads, genes, (n, gene_id) -> struct(-n AS negated, gene_id)))"
     vectors = sample_vectors(facts.where("expression_value > 0"))
     top = vectors.selectExpr(*SAMPLE, "total", f"posexplode(slice({ordered}, 1, {limit:d}))")
     return top.selectExpr(
         *SAMPLE,
         "pos + 1 AS rank",
         "col.gene_id",
-        "-col.fewer AS expression_value",
-        "-col.fewer / total AS share",
+        "-col.negated AS expression_value",
+        "-col.negated / total AS share",
     )
 
 
@@ -48,7 +50,7 @@ def duplicate_libraries(facts: DataFrame) -> DataFrame:
 
     Each sample is reduced to the SHA-256 of its cells, so none are compared in pairs.
     """
-    digest = F.sha2(F.concat("genes", "reads").cast("string"), 256).alias("digest")
+    digest = content_digest().alias("digest")
     samples = checkpoint(sample_vectors(facts).where("has_reads").select(*SAMPLE, digest))
     sets = samples.groupBy("digest").agg(
         F.min(F.struct(*SAMPLE)).alias("first"), F.count("*").alias("copies")
@@ -69,7 +71,7 @@ def flowcell_confounding(facts: DataFrame, samples: DataFrame) -> DataFrame:
         margin = table.groupBy(*key).agg(F.sum("count").alias(name))
         with_margins = splittable_join(with_margins, margin, key)
 
-    # Each empty combination adds just its expected count, so together they are found by subtraction.
+    # An empty combination adds just its expected count, so their sum is found by subtraction.
     n = F.col("samples")
     product = F.col("in_flowcell").cast("decimal(19,0)") * F.col("in_group")
     expected = product.cast("double") / n

@@ -3,11 +3,10 @@
 A command saves its results first, and then exits with status 1 if any run or check did not pass.
 """
 
-import argparse
 import inspect
 import sys
 import uuid
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 import exprlake
 from exprlake.functions.times import now
-from exprlake.operators.provenance import raw_file_digests
+from exprlake.operators.provenance import raw_file_digests, requested_urls
 from exprlake.operators.user_sql import NotAQuery, warehouse_sql
 from exprlake.plans.curate import curate, read_curated
 from exprlake.plans.gate import (
@@ -35,8 +34,11 @@ from exprlake.session import build_session
 from exprlake.sinks.table_set import TableSet
 from exprlake.sources.files import file_bodies, files_at, files_in_folder
 from exprlake.sources.raw import RawLayer, published_runs
-from exprlake.sources.tables import SCHEMAS, Star
+from exprlake.sources.tables import SCHEMAS, Star, read_table, stream_table
 from exprlake.storage import qualified
+from exprlake.streaming.deliveries import curate_arrivals, verify_arrivals
+from exprlake.streaming.facts import monitor_quality, track_completion, upsert_facts
+from exprlake.streaming.run_board import track_stages
 
 QUERIES = {
     name: function
@@ -45,6 +47,16 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Each job, the tables that it reads as streams, and those that it reads as they are.
+STREAMING_JOBS = {
+    "deliveries": (verify_arrivals, ["source_requests", "source_files"], []),
+    "matrices": (curate_arrivals, ["source_files"], []),
+    "facts": (upsert_facts, ["fact_expression"], []),
+    "quality": (monitor_quality, ["fact_expression"], ["dim_gene", "dim_sample"]),
+    "completion": (track_completion, ["fact_expression"], ["dim_gene", "dim_sample"]),
+    "board": (track_stages, ["stage_results"], []),
+}
+
 _ONE_DELIVERY = ("dataset", "counts", "samples", "counts_md5", "samples_md5")
 
 
@@ -80,7 +92,7 @@ def _deliveries(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFr
         requests = _one_request(spark, args)
     if args.files:
         return requests, spark.read.load(args.files, "parquet", SCHEMAS["source_files"])
-    return requests, files_at(requests.selectExpr("explode(array(counts_url, samples_url)) AS url"))
+    return requests, files_at(requested_urls(requests).table)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Star:
@@ -171,6 +183,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.input), args)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date from input tables that grow; run it again to resume."""
+    job, streamed, static = STREAMING_JOBS[args.job]
+    inputs = [stream_table(spark, args.input, name) for name in streamed]
+    inputs += [read_table(spark, args.input, name) for name in static]
+    job(*inputs, args.out, every=args.every).awaitTermination()
+
+
 def _option_groups() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
     sources, limit, output = (ArgumentParser(add_help=False) for _ in range(3))
     sources.add_argument("--requests", help="JSON lines or .parquet with one request per row")
@@ -220,9 +240,13 @@ def _parser() -> ArgumentParser:
     sql.add_argument("text")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
+    stream = add(_stream, "input out")
+    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("--every", help='such as "1 minute"; by default it stops when caught up')
+
     query = add(_query, "input", output)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {QUERIES[name].__doc__}" for name in sorted(QUERIES))
     return parser
 

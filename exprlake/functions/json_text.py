@@ -21,15 +21,14 @@ def is_json_object(body: Column | str) -> Column:
     """
     closed = F.concat(F.lit("["), body, F.lit(',{"_end":"end"}]'))
     pair = F.from_json(closed, "array<struct<_end string>>", _STRICT)
-    complete = F.exists(
-        F.array(pair),
-        lambda read: (F.size(read) == 2)
-        & F.get(read, 0).isNotNull()
-        & (F.get(read, 1)["_end"] == "end"),
-    )
-    return F.coalesce(complete, F.lit(False))
+    # The lambda binds the parsed value, so that the text is parsed once.
+    return F.coalesce(F.exists(F.array(pair), _is_object_then_end), F.lit(False))
+
+
+def _is_object_then_end(pair: Column) -> Column:
+    return (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & (F.get(pair, 1)["_end"] == "end")
 
 
 def read_object(body: Column | str, schema: str) -> Column:
-    """The declared fields of a complete object; absent fields and values of other forms are null."""
+    """The declared fields of an object; absent fields and values of other forms are null."""
     return F.from_json(body, schema, _STRICT)

@@ -1,7 +1,7 @@
 """Exact reading and summing of numbers.
 
 No cast is exact enough for raw fields: ``bigint`` refuses ``4.0``, ``double`` loses digits above
-2^53 and accepts ``5d``, and ``decimal`` rounds ``1e-30`` to a whole number. So anything but a
+2^53 and accepts ``5d``, and ``decimal`` takes ``1e-30`` for a whole number. So anything but a
 plain integer is split into its significant digits and the place of its decimal point.
 """
 

@@ -9,21 +9,18 @@ from exprlake.functions.numbers import exact_sum, or_zero
 from exprlake.functions.times import utc_period_start
 from exprlake.session import checkpoint
 from exprlake.skew import exact_median
-from exprlake.sources.documents import (
-    ROW_COUNTS,
-    STAGES,
-    SUMMARY_SCHEMAS,
-    is_accepted,
-    scan_summaries,
-)
+from exprlake.sources.documents import CHECK_SCHEMA, ROW_COUNTS, STAGES, is_accepted, scan_summaries
 
 
 def quality_failure_trend(stage_results: DataFrame) -> DataFrame:
     """Per UTC week and check: how often it ran and failed, and in how many runs."""
     documents = stage_results.where(F.col("stage") == "quality").distinct()
-    checks = F.when(is_json_object("body"), read_object("body", SUMMARY_SCHEMAS["quality"]))
-    executions = documents.select(
-        utc_period_start("saved_at", "week").alias("week_start"), "run_id", F.inline(checks["checks"])
+    # Checks are read one by one, so that a malformed one does not hide the others.
+    checks = F.when(is_json_object("body"), read_object("body", "checks array<string>")["checks"])
+    executions = (
+        documents.withColumn("text", F.explode(checks))
+        .withColumn("check", read_object("text", CHECK_SCHEMA))
+        .select(utc_period_start("saved_at", "week").alias("week_start"), "run_id", "check.*")
     )
     return executions.groupBy("week_start", "check_name").agg(
         F.count("*").alias("executions"),

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.session import checkpoint
+from exprlake.session import write_through
 from exprlake.skew import splittable_join
 
 EDGES_PER_TASK = 200_000
@@ -45,7 +45,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(ordered.distinct())
+    return write_through(ordered.distinct())
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -58,12 +58,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = _distinct_edges(edges.toDF("a", "b"))
     steps = []
     while edges.count() > edges_per_task:
-        steps.append(checkpoint(_leaders(edges, seed=len(steps))))
+        steps.append(write_through(_leaders(edges, seed=len(steps))))
         edges = _distinct_edges(_contract(edges, steps[-1]))
 
     node_type = edges.schema["a"].dataType.simpleString()
     labels = edges.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}")
     for leaders in reversed(steps):
         labels = splittable_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = checkpoint(labels.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = write_through(
+            labels.selectExpr("node", "coalesce(component, leader) AS component")
+        )
     return labels

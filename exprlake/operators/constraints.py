@@ -1,5 +1,7 @@
 """The star schema's constraints. Parquet enforces none, so each is a query for its violations."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,38 +19,30 @@ VIOLATIONS = ("null_rows", "duplicate_rows", "orphan_rows")
 
 def not_null_violations(star: Star) -> DataFrame:
     """Every row that holds a null, with the names of its ``null_columns``."""
-    violations = (
-        table.where(any_null(table.columns)).select(
-            F.lit(name).alias("table_name"),
-            *PRIMARY_KEYS[name],
-            names_where({column: F.isnull(column) for column in table.columns}).alias("null_columns"),
+
+    def violations(name: str, table: DataFrame) -> DataFrame:
+        nulls = names_where({column: F.isnull(column) for column in table.columns})
+        return table.where(any_null(table.columns)).select(
+            F.lit(name).alias("table_name"), *PRIMARY_KEYS[name], nulls.alias("null_columns")
         )
-        for name, table in star.by_name().items()
-    )
-    return stacked(*violations).select("table_name", *CELL, "null_columns")
-
-
-def _repeated_keys(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Rows are compared by two hashes each, which keeps this to one fixed-width aggregate."""
-    values = [name for name in table.columns if name not in (*key, "written_at")]
-    content = [part for name in values for part in (F.isnull(name), F.col(name))]
-    wide, narrow = F.xxhash64(*content), F.hash(*content)
-    differ = (F.min(wide) != F.max(wide)) | (F.min(narrow) != F.max(narrow))
-    return (
-        table.where(~any_null(key))
-        .groupBy(*key)
-        .agg(F.count("*").alias("row_count"), differ.alias("conflicting"))
-        .where("row_count > 1")
-    )
+
+    found = stacked(*starmap(violations, star.by_name().items()))
+    return found.select("table_name", *CELL, "null_columns")
 
 
 def primary_key_violations(star: Star) -> DataFrame:
     """Every key that repeats, and whether its rows are ``conflicting`` beyond their write time."""
-    violations = (
-        _repeated_keys(table, PRIMARY_KEYS[name]).withColumn("table_name", F.lit(name))
-        for name, table in star.by_name().items()
-    )
-    return stacked(*violations).select("table_name", *CELL, "row_count", "conflicting")
+
+    def violations(name: str) -> DataFrame:
+        # Only keys are shuffled to find the repeats; values are compared for those few alone.
+        table, key = star.by_name()[name].drop("written_at"), PRIMARY_KEYS[name]
+        counts = table.where(~any_null(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+        versions = Lookup(counts.where("row_count > 1"), key).join(table).distinct()
+        keys = versions.groupBy(*key, "row_count").agg((F.count("*") > 1).alias("conflicting"))
+        return keys.withColumn("table_name", F.lit(name))
+
+    found = stacked(*concurrently(star.facts.sparkSession, violations, STAR_TABLES))
+    return found.select("table_name", *CELL, "row_count", "conflicting")
 
 
 def _orphans(facts: DataFrame, parent: DataFrame, key: tuple[str, ...]) -> DataFrame:

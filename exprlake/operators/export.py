@@ -42,7 +42,7 @@ def matrix_lines(star: Star, dialect: Dialect = Dialect()) -> DataFrame:
 
 
 def sheet_lines(star: Star, dialect: Dialect = Dialect()) -> DataFrame:
-    """The lines of each run's sample sheet. Ordered by ``sample_id``, the header's null is first."""
+    """The lines of each run's sheet. The header's ``sample_id`` is null, and so sorts first."""
     header = F.lit("\t".join(dialect.sheet_columns.values())).alias("line")
     row = F.concat_ws("\t", "file_name", "sample_id", "cell_type", "status").alias("line")
     return stacked(star.runs.select("run_id", header), star.samples.select(*SAMPLE, row))

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from exprlake.operators.components import connected_components
 from exprlake.operators.vectors import usable_facts
 from exprlake.session import checkpoint
-from exprlake.skew import Lookup, first_row, salted_join, splittable_join, with_neighbour, with_position
+from exprlake.skew import (
+    Lookup,
+    first_row,
+    salted_join,
+    splittable_join,
+    with_neighbour,
+    with_position,
+)
 from exprlake.sources.tables import RUN, SAMPLE
 
 
@@ -21,7 +28,9 @@ def expression_changes(runs: DataFrame, facts: DataFrame) -> DataFrame:
     A fact goes to the comparison where its run is the new side and to the one where it is the
     old side. One aggregate then both settles repeated facts and pairs the sides.
     """
-    order = with_position(runs.select("dataset", "run_id", "loaded_at"), ["dataset"], _oldest_first())
+    order = with_position(
+        runs.select("dataset", "run_id", "loaded_at"), ["dataset"], _oldest_first()
+    )
     steps = with_neighbour(order, ["dataset"], -1, previous_run_id=F.col("run_id"))
     steps = steps.where(F.isnotnull("previous_run_id"))
     steps = checkpoint(steps.select("dataset", "run_id", "previous_run_id"))
@@ -116,7 +125,9 @@ def catalog_entries(runs: DataFrame, genes: DataFrame) -> DataFrame:
 
 def merge_catalog_entries(entries: DataFrame) -> DataFrame:
     """One entry per gene, with the newest length. Order and repeats of entries do not matter."""
-    precedence = F.struct(-F.unix_micros("source_loaded_at"), "source_run_id", -F.col("gene_length"))
+    precedence = F.struct(
+        -F.unix_micros("source_loaded_at"), "source_run_id", -F.col("gene_length")
+    )
     return entries.groupBy("gene_id").agg(
         F.min_by("gene_length", precedence).alias("gene_length"),
         F.min_by("source_run_id", precedence).alias("source_run_id"),

@@ -37,7 +37,7 @@ def warehouse_profile(facts: DataFrame) -> DataFrame:
 
 
 def count_quantiles(facts: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Exact extremes and estimated quantiles of each gene's counts, and of all under a null gene."""
+    """Extremes and estimated quantiles of each gene's counts, and of all under a null gene."""
     value = F.col("expression_value")
     measures = (
         F.count("*").alias("observations"),
@@ -47,13 +47,14 @@ def count_quantiles(facts: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     )
     counts = facts.where(F.isnotnull("gene_id") & (value >= 0))
     ranges = stacked(counts.groupBy("gene_id").agg(*measures), counts.agg(*measures))
-    return ranges.withColumns({name: F.get("at", i) for i, name in enumerate(_QUANTILES)}).drop("at")
+    quantiles = {name: F.get("at", index) for index, name in enumerate(_QUANTILES)}
+    return ranges.withColumns(quantiles).drop("at")
 
 
 def spot_check_sample(facts: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of each run's cells: those whose keys hash lowest."""
-    draws = f"""zip_with(genes, reads, (gene_id, expression_value) ->
-        struct(xxhash64({seed:d}, run_id, sample_id, gene_id) AS draw, gene_id, expression_value))"""
+    draws = f"""zip_with(genes, reads, (gene_id, expression_value) -> struct(
+        xxhash64({seed:d}, run_id, sample_id, gene_id) AS draw, gene_id, expression_value))"""
     samples = sample_vectors(facts).selectExpr(
         *SAMPLE, "size(genes) AS cells", f"slice(sort_array({draws}), 1, {size:d}) AS lowest"
     )

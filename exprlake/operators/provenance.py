@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.functions.json_text import JSON_OUTPUT
+from exprlake.functions.json_text import JSON_OUTPUT, is_json_object
 from exprlake.functions.labels import pass_if, passed
 from exprlake.operators.quality import gate_verdicts
 from exprlake.session import checkpoint
-from exprlake.skew import first_row, salted_join, splittable_join, stacked
+from exprlake.skew import Lookup, first_row, salted_join, splittable_join, stacked
 from exprlake.sources.documents import scan_manifests
 from exprlake.sources.files import digest_files, is_gzip_name
 from exprlake.sources.line_files import digest_lines
@@ -58,10 +58,16 @@ def _requested_files(requests: DataFrame) -> DataFrame:
     return requests.select("run_id", F.inline(F.array(*files)))
 
 
+def requested_urls(requests: DataFrame) -> Lookup:
+    """Every ``url`` that some request names."""
+    return Lookup.of_keys(_requested_files(requests), ["url"])
+
+
 def digest_requested(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Digest each requested file once, however many requests name it."""
-    urls = _requested_files(requests).select("url").distinct()
-    return digest_files(files.join(urls, "url", "left_semi"))
+    urls = requested_urls(requests)
+    # With very many requests, hashing the few files that nobody asked for beats shuffling all.
+    return digest_files(urls.pick(files) if urls.is_small else files)
 
 
 def verify_checksums(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -101,7 +107,11 @@ def verify_deliveries(requests: DataFrame, digests: DataFrame) -> DataFrame:
         .when(~F.lower("samples_md5").eqNullSafe(F.col("samples.stored.md5")), "SAMPLES_MISMATCH")
         .otherwise("PASS")
     )
-    forms = {"compressed": "counts.stored", "counts": "counts.unpacked", "samples": "samples.stored"}
+    forms = {
+        "compressed": "counts.stored",
+        "counts": "counts.unpacked",
+        "samples": "samples.stored",
+    }
     return paired.withColumn("status", status).select(
         *requests.columns,
         *(F.col(f"{role}.landed_at").alias(f"{role}_landed_at") for role in ROLES),
@@ -169,7 +179,9 @@ def changed_sources(deliveries: DataFrame, loaded: Star) -> DataFrame:
     )
 
 
-def raw_digests(matrix_lines: DataFrame, sheet_lines: DataFrame, *more_runs: DataFrame) -> DataFrame:
+def raw_digests(
+    matrix_lines: DataFrame, sheet_lines: DataFrame, *more_runs: DataFrame
+) -> DataFrame:
     """Size and SHA-256 of both raw files of each run. A run without lines has an empty file."""
     files = (
         digest_lines(lines).toDF("run_id", f"{role}_bytes", f"{role}_sha256")
@@ -185,6 +197,23 @@ def raw_digests(matrix_lines: DataFrame, sheet_lines: DataFrame, *more_runs: Dat
     return stacked(*files, *others).groupBy("run_id").agg(*values)
 
 
+def raw_signatures(raw: RawLayer) -> DataFrame:
+    """Per run, text that changes with the ``content`` of its files, and with its ``manifest``.
+
+    Unlike a SHA-256, this is combined from lines in any order, so nothing is sorted or shuffled.
+    """
+    marks = (
+        lines.selectExpr(
+            "run_id", *(f"xxhash64({n}, '{role}', line_no, line) AS h{n}" for n in (0, 1))
+        )
+        for role, lines in zip(ROLES, (raw.matrix_lines, raw.sheet_lines))
+    )
+    content = F.expr("concat_ws(' ', count(*), bit_xor(h0), bit_xor(h1)) AS content")
+    manifest = F.when(is_json_object("body"), F.sha2("body", 256)).alias("manifest")
+    runs = stacked(*marks).groupBy("run_id").agg(content)
+    return runs.join(raw.manifests.select("run_id", manifest), "run_id", "left")
+
+
 def raw_file_digests(folder: str, runs: DataFrame) -> DataFrame:
     """The SHA-256 of both published files of each listed run, over their exact bytes."""
     counts, samples = (

@@ -26,8 +26,11 @@ def check_results(checks: Mapping[str, tuple[str, str]]) -> Column:
     """An array of check results in order of name, from SQL for records checked and failed."""
     results = (
         F.expr(
-            f"struct('{name}' AS check_name, bigint({checked}) AS records_checked, "
-            f"bigint({failed}) AS records_failed, if(bigint({failed}) = 0, 'PASS', 'FAIL') AS status)"
+            f"""struct(
+                '{name}' AS check_name,
+                bigint({checked}) AS records_checked,
+                bigint({failed}) AS records_failed,
+                if(bigint({failed}) = 0, 'PASS', 'FAIL') AS status)"""
         )
         for name, (checked, failed) in sorted(checks.items())
     )

@@ -18,7 +18,6 @@ from exprlake.sources.tsv import FIRST_LIBRARY, Matrices, Sheets
 
 COUNT_FAULTS = ("missing_cells", "negative_cells", "non_integer_cells")
 
-_MINUS_INFINITY = r"(?i)\A *-inf(inity)? *\z"
 _PLAIN_COUNTS = rf"\A[^\t]*+\t[^\t]*+(?:\t{PLAIN_INTEGER})*+\r?\z"
 
 
@@ -34,7 +33,7 @@ def _width_faults() -> dict[str, Column]:
 
 
 def _is_negative(text: str, number: str) -> Column:
-    return F.coalesce(F.col(f"{number}.sign") < 0, F.col(text).rlike(_MINUS_INFINITY))
+    return F.coalesce(F.col(f"{number}.sign") < 0, F.col(text) == "-inf")
 
 
 def _needs_closer_look() -> Column:
@@ -63,7 +62,7 @@ def gene_tallies(matrices: Matrices) -> DataFrame:
     per_id = numeric_gene_rows(matrices).groupBy(matrices.key, F.col("gene.exact").alias("id"))
     repeats = F.when(F.isnotnull("id"), F.col("matrix_rows") - 1)
     counted = per_id.agg(*_count_each(tallies)).withColumn("repeated_gene_ids", repeats)
-    return counted.drop("id")
+    return add_up([matrices.key], counted.drop("id"))
 
 
 def count_tallies(matrices: Matrices) -> DataFrame:
@@ -241,7 +240,7 @@ def _repeated_ids(matrices: Matrices) -> DataFrame:
 
 
 def _unless_null(value: Column) -> Column:
-    """Select a value and drop rows where it is null, without a filter that Spark would push down."""
+    """Select a value and drop rows where it is null, with no filter for Spark to push down."""
     return F.explode(F.when(value.isNotNull(), F.array(value)))
 
 

@@ -90,7 +90,9 @@ def report_lines(star: Star, quality_results: DataFrame) -> DataFrame:
 
     ``file_line`` numbers all lines, and ``line_no`` only those with text; it is null for others.
     """
-    passing = quality_results.where(passed()).select("run_id", "check_count", "failed_count", "status")
+    passing = quality_results.where(passed()).select(
+        "run_id", "check_count", "failed_count", "status"
+    )
     runs = star.runs.join(passing, "run_id").join(run_counts(star), "run_id")
     runs = checkpoint(runs.withColumn("loaded_at", utc_text("loaded_at")))
 

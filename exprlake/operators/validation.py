@@ -109,7 +109,9 @@ def _combine(key: str, *parts: DataFrame) -> DataFrame:
 
 def _unreadable_tallies(files: TsvFiles) -> DataFrame:
     """One row per file, which also brings in those that have only blank lines."""
-    return files.lines.groupBy(files.key).agg(F.count_if(F.isnull("line")).alias("unreadable_files"))
+    return files.lines.groupBy(files.key).agg(
+        F.count_if(F.isnull("line")).alias("unreadable_files")
+    )
 
 
 def _matrix_tallies(matrices: Matrices) -> list[DataFrame]:
@@ -132,7 +134,9 @@ def _run_tallies(
 ) -> DataFrame:
     key = matrices.key
     ids = add_up(
-        [key, "sample_id"], raw_checks.library_id_tallies(matrices), raw_checks.sheet_tallies(sheets)
+        [key, "sample_id"],
+        raw_checks.library_id_tallies(matrices),
+        raw_checks.sheet_tallies(sheets),
     )
     samples = ids.selectExpr(
         key,
@@ -147,7 +151,9 @@ def _run_tallies(
         "if(library_columns = 0, sample_id, NULL) AS first_extra",
     )
     others = (runs.select(key) for runs in more_runs)
-    tallies = _combine(key, *_matrix_tallies(matrices), samples, _unreadable_tallies(sheets), *others)
+    tallies = _combine(
+        key, *_matrix_tallies(matrices), samples, _unreadable_tallies(sheets), *others
+    )
     return raw_checks.with_missing_columns(tallies, sheets).withColumns(
         {
             "metadata_null_fraction": raw_checks.null_fraction(sheets),
@@ -164,7 +170,10 @@ def _first_failure(rules: Sequence[Rule]) -> Column:
     """The ``rule`` number and ``message`` of the first broken rule, or null."""
 
     def failure(rule: Rule) -> Column:
-        broken = F.col("first_bad.rule") == rule.number if rule in _COUNT_RULES else _faults(rule) > 0
+        if rule in _COUNT_RULES:
+            broken = F.col("first_bad.rule") == rule.number
+        else:
+            broken = _faults(rule) > 0
         message = F.format_string(f"{rule.name}: {rule.message}", *map(F.expr, rule.details))
         return F.when(broken, F.struct(F.lit(rule.number).alias("rule"), message.alias("message")))
 
@@ -176,7 +185,7 @@ def validate_runs(
 ) -> DataFrame:
     """Per run, the first broken rule with a ``message``, or the size of the passing data.
 
-    ``runs`` lists runs to judge even if both their files are empty.
+    ``runs`` lists runs to validate even if both their files are empty.
     """
     tallies = _run_tallies(matrices, sheets, null_limit, *([] if runs is None else [runs]))
     sound = F.isnull("failure")
@@ -221,7 +230,7 @@ def rule_results(matrices: Matrices, sheets: Sheets, null_limit: float = 0.0) ->
 
 
 def validate_matrices(matrices: Matrices, files: DataFrame) -> DataFrame:
-    """Judge the listed matrices without sheets: ``readable``, and a ``reason`` unless valid."""
+    """Validate the listed matrices alone: whether ``readable``, and a ``reason`` unless valid."""
     key = matrices.key
     ids = add_up([key, "sample_id"], raw_checks.library_id_tallies(matrices))
     repeats = ids.selectExpr(key, "library_columns - 1 AS repeated_library_ids")

@@ -25,6 +25,9 @@ TIE_DECIMALS = 9
 
 FACTS_PER_BLOCK = 250_000
 
+# What a sample costs by itself, in facts, so that very short samples fill a block too.
+_SAMPLE_COST = 50
+
 
 def usable_facts(facts: DataFrame) -> DataFrame:
     """The key and count of the facts with a complete key and a count of zero or more."""
@@ -32,31 +35,39 @@ def usable_facts(facts: DataFrame) -> DataFrame:
     return facts.where(usable).select(*CELL, "expression_value")
 
 
+def _large_runs(usable: DataFrame) -> Lookup:
+    """The runs that need several ``blocks``, and whether a single sample is too ``crowded``."""
+    samples = usable.groupBy(*SAMPLE).count()
+    runs = samples.groupBy("run_id").agg(
+        F.ceil(F.sum(F.col("count") + _SAMPLE_COST) / FACTS_PER_BLOCK).alias("blocks"),
+        (F.max("count") > FACTS_PER_BLOCK).alias("crowded"),
+    )
+    return Lookup(runs.where("blocks > 1"), RUN)
+
+
 def sample_vectors(facts: DataFrame) -> DataFrame:
-    """Each sample's ascending ``genes``, their ``reads``, the ``total``, and whether it ``has_reads``.
+    """Each sample's ascending ``genes``, their ``reads``, the ``total``, and ``has_reads``.
 
     Facts are counted first. Where a sample has too many to gather, repeats are settled by key
-    beforehand, and the samples of a large run are dealt into numbered ``block``s of bounded size.
+    beforehand. The samples of a large run are dealt into blocks of bounded size: see ``block``.
     """
     usable = usable_facts(facts)
-    sizes = usable.groupBy(*SAMPLE).count().groupBy("run_id").agg(
-        F.ceil(F.sum("count") / FACTS_PER_BLOCK).alias("blocks"),
-        (F.max("count") > FACTS_PER_BLOCK).alias("crowded"),
-    )
-    large = Lookup(sizes.where("blocks > 1"), RUN)
-    if large.bytes and (crowded := Lookup.of_keys(large.table.where("crowded"))).bytes:
+    large = _large_runs(usable)
+    if not (large.is_empty or large.table.where("crowded").isEmpty()):
+        crowded = Lookup.of_keys(large.table.where("crowded"))
         largest = F.max("expression_value").alias("expression_value")
-        settled = crowded.pick(usable).groupBy(*CELL).agg(largest)
-        usable = crowded.join(usable, "left_anti").unionByName(settled)
+        settled = crowded.pick(usable, "gene_id").groupBy(*CELL).agg(largest)
+        usable = crowded.join(usable, "left_anti", ["gene_id"]).unionByName(settled)
 
     # Both lists receive the same rows in the same order, and are cheaper than one of structs.
     pairs = F.arrays_zip(
         F.collect_list("gene_id").alias("gene"), F.collect_list("expression_value").alias("reads")
     )
+    last_of_each_gene = F.expr("filter(facts, (f, i) -> NOT f.gene <=> get(facts, i + 1).gene)")
     vectors = (
         usable.groupBy(*SAMPLE)
         .agg(F.sort_array(pairs).alias("facts"), (F.max("expression_value") > 0).alias("has_reads"))
-        .withColumn("cells", F.expr("filter(facts, (f, i) -> NOT f.gene <=> get(facts, i + 1).gene)"))
+        .withColumn("cells", last_of_each_gene)
         .selectExpr(*SAMPLE, "has_reads", "cells.gene AS genes", "cells.reads AS reads")
         .withColumn("total", array_sum("reads"))
     )
@@ -80,13 +91,18 @@ def library_size() -> Column:
     return F.expr("aggregate(reads, 0L, (total, value) -> try_add(total, value))")
 
 
+def content_digest() -> Column:
+    """A SHA-256 that two vectors share just if they have the same cells."""
+    return F.sha2(F.concat("genes", "reads").cast("string"), 256)
+
+
 def log_cpm(reads: Column, total: Column) -> Column:
     """log2(1 + counts per million)."""
     return F.log2(1 + F.try_divide(PER_MILLION * reads, total))
 
 
 def cells(vectors: DataFrame, *arrays: str) -> DataFrame:
-    """One row per cell: ``gene_id``, ``reads``, ``log_cpm``, and the elements of more ``arrays``."""
+    """One row per cell: ``gene_id``, ``reads``, ``log_cpm``, and elements of more ``arrays``."""
     scalars = (name for name, kind in vectors.dtypes if not kind.startswith("array"))
     elements = F.arrays_zip(F.col("genes").alias("gene_id"), "reads", *arrays)
     rows = vectors.select(*scalars, F.inline(elements))
@@ -111,7 +127,9 @@ def with_gene_values(vectors: DataFrame, values: DataFrame, keys: Sequence[str]
     merged = """sort_array(array_compact(map_values(map_zip_with(
         map_from_arrays(genes, genes), coalesce(map_from_arrays(entries.gene_id, entries), map()),
         (gene, own, entry) -> if(own IS NULL, NULL, struct(gene, entry)))))).entry"""
-    matched = joined.withColumn("entries", F.expr(f"if(genes = entries.gene_id, entries, {merged})"))
+    matched = joined.withColumn(
+        "entries", F.expr(f"if(genes = entries.gene_id, entries, {merged})")
+    )
     return matched.select(*vectors.columns, *(f"entries.{name}" for name in names))
 
 

@@ -47,7 +47,9 @@ def write_curated(matrices: Matrices, sheets: Sheets, manifests: DataFrame, fold
     )
     counts = run_counts(Star(*map(batch.read, _DATASETS)))
     counts = counts.withColumnsRenamed({"genes": "gene_rows", "samples": "sample_rows"})
-    batch.write(summaries=counts.withColumns({"status": F.lit("PASS"), "transformed_at": now_text()}))
+    batch.write(
+        summaries=counts.withColumns({"status": F.lit("PASS"), "transformed_at": now_text()})
+    )
     batch.commit()
     return batch
 
@@ -65,7 +67,9 @@ def curate(raw: RawLayer, folder: str, settings: Settings = Settings()) -> DataF
     samples = written.read("samples")
     libraries = written.read("expression").groupBy(*SAMPLE, "library_name")
     totals = libraries.agg(exact_sum("expression_value").alias("total_count"))
-    counts = written.read("summaries").select("run_id", "gene_rows", "sample_rows", "expression_rows")
+    counts = written.read("summaries").select(
+        "run_id", "gene_rows", "sample_rows", "expression_rows"
+    )
     return salted_join(samples.join(totals, list(SAMPLE)), counts, RUN, ["sample_id"])
 
 

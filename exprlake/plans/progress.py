@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.labels import passed
-from exprlake.session import checkpoint
+from exprlake.session import write_through
 from exprlake.sinks.table_set import Table, TableSet
 from exprlake.skew import Lookup
 from exprlake.sources.tables import RUN
@@ -39,11 +39,11 @@ class Progress:
         key = ["run_id", "inputs"]
         finished = record.read("runs").where(F.isnotnull("status"))
         pending = Lookup(runs.join(finished, key, "left_anti"), RUN)
-        if pending.bytes:
+        if not pending.is_empty:
             if record.commits():
                 # Output is about to be replaced, so what was recorded about it no longer holds.
                 record.publish(runs=pending.table.selectExpr(*key, "NULL status", "NULL reason"))
             reason = F.when(~passed(), F.col("reason")).alias("reason")
             statuses = work(pending).select("run_id", "status", reason)
             record.publish(runs=pending.table.join(statuses, "run_id"))
-        return checkpoint(runs.join(record.read("runs"), key).drop("inputs"))
+        return write_through(runs.join(record.read("runs"), key).drop("inputs"))

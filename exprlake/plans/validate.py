@@ -1,9 +1,8 @@
-"""Validate: judge raw runs, and save a summary for each that passes."""
+"""Validate: check raw runs, and save a summary for each that passes."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from exprlake.functions.labels import passed
 from exprlake.functions.times import now_text
@@ -12,6 +11,7 @@ from exprlake.operators.raw_checks import bad_fields, unmatched_samples
 from exprlake.operators.validation import validate_runs
 from exprlake.session import checkpoint, concurrently
 from exprlake.sinks.table_set import Table, TableSet
+from exprlake.skew import Lookup
 from exprlake.sources.documents import SUMMARY_SCHEMAS
 from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import RUN
@@ -61,26 +61,31 @@ def validate(
     sheets: Sheets,
     folder: str,
     null_limit: float = 0.0,
-    digests: DataFrame | None = None,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
     """Save and return each run's verdict. A failure names its rule and has a ``message``.
 
-    Passing runs also get a JSON summary, and every unmatched sample id is listed. ``digests``
-    gives the runs' ``counts_sha256`` and ``samples_sha256`` where the caller has them already.
+    Passing runs also get a JSON summary, and every unmatched sample id is listed. ``runs`` names
+    runs whose files may both be empty. If it has their ``counts_sha256`` and ``samples_sha256``,
+    the files are not hashed again.
     """
-    verdicts = checkpoint(validate_runs(matrices, sheets, null_limit, digests))
-    if digests is None:
-        digests = raw_digests(matrices.lines, sheets.lines)
-    digests = digests.select("run_id", "counts_sha256", "samples_sha256")
-    summaries = verdicts.where(passed()).join(digests, "run_id").withColumn("checked_at", now_text())
+    verdicts = checkpoint(validate_runs(matrices, sheets, null_limit, runs))
+    if runs is not None and "counts_sha256" in runs.columns:
+        digests = runs.select("run_id", "counts_sha256", "samples_sha256")
+    else:
+        valid = Lookup.of_keys(verdicts.where(passed()))
+        digests = raw_digests(*(valid.pick(files.lines, "line_no") for files in (matrices, sheets)))
+    summaries = verdicts.where(passed()).join(digests, "run_id")
     TableSet(verdicts.sparkSession, folder, VALIDATION).publish(
-        verdicts=verdicts, summaries=summaries, unmatched_samples=unmatched_samples(matrices, sheets)
+        verdicts=verdicts,
+        summaries=summaries.withColumn("checked_at", now_text()),
+        unmatched_samples=unmatched_samples(matrices, sheets),
     )
     return verdicts.drop("metadata_null_fraction")
 
 
 def quarantine_bad_fields(matrices: Matrices, folder: str) -> DataFrame:
     """Save and return every bad matrix field. Scanning a run again replaces its entries."""
-    runs = matrices.lines.select(F.col("run_id")).distinct()
+    runs = matrices.lines.select("run_id").distinct()
     quarantine = TableSet(runs.sparkSession, folder, QUARANTINE)
     return quarantine.publish(runs=runs, bad_fields=bad_fields(matrices)).read("bad_fields")

@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprlake.functions.json_text import is_json_object
 from exprlake.functions.labels import names_where, passed
 from exprlake.functions.numbers import or_zero
 from exprlake.operators.constraints import VIOLATIONS
-from exprlake.operators.provenance import SOURCE_FINGERPRINT, changed_sources, raw_digests
+from exprlake.operators.provenance import SOURCE_FINGERPRINT, changed_sources, raw_signatures
 from exprlake.operators.summaries import run_contents, sample_group_counts
 from exprlake.plans.curate import read_curated, write_curated
 from exprlake.plans.gate import gate, read_quality_results
@@ -106,10 +105,7 @@ class Lake:
 
     def load_raw(self, raw: RawLayer) -> DataFrame:
         """Validate, curate and load raw runs; return what the warehouse then holds of each run."""
-        readable = raw.manifests.where(is_json_object("body"))
-        manifests = readable.select("run_id", F.sha2("body", 256).alias("manifest"))
-        runs = raw_digests(raw.matrix_lines, raw.sheet_lines).join(manifests, "run_id", "left")
-        self._raw_to_warehouse(checkpoint(runs), raw.only)
+        self._raw_to_warehouse(checkpoint(raw_signatures(raw)), raw.only)
         return run_contents(self.warehouse()).drop("loaded_at")
 
     def _stage(
@@ -120,12 +116,12 @@ class Lake:
     def _curated_inputs(self) -> Column:
         """All that a run's curated tables, and so the later stages, depend on."""
         dialect = F.lit(repr(self.settings.dialect))
-        return fingerprint("counts_sha256", "samples_sha256", "manifest", dialect)
+        return fingerprint("content", "manifest", dialect)
 
     def _raw_to_warehouse(
         self, runs: DataFrame, read_raw: Callable[[DataFrame], RawLayer]
     ) -> tuple[DataFrame, DataFrame]:
-        """The statuses of validation and load. ``runs`` has both SHA-256s and a ``manifest`` digest."""
+        """The statuses of validation and load, for runs with ``content`` and ``manifest`` marks."""
         null_limit, dialect = self.settings.null_limit, self.settings.dialect
 
         opened = []
@@ -155,7 +151,7 @@ class Lake:
             broken = names_where({name: F.col(name) > 0 for name in VIOLATIONS})
             return verdicts.withColumn("reason", broken)
 
-        raw_inputs = fingerprint("counts_sha256", "samples_sha256", F.lit(repr(self.settings)))
+        raw_inputs = fingerprint("content", F.lit(repr(self.settings)))
         validated = self._stage("validate", runs, raw_inputs, validate_runs)
         valid = validated.where(passed() & F.isnotnull("manifest"))
         curated = self._stage("curate", valid, self._curated_inputs(), curate_runs)
@@ -178,11 +174,14 @@ class Lake:
             write_reports(star, self.quality_results(), f"{self.folder}/reports")
             return _all_pass(pending)
 
-        manifest = fingerprint(*SOURCE_FINGERPRINT, "counts_url", "samples_url", "compressed_sha256")
-        verified = deliveries.where(passed()).withColumn("manifest", manifest)
+        manifest = fingerprint(
+            *SOURCE_FINGERPRINT, "counts_url", "samples_url", "compressed_sha256"
+        )
+        marks = {"content": fingerprint("counts_sha256", "samples_sha256"), "manifest": manifest}
+        verified = deliveries.where(passed()).withColumns(marks)
         ingested = self._stage("ingest", verified, F.col("manifest"), ingest_runs)
         validated, loaded = self._raw_to_warehouse(
-            ingested.select("run_id", "counts_sha256", "samples_sha256", "manifest"),
+            ingested.select("run_id", "counts_sha256", "samples_sha256", *marks),
             lambda runs: RawLayer.read_files(raw_folder, runs),
         )
         gated = self._stage("gate", loaded.where(passed()), self._curated_inputs(), gate_runs)

@@ -3,7 +3,8 @@
 ACCEPTED_SUMMARIES = """
 stages(stage, step) AS (VALUES ('validate', 1), ('transform', 2), ('load', 3), ('quality', 4)),
 accepted AS MATERIALIZED (
-    SELECT DISTINCT run_id, stage, step, saved_at, body AS j FROM stage_results JOIN stages USING (stage)
+    SELECT DISTINCT run_id, stage, step, saved_at, body AS j FROM stage_results
+    JOIN stages USING (stage)
     WHERE json_type(try_cast(body AS JSON)) = 'OBJECT')"""
 
 _DOCUMENTS = f"""{ACCEPTED_SUMMARIES},
@@ -13,7 +14,8 @@ documents AS (
                AS reported_at,
            (j->>(['gene_count', 'gene_rows', '$.tables.dim_gene'][step]))::BIGINT AS genes,
            (j->>(['sample_count', 'sample_rows', '$.tables.dim_sample'][step]))::BIGINT AS samples,
-           (j->>(['expression_value_count', 'expression_rows', '$.tables.fact_expression'][step]))::BIGINT
+           (j->>(['expression_value_count', 'expression_rows',
+               '$.tables.fact_expression'][step]))::BIGINT
                AS expression_rows,
            if(step = 4, j->>'check_count', NULL)::BIGINT AS check_count,
            if(step = 4, j->>'failed_count', NULL)::BIGINT AS failed_count
@@ -25,8 +27,10 @@ LOAD_AUDIT_DOCUMENTS = f"WITH {_DOCUMENTS} SELECT * FROM documents"
 QUALITY_FAILURE_TREND = f"""
 WITH {ACCEPTED_SUMMARIES},
 executed AS (
-    SELECT run_id, saved_at, unnest(json_extract(j, '$.checks[*]')) AS c FROM accepted WHERE step = 4)
-SELECT date_trunc('week', saved_at AT TIME ZONE 'UTC')::DATE AS week_start, c->>'check_name' AS check_name,
+    SELECT run_id, saved_at, unnest(json_extract(j, '$.checks[*]')) AS c FROM accepted
+    WHERE step = 4)
+SELECT date_trunc('week', saved_at AT TIME ZONE 'UTC')::DATE AS week_start,
+       c->>'check_name' AS check_name,
        count(*) AS executions, count(*) FILTER ((c->>'status') IS DISTINCT FROM 'PASS') AS failures,
        count(DISTINCT run_id) FILTER ((c->>'status') IS DISTINCT FROM 'PASS') AS failing_runs,
        coalesce(sum((c->>'records_checked')::BIGINT), 0)::BIGINT AS records_checked,

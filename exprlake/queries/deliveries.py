@@ -37,6 +37,12 @@ def load_changed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return lake.load_changed(*_deliveries(spark, folder), loaded=Star.read(spark, folder))
 
 
+def changed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the incremental load: each request's action, why, and the bytes it brings."""
+    plan = provenance.changed_sources(verify(*_deliveries(spark, folder)), Star.read(spark, folder))
+    return plan.select("run_id", "dataset", "action", "status", "matched_run_id", "counts_bytes")
+
+
 def fingerprint_files(spark: SparkSession, folder: str) -> DataFrame:
     """Size, MD5 and SHA-256 of every landed file, before and after unpacking."""
     return provenance.fingerprint_files(_files(spark, folder))

@@ -82,8 +82,8 @@ def most_variable_genes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_type_atlas(spark: SparkSession, folder: str) -> DataFrame:
     """Gene expression by cell type over all datasets, with a marker score."""
-    runs = read_runs(spark, folder)
-    return gene_summaries.cell_type_atlas(runs, read_samples(spark, folder), read_facts(spark, folder))
+    runs, samples = read_runs(spark, folder), read_samples(spark, folder)
+    return gene_summaries.cell_type_atlas(runs, samples, read_facts(spark, folder))
 
 
 def differential_expression(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exprlake.analysis import batch_effects, clustering, count_model, imputation, neighbours, profiles
+from exprlake.analysis import (
+    batch_effects,
+    clustering,
+    count_model,
+    imputation,
+    neighbours,
+    profiles,
+)
 from exprlake.queries.inputs import read_facts, read_runs, read_samples
 
 

@@ -11,13 +11,15 @@ def _parsed(file: str) -> str:
     return rf"""
 {file}_text AS (
     SELECT run_id, line_no,
-           regexp_replace(if(line_no = 1, regexp_replace(line, '^\x{{FEFF}}', ''), line), '\r$', '') AS t
+           regexp_replace(if(line_no = 1, regexp_replace(line, '^\x{{FEFF}}', ''), line), '\r$',
+               '') AS t
     FROM {file}_lines),
 {file}_split AS MATERIALIZED (
     SELECT run_id, line_no, line_no = min(line_no) OVER (PARTITION BY run_id) AS is_header,
            [if(f LIKE '"%"', f[2:-2], f) FOR f IN string_split(t, chr(9))] AS fields
     FROM {file}_text WHERE t != ''),
-{file}_header AS (SELECT run_id, fields AS titles, len(fields) AS width FROM {file}_split WHERE is_header),
+{file}_header AS (
+    SELECT run_id, fields AS titles, len(fields) AS width FROM {file}_split WHERE is_header),
 {file}_column AS (
     SELECT run_id, generate_subscripts(titles, 1)::INT AS position, unnest(titles) AS title
     FROM {file}_header),
@@ -25,7 +27,8 @@ def _parsed(file: str) -> str:
     SELECT run_id, line_no, fields, width FROM {file}_split JOIN {file}_header USING (run_id)
     WHERE NOT is_header),
 {file}_field AS (
-    SELECT run_id, line_no, width, generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS raw
+    SELECT run_id, line_no, width, generate_subscripts(fields, 1)::INT AS position,
+           unnest(fields) AS raw
     FROM {file}_row),
 {file}_cell AS MATERIALIZED (
     SELECT run_id, line_no, position, title, raw, if(raw IN {_MISSING}, NULL, raw) AS text
@@ -49,13 +52,16 @@ lacking AS (
     FROM runs LEFT JOIN sheet_header USING (run_id)),
 good_sheet AS (SELECT run_id FROM lacking WHERE missing_columns = ''),
 library AS (
-    SELECT run_id, position, title AS library_name, replace(split_part(title, '_', 1), '-', '.') AS sample_id
+    SELECT run_id, position, title AS library_name,
+           replace(split_part(title, '_', 1), '-', '.') AS sample_id
     FROM matrix_column WHERE position > 2),
 spelled AS (
-    SELECT *, if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), trim(text), NULL) AS s
+    SELECT *, if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), trim(text),
+               NULL) AS s
     FROM matrix_cell),
 cell AS MATERIALIZED (
-    SELECT *, if(abs(try_cast(s AS DECIMAL(38, 18))) < 9223372036854775808, s::DECIMAL(38, 18), NULL) AS n,
+    SELECT *, if(abs(try_cast(s AS DECIMAL(38, 18))) < 9223372036854775808, s::DECIMAL(38, 18),
+               NULL) AS n,
            if(n IS NULL, NULL, sign(s::DOUBLE)) AS sgn,
            coalesce(n = trunc(n) AND (n != 0 OR sgn = 0), false) AS whole,
            coalesce(sgn < 0 OR text = '-inf', false) AS negative
@@ -77,7 +83,8 @@ gene AS (
            trunc(max(n) FILTER (position = 2))::BIGINT AS gene_length
     FROM cell SEMI JOIN good_matrix USING (run_id) GROUP BY ALL),
 fact AS (
-    SELECT run_id, line_no, position, gene_id, sample_id, library_name, trunc(n)::BIGINT AS expression_value
+    SELECT run_id, line_no, position, gene_id, sample_id, library_name,
+           trunc(n)::BIGINT AS expression_value
     FROM cell JOIN gene USING (run_id, line_no) JOIN library USING (run_id, position)),
 ids AS (
     SELECT run_id, sample_id, count(a) AS library_columns, count(b) AS sheet_rows
@@ -94,7 +101,8 @@ manifest AS (
            j->>'$.sources.samples.url' AS samples_url,
            try_cast(j->>'$.sources.samples.bytes' AS BIGINT) AS samples_bytes,
            j->>'$.sources.samples.sha256' AS samples_sha256
-    FROM (SELECT run_id, if(json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL) AS j FROM manifests))"""
+    FROM (SELECT run_id, if(json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL) AS j
+        FROM manifests))"""
 
 _VALIDATED = f"""{_RAW},
 fault(run_id, rule, position, title) AS (
@@ -127,11 +135,13 @@ first_fault AS (
         PARTITION BY run_id ORDER BY if(position IS NULL, rule, 13), position, rule) = 1),
 valid AS (
     SELECT run_id, count(DISTINCT line_no) AS genes, count(DISTINCT position) AS samples,
-           count(*) AS cells, count(DISTINCT gene_id) AS gene_ids, sum(expression_value)::BIGINT AS total
+           count(*) AS cells, count(DISTINCT gene_id) AS gene_ids,
+           sum(expression_value)::BIGINT AS total
     FROM fact ANTI JOIN fault USING (run_id) GROUP BY ALL)"""
 
 VALIDATE_DATASET = f"""{_VALIDATED}
-SELECT run_id, if(rule IS NULL, 'PASS', 'FAIL') AS status, rule AS failed_rule, title AS failed_library,
+SELECT run_id, if(rule IS NULL, 'PASS', 'FAIL') AS status, rule AS failed_rule,
+       title AS failed_library,
        genes AS gene_count, samples AS sample_count, cells AS expression_value_count
 FROM runs LEFT JOIN first_fault USING (run_id) LEFT JOIN valid USING (run_id)
 """
@@ -145,7 +155,8 @@ rules AS (
         'sample_sets_match', 'counts_present', 'counts_non_negative', 'counts_integral',
         'metadata_null_fraction']) AS rule_name
     FROM runs)
-SELECT run_id, rule, rule_name, count(fault.rule) AS faults, if(faults = 0, 'PASS', 'FAIL') AS status
+SELECT run_id, rule, rule_name, count(fault.rule) AS faults,
+       if(faults = 0, 'PASS', 'FAIL') AS status
 FROM rules LEFT JOIN fault USING (run_id, rule)
 WHERE rule <= 2 OR run_id IN (FROM good_matrix INTERSECT FROM good_sheet)
 GROUP BY run_id, rule, rule_name
@@ -155,7 +166,8 @@ CURATE_DATASET = f"""{_VALIDATED}
 SELECT run_id, sample_id, file_name, cell_type, status, group_name, library_name,
        sum(expression_value)::BIGINT AS total_count,
        genes AS gene_rows, samples AS sample_rows, cells AS expression_rows
-FROM valid JOIN manifest USING (run_id) JOIN labelled USING (run_id) JOIN fact USING (run_id, sample_id)
+FROM valid JOIN manifest USING (run_id) JOIN labelled USING (run_id)
+JOIN fact USING (run_id, sample_id)
 WHERE readable GROUP BY ALL
 """
 
@@ -163,7 +175,8 @@ RESUME_STOPPED_RUNS = f"""{_VALIDATED}
 SELECT run_id, dataset, pipeline_version, counts_sha256, samples_sha256,
        genes AS gene_rows, samples AS sample_rows, cells AS fact_rows, total AS total_count
 FROM valid JOIN manifest USING (run_id)
-WHERE genes = gene_ids AND dataset || pipeline_version || counts_sha256 || samples_sha256 IS NOT NULL
+WHERE genes = gene_ids
+    AND dataset || pipeline_version || counts_sha256 || samples_sha256 IS NOT NULL
 """
 
 SCAN_COUNT_MATRIX = f"""{_RAW}
@@ -196,8 +209,10 @@ counted AS (
            (SELECT count(*) FROM library WHERE run_id = l.run_id) AS library_count,
            (SELECT count(*) FROM matrix_row WHERE run_id = l.run_id) AS matrix_rows,
            (SELECT count(*) FROM sheet_row WHERE run_id = l.run_id) AS sheet_rows,
-           (SELECT count(*) FROM any_row WHERE run_id = l.run_id AND len(fields) < width) AS short_rows,
-           (SELECT count(*) FROM any_row WHERE run_id = l.run_id AND len(fields) > width) AS long_rows
+           (SELECT count(*) FROM any_row WHERE run_id = l.run_id AND len(fields) < width)
+               AS short_rows,
+           (SELECT count(*) FROM any_row WHERE run_id = l.run_id AND len(fields) > width)
+               AS long_rows
     FROM lacking l)
 SELECT *, if(leading_columns_ok AND missing_columns = '' AND long_rows = 0
              AND library_count * matrix_rows * sheet_rows > 0, 'PASS', 'FAIL') AS status
@@ -208,11 +223,13 @@ RAW_GENE_CHECKS = f"""{_RAW},
 counted AS (
     SELECT run_id, count(*) FILTER (position = 1) AS records_checked,
            count(*) FILTER (position = 1 AND n IS NULL) AS raw_gene_id_present,
-           count(n) FILTER (position = 1) - count(DISTINCT n) FILTER (position = 1) AS raw_gene_id_unique,
+           count(n) FILTER (position = 1) - count(DISTINCT n) FILTER (position = 1)
+               AS raw_gene_id_unique,
            count(*) FILTER (position = 2 AND n IS NULL) AS raw_length_present,
            count(*) FILTER (position = 2 AND sgn <= 0) AS raw_length_positive
     FROM good_matrix LEFT JOIN cell USING (run_id) GROUP BY ALL)
-SELECT run_id, check_name, records_checked, records_failed, if(records_failed = 0, 'PASS', 'FAIL') AS status
+SELECT run_id, check_name, records_checked, records_failed,
+       if(records_failed = 0, 'PASS', 'FAIL') AS status
 FROM (UNPIVOT counted ON COLUMNS('^raw_') INTO NAME check_name VALUE records_failed)
 """
 
@@ -234,8 +251,8 @@ GROUP BY run_id, position, library_name
 
 METADATA_NULL_FRACTION = f"""{_RAW}
 SELECT run_id, count(*) AS sheet_rows,
-       4 * count(*) - count(file_name) - count(sample_name) - count(cell_type) - count(record.status)
-           AS null_cells,
+       4 * count(*) - count(file_name) - count(sample_name) - count(cell_type)
+           - count(record.status) AS null_cells,
        null_cells / (4 * sheet_rows) AS null_fraction, if(null_cells = 0, 'PASS', 'FAIL') AS status
 FROM record SEMI JOIN good_sheet USING (run_id) GROUP BY run_id
 """
@@ -251,19 +268,23 @@ judged AS (
         WHEN position = 2 AND sgn <= 0 THEN 'not_positive'
         WHEN position > 2 AND NOT whole THEN 'fraction' END AS reason
     FROM cell
-    UNION ALL SELECT run_id, line_no, position, NULL, raw, 'surplus' FROM matrix_field WHERE position > width)
+    UNION ALL SELECT run_id, line_no, position, NULL, raw, 'surplus' FROM matrix_field
+    WHERE position > width)
 SELECT * FROM judged SEMI JOIN good_matrix USING (run_id) WHERE reason IS NOT NULL
 """
 
 RAW_INTEGRITY_AUDIT = f"""{_RAW},
 listed AS (FROM (FROM runs UNION SELECT run_id FROM manifests) LEFT JOIN manifest USING (run_id)),
 file(run_id, role, recorded_sha256, data) AS (
-    SELECT run_id, 'counts', counts_sha256, coalesce(string_agg(line || chr(10), '' ORDER BY line_no), '')
+    SELECT run_id, 'counts', counts_sha256,
+           coalesce(string_agg(line || chr(10), '' ORDER BY line_no), '')
     FROM listed LEFT JOIN matrix_lines USING (run_id) GROUP BY ALL
     UNION ALL
-    SELECT run_id, 'samples', samples_sha256, coalesce(string_agg(line || chr(10), '' ORDER BY line_no), '')
+    SELECT run_id, 'samples', samples_sha256,
+           coalesce(string_agg(line || chr(10), '' ORDER BY line_no), '')
     FROM listed LEFT JOIN sheet_lines USING (run_id) GROUP BY ALL)
-SELECT run_id, role, strlen(data) AS observed_bytes, sha256(data) AS observed_sha256, recorded_sha256,
+SELECT run_id, role, strlen(data) AS observed_bytes, sha256(data) AS observed_sha256,
+       recorded_sha256,
        CASE WHEN recorded_sha256 IS NULL THEN 'UNRECORDED'
             WHEN lower(recorded_sha256) = observed_sha256 THEN 'MATCH' ELSE 'CHANGED' END AS status
 FROM file

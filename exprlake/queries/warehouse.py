@@ -9,15 +9,25 @@ from exprlake.queries.inputs import read_facts, read_genes, read_runs, read_samp
 from exprlake.session import work_folder
 from exprlake.sources.tables import Star, read_table
 
+# Repeated dimension rows multiply a fact. They are counted first, so the join itself does not.
 EXPRESSION_BY_DATASET_AND_GROUP = """
-SELECT r.dataset, s.group_name, count(*) AS fact_rows, count(DISTINCT f.gene_id) AS genes,
-       sum(f.expression_value) AS total_count, avg(f.expression_value) AS mean_count
-FROM fact_expression f
-JOIN dim_gene g ON g.run_id = f.run_id AND g.gene_id = f.gene_id
-JOIN dim_sample s ON s.run_id = f.run_id AND s.sample_id = f.sample_id
-JOIN dim_run r ON r.run_id = f.run_id
-WHERE g.gene_length >= :min_length
-GROUP BY r.dataset, s.group_name
+WITH long_genes AS (
+    SELECT run_id, gene_id, gene_length, count(*) AS copies
+    FROM dim_gene WHERE gene_length >= :min_length GROUP BY ALL
+), samples AS (
+    SELECT run_id, sample_id, dataset, group_name, count(*) AS copies
+    FROM dim_sample JOIN dim_run USING (run_id) GROUP BY ALL
+), matches AS (
+    SELECT dataset, group_name, gene_id, expression_value, g.copies * s.copies AS copies
+    FROM fact_expression
+    JOIN long_genes g USING (run_id, gene_id)
+    JOIN samples s USING (run_id, sample_id)
+)
+SELECT dataset, group_name, sum(copies) AS fact_rows, count(DISTINCT gene_id) AS genes,
+       sum(copies * expression_value) AS total_count,
+       total_count / sum(copies) FILTER (WHERE expression_value IS NOT NULL) AS mean_count
+FROM matches
+GROUP BY dataset, group_name
 """
 
 

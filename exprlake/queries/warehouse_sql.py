@@ -23,7 +23,8 @@ tested(run_id, check_name, failed) AS (
         FROM fact_expression LEFT JOIN dim_gene d USING (run_id, gene_id)
     UNION ALL SELECT run_id, 'sample_relationship_valid', d.run_id IS NULL
         FROM fact_expression LEFT JOIN dim_sample d USING (run_id, sample_id)
-    UNION ALL SELECT run_id, 'expression_matrix_complete', expression_rows != genes * samples FROM sizes),
+    UNION ALL SELECT run_id, 'expression_matrix_complete', expression_rows != genes * samples
+    FROM sizes),
 planned AS (
     SELECT run_id, unnest([
         'gene_id_not_null', 'gene_length_positive', 'sample_metadata_complete',
@@ -32,28 +33,26 @@ planned AS (
     FROM runs),
 results AS (
     SELECT run_id, check_name, count(tested.run_id) AS records_checked,
-           count(*) FILTER (failed) AS records_failed, if(records_failed = 0, 'PASS', 'FAIL') AS status
+           count(*) FILTER (failed) AS records_failed,
+           if(records_failed = 0, 'PASS', 'FAIL') AS status
     FROM planned LEFT JOIN tested USING (run_id, check_name) GROUP BY run_id, check_name),
 gated AS (SELECT run_id FROM results GROUP BY run_id HAVING sum(records_failed) = 0)"""
 
 
-def _null_rows(table: str, gene: str, sample: str, *columns: str) -> str:
+def _nulls(*columns: str) -> str:
     names = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in columns)
-    return f"SELECT '{table}', run_id, {gene}, {sample}, concat_ws(',', {names}) FROM {table}"
-
-
-_NULL_ROWS = " UNION ALL ".join(
-    (
-        _null_rows("dim_run", "NULL", "NULL", "counts_sha256", "pipeline_version", "samples_sha256"),
-        _null_rows("dim_gene", "gene_id", "NULL", "gene_id", "gene_length"),
-        _null_rows(
-            "dim_sample", "NULL", "sample_id", "cell_type", "file_name", "group_name", "sample_id", "status"
-        ),
-        _null_rows(
-            "fact_expression", "gene_id", "sample_id", "expression_value", "gene_id", "library_name", "sample_id"
-        ),
-    )
-)
+    return f"concat_ws(',', {names})"
+
+
+_NULL_ROWS = f"""
+SELECT 'dim_run', run_id, NULL, NULL,
+    {_nulls("counts_sha256", "pipeline_version", "samples_sha256")} FROM dim_run
+UNION ALL SELECT 'dim_gene', run_id, gene_id, NULL,
+    {_nulls("gene_id", "gene_length")} FROM dim_gene
+UNION ALL SELECT 'dim_sample', run_id, NULL, sample_id,
+    {_nulls("cell_type", "file_name", "group_name", "sample_id", "status")} FROM dim_sample
+UNION ALL SELECT 'fact_expression', run_id, gene_id, sample_id,
+    {_nulls("expression_value", "gene_id", "library_name", "sample_id")} FROM fact_expression"""
 
 _CONSTRAINTS = f"""
 with_nulls AS (
@@ -105,13 +104,15 @@ reports AS (
             strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'), '\.0+$', '') || '`',
         '- Count matrix SHA-256: `' || coalesce(counts_sha256, 'None') || '`',
         '- Metadata SHA-256: `' || coalesce(samples_sha256, 'None') || '`',
-        '## Warehouse', format('- Genes: **{{:,}}**', genes), format('- Samples: **{{:,}}**', samples),
+        '## Warehouse', format('- Genes: **{{:,}}**', genes),
+        format('- Samples: **{{:,}}**', samples),
         format('- Expression rows: **{{:,}}**', expression_rows),
         '## Sample groups', '| Group | Samples |', '| --- | ---: |'
     ] || coalesce(body, []) || [
         '## Data quality', '- Checks run: **8**', '- Failed checks: **0**', '- Status: **PASS**'
     ] AS lines
-    FROM dim_run JOIN gated USING (run_id) JOIN sizes USING (run_id) LEFT JOIN group_lines USING (run_id))
+    FROM dim_run JOIN gated USING (run_id) JOIN sizes USING (run_id)
+    LEFT JOIN group_lines USING (run_id))
 SELECT run_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line FROM reports
 """
 
@@ -128,15 +129,18 @@ SELECT run_id, if(run_id IN (SELECT run_id FROM loadable), 'PASS', 'FAIL') AS st
        (SELECT coalesce(sum(row_count - 1), 0)::BIGINT FROM repeated WHERE run_id = s.run_id)
            AS duplicate_rows,
        (SELECT count(DISTINCT fact_no) FROM orphans WHERE run_id = s.run_id) AS orphan_rows,
-       if(dataset IS NULL, 0, genes) AS genes_loaded, if(dataset IS NULL, 0, samples) AS samples_loaded,
+       if(dataset IS NULL, 0, genes) AS genes_loaded,
+       if(dataset IS NULL, 0, samples) AS samples_loaded,
        if(dataset IS NULL, 0, expression_rows) AS facts_loaded
 FROM sizes s LEFT JOIN loadable USING (run_id)
 """
 
 REFRESH_CURRENT_WAREHOUSE = f"""
 WITH {_RUNS}, {_CONSTRAINTS}
-SELECT dataset, run_id, loaded_at, genes AS gene_rows, samples AS sample_rows, expression_rows AS fact_rows,
-       (SELECT coalesce(sum(expression_value), 0)::BIGINT FROM fact_expression WHERE run_id = s.run_id)
+SELECT dataset, run_id, loaded_at, genes AS gene_rows, samples AS sample_rows,
+       expression_rows AS fact_rows,
+       (SELECT coalesce(sum(expression_value), 0)::BIGINT FROM fact_expression
+           WHERE run_id = s.run_id)
            AS total_count
 FROM sizes s JOIN loadable USING (run_id)
 QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY loaded_at DESC, run_id) = 1
@@ -148,10 +152,13 @@ SELECT * FROM sizes
 UNION ALL SELECT NULL, coalesce(sum(COLUMNS(* EXCLUDE run_id)), 0)::BIGINT FROM sizes
 """
 
-SAMPLE_GROUP_COUNTS = "SELECT run_id, group_name, count(*) AS sample_count FROM dim_sample GROUP BY ALL"
+SAMPLE_GROUP_COUNTS = """
+SELECT run_id, group_name, count(*) AS sample_count FROM dim_sample GROUP BY ALL
+"""
 
 RUN_PROVENANCE = """
-SELECT DISTINCT ON (dataset) dataset, * EXCLUDE (dataset) FROM dim_run ORDER BY loaded_at DESC, run_id
+SELECT DISTINCT ON (dataset) dataset, * EXCLUDE (dataset) FROM dim_run
+ORDER BY loaded_at DESC, run_id
 """
 
 LONG_GENE_EXPRESSION = """
@@ -172,11 +179,13 @@ EXPORT_COUNT_MATRIX = f"""
 WITH {_RUNS}, {_CHECKS}, {_CONSTRAINTS},
 clean AS (FROM fact_expression SEMI JOIN gated USING (run_id) SEMI JOIN loadable USING (run_id))
 SELECT run_id, 1::BIGINT AS line_no,
-       concat_ws(chr(9), 'EntrezGeneID', 'Length', string_agg(title, chr(9) ORDER BY sample_id)) AS line
+       concat_ws(chr(9), 'EntrezGeneID', 'Length',
+           string_agg(title, chr(9) ORDER BY sample_id)) AS line
 FROM (SELECT run_id, sample_id, min(library_name) AS title FROM clean GROUP BY ALL) GROUP BY run_id
 UNION ALL
 SELECT run_id, 1 + row_number() OVER (PARTITION BY run_id ORDER BY gene_id),
-       concat_ws(chr(9), gene_id, gene_length, string_agg(expression_value, chr(9) ORDER BY sample_id))
+       concat_ws(chr(9), gene_id, gene_length,
+           string_agg(expression_value, chr(9) ORDER BY sample_id))
 FROM clean JOIN dim_gene USING (run_id, gene_id) GROUP BY run_id, gene_id, gene_length
 """
 
@@ -186,12 +195,15 @@ WITH cells AS (
     WHERE gene_id IS NOT NULL AND sample_id IS NOT NULL AND expression_value >= 0 GROUP BY ALL),
 steps AS (
     SELECT dataset, run_id,
-           lag(run_id) OVER (PARTITION BY dataset ORDER BY loaded_at, run_id DESC) AS previous_run_id
+           lag(run_id) OVER (PARTITION BY dataset
+               ORDER BY loaded_at, run_id DESC) AS previous_run_id
     FROM dim_run QUALIFY previous_run_id IS NOT NULL)
 SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'
                ELSE 'changed' END AS change
-FROM (SELECT steps.*, gene_id, sample_id, v AS old_value FROM steps JOIN cells ON source = previous_run_id)
-FULL JOIN (SELECT steps.*, gene_id, sample_id, v AS new_value FROM steps JOIN cells ON source = run_id)
+FROM (SELECT steps.*, gene_id, sample_id, v AS old_value FROM steps
+    JOIN cells ON source = previous_run_id)
+FULL JOIN (SELECT steps.*, gene_id, sample_id, v AS new_value FROM steps
+    JOIN cells ON source = run_id)
     USING (dataset, run_id, previous_run_id, gene_id, sample_id)
 WHERE old_value IS DISTINCT FROM new_value
 """

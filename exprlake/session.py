@@ -66,10 +66,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_through(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for large results.
+    """Like :func:`checkpoint`, but as Parquet, which keeps nothing of the plan behind it.
 
-    Readers then prune columns, and the planner sees the true size. A checkpoint inherits the
-    estimate of its plan, which is far too low for, say, lines read from a short list of files.
+    A checkpoint inherits that plan's partitioning and size estimate. Both compound from pass to
+    pass of a loop, and the estimate is far too low for lines read from a short list of files.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "rows")
@@ -77,6 +77,13 @@ def write_through(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to cut work into when the size of its input says nothing about it."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(shuffle_partitions, 4 * cores))
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run an independent Spark action for each item side by side, in the caller's job group."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

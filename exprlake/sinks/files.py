@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from exprlake.functions.labels import run_file
-from exprlake.sources.files import file_chunks, for_each_file
+from exprlake.sources.files import file_chunks, for_each_file, spread_out
 from exprlake.sources.line_files import fold_files
 from exprlake.storage import qualified, write_atomically
 
@@ -20,8 +20,7 @@ def copy_files(copies: DataFrame, folder: str) -> None:
 
     The copy is refused if its digest is not ``sha256``: the source changed after it was verified.
     """
-    spark = copies.sparkSession
-    root = qualified(spark, folder)
+    root = qualified(copies.sparkSession, folder)
 
     def copy(name: str, url: str, content: bytes | None, packed: bool, sha256: str) -> list[tuple]:
         def verified_chunks() -> Iterator[bytes]:
@@ -36,8 +35,7 @@ def copy_files(copies: DataFrame, folder: str) -> None:
         return [(name,)]
 
     work = copies.select("name", "url", "content", "packed", "sha256")
-    work = work.repartition(spark.sparkContext.defaultParallelism, "name")
-    for_each_file(work, copy, "name string").count()
+    for_each_file(spread_out(work, "name"), copy, "name string").count()
 
 
 def write_text_files(lines: DataFrame, file_name: str, order: Sequence[str], folder: str) -> None:
@@ -48,4 +46,5 @@ def write_text_files(lines: DataFrame, file_name: str, order: Sequence[str], fol
         write_atomically(root, name, chunks)
         return (name,)
 
-    fold_files(lines.withColumn("name", run_file(file_name)), "name", order, write, "name string").count()
+    named = lines.withColumn("name", run_file(file_name))
+    fold_files(named, "name", order, write, "name string").count()

@@ -78,9 +78,10 @@ class TableSet:
         something wanted, and are filtered only if those batches hold something else as well.
         """
         batches = self._live_batches()
+        nearby = among.scan_filter() if among and batches else F.lit(True)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return among.pick(rows) if among else rows
+            return among.pick(rows.where(nearby)) if among else rows
 
         def versions(name: str, rows: DataFrame) -> DataFrame:
             newest = F.max("batch").over(Window.partitionBy(*self.layout[name].key))

@@ -13,6 +13,7 @@ from exprlake.session import checkpoint
 SALTS = 8
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 32
+_FILTER_VALUES = 256
 
 
 def splittable_join(
@@ -59,7 +60,8 @@ class Lookup:
         self.table, self.keys = checkpoint(table), list(keys)
         texts = (or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
         row_bytes = sum(texts, F.lit(_ROW_BYTES + 8 * len(table.columns)))
-        self.bytes = self.table.agg(or_zero(F.sum(row_bytes))).first()[0]
+        size = self.table.agg(or_zero(F.sum(row_bytes))).first()[0]
+        self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str] = ("run_id",)) -> Self:
@@ -68,13 +70,20 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner", spread: Sequence[str] = ()) -> DataFrame:
         """Join ``rows`` to this table. For coarse keys, name the columns to ``spread`` them by."""
-        if self.bytes <= BROADCAST_BYTES:
-            table = F.broadcast(self.table) if self.bytes else self.table.limit(0)
+        if self.is_small:
+            table = self.table.limit(0) if self.is_empty else F.broadcast(self.table)
             return rows.join(table, self.keys, how)
         if spread:
             return salted_join(rows, self.table.hint("merge"), self.keys, spread, how)
         return splittable_join(rows, self.table.hint("merge"), self.keys, how)
 
+    def scan_filter(self) -> Column:
+        """A condition on the first key that all matching rows meet, for a scan to skip data by."""
+        values = self.table.select(self.keys[0]).distinct().take(_FILTER_VALUES + 1)
+        if len(values) > _FILTER_VALUES:
+            return F.lit(True)
+        return F.col(self.keys[0]).isin([value for (value,) in values])
+
     def pick(self, rows: DataFrame, *spread: str) -> DataFrame:
         """The rows whose key is in this table."""
         return self.join(rows, "left_semi", spread).select(*rows.columns)
@@ -155,6 +164,8 @@ def with_position(
     is numbered alone, and groups that span ranges are told how many rows lie in the others.
     Keys must not be null; without keys, the whole table is one group.
     """
+    if not keys:
+        return with_position(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = checkpoint(ranged)
 

@@ -16,6 +16,8 @@ MANIFEST_SCHEMA = """
         samples struct<bytes long, filename string, md5 string, sha256 string, url string>>
 """
 
+CHECK_SCHEMA = "check_name string, records_checked long, records_failed long, status string"
+
 SUMMARY_SCHEMAS = {
     "validate": """
         checked_at string, counts_sha256 string, expression_value_count long, gene_count long,
@@ -30,10 +32,8 @@ SUMMARY_SCHEMAS = {
         loaded_at string, run_id string, status string,
         tables struct<dim_gene long, dim_sample long, fact_expression long>
     """,
-    "quality": """
-        check_count long, checked_at string,
-        checks array<struct<
-            check_name string, records_checked long, records_failed long, status string>>,
+    "quality": f"""
+        check_count long, checked_at string, checks array<struct<{CHECK_SCHEMA}>>,
         failed_count long, run_id string, status string
     """,
 }

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import map_to_rows
-from exprlake.session import write_through
+from exprlake.session import task_count, write_through
 from exprlake.storage import arrow_path, qualified
 
 CHUNK_BYTES = 1 << 20
@@ -38,9 +38,9 @@ def for_each_file(files: DataFrame, read: Callable[..., Iterable[tuple]], schema
     return map_to_rows(files, read_all, schema)
 
 
-def spread_out(files: DataFrame) -> DataFrame:
-    """Deal a list of files over all cores. Its own size says nothing about the work to come."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "url")
+def spread_out(files: DataFrame, by: str = "url") -> DataFrame:
+    """Deal a list of files over the cluster, however short the list itself is."""
+    return files.repartition(task_count(files.sparkSession), by)
 
 
 def _stored_chunks(url: str, content: bytes | None) -> Iterator[bytes]:
@@ -79,7 +79,10 @@ def _list_folder(url: str, recursive: bool) -> Iterator[tuple]:
 
 
 def _look_up(url: str) -> Iterator[tuple]:
-    system, path = arrow_path(url)
+    try:
+        system, path = arrow_path(url)
+    except pa.ArrowInvalid:
+        return
     entry = system.get_file_info(path)
     yield url, entry.mtime, entry.is_file
 
@@ -99,7 +102,7 @@ def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_at(urls: DataFrame) -> DataFrame:
-    """The files that exist at the storage locations in column ``url``."""
+    """The files that exist at the absolute storage locations in ``url``; other urls have none."""
     entries = for_each_file(spread_out(urls.select("url").distinct()), _look_up, _ENTRIES)
     return _streamed(write_through(entries))
 

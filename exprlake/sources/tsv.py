@@ -212,7 +212,8 @@ class Matrices(TsvFiles):
             _from_position("names", FIRST_LIBRARY).alias("name"),
             _from_position("fields", FIRST_LIBRARY).alias("field"),
         )
-        return gene_rows.select(self.key, *keep, F.posexplode(columns).alias("index", "cell")).select(
+        cells = gene_rows.select(self.key, *keep, F.posexplode(columns).alias("index", "cell"))
+        return cells.select(
             self.key,
             *keep,
             (F.col("index") + FIRST_LIBRARY).alias("position"),

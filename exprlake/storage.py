@@ -15,7 +15,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def escape_glob(location: str) -> str:
     """Keep Spark's readers from treating characters of a location as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
 
 
 def _hadoop_path(spark: SparkSession, location: str):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exprlake.functions.labels import pass_if, passed
 from exprlake.functions.numbers import exact_sum, or_zero
-from exprlake.operators.provenance import verify_deliveries
+from exprlake.operators.provenance import requested_urls, verify_deliveries
 from exprlake.operators.reshape import expression_table
 from exprlake.operators.validation import validate_matrices
 from exprlake.session import checkpoint
@@ -45,12 +45,14 @@ def verify_arrivals(
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         rows = checkpoint(rows)
-        new_files = rows.where(F.isnotnull("url")).select(*digests.columns)
-        landed = stacked(new_files, tables.read("files").join(new_files, "url", "left_anti"))
-
         known = tables.read("requests")
         new = rows.where(F.isnotnull("run_id")).join(known, "run_id", "left_anti")
         undecided = stacked(new, known.where("status = 'WAITING'")).select(*requests.columns)
+        undecided = checkpoint(undecided)
+
+        new_files = rows.where(F.isnotnull("url")).select(*digests.columns)
+        earlier = tables.read("files", among=requested_urls(undecided))
+        landed = stacked(new_files, earlier.join(new_files, "url", "left_anti"))
         ready = F.isnotnull("counts_landed_at") & F.isnotnull("samples_landed_at")
         ready_at = F.greatest("requested_at", "counts_landed_at", "samples_landed_at")
         judged = verify_deliveries(undecided, landed).withColumns(
@@ -79,8 +81,8 @@ def curate_arrivals(
     def merge(rows: DataFrame, batch: Batch) -> None:
         matrices = Matrices.of(file_lines(rows), "url", dialect).with_saved_headers()
         status = F.when(~F.col("readable"), "UNREADABLE").when(F.isnull("reason"), "CURATED")
-        verdicts = validate_matrices(matrices, rows).withColumn("status", status.otherwise("INVALID"))
-        verdicts = checkpoint(verdicts)
+        verdicts = validate_matrices(matrices, rows)
+        verdicts = checkpoint(verdicts.withColumn("status", status.otherwise("INVALID")))
         batch.write(
             expression=expression_table(matrices.only(verdicts.where(F.isnull("reason")))),
             files=verdicts,

@@ -48,7 +48,8 @@ def upsert_facts(facts: DataFrame, folder: str, every: str | None = None) -> Str
     tables = TableSet(facts.sparkSession, folder, FACTS)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        reason = F.when(any_null(rows.columns), "null").when(F.col("expression_value") < 0, "negative")
+        reason = F.when(any_null(rows.columns), "null")
+        reason = reason.when(F.col("expression_value") < 0, "negative")
         accepted = rows.where(reason.isNull())
         touched = Lookup.of_keys(accepted, SAMPLE)
         versions = accepted.unionByName(tables.read("facts", among=touched))
@@ -67,6 +68,10 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     return TableSet(spark, folder, FACTS).read("facts")
 
 
+def _known(dimension: DataFrame, key: tuple[str, str]) -> DataFrame:
+    return dimension.select(*key).dropna().distinct()
+
+
 def monitor_quality(
     facts: DataFrame, genes: DataFrame, samples: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
@@ -74,11 +79,12 @@ def monitor_quality(
     tables = TableSet(facts.sparkSession, folder, HOURLY_QUALITY)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
+        runs = Lookup.of_keys(rows)
         timed = rows.withColumn("window_start", utc_hour_start("written_at"))
 
         def unknown(dimension: DataFrame, key: tuple[str, str], name: str) -> DataFrame:
             counts = timed.groupBy("window_start", *key).agg(F.count("*").alias(name))
-            known = dimension.select(*key).distinct()
+            known = _known(runs.pick(dimension, key[1]), key)
             return splittable_join(counts, known, key, "left_anti").select(*_HOUR, name)
 
         flags = timed.select(
@@ -100,17 +106,28 @@ def read_hourly_quality(spark: SparkSession, folder: str) -> DataFrame:
     return TableSet(spark, folder, HOURLY_QUALITY).read("hours")
 
 
-def _known(dimension: DataFrame, key: tuple[str, str]) -> DataFrame:
-    return dimension.select(*key).dropna().distinct()
-
-
 def _expected_cells(genes: DataFrame, samples: DataFrame) -> DataFrame:
     sides = add_up(
         RUN,
         _known(genes, GENE).selectExpr("run_id", "1 AS genes"),
         _known(samples, SAMPLE).selectExpr("run_id", "1 AS samples"),
     )
-    return sides.selectExpr("run_id", "genes * samples AS expected_cells").where("expected_cells > 0")
+    sides = sides.where("genes > 0 AND samples > 0")
+    return sides.selectExpr("run_id", "genes * samples AS expected_cells")
+
+
+def _run_progress(filled: DataFrame, expected: DataFrame) -> DataFrame:
+    """Add up what each sample has received."""
+    received = filled.groupBy("run_id").agg(
+        F.sum("cells").alias("received_cells"), F.max("filled_at").alias("filled_at")
+    )
+    complete = F.col("received_cells") == F.col("expected_cells")
+    return received.join(expected, "run_id").withColumns(
+        {
+            "status": F.when(complete, "COMPLETE").otherwise("OPEN"),
+            "completed_at": F.when(complete, F.col("filled_at")),
+        }
+    )
 
 
 def track_completion(
@@ -134,15 +151,8 @@ def track_completion(
         batch.write(samples=batch.read("cells").groupBy(*SAMPLE).agg(*filled))
 
         untouched = touched.join(tables.read("samples", among=runs), "left_anti")
-        received = stacked(batch.read("samples"), untouched).groupBy("run_id").agg(
-            F.sum("cells").alias("received_cells"), F.max("filled_at").alias("filled_at")
-        )
-        complete = F.col("received_cells") == F.col("expected_cells")
-        progress = {
-            "status": F.when(complete, "COMPLETE").otherwise("OPEN"),
-            "completed_at": F.when(complete, F.col("filled_at")),
-        }
-        batch.write(runs=received.join(_expected_cells(run_genes, run_samples), "run_id").withColumns(progress))
+        all_samples = stacked(batch.read("samples"), untouched)
+        batch.write(runs=_run_progress(all_samples, _expected_cells(run_genes, run_samples)))
 
     return start_merging(facts, tables, merge, every)
 

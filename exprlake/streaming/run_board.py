@@ -8,13 +8,14 @@ from exprlake.functions.labels import passed
 from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Batch, Table, TableSet
 from exprlake.skew import Lookup, first_row, stacked
-from exprlake.sources.documents import STAGES, scan_summaries
+from exprlake.sources.documents import STAGES, SUMMARY_KEY, scan_summaries
 from exprlake.sources.tables import RUN
 from exprlake.streaming.runner import start_merging
 
 BOARD = {
     "runs": Table(
-        "run_id string, last_stage string, saved_at timestamp, status string, next_stage string", RUN
+        "run_id string, last_stage string, saved_at timestamp, status string, next_stage string",
+        RUN,
     )
 }
 
@@ -24,9 +25,8 @@ def track_stages(stage_results: DataFrame, folder: str, every: str | None = None
     tables = TableSet(stage_results.sparkSession, folder, BOARD)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        summaries = scan_summaries(rows).withColumnRenamed("stage", "last_stage")
-        summaries = checkpoint(summaries.select("run_id", "last_stage", "saved_at", "status", "accepted"))
-        new = summaries.where("accepted")
+        summaries = checkpoint(scan_summaries(rows).select(*SUMMARY_KEY, "status", "accepted"))
+        new = summaries.where("accepted").withColumnRenamed("stage", "last_stage")
         known = tables.read("runs", among=Lookup.of_keys(new))
 
         order = F.lit([*STAGES, "report"])

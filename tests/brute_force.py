@@ -8,6 +8,7 @@ from fractions import Fraction
 from exprlake.sources.tsv import MISSING_TOKENS
 
 REQUIRED = ("FileName", "SampleName", "CellType", "Status")
+NUMBER = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
 
 
 def unpack(content: bytes | None) -> bytes | None:
@@ -24,7 +25,9 @@ def parse(data: bytes | None) -> tuple[list[str], list[list]] | None:
         texts = [line.removesuffix("\r") for line in data.decode("utf-8-sig").split("\n")]
     except (AttributeError, UnicodeDecodeError):
         return None
-    split = [[re.sub(r'(?s)^"(.*)"\Z', r"\1", f) for f in text.split("\t")] for text in texts if text]
+    split = [
+        [re.sub(r'(?s)^"(.*)"\Z', r"\1", f) for f in text.split("\t")] for text in texts if text
+    ]
     header, *rows = split or [[]]
     padded = (row + [""] * (len(header) - len(row)) for row in rows)
     return header, [[None if field in MISSING_TOKENS else field for field in row] for row in padded]
@@ -32,7 +35,7 @@ def parse(data: bytes | None) -> tuple[list[str], list[list]] | None:
 
 def number(text: str | None) -> Fraction | None:
     """The exact value of a field, if it is a number below 2^63 in size."""
-    if text is None or not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII):
+    if text is None or not NUMBER.fullmatch(text):
         return None
     value = Fraction(text)
     return value if abs(value) < 2**63 else None
@@ -61,7 +64,7 @@ def is_sound_matrix(header: list[str], rows: list[list]) -> bool:
 
 
 def process(counts: bytes, samples: bytes) -> tuple:
-    """The outcome of a verified delivery, then its genes, samples, cells, total, groups, failures."""
+    """A verified delivery's outcome, then its genes, samples, cells, total, groups and failures."""
     not_loaded = (None,) * 6
     matrix, sheet = parse(counts), parse(samples)
     if not (matrix and sheet and is_sound_matrix(*matrix) and set(REQUIRED) <= set(sheet[0])):

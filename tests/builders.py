@@ -15,7 +15,11 @@ from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import SCHEMAS, STAR_TABLES, Star
 
 MATRIX = "EntrezGeneID\tLength\tA-1_fc\tB-2_fc\n11\t900\t5\t6\n12\t700\t8\t9\n"
-SHEET = "FileName\tSampleName\tCellType\tStatus\na.fq\tA.1\tGlial\tcontrol\nb.fq\tB.2\tglial\tfasted\n"
+SHEET = (
+    "FileName\tSampleName\tCellType\tStatus\n"
+    "a.fq\tA.1\tGlial\tcontrol\n"
+    "b.fq\tB.2\tglial\tfasted\n"
+)
 
 
 def at(hours: float) -> datetime:
@@ -117,7 +121,9 @@ def run_rows(run: str, dataset: str = "study", hour: float = 0, count: int = 5)
 
 def star(spark: SparkSession, *runs: dict[str, list]) -> Star:
     """The star tables of some runs."""
-    return Star(*(table(spark, name, [r for run in runs for r in run[name]]) for name in STAR_TABLES))
+    return Star(
+        *(table(spark, name, [r for run in runs for r in run[name]]) for name in STAR_TABLES)
+    )
 
 
 def facts(spark: SparkSession, cells: list[tuple]) -> DataFrame:

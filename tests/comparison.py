@@ -18,7 +18,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = (f for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type)))
+    exact = (
+        f for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))
+    )
     return table.sort_by([(field.name, "ascending") for field in exact])
 
 

@@ -16,7 +16,7 @@ STATEMENTS = {
     if name.lower() in QUERIES
 } | {"warehouse_sql": warehouse_sql.LONG_GENE_EXPRESSION}
 
-# Made-up damage to half of the runs: nulls, repeats, conflicts, and one key with a third of all facts.
+# Made-up damage: nulls, repeats, conflicts, and one key with a third of all facts.
 DAMAGE = {
     "dim_run": "SELECT * REPLACE ('study' || hash(run_id) % 2 AS dataset) FROM dim_run",
     "dim_gene": """
@@ -38,8 +38,10 @@ DAMAGE = {
         UNION ALL SELECT f.* REPLACE (n AS expression_value)
         FROM (FROM fact_expression ORDER BY ALL LIMIT 1) f, range(6000) t(n)""",
     "matrix_lines": """
-        SELECT * REPLACE (if(run_id < '8' AND line_no % 17 = 0, line[:9], line) AS line) FROM matrix_lines
-        UNION ALL VALUES ('blank', 1, ''), ('late', 1, chr(13)), ('late', 700, 'one'), ('late', 9000, 'x')""",
+        SELECT * REPLACE (if(run_id < '8' AND line_no % 17 = 0, line[:9], line) AS line)
+        FROM matrix_lines
+        UNION ALL VALUES ('blank', 1, ''), ('late', 1, chr(13)), ('late', 700, 'one'),
+        ('late', 9000, 'x')""",
     "sheet_lines": "FROM sheet_lines UNION ALL VALUES ('sheet only', 1, 'Status')",
     "stage_results": """
         FROM stage_results UNION ALL FROM stage_results WHERE run_id < '8'
@@ -88,5 +90,9 @@ def test_paths_for_large_inputs_match_sql_on_damaged_tables(
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_only_overall_rows(spark, empty_tables, name):
-    has_overall_row = name in ("warehouse_counts", "approx_warehouse_profile", "approx_count_quantiles")
+    has_overall_row = name in (
+        "warehouse_counts",
+        "approx_warehouse_profile",
+        "approx_count_quantiles",
+    )
     assert len(QUERIES[name](spark, empty_tables).collect()) == has_overall_row

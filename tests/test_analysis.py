@@ -2,6 +2,7 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -19,7 +20,7 @@ from exprlake.operators import profiling
 from exprlake.queries import expression_sql
 from exprlake.sources.tables import CELL, SAMPLE, Star
 from tests.builders import by_key, facts, rows_of, table
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_table
 
 IN_SMALL_PIECES = {
     "SAMPLE_CORRELATION": lambda star: correlation.best_correlated(star.facts, block_samples=3),
@@ -30,7 +31,9 @@ IN_SMALL_PIECES = {
 
 
 def _vectors(spark, samples: dict[str, list]):
-    cells = [("r", gene, name, n) for name, counts in samples.items() for gene, n in enumerate(counts)]
+    cells = [
+        ("r", gene, name, n) for name, counts in samples.items() for gene, n in enumerate(counts)
+    ]
     return facts(spark, cells)
 
 
@@ -54,12 +57,23 @@ def test_correlation_of_nearly_constant_and_barely_overlapping_samples(spark):
         "two shared": [5, 9, None, None, 1],
         "no reads": [0, 0, 0, 0, 0],
     }
-    (partner,) = correlation.best_correlated(_vectors(spark, samples)).where("sample_id = 'a'").collect()
+    partners = correlation.best_correlated(_vectors(spark, samples))
+    (partner,) = partners.where("sample_id = 'a'").collect()
     x, y = (np.array(samples[name][:3]) for name in ("a", "nearly flat"))
     expected = np.corrcoef(np.log2(1 + 1e6 * x / x.sum()), np.log2(1 + 1e6 * y / y.sum()))[0, 1]
     assert partner[2:] == (1, "nearly flat", 3, pytest.approx(expected, abs=1e-9))
 
 
+def test_many_copies_of_a_sample_get_the_partners_of_a_full_search(spark):
+    samples = {f"copy{number}": [1, 5, 9, 2] for number in range(9)}
+    samples |= {"copy1 doubled": [2, 10, 18, 4], "same total": [9, 5, 1, 2], "near": [1, 6, 9, 2]}
+    counts = _vectors(spark, samples)
+    with duckdb.connect() as database:
+        database.register("fact_expression", counts.toArrow())
+        expected = database.sql(expression_sql.SAMPLE_CORRELATION).to_arrow_table()
+    assert_same_table(correlation.best_correlated(counts).toArrow(), expected)
+
+
 def test_trimming_orders_huge_products_exactly(spark):
     # The products of the last two genes differ by one, which doubles would take for a tie.
     big = 2**31
@@ -81,7 +95,12 @@ def test_welch_tests_against_numpy(spark):
     counts[4:7, :5] *= 9
     counts[:, -1] = 0
     cells = [("r", g, f"s{s}", int(n)) for (s, g), n in np.ndenumerate(counts)]
-    cells += [("r", 0, "s0", -5), ("r", None, "s0", 9), ("r", 1, "s1", 0), ("r", 1, "unlabelled", 4)]
+    cells += [
+        ("r", 0, "s0", -5),
+        ("r", None, "s0", 9),
+        ("r", 1, "s1", 0),
+        ("r", 1, "unlabelled", 4),
+    ]
     labels = [("r", f"s{s}", "f", "glial", status, None) for s, status in enumerate(statuses)]
     labels += [("r", "s0", "f", "glial", "treated", None), ("r", "s1", "f", None, "a", None)]
     result = differential.welch_tests(facts(spark, cells), table(spark, "dim_sample", labels))
@@ -95,20 +114,34 @@ def test_welch_tests_against_numpy(spark):
     q = [min(other * len(p) / (p <= other).sum() for other in p[p >= own]) for own in p]
 
     assert set(zip(result.status, result.n_status, result.n_control)) == {("fasted", 3, 4)}
-    for name, expected in (("log2_fold_change", [*change, 0]), ("p_value", [*p, np.nan]), ("q_value", [*q, np.nan])):
+    for name, expected in (
+        ("log2_fold_change", [*change, 0]),
+        ("p_value", [*p, np.nan]),
+        ("q_value", [*q, np.nan]),
+    ):
         np.testing.assert_allclose(result[name], expected, rtol=1e-9)
 
 
 @pytest.fixture(scope="module")
 def all_facts(spark, tables):
-    odd = [("odd", None, "s", 1), ("odd", 1, None, None), ("odd", 1, "s", -1), *[("odd", 2, "s", 3)] * 2]
+    odd = [
+        ("odd", None, "s", 1),
+        ("odd", 1, None, None),
+        ("odd", 1, "s", -1),
+        *[("odd", 2, "s", 3)] * 2,
+    ]
     rows = Star.read(spark, tables).facts.unionByName(facts(spark, odd))
     return rows, rows.toArrow().to_pandas(types_mapper=pd.ArrowDtype)
 
 
 def test_profile_estimates_are_close(all_facts):
     rows, exact = all_facts
-    keys = {"runs": ["run_id"], "genes": ["gene_id"], "samples": list(SAMPLE), "fact_keys": list(CELL)}
+    keys = {
+        "runs": ["run_id"],
+        "genes": ["gene_id"],
+        "samples": list(SAMPLE),
+        "fact_keys": list(CELL),
+    }
     months = exact.written_at.dt.strftime("%Y-%m-01")
     profile = profiling.warehouse_profile(rows).collect()
     assert len(profile) == months.nunique() + 1

@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 
 from exprlake.cli import main
+from exprlake.queries.streams_sql import STREAM_QUALITY_MONITOR
+from exprlake.streaming.facts import read_hourly_quality
 from tests.builders import MATRIX, SHEET, md5, rows_of
+from tests.comparison import assert_matches_sql
 
 
 def _delivery(folder: Path, matrix: str = MATRIX) -> dict[str, str]:
@@ -76,6 +79,12 @@ def test_single_stages_exit_with_one_after_saving(spark, tmp_path, capsys):
     assert [path.parent.name for path in tmp_path.glob("reports/*/*.md")] == ["run_id=good"]
 
 
+def test_a_stream_that_is_run_again_adds_nothing(spark, small_tables, out):
+    command = f"stream quality --input {small_tables} --out"
+    assert _run(command, out) == _run(command, out) == 0
+    assert_matches_sql(read_hourly_quality(spark, out), STREAM_QUALITY_MONITOR, small_tables)
+
+
 @pytest.mark.parametrize("command", ["run --dataset d --out {0}", "gate --warehouse {0} --out {0}"])
 def test_incomplete_arguments_are_refused(spark, tmp_path, command):
     with pytest.raises(SystemExit, match="2"):

@@ -41,7 +41,8 @@ def requests(tables, files) -> list[dict]:
 
 
 def _matches(request: dict, role: str) -> bool:
-    return request[role] is not None and md5(request[role]) == (request[f"{role}_md5"] or "").lower()
+    expected = (request[f"{role}_md5"] or "").lower()
+    return request[role] is not None and md5(request[role]) == expected
 
 
 def _described(data: bytes | None) -> tuple:
@@ -58,14 +59,17 @@ def test_fingerprints(spark, tables, files):
         compressed = _described(content if url.endswith(".gz") else None)
         return url, data is not None, size, sha256 and md5(data), sha256, *compressed
 
-    _assert_rows(deliveries.fingerprint_files(spark, tables), (fingerprint(**f) for f in files.values()))
+    _assert_rows(
+        deliveries.fingerprint_files(spark, tables), (fingerprint(**f) for f in files.values())
+    )
 
 
 def test_checksums(spark, tables, requests):
     def checksum(request, role):
         observed = None if request[role] is None else md5(request[role])
         status = "PASS" if _matches(request, role) else "FAIL"
-        return request["run_id"], role, request[f"{role}_url"], request[f"{role}_md5"], observed, status
+        url, given = request[f"{role}_url"], request[f"{role}_md5"]
+        return request["run_id"], role, url, given, observed, status
 
     expected = (checksum(request, role) for request in requests for role in ("counts", "samples"))
     _assert_rows(deliveries.verify_checksums(spark, tables), expected)
@@ -73,7 +77,9 @@ def test_checksums(spark, tables, requests):
 
 def test_ingestion(spark, tables, requests):
     def ingested(r):
-        forms = (r[form] if r["status"] == "PASS" else None for form in ("stored", "counts", "samples"))
+        forms = (
+            r[form] if r["status"] == "PASS" else None for form in ("stored", "counts", "samples")
+        )
         values = (value for form in forms for value in _described(form))
         return r["run_id"], r["dataset"], r["pipeline_version"], r["status"], *values
 
@@ -81,7 +87,9 @@ def test_ingestion(spark, tables, requests):
 
 
 def test_manifests(spark, tables, requests):
-    built = {run: json.loads(body) for run, body in rows_of(deliveries.build_manifest(spark, tables))}
+    built = {
+        run: json.loads(body) for run, body in rows_of(deliveries.build_manifest(spark, tables))
+    }
     passing = [request for request in requests if request["status"] == "PASS"]
     assert len(built) == len(passing)
     for request in passing:
@@ -117,6 +125,8 @@ def test_changed_sources(spark, tables, requests):
     expected = [(r["run_id"], r["dataset"], *action(r)) for r in requests]
     assert {row[2] for row in expected} == {"REJECT", "SKIP", "PROCESS"}
     _assert_rows(deliveries.load_changed_sources(spark, tables), expected)
+    dry_run = deliveries.changed_sources(spark, tables).drop("status", "counts_bytes")
+    _assert_rows(dry_run, (row[:-1] for row in expected))
 
 
 def test_library_totals(spark, tables, files):
@@ -145,7 +155,9 @@ def test_duplicates(spark, tables, files):
 
 def test_streamed_deliveries(spark, tables, requests, files):
     def status(r):
-        landed = [files[url]["landed_at"] for url in (r["counts_url"], r["samples_url"]) if url in files]
+        landed = [
+            files[url]["landed_at"] for url in (r["counts_url"], r["samples_url"]) if url in files
+        ]
         if len(landed) < 2:
             return "WAITING", None
         return "PASS" if r["status"] == "PASS" else "FAIL", max(r["requested_at"], *landed)

@@ -48,7 +48,13 @@ def test_fingerprints_of_a_folder(spark, out):
     assert len(found) == len(files)
     assert {name for name, row in found.items() if not row.readable} == set(UNREADABLE)
     for name, content in UNREADABLE.items():
-        assert found[name][2:] == (None, None, None, len(content), hashlib.sha256(content).hexdigest())
+        assert found[name][2:] == (
+            None,
+            None,
+            None,
+            len(content),
+            hashlib.sha256(content).hexdigest(),
+        )
     abc = (3, md5(b"abc"), hashlib.sha256(b"abc").hexdigest())
     assert found["_a.txt"][2:] == (*abc, None, None)
     assert found["b%20.gz"][2:5] == abc
@@ -86,7 +92,7 @@ def test_a_folder_of_gzip_matrices_lists_unreadable_files_and_goes_on(spark, out
 
 def test_a_folder_of_matrices_with_own_missing_tokens(spark, out):
     files = {
-        "a": '﻿\r\nid\tlen\tx\ty\r\n"1"\t?\tNA\t"\r\r\n\n007\t 2\n'.encode(),
+        "a": '\ufeff\r\nid\tlen\tx\ty\r\n"1"\t?\tNA\t"\r\r\n\n007\t 2\n'.encode(),
         "b": b"id\n5\t6\t7\n",
     }
     matrices = Matrices.in_folder(spark, _folder(out, files), Dialect(missing_tokens=("?",)))
@@ -120,7 +126,12 @@ def test_copies_are_found_through_compression(spark):
     rows = [("z", at(0), b"abc"), ("a.gz", at(1), PACKED), ("other", at(0), b"abc\n")]
     rows += [("f", at(0), b""), ("e.gz", at(0), gzip.compress(b"")), ("bad.gz", at(0), b"")]
     copies = duplicate_files(table(spark, "source_files", rows))
-    assert rows_of(copies) == [("a.gz", "z", 2), ("e.gz", "e.gz", 2), ("f", "e.gz", 2), ("z", "z", 2)]
+    assert rows_of(copies) == [
+        ("a.gz", "z", 2),
+        ("e.gz", "e.gz", 2),
+        ("f", "e.gz", 2),
+        ("z", "z", 2),
+    ]
 
 
 def test_a_failed_write_leaves_the_earlier_file(out):

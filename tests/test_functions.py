@@ -92,7 +92,7 @@ def test_only_one_complete_object_is_readable(spark):
 
 
 def test_manifest_values_of_another_form_are_null(spark):
-    odd = '{"retrieved_at": "2025-03-01T02:30:00+02:30", "sources": {"counts": 5}, "dataset": " D "}'
+    odd = '{"retrieved_at":"2025-03-01T02:30:00+02:30", "sources":{"counts":5}, "dataset":" D "}'
     local = '{"retrieved_at": "2025-03-01T00:00:00", "sources": {"samples": {"bytes": 9}}}'
     bodies = table(spark, "manifests", [("odd", odd), ("local", local), ("cut", odd[:-1])])
     columns = "run_id", "readable", "dataset", "retrieved_at", "counts_bytes", "samples_bytes"
@@ -108,7 +108,9 @@ def test_manifest_values_of_another_form_are_null(spark):
 def test_t_tails_equal_their_closed_forms(t):
     root = math.sqrt(2 + t * t)
     closed = [2 / math.pi * math.atan2(1, abs(t)), 2 / (root * (root + abs(t)))]
-    assert student_tails(np.full(2, t), np.array([1.0, 2.0])) == pytest.approx(closed, rel=1e-11, abs=0)
+    assert student_tails(np.full(2, t), np.array([1.0, 2.0])) == pytest.approx(
+        closed, rel=1e-11, abs=0
+    )
 
 
 @pytest.mark.parametrize("freedom", [3.7, 29.2, 4000.0, 1e7, 1e12])
@@ -121,7 +123,9 @@ def test_t_tails_equal_the_integral_of_the_density(freedom):
 
     statistics = np.array([0.0, 0.3, 1.7, 1.8, 9.0])
     expected = [area(t) / area(0) for t in statistics]
-    assert student_tails(statistics, np.full(5, freedom)) == pytest.approx(expected, rel=1e-6, abs=0)
+    assert student_tails(statistics, np.full(5, freedom)) == pytest.approx(
+        expected, rel=1e-6, abs=0
+    )
 
 
 def test_q_values_are_monotone_and_shared_by_ties(spark):

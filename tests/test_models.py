@@ -18,7 +18,7 @@ PROFILE = "run_id string, sample_id string, profile array<double>"
 
 @pytest.fixture(scope="module")
 def study(spark) -> Star:
-    """Six runs of 24 samples with cell type, status, depth, run and flowcell effects, and odd rows."""
+    """Six made-up runs with cell type, status, depth, run and flowcell effects, and odd rows."""
     draw = np.random.default_rng(6)
     base, types = draw.normal(6.5, 1.5, GENES), draw.normal(0, 0.8, (3, GENES))
     response = np.zeros(GENES)
@@ -31,15 +31,27 @@ def study(spark) -> Star:
             kind, treated, flowcell = number % 3, number // 3 % 2, number // 12
             name, labels = f"s{number:02}", (f"type{kind}", ("control", "treated")[treated])
             samples.append((run, name, "f", *labels, ".".join(labels)))
-            level = base + types[kind] + treated * response + batches[flowcell] + draw.normal(0, 0.8)
-            counts = draw.poisson(2**level * draw.gamma(1 / TRUE_DISPERSION, TRUE_DISPERSION, GENES))
+            depth = draw.normal(0, 0.8)
+            level = base + types[kind] + treated * response + batches[flowcell] + depth
+            noise = draw.gamma(1 / TRUE_DISPERSION, TRUE_DISPERSION, GENES)
+            counts = draw.poisson(2**level * noise)
             library = f"{name}_fc{flowcell}_bar_lane_read"
             cells += [(run, gene, name, library, int(n), at(0)) for gene, n in enumerate(counts)]
 
-    odd = [(None, "s00", 7), (3, None, 7), (3, "s00", -2), (3, "s00", None), (0, "zero", 0), (999, "s01", 0)]
+    odd = [
+        (None, "s00", 7),
+        (3, None, 7),
+        (3, "s00", -2),
+        (3, "s00", None),
+        (0, "zero", 0),
+        (999, "s01", 0),
+    ]
     cells += [("run0", gene, name, None, n, at(1)) for gene, name, n in odd] + cells[:50]
     cells += [("unlisted", gene, "x", "x", 5, at(0)) for gene in range(GENES)]
-    samples += [("run0", "s00", None, "nan", None, None), ("run0", None, "f", "type0", "", "type0.")]
+    samples += [
+        ("run0", "s00", None, "nan", None, None),
+        ("run0", None, "f", "type0", "", "type0."),
+    ]
     return Star(
         table(spark, "dim_run", runs),
         table(spark, "dim_gene", []),
@@ -58,7 +70,8 @@ def counts(study) -> pd.Series:
 def points(counts) -> pd.DataFrame:
     """The profiles by brute force."""
     wide = counts.unstack("gene_id")
-    wide = wide[sorted(wide.count().sort_values(ascending=False, kind="stable").index[:40])].fillna(0)
+    widely_measured = wide.count().sort_values(ascending=False, kind="stable").index[:40]
+    wide = wide[sorted(widely_measured)].fillna(0)
     return np.log2(1 + 1e6 * wide.div(wide.sum(axis=1), axis=0)).dropna()
 
 
@@ -76,12 +89,16 @@ def test_principal_components_equal_the_svd(profiled, points):
     _, sizes, axes = np.linalg.svd(centred, full_matrices=False)
     found = _by_sample(profiles.principal_components(profiled))
     for name, size, axis in zip(("pc1", "pc2"), sizes, axes):
-        np.testing.assert_allclose(found[name], centred @ axis * np.sign(max(axis, key=abs)), atol=1e-8)
+        np.testing.assert_allclose(
+            found[name], centred @ axis * np.sign(max(axis, key=abs)), atol=1e-8
+        )
         np.testing.assert_allclose(found[f"{name}_share"], size**2 / (sizes**2).sum())
 
 
 def test_equal_profiles_have_no_axes_and_one_cluster(spark):
-    cells = [("r", gene, f"s{depth}", depth * (gene + 1)) for gene in range(3) for depth in (1, 3, 7)]
+    cells = [
+        ("r", gene, f"s{depth}", depth * (gene + 1)) for gene in range(3) for depth in (1, 3, 7)
+    ]
     equal = profiles.sample_profiles(facts(spark, cells))
     assert {row[2:] for row in rows_of(profiles.principal_components(equal))} == {(None,) * 4}
     assert [row[2:] for row in rows_of(cluster_profiles(equal))] == [(0, pytest.approx(0))] * 3
@@ -138,13 +155,17 @@ def test_similar_samples_beside_a_dominant_run_and_many_copies(spark):
 
 
 def test_cell_types_are_learned_from_other_datasets_only(spark, study, profiled):
-    relabelled = study.samples.selectExpr(*SAMPLE, "if(run_id = 'run5', 'secret', cell_type) AS cell_type")
+    relabelled = study.samples.selectExpr(
+        *SAMPLE, "if(run_id = 'run5', 'secret', cell_type) AS cell_type"
+    )
     found = _by_sample(profiles.predict_cell_types(profiled, relabelled, study.runs))
     truth = [f"type{int(sample[1:]) % 3}" for _, sample in found.index]
     assert len(found) == 144 and (found.predicted_cell_type == truth).mean() > 0.95
     assert "secret" not in set(found.loc["run5"].predicted_cell_type)
 
-    alone = profiles.predict_cell_types(profiled, study.samples, study.runs.where("run_id = 'run0'"))
+    alone = profiles.predict_cell_types(
+        profiled, study.samples, study.runs.where("run_id = 'run0'")
+    )
     assert rows_of(alone, "predicted_cell_type") == [(None,)] * 24
 
 
@@ -160,7 +181,9 @@ def test_imputation_beats_gene_means_and_never_sees_hidden_values(spark, study,
 
     means = cells[~is_hidden].groupby(["run_id", "gene_id"]).actual.mean().rename("plain")
     judged = hidden.join(means).dropna()
-    error, plain_error = (np.linalg.norm(judged[name] - judged.actual) for name in ("estimate", "plain"))
+    error, plain_error = (
+        np.linalg.norm(judged[name] - judged.actual) for name in ("estimate", "plain")
+    )
     assert error < 0.85 * plain_error
 
     altered = [(*key, 10**6 if hide else n) for (key, n), hide in zip(counts.items(), is_hidden)]
@@ -180,7 +203,9 @@ def test_count_models_recover_the_simulated_effects(study, monkeypatch):
     assert fits.dispersion.median() == pytest.approx(TRUE_DISPERSION, rel=0.25)
 
     status = fits[fits.factor == "status"]
-    changed, null = (status[(status.gene_id >= GENES - CHANGED_GENES) == side] for side in (True, False))
+    changed, null = (
+        status[(status.gene_id >= GENES - CHANGED_GENES) == side] for side in (True, False)
+    )
     assert changed.log2_fold_change.abs().mean() == pytest.approx(TRUE_LOG2_CHANGE, abs=0.1)
     assert (changed.q_value < 0.05).all()
     assert 0.02 < (null.p_value < 0.05).mean() < 0.09
@@ -190,29 +215,49 @@ def test_count_models_recover_the_simulated_effects(study, monkeypatch):
 def test_count_models_leave_out_what_cannot_be_tested(study):
     confounded = study.samples.where(
         "run_id = 'run1' AND group_name IN ('type0.control', 'type1.treated', 'type2.control') "
-        "OR run_id = 'run2' AND sample_id < 's06' OR run_id = 'run3' AND group_name = 'type0.control'"
+        "OR run_id = 'run2' AND sample_id < 's06' "
+        "OR run_id = 'run3' AND group_name = 'type0.control'"
     )
     fits = count_model.fit_count_models(study.facts, confounded)
     assert rows_of(fits.select("run_id", "level").distinct()) == [("run1", "type2")]
 
 
+def test_count_models_do_not_depend_on_how_genes_are_dealt_to_tasks(study, monkeypatch):
+    def fit() -> pd.DataFrame:
+        one_run = study.facts.where("run_id = 'run0'")
+        fits = count_model.fit_count_models(one_run, study.samples)
+        return fits.toPandas().sort_values(["level", "gene_id"], ignore_index=True)
+
+    together = fit()
+    monkeypatch.setattr(count_model, "SUMS_PER_TASK", 1)
+    apart = fit()
+    pd.testing.assert_frame_equal(apart, together, atol=1e-5)
+
+
 def test_batch_effects_equal_a_ridge_fit_and_spare_the_biology(study):
     # Two runs lack a cell type, which centring each run would mistake for a batch effect.
-    uneven = study.facts.where("run_id > 'run1' OR sample_id NOT RLIKE 's(00|03|06|09|12|15|18|21)'")
+    uneven = study.facts.where(
+        "run_id > 'run1' OR sample_id NOT RLIKE 's(00|03|06|09|12|15|18|21)'"
+    )
     result = remove_batch_effects(study.runs, study.samples, uneven).toPandas()
     assert set(result.run_id) == {f"run{n}" for n in range(6)} and result.notna().all(axis=None)
 
     gene = result[result.gene_id == 5]
-    factors = [pd.get_dummies(f) for f in (gene.group_name, gene.run_id, gene.run_id + gene.flowcell)]
+    factors = [
+        pd.get_dummies(f) for f in (gene.group_name, gene.run_id, gene.run_id + gene.flowcell)
+    ]
     design = np.hstack(factors).astype(float)
     penalty = np.repeat([0, 0.1, 2.0], [factor.shape[1] for factor in factors])
     fit = np.linalg.solve(design.T @ design + np.diag(penalty), design.T @ gene.log_cpm)
-    np.testing.assert_allclose(gene.corrected_log_cpm, gene.log_cpm - design @ (fit * (penalty > 0)))
+    np.testing.assert_allclose(
+        gene.corrected_log_cpm, gene.log_cpm - design @ (fit * (penalty > 0))
+    )
 
     def spread(values: str, between: str, within: str) -> float:
         means = result.groupby(["gene_id", within, between])[values].mean()
         return means.groupby(["gene_id", within]).var().mean()
 
-    assert spread("corrected_log_cpm", "run_id", "group_name") < 0.15 * spread("log_cpm", "run_id", "group_name")
+    batches = spread("log_cpm", "run_id", "group_name")
+    assert spread("corrected_log_cpm", "run_id", "group_name") < 0.15 * batches
     biology = spread("log_cpm", "group_name", "run_id")
     assert spread("corrected_log_cpm", "group_name", "run_id") == pytest.approx(biology, rel=0.01)

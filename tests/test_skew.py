@@ -38,7 +38,9 @@ def test_positions_and_medians_of_groups_that_span_tasks(spark, configure):
     groups = {key: [draw.randrange(40) for _ in range(size)] for key, size in sizes.items()}
     rows = table(spark, "key string, n long", [(k, n) for k, ns in groups.items() for n in ns])
 
-    numbered = [(k, n, i + 1, len(ns)) for k, ns in groups.items() for i, n in enumerate(sorted(ns))]
+    numbered = [
+        (k, n, i + 1, len(ns)) for k, ns in groups.items() for i, n in enumerate(sorted(ns))
+    ]
     assert sorted(rows_of(skew.with_position(rows, ["key"], ["n"]))) == numbered
     medians = dict(rows_of(skew.exact_median(rows, ["key"], "n", "median")))
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
@@ -51,7 +53,9 @@ def test_spark_splits_a_hot_key_even_between_two_aggregates(spark, configure, ca
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     configure(NO_BROADCAST | MANY_TASKS | small)
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, id % 500, 0) AS key", "id")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id % 500, 0) AS key", "id"
+    )
     joined = skew.splittable_join(rows, rows.groupBy("key").agg(F.avg("id").alias("mean")), ["key"])
     assert "skew=true" in _plan(capsys, joined.groupBy("key").agg(F.expr("max(id - mean)")))
 
@@ -68,7 +72,9 @@ def test_a_long_matrix_meets_its_header_in_many_tasks(spark, configure):
     assert _largest_share(Matrices.of(lines(spark, {"hot": "1\t2\t3\n" * 20_000})).rows()) < 0.2
 
 
-@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (100, "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_if_measured_small(spark, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     picked = skew.Lookup(spark.range(0, 100, 2), ["id"]).pick(spark.range(10))
@@ -79,7 +85,9 @@ def test_repeats_of_a_crowded_sample_are_settled_before_it_is_gathered(spark, mo
     monkeypatch.setattr(vectors, "FACTS_PER_BLOCK", 100)
     crowded = [("hot", n % 2, "a", n) for n in range(500)]
     others = [("cold", 2, "a", 1), ("cold", 1, "a", 7), ("cold", 1, "a", 3), ("cold", 3, "a", -1)]
-    gathered = vectors.sample_vectors(facts(spark, crowded + others)).select("run_id", "genes", "reads")
+    gathered = vectors.sample_vectors(facts(spark, crowded + others)).select(
+        "run_id", "genes", "reads"
+    )
     assert rows_of(gathered) == [("cold", [1, 2], [7, 1]), ("hot", [0, 1], [498, 499])]
     assert "functions=[partial_max(expression_value" in _plan(capsys, gathered)
 
@@ -87,7 +95,9 @@ def test_repeats_of_a_crowded_sample_are_settled_before_it_is_gathered(spark, mo
 @pytest.mark.parametrize("edges_per_task", [3, 10_000])
 def test_components_of_a_long_chain_and_a_star(spark, edges_per_task):
     chain, star = [(n, n + 1) for n in range(400)], [(1000, 1001 + n) for n in range(300)]
-    edges = table(spark, "a long, b long", chain + star + [(2000, 2001), (2001, 2000), (7, 7), (9, None)])
+    edges = table(
+        spark, "a long, b long", chain + star + [(2000, 2001), (2001, 2000), (7, 7), (9, None)]
+    )
     found = connected_components(edges, edges_per_task).groupBy("component")
     sizes = found.agg(F.min("node"), F.count("*")).drop("component")
     assert rows_of(sizes) == [(0, 401), (1000, 301), (2000, 2)]

@@ -19,7 +19,9 @@ def stored(spark, out) -> TableSet:
     tables = TableSet(spark, out, LAYOUT)
     for runs, rows in (("abc", [("a", 1), ("b", 1), ("c", 1)]), ("ab", [("a", 2)])):
         written = table(spark, ROWS, rows)
-        tables.publish(runs=table(spark, "run_id string", list(zip(runs))), rows=written, log=written)
+        tables.publish(
+            runs=table(spark, "run_id string", list(zip(runs))), rows=written, log=written
+        )
     return tables
 
 

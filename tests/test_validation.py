@@ -17,7 +17,7 @@ from tests.builders import MATRIX, SHEET, by_key, lines, manifest, raw_layer, ro
 CASES = {
     "clean": (MATRIX, SHEET, None, None),
     "whole spellings": (MATRIX.replace("5\t6", '4.0\t"1e3"'), SHEET, None, None),
-    "windows": ("﻿" + MATRIX.replace("\n", "\r\n\r\n"), SHEET, None, None),
+    "windows": ("\ufeff" + MATRIX.replace("\n", "\r\n\r\n"), SHEET, None, None),
     "half a base": (MATRIX.replace("900", "0.5"), SHEET, None, None),
     "blank label": (MATRIX, SHEET.replace("fasted", " "), None, None),
     "long row": (MATRIX.replace("\t9\n", "\t9\t\n"), SHEET, 0, None),
@@ -34,7 +34,7 @@ CASES = {
     "zero length": (MATRIX.replace("700", "0"), SHEET, 8, None),
     "no libraries": ("EntrezGeneID\tLength\n1\t1\n", SHEET, 9, None),
     "same library": (MATRIX.replace("B-2_fc", "A.1_again"), SHEET, 10, None),
-    "same name": (MATRIX, SHEET.replace("B.2", "A.1 "), 11, None),
+    "same name": (MATRIX, SHEET.replace("B.2", "A.1\u00a0"), 11, None),
     "other name": (MATRIX, SHEET.replace("B.2", "b.2"), 12, None),
     "short row": (MATRIX.replace("\t9\n", "\n"), SHEET, 13, "B-2_fc"),
     "minus infinity": (MATRIX.replace("\t8", "\t-inf"), SHEET, 14, "A-1_fc"),
@@ -75,7 +75,7 @@ def test_a_null_fraction_equal_to_the_limit_passes(spark):
 
 def test_another_dialect(spark):
     dialect = Dialect(gene_column="Gene", status_column="Arm", missing_label=None)
-    sheet = SHEET.replace("Status", "Arm").replace("fasted", "").replace("Glial", " ΟΔΟΣ ")
+    sheet = SHEET.replace("Status", "Arm").replace("fasted", "").replace("Glial", "\u2003ΟΔΟΣ ")
     files = _files(spark, {"r": (MATRIX.replace("EntrezGeneID", "Gene"), sheet)}, dialect)
     assert validate_runs(*files, null_limit=0.5).first().status == "PASS"
     samples = rows_of(reshape.sample_dimension(files[1]), "sample_id", "group_name")
@@ -89,7 +89,9 @@ def test_a_matrix_wider_than_any_table(spark):
     sheet = SHEET.partition("\n")[0] + "\n" + "".join(f"f\t{name}\ta\tb\n" for name in names)
     matrices, sheets = _files(spark, {"wide": (matrix, sheet)})
     assert validate_runs(matrices, sheets).first()[2:4] == (15, names[-1])
-    assert rows_of(reshape.expression_table(matrices).groupBy().sum("expression_value")) == [(60_000,)]
+    assert rows_of(
+        reshape.expression_table(matrices).groupBy().sum("expression_value")
+    ) == [(60_000,)]
 
 
 def test_quarantine_locates_every_fault_and_forgets_fixed_ones(spark, out):
@@ -123,7 +125,9 @@ def test_curating_again_replaces_only_that_run(spark, out):
         (12, "A.1", "A-1_fc", 8),
         (12, "B.2", "B-2_fc", 9007199254740993),
     ]
-    counts = rows_of(saved.read("summaries"), "run_id", "gene_rows", "sample_rows", "expression_rows")
+    counts = rows_of(
+        saved.read("summaries"), "run_id", "gene_rows", "sample_rows", "expression_rows"
+    )
     assert counts == [("a", 1, 2, 2), ("b", 2, 2, 4)]
     assert rows_of(saved.read("manifests")) == [("a", manifest()), ("b", manifest())]
     footers = [pq.read_metadata(path) for path in Path(out, "expression").rglob("*.parquet")]

@@ -63,7 +63,9 @@ def _keeping(run: dict, name: str, *places: int) -> dict:
 
 
 def _totals(spark, folder: str) -> list[tuple]:
-    return rows_of(run_contents(read_warehouse(spark, folder)), "run_id", "fact_rows", "total_count")
+    return rows_of(
+        run_contents(read_warehouse(spark, folder)), "run_id", "fact_rows", "total_count"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +150,9 @@ def test_the_current_run_does_not_depend_on_batch_order(spark, out, order):
 def test_the_gate_saves_every_result_before_it_fails(spark, faulty, out):
     with pytest.raises(StageFailed, match="8 did not pass"):
         raise_on_failure(gate(faulty, out))
-    saved = [json.loads(line) for p in Path(out).rglob("*.json") for line in p.read_text().splitlines()]
+    saved = [
+        json.loads(line) for p in Path(out).rglob("*.json") for line in p.read_text().splitlines()
+    ]
     assert len(saved) == 11
     assert all(len(result["checks"]) == 8 and list(result) == sorted(result) for result in saved)
 
@@ -182,7 +186,9 @@ def test_exported_runs_curate_back_to_the_same_tables(spark, small_tables, out):
 
 
 def test_the_catalog_ignores_batch_order_and_repeats(spark, out):
-    newer = star(spark, _keeping(_changed(run_rows("new", hour=5), "dim_gene", 2, 950), "dim_gene", 0))
+    newer = star(
+        spark, _keeping(_changed(run_rows("new", hour=5), "dim_gene", 2, 950), "dim_gene", 0)
+    )
     older = star(spark, run_rows("old"))
     for batch in (newer, older, older):
         records.merge_gene_catalog(batch.runs, batch.genes, out)

@@ -72,7 +72,8 @@ def test_runs_stop_at_their_first_failure_and_a_restart_redoes_only_what_changed
     ]
     lake = Lake(spark, out)
     first = by_key(lake.run(*deliveries(spark, *runs)))
-    assert {run: (row.outcome, str(row.reason).partition(":")[0]) for run, row in first.items()} == {
+    endings = {run: (row.outcome, str(row.reason).partition(":")[0]) for run, row in first.items()}
+    assert endings == {
         AWKWARD_ID: ("REPORTED", "None"),
         "checksum": ("INGEST_FAILED", "COUNTS_MISMATCH"),
         "encoding": ("VALIDATION_FAILED", "files_well_formed"),
