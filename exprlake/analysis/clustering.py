@@ -6,7 +6,7 @@ are tried on a small sample chosen by hash, and only the best is refined on all
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.analysis.profiles import squared_distance
@@ -21,9 +21,9 @@ _TOLERANCE = 1e-3
 _UNIT = 2.0**-48
 
 
-def hash_sample(profiles: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """A repeatable uniform sample of at most ``size`` rows."""
-    return profiles.orderBy(F.xxhash64(F.lit(seed), *SAMPLE), *SAMPLE).limit(size)
+def hash_order(seed: int = 0) -> list[Column | str]:
+    """A random but repeatable order of samples, whose first rows are a uniform sample."""
+    return [F.xxhash64(F.lit(seed), *SAMPLE), *SAMPLE]
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -31,13 +31,8 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = np.array_split(points, 1 + len(points) // 1024)
-    return np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
-
-
-def _fit(points: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ fit (Arthur and Vassilvitskii, 2007)."""
+def fit_centres(points: np.ndarray, clusters: int, seed: int) -> tuple[np.ndarray, float]:
+    """The centres and cost of one k-means++ fit (Arthur and Vassilvitskii, 2007)."""
     random = np.random.default_rng(seed)
     chosen, gaps = [], np.full(len(points), np.inf)
     while len(chosen) < clusters and gaps.any():
@@ -45,18 +40,26 @@ def _fit(points: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarra
         gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
     centres = np.array(chosen)
     for _ in range(_SEED_STEPS):
-        _, members, sizes = np.unique(
-            _nearest(points, centres), return_inverse=True, return_counts=True
-        )
+        nearest = squared_distances(points, centres).argmin(axis=1)
+        _, members, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
         centres = np.column_stack([np.bincount(members, values) / sizes for values in points.T])
-    return ((points - centres[members]) ** 2).sum(), centres
+    return centres, ((points - centres[members]) ** 2).sum()
+
+
+def _seed_centres(profiles: DataFrame, clusters: int, restarts: int) -> np.ndarray:
+    """The best of several fits to a bounded sample, each in a task of its own."""
 
+    def fit(sample: pa.Table) -> pa.Table:
+        seed = sample["seed"][0].as_py()
+        in_order = sample.sort_by([(name, "ascending") for name in SAMPLE])
+        centres, cost = fit_centres(as_matrix(in_order["profile"]), clusters, seed)
+        return pa.table({"cost": [cost], "seed": [seed], "centres": [centres.tolist()]})
 
-def seed_centres(profiles: DataFrame, clusters: int, samples: int, restarts: int) -> np.ndarray:
-    """At most ``clusters`` centres: the best of several fits to at most ``samples`` profiles."""
-    points = as_matrix(hash_sample(profiles, samples).select("profile").toArrow()["profile"])
-    fits = (_fit(points, clusters, seed) for seed in range(restarts))
-    return min(fits, key=lambda fit: fit[0])[1]
+    sample = profiles.orderBy(*hash_order()).limit(_SEED_SAMPLES)
+    attempts = sample.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(restarts))))
+    fits = attempts.repartition(restarts, "seed").groupBy("seed")
+    fits = fits.applyInArrow(fit, "cost double, seed long, centres array<array<double>>")
+    return np.array(fits.orderBy("cost", "seed").first().centres)
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -92,7 +95,7 @@ def cluster_profiles(
     """Each sample's ``cluster``, and its ``distance`` to the mean of that cluster's members."""
     if profiles.isEmpty():
         return profiles.selectExpr(*SAMPLE, "0 AS cluster", "0D AS distance")
-    centres = seed_centres(profiles, clusters, _SEED_SAMPLES, restarts)
+    centres = _seed_centres(profiles, clusters, restarts)
     for _ in range(max_steps):
         assigned = _assign(profiles, centres)
         centres, settled = _recentre(assigned, centres)

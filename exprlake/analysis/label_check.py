@@ -9,7 +9,7 @@ from exprlake.functions.arrays import dense, dense_log_cpm, flat
 from exprlake.operators.sample_labels import sample_groups
 from exprlake.operators.vectors import TIE_DECIMALS, cells, sequenced_vectors
 from exprlake.session import checkpoint
-from exprlake.skew import Side, tiles
+from exprlake.skew import Side, compare_in_tiles
 from exprlake.sources.tables import GENE, SAMPLE
 
 _DISTANCES = (
@@ -64,17 +64,19 @@ def check_labels(facts: DataFrame, samples: DataFrame, tile_cells: int = 500_000
         .selectExpr("run_id", "group_name", "all.gene_id AS genes", "all.sums", "all.members")
     )
     share = F.greatest(F.size("genes") / tile_cells, F.lit(1 / 2048))
-    paired = tiles(
+    distances = compare_in_tiles(
         "run_id",
         Side(vectors, ["sample_id"], share),
         Side(checkpoint(groups), ["group_name"], share),
+        _compare,
+        _DISTANCES,
     )
 
     def defined(distance: str) -> Column:
         return F.col(distance) < float("inf")
 
     nearest = F.struct("score", "nearest_group", "nearest_distance")
-    best = paired.applyInArrow(_compare, _DISTANCES).groupBy(*SAMPLE, "group_name").agg(
+    best = distances.groupBy(*SAMPLE, "group_name").agg(
         F.min(F.when(defined("own_distance"), F.col("own_distance"))).alias("own_distance"),
         F.min(F.when(defined("score"), nearest)).alias("nearest"),
     )

@@ -1,149 +1,148 @@
-"""The most similar samples in other runs, by an inverted-file search that tunes itself.
+"""The most similar samples in other runs, by beam search in a k-means tree.
 
-Samples are filed under their nearest k-means centre. Each sample then searches the lists nearest
-to it until it has seen a budget of candidates from other runs. The budget is measured: a small
-trial searches all lists, and shows how far one has to look to reach the wanted recall.
+Samples are split by k-means, level by level, until every node is small. A search descends the tree
+and keeps only its nearest nodes at each level. The width of that beam is measured, not guessed: it
+is doubled until a small trial, whose exact neighbours are known, reaches the wanted recall.
+
+The tree is a table like any other, so nothing is collected or broadcast (Muja and Lowe, 2014,
+describe the search on one machine).
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.analysis.clustering import hash_sample, seed_centres, squared_distances
-from exprlake.functions.arrays import as_matrix
-from exprlake.session import checkpoint
-from exprlake.skew import Side, tiles, top_rows
+from exprlake.analysis.clustering import fit_centres, hash_order, squared_distances
+from exprlake.functions.arrays import as_lists, as_matrix
+from exprlake.session import checkpoint, write_through
+from exprlake.skew import Side, compare_in_tiles, top_rows
 from exprlake.sources.tables import SAMPLE
 
-# The centres are all that is broadcast: at most this many profiles.
-MAX_LISTS = 16_384
-_SAMPLES_PER_CENTRE = 8
+_ROOT = ""
+_TRAINING_SAMPLES = 1000
 _TRIAL_SAMPLES = 512
+_NODES_PER_TILE = 6
 _ROWS_AT_ONCE = 256
 
-_MATCHES = (
-    "run_id string, sample_id string, other_run_id string, other_sample_id string, "
-    "distance double, seen long"
-)
-
-
-class _Lists(NamedTuple):
-    """Per list: its centre and size, and the hash and size of the run that fills most of it."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    main_runs: np.ndarray
-    main_sizes: np.ndarray
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE)
-
-
-def _candidates(profiles: DataFrame, limit: int) -> DataFrame:
-    """Of equal profiles, enough that ``limit`` remain outside any one run. The rest only tie."""
-    per_run = top_rows(profiles, ["profile", "run_id"], ["sample_id"], limit)
-    return top_rows(per_run, ["profile"], SAMPLE, 2 * limit).drop("rank")
-
-
-def _build_index(candidates: DataFrame, list_size: int) -> tuple[DataFrame, _Lists]:
-    count = min(math.ceil(candidates.count() / list_size), MAX_LISTS)
-    centres = seed_centres(candidates, count, max(_SAMPLES_PER_CENTRE * count, 4096), restarts=1)
-    shared = candidates.sparkSession.sparkContext.broadcast(centres)
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
-            gaps = squared_distances(as_matrix(rows["profile"]), shared.value)
-            yield rows.append_column("list", pa.array(gaps.argmin(axis=1)))
-
-    filed = checkpoint(candidates.mapInArrow(file, f"{candidates.schema.toDDL()}, list long"))
-    per_list = filed.groupBy("list", "run_hash").count().groupBy("list").agg(
-        F.sum("count"), F.max(F.struct("count", "run_hash"))["run_hash"], F.max("count")
-    )
-    facts = np.zeros((3, len(centres)), np.int64)
-    for number, *values in per_list.collect():
-        facts[:, number] = values
-    return filed, _Lists(centres, *facts)
-
-
-def _probes(queries: DataFrame, shared: Broadcast, budget: float) -> DataFrame:
-    """One row per query and list to search, with the candidates ``seen`` in nearer lists."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, sizes, main_runs, main_sizes = shared.value
-        for rows in _slices(batches):
-            order = squared_distances(as_matrix(rows["profile"]), centres).argsort(axis=1)
-            own = np.asarray(rows["run_hash"])[:, None] == main_runs[order]
-            offered = sizes[order] - own * main_sizes[order]
-            seen = offered.cumsum(axis=1) - offered
-            chosen = np.nonzero((offered > 0) & (seen < budget))
-            probes = rows.take(chosen[0]).append_column("list", pa.array(order[chosen]))
-            yield probes.append_column("seen", pa.array(seen[chosen]))
+_MATCHES = "run_id string, sample_id string, target_run string, target string, distance double"
 
-    return queries.mapInArrow(choose, f"{queries.schema.toDDL()}, list long, seen long")
 
+def _nearest(queries: DataFrame, targets: DataFrame, limit: int, tile: int) -> DataFrame:
+    """For each query, its nearest targets in the nodes it has reached, outside its own run.
 
-def _search(probes: DataFrame, filed: DataFrame, limit: int, tile: int) -> DataFrame:
-    """The best matches in the probed lists. Crowded lists are cut into tiles on both sides."""
+    Both sides have a ``node`` and a ``profile``. A target is a sample or a child node, named in
+    ``target``; its ``target_run`` is null if it is open to all runs.
+    """
 
-    def match(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        points, others = as_matrix(queries["profile"]), as_matrix(candidates["profile"])
-        runs, other_runs = np.asarray(queries["run_hash"]), np.asarray(candidates["run_hash"])
+    def match(queries: pa.Table, targets: pa.Table) -> pa.Table:
+        points, others = as_matrix(queries["profile"]), as_matrix(targets["profile"])
+        runs = pc.unique(queries["run_id"])
+        own = np.asarray(pc.index_in(queries["run_id"], runs))
+        closed_to = np.asarray(pc.index_in(targets["target_run"], runs))
         found = []
-        for start in range(0, len(points), _ROWS_AT_ONCE):
-            part = slice(start, start + _ROWS_AT_ONCE)
-            gaps = squared_distances(points[part], others)
-            gaps[runs[part, None] == other_runs] = np.inf
+        for some in np.array_split(np.arange(len(points)), math.ceil(len(points) / _ROWS_AT_ONCE)):
+            gaps = squared_distances(points[some], others)
+            gaps[own[some, None] == closed_to] = np.inf
             best = gaps.argpartition(min(limit, len(others)) - 1, axis=1)[:, :limit]
             allowed = np.nonzero(np.isfinite(np.take_along_axis(gaps, best, axis=1)))
-            found.append([start + allowed[0], best[allowed]])
+            found.append([some[allowed[0]], best[allowed]])
         rows, columns = np.hstack(found)
         return pa.table(
             {
                 **{name: queries[name].take(rows) for name in SAMPLE},
-                **{f"other_{name}": candidates[name].take(columns) for name in SAMPLE},
+                **{name: targets[name].take(columns) for name in ("target_run", "target")},
                 "distance": np.linalg.norm(points[rows] - others[columns], axis=1),
-                "seen": queries["seen"].take(rows),
             }
         )
 
     share = F.lit(1 / tile)
-    paired = tiles("list", Side(checkpoint(probes), SAMPLE, share), Side(filed, SAMPLE, share))
-    order = ["distance", "seen", "other_run_id", "other_sample_id"]
-    return top_rows(paired.applyInArrow(match, _MATCHES), SAMPLE, order, limit)
+    sides = Side(queries, SAMPLE, share), Side(targets, ["target_run", "target"], share)
+    matches = compare_in_tiles("node", *sides, match, _MATCHES)
+    return top_rows(matches, SAMPLE, ["distance", "target_run", "target"], limit)
+
+
+def _descend(
+    queries: DataFrame, profiles: DataFrame, children: DataFrame, beam: int, tile: int
+) -> DataFrame:
+    """Move each query from its nodes to the ``beam`` nearest of their children."""
+    reached = _nearest(queries, children, beam, tile).selectExpr(*SAMPLE, "target AS node")
+    return write_through(reached).join(profiles.hint("merge"), list(SAMPLE))
+
+
+def _split(filed: DataFrame, sizes: DataFrame, tile: int, branches: int) -> DataFrame:
+    """The centres of each node's children, fitted to a sample of its members."""
+
+    def fit(members: pa.Table) -> pa.Table:
+        node, size = members["node"][0].as_py(), members["count"][0].as_py()
+        wanted = min(math.ceil(size * _NODES_PER_TILE / tile), branches) if size > tile else 1
+        centres, _ = fit_centres(as_matrix(members.sort_by("rank")["profile"]), wanted, seed=0)
+        names = [f"{node}/{number}" for number in range(len(centres))]
+        return pa.table(
+            {"node": [node] * len(names), "target": names, "profile": as_lists(centres)}
+        )
+
+    training = top_rows(filed, ["node"], hash_order(), _TRAINING_SAMPLES).join(sizes, "node")
+    children = training.groupBy("node").applyInArrow(
+        fit, "node string, target string, profile array<double>"
+    )
+    return write_through(children.withColumn("target_run", F.lit(None).cast("string")))
+
+
+def _build_tree(
+    profiles: DataFrame, limit: int, tile: int, branches: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """The child nodes of each level, and the candidate samples under their last ``node``."""
+    # Of equal profiles, enough that ``limit`` remain outside any one run. The rest would only tie.
+    per_run = top_rows(profiles, ["profile", "run_id"], ["sample_id"], limit)
+    candidates = top_rows(per_run, ["profile"], SAMPLE, 2 * limit).drop("rank")
+    filed, levels = checkpoint(candidates.withColumn("node", F.lit(_ROOT))), []
+
+    largest = math.inf
+    while True:
+        sizes, before = filed.groupBy("node").count(), largest
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        if not tile < largest < before:
+            break
+        children = _split(filed, sizes, tile, branches)
+        filed = checkpoint(_descend(filed, profiles, children, 1, tile))
+        # A node that holds one run alone is closed to that run, so every node searched has a match.
+        runs = filed.groupBy(F.col("node").alias("target")).agg(
+            F.expr("if(min(run_id) = max(run_id), min(run_id), NULL) AS target_run")
+        )
+        levels.append(checkpoint(children.drop("target_run").join(runs, "target")))
+    return levels, filed.withColumnsRenamed({"run_id": "target_run", "sample_id": "target"})
 
 
 def similar_samples(
-    profiles: DataFrame,
-    limit: int = 5,
-    recall: float = 0.97,
-    list_size: int = 512,
-    tile: int = 8192,
+    profiles: DataFrame, limit: int = 5, recall: float = 0.96, tile: int = 4096, branches: int = 64
 ) -> DataFrame:
     """For each sample, ``limit`` near samples of other runs, with their true distances.
 
-    About the share ``recall`` of the rows are exact nearest neighbours. A sample gets fewer rows
-    only if the other runs hold fewer samples.
+    At least about the share ``recall`` of the rows are exact nearest neighbours. A sample gets
+    fewer rows only if the other runs hold fewer samples.
     """
-    spark = profiles.sparkSession
-    if profiles.isEmpty():
-        matches = spark.createDataFrame([], f"{_MATCHES}, rank int")
-    else:
-        profiles = profiles.withColumn("run_hash", F.xxhash64("run_id"))
-        filed, lists = _build_index(checkpoint(_candidates(profiles, limit)), list_size)
-        shared = spark.sparkContext.broadcast(tuple(lists))
-
-        trial = _probes(hash_sample(profiles, _TRIAL_SAMPLES, seed=1), shared, math.inf)
-        needed = _search(trial, filed, limit, tile).agg(F.percentile("seen", recall)).first()[0]
-        # At least half of the candidates that a list is counted for lie in other runs.
-        budget = max((needed or 0) + 1, 2 * limit)
-        matches = _search(_probes(profiles, shared, budget), filed, limit, tile)
-    return matches.select(*SAMPLE, "rank", "other_run_id", "other_sample_id", "distance")
+    tile = max(tile, 2 * limit)
+    levels, leaves = _build_tree(profiles, limit, tile, branches)
+
+    def search(samples: DataFrame, beam: int) -> DataFrame:
+        queries = samples.withColumn("node", F.lit(_ROOT))
+        for children in levels:
+            queries = _descend(queries, samples, children, beam, tile)
+        return _nearest(queries, leaves, limit, tile)
+
+    beam = limit
+    if levels:
+        trial = checkpoint(profiles.orderBy(*hash_order(seed=1)).limit(_TRIAL_SAMPLES))
+        at_root = (side.withColumn("node", F.lit(_ROOT)) for side in (trial, leaves))
+        exact = _nearest(*at_root, limit, tile)
+        radius = checkpoint(exact.groupBy(*SAMPLE).agg(F.max("distance").alias("radius")))
+        found = F.expr("coalesce(avg(int(distance <= radius + 1e-5)), 1)")
+        while search(trial, beam).join(radius, list(SAMPLE)).agg(found).first()[0] < recall:
+            beam *= 2
+    return search(profiles, beam).selectExpr(
+        *SAMPLE, "rank", "target_run AS other_run_id", "target AS other_sample_id", "distance"
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.labels import any_null
 from exprlake.functions.numbers import array_sum
+from exprlake.session import checkpoint
 from exprlake.skew import Lookup, add_up, splittable_join
 from exprlake.sources.tables import CELL, RUN, SAMPLE
 
@@ -35,44 +36,43 @@ def usable_facts(facts: DataFrame) -> DataFrame:
     return facts.where(usable).select(*CELL, "expression_value")
 
 
-def _large_runs(usable: DataFrame) -> Lookup:
-    """The runs that need several ``blocks``, and whether a single sample is too ``crowded``."""
-    samples = usable.groupBy(*SAMPLE).count()
-    runs = samples.groupBy("run_id").agg(
-        F.ceil(F.sum(F.col("count") + _SAMPLE_COST) / FACTS_PER_BLOCK).alias("blocks"),
-        (F.max("count") > FACTS_PER_BLOCK).alias("crowded"),
-    )
-    return Lookup(runs.where("blocks > 1"), RUN)
-
-
-def sample_vectors(facts: DataFrame) -> DataFrame:
-    """Each sample's ascending ``genes``, their ``reads``, the ``total``, and ``has_reads``.
-
-    Facts are counted first. Where a sample has too many to gather, repeats are settled by key
-    beforehand. The samples of a large run are dealt into blocks of bounded size: see ``block``.
-    """
-    usable = usable_facts(facts)
-    large = _large_runs(usable)
-    if not (large.is_empty or large.table.where("crowded").isEmpty()):
-        crowded = Lookup.of_keys(large.table.where("crowded"))
-        largest = F.max("expression_value").alias("expression_value")
-        settled = crowded.pick(usable, "gene_id").groupBy(*CELL).agg(largest)
-        usable = crowded.join(usable, "left_anti", ["gene_id"]).unionByName(settled)
-
+def _gather(usable: DataFrame) -> DataFrame:
     # Both lists receive the same rows in the same order, and are cheaper than one of structs.
     pairs = F.arrays_zip(
         F.collect_list("gene_id").alias("gene"), F.collect_list("expression_value").alias("reads")
     )
     last_of_each_gene = F.expr("filter(facts, (f, i) -> NOT f.gene <=> get(facts, i + 1).gene)")
-    vectors = (
+    return (
         usable.groupBy(*SAMPLE)
         .agg(F.sort_array(pairs).alias("facts"), (F.max("expression_value") > 0).alias("has_reads"))
         .withColumn("cells", last_of_each_gene)
         .selectExpr(*SAMPLE, "has_reads", "cells.gene AS genes", "cells.reads AS reads")
         .withColumn("total", array_sum("reads"))
     )
+
+
+def sample_vectors(facts: DataFrame) -> DataFrame:
+    """Each sample's ascending ``genes``, their ``reads``, the ``total``, and ``has_reads``.
+
+    Facts are counted first. Where a sample has too many to gather, its repeats are settled by key
+    beforehand. A large run's samples are dealt into blocks of bounded size, numbered in ``block``.
+    """
+    usable, too_many = usable_facts(facts), F.col("count") > FACTS_PER_BLOCK
+    large = Lookup(facts.groupBy("run_id").count().where(too_many), RUN)
+    if large.is_empty:
+        return _gather(usable).withColumn("block", F.lit(0))
+
+    samples = facts.where(large.scan_filter()).groupBy(*SAMPLE).count()
+    samples = checkpoint(large.pick(samples, "sample_id"))
+    crowded = Lookup(samples.where(too_many), SAMPLE)
+    largest = F.max("expression_value").alias("expression_value")
+    settled = crowded.pick(usable).groupBy(*CELL).agg(largest)
+    vectors = _gather(crowded.join(usable, "left_anti").unionByName(settled))
+
+    needed = F.ceil(F.sum(F.col("count") + _SAMPLE_COST) / FACTS_PER_BLOCK).alias("blocks")
+    blocks = Lookup(samples.groupBy("run_id").agg(needed), RUN)
     block = F.pmod(F.xxhash64("sample_id"), F.coalesce("blocks", F.lit(1)))
-    return large.join(vectors, "left", ["sample_id"]).withColumn("block", block).drop("blocks")
+    return blocks.join(vectors, "left", ["sample_id"]).withColumn("block", block).drop("blocks")
 
 
 def by_block(vectors: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
-"""The durable record of which runs have finished which stage, and from which inputs."""
+"""The durable record of which runs have finished a stage, and from which inputs."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +19,23 @@ def fingerprint(*values: Column | str) -> Column:
     return F.sha2(F.to_json(F.array(*values)), 256)
 
 
-@dataclass(frozen=True)
-class Progress:
-    """The record kept under ``folder``."""
-
-    folder: str
-
-    def run_stage(
-        self, stage: str, runs: DataFrame, inputs: Column, work: Callable[[Lookup], DataFrame]
-    ) -> DataFrame:
-        """Call ``work`` with the runs that have not finished a stage with these ``inputs``.
-
-        ``work`` returns a ``status`` and ``reason`` per run and must be safe to repeat. The
-        result is all of ``runs``, each with its new or recorded status and reason.
-        """
-        record = TableSet(runs.sparkSession, f"{self.folder}/{stage}", PROGRESS)
-        runs = runs.drop("status", "reason").withColumn("inputs", inputs)
-        key = ["run_id", "inputs"]
-        finished = record.read("runs").where(F.isnotnull("status"))
-        pending = Lookup(runs.join(finished, key, "left_anti"), RUN)
-        if not pending.is_empty:
-            if record.commits():
-                # Output is about to be replaced, so what was recorded about it no longer holds.
-                record.publish(runs=pending.table.selectExpr(*key, "NULL status", "NULL reason"))
-            reason = F.when(~passed(), F.col("reason")).alias("reason")
-            statuses = work(pending).select("run_id", "status", reason)
-            record.publish(runs=pending.table.join(statuses, "run_id"))
-        return write_through(runs.join(record.read("runs"), key).drop("inputs"))
+def run_pending(
+    folder: str, runs: DataFrame, inputs: Column, work: Callable[[Lookup], DataFrame]
+) -> DataFrame:
+    """Call ``work`` with the runs that the record does not show as finished with these ``inputs``.
+
+    ``work`` returns a ``status`` and ``reason`` per run and must be safe to repeat. The result is
+    all of ``runs``, each with its new or recorded status and reason.
+    """
+    record, key = TableSet(runs.sparkSession, folder, PROGRESS), ["run_id", "inputs"]
+    runs = runs.drop("status", "reason").withColumn("inputs", inputs)
+    finished = record.read("runs").where(F.isnotnull("status"))
+    pending = Lookup(runs.join(finished, key, "left_anti"), RUN)
+    if not pending.is_empty:
+        if record.commits():
+            # Output is about to be replaced, so what was recorded about it no longer holds.
+            record.publish(runs=pending.table.selectExpr(*key, "NULL AS status", "NULL AS reason"))
+        reason = F.when(~passed(), F.col("reason")).alias("reason")
+        statuses = work(pending).select("run_id", "status", reason)
+        record.publish(runs=pending.table.join(statuses, "run_id"))
+    return write_through(runs.join(record.read("runs"), key).drop("inputs"))

@@ -4,74 +4,47 @@ All runs move through a stage together. A run that fails drops out and holds up
 the job again redoes only the stages whose inputs or settings have changed, or that never finished.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.functions.labels import names_where, passed
+from exprlake.functions.labels import passed
 from exprlake.functions.numbers import or_zero
-from exprlake.operators.constraints import VIOLATIONS
-from exprlake.operators.provenance import SOURCE_FINGERPRINT, changed_sources, raw_signatures
+from exprlake.operators.provenance import changed_sources, raw_signatures
 from exprlake.operators.summaries import run_contents, sample_group_counts
-from exprlake.plans.curate import read_curated, write_curated
-from exprlake.plans.gate import gate, read_quality_results
-from exprlake.plans.ingest import publish_raw, verify
-from exprlake.plans.load import load, read_warehouse
-from exprlake.plans.progress import Progress, fingerprint
-from exprlake.plans.publish import write_reports
-from exprlake.plans.validate import Settings, read_headers, validate
+from exprlake.plans.ingest import verify
+from exprlake.plans.stages import RawReader, Stages
 from exprlake.session import checkpoint
 from exprlake.skew import Lookup, stacked
 from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import Star
-from exprlake.sources.tsv import Matrices, Sheets
 
 
-def _all_pass(runs: Lookup) -> DataFrame:
-    return runs.table.withColumns({"status": F.lit("PASS"), "reason": F.lit(None)})
+def _is_loaded() -> Column:
+    return F.col("outcome").isin("QUALITY_FAILED", "REPORTED")
 
 
-def _own_work() -> Column:
+def _not_loaded_by_another() -> Column:
     """A request that matches its own run may have stopped after the load, so it is carried on."""
     return F.isnull("matched_run_id") | (F.col("matched_run_id") == F.col("run_id"))
 
 
-@dataclass(frozen=True)
-class Lake:
-    """An output folder with a subfolder per stage, and the jobs that fill it.
-
-    ``before_publish`` is called when a load has written its rows but not yet made them visible.
-    """
-
-    spark: SparkSession
-    folder: str
-    settings: Settings = Settings()
-    before_publish: Callable[[], None] | None = None
-
-    def warehouse(self, runs: Lookup | None = None) -> Star:
-        """All runs loaded so far, or just the listed ones."""
-        return read_warehouse(self.spark, f"{self.folder}/warehouse", runs)
-
-    def quality_results(self) -> DataFrame:
-        """The latest quality result of each loaded run."""
-        return read_quality_results(self.spark, f"{self.folder}/quality")
+class Lake(Stages):
+    """An output folder, and the jobs that fill it."""
 
     def run(self, requests: DataFrame, files: DataFrame, skip_loaded: bool = False) -> DataFrame:
         """Take requests from their source files to their reports.
 
         Returns each request's ``outcome``, the ``reason`` if it failed, and the size of its tables
-        if it was loaded. ``skip_loaded`` leaves out requests whose content some run has already
-        taken through the gate.
+        if it was loaded. ``skip_loaded`` leaves out requests whose content another run has loaded
+        and which passes the gate.
         """
         deliveries = verify(requests, files)
         if skip_loaded:
             plan = changed_sources(deliveries, self.warehouse())
-            deliveries = checkpoint(plan.where(_own_work()))
+            deliveries = checkpoint(plan.where(_not_loaded_by_another()))
         outcomes = self._process(deliveries, files)
 
-        star = self.warehouse(Lookup.of_keys(outcomes.where("is_loaded")))
+        star = self.warehouse(Lookup.of_keys(outcomes.where(_is_loaded())))
         groups = sample_group_counts(star.samples).groupBy("run_id").count()
         sizes = run_contents(star).join(groups, "run_id").join(self.quality_results(), "run_id")
         sizes = sizes.selectExpr(
@@ -83,8 +56,8 @@ class Lake:
             "count AS group_count",
             "failed_count",
         )
-        requested = deliveries.select("run_id", "dataset").join(outcomes, "run_id")
-        return requested.drop("is_loaded").join(sizes, "run_id", "left")
+        requested = deliveries.select("run_id", "dataset")
+        return requested.join(outcomes, "run_id").join(sizes, "run_id", "left")
 
     def load_changed(
         self, requests: DataFrame, files: DataFrame, loaded: Star | None = None
@@ -95,97 +68,31 @@ class Lake:
         facts that its run has added to the lake.
         """
         plan = checkpoint(changed_sources(verify(requests, files), loaded or self.warehouse()))
-        outcomes = self._process(plan.where("action = 'PROCESS'" if loaded else _own_work()), files)
-        processed = plan.where("action = 'PROCESS'").join(outcomes.where("is_loaded"), "run_id")
-        star = self.warehouse(Lookup.of_keys(processed))
-        added = star.facts.groupBy("run_id").count()
+        changed = plan.where("action = 'PROCESS'")
+        outcomes = self._process(changed if loaded else plan.where(_not_loaded_by_another()), files)
+
+        new_runs = changed.join(outcomes.where(_is_loaded()), "run_id", "left_semi")
+        added = self.warehouse(Lookup.of_keys(new_runs)).facts.groupBy("run_id").count()
         return plan.join(added, "run_id", "left").select(
             "run_id", "dataset", "action", "matched_run_id", or_zero("count").alias("facts_added")
         )
 
     def load_raw(self, raw: RawLayer) -> DataFrame:
         """Validate, curate and load raw runs; return what the warehouse then holds of each run."""
-        self._raw_to_warehouse(checkpoint(raw_signatures(raw)), raw.only)
+        reader = RawReader(raw.only, self.settings.dialect)
+        validated = self.validate(checkpoint(raw_signatures(raw)), reader)
+        self.load(self.curate(validated.where(passed()), reader))
         return run_contents(self.warehouse()).drop("loaded_at")
 
-    def _stage(
-        self, stage: str, runs: DataFrame, inputs: Column, work: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        return Progress(f"{self.folder}/progress").run_stage(stage, runs, inputs, work)
-
-    def _curated_inputs(self) -> Column:
-        """All that a run's curated tables, and so the later stages, depend on."""
-        dialect = F.lit(repr(self.settings.dialect))
-        return fingerprint("content", "manifest", dialect)
-
-    def _raw_to_warehouse(
-        self, runs: DataFrame, read_raw: Callable[[DataFrame], RawLayer]
-    ) -> tuple[DataFrame, DataFrame]:
-        """The statuses of validation and load, for runs with ``content`` and ``manifest`` marks."""
-        null_limit, dialect = self.settings.null_limit, self.settings.dialect
-
-        opened = []
-
-        def open_files(runs: DataFrame) -> tuple[DataFrame, Matrices, Sheets]:
-            """Curation reuses what validation has just read, unless it resumes other runs too."""
-            if not opened or not runs.join(opened[0], "run_id", "left_anti").isEmpty():
-                raw = read_raw(runs)
-                opened[:] = runs, (raw.manifests, *read_headers(raw, dialect))
-            return opened[1]
-
-        def validate_runs(pending: Lookup) -> DataFrame:
-            _, matrices, sheets = open_files(pending.table)
-            folder = f"{self.folder}/validation"
-            verdicts = validate(matrices, sheets, folder, null_limit, pending.table)
-            return verdicts.withColumnRenamed("message", "reason")
-
-        def curate_runs(pending: Lookup) -> DataFrame:
-            manifests, matrices, sheets = open_files(pending.table)
-            manifests = checkpoint(pending.pick(manifests))
-            write_curated(matrices, sheets, manifests, f"{self.folder}/curated")
-            return _all_pass(pending)
-
-        def load_runs(pending: Lookup) -> DataFrame:
-            curated = read_curated(self.spark, f"{self.folder}/curated", pending)
-            verdicts = load(curated, f"{self.folder}/warehouse", self.before_publish)
-            broken = names_where({name: F.col(name) > 0 for name in VIOLATIONS})
-            return verdicts.withColumn("reason", broken)
-
-        raw_inputs = fingerprint("content", F.lit(repr(self.settings)))
-        validated = self._stage("validate", runs, raw_inputs, validate_runs)
-        valid = validated.where(passed() & F.isnotnull("manifest"))
-        curated = self._stage("curate", valid, self._curated_inputs(), curate_runs)
-        return validated, self._stage("load", curated, self._curated_inputs(), load_runs)
-
     def _process(self, deliveries: DataFrame, files: DataFrame) -> DataFrame:
-        """Run all stages; give each run's ``outcome`` and whether it ``is_loaded``."""
-        raw_folder = f"{self.folder}/raw"
-
-        def ingest_runs(pending: Lookup) -> DataFrame:
-            publish_raw(_all_pass(pending), files, raw_folder)
-            return _all_pass(pending)
-
-        def gate_runs(pending: Lookup) -> DataFrame:
-            verdicts = gate(self.warehouse(pending), f"{self.folder}/quality")
-            return verdicts.withColumnRenamed("failed_checks", "reason")
-
-        def report_runs(pending: Lookup) -> DataFrame:
-            star = self.warehouse(pending)
-            write_reports(star, self.quality_results(), f"{self.folder}/reports")
-            return _all_pass(pending)
-
-        manifest = fingerprint(
-            *SOURCE_FINGERPRINT, "counts_url", "samples_url", "compressed_sha256"
-        )
-        marks = {"content": fingerprint("counts_sha256", "samples_sha256"), "manifest": manifest}
-        verified = deliveries.where(passed()).withColumns(marks)
-        ingested = self._stage("ingest", verified, F.col("manifest"), ingest_runs)
-        validated, loaded = self._raw_to_warehouse(
-            ingested.select("run_id", "counts_sha256", "samples_sha256", *marks),
-            lambda runs: RawLayer.read_files(raw_folder, runs),
-        )
-        gated = self._stage("gate", loaded.where(passed()), self._curated_inputs(), gate_runs)
-        reported = self._stage("report", gated.where(passed()), self._curated_inputs(), report_runs)
+        """Run all stages, and give each run's ``outcome`` and ``reason``."""
+        reader = RawReader(self.raw_files, self.settings.dialect)
+        ingested = self.ingest(deliveries.where(passed()), files)
+        validated = self.validate(ingested, reader)
+        curated = self.curate(validated.where(passed()), reader)
+        loaded = self.load(curated)
+        gated = self.gate(loaded.where(passed()))
+        reported = self.report(gated.where(passed()))
 
         endings = {
             "INGEST_FAILED": deliveries.where(~passed()).withColumn("reason", F.col("status")),
@@ -198,5 +105,4 @@ class Lake:
             runs.select("run_id", F.lit(name).alias("outcome"), "reason")
             for name, runs in endings.items()
         )
-        is_loaded = F.col("outcome").isin("QUALITY_FAILED", "REPORTED")
-        return stacked(*outcomes).withColumn("is_loaded", is_loaded)
+        return stacked(*outcomes)

@@ -1,11 +1,14 @@
 """Joins, ranks and medians that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from exprlake.functions.numbers import or_zero
 from exprlake.session import checkpoint
@@ -103,23 +106,35 @@ class Side(NamedTuple):
     share: Column
 
 
-def tiles(key: str, left: Side, right: Side) -> PandasCogroupedOps:
-    """Cogroup two sides by ``key``, cut into pieces of bounded size that each meet all others.
+def compare_in_tiles(
+    key: str,
+    left: Side,
+    right: Side,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Cut both sides of each ``key`` into pieces of bounded size, and ``compare`` every two.
 
-    This is for kernels that compare two blocks at once and return only the best matches. Neither
-    side of a tile is empty.
+    This is for kernels that take two blocks at once and return only the best matches.
     """
+    no_rows = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-    def cut(side: Side, piece: str) -> DataFrame:
-        pieces = side.rows.groupBy(key).agg(F.ceil(F.sum(side.share)).alias(piece))
-        sized = salted_join(side.rows, pieces, [key], side.identity)
-        return sized.withColumn(piece, F.pmod(F.xxhash64(*side.identity), piece))
+    def compare_if_filled(a: pa.Table, b: pa.Table) -> pa.Table:
+        return compare(a, b) if len(a) and len(b) else no_rows
 
-    def copied(rows: DataFrame, others: DataFrame, piece: str) -> DataFrame:
-        return splittable_join(rows, others.select(key, piece).distinct(), [key])
+    def dealt(side: Side, own: str, other: str) -> DataFrame:
+        rows = pieces.join(side.rows, spread=side.identity)
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*side.identity), own))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    a, b = cut(left, "_left"), cut(right, "_right")
-    return cogroup(copied(a, b, "_right"), copied(b, a, "_left"), [key, "_left", "_right"])
+    sides = {"_left": left, "_right": right}
+    shares = stacked(
+        *(side.rows.select(key, side.share.alias(name)) for name, side in sides.items())
+    )
+    counts = shares.groupBy(key).agg(*(F.ceil(F.sum(name)).alias(name) for name in sides))
+    pieces = Lookup(counts.dropna(), [key])
+    tiles = cogroup(dealt(left, "_left", "_right"), dealt(right, "_right", "_left"), [key, *sides])
+    return tiles.applyInArrow(compare_if_filled, schema)
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

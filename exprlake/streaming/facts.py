@@ -55,7 +55,7 @@ def upsert_facts(facts: DataFrame, folder: str, every: str | None = None) -> Str
         versions = accepted.unionByName(tables.read("facts", among=touched))
         newest_first = [F.desc("written_at"), F.desc("expression_value"), "library_name"]
         batch.write(
-            facts=first_row(versions, CELL, newest_first),
+            facts=first_row(versions, [*SAMPLE, "gene_id"], newest_first),
             samples=touched.table,
             quarantine=rows.withColumn("reason", reason).where(F.isnotnull("reason")),
         )

@@ -139,7 +139,7 @@ def _check_neighbours(found: pd.DataFrame, points: pd.DataFrame) -> None:
 
 
 def test_similar_samples_against_all_distances(profiled, points):
-    _check_neighbours(similar_samples(profiled, list_size=8, tile=16).toPandas(), points)
+    _check_neighbours(similar_samples(profiled, tile=16, branches=4).toPandas(), points)
 
 
 def test_similar_samples_beside_a_dominant_run_and_many_copies(spark):
@@ -148,9 +148,9 @@ def test_similar_samples_beside_a_dominant_run_and_many_copies(spark):
     rows += [(run, f"copy{n}", [9.0] * 6) for run in ("a", "hot", "z") for n in range(40)]
     rows += [(f"r{n % 9}", f"s{n}", draw.normal(4, 1, 6).tolist()) for n in range(200)]
     points = pd.DataFrame([row[2] for row in rows], pd.MultiIndex.from_tuples(r[:2] for r in rows))
-    _check_neighbours(similar_samples(table(spark, PROFILE, rows), list_size=20).toPandas(), points)
+    _check_neighbours(similar_samples(table(spark, PROFILE, rows), tile=80).toPandas(), points)
     few = rows[:30] + rows[-2:]
-    found = similar_samples(table(spark, PROFILE, few), list_size=3).toPandas()
+    found = similar_samples(table(spark, PROFILE, few), tile=10).toPandas()
     _check_neighbours(found, points.loc[[row[:2] for row in few]])
 
 
