@@ -9,6 +9,7 @@ import uuid
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +31,12 @@ from exprlake.plans.publish import export_matrices, write_reports
 from exprlake.plans.validate import Settings, read_headers, validate
 from exprlake.plans.workflow import Lake
 from exprlake.queries import audit, deliveries, expression, models, raw, streams, warehouse
-from exprlake.session import build_session
+from exprlake.session import build_session, checkpoint
 from exprlake.sinks.table_set import TableSet
 from exprlake.sources.files import file_bodies, files_at, files_in_folder
 from exprlake.sources.raw import RawLayer, published_runs
 from exprlake.sources.tables import SCHEMAS, Star, read_table, stream_table
-from exprlake.storage import qualified
+from exprlake.storage import names_in, qualified
 from exprlake.streaming.deliveries import curate_arrivals, verify_arrivals
 from exprlake.streaming.facts import monitor_quality, track_completion, upsert_facts
 from exprlake.streaming.run_board import track_stages
@@ -95,10 +96,20 @@ def _deliveries(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFr
     return requests, files_at(requested_urls(requests).table)
 
 
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not names_in(spark, folder):
+        raise UsageError(f"There is nothing in {folder}.")
+    return folder
+
+
+def _holding(spark: SparkSession, folder: str, table: str) -> str:
+    """Stored tables read as empty until they are written, which would hide a mistyped folder."""
+    _existing(spark, f"{folder}/{table}")
+    return folder
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Star:
-    if not TableSet(spark, args.warehouse, WAREHOUSE).commits():
-        raise UsageError(f"There is no warehouse in {args.warehouse}.")
-    return read_warehouse(spark, args.warehouse)
+    return read_warehouse(spark, _holding(spark, args.warehouse, "dim_run"))
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -111,7 +122,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take deliveries through all six stages; run it again to resume."""
     lake = Lake(spark, args.out, Settings(args.null_limit))
-    outcomes = lake.run(*_deliveries(spark, args), skip_loaded=args.skip_loaded)
+    outcomes = checkpoint(lake.run(*_deliveries(spark, args), skip_loaded=args.skip_loaded))
     outcomes.groupBy("outcome").count().show()
     raise_on_failure(outcomes, "outcome", "REPORTED")
 
@@ -123,7 +134,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Validate the runs of a raw folder."""
-    runs = published_runs(spark, args.raw)
+    runs = published_runs(spark, _existing(spark, args.raw))
     matrices, sheets = read_headers(RawLayer.read_files(args.raw, runs))
     digests = raw_file_digests(args.raw, runs)
     raise_on_failure(validate(matrices, sheets, args.out, args.null_limit, digests))
@@ -131,13 +142,14 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Write the valid runs of a raw folder as typed Parquet."""
-    files = RawLayer.read_files(args.raw, published_runs(spark, args.raw))
+    files = RawLayer.read_files(args.raw, published_runs(spark, _existing(spark, args.raw)))
     curate(files, args.out, Settings(args.null_limit))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load curated runs into a warehouse."""
-    raise_on_failure(load(read_curated(spark, args.curated), args.out))
+    curated = read_curated(spark, _holding(spark, args.curated, "expression"))
+    raise_on_failure(load(curated, args.out))
 
 
 def _gate(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +159,7 @@ def _gate(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run the .sql checks in a folder."""
-    root = qualified(spark, args.scripts)
+    root = qualified(spark, _existing(spark, args.scripts))
     files = files_in_folder(spark, root).where(F.col("url").endswith(".sql"))
     scripts = file_bodies(files).select(
         F.substr("url", F.lit(len(root) + 2)).alias("script_name"), F.col("body").alias("sql_text")
@@ -157,7 +169,8 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write a Markdown report for each run that passed its gate."""
-    write_reports(_warehouse(spark, args), read_quality_results(spark, args.quality), args.out)
+    results = read_quality_results(spark, _holding(spark, args.quality, "results"))
+    write_reports(_warehouse(spark, args), results, args.out)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -167,8 +180,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a warehouse as one batch, and list the folders that are no longer read."""
-    _warehouse(spark, args)
-    tables = TableSet(spark, args.warehouse, WAREHOUSE)
+    tables = TableSet(spark, _holding(spark, args.warehouse, "dim_run"), WAREHOUSE)
     tables.compact()
     print("\n".join(tables.unused_folders()))
 
@@ -259,6 +271,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         args.action(SparkSession.getActiveSession() or build_session(args.master), args)
     except UsageError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        parser.error(error.getMessage().partition("\n")[0])
     except (StageFailed, NotAQuery) as error:
         print(error, file=sys.stderr)
         return 1

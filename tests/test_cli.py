@@ -85,7 +85,16 @@ def test_a_stream_that_is_run_again_adds_nothing(spark, small_tables, out):
     assert_matches_sql(read_hourly_quality(spark, out), STREAM_QUALITY_MONITOR, small_tables)
 
 
-@pytest.mark.parametrize("command", ["run --dataset d --out {0}", "gate --warehouse {0} --out {0}"])
-def test_incomplete_arguments_are_refused(spark, tmp_path, command):
+@pytest.mark.parametrize(
+    "command",
+    [
+        "run --dataset d --out {0}",
+        "validate --raw {0}/absent --out {0}",
+        "load --curated {0}/absent --out {0}",
+        "gate --warehouse {0}/absent --out {0}",
+        "query sample_pca --input {0}/absent",
+    ],
+)
+def test_incomplete_arguments_and_absent_folders_are_refused(spark, tmp_path, command):
     with pytest.raises(SystemExit, match="2"):
         _run(command.format(tmp_path))
