@@ -21,9 +21,9 @@ _TOLERANCE = 1e-3
 _UNIT = 2.0**-48
 
 
-def hash_order(seed: int = 0) -> list[Column | str]:
-    """A random but repeatable order of samples, whose first rows are a uniform sample."""
-    return [F.xxhash64(F.lit(seed), *SAMPLE), *SAMPLE]
+def is_drawn(size: int, population: Column | int, seed: int = 0) -> Column:
+    """A repeatable uniform draw of about ``size`` samples, or all of a smaller ``population``."""
+    return F.pmod(F.xxhash64(F.lit(seed), *SAMPLE), population) < size
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -31,8 +31,9 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
-def fit_centres(points: np.ndarray, clusters: int, seed: int) -> tuple[np.ndarray, float]:
+def fit_centres(samples: pa.Table, clusters: int, seed: int) -> tuple[np.ndarray, float]:
     """The centres and cost of one k-means++ fit (Arthur and Vassilvitskii, 2007)."""
+    points = as_matrix(samples.sort_by([(name, "ascending") for name in SAMPLE])["profile"])
     random = np.random.default_rng(seed)
     chosen, gaps = [], np.full(len(points), np.inf)
     while len(chosen) < clusters and gaps.any():
@@ -46,16 +47,14 @@ def fit_centres(points: np.ndarray, clusters: int, seed: int) -> tuple[np.ndarra
     return centres, ((points - centres[members]) ** 2).sum()
 
 
-def _seed_centres(profiles: DataFrame, clusters: int, restarts: int) -> np.ndarray:
+def _seed_centres(sample: DataFrame, clusters: int, restarts: int) -> np.ndarray:
     """The best of several fits to a bounded sample, each in a task of its own."""
 
-    def fit(sample: pa.Table) -> pa.Table:
-        seed = sample["seed"][0].as_py()
-        in_order = sample.sort_by([(name, "ascending") for name in SAMPLE])
-        centres, cost = fit_centres(as_matrix(in_order["profile"]), clusters, seed)
+    def fit(attempt: pa.Table) -> pa.Table:
+        seed = attempt["seed"][0].as_py()
+        centres, cost = fit_centres(attempt, clusters, seed)
         return pa.table({"cost": [cost], "seed": [seed], "centres": [centres.tolist()]})
 
-    sample = profiles.orderBy(*hash_order()).limit(_SEED_SAMPLES)
     attempts = sample.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(restarts))))
     fits = attempts.repartition(restarts, "seed").groupBy("seed")
     fits = fits.applyInArrow(fit, "cost double, seed long, centres array<array<double>>")
@@ -93,9 +92,10 @@ def cluster_profiles(
     profiles: DataFrame, clusters: int = 8, restarts: int = 10, max_steps: int = 20
 ) -> DataFrame:
     """Each sample's ``cluster``, and its ``distance`` to the mean of that cluster's members."""
-    if profiles.isEmpty():
+    population = profiles.count()
+    if not population:
         return profiles.selectExpr(*SAMPLE, "0 AS cluster", "0D AS distance")
-    centres = _seed_centres(profiles, clusters, restarts)
+    centres = _seed_centres(profiles.where(is_drawn(_SEED_SAMPLES, population)), clusters, restarts)
     for _ in range(max_steps):
         assigned = _assign(profiles, centres)
         centres, settled = _recentre(assigned, centres)

@@ -68,20 +68,8 @@ def _dense(cells: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values, present
 
 
-def coexpressed_pairs(
-    facts: DataFrame,
-    min_correlation: float = 0.7,
-    min_samples: int = 20,
-    min_percent: int = 10,
-    block_genes: int = 1024,
-) -> DataFrame:
-    """The strongly correlated pairs of genes that ``min_percent`` of all samples measure.
-
-    Log CPM is centred within each run first, so that differences between studies link nothing.
-    """
-    slots, centred = _centred_vectors(facts, min_percent)
-    genes = max(slots.count(), 1)
-    width = min(genes, block_genes)
+def _partial_sums(tiles: DataFrame, width: int) -> DataFrame:
+    """Per shard, gene ``a`` and block: shared samples, products, and both sums of squares."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, 4 * width))
@@ -93,6 +81,15 @@ def coexpressed_pairs(
         rows = {"a": low * width + np.arange(width), "high": np.full(width, high)}
         yield pa.record_batch({**rows, "sums": as_lists(sums)})
 
+    shards = tiles.groupBy("low", "high", "shard")
+    return shards.applyInArrow(multiply, "a long, high long, sums array<double>")
+
+
+def _strong_pairs(
+    partial_sums: DataFrame, width: int, min_correlation: float, min_samples: int
+) -> DataFrame:
+    """Add up the shards, and keep the pairs of slots that meet both thresholds."""
+
     def keep_strong(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(4 * width)
         for batch in batches:
@@ -107,13 +104,27 @@ def coexpressed_pairs(
         pairs = pa.record_batch({**pairs, "correlation": correlation})
         yield pairs.filter(usable & (np.abs(correlation) >= min_correlation))
 
-    pairs = (
-        _tiles(centred, math.ceil(genes / width), width)
-        .groupBy("low", "high", "shard")
-        .applyInArrow(multiply, "a long, high long, sums array<double>")
-        .groupBy("a", "high")
-        .applyInArrow(keep_strong, "a long, b long, shared_samples long, correlation double")
-    )
+    schema = "a long, b long, shared_samples long, correlation double"
+    return partial_sums.groupBy("a", "high").applyInArrow(keep_strong, schema)
+
+
+def coexpressed_pairs(
+    facts: DataFrame,
+    min_correlation: float = 0.7,
+    min_samples: int = 20,
+    min_percent: int = 10,
+    block_genes: int = 1024,
+) -> DataFrame:
+    """The strongly correlated pairs of genes that ``min_percent`` of all samples measure.
+
+    Log CPM is centred within each run first, so that differences between studies link nothing.
+    """
+    slots, centred = _centred_vectors(facts, min_percent)
+    genes = max(slots.count(), 1)
+    width = min(genes, block_genes)
+
+    tiles = _tiles(centred, math.ceil(genes / width), width)
+    pairs = _strong_pairs(_partial_sums(tiles, width), width, min_correlation, min_samples)
     named = pairs.join(slots.toDF("gene_a", "a"), "a").join(slots.toDF("gene_b", "b"), "b")
     return named.select("gene_a", "gene_b", "shared_samples", "correlation")
 

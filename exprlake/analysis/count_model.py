@@ -128,6 +128,18 @@ def _reweighted_least_squares(
     return coefficients, np.sqrt(np.linalg.inv(information).diagonal(axis1=1, axis2=2))
 
 
+def _design(strata: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """An intercept and an indicator for each level but the baseline, and what each indicates."""
+    terms, columns = [], [np.ones(len(strata))]
+    for factor in FACTORS:
+        labels, baseline = np.asarray(strata[factor]), strata[f"base_{factor}"][0].as_py()
+        for level in sorted(set(labels) - {baseline}):
+            terms.append({"factor": factor, "level": level, "baseline": baseline})
+            columns.append(labels == level)
+    fields = pa.schema(dict.fromkeys(("factor", "level", "baseline"), pa.string()))
+    return np.column_stack(columns), pa.Table.from_pylist(terms, fields)
+
+
 def _fit_block(strata: pa.Table, genes: pa.Table) -> pa.Table:
     """Fit all genes of a block, which share a run and so a design."""
     genes = genes.sort_by("gene_id")
@@ -138,23 +150,15 @@ def _fit_block(strata: pa.Table, genes: pa.Table) -> pa.Table:
     )
     genes = genes.filter(has_reads)
 
-    terms, design = [], [np.ones(len(strata))]
-    for factor in FACTORS:
-        labels, baseline = np.asarray(strata[factor]), strata[f"base_{factor}"][0].as_py()
-        for level in sorted(set(labels) - {baseline}):
-            terms.append({"factor": factor, "level": level, "baseline": baseline})
-            design.append(labels == level)
+    design, terms = _design(strata)
     noise = np.asarray(genes["dispersion"])[:, None] / np.maximum(n, 1)
-    coefficients, errors = _reweighted_least_squares(np.column_stack(design), reads, size, noise)
+    coefficients, errors = _reweighted_least_squares(design, reads, size, noise)
 
     gene, term = np.nonzero(errors[:, 1:] < _UNIDENTIFIED_ERROR)
     return pa.table(
         {
             **{name: genes[name].take(gene) for name in (*GENE, "dispersion", "freedom")},
-            **{
-                name: pa.array([described[name] for described in terms], pa.string()).take(term)
-                for name in ("factor", "level", "baseline")
-            },
+            **{name: terms[name].take(term) for name in terms.column_names},
             "base_mean": (reads.sum(axis=1) / size.sum(axis=1))[gene],
             "log2_fold_change": coefficients[gene, term + 1] / math.log(2),
             "standard_error": errors[gene, term + 1] / math.log(2),

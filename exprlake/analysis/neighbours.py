@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.analysis.clustering import fit_centres, hash_order, squared_distances
+from exprlake.analysis.clustering import fit_centres, is_drawn, squared_distances
 from exprlake.functions.arrays import as_lists, as_matrix
 from exprlake.session import checkpoint, write_through
-from exprlake.skew import Side, compare_in_tiles, top_rows
+from exprlake.skew import Lookup, Side, compare_in_tiles, top_rows
 from exprlake.sources.tables import SAMPLE
 
 _ROOT = ""
@@ -73,19 +73,19 @@ def _descend(
     return write_through(reached).join(profiles.hint("merge"), list(SAMPLE))
 
 
-def _split(filed: DataFrame, sizes: DataFrame, tile: int, branches: int) -> DataFrame:
+def _split(filed: DataFrame, sizes: Lookup, tile: int, branches: int) -> DataFrame:
     """The centres of each node's children, fitted to a sample of its members."""
 
     def fit(members: pa.Table) -> pa.Table:
         node, size = members["node"][0].as_py(), members["count"][0].as_py()
         wanted = min(math.ceil(size * _NODES_PER_TILE / tile), branches) if size > tile else 1
-        centres, _ = fit_centres(as_matrix(members.sort_by("rank")["profile"]), wanted, seed=0)
+        centres, _ = fit_centres(members, wanted, seed=0)
         names = [f"{node}/{number}" for number in range(len(centres))]
         return pa.table(
             {"node": [node] * len(names), "target": names, "profile": as_lists(centres)}
         )
 
-    training = top_rows(filed, ["node"], hash_order(), _TRAINING_SAMPLES).join(sizes, "node")
+    training = sizes.join(filed, spread=SAMPLE).where(is_drawn(_TRAINING_SAMPLES, F.col("count")))
     children = training.groupBy("node").applyInArrow(
         fit, "node string, target string, profile array<double>"
     )
@@ -103,8 +103,8 @@ def _build_tree(
 
     largest = math.inf
     while True:
-        sizes, before = filed.groupBy("node").count(), largest
-        largest = sizes.agg(F.max("count")).first()[0] or 0
+        sizes, before = Lookup(filed.groupBy("node").count(), ["node"]), largest
+        largest = sizes.table.agg(F.max("count")).first()[0] or 0
         if not tile < largest < before:
             break
         children = _split(filed, sizes, tile, branches)
@@ -136,7 +136,7 @@ def similar_samples(
 
     beam = limit
     if levels:
-        trial = checkpoint(profiles.orderBy(*hash_order(seed=1)).limit(_TRIAL_SAMPLES))
+        trial = checkpoint(profiles.where(is_drawn(_TRIAL_SAMPLES, profiles.count(), seed=1)))
         at_root = (side.withColumn("node", F.lit(_ROOT)) for side in (trial, leaves))
         exact = _nearest(*at_root, limit, tile)
         radius = checkpoint(exact.groupBy(*SAMPLE).agg(F.max("distance").alias("radius")))

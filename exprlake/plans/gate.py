@@ -2,7 +2,7 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.functions.json_text import JSON_OUTPUT
@@ -79,7 +79,7 @@ def run_sql_checks(star: Star, scripts: DataFrame, folder: str) -> DataFrame:
     """
     with warehouse_views(star) as spark:
 
-        def attempt(script) -> DataFrame:
+        def attempt(script: Row) -> DataFrame:
             name, text = script
             outcome = spark.range(1, numPartitions=1).select(F.lit(name).alias("script_name"))
             try:

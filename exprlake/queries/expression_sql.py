@@ -211,6 +211,16 @@ SELECT run_id, count(*) AS points,
 FROM moments GROUP BY run_id HAVING points >= 3
 """
 
+REPLICATE_COUNTS = f"""
+WITH {_CELLS},
+depths AS (
+    SELECT run_id, sum(v) AS run_reads, count(DISTINCT sample_id) AS run_samples
+    FROM grouped GROUP BY ALL)
+SELECT run_id, run_reads, run_samples, list(v ORDER BY sample_id), list(total ORDER BY sample_id)
+FROM grouped JOIN depths USING (run_id)
+GROUP BY run_id, run_reads, run_samples, gene_id, group_name HAVING count(*) >= 2 AND sum(v) >= 10
+"""
+
 _GENE_PAIRS = """
 centred AS (
     SELECT run_id, sample_id, gene_id, x - avg(x) OVER (PARTITION BY run_id, gene_id) AS z

@@ -1,5 +1,11 @@
 """Every query that SQL can state, against DuckDB: on real, damaged and empty tables."""
 
+import math
+from collections import defaultdict
+from decimal import Decimal
+from statistics import mean, pvariance, variance
+
+import pyarrow.parquet as pq
 import pytest
 
 from exprlake import skew
@@ -7,7 +13,9 @@ from exprlake.cli import QUERIES
 from exprlake.operators import vectors
 from exprlake.queries import audit_sql, expression_sql, raw_sql, streams_sql, warehouse_sql
 from exprlake.sources.tables import SCHEMAS
+from tests.builders import arrow_table, by_key
 from tests.comparison import assert_matches_sql, connect
+from tests.random_tables import random_tables
 
 STATEMENTS = {
     name.lower(): sql
@@ -50,22 +58,24 @@ DAMAGE = {
 }
 
 
-def _copy(source: str, target, select) -> str:
-    with connect(source) as database:
-        for name in SCHEMAS:
-            database.execute(f"COPY ({select(name)}) TO '{target}/{name}.parquet'")
-    return str(target)
-
-
 @pytest.fixture(scope="module")
-def damaged_tables(small_tables, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("damaged")
-    return _copy(small_tables, folder, lambda name: DAMAGE.get(name, f"FROM {name}"))
+def damaged_tables(spark, small_tables, tmp_path_factory) -> str:
+    """The small tables with the damage above, and many tiny random runs beside them."""
+    folder, drawn = tmp_path_factory.mktemp("damaged"), random_tables(seed=1)
+    with connect(small_tables) as database:
+        for name in SCHEMAS:
+            database.register("drawn", arrow_table(name, drawn.get(name, [])))
+            rows = DAMAGE.get(name, f"FROM {name}")
+            database.execute(f"COPY ({rows} UNION ALL FROM drawn) TO '{folder}/{name}.parquet'")
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
-def empty_tables(small_tables, tmp_path_factory) -> str:
-    return _copy(small_tables, tmp_path_factory.mktemp("empty"), "FROM {} LIMIT 0".format)
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -73,10 +83,9 @@ def test_query_matches_sql(spark, tables, name):
     assert_matches_sql(QUERIES[name](spark, tables), STATEMENTS[name], tables)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_paths_for_large_inputs_match_sql_on_damaged_tables(
-    spark, damaged_tables, configure, monkeypatch, name
-):
+@pytest.fixture
+def large_input_paths(configure, monkeypatch) -> None:
+    """Make small tables take the paths that are meant for large ones."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(vectors, "FACTS_PER_BLOCK", 700)
     configure(
@@ -85,9 +94,44 @@ def test_paths_for_large_inputs_match_sql_on_damaged_tables(
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name != "dispersion_trend"])
+def test_query_matches_sql_on_damaged_tables(spark, damaged_tables, large_input_paths, name):
     assert_matches_sql(QUERIES[name](spark, damaged_tables), STATEMENTS[name], damaged_tables)
 
 
+def test_dispersion_trend_on_damaged_tables(spark, damaged_tables, large_input_paths):
+    """Some random runs give fits so ill-conditioned that DuckDB itself misses the ninth digit.
+
+    So these are compared with decimal arithmetic, allowing for the last bits of each dispersion.
+    """
+    with connect(damaged_tables) as database:
+        replicates = database.sql(expression_sql.REPLICATE_COUNTS).fetchall()
+    points = defaultdict(list)
+    for run, run_reads, run_samples, counts, totals in replicates:
+        scaled = [
+            Decimal(n * run_reads) / (total * run_samples) for n, total in zip(counts, totals)
+        ]
+        level = mean(scaled)
+        points[run].append((1 / level, (variance(scaled) - level) / level**2))
+
+    fits = by_key(QUERIES["dispersion_trend"](spark, damaged_tables))
+    assert {run: fit.points for run, fit in fits.items()} == {
+        run: len(pairs) for run, pairs in points.items() if len(pairs) >= 3
+    }
+    for run, fit in fits.items():
+        x, y = zip(*points[run])
+        centre, spread = mean(x), pvariance(x)
+        if spread < 1e-18:
+            assert fit.intercept is fit.slope is None
+            continue
+        slope = mean((a - centre) * b for a, b in points[run]) / spread
+        slack = 4 * math.ulp(max(map(abs, y))) / math.sqrt(spread)
+        assert fit.slope == pytest.approx(float(slope), rel=1e-9, abs=1e-9 + slack)
+        assert fit.intercept == pytest.approx(float(mean(y) - slope * centre), rel=1e-9, abs=1e-9)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_only_overall_rows(spark, empty_tables, name):
     has_overall_row = name in (
