@@ -96,8 +96,9 @@ def _partners(vectors: DataFrame, limit: int, block_samples: int) -> DataFrame:
 
     per_block = F.least(F.lit(block_samples), F.ceil(_BLOCK_CELLS / F.col("gene_count")))
     blocks = F.ceil(F.col("sample_count") / per_block).alias("blocks")
+    runs = run_shapes(vectors).select("run_id", blocks)
     tiles = (
-        salted_join(vectors, run_shapes(vectors).select("run_id", blocks), RUN, ["sample_id"])
+        salted_join(vectors, runs, RUN, ["sample_id"], "left")
         .withColumn("block", F.pmod(F.xxhash64("sample_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -139,6 +140,7 @@ def best_correlated(facts: DataFrame, limit: int = 3, block_samples: int = 1024)
     partners = _partners(searched, limit, block_samples).select(*columns)
     if surplus.is_empty:
         return partners
+    partners = checkpoint(partners)
     shared = partners.withColumnRenamed("sample_id", "stand_in")
     inherited = salted_join(surplus.table, shared, ["run_id", "stand_in"], ["sample_id"])
     return partners.unionByName(inherited.select(*columns))

@@ -59,7 +59,7 @@ def impute_counts(facts: DataFrame, hide_one_in: int = 10) -> DataFrame:
     """
     vectors = checkpoint(sample_vectors(facts))
     numbers = with_position(vectors.select(*SAMPLE), RUN, ["sample_id"])
-    vectors = checkpoint(by_block(vectors.join(numbers, list(SAMPLE))))
+    vectors = checkpoint(by_block(vectors.join(numbers, list(SAMPLE), "left")))
     hidden = (F.pmod("gene_id", hide_one_in) + F.col("position")) % hide_one_in == 0
     wanted = stacked(
         cells(vectors)

@@ -10,6 +10,7 @@ from exprlake.session import work_folder
 from exprlake.sources.tables import Star, read_table
 
 # Repeated dimension rows multiply a fact. They are counted first, so the join itself does not.
+# The hint keeps Spark from taking well-compressed facts for the smaller side.
 EXPRESSION_BY_DATASET_AND_GROUP = """
 WITH long_genes AS (
     SELECT run_id, gene_id, gene_length, count(*) AS copies
@@ -18,7 +19,8 @@ WITH long_genes AS (
     SELECT run_id, sample_id, dataset, group_name, count(*) AS copies
     FROM dim_sample JOIN dim_run USING (run_id) GROUP BY ALL
 ), matches AS (
-    SELECT dataset, group_name, gene_id, expression_value, g.copies * s.copies AS copies
+    SELECT /*+ SHUFFLE_HASH(g) */
+        dataset, group_name, gene_id, expression_value, g.copies * s.copies AS copies
     FROM fact_expression
     JOIN long_genes g USING (run_id, gene_id)
     JOIN samples s USING (run_id, sample_id)

@@ -17,9 +17,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A fact compresses to about three bytes, so even a small file is worth several tasks.
+    # A fact compresses to about three bytes, so a small file is worth several tasks, and is no
+    # safe broadcast. Sizes that Spark has measured while running may be trusted further.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One workflow compiles more than the default 100 classes.

@@ -23,6 +23,10 @@ _OPTIONS = {"parquet": {"compression": "zstd"}, "json": JSON_OUTPUT}
 _COMPACTED = "compacted"
 
 
+def _number(batch: str) -> int:
+    return int(batch.partition("-")[0])
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's schema, and which earlier rows a new batch replaces.
@@ -51,13 +55,23 @@ class TableSet:
         """The ids of all committed batches, oldest first."""
         return names_in(self.spark, f"{self.folder}/_commits")
 
+    def live_batches(self) -> list[str]:
+        """The committed batches that readers use: those from the last compaction on."""
+        commits = self.commits()
+        start = max((commit for commit in commits if commit.endswith(_COMPACTED)), default="")
+        return [commit for commit in commits if commit >= start]
+
+    def next_number(self) -> int:
+        """The number of the next batch. It stays right if markers of unused batches expire."""
+        return max(map(_number, self.commits()), default=-1) + 1
+
     def has(self, label: str) -> bool:
         """Whether a batch with this label was committed."""
         return any(commit.endswith(f"-{label}") for commit in self.commits())
 
     def begin(self, label: str = "write") -> "Batch":
         """Start a change. Readers see nothing of it until it is committed."""
-        number = len(self.commits())
+        number = self.next_number()
         return Batch(self, number, f"{number:09d}-{uuid.uuid4().hex[:12]}-{label}")
 
     def publish(self, label: str = "write", **tables: DataFrame) -> "Batch":
@@ -75,9 +89,9 @@ class TableSet:
         """Like :meth:`read` for several tables, all as of the same commit.
 
         Owners are looked up first, so the large tables are read only from the batches that hold
-        something wanted, and are filtered only if those batches hold something else as well.
+        something wanted.
         """
-        batches = self._live_batches()
+        batches = self.live_batches()
         nearby = among.scan_filter() if among and batches else F.lit(True)
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -112,12 +126,12 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """The folders of compacted and abandoned batches, which a retention policy may expire."""
-        live, next_number = set(self._live_batches()), len(self.commits())
+        live, next_number = set(self.live_batches()), self.next_number()
         return [
             f"{self.folder}/{name}/batch={batch}"
             for name in self.layout
             for batch in self._written_batches(name)
-            if batch not in live and int(batch.partition("-")[0]) < next_number
+            if batch not in live and _number(batch) < next_number
         ]
 
     def scan(self, name: str, batches: list[str]) -> DataFrame:
@@ -134,11 +148,6 @@ class TableSet:
         entries = names_in(self.spark, f"{self.folder}/{name}")
         return [entry.removeprefix("batch=") for entry in entries if entry.startswith("batch=")]
 
-    def _live_batches(self) -> list[str]:
-        commits = self.commits()
-        start = max((commit for commit in commits if commit.endswith(_COMPACTED)), default="")
-        return [commit for commit in commits if commit >= start]
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -167,6 +176,6 @@ class Batch:
 
     def commit(self) -> None:
         """Make everything that this batch wrote visible at once."""
-        if len(self.tables.commits()) != self.number:
+        if self.tables.next_number() != self.number:
             raise RuntimeError(f"Another job changed {self.tables.folder}; run this one again.")
         create_marker(self.tables.spark, f"{self.tables.folder}/_commits/{self.id}")

@@ -2,6 +2,7 @@
 
 No row may be dropped for being late, so no watermark could ever clear a state store. The state is
 therefore the stored tables themselves, and each micro-batch rewrites only the keys it touches.
+The tables are compacted now and then, so that reading them does not get slower without end.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exprlake.sinks.table_set import Batch, TableSet
 
+MAX_LIVE_BATCHES = 256
+
 
 def start_merging(
     stream: DataFrame,
@@ -26,10 +29,13 @@ def start_merging(
 
     def apply(rows: DataFrame, number: int) -> None:
         label = f"stream{number}"
-        if not tables.has(label):
-            batch = tables.begin(label)
-            merge(rows, batch)
-            batch.commit()
+        if tables.has(label):
+            return
+        if len(tables.live_batches()) >= MAX_LIVE_BATCHES:
+            tables.compact()
+        batch = tables.begin(label)
+        merge(rows, batch)
+        batch.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)

@@ -91,6 +91,7 @@ def large_input_paths(configure, monkeypatch) -> None:
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )

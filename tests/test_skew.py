@@ -13,7 +13,10 @@ from exprlake.queries import raw, warehouse
 from exprlake.sources.tsv import Matrices
 from tests.builders import facts, lines, rows_of, table
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from exprlake.queries import streams, streams_sql
 from exprlake.sinks.table_set import Batch, TableSet
 from exprlake.sources.tables import read_table, stream_table
-from exprlake.streaming import deliveries, facts, run_board
+from exprlake.streaming import deliveries, facts, run_board, runner
 from tests.builders import arrow_table, at, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -24,7 +24,11 @@ def _land(folder: str, name: str, part: int, rows: pa.Table) -> None:
 
 @pytest.fixture
 def feed(spark, tables, tmp_path, monkeypatch):
-    """Run a job on thirds of its inputs, losing it once before a commit and once just after."""
+    """Run a job on thirds of its inputs, losing it once before a commit and once just after.
+
+    The tables are compacted before the last third.
+    """
+    monkeypatch.setattr(runner, "MAX_LIVE_BATCHES", 2)
     commit = Batch.commit
 
     def stop_before(batch):
