@@ -6,11 +6,12 @@ are tried on a small sample chosen by hash, and only the best is refined on all
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.analysis.profiles import squared_distance
 from exprlake.functions.arrays import as_matrix
+from exprlake.session import checkpoint
 from exprlake.sources.tables import SAMPLE
 
 _SEED_SAMPLES = 4096
@@ -21,30 +22,45 @@ _TOLERANCE = 1e-3
 _UNIT = 2.0**-48
 
 
-def is_drawn(size: int, population: Column | int, seed: int = 0) -> Column:
-    """A repeatable uniform draw of about ``size`` samples, or all of a smaller ``population``."""
-    return F.pmod(F.xxhash64(F.lit(seed), *SAMPLE), population) < size
-
-
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance from every point to every centre, up to rounding."""
     return (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
 def fit_centres(samples: pa.Table, clusters: int, seed: int) -> tuple[np.ndarray, float]:
-    """The centres and cost of one k-means++ fit (Arthur and Vassilvitskii, 2007)."""
-    points = as_matrix(samples.sort_by([(name, "ascending") for name in SAMPLE])["profile"])
+    """The centres and cost of one k-means++ fit (Arthur and Vassilvitskii, 2007).
+
+    Each ``profile`` counts by its ``weight``. The order of the rows does not matter.
+    """
+    points = as_matrix(samples["profile"])
+    order = np.lexsort(points.T)
+    points, weights = points[order], np.asarray(samples["weight"])[order]
+
     random = np.random.default_rng(seed)
-    chosen, gaps = [], np.full(len(points), np.inf)
-    while len(chosen) < clusters and gaps.any():
-        chosen.append(points[random.choice(len(points), p=gaps / gaps.sum() if chosen else None)])
+    chosen, gaps, odds = [], np.inf, weights
+    while len(chosen) < clusters and odds.any():
+        chosen.append(points[random.choice(len(points), p=odds / odds.sum())])
         gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
+        odds = weights * gaps
     centres = np.array(chosen)
     for _ in range(_SEED_STEPS):
         nearest = squared_distances(points, centres).argmin(axis=1)
-        _, members, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
-        centres = np.column_stack([np.bincount(members, values) / sizes for values in points.T])
-    return centres, ((points - centres[members]) ** 2).sum()
+        members = np.unique(nearest, return_inverse=True)[1]
+        sums = np.column_stack([np.bincount(members, weights * values) for values in points.T])
+        centres = sums / np.bincount(members, weights)[:, None]
+    return centres, weights @ ((points - centres[members]) ** 2).sum(axis=1)
+
+
+def _weighted_sample(profiles: DataFrame) -> DataFrame:
+    """Up to about ``_SEED_SAMPLES`` distinct profiles, with the number that each stands for.
+
+    Half of the draws ignore how often a profile occurs, so copies cannot crowd out the rest.
+    """
+    distinct = checkpoint(profiles.groupBy("profile").count())
+    kinds, total = distinct.agg(F.count("*"), F.sum("count")).first()
+    chance = F.least(_SEED_SAMPLES * (1 / kinds + F.col("count") / total) / 2, F.lit(1))
+    drawn = distinct.where(F.pmod(F.xxhash64("profile"), 2**52) < chance * 2**52)
+    return drawn.select("profile", (F.col("count") / chance).alias("weight"))
 
 
 def _seed_centres(sample: DataFrame, clusters: int, restarts: int) -> np.ndarray:
@@ -81,6 +97,7 @@ def _recentre(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, boo
         .agg(F.count("*"), F.sum(units), F.var_pop("col"))
     )
     means, cost, saving = centres.copy(), 0.0, 0.0
+    # One row per cluster and profile gene.
     for cluster, gene, members, total, variance in entries.collect():
         means[cluster, gene] = int(total) / members * _UNIT
         cost += members * variance
@@ -92,10 +109,9 @@ def cluster_profiles(
     profiles: DataFrame, clusters: int = 8, restarts: int = 10, max_steps: int = 20
 ) -> DataFrame:
     """Each sample's ``cluster``, and its ``distance`` to the mean of that cluster's members."""
-    population = profiles.count()
-    if not population:
+    if profiles.isEmpty():
         return profiles.selectExpr(*SAMPLE, "0 AS cluster", "0D AS distance")
-    centres = _seed_centres(profiles.where(is_drawn(_SEED_SAMPLES, population)), clusters, restarts)
+    centres = _seed_centres(_weighted_sample(profiles), clusters, restarts)
     for _ in range(max_steps):
         assigned = _assign(profiles, centres)
         centres, settled = _recentre(assigned, centres)

@@ -13,10 +13,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.analysis.clustering import fit_centres, is_drawn, squared_distances
+from exprlake.analysis.clustering import fit_centres, squared_distances
 from exprlake.functions.arrays import as_lists, as_matrix
 from exprlake.session import checkpoint, write_through
 from exprlake.skew import Lookup, Side, compare_in_tiles, top_rows
@@ -31,6 +31,11 @@ _ROWS_AT_ONCE = 256
 _MATCHES = "run_id string, sample_id string, target_run string, target string, distance double"
 
 
+def _is_drawn(size: int, population: Column | int, seed: int = 0) -> Column:
+    """A repeatable uniform draw of about ``size`` samples, or all of a smaller ``population``."""
+    return F.pmod(F.xxhash64(F.lit(seed), *SAMPLE), population) < size
+
+
 def _nearest(queries: DataFrame, targets: DataFrame, limit: int, tile: int) -> DataFrame:
     """For each query, its nearest targets in the nodes it has reached, outside its own run.
 
@@ -85,8 +90,8 @@ def _split(filed: DataFrame, sizes: Lookup, tile: int, branches: int) -> DataFra
             {"node": [node] * len(names), "target": names, "profile": as_lists(centres)}
         )
 
-    training = sizes.join(filed, spread=SAMPLE).where(is_drawn(_TRAINING_SAMPLES, F.col("count")))
-    children = training.groupBy("node").applyInArrow(
+    training = sizes.join(filed, spread=SAMPLE).where(_is_drawn(_TRAINING_SAMPLES, F.col("count")))
+    children = training.withColumn("weight", F.lit(1.0)).groupBy("node").applyInArrow(
         fit, "node string, target string, profile array<double>"
     )
     return write_through(children.withColumn("target_run", F.lit(None).cast("string")))
@@ -136,7 +141,7 @@ def similar_samples(
 
     beam = limit
     if levels:
-        trial = checkpoint(profiles.where(is_drawn(_TRIAL_SAMPLES, profiles.count(), seed=1)))
+        trial = checkpoint(profiles.where(_is_drawn(_TRIAL_SAMPLES, profiles.count(), seed=1)))
         at_root = (side.withColumn("node", F.lit(_ROOT)) for side in (trial, leaves))
         exact = _nearest(*at_root, limit, tile)
         radius = checkpoint(exact.groupBy(*SAMPLE).agg(F.max("distance").alias("radius")))

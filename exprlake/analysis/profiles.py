@@ -54,6 +54,7 @@ def _mean_and_scatter(profiles: DataFrame, origin: np.ndarray) -> tuple[np.ndarr
         yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
 
     partial = profiles.select("profile").mapInArrow(moments, "entry long, value double")
+    # One row per entry of the small square matrix, whatever the number of samples.
     entries = sorted(partial.groupBy("entry").sum("value").collect())
     sums = np.array([value for _, value in entries]).reshape(side, side)
     count, total = sums[0, 0], sums[0, 1:]

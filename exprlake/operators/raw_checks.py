@@ -14,7 +14,7 @@ from exprlake.functions.numbers import PLAIN_INTEGER, exact_sum, or_zero, with_n
 from exprlake.operators.quality import check_results
 from exprlake.operators.reshape import numeric_gene_rows
 from exprlake.skew import add_up, salted_join, splittable_join, stacked
-from exprlake.sources.tsv import FIRST_LIBRARY, Matrices, Sheets
+from exprlake.sources.tsv import FIRST_LIBRARY, Dialect, Matrices, Sheets
 
 COUNT_FAULTS = ("missing_cells", "negative_cells", "non_integer_cells")
 
@@ -36,8 +36,10 @@ def _is_negative(text: str, number: str) -> Column:
     return F.coalesce(F.col(f"{number}.sign") < 0, F.col(text) == "-inf")
 
 
-def _needs_closer_look() -> Column:
+def _needs_closer_look(dialect: Dialect) -> Column:
     """False for a row of the right width whose counts are all plain integers, as most are."""
+    if any(token.isdigit() for token in dialect.missing_tokens):
+        return F.lit(True)
     return ~F.col("line").rlike(_PLAIN_COUNTS) | (F.size("fields") != F.col("width"))
 
 
@@ -67,7 +69,7 @@ def gene_tallies(matrices: Matrices) -> DataFrame:
 
 def count_tallies(matrices: Matrices) -> DataFrame:
     """Per library that may have any: its missing, negative and non-integer counts."""
-    cells = matrices.unpivot(matrices.gene_rows().where(_needs_closer_look()))
+    cells = matrices.unpivot(matrices.gene_rows().where(_needs_closer_look(matrices.dialect)))
     conditions = (
         F.isnull("count_text"),
         _is_negative("count_text", "count"),
@@ -248,7 +250,8 @@ def bad_fields(matrices: Matrices) -> DataFrame:
     """Every bad field of the recognised matrices: its place, its text and the ``reason``."""
     matrices, key = matrices.recognised(), matrices.key
     columns = F.arrays_zip("names", "fields")
-    inspected = F.when(_needs_closer_look(), columns).otherwise(F.slice(columns, 1, 2))
+    id_and_length = F.slice(columns, 1, 2)
+    inspected = F.when(_needs_closer_look(matrices.dialect), columns).otherwise(id_and_length)
     fields = (
         matrices.rows("names")
         .select(key, "line_no", F.posexplode(inspected).alias("index", "field"))

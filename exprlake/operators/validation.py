@@ -115,7 +115,7 @@ def _unreadable_tallies(files: TsvFiles) -> DataFrame:
 
 
 def _matrix_tallies(matrices: Matrices) -> list[DataFrame]:
-    # Libraries are judged left to right, so the first fault is the least (position, rule).
+    # Libraries are checked left to right, so the first fault is the least (position, rule).
     rule = F.coalesce(*(F.when(F.col(rule.faults) > 0, rule.number) for rule in _COUNT_RULES))
     fault = F.struct("position", rule.alias("rule"), F.col("library_name").alias("library"))
     counts = raw_checks.count_tallies(matrices).select(

@@ -104,6 +104,7 @@ class TableSet:
         @cache
         def owners(name: str, link: tuple[str, ...]) -> tuple[list[str], Lookup]:
             rows = checkpoint(wanted(versions(name, self.scan(name, batches))))
+            # At most one row per live batch.
             in_use = rows.where("NOT replaced").select("batch").distinct()
             holding = [row.batch for row in in_use.collect()]
             stale = rows.where(F.col("replaced") & F.col("batch").isin(holding))

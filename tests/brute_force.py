@@ -71,7 +71,8 @@ def process(counts: bytes, samples: bytes) -> tuple:
         return "VALIDATION_FAILED", *not_loaded
     header, rows = matrix
     records = [[row[sheet[0].index(name)] for name in REQUIRED] for row in sheet[1]]
-    if any(None in record for record in records):
+    has_surplus = any(len(row) > len(sheet[0]) for row in sheet[1])
+    if has_surplus or any(None in record for record in records):
         return "VALIDATION_FAILED", *not_loaded
     if sorted(record[1].strip() for record in records) != sorted(sample_ids(header)):
         return "VALIDATION_FAILED", *not_loaded

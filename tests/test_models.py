@@ -123,6 +123,14 @@ def test_clusters_are_tight_and_repeatable(profiled, points):
     assert (found.distance**2).sum() <= 1.1 * min(map(lloyd, range(10)))
 
 
+def test_copies_do_not_crowd_rare_profiles_out_of_their_clusters(spark):
+    rare = spark.range(50_000).selectExpr(
+        "'r' AS run_id", "string(id) AS sample_id", "array(1D, least(id, 7)) AS profile"
+    )
+    clusters = cluster_profiles(rare)
+    assert clusters.where("distance > 1e-9").isEmpty()
+
+
 def _check_neighbours(found: pd.DataFrame, points: pd.DataFrame) -> None:
     x, runs = points.to_numpy(), points.index.get_level_values(0).to_numpy()
     distances = np.where(runs[:, None] == runs, np.inf, np.linalg.norm(x[:, None] - x, axis=2))

@@ -82,6 +82,11 @@ def test_another_dialect(spark):
     assert samples == [("A.1", "οδος.control"), ("B.2", None)]
 
 
+def test_a_number_can_be_a_missing_token(spark):
+    files = _files(spark, {"r": (MATRIX, SHEET)}, Dialect(missing_tokens=("", "9")))
+    assert validate_runs(*files).first()[2:4] == (13, "B-2_fc")
+
+
 def test_a_matrix_wider_than_any_table(spark):
     names = [f"S{number}" for number in range(30_000)]
     counts = "\t".join("1" for _ in names)
