@@ -1,71 +1,48 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.session import write_through
-from exprlake.skew import splittable_join
-
-EDGES_PER_TASK = 200_000
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
+from exprlake.session import write_and_count
+from exprlake.skew import Lookup
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+# Two steps under the same random order shrink a star of any size to a point.
+_STEPS_PER_ORDER = 2
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int) -> Lookup:
     """For each node, the one among itself and its neighbours that comes first in a random order."""
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
+    return Lookup(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")), ["node"])
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = splittable_join(edges, leaders.toDF(end, "leader"), [end])
-        edges = edges.drop(end).withColumnRenamed("leader", end)
+def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    for end, other in ("ab", "ba"):
+        edges = leaders.join(edges.withColumnRenamed(end, "node"))
+        edges = edges.select(F.col("leader").alias(end), other)
     return edges
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return write_through(ordered.distinct())
+    return write_and_count(ordered.distinct())
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge table with one node of its ``component``.
 
-    Nodes are text or 64-bit integers; loops and edges with a null end are ignored. Each step
-    merges nodes into neighbours and removes a constant share of them, whatever the graph's
-    diameter, until the counted edges fit into one task.
+    Loops and edges with a null end are ignored. Each step merges nodes into neighbours and removes
+    a constant share of them, whatever the graph's diameter, until no edge is left.
     """
-    edges = _distinct_edges(edges.toDF("a", "b"))
+    edges, remaining = _distinct_edges(edges.toDF("a", "b"))
     steps = []
-    while edges.count() > edges_per_task:
-        steps.append(write_through(_leaders(edges, seed=len(steps))))
-        edges = _distinct_edges(_contract(edges, steps[-1]))
+    while remaining:
+        steps.append(_leaders(edges, seed=len(steps) // _STEPS_PER_ORDER))
+        edges, remaining = _distinct_edges(_contract(edges, steps[-1]))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}")
+    labels = steps.pop().table if steps else edges
     for leaders in reversed(steps):
-        labels = splittable_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = write_through(
-            labels.selectExpr("node", "coalesce(component, leader) AS component")
-        )
-    return labels
+        later = Lookup(labels.toDF("leader", "component"), ["leader"])
+        labels = later.join(leaders.table, "left").select("node", F.coalesce("component", "leader"))
+    return labels.toDF("node", "component")

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from exprlake.storage import escape_glob
 
@@ -80,6 +81,21 @@ def write_through(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def measured(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, **totals: Column
+) -> tuple[DataFrame, dict]:
+    """``save`` the rows, and aggregate some ``totals`` over them in the same job."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return saved, observation.get
+
+
+def write_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`write_through`, with the number of rows."""
+    saved, totals = measured(write_through, rows, size=F.count(F.lit(1)))
+    return saved, totals["size"]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into when the size of its input says nothing about it."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

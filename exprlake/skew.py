@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from exprlake.functions.numbers import or_zero
-from exprlake.session import checkpoint
+from exprlake.session import checkpoint, measured
 
 SALTS = 8
 BROADCAST_BYTES = 32 << 20
@@ -52,19 +52,31 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + or_zero(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes_of(item, kind.elementType))
+        return 24 + or_zero(items)
+    return F.lit(8)
+
+
 class Lookup:
-    """A table of scalar columns, computed once and measured, for joins to much larger ones.
+    """A table that is computed once and measured, for joins to much larger ones.
 
     If it proves small it is broadcast, which spares the large side a shuffle. The planner could
     only guess the size of a computed table, and learns it after that shuffle has been written.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, self.keys = checkpoint(table), list(keys)
-        texts = (or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-        row_bytes = sum(texts, F.lit(_ROW_BYTES + 8 * len(table.columns)))
-        size = self.table.agg(or_zero(F.sum(row_bytes))).first()[0]
-        self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES
+        sizes = (_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+        size = or_zero(F.sum(sum(sizes, F.lit(_ROW_BYTES))))
+        self.table, totals = measured(checkpoint, table, count=F.count(F.lit(1)), size=size)
+        self.keys, self.count = list(keys), totals["count"]
+        self.is_empty, self.is_small = self.count == 0, totals["size"] <= BROADCAST_BYTES
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str] = ("run_id",)) -> Self:

@@ -95,13 +95,14 @@ def test_repeats_of_a_crowded_sample_are_settled_before_it_is_gathered(spark, mo
     assert "functions=[partial_max(expression_value" in _plan(capsys, gathered)
 
 
-@pytest.mark.parametrize("edges_per_task", [3, 10_000])
-def test_components_of_a_long_chain_and_a_star(spark, edges_per_task):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     chain, star = [(n, n + 1) for n in range(400)], [(1000, 1001 + n) for n in range(300)]
     edges = table(
         spark, "a long, b long", chain + star + [(2000, 2001), (2001, 2000), (7, 7), (9, None)]
     )
-    found = connected_components(edges, edges_per_task).groupBy("component")
+    found = connected_components(edges).groupBy("component")
     sizes = found.agg(F.min("node"), F.count("*")).drop("component")
     assert rows_of(sizes) == [(0, 401), (1000, 301), (2000, 2)]
 
