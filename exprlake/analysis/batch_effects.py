@@ -2,129 +2,80 @@
 
 Each gene's log CPM is modelled as group + run + flowcell within the run. The three are fitted
 jointly by least squares, with a ridge penalty on the two batch terms only, so a difference that
-biology can explain is kept. There is no limit to the number of batches, but they can be eliminated
-in closed form: each subtracts a rank-one term from a small system over the biological groups.
+biology can explain is kept. For given group levels the batch terms are two grouped averages. The
+levels themselves are found by conjugate gradients, for all genes at once, from grouped sums alone.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
-from operator import itemgetter
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from exprlake.functions.arrays import flat, map_to_rows, owners
+from exprlake.functions.numbers import or_zero
 from exprlake.operators.sample_labels import is_known, sample_flowcells, sample_groups
 from exprlake.operators.summaries import latest_runs
 from exprlake.operators.vectors import cells, sequenced_vectors, with_gene_values
-from exprlake.session import checkpoint
-from exprlake.skew import Lookup, splittable_join, stacked
+from exprlake.session import checkpoint, write_through
+from exprlake.skew import Lookup, stacked
 from exprlake.sources.tables import GENE, RUN, SAMPLE
 
 _BATCH = ("run_id", "gene_id", "flowcell_key")
+_LEVEL = ("gene_id", "group_key")
 
 # Unlabelled samples form one mixed group, whose members say less about their batch.
 _UNLABELLED_WEIGHT = 0.1
 
-# A gene's groups in ascending order, and its normal equations with the right side as last column.
-_System = tuple[np.ndarray, np.ndarray]
 
-
-def _terms(sums: DataFrame, key: tuple[str, ...], divisor: Column) -> DataFrame:
-    """One rank-one term per key: its groups' weights, its total, and what to divide by."""
-    terms = sums.groupBy(*key).agg(
-        F.collect_list(F.struct("group_key", "weight")).alias("groups"),
-        F.sum("total").alias("total"),
-        divisor.alias("divisor"),
-    )
-    return terms.select("gene_id", "groups", "total", "divisor")
-
-
-def _partial_systems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the terms of each gene within an Arrow batch that is sorted by gene."""
-    for batch in batches:
-        term = owners(batch["groups"])
-        group, weight = flat(batch["groups"], "group_key"), flat(batch["groups"], "weight")
-        total, divisor = np.asarray(batch["total"]), np.asarray(batch["divisor"])
-        genes, starts = np.unique(np.asarray(batch["gene_id"]), return_index=True)
-        all_groups, all_equations = [], []
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            entries = slice(*np.searchsorted(term, [start, end]))
-            groups, columns = np.unique(group[entries], return_inverse=True)
-            terms = np.zeros((end - start, len(groups) + 1))
-            terms[term[entries] - start, columns] = weight[entries]
-            terms[:, -1] = total[start:end]
-            all_groups.append(groups)
-            all_equations.append(((terms[:, :-1].T / divisor[start:end]) @ terms).ravel())
-        yield pa.record_batch({"gene_id": genes, "groups": all_groups, "equations": all_equations})
-
-
-def _add_systems(a: _System, b: _System) -> _System:
-    groups = np.union1d(a[0], b[0])
-    equations = np.zeros((len(groups), len(groups) + 1))
-    for own, values in (a, b):
-        places = np.searchsorted(groups, own)
-        equations[places[:, None], np.append(places, -1)] += values
-    return groups, equations
-
-
-def _solve_systems(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Add up and solve the partial systems of each gene, which arrive sorted by gene."""
-    parts = (
-        (gene, (groups, equations.reshape(len(groups), -1)))
-        for batch in batches
-        for gene, groups, equations in zip(*(np.asarray(column) for column in batch.columns))
-    )
-    for gene, systems in groupby(parts, itemgetter(0)):
-        groups, equations = reduce(_add_systems, map(itemgetter(1), systems))
-        yield gene, groups, np.linalg.solve(equations[:, :-1], equations[:, -1])
-
-
-def _group_levels(sums: DataFrame, run_penalty: float, flowcell_penalty: float) -> DataFrame:
-    """Each gene's ``level`` in each biological group, with both batch terms accounted for."""
-    weight = F.sum("weight")
-    left_to_run = flowcell_penalty / (weight.over(Window.partitionBy(*_BATCH)) + flowcell_penalty)
-    in_runs = sums.withColumn("share", left_to_run).groupBy(*GENE, "group_key").agg(
-        *(F.sum(F.col("share") * F.col(name)).alias(name) for name in ("weight", "total"))
-    )
-    overall = sums.groupBy("gene_id", "group_key").agg(
-        weight.alias("weight"), F.sum("total").alias("total")
+class _Penalties(NamedTuple):
+    run: float
+    flowcell: float
+
+
+def _with_batch_effects(sums: DataFrame, excess: Column, penalties: _Penalties) -> DataFrame:
+    """Add the effects that best explain the weighted values ``excess``, and what they leave."""
+    batch, run = Window.partitionBy(*_BATCH), Window.partitionBy(*GENE)
+    weight, effects = F.col("weight"), F.col("run_effect") + F.col("flowcell_effect")
+    share = penalties.flowcell / F.col("damped_weight")
+    in_batch = {
+        "damped_weight": F.sum(weight).over(batch) + penalties.flowcell,
+        "batch_excess": F.sum(excess).over(batch),
+    }
+    run_effect = F.sum(share * excess).over(run) / (F.sum(share * weight).over(run) + penalties.run)
+    flowcell_effect = F.expr("batch_excess / damped_weight") - (1 - share) * F.col("run_effect")
+    return (
+        sums.withColumns(in_batch)
+        .withColumn("run_effect", run_effect)
+        .withColumn("flowcell_effect", flowcell_effect)
+        .withColumn("unexplained", excess - weight * effects)
     )
-    terms = stacked(
-        _terms(overall, ("gene_id", "group_key"), weight),
-        _terms(sums, _BATCH, -(weight + flowcell_penalty)),
-        _terms(in_runs, GENE, -(weight + run_penalty)),
-    )
-    partial = terms.sortWithinPartitions("gene_id").mapInArrow(
-        _partial_systems, "gene_id long, groups array<long>, equations array<double>"
-    )
-    solved = map_to_rows(
-        partial.repartition("gene_id").sortWithinPartitions("gene_id"),
-        _solve_systems,
-        "gene_id long, group_key array<long>, level array<double>",
-    )
-    return solved.select("gene_id", F.inline(F.arrays_zip("group_key", "level")))
 
 
-def _batch_effects(sums: DataFrame, run_penalty: float, flowcell_penalty: float) -> DataFrame:
-    """The run effect plus the flowcell effect of each batch, for each gene."""
-    levels = Lookup(_group_levels(sums, run_penalty, flowcell_penalty), ["gene_id", "group_key"])
-    batches = levels.join(sums).groupBy(*_BATCH).agg(
-        F.sum("weight").alias("weight"), F.expr("sum(total - weight * level)").alias("excess")
-    )
-    batches = checkpoint(batches)
-    weight, excess = F.col("weight"), F.col("excess")
-    share = flowcell_penalty / (weight + flowcell_penalty)
-    runs = batches.groupBy(*GENE).agg(
-        (F.sum(share * excess) / (F.sum(share * weight) + run_penalty)).alias("run_effect")
-    )
-    flowcell_effect = (excess - weight * F.col("run_effect")) / (weight + flowcell_penalty)
-    return splittable_join(batches, runs, GENE).select(
-        *_BATCH, "run_effect", flowcell_effect.alias("flowcell_effect")
-    )
+def _group_levels(sums: DataFrame, penalties: _Penalties, tolerance: float) -> Lookup:
+    """Each gene's ``level`` in each group. A gene stops once no group's mean residual is larger."""
+    gene, mean_residual = Window.partitionBy("gene_id"), F.col("residual") / F.col("mass")
+    misfit = F.sum(F.col("residual") * mean_residual).over(gene)
+    is_open = F.max(F.abs(mean_residual)).over(gene) > tolerance
+    carried = ("mass", "level", "residual", "direction")
+
+    start = _with_batch_effects(sums, F.col("total"), penalties).groupBy(*_LEVEL)
+    start = start.agg(F.sum("weight").alias("mass"), F.sum("unexplained").alias("residual"))
+    start = start.withColumns({"level": F.lit(0.0), "direction": mean_residual, "is_open": is_open})
+    states = [write_through(start)]
+    while not (moving := Lookup(states[-1].where("is_open").select(*_LEVEL, "direction"), _LEVEL)).is_empty:
+        pushed = _with_batch_effects(moving.join(sums), F.expr("weight * direction"), penalties)
+        both = stacked(states[-1].where("is_open"), pushed.select(*_LEVEL, "unexplained"))
+        state = both.groupBy(*_LEVEL).agg(*(F.sum(x).alias(x) for x in (*carried, "unexplained")))
+        curvature = F.sum(F.expr("direction * unexplained")).over(gene)
+        state = state.withColumns({"before": misfit, "stride": misfit / curvature}).withColumns(
+            {
+                "level": F.expr("level + stride * direction"),
+                "residual": F.expr("residual - stride * unexplained"),
+            }
+        )
+        direction = mean_residual + misfit / F.col("before") * F.col("direction")
+        state = state.withColumns({"direction": direction, "is_open": is_open})
+        states.append(write_through(state.select(*_LEVEL, *carried, "is_open")))
+    return Lookup(stacked(*states).where("NOT is_open").select(*_LEVEL, "level"), _LEVEL)
 
 
 def remove_batch_effects(
@@ -133,15 +84,21 @@ def remove_batch_effects(
     facts: DataFrame,
     run_penalty: float = 0.1,
     flowcell_penalty: float = 2.0,
+    tolerance: float = 1e-8,
 ) -> DataFrame:
-    """Every cell of each dataset's current run, with its batch effects and ``corrected_log_cpm``.
+    """Every cell of every listed run, with its batch effects and ``corrected_log_cpm``.
 
-    A penalty is the number of samples it takes for an effect to be half believed.
+    ``is_current`` marks each dataset's latest run. A penalty is the number of samples it takes for
+    an effect to be half believed, and must be positive.
     """
-    current = Lookup(latest_runs(runs).select("run_id", "dataset"), RUN)
-    facts = current.pick(facts, "sample_id")
+    if min(run_penalty, flowcell_penalty, tolerance) <= 0:
+        raise ValueError("The penalties and the tolerance must be positive.")
+    penalties = _Penalties(run_penalty, flowcell_penalty)
+    latest = latest_runs(runs).select("run_id", F.lit(1).alias("latest"))
+    is_current = (or_zero("latest") > 0).alias("is_current")
+    listed = Lookup(runs.join(latest, "run_id", "left").select("run_id", "dataset", is_current), RUN)
     groups = sample_groups(samples.where(is_known("cell_type") & is_known("status")))
-    labels = current.join(sample_flowcells(facts), spread=["sample_id"])
+    labels = listed.join(sample_flowcells(facts), spread=["sample_id"])
     labels = labels.join(groups, list(SAMPLE), "left").withColumns(
         {"group_key": F.xxhash64("group_name"), "flowcell_key": F.xxhash64("flowcell")}
     )
@@ -151,11 +108,15 @@ def remove_batch_effects(
     sums = cells(vectors).groupBy(*_BATCH, "group_key").agg(
         F.sum(weight).alias("weight"), F.sum(weight * F.col("log_cpm")).alias("total")
     )
-    effects = _batch_effects(checkpoint(sums), run_penalty, flowcell_penalty)
+    sums = checkpoint(sums.repartition(*GENE).sortWithinPartitions(*_BATCH))
+    levelled = _group_levels(sums, penalties, tolerance).join(sums)
+    effects = _with_batch_effects(levelled, F.expr("total - weight * level"), penalties)
+    effects = effects.select(*_BATCH, "run_effect", "flowcell_effect").distinct()
     adjusted = with_gene_values(vectors, effects, ["run_id", "flowcell_key"])
     return cells(adjusted, "run_effect", "flowcell_effect").selectExpr(
         "dataset",
         *SAMPLE,
+        "is_current",
         "gene_id",
         "group_name",
         "flowcell",

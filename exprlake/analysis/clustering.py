@@ -1,80 +1,125 @@
-"""K-means over sample profiles that gives the same result however the input is partitioned.
+"""K-means over all sample profiles that gives the same result however they are partitioned.
 
-MLlib's seeding depends on the partitioning, and each restart costs it many passes. Here restarts
-are tried on a small sample chosen by hash, and only the best is refined on all profiles.
+Seeding is k-means|| (Bahmani et al., VLDB 2012) with draws decided by hashes. All restarts advance
+together, so one pass over the profiles serves them all.
 """
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.analysis.profiles import squared_distance
+from exprlake.analysis.profiles import squared_distance, squared_distances
 from exprlake.functions.arrays import as_matrix
 from exprlake.session import checkpoint
+from exprlake.skew import top_rows
 from exprlake.sources.tables import SAMPLE
 
-_SEED_SAMPLES = 4096
-_SEED_STEPS = 20
-_TOLERANCE = 1e-3
+_SEEDING_PASSES = 5
+_OVERSAMPLING = 2
 
-# Profiles are summed as integers in this unit, so that the order of the sum cannot matter.
-_UNIT = 2.0**-48
+# Sums are taken as integers in these units, so that the order of addition cannot matter.
+_FITTING_UNIT = 2.0**-20
+_FINAL_UNIT = 2.0**-48
 
+# The centres of each restart, by its number.
+_Fits = dict[int, np.ndarray]
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The squared distance from every point to every centre, up to rounding."""
-    return (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
 
+class _Members(NamedTuple):
+    """The weight and mean of the profiles nearest to each centre, and their squared distances."""
 
-def fit_centres(samples: pa.Table, clusters: int, seed: int) -> tuple[np.ndarray, float]:
-    """The centres and cost of one k-means++ fit (Arthur and Vassilvitskii, 2007).
+    weights: np.ndarray
+    means: np.ndarray
+    cost: float
 
-    Each ``profile`` counts by its ``weight``. The order of the rows does not matter.
-    """
-    points = as_matrix(samples["profile"])
-    order = np.lexsort(points.T)
-    points, weights = points[order], np.asarray(samples["weight"])[order]
 
-    random = np.random.default_rng(seed)
-    chosen, gaps, odds = [], np.inf, weights
-    while len(chosen) < clusters and odds.any():
-        chosen.append(points[random.choice(len(points), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    centres = np.array(chosen)
-    for _ in range(_SEED_STEPS):
-        nearest = squared_distances(points, centres).argmin(axis=1)
-        members = np.unique(nearest, return_inverse=True)[1]
-        sums = np.column_stack([np.bincount(members, weights * values) for values in points.T])
-        centres = sums / np.bincount(members, weights)[:, None]
-    return centres, weights @ ((points - centres[members]) ** 2).sum(axis=1)
+def _for_each_fit(points: DataFrame, fits: _Fits, summarise: Callable, schema: str) -> DataFrame:
+    """The columns that ``summarise`` makes from every batch of points, for every ``restart``."""
 
+    def summarise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for restart, centres in fits.items():
+                rows = pa.record_batch(summarise(batch, restart, centres))
+                yield rows.add_column(0, "restart", pa.array(np.full(len(rows), restart)))
 
-def _weighted_sample(profiles: DataFrame) -> DataFrame:
-    """Up to about ``_SEED_SAMPLES`` distinct profiles, with the number that each stands for.
+    return points.mapInArrow(summarise_all, f"restart long, {schema}")
 
-    Half of the draws ignore how often a profile occurs, so copies cannot crowd out the rest.
-    """
-    distinct = checkpoint(profiles.groupBy("profile").count())
-    kinds, total = distinct.agg(F.count("*"), F.sum("count")).first()
-    chance = F.least(_SEED_SAMPLES * (1 / kinds + F.col("count") / total) / 2, F.lit(1))
-    drawn = distinct.where(F.pmod(F.xxhash64("profile"), 2**52) < chance * 2**52)
-    return drawn.select("profile", (F.col("count") / chance).alias("weight"))
 
+def _draw_candidates(points: DataFrame, fits: _Fits, count: int, seed: int) -> _Fits:
+    """Add ``count`` profiles to each fit, with odds of their weight times their squared gap."""
+
+    def race(batch: pa.RecordBatch, restart: int, centres: np.ndarray) -> dict:
+        odds = np.asarray(batch["count"], float)
+        if len(centres):
+            odds *= squared_distances(as_matrix(batch["profile"]), centres).min(axis=1)
+        speed = odds / -np.log(as_matrix(batch["draws"])[:, restart])
+        best = np.argsort(-speed)[:count]
+        return {"speed": speed[best], "profile": batch["profile"].take(best)}
+
+    draws = (F.pmod(F.xxhash64(F.lit([seed, n]), "profile"), 2**52) + 0.5 for n in range(len(fits)))
+    points = points.withColumn("draws", F.array(*(draw / 2**52 for draw in draws)))
+    racers = _for_each_fit(points, fits, race, "speed double, profile array<double>")
+    winners = top_rows(racers, ["restart"], [F.desc("speed"), "profile"], count).toArrow()
+    profiles, restarts = as_matrix(winners["profile"]), np.asarray(winners["restart"])
+    return {n: np.unique([*centres, *profiles[restarts == n]], axis=0) for n, centres in fits.items()}
+
+
+def _gather_members(points: DataFrame, fits: _Fits) -> dict[int, _Members]:
+    """One assignment of all profiles for all fits. It returns a few numbers per centre and gene."""
+
+    def add_up(batch: pa.RecordBatch, restart: int, centres: np.ndarray) -> dict:
+        profiles = as_matrix(batch["profile"])
+        nearest = squared_distances(profiles, centres).argmin(axis=1)
+        gaps = np.square(profiles - centres[nearest]).sum(axis=1)
+        units = np.rint(np.column_stack([np.ones(len(gaps)), gaps, profiles]) / _FITTING_UNIT)
+        sums = np.zeros((len(centres), units.shape[1]), np.int64)
+        np.add.at(sums, nearest, units.astype(np.int64) * np.asarray(batch["count"])[:, None])
+        return {"entry": np.arange(sums.size), "units": sums.ravel()}
 
-def _seed_centres(sample: DataFrame, clusters: int, restarts: int) -> np.ndarray:
-    """The best of several fits to a bounded sample, each in a task of its own."""
+    parts = _for_each_fit(points, fits, add_up, "entry long, units long")
+    total = (F.sum(F.col("units").cast("decimal(20,0)")).cast("double") * _FITTING_UNIT).alias("sum")
+    sums = parts.groupBy("restart", "entry").agg(total).toArrow().sort_by("entry")
 
-    def fit(attempt: pa.Table) -> pa.Table:
-        seed = attempt["seed"][0].as_py()
-        centres, cost = fit_centres(attempt, clusters, seed)
-        return pa.table({"cost": [cost], "seed": [seed], "centres": [centres.tolist()]})
+    def members(restart: int, centres: np.ndarray) -> _Members:
+        own = np.asarray(sums["sum"])[np.asarray(sums["restart"]) == restart]
+        weights, gaps, totals = np.hsplit(own.reshape(len(centres), -1), [1, 2])
+        means = np.divide(totals, weights, out=centres.copy(), where=weights > 0)
+        return _Members(weights[:, 0], means, gaps.sum())
 
-    attempts = sample.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(restarts))))
-    fits = attempts.repartition(restarts, "seed").groupBy("seed")
-    fits = fits.applyInArrow(fit, "cost double, seed long, centres array<array<double>>")
-    return np.array(fits.orderBy("cost", "seed").first().centres)
+    return {restart: members(restart, centres) for restart, centres in fits.items()}
+
+
+def _choose_seeds(candidates: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) among a few weighted candidates."""
+    random, apart = np.random.default_rng(seed), np.square(candidates[:, None] - candidates).sum(2)
+    chosen, gaps, odds = [], np.inf, weights
+    while len(chosen) < count and odds.any():
+        tried = random.choice(len(odds), size=3, p=odds / odds.sum())
+        chosen.append(tried[(np.minimum(gaps, apart[tried]) @ weights).argmin()])
+        gaps = np.minimum(gaps, apart[chosen[-1]])
+        odds = weights * gaps
+    return candidates[chosen]
+
+
+def _best_centres(points: DataFrame, clusters: int, restarts: int, tolerance: float) -> np.ndarray:
+    fits = dict.fromkeys(range(restarts), np.zeros(0))
+    for seed in range(_SEEDING_PASSES):
+        fits = _draw_candidates(points, fits, _OVERSAMPLING * clusters, seed)
+    weighed = _gather_members(points, fits)
+    fits = {n: _choose_seeds(fits[n], weighed[n].weights, clusters, n) for n in fits}
+
+    costs, moving = dict.fromkeys(fits, np.inf), dict(fits)
+    while moving:
+        for restart, members in _gather_members(points, moving).items():
+            fits[restart] = moving[restart] = members.means
+            if members.cost >= (1 - tolerance) * costs[restart]:
+                del moving[restart]
+            costs[restart] = members.cost
+    return np.unique(fits[min(costs, key=costs.get)], axis=0)
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -88,36 +133,29 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return profiles.withColumn("cluster", nearest("profile"))
 
 
-def _recentre(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The members' means, and whether moving the centres there saves next to nothing."""
-    units = (F.col("col") / _UNIT).cast("long").cast("decimal(18,0)")
-    entries = (
-        assigned.select("cluster", F.posexplode("profile"))
-        .groupBy("cluster", "pos")
-        .agg(F.count("*"), F.sum(units), F.var_pop("col"))
-    )
-    means, cost, saving = centres.copy(), 0.0, 0.0
+def _exact_means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
+    units = (F.col("col") / _FINAL_UNIT).cast("long").cast("decimal(18,0)")
+    entries = assigned.select("cluster", F.posexplode("profile")).groupBy("cluster", "pos")
+    means = centres.copy()
     # One row per cluster and profile gene.
-    for cluster, gene, members, total, variance in entries.collect():
-        means[cluster, gene] = int(total) / members * _UNIT
-        cost += members * variance
-        saving += members * (means[cluster, gene] - centres[cluster, gene]) ** 2
-    return means, saving <= _TOLERANCE * cost + _UNIT
+    for cluster, gene, members, total in entries.agg(F.count("*"), F.sum(units)).collect():
+        means[cluster, gene] = int(total) / members * _FINAL_UNIT
+    return means
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 8, restarts: int = 10, max_steps: int = 20
+    profiles: DataFrame, clusters: int = 8, restarts: int = 10, tolerance: float = 1e-3
 ) -> DataFrame:
-    """Each sample's ``cluster``, and its ``distance`` to the mean of that cluster's members."""
+    """Each sample's ``cluster``, and its ``distance`` to the mean of that cluster's members.
+
+    Every restart runs until a step lowers its cost by less than the share ``tolerance``.
+    """
     if profiles.isEmpty():
         return profiles.selectExpr(*SAMPLE, "0 AS cluster", "0D AS distance")
-    centres = _seed_centres(_weighted_sample(profiles), clusters, restarts)
-    for _ in range(max_steps):
-        assigned = _assign(profiles, centres)
-        centres, settled = _recentre(assigned, centres)
-        if settled:
-            break
-    mean = F.get(F.lit(centres.tolist()), "cluster")
+    points = checkpoint(profiles.groupBy("profile").count())
+    centres = _best_centres(points, clusters, restarts, tolerance)
+    assigned = _assign(profiles, centres)
+    mean = F.get(F.lit(_exact_means(assigned, centres).tolist()), "cluster")
     return assigned.select(
         *SAMPLE, "cluster", F.sqrt(squared_distance("profile", mean)).alias("distance")
     )

@@ -22,13 +22,13 @@ from exprlake.analysis.normalization import with_size_factors
 from exprlake.functions.arrays import dense
 from exprlake.functions.significance import two_sided_p, with_q_value
 from exprlake.operators.sample_labels import is_known, sample_conditions
-from exprlake.operators.vectors import by_block, cells, sequenced_vectors
+from exprlake.operators.vectors import by_block, cells, sequenced_vectors, usable_facts
 from exprlake.session import checkpoint
-from exprlake.skew import Lookup, cogroup, salted_join
+from exprlake.skew import Lookup, cogroup, salted_join, stacked
 from exprlake.sources.tables import GENE, RUN
 
 FACTORS = ("cell_type", "status")
-SUMS_PER_TASK = 100_000
+SUMS_PER_TASK = 500_000
 
 _DEPTH_STEPS_PER_DOUBLING = 4
 _TYPICAL_DISPERSION = 0.1
@@ -49,7 +49,8 @@ _SUMS = {
 }
 _FITS = (
     "run_id string, factor string, level string, baseline string, gene_id long, base_mean double, "
-    "dispersion double, freedom double, log2_fold_change double, standard_error double"
+    "dispersion double, freedom double, log2_fold_change double, standard_error double, "
+    "converged boolean, reason string"
 )
 
 
@@ -99,17 +100,20 @@ def _shared_dispersions(genes: DataFrame, prior_freedom: float) -> DataFrame:
     )
     trend = F.greatest("level", F.lit(_SMALLEST_DISPERSION)) + F.col("slope") * x
     pooled = weight * F.greatest(y, F.lit(0)) + prior_freedom * trend
-    return salted_join(genes, trends.where(F.isnotnull("level")), RUN, ["gene_id"]).select(
+    return salted_join(genes, trends, RUN, ["gene_id"]).select(
         *GENE,
-        (pooled / (weight + prior_freedom)).alias("dispersion"),
+        F.when(F.isnotnull("level"), pooled / (weight + prior_freedom)).alias("dispersion"),
         (weight + prior_freedom).alias("freedom"),
     )
 
 
 def _reweighted_least_squares(
     design: np.ndarray, reads: np.ndarray, size: np.ndarray, noise: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and standard errors for genes by strata; ``noise`` is each sum's dispersion."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients, standard errors and convergence, for genes by strata.
+
+    ``noise`` is each sum's dispersion.
+    """
     reads = reads + _PRIOR_COUNT * size
     present = size > 0
     log_rate = np.log(np.where(present, reads, 1) / np.where(present, size, 1))
@@ -123,9 +127,11 @@ def _reweighted_least_squares(
         step = np.where(present, coefficients @ design.T - log_rate, 0)
         longest = np.abs(step).max(axis=1, keepdims=True)
         log_rate += step / np.maximum(longest, 1)
-        if longest.max(initial=0) < 1e-6:
+        converged = longest[:, 0] < 1e-6
+        if converged.all():
             break
-    return coefficients, np.sqrt(np.linalg.inv(information).diagonal(axis1=1, axis2=2))
+    errors = np.sqrt(np.linalg.inv(information).diagonal(axis1=1, axis2=2))
+    return coefficients, errors, converged
 
 
 def _design(strata: pa.Table) -> tuple[np.ndarray, pa.Table]:
@@ -143,25 +149,40 @@ def _design(strata: pa.Table) -> tuple[np.ndarray, pa.Table]:
 def _fit_block(strata: pa.Table, genes: pa.Table) -> pa.Table:
     """Fit all genes of a block, which share a run and so a design."""
     genes = genes.sort_by("gene_id")
-    has_reads = np.asarray(genes["dispersion"].is_valid())
     n, reads, size = (
-        np.nan_to_num(dense(strata, name, np.asarray(genes["gene_id"]))).T[has_reads]
+        np.nan_to_num(dense(strata, name, np.asarray(genes["gene_id"]))).T
         for name in ("n", "reads", "size")
     )
-    genes = genes.filter(has_reads)
-
     design, terms = _design(strata)
+    # A gene is compared at the levels at which it was measured, or else listed without a level.
+    is_listed = n @ design > 0
+    is_listed[:, 0] = ~is_listed[:, 1:].any(axis=1)
+    is_fitted = np.asarray(genes["dispersion"].is_valid()) & ~is_listed[:, 0]
+
     noise = np.asarray(genes["dispersion"])[:, None] / np.maximum(n, 1)
-    coefficients, errors = _reweighted_least_squares(design, reads, size, noise)
+    (changes, errors), converged = np.zeros((2, *is_listed.shape)), np.zeros(len(genes), bool)
+    changes[is_fitted], errors[is_fitted], converged[is_fitted] = _reweighted_least_squares(
+        design, reads[is_fitted], size[is_fitted], noise[is_fitted]
+    )
 
-    gene, term = np.nonzero(errors[:, 1:] < _UNIDENTIFIED_ERROR)
+    gene, term = np.nonzero(is_listed)
+    obstacles = {
+        "no_comparison": term == 0,
+        "no_reads": reads.sum(axis=1)[gene] == 0,
+        "no_replicates": ~is_fitted[gene],
+        "confounded": errors[is_listed] >= _UNIDENTIFIED_ERROR,
+    }
+    reason = np.select(list(obstacles.values()), list(obstacles), "")
+    terms = terms.take(pa.array(term - 1, mask=term == 0))
     return pa.table(
         {
             **{name: genes[name].take(gene) for name in (*GENE, "dispersion", "freedom")},
-            **{name: terms[name].take(term) for name in terms.column_names},
+            **dict(zip(terms.column_names, terms.columns)),
             "base_mean": (reads.sum(axis=1) / size.sum(axis=1))[gene],
-            "log2_fold_change": coefficients[gene, term + 1] / math.log(2),
-            "standard_error": errors[gene, term + 1] / math.log(2),
+            "log2_fold_change": pa.array(changes[is_listed] / math.log(2), mask=reason != ""),
+            "standard_error": pa.array(errors[is_listed] / math.log(2), mask=reason != ""),
+            "converged": pa.array(converged[gene], mask=~is_fitted[gene]),
+            "reason": pa.array(reason, pa.string(), mask=reason == ""),
         }
     )
 
@@ -170,12 +191,13 @@ def _fit_blocks(vectors: DataFrame, genes: DataFrame, control: str) -> DataFrame
     """Sum each gene's cells by stratum, and fit the genes of a run in blocks of bounded size."""
     designs = vectors.groupBy("run_id").agg(
         F.count_distinct(*FACTORS, "depth").alias("strata"),
+        sum(map(F.count_distinct, FACTORS)).alias("levels"),
         F.min("cell_type").alias("base_cell_type"),
         F.min(F.struct(F.col("status") != control, "status"))["status"].alias("base_status"),
     )
     designs = designs.join(genes.groupBy("run_id").count(), "run_id")
-    blocks = F.ceil(F.col("strata") * F.col("count") / SUMS_PER_TASK)
-    designs = Lookup(designs.withColumn("blocks", blocks).drop("strata", "count"), RUN)
+    blocks = F.ceil(F.expr("strata * levels * count") / SUMS_PER_TASK)
+    designs = Lookup(designs.withColumn("blocks", blocks).drop("strata", "levels", "count"), RUN)
 
     stratum = ["run_id", "block", *FACTORS, "depth"]
     sums = (
@@ -200,8 +222,11 @@ def fit_count_models(
     """One row per run, gene and ``level`` of each ``factor``, compared with its ``baseline``.
 
     The baseline is the ``control`` status, or else the run's first label. ``prior_freedom`` is the
-    weight of the run's trend in a gene's dispersion, in replicates. Runs without replicates, genes
-    without reads, and effects that the design confounds cannot be tested and give no rows.
+    weight of the run's trend in a gene's dispersion, in replicates.
+
+    Every measured gene of every run has a row. What cannot be tested has null statistics and a
+    ``reason``: no_labelled_samples, no_comparison, no_reads, no_replicates or confounded.
+    ``converged`` tells whether the gene's fit came to rest.
     """
     vectors = _sized_vectors(facts, samples)
     genes = checkpoint(_shared_dispersions(checkpoint(_gene_moments(vectors)), prior_freedom))
@@ -217,4 +242,6 @@ def fit_count_models(
             "p_value": two_sided_p(change / error, F.col("freedom")),
         }
     )
-    return with_q_value(tests.drop("freedom"), comparison)
+    unlabelled = usable_facts(facts).select(*GENE).distinct().join(genes, list(GENE), "left_anti")
+    unlabelled = unlabelled.withColumn("reason", F.lit("no_labelled_samples"))
+    return stacked(with_q_value(tests.drop("freedom"), comparison), unlabelled)

@@ -1,11 +1,10 @@
-"""The most similar samples in other runs, by beam search in a k-means tree.
+"""The most similar samples in other runs, by branch and bound in a k-means tree.
 
-Samples are split by k-means, level by level, until every node is small. A search descends the tree
-and keeps only its nearest nodes at each level. The width of that beam is measured, not guessed: it
-is doubled until a small trial, whose exact neighbours are known, reaches the wanted recall.
+Samples are split by k-means, level by level, until every node is small. A first, greedy descent
+gives each sample a bound on the distance of its last neighbour. A second descent then enters every
+node whose ball comes within that bound (Fukunaga and Narendra, 1975).
 
-The tree is a table like any other, so nothing is collected or broadcast (Muja and Lowe, 2014,
-describe the search on one machine).
+The tree is a table like any other, so nothing is collected.
 """
 
 import math
@@ -13,141 +12,132 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.analysis.clustering import fit_centres, squared_distances
-from exprlake.functions.arrays import as_lists, as_matrix
-from exprlake.session import checkpoint, write_through
+from exprlake.analysis.profiles import profile_sums, squared_distances
+from exprlake.functions.arrays import as_matrix
+from exprlake.session import measured, write_through
 from exprlake.skew import Lookup, Side, compare_in_tiles, top_rows
 from exprlake.sources.tables import SAMPLE
 
 _ROOT = ""
-_TRAINING_SAMPLES = 1000
-_TRIAL_SAMPLES = 512
-_NODES_PER_TILE = 6
-_ROWS_AT_ONCE = 256
+_TILE_ROWS = 2048
+_FITTING_STEPS = 2
 
-_MATCHES = "run_id string, sample_id string, target_run string, target string, distance double"
+_MATCHES = (
+    "run_id string, sample_id string, profile array<double>, bound double, target_run string, "
+    "target string, distance double"
+)
 
 
-def _is_drawn(size: int, population: Column | int, seed: int = 0) -> Column:
-    """A repeatable uniform draw of about ``size`` samples, or all of a smaller ``population``."""
-    return F.pmod(F.xxhash64(F.lit(seed), *SAMPLE), population) < size
-
-
-def _nearest(queries: DataFrame, targets: DataFrame, limit: int, tile: int) -> DataFrame:
-    """For each query, its nearest targets in the nodes it has reached, outside its own run.
+def _nearest(queries: DataFrame, targets: DataFrame, limit: int | None) -> DataFrame:
+    """For each query, the targets in its nodes that come within its ``bound``, or their nearest.
 
     Both sides have a ``node`` and a ``profile``. A target is a sample or a child node, named in
-    ``target``; its ``target_run`` is null if it is open to all runs.
+    ``target``, that extends by its ``reach``. It is closed to queries of its ``target_run``.
     """
 
     def match(queries: pa.Table, targets: pa.Table) -> pa.Table:
         points, others = as_matrix(queries["profile"]), as_matrix(targets["profile"])
         runs = pc.unique(queries["run_id"])
         own = np.asarray(pc.index_in(queries["run_id"], runs))
-        closed_to = np.asarray(pc.index_in(targets["target_run"], runs))
-        found = []
-        for some in np.array_split(np.arange(len(points)), math.ceil(len(points) / _ROWS_AT_ONCE)):
-            gaps = squared_distances(points[some], others)
-            gaps[own[some, None] == closed_to] = np.inf
-            best = gaps.argpartition(min(limit, len(others)) - 1, axis=1)[:, :limit]
-            allowed = np.nonzero(np.isfinite(np.take_along_axis(gaps, best, axis=1)))
-            found.append([some[allowed[0]], best[allowed]])
-        rows, columns = np.hstack(found)
+        gaps = squared_distances(points, others)
+        allowed = np.asarray(queries["bound"])[:, None] + np.asarray(targets["reach"])
+        gaps[gaps > allowed**2 + 1e-9] = np.inf
+        gaps[own[:, None] == np.asarray(pc.index_in(targets["target_run"], runs))] = np.inf
+        if limit and limit < len(others):
+            np.put_along_axis(gaps, gaps.argpartition(limit, axis=1)[:, limit:], np.inf, axis=1)
+        rows, columns = np.nonzero(np.isfinite(gaps))
         return pa.table(
             {
-                **{name: queries[name].take(rows) for name in SAMPLE},
+                **{name: queries[name].take(rows) for name in (*SAMPLE, "profile", "bound")},
                 **{name: targets[name].take(columns) for name in ("target_run", "target")},
                 "distance": np.linalg.norm(points[rows] - others[columns], axis=1),
             }
         )
 
-    share = F.lit(1 / tile)
+    share = F.lit(1 / _TILE_ROWS)
     sides = Side(queries, SAMPLE, share), Side(targets, ["target_run", "target"], share)
     matches = compare_in_tiles("node", *sides, match, _MATCHES)
-    return top_rows(matches, SAMPLE, ["distance", "target_run", "target"], limit)
+    order = ["distance", "target_run", "target"]
+    return top_rows(matches, SAMPLE, order, limit) if limit else matches
 
 
-def _descend(
-    queries: DataFrame, profiles: DataFrame, children: DataFrame, beam: int, tile: int
-) -> DataFrame:
-    """Move each query from its nodes to the ``beam`` nearest of their children."""
-    reached = _nearest(queries, children, beam, tile).selectExpr(*SAMPLE, "target AS node")
-    return write_through(reached).join(profiles.hint("merge"), list(SAMPLE))
+def _descend(queries: DataFrame, children: DataFrame, limit: int | None) -> DataFrame:
+    """Move each query from its nodes into their children."""
+    reached = _nearest(queries, children, limit)
+    return write_through(reached.selectExpr(*SAMPLE, "profile", "bound", "distance", "target AS node"))
 
 
-def _split(filed: DataFrame, sizes: Lookup, tile: int, branches: int) -> DataFrame:
-    """The centres of each node's children, fitted to a sample of its members."""
+def _at_root(samples: DataFrame) -> DataFrame:
+    return samples.select(*SAMPLE, "profile", F.lit(math.inf).alias("bound"), F.lit(_ROOT).alias("node"))
 
-    def fit(members: pa.Table) -> pa.Table:
-        node, size = members["node"][0].as_py(), members["count"][0].as_py()
-        wanted = min(math.ceil(size * _NODES_PER_TILE / tile), branches) if size > tile else 1
-        centres, _ = fit_centres(members, wanted, seed=0)
-        names = [f"{node}/{number}" for number in range(len(centres))]
-        return pa.table(
-            {"node": [node] * len(names), "target": names, "profile": as_lists(centres)}
-        )
 
-    training = sizes.join(filed, spread=SAMPLE).where(_is_drawn(_TRAINING_SAMPLES, F.col("count")))
-    children = training.withColumn("weight", F.lit(1.0)).groupBy("node").applyInArrow(
-        fit, "node string, target string, profile array<double>"
+def _split(filed: DataFrame, leaf: int, branches: int) -> tuple[DataFrame, DataFrame]:
+    """The children of every node, fitted to all its members, and the members filed under them."""
+
+    def as_targets(centres: DataFrame) -> DataFrame:
+        return write_through(centres.selectExpr("*", "string(NULL) AS target_run", "0D AS reach"))
+
+    seeds = top_rows(filed, ["node"], [F.xxhash64("node", *SAMPLE)], branches)
+    seeds = Lookup(filed.groupBy("node").count(), ["node"]).join(seeds)
+    seeds = seeds.where(f"rank = 1 OR count > {leaf} AND rank <= ceil(3 * count / {leaf})")
+    centres = as_targets(seeds.selectExpr("node", "node || '/' || rank AS target", "profile"))
+    for _ in range(_FITTING_STEPS):
+        sums = profile_sums(_nearest(filed, centres, 1), "target")
+        parent = F.regexp_replace("target", "/[0-9]+$", "").alias("node")
+        mean = F.transform("sums", lambda total: total / F.col("n")).alias("profile")
+        centres = as_targets(sums.select(parent, "target", mean))
+
+    filed = _descend(filed, centres, 1)
+    # A node that holds one run alone is closed to that run, so every node entered has a match.
+    extents = filed.groupBy(F.col("node").alias("target")).agg(
+        F.expr("if(min(run_id) = max(run_id), min(run_id), NULL) AS target_run"),
+        F.max("distance").alias("reach"),
+        F.count("*").alias("members"),
     )
-    return write_through(children.withColumn("target_run", F.lit(None).cast("string")))
+    return centres.drop("target_run", "reach").join(extents, "target"), filed
 
 
 def _build_tree(
-    profiles: DataFrame, limit: int, tile: int, branches: int
+    profiles: DataFrame, limit: int, leaf: int, branches: int
 ) -> tuple[list[DataFrame], DataFrame]:
     """The child nodes of each level, and the candidate samples under their last ``node``."""
     # Of equal profiles, enough that ``limit`` remain outside any one run. The rest would only tie.
     per_run = top_rows(profiles, ["profile", "run_id"], ["sample_id"], limit)
-    candidates = top_rows(per_run, ["profile"], SAMPLE, 2 * limit).drop("rank")
-    filed, levels = checkpoint(candidates.withColumn("node", F.lit(_ROOT))), []
-
-    largest = math.inf
-    while True:
-        sizes, before = Lookup(filed.groupBy("node").count(), ["node"]), largest
-        largest = sizes.table.agg(F.max("count")).first()[0] or 0
-        if not tile < largest < before:
-            break
-        children = _split(filed, sizes, tile, branches)
-        filed = checkpoint(_descend(filed, profiles, children, 1, tile))
-        # A node that holds one run alone is closed to that run, so every node searched has a match.
-        runs = filed.groupBy(F.col("node").alias("target")).agg(
-            F.expr("if(min(run_id) = max(run_id), min(run_id), NULL) AS target_run")
-        )
-        levels.append(checkpoint(children.drop("target_run").join(runs, "target")))
-    return levels, filed.withColumnsRenamed({"run_id": "target_run", "sample_id": "target"})
+    filed = write_through(_at_root(top_rows(per_run, ["profile"], SAMPLE, 2 * limit)))
+    levels, largest, before = [], math.inf, None
+    while not levels or leaf < largest < before:
+        children, filed = _split(filed, leaf, branches)
+        children, totals = measured(write_through, children, largest=F.max("members"))
+        levels.append(children.drop("members"))
+        largest, before = totals["largest"] or 0, largest
+    names = ("node", "profile", "run_id AS target_run", "sample_id AS target", "0D AS reach")
+    return levels, filed.selectExpr(*names)
 
 
 def similar_samples(
-    profiles: DataFrame, limit: int = 5, recall: float = 0.96, tile: int = 4096, branches: int = 64
+    profiles: DataFrame, limit: int = 5, slack: float = 0.1, leaf: int = 512, branches: int = 64
 ) -> DataFrame:
     """For each sample, ``limit`` near samples of other runs, with their true distances.
 
-    At least about the share ``recall`` of the rows are exact nearest neighbours. A sample gets
-    fewer rows only if the other runs hold fewer samples.
+    A node is entered if its centre lies within the sample's bound plus the share ``slack`` of the
+    node's radius. A slack of 1 is exact. With many genes a member is hardly ever nearer than its
+    centre by much, so a small slack loses little. A sample gets fewer rows only if the other runs
+    hold fewer samples.
     """
-    tile = max(tile, 2 * limit)
-    levels, leaves = _build_tree(profiles, limit, tile, branches)
+    levels, leaves = _build_tree(profiles, limit, max(leaf, 2 * limit), branches)
 
-    def search(samples: DataFrame, beam: int) -> DataFrame:
-        queries = samples.withColumn("node", F.lit(_ROOT))
+    def search(queries: DataFrame, beam: int | None) -> DataFrame:
         for children in levels:
-            queries = _descend(queries, samples, children, beam, tile)
-        return _nearest(queries, leaves, limit, tile)
-
-    beam = limit
-    if levels:
-        trial = checkpoint(profiles.where(_is_drawn(_TRIAL_SAMPLES, profiles.count(), seed=1)))
-        at_root = (side.withColumn("node", F.lit(_ROOT)) for side in (trial, leaves))
-        exact = _nearest(*at_root, limit, tile)
-        radius = checkpoint(exact.groupBy(*SAMPLE).agg(F.max("distance").alias("radius")))
-        found = F.expr("coalesce(avg(int(distance <= radius + 1e-5)), 1)")
-        while search(trial, beam).join(radius, list(SAMPLE)).agg(found).first()[0] < recall:
-            beam *= 2
-    return search(profiles, beam).selectExpr(
+            queries = _descend(queries, children.withColumn("reach", slack * children.reach), beam)
+        return _nearest(queries, leaves, limit).select(*SAMPLE, "target_run", "target", "distance")
+
+    greedy = write_through(search(_at_root(profiles), beam=limit))
+    bounds = greedy.groupBy(*SAMPLE).agg(F.max("distance").alias("bound"))
+    bounded = _at_root(profiles).drop("bound").join(bounds, list(SAMPLE))
+    found = search(write_through(bounded), beam=None).union(greedy).distinct()
+    return top_rows(found, SAMPLE, ["distance", "target_run", "target"], limit).selectExpr(
         *SAMPLE, "rank", "target_run AS other_run_id", "target AS other_sample_id", "distance"
     )

@@ -12,10 +12,11 @@ from exprlake.functions.numbers import array_sum, or_zero
 from exprlake.operators.sample_labels import sample_cell_types
 from exprlake.operators.vectors import log_cpm, sample_vectors
 from exprlake.session import checkpoint
-from exprlake.skew import salted_join, with_position
+from exprlake.skew import Lookup, Side, compare_in_tiles, salted_join, stacked
 from exprlake.sources.tables import RUN, SAMPLE
 
 PROFILE_GENES = 40
+_TILE_ROWS = 2048
 
 
 def sample_profiles(facts: DataFrame, size: int = PROFILE_GENES) -> DataFrame:
@@ -42,6 +43,19 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
     return array_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
 
 
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance from every point to every centre, up to rounding."""
+    return (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
+
+
+def profile_sums(rows: DataFrame, *key: str) -> DataFrame:
+    """Per key, the number ``n`` of profiles and their ``sums`` gene by gene."""
+    entries = rows.select(*key, F.posexplode("profile")).groupBy(*key, "pos")
+    entries = entries.agg(F.sum("col").alias("sum"), F.count("*").alias("n"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]
+    return entries.groupBy(*key).agg(in_order.alias("sums"), F.max("n").alias("n"))
+
+
 def _mean_and_scatter(profiles: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums are taken around one real profile, so that equal profiles give exactly no scatter."""
     side = len(origin) + 1
@@ -84,44 +98,54 @@ def principal_components(profiles: DataFrame, components: int = 2) -> DataFrame:
     )
 
 
-def _centroids_without_own_dataset(samples: DataFrame) -> DataFrame:
-    """For each dataset and label, the mean profile of that label's samples in other datasets.
+def _own_centroids(labelled: DataFrame, overall: Lookup) -> Lookup:
+    """For each label that a dataset has, its mean profile in other datasets; null if in none."""
+    own = profile_sums(labelled, "dataset", "label").toDF("dataset", "label", "own_sums", "own_n")
+    others = F.col("n") - F.col("own_n")
+    centroid = F.when(others > 0, F.zip_with("sums", "own_sums", lambda a, b: (a - b) / others))
+    both = overall.join(own, spread=["dataset"])
+    return Lookup(both.select("dataset", "label", centroid.alias("centroid")), ["dataset"])
 
-    That is the label's overall sum less the dataset's own, so one pass serves all datasets.
-    """
-    values = samples.where(F.isnotnull("cell_type")).select(
-        "dataset", F.col("cell_type").alias("label"), F.posexplode("profile")
-    )
 
-    def sums_by(*key: str) -> DataFrame:
-        entries = values.groupBy(*key, "pos").agg(
-            F.sum("col").alias("sum"), F.count("*").alias("n")
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]
-        return entries.groupBy(*key).agg(in_order.alias("sums"), F.max("n").alias("n"))
-
-    labels = checkpoint(with_position(sums_by("label"), [], ["label"]))
-    positions = F.explode(F.sequence(F.lit(1), F.lit(max(labels.count(), 1)))).alias("position")
-    wanted = samples.select("dataset").distinct().select("dataset", positions)
-    own = sums_by("dataset", "label").withColumnsRenamed({"sums": "own_sums", "n": "own_n"})
-    both = salted_join(wanted, labels, ["position"], ["dataset"])
-    both = both.join(own, ["dataset", "label"], "left")
-
-    others = F.col("n") - or_zero("own_n")
-    centroid = F.transform(
-        "sums", lambda total, i: (total - or_zero(F.get("own_sums", i))) / others
-    )
-    return both.where(others > 0).select("dataset", "label", centroid.alias("centroid"))
+def _nearest_overall(samples: pa.Table, labels: pa.Table) -> pa.Table:
+    """Each sample's nearest labels: one more than its dataset has, so that one is foreign."""
+    labels = labels.sort_by("label")
+    centroids = as_matrix(labels["sums"]) / np.asarray(labels["n"])[:, None]
+    gaps = squared_distances(as_matrix(samples["profile"]), centroids)
+    row, place = np.nonzero(np.arange(len(labels)) <= np.asarray(samples["own_labels"])[:, None])
+    label = gaps.argsort(axis=1, kind="stable")[row, place]
+    found = samples.select([*SAMPLE, "dataset"]).take(row)
+    found = found.append_column("label", labels["label"].take(label))
+    return found.append_column("gap", pa.array(gaps[row, label]))
 
 
 def predict_cell_types(profiles: DataFrame, samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Predict each sample's cell type as that with the nearest mean profile in other datasets."""
+    """Predict each sample's cell type as that with the nearest mean profile in other datasets.
+
+    That is the label's overall mean, unless the sample's own dataset has the label. Only for those
+    few is the dataset's share taken out again.
+    """
     known = salted_join(profiles, runs.select("run_id", "dataset"), RUN, ["sample_id"])
     known = checkpoint(known.join(sample_cell_types(samples), list(SAMPLE), "left"))
-    closeness = F.struct(squared_distance("profile", "centroid"), "label")
+    labelled = known.where(F.isnotnull("cell_type")).withColumnRenamed("cell_type", "label")
+    overall = Lookup(profile_sums(labelled, "label"), ["label"])
+    own = _own_centroids(labelled, overall)
+    corrected = own.join(known, spread=SAMPLE).where(F.isnotnull("centroid"))
+    corrected = corrected.withColumn("gap", squared_distance("profile", "centroid"))
+
+    counted = Lookup(own.table.groupBy("dataset").count(), ["dataset"]).join(known, "left", SAMPLE)
+    counted = counted.withColumn("own_labels", or_zero("count"))
+    sides = (
+        Side(rows.withColumn("all", F.lit(0)), identity, F.lit(1 / _TILE_ROWS))
+        for rows, identity in ((counted, SAMPLE), (overall.table, ["label"]))
+    )
+    schema = "run_id string, sample_id string, dataset string, label string, gap double"
+    nearest = compare_in_tiles("all", *sides, _nearest_overall, schema)
+    foreign = Lookup.of_keys(own.table, ["dataset", "label"]).join(nearest, "left_anti", SAMPLE)
+
+    options = (x.select(*SAMPLE, F.struct("gap", "label").alias("option")) for x in (corrected, foreign))
     return (
-        salted_join(known, _centroids_without_own_dataset(known), ["dataset"], SAMPLE, "left")
-        .select(*SAMPLE, "cell_type", closeness.alias("closeness"))
-        .groupBy(*SAMPLE, "cell_type")
-        .agg(F.min("closeness")["label"].alias("predicted_cell_type"))
+        stacked(known.select(*SAMPLE, "cell_type"), *options)
+        .groupBy(*SAMPLE)
+        .agg(F.max("cell_type").alias("cell_type"), F.min("option")["label"].alias("predicted_cell_type"))
     )

@@ -131,7 +131,16 @@ def test_copies_do_not_crowd_rare_profiles_out_of_their_clusters(spark):
     assert clusters.where("distance > 1e-9").isEmpty()
 
 
-def _check_neighbours(found: pd.DataFrame, points: pd.DataFrame) -> None:
+def test_a_rare_distant_population_among_many_profiles_gets_its_own_cluster(spark):
+    noise = "sin(id * 1.7), cos(id * 2.3), id % 7 * 5 + sin(id)"
+    many = spark.range(100_000).selectExpr(
+        "'r' AS run_id", "string(id) AS sample_id", f"array({noise}, if(id < 3, 300, 0)) AS profile"
+    )
+    sizes = cluster_profiles(many).groupBy("cluster").count()
+    assert min(sizes.toPandas()["count"]) == 3
+
+
+def _check_neighbours(found: pd.DataFrame, points: pd.DataFrame, recall: float = 0.93) -> None:
     x, runs = points.to_numpy(), points.index.get_level_values(0).to_numpy()
     distances = np.where(runs[:, None] == runs, np.inf, np.linalg.norm(x[:, None] - x, axis=2))
     own = points.index.get_indexer(list(zip(found.run_id, found.sample_id)))
@@ -140,14 +149,15 @@ def _check_neighbours(found: pd.DataFrame, points: pd.DataFrame) -> None:
     assert len(set(zip(own, other))) == len(found)
     assert (np.bincount(own) == np.isfinite(distances).sum(axis=1).clip(max=5)).all()
     np.testing.assert_allclose(found.distance, distances[own, other], atol=1e-9)
-    assert (found.distance <= np.sort(distances)[own, 4] + 1e-9).mean() >= 0.93
+    assert (found.distance <= np.sort(distances)[own, 4] + 1e-9).mean() >= recall
     for _, rows in found.sort_values("rank").groupby(list(SAMPLE)):
         assert list(rows["rank"]) == list(range(1, len(rows) + 1))
         assert rows.distance.is_monotonic_increasing
 
 
 def test_similar_samples_against_all_distances(profiled, points):
-    _check_neighbours(similar_samples(profiled, tile=16, branches=4).toPandas(), points)
+    _check_neighbours(similar_samples(profiled, leaf=16, branches=4).toPandas(), points)
+    _check_neighbours(similar_samples(profiled, slack=1, leaf=16).toPandas(), points, recall=1)
 
 
 def test_similar_samples_beside_a_dominant_run_and_many_copies(spark):
@@ -156,9 +166,9 @@ def test_similar_samples_beside_a_dominant_run_and_many_copies(spark):
     rows += [(run, f"copy{n}", [9.0] * 6) for run in ("a", "hot", "z") for n in range(40)]
     rows += [(f"r{n % 9}", f"s{n}", draw.normal(4, 1, 6).tolist()) for n in range(200)]
     points = pd.DataFrame([row[2] for row in rows], pd.MultiIndex.from_tuples(r[:2] for r in rows))
-    _check_neighbours(similar_samples(table(spark, PROFILE, rows), tile=80).toPandas(), points)
+    _check_neighbours(similar_samples(table(spark, PROFILE, rows), leaf=80).toPandas(), points)
     few = rows[:30] + rows[-2:]
-    found = similar_samples(table(spark, PROFILE, few), tile=10).toPandas()
+    found = similar_samples(table(spark, PROFILE, few), leaf=10).toPandas()
     _check_neighbours(found, points.loc[[row[:2] for row in few]])
 
 
@@ -202,6 +212,10 @@ def test_imputation_beats_gene_means_and_never_sees_hidden_values(spark, study,
 def test_count_models_recover_the_simulated_effects(study, monkeypatch):
     monkeypatch.setattr(count_model, "SUMS_PER_TASK", 800)
     fits = count_model.fit_count_models(study.facts, study.samples).toPandas()
+    untested = fits[fits.reason.notna()].groupby(["run_id", "reason"]).size().to_dict()
+    assert untested == {("run0", "no_reads"): 1, ("unlisted", "no_labelled_samples"): GENES}
+    fits = fits[fits.reason.isna()].drop(columns="reason")
+    assert fits.converged.all()
     assert set(zip(fits.factor, fits.level, fits.baseline)) == {
         ("status", "treated", "control"),
         ("cell_type", "type1", "type0"),
@@ -220,14 +234,22 @@ def test_count_models_recover_the_simulated_effects(study, monkeypatch):
     assert (null.shrunken_log2_fold_change.abs() < null.log2_fold_change.abs()).all()
 
 
-def test_count_models_leave_out_what_cannot_be_tested(study):
+def test_count_models_say_why_a_gene_cannot_be_tested(study):
     confounded = study.samples.where(
         "run_id = 'run1' AND group_name IN ('type0.control', 'type1.treated', 'type2.control') "
         "OR run_id = 'run2' AND sample_id < 's06' "
         "OR run_id = 'run3' AND group_name = 'type0.control'"
     )
-    fits = count_model.fit_count_models(study.facts, confounded)
-    assert rows_of(fits.select("run_id", "level").distinct()) == [("run1", "type2")]
+    fits = count_model.fit_count_models(study.facts, confounded).toPandas()
+    assert (fits.reason.isna() == fits.p_value.notna()).all()
+    assert (fits.groupby("run_id").gene_id.nunique() >= GENES).all()
+    labelled = fits[fits.reason != "no_labelled_samples"]
+    assert set(zip(labelled.run_id, labelled.level, labelled.reason)) == {
+        ("run1", "type2", None),
+        *(("run1", level, "confounded") for level in ("type1", "treated")),
+        *(("run2", level, "no_replicates") for level in ("type1", "type2", "treated")),
+        ("run3", None, "no_comparison"),
+    }
 
 
 def test_count_models_do_not_depend_on_how_genes_are_dealt_to_tasks(study, monkeypatch):
@@ -269,3 +291,27 @@ def test_batch_effects_equal_a_ridge_fit_and_spare_the_biology(study):
     assert spread("corrected_log_cpm", "run_id", "group_name") < 0.15 * batches
     biology = spread("log_cpm", "group_name", "run_id")
     assert spread("corrected_log_cpm", "group_name", "run_id") == pytest.approx(biology, rel=0.01)
+
+
+def test_a_dataset_whose_latest_run_is_empty_is_in_the_compendium(spark, study):
+    later = table(spark, "dim_run", [("empty", "dataset of run1", "1", "c", "s", at(1))])
+    two_runs = study.facts.where("run_id IN ('run1', 'run2') AND gene_id < 3")
+    result = remove_batch_effects(study.runs.union(later), study.samples, two_runs)
+    currency = rows_of(result.select("run_id", "is_current").distinct())
+    assert currency == [("run1", False), ("run2", True)]
+
+
+def test_batch_effects_with_twenty_thousand_groups(spark):
+    """Each group has one sample in each of two runs, and the second run doubles gene 0."""
+    runs = table(spark, "dim_run", [(run, run, "1", "c", "s", at(0)) for run in "01"])
+    rows = spark.range(80_000).selectExpr(
+        "string(id % 2) AS run_id",
+        "id div 2 % 2 AS gene_id",
+        "string(id div 4) AS sample_id",
+        *(f"string(id div 4) AS {name}" for name in ("cell_type", "status", "group_name")),
+        "'library' AS library_name",
+        "if(id % 4 = 1, 20L, 10L) AS expression_value",
+    )
+    result = remove_batch_effects(runs, rows, rows).where("gene_id = 0").toPandas()
+    assert len(result) == 40_000
+    np.testing.assert_allclose(result.corrected_log_cpm, result.log_cpm.mean(), atol=1e-5)
