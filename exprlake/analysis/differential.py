@@ -1,6 +1,6 @@
 """Differences between biological states, and the noise between replicates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprlake.functions.significance import two_sided_p, with_q_value
@@ -12,39 +12,45 @@ from exprlake.sources.tables import GENE, RUN
 
 CONTROL = "control"
 
+_COMPARISON = ("run_id", "cell_type", "status")
 _SMALLEST_SQUARED_ERROR = 1e-12
 _SMALLEST_SPREAD = 1e-18
 
 
-def welch_tests(facts: DataFrame, samples: DataFrame, control: str = CONTROL) -> DataFrame:
-    """Welch's t-test on log CPM, of each status against the control of its run and cell type."""
+def welch_contrasts(facts: DataFrame, samples: DataFrame, control: str = CONTROL) -> DataFrame:
+    """The difference in log CPM between each status and the control of its run and cell type.
+
+    Its ``variance`` and degrees of ``freedom`` are null where the replicates hardly differ.
+    """
     labelled = cells(sequenced_vectors(facts, sample_conditions(samples)))
     sides = labelled.groupBy(*GENE, "cell_type", "status").agg(
         F.count("*").alias("n"),
         F.avg("log_cpm").alias("mean"),
         (F.var_samp("log_cpm") / F.count("*")).alias("error"),
     )
-    sides = checkpoint(sides.where("n >= 2"))
-    controls = sides.where(F.col("status") == control).selectExpr(
-        *GENE, "cell_type", "n AS n_control", "mean AS control_mean", "error AS control_error"
-    )
-    others = sides.where(F.col("status") != control)
-    pairs = others.join(controls.hint("merge"), [*GENE, "cell_type"])
+    own = F.when(F.col("status") == control, F.struct("n", "mean", "error"))
+    base = F.first(own, ignorenulls=True).over(Window.partitionBy(*GENE, "cell_type"))
+    pairs = sides.where("n >= 2").withColumn("base", base)
 
-    change, error = F.col("mean") - F.col("control_mean"), F.col("error") + F.col("control_error")
-    testable = error >= _SMALLEST_SQUARED_ERROR
-    freedom = error**2 / F.expr("pow(error, 2) / (n - 1) + pow(control_error, 2) / (n_control - 1)")
-    p_value = two_sided_p(F.when(testable, change / F.sqrt(error)), F.when(testable, freedom))
-    comparison = ["run_id", "cell_type", "status"]
-    tests = pairs.select(
-        *comparison,
+    error = F.col("error") + F.col("base.error")
+    variance = F.when(error >= _SMALLEST_SQUARED_ERROR, error)
+    shares = F.expr("pow(error, 2) / (n - 1) + pow(base.error, 2) / (base.n - 1)")
+    return pairs.where((F.col("status") != control) & F.isnotnull("base")).select(
+        *_COMPARISON,
         "gene_id",
         F.col("n").alias("n_status"),
-        "n_control",
-        change.alias("log2_fold_change"),
-        p_value.alias("p_value"),
+        F.col("base.n").alias("n_control"),
+        (F.col("mean") - F.col("base.mean")).alias("log2_fold_change"),
+        variance.alias("variance"),
+        F.try_divide(variance**2, shares).alias("freedom"),
     )
-    return with_q_value(tests, comparison)
+
+
+def welch_tests(facts: DataFrame, samples: DataFrame, control: str = CONTROL) -> DataFrame:
+    """Welch's t-test for each of the :func:`welch_contrasts`, adjusted within its comparison."""
+    p_value = two_sided_p(F.col("log2_fold_change") / F.sqrt("variance"), F.col("freedom"))
+    tests = welch_contrasts(facts, samples, control).withColumn("p_value", p_value)
+    return with_q_value(tests.drop("variance", "freedom"), _COMPARISON)
 
 
 def dispersion_trend(facts: DataFrame, samples: DataFrame, min_reads: int = 10) -> DataFrame:

@@ -1,13 +1,11 @@
 """Making counts comparable between samples."""
 
-from fractions import Fraction
-from functools import partial
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exprlake.functions.arrays import flat, owners
 from exprlake.functions.numbers import array_sum, sorted_median
 from exprlake.operators.vectors import (
     PER_MILLION,
@@ -73,31 +71,49 @@ def median_ratio_size_factors(facts: DataFrame) -> DataFrame:
     return sized.select(*SAMPLE, "genes_used", "size_factor")
 
 
-def _inside_trim(values: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each value is outside the lowest and the highest ``percent``; ties keep order."""
-    trimmed = len(values) * percent // 100
-    inside = np.zeros(len(values), bool)
-    inside[values.argsort(kind="stable")[trimmed : len(values) - trimmed]] = True
-    return inside
-
-
-def _trimmed_log_ratio(
-    trims: tuple[int, int], reads: np.ndarray, base: np.ndarray, total: float, base_total: float
-) -> float:
-    shared = (reads > 0) & (base > 0)
-    y, r = reads[shared], base[shared]
-    if len(y) < 2:
-        return 0.0
-    if int(y.max()) * int(r.max()) < 2**52:
-        ratio, level = y / r, y * r
-    else:
-        # Doubles could no longer tell all ratios and products apart.
-        ratio = np.array(list(map(Fraction, y.tolist(), r.tolist())))
-        level = y.astype(object) * r
-    kept = _inside_trim(ratio, trims[0]) & _inside_trim(level, trims[1])
-    y, r = y[kept], r[kept]
-    variance = (total - y).clip(min=1) / (total * y) + (base_total - r) / (base_total * r)
-    return np.average(np.log2((y / total) / (r / base_total)), weights=1 / variance)
+def _exact_ratio(y: Column, r: Column) -> list[Column]:
+    """The first three digits of y / r in base 2^63, which order all ratios of 63-bit counts."""
+    base, digits = F.lit(str(2**63)).cast("decimal(19,0)"), []
+    for _ in range(3):
+        digits.append(F.call_function("div", y, r))
+        y = (y % r).cast("decimal(19,0)") * base
+    return digits
+
+
+def _trimmed(genes: Column, percent: int) -> Column:
+    """The places of the genes outside the lowest and the highest ``percent``; ties keep order."""
+    cut = F.floor(F.size(genes) * percent / 100).cast("int")
+    return F.slice(F.sort_array(genes)["place"], cut + 1, F.size(genes) - 2 * cut)
+
+
+def _with_log_factor(vectors: DataFrame, ratio_trim: int, level_trim: int) -> DataFrame:
+    """Add the trimmed, precision-weighted mean log ratio of ``reads`` to ``base``."""
+    reads, base, total, base_total = map(F.col, ("reads", "base", "total", "base_total"))
+
+    def by_ratio(place: Column) -> Column:
+        return F.struct(*_exact_ratio(reads[place], base[place]), place.alias("place"))
+
+    def by_level(place: Column) -> Column:
+        return F.struct(reads[place].cast("decimal(19,0)") * base[place], place.alias("place"))
+
+    def precision(place: Column) -> Column:
+        y, r = reads[place], base[place]
+        own = F.greatest(total - y, F.lit(1)) / (total * y)
+        return 1 / (own + (base_total - r) / (base_total * r))
+
+    def weighted(place: Column) -> Column:
+        return precision(place) * F.log2((reads[place] / total) / (base[place] / base_total))
+
+    places = F.sequence(F.lit(0), F.size(reads) - 1)
+    orders = {"ratios": F.transform("shared", by_ratio), "levels": F.transform("shared", by_level)}
+    kept = F.array_intersect(*map(_trimmed, map(F.col, orders), (ratio_trim, level_trim)))
+    mean = array_sum(F.transform("kept", weighted)) / array_sum(F.transform("kept", precision))
+    return (
+        vectors.withColumn("shared", F.filter(places, lambda n: (reads[n] > 0) & (base[n] > 0)))
+        .withColumns(orders)
+        .withColumn("kept", kept)
+        .withColumn("log_factor", F.when(F.size("shared") >= 2, mean).otherwise(0.0))
+    )
 
 
 def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int = 5) -> DataFrame:
@@ -105,22 +121,13 @@ def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int
 
     The trims are the percentages of genes dropped at each end, by ratio and by expression level.
     """
-
-    @F.pandas_udf("double")
-    def log_factor(*columns: pd.Series) -> pd.Series:
-        return pd.Series(map(partial(_trimmed_log_ratio, (ratio_trim, level_trim)), *columns))
-
     vectors = sample_vectors(facts).where("has_reads")
     vectors = checkpoint(vectors.withColumn("library_size", library_size()))
     deepest = first_row(vectors, RUN, [F.desc("total"), F.desc("library_size"), "sample_id"])
     baseline = cells(deepest).selectExpr(*GENE, "reads AS base", "total AS base_total")
-    base = F.expr("transform(base, reads -> coalesce(reads, 0))")
-    factors = with_gene_values(vectors, baseline).select(
-        *SAMPLE,
-        "library_size",
-        log_factor("reads", base, "total", F.array_max("base_total")).alias("log_factor"),
-    )
-    factors = checkpoint(factors)
+    paired = with_gene_values(vectors, baseline).withColumn("base_total", F.array_max("base_total"))
+    factors = _with_log_factor(paired, ratio_trim, level_trim)
+    factors = checkpoint(factors.select(*SAMPLE, "library_size", "log_factor"))
     centres = factors.groupBy("run_id").agg(F.avg("log_factor").alias("centre"))
     return salted_join(factors, centres, RUN, ["sample_id"]).selectExpr(
         *SAMPLE,
@@ -130,19 +137,18 @@ def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int
     )
 
 
-def _share_targets(reads: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Give each count the target of its rank, and equal counts the mean of their targets."""
-    _, which, ties = np.unique(reads, return_inverse=True, return_counts=True)
-    return (np.add.reduceat(targets, ties.cumsum() - ties) / ties)[which]
+def _share_targets(reads: pa.Array, targets: pa.Array) -> pa.Array:
+    """In each sample, give a count the target of its rank, and equal counts the mean of theirs."""
+    sample, counts = owners(reads), flat(reads)
+    order = np.lexsort((counts, sample))
+    tie = np.cumsum((np.diff(counts[order], prepend=-1) != 0) | (np.diff(sample, prepend=-1) != 0)) - 1
+    values = np.empty(len(counts))
+    values[order] = (np.bincount(tie, flat(targets)) / np.bincount(tie))[tie]
+    return pa.ListArray.from_arrays(np.searchsorted(sample, np.arange(len(reads) + 1)), values)
 
 
 def quantile_normalize(facts: DataFrame) -> DataFrame:
     """Give a run's samples one distribution of counts, over the genes that they all have."""
-
-    @F.pandas_udf("array<double>")
-    def normalized(reads: pd.Series, targets: pd.Series) -> pd.Series:
-        return pd.Series(map(_share_targets, reads, targets))
-
     vectors = checkpoint(sequenced_vectors(facts))
     genes = _with_run_size(cells(vectors).groupBy(*GENE).count(), vectors)
     used = (
@@ -158,6 +164,6 @@ def quantile_normalize(facts: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "target")))["target"].alias("targets"))
     )
-    values = normalized("reads", "targets")
+    values = F.arrow_udf(_share_targets, "array<double>")("reads", "targets")
     shared = with_run_values(used, targets).withColumn("normalized_value", values)
     return cells(shared, "normalized_value").select(*CELL, "normalized_value")

@@ -8,13 +8,30 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Beyond this the t distribution is closer to the normal than log-gamma differences are exact.
+# Beyond this the t distribution is closer to the normal than its continued fraction is exact.
 _NORMAL_FROM = 1e8
 _MAX_TERMS = 20_000
 
 
-def _each(function, values: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(function, values.tolist()), float, len(values))
+def _log_beta_with_half(a: np.ndarray) -> np.ndarray:
+    """log B(a, 1/2), from the asymptotic series (DLMF 5.11.8) at a point moved well above zero."""
+    shift = 24
+    z = a + shift
+    series = 0.5 * np.log(z) - 1 / (8 * z) + 1 / (192 * z**3) - 1 / (640 * z**5) + 17 / (14336 * z**7)
+    steps = math.prod(1 + 0.5 / (a + step) for step in range(shift))
+    return math.lgamma(0.5) - series + np.log(steps)
+
+
+def normal_tails(z: np.ndarray) -> np.ndarray:
+    """The probability of a normal deviate at least this far from zero (DLMF 7.6.2 and 7.9.1)."""
+    x = np.abs(z) / math.sqrt(2)
+    near, far = np.minimum(x, 2), np.maximum(x, 2)
+    series, fraction = np.zeros_like(x), far
+    for term in range(80, 0, -1):
+        series = 1 + series * 2 * near**2 / (2 * term + 1)
+        fraction = far + term / 2 / fraction
+    density = np.exp(-x * x) / math.sqrt(math.pi)
+    return np.where(x < 2, 1 - 2 * near * density * series, density / fraction)
 
 
 def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -35,17 +52,18 @@ def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 def student_tails(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     """The probability of a t statistic at least this far from zero."""
-    df = np.minimum(freedom, _NORMAL_FROM)
+    tails, is_normal = np.empty(len(t)), freedom > _NORMAL_FROM
+    tails[is_normal] = normal_tails(t[is_normal])
+    t, df = t[~is_normal], freedom[~is_normal]
     half, x, rest = df / 2, df / (df + t * t), t * t / (df + t * t)
-    log_beta = _each(math.lgamma, half) + math.lgamma(0.5) - _each(math.lgamma, half + 0.5)
-    front = np.exp(-half * np.log1p(t * t / df) - log_beta) * np.sqrt(rest)
+    front = np.exp(-half * np.log1p(t * t / df) - _log_beta_with_half(half)) * np.sqrt(rest)
 
     # The fraction converges quickly on one side of the mode; the other follows by symmetry.
     direct = x < (half + 1) / (half + 2.5)
     a, b = np.where(direct, half, 0.5), np.where(direct, 0.5, half)
     part = front * _beta_fraction(a, b, np.where(direct, x, rest)) / a
-    normal = _each(math.erfc, np.abs(t) / math.sqrt(2))
-    return np.where(freedom > _NORMAL_FROM, normal, np.where(direct, part, 1 - part))
+    tails[~is_normal] = np.where(direct, part, 1 - part)
+    return tails
 
 
 def two_sided_p(t: Column, freedom: Column) -> Column:
