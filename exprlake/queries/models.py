@@ -7,6 +7,7 @@ from exprlake.analysis import (
     clustering,
     count_model,
     imputation,
+    meta_analysis,
     neighbours,
     profiles,
 )
@@ -53,3 +54,9 @@ def remove_batch_effects(spark: SparkSession, folder: str) -> DataFrame:
     """All datasets as one compendium of log CPM, without run and flowcell effects."""
     runs, samples = read_runs(spark, folder), read_samples(spark, folder)
     return batch_effects.remove_batch_effects(runs, samples, read_facts(spark, folder))
+
+
+def expression_meta_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status's effect on each gene, pooled over all independent studies."""
+    runs, samples = read_runs(spark, folder), read_samples(spark, folder)
+    return meta_analysis.meta_analysis(runs, samples, read_facts(spark, folder))
