@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import exprlake
 from exprlake.functions.times import now
-from exprlake.operators.provenance import raw_file_digests, requested_urls
+from exprlake.operators.provenance import ROLES, raw_file_digests, requested_urls
 from exprlake.operators.user_sql import NotAQuery, warehouse_sql
 from exprlake.plans.curate import curate, read_curated
 from exprlake.plans.gate import (
@@ -23,11 +23,13 @@ from exprlake.plans.gate import (
     gate,
     raise_on_failure,
     read_quality_results,
+    read_scripts,
     run_sql_checks,
 )
 from exprlake.plans.ingest import ingest
 from exprlake.plans.load import WAREHOUSE, load, read_warehouse
-from exprlake.plans.publish import export_matrices, write_reports
+from exprlake.plans.pairs import FilePairs
+from exprlake.plans.publish import export_matrices, gate_and_report, write_reports
 from exprlake.plans.validate import Settings, read_headers, validate
 from exprlake.plans.workflow import Lake
 from exprlake.queries import audit, deliveries, expression, models, raw, streams, warehouse
@@ -112,6 +114,20 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Star:
     return read_warehouse(spark, _holding(spark, args.warehouse, "dim_run"))
 
 
+def _scripts(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_scripts(spark, args.sql) if args.sql else None
+
+
+def _file_pair(spark: SparkSession, args: Namespace) -> FilePairs:
+    if not (args.counts and args.samples):
+        raise UsageError("Give either --raw or both --counts and --samples.")
+    urls = {f"{role}_url": qualified(spark, getattr(args, role)) for role in ROLES}
+    values = {"run_id": args.run_id or str(uuid.uuid5(uuid.NAMESPACE_URL, repr(urls))), **urls}
+    request = spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    files = files_at(requested_urls(request).table)
+    return FilePairs.open(request, files, Settings(args.null_limit))
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out, compression="zstd")
@@ -121,7 +137,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take deliveries through all six stages; run it again to resume."""
-    lake = Lake(spark, args.out, Settings(args.null_limit))
+    lake = Lake(spark, args.out, Settings(args.null_limit), scripts=_scripts(spark, args))
     outcomes = checkpoint(lake.run(*_deliveries(spark, args), skip_loaded=args.skip_loaded))
     outcomes.groupBy("outcome").count().show()
     raise_on_failure(outcomes, "outcome", "REPORTED")
@@ -133,17 +149,25 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Validate the runs of a raw folder."""
-    runs = published_runs(spark, _existing(spark, args.raw))
-    matrices, sheets = read_headers(RawLayer.read_files(args.raw, runs))
-    digests = raw_file_digests(args.raw, runs)
-    raise_on_failure(validate(matrices, sheets, args.out, args.null_limit, digests))
+    """Validate a matrix and its sheet, plain or gzip, or the runs of a raw folder."""
+    if args.raw:
+        runs = published_runs(spark, _existing(spark, args.raw))
+        layer = RawLayer.read_files(args.raw, runs)
+        files = read_headers(layer.matrix_lines, layer.sheet_lines)
+        verdicts = validate(*files, args.out, args.null_limit, raw_file_digests(args.raw, runs))
+    else:
+        verdicts = _file_pair(spark, args).validate(args.out)
+    verdicts.select("run_id", "status", "gene_count", "sample_count", "expression_value_count").show()
+    raise_on_failure(verdicts)
 
 
 def _curate(spark: SparkSession, args: Namespace) -> None:
-    """Write the valid runs of a raw folder as typed Parquet."""
-    files = RawLayer.read_files(args.raw, published_runs(spark, _existing(spark, args.raw)))
-    curate(files, args.out, Settings(args.null_limit))
+    """Write a matrix and its sheet, or the valid runs of a raw folder, as typed Parquet."""
+    if args.raw:
+        layer = RawLayer.read_files(args.raw, published_runs(spark, _existing(spark, args.raw)))
+        raise_on_failure(curate(layer, args.out, Settings(args.null_limit))[0])
+    else:
+        raise_on_failure(_file_pair(spark, args).curate(args.out), good="CURATED")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -153,8 +177,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _gate(spark: SparkSession, args: Namespace) -> None:
-    """Run the eight quality checks on every run."""
-    raise_on_failure(gate(_warehouse(spark, args), args.out))
+    """Run the eight quality checks, and any SQL checks, on every run."""
+    raise_on_failure(gate(_warehouse(spark, args), args.out, _scripts(spark, args)))
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Gate every run, and keep a report for just those that pass."""
+    verdicts = gate_and_report(_warehouse(spark, args), _scripts(spark, args), args.out)
+    raise_on_failure(verdicts.drop("report"))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -203,8 +233,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job(*inputs, args.out, every=args.every).awaitTermination()
 
 
-def _option_groups() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
-    sources, limit, output = (ArgumentParser(add_help=False) for _ in range(3))
+def _option_groups() -> tuple[ArgumentParser, ...]:
+    sources, unpacked, limit, checks, output = (ArgumentParser(add_help=False) for _ in range(5))
+    unpacked.add_argument("--raw", metavar="FOLDER", help="a raw folder, instead of two files")
+    unpacked.add_argument("--counts", help="location of a count matrix")
+    unpacked.add_argument("--samples", help="location of its sample sheet")
+    unpacked.add_argument("--run-id", help="by default derived from the two locations")
+    checks.add_argument("--sql", action="append", metavar="FILE", help="a check that runs must pass")
     sources.add_argument("--requests", help="JSON lines or .parquet with one request per row")
     sources.add_argument("--files", help="Parquet table of landed files; by default urls are read")
     sources.add_argument("--dataset", help="name of the dataset, for a single delivery")
@@ -218,14 +253,14 @@ def _option_groups() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
     )
     output.add_argument("--out", help="write the result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=50, help="rows to show without --out")
-    return sources, limit, output
+    return sources, unpacked, limit, checks, output
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="exprlake", description=exprlake.__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
-    sources, limit, output = _option_groups()
+    sources, unpacked, limit, checks, output = _option_groups()
 
     def add(action: Callable, folders: str, *groups: ArgumentParser) -> ArgumentParser:
         name, about = action.__name__.lstrip("_"), action.__doc__
@@ -235,14 +270,15 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return command
 
-    add(_run, "out", sources, limit).add_argument(
+    add(_run, "out", sources, limit, checks).add_argument(
         "--skip-loaded", action="store_true", help="skip content that is loaded and passed its gate"
     )
     add(_ingest, "out", sources)
-    add(_validate, "raw out", limit)
-    add(_curate, "raw out", limit)
+    add(_validate, "out", unpacked, limit)
+    add(_curate, "out", unpacked, limit)
     add(_load, "curated out")
-    add(_gate, "warehouse out")
+    add(_gate, "warehouse out", checks)
+    add(_release, "warehouse out", checks)
     add(_check, "warehouse scripts out")
     add(_report, "warehouse quality out")
     add(_export, "warehouse out")

@@ -17,16 +17,18 @@ def is_json_object(body: Column | str) -> Column:
     """Whether the text is exactly one complete JSON object. Never null.
 
     ``from_json`` ignores whatever follows the first value, so the text is read as the first of
-    two array elements: the second is reached only if the first ends where the text does.
+    two array elements: the second is reached only if the first ends where the text does. It holds
+    the text's own digest, which no text can forge.
     """
-    closed = F.concat(F.lit("["), body, F.lit(',{"_end":"end"}]'))
-    pair = F.from_json(closed, "array<struct<_end string>>", _STRICT)
-    # The lambda binds the parsed value, so that the text is parsed once.
-    return F.coalesce(F.exists(F.array(pair), _is_object_then_end), F.lit(False))
+    digest = F.sha2(body, 256)
+    closed = F.concat(F.lit("["), body, F.lit(',{"_end":"'), digest, F.lit('"}]'))
 
+    def is_object_then_end(pair: Column) -> Column:
+        return (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & (F.get(pair, 1)["_end"] == digest)
 
-def _is_object_then_end(pair: Column) -> Column:
-    return (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & (F.get(pair, 1)["_end"] == "end")
+    pair = F.from_json(closed, "array<struct<_end string>>", _STRICT)
+    # The lambda binds the parsed value, so that the text is parsed once.
+    return F.coalesce(F.exists(F.array(pair), is_object_then_end), F.lit(False))
 
 
 def read_object(body: Column | str, schema: str) -> Column:

@@ -35,9 +35,13 @@ def group_name(cell_type: Column | str, status: Column | str) -> Column:
     return F.concat(cell_type, F.lit("."), status)
 
 
-def run_file(name: str) -> Column:
-    """The relative path of one of a run's files, safe whatever the run id holds."""
-    return F.concat(F.lit("run_id="), F.url_encode("run_id"), F.lit(f"/{name}"))
+def run_file(name: str, sha256: str | None = None) -> Column:
+    """The relative path of one of a run's files, safe whatever the run id holds.
+
+    With the column of its ``sha256``, each version of the file has a path of its own.
+    """
+    version = (F.lit("/sha256="), F.url_encode(F.lower(sha256))) if sha256 else ()
+    return F.concat(F.lit("run_id="), F.url_encode("run_id"), *version, F.lit(f"/{name}"))
 
 
 def pass_if(condition: Column) -> Column:

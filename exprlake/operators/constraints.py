@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.labels import any_null, names_where, pass_if
 from exprlake.functions.numbers import or_zero
-from exprlake.operators.quality import run_tallies
-from exprlake.session import checkpoint, concurrently
+from exprlake.session import concurrently
 from exprlake.skew import Lookup, splittable_join, stacked
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, STAR_TABLES, Star
 
@@ -52,16 +51,17 @@ def _orphans(facts: DataFrame, parent: DataFrame, key: tuple[str, ...]) -> DataF
 def foreign_key_violations(star: Star) -> DataFrame:
     """One row per fact and ``parent_table`` that lacks the run, gene or sample it names."""
 
-    def violations(name: str) -> DataFrame:
-        # Unknown keys are found among the distinct ones and are usually few, so facts stay put.
-        key = PRIMARY_KEYS[name]
-        named = star.facts.select(*key).distinct()
-        unknown = Lookup(_orphans(named.dropna(), star.by_name()[name], key), key)
-        return stacked(unknown.pick(star.facts), star.facts.where(any_null(key))).select(
-            F.lit(name).alias("parent_table"), *CELL, "library_name", "expression_value"
-        )
+    def known_keys(name: str) -> Lookup:
+        keys = star.by_name()[name].select(*PRIMARY_KEYS[name]).distinct()
+        return Lookup(keys.withColumn(name, F.lit(True)), PRIMARY_KEYS[name])
 
-    return stacked(*concurrently(star.facts.sparkSession, violations, PARENT_TABLES))
+    facts = star.facts
+    for parent in concurrently(facts.sparkSession, known_keys, PARENT_TABLES):
+        facts = parent.join(facts, "left", CELL if parent.keys == list(RUN) else ())
+    lacking = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in PARENT_TABLES)))
+    return facts.where(any_null(PARENT_TABLES)).select(
+        F.explode(lacking).alias("parent_table"), *CELL, "library_name", "expression_value"
+    )
 
 
 def _duplicate_rows() -> Column:
@@ -74,9 +74,15 @@ def meets_constraints() -> Column:
     return (F.col("run_rows") == 1) & (faults == 0)
 
 
-def load_verdicts(star: Star) -> DataFrame:
+def broken_constraints() -> Column:
+    """The kinds of violation that a run's tallies show, joined by commas."""
+    orphans = F.expr("if(run_rows = 0, fact_rows, gene_orphans + sample_orphans)")
+    counts = (F.col("null_rows"), _duplicate_rows(), orphans)
+    return names_where({name: count > 0 for name, count in zip(VIOLATIONS, counts)})
+
+
+def load_verdicts(star: Star, tallies: DataFrame) -> DataFrame:
     """Per run, its rows that break each kind of constraint, and whether it may be loaded."""
-    tallies = checkpoint(run_tallies(star))
     # A fact can lack both parents only in the few runs that have both kinds of orphan.
     unclear = star.only(tallies.where("least(run_rows, gene_orphans, sample_orphans) > 0"))
     without_both = _orphans(_orphans(unclear.facts, unclear.samples, SAMPLE), unclear.genes, GENE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.json_text import JSON_OUTPUT, is_json_object
 from exprlake.functions.labels import pass_if, passed
-from exprlake.operators.quality import gate_verdicts
+from exprlake.operators.quality import passes_all_checks, run_tallies
 from exprlake.session import checkpoint
 from exprlake.skew import Lookup, first_row, salted_join, splittable_join, stacked
 from exprlake.sources.documents import scan_manifests
@@ -45,13 +45,12 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     return members.select("url", "first_url", "copies")
 
 
-def _requested_files(requests: DataFrame) -> DataFrame:
-    """One row per request and role, with the ``url`` and ``expected`` MD5."""
+def requested_files(requests: DataFrame, **fields: str) -> DataFrame:
+    """One row per request and ``role``, with its ``url`` and more of the role's ``fields``."""
     files = (
         F.struct(
             F.lit(role).alias("role"),
-            F.col(f"{role}_url").alias("url"),
-            F.col(f"{role}_md5").alias("expected"),
+            *(F.col(f"{role}_{field}").alias(name) for name, field in {"url": "url", **fields}.items()),
         )
         for role in ROLES
     )
@@ -60,22 +59,19 @@ def _requested_files(requests: DataFrame) -> DataFrame:
 
 def requested_urls(requests: DataFrame) -> Lookup:
     """Every ``url`` that some request names."""
-    return Lookup.of_keys(_requested_files(requests), ["url"])
+    return Lookup(requested_files(requests).select("url"), ["url"])
 
 
 def digest_requested(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Digest each requested file once, however many requests name it."""
-    urls = requested_urls(requests)
-    # With very many requests, hashing the few files that nobody asked for beats shuffling all.
-    return digest_files(urls.pick(files) if urls.is_small else files)
+    """Digest each requested file once, however many requests name it, and open no other."""
+    return digest_files(requested_urls(requests).pick(files))
 
 
 def verify_checksums(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Compare the publisher's MD5s with those of the unpacked matrix and the stored sheet."""
     requests = requests.distinct()
-    found = splittable_join(
-        _requested_files(requests), digest_requested(requests, files), ["url"], "left"
-    )
+    wanted = requested_files(requests, expected="md5")
+    found = splittable_join(wanted, digest_requested(requests, files), ["url"], "left")
     observed = F.when(F.col("role") == "counts", F.col("unpacked.md5"))
     observed = observed.otherwise(F.col("stored.md5"))
     return found.select(
@@ -93,11 +89,10 @@ def verify_deliveries(requests: DataFrame, digests: DataFrame) -> DataFrame:
 
     Adds when each file landed, and the sizes and SHA-256s for the manifest, null unless PASS.
     """
-    paired = requests.distinct()
-    for role in ROLES:
-        file = F.struct("landed_at", "stored", "unpacked").alias(role)
-        side = digests.select(F.col("url").alias(f"{role}_url"), file)
-        paired = splittable_join(paired, side, [f"{role}_url"], "left")
+    wanted = requests.withColumn("url", F.explode(F.array(*(f"{role}_url" for role in ROLES))))
+    file = F.when(F.isnotnull("stored"), F.struct("landed_at", "stored", "unpacked"))
+    files = (F.max(F.when(F.col("url") == F.col(f"{role}_url"), file)).alias(role) for role in ROLES)
+    paired = splittable_join(wanted, digests, ["url"], "left").groupBy(*requests.columns).agg(*files)
 
     status = (
         F.when(F.isnull("counts"), "NO_COUNTS")
@@ -169,7 +164,8 @@ def changed_sources(deliveries: DataFrame, loaded: Star) -> DataFrame:
     key = list(SOURCE_FINGERPRINT)
     delivered = deliveries.where(passed()).select(*key).distinct()
     alike = checkpoint(splittable_join(loaded.runs, delivered, key, "left_semi"))
-    sound = alike.join(gate_verdicts(loaded.only(alike)).where(passed()), "run_id", "left_semi")
+    passing = run_tallies(loaded.only(alike)).where(passes_all_checks())
+    sound = alike.join(passing, "run_id", "left_semi")
     matches = first_row(sound, key, [F.desc("loaded_at"), "run_id"])
     matches = matches.select(*key, F.col("run_id").alias("matched_run_id"))
 
@@ -222,7 +218,7 @@ def raw_file_digests(folder: str, runs: DataFrame) -> DataFrame:
         )
         for role, name in zip(ROLES, (COUNTS_FILE, SAMPLES_FILE))
     )
-    return checkpoint(counts.join(samples, "run_id"))
+    return checkpoint(runs.select("run_id").join(counts, "run_id", "left").join(samples, "run_id", "left"))
 
 
 def raw_integrity(raw: RawLayer) -> DataFrame:

@@ -1,6 +1,6 @@
 """The eight warehouse quality checks, evaluated within each run."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ CHECKS = {
     "expression_matrix_complete": ("1", "NOT fact_rows <=> try_multiply(gene_rows, sample_rows)"),
 }
 
+_PARENTS = ("gene", "sample")
+
 
 def check_results(checks: Mapping[str, tuple[str, str]]) -> Column:
     """An array of check results in order of name, from SQL for records checked and failed."""
@@ -37,68 +39,78 @@ def check_results(checks: Mapping[str, tuple[str, str]]) -> Column:
     return F.array(*results)
 
 
-def _flags(table: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
+def _flags(table: DataFrame, *key: Column | str, **conditions: Column) -> DataFrame:
     return table.select(*key, *(met.cast("long").alias(name) for name, met in conditions.items()))
 
 
-def _relationship(per_key: DataFrame, parent: str) -> DataFrame:
-    """What joining facts to a dimension would give, from both row counts per key."""
-    parents, facts = F.col(f"{parent}_rows"), F.col("facts")
-    matches = F.when(F.isnull(f"{parent}_id"), 0).otherwise(parents)
-    return per_key.withColumns(
-        {
-            f"{parent}_links": facts * F.greatest(matches, F.lit(1)),
-            f"{parent}_orphans": F.when(matches == 0, facts),
-            "repeated_parents": F.greatest(matches - 1, F.lit(0)),
-        }
-    ).drop(f"{parent}_id", "facts")
+def _fact_tallies(facts: DataFrame) -> DataFrame:
+    """The facts of each key, counted once and then listed under its gene and under its sample."""
+    keys = facts.groupBy(*CELL).agg(
+        F.count("*").alias("facts"),
+        F.count_if(F.col("expression_value") < 0).alias("negative_facts"),
+        F.count_if(any_null(facts.columns)).alias("null_rows"),
+    )
+    of_gene, is_keyed = F.col("parent") == "gene", (~any_null(CELL)).cast("long")
+    once = {
+        "sample_id": F.col("sample_id"),
+        "fact_rows": F.col("facts"),
+        "keyed_facts": is_keyed * F.col("facts"),
+        "distinct_keys": is_keyed,
+        "negative_facts": F.col("negative_facts"),
+        "null_rows": F.col("null_rows"),
+    }
+    return keys.withColumn("parent", F.explode(F.lit(list(_PARENTS)))).select(
+        "run_id",
+        "parent",
+        "facts",
+        F.when(of_gene, F.col("gene_id")).alias("gene_id"),
+        *(F.when(~of_gene, value).alias(name) for name, value in once.items()),
+    )
+
+
+def _relationships(per_key: DataFrame) -> DataFrame:
+    """What joining facts to each dimension would give, from both row counts per key."""
+    has_key = F.isnotnull("gene_id") | F.isnotnull("sample_id")
+    matches = F.when(has_key, F.col("gene_rows") + F.col("sample_rows")).otherwise(0)
+    columns = {"repeated_parents": F.greatest(matches - 1, F.lit(0))}
+    for parent in _PARENTS:
+        facts = F.when(F.col("parent") == parent, F.col("facts"))
+        columns[f"{parent}_links"] = facts * F.greatest(matches, F.lit(1))
+        columns[f"{parent}_orphans"] = F.when(matches == 0, facts)
+    return per_key.withColumns(columns).drop("parent", "gene_id", "sample_id", "facts")
 
 
 def run_tallies(star: Star) -> DataFrame:
-    """Per run, every count that the quality checks and the load constraints need.
+    """Per run, every count that the quality checks and the load constraints need, from one scan.
 
     Facts and dimension rows are counted per key side by side instead of being joined, so a hot
     key shrinks before the shuffle. Only the count of distinct keys shuffles as much as the facts.
     """
     runs, genes, samples, facts = star.by_name().values()
     every = F.lit(True)
-    per_gene = add_up(
-        GENE,
-        _flags(facts, GENE, facts=every),
+    per_key = add_up(
+        ["parent", *CELL],
+        _fact_tallies(facts),
         _flags(
             genes,
-            GENE,
+            *GENE,
+            F.lit("gene").alias("parent"),
             gene_rows=every,
             null_gene_ids=F.isnull("gene_id"),
             non_positive_lengths=F.col("gene_length") <= 0,
             null_rows=any_null(genes.columns),
         ),
-    )
-    per_sample = add_up(
-        SAMPLE,
-        _flags(
-            facts,
-            SAMPLE,
-            facts=every,
-            keyed_facts=~any_null(CELL),
-            negative_facts=F.col("expression_value") < 0,
-            null_rows=any_null(facts.columns),
-        ),
         _flags(
             samples,
-            SAMPLE,
+            *SAMPLE,
+            F.lit("sample").alias("parent"),
             sample_rows=every,
             incomplete_samples=any_null(samples.columns),
             null_rows=any_null(samples.columns),
         ),
     )
-    return add_up(
-        RUN,
-        _flags(runs, RUN, run_rows=every, null_rows=any_null(runs.columns)),
-        _relationship(per_gene, "gene"),
-        _relationship(per_sample.withColumn("fact_rows", F.col("facts")), "sample"),
-        _flags(facts.where(~any_null(CELL)).select(*CELL).distinct(), RUN, distinct_keys=every),
-    )
+    listed = _flags(runs, *RUN, run_rows=every, null_rows=any_null(runs.columns))
+    return add_up(RUN, listed, _relationships(per_key))
 
 
 def quality_suite(star: Star) -> DataFrame:
@@ -111,12 +123,11 @@ def passes_all_checks() -> Column:
     return F.expr(" AND ".join(f"bigint({failed}) = 0" for _, failed in CHECKS.values()))
 
 
-def gate_verdicts(star: Star) -> DataFrame:
-    """Per run, how many and which checks fail, its ``status``, and the ``checks`` themselves."""
+def gate_verdicts(tallies: DataFrame) -> DataFrame:
+    """From a run's tallies: how many and which checks fail, its ``status``, and the ``checks``."""
     failing = F.filter("checks", lambda check: check["status"] != "PASS")["check_name"]
     return (
-        run_tallies(star)
-        .select("run_id", check_results(CHECKS).alias("checks"))
+        tallies.select("run_id", check_results(CHECKS).alias("checks"))
         .withColumn("failing", failing)
         .select(
             "run_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.labels import pass_if
-from exprlake.functions.numbers import PLAIN_INTEGER, exact_sum, or_zero, with_number
+from exprlake.functions.numbers import PLAIN_INTEGER, exact_sum, with_number
 from exprlake.operators.quality import check_results
 from exprlake.operators.reshape import numeric_gene_rows
 from exprlake.skew import add_up, salted_join, splittable_join, stacked
@@ -52,33 +52,56 @@ def header_tallies(matrices: Matrices) -> DataFrame:
     )
 
 
-def gene_tallies(matrices: Matrices) -> DataFrame:
-    """Per matrix: its rows, and its faults in row widths, gene ids and gene lengths."""
-    tallies = {
+def _count_faults() -> dict[str, Column]:
+    conditions = (
+        F.isnull("count_text"),
+        _is_negative("count_text", "count"),
+        F.isnotnull("count_text") & ~F.col("count.whole"),
+    )
+    return dict(zip(COUNT_FAULTS, conditions))
+
+
+def row_tallies(matrices: Matrices) -> DataFrame:
+    """Per matrix and gene id, from one pass: rows, and faults in widths, ids, lengths and counts.
+
+    ``first_fault`` codes the leftmost faulty library and its first kind of fault, as its position
+    times three plus the place in ``COUNT_FAULTS``.
+    """
+    last = F.when(_needs_closer_look(matrices.dialect), F.col("width")).otherwise(0)
+    # The row itself stands at the position before the first library, and is often the only one.
+    positions = F.sequence(F.lit(FIRST_LIBRARY - 1), F.greatest(last, F.lit(FIRST_LIBRARY - 1)))
+    texts = F.transform(positions, lambda position: F.get("fields", position - 1))
+    rows = numeric_gene_rows(matrices).withColumns(_width_faults())
+    fields = rows.select(matrices.key, "gene", "length", *_width_faults(), F.posexplode(texts))
+    fields = fields.withColumn("count_text", matrices.dialect.value(F.col("col")))
+
+    of_rows = {
         "matrix_rows": F.lit(True),
-        **_width_faults(),
+        **{name: F.col(name) for name in _width_faults()},
         "bad_gene_ids": F.isnull("gene.value"),
         "bad_lengths": F.isnull("length.value"),
         "non_positive_lengths": F.col("length.sign") <= 0,
     }
-    per_id = numeric_gene_rows(matrices).groupBy(matrices.key, F.col("gene.exact").alias("id"))
+    is_row, position = F.col("pos") == 0, F.col("pos") + FIRST_LIBRARY - 1
+    faults = {name: ~is_row & fault for name, fault in _count_faults().items()}
+    tallies = {name: is_row & condition for name, condition in of_rows.items()} | faults
+    codes = (F.when(fault, position * len(faults) + n) for n, fault in enumerate(faults.values()))
+    per_id = (
+        with_number(fields, "count_text", "count")
+        .groupBy(matrices.key, F.col("gene.exact").alias("id"))
+        .agg(*_count_each(tallies), F.min(F.coalesce(*codes)).alias("first_fault"))
+    )
     repeats = F.when(F.isnotnull("id"), F.col("matrix_rows") - 1)
-    counted = per_id.agg(*_count_each(tallies)).withColumn("repeated_gene_ids", repeats)
-    return add_up([matrices.key], counted.drop("id"))
+    return per_id.withColumn("repeated_gene_ids", repeats).drop("id")
 
 
 def count_tallies(matrices: Matrices) -> DataFrame:
     """Per library that may have any: its missing, negative and non-integer counts."""
     cells = matrices.unpivot(matrices.gene_rows().where(_needs_closer_look(matrices.dialect)))
-    conditions = (
-        F.isnull("count_text"),
-        _is_negative("count_text", "count"),
-        F.isnotnull("count_text") & ~F.col("count.whole"),
-    )
     return (
         with_number(cells, "count_text", "count")
         .groupBy(matrices.key, "position", "library_name")
-        .agg(*_count_each(dict(zip(COUNT_FAULTS, conditions))))
+        .agg(*_count_each(_count_faults()))
     )
 
 
@@ -124,7 +147,7 @@ def structure_checks(matrices: Matrices, sheets: Sheets) -> DataFrame:
         "recognised = 1 AND missing_columns = '' AND long_rows = 0 "
         "AND least(library_count, matrix_rows, sheet_rows) > 0"
     )
-    listed = (files.lines.select(key) for files in (matrices, sheets))
+    listed = (side.files.select(key) for side in (matrices, sheets))
     tallies = add_up([key], header_tallies(matrices), *widths, *listed)
     return with_missing_columns(tallies, sheets).select(
         key,
@@ -149,7 +172,7 @@ def gene_checks(matrices: Matrices) -> DataFrame:
         "raw_length_positive": "non_positive_lengths",
     }
     checks = check_results({name: ("matrix_rows", failed) for name, failed in failures.items()})
-    tallies = add_up([key], matrices.headers.select(key), gene_tallies(matrices))
+    tallies = add_up([key], matrices.headers.select(key), row_tallies(matrices))
     return tallies.select(key, F.inline(checks))
 
 
@@ -157,11 +180,10 @@ def library_count_checks(matrices: Matrices) -> DataFrame:
     """Missing, negative and non-integer counts in each library of each recognised matrix."""
     matrices, key = matrices.recognised(), matrices.key
     library = [key, "position", "library_name"]
-    faults = add_up(library, matrices.libraries().select(*library), count_tallies(matrices))
-    heights = matrices.rows().groupBy(key).count()
-    return salted_join(faults, heights, [key], ["position"], "left").select(
+    heights = matrices.libraries("height").select(*library, "height")
+    return add_up(library, heights, count_tallies(matrices)).select(
         *library,
-        or_zero("count").alias("records_checked"),
+        F.col("height").alias("records_checked"),
         *COUNT_FAULTS,
         pass_if(F.greatest(*COUNT_FAULTS) == 0).alias("status"),
     )

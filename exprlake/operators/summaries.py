@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from exprlake.functions.labels import passed
 from exprlake.functions.numbers import exact_sum, or_zero
 from exprlake.functions.times import utc_text
-from exprlake.session import checkpoint
-from exprlake.skew import add_up, first_row, salted_join, stacked, with_position
+from exprlake.skew import Lookup, add_up, first_row, stacked, with_position
+from exprlake.sources.documents import ROW_COUNTS
 from exprlake.sources.tables import RUN, Star
 
+REPORT_ORDER = ("place", "group_name")
+
 # The report before and after its table of groups: each line's format, then SQL for its value.
 _REPORT_HEAD = (
     ("# Pipeline run report",),
@@ -57,16 +59,32 @@ def warehouse_counts(star: Star) -> DataFrame:
     return stacked(counts, add_up([], counts.drop("run_id")))
 
 
+def run_sizes(star: Star) -> DataFrame:
+    """:func:`run_counts` with the ``total_count`` of all facts and the ``group_count``."""
+    groups = star.samples.groupBy("run_id", "group_name").agg(F.count("*").alias("samples"))
+    rows = stacked(
+        star.runs.select("run_id"),
+        star.genes.selectExpr("run_id", "1 AS genes"),
+        groups.drop("group_name"),
+        star.facts.selectExpr("run_id", "1 AS facts", "expression_value"),
+    )
+    return rows.groupBy("run_id").agg(
+        F.count("genes").alias("genes"),
+        or_zero(F.sum("samples")).alias("samples"),
+        F.count("facts").alias("expression_rows"),
+        F.when(F.count("facts") == 0, 0).otherwise(exact_sum("expression_value")).alias("total_count"),
+        F.count("samples").alias("group_count"),
+    )
+
+
 def run_contents(star: Star) -> DataFrame:
     """Each ``dim_run`` row with the run's row counts and the sum of its counts."""
-    totals = star.facts.groupBy("run_id").agg(exact_sum("expression_value").alias("total"))
-    runs = star.runs.join(run_counts(star), "run_id").join(totals, "run_id", "left")
-    return runs.select(
+    return star.runs.join(run_sizes(star), "run_id").select(
         *star.runs.columns,
         F.col("genes").alias("gene_rows"),
         F.col("samples").alias("sample_rows"),
         F.col("expression_rows").alias("fact_rows"),
-        F.when(F.col("expression_rows") == 0, 0).otherwise(F.col("total")).alias("total_count"),
+        "total_count",
     )
 
 
@@ -85,39 +103,37 @@ def _report_line(text: str, *values: str) -> Column:
     return F.format_string(text, *(F.expr(f"ifnull(string({value}), 'None')") for value in values))
 
 
-def report_lines(star: Star, quality_results: DataFrame) -> DataFrame:
-    """The Markdown report of each run that passed its gate, one row per line.
+def report_lines(
+    runs: DataFrame, counts: DataFrame, samples: DataFrame, quality_results: DataFrame
+) -> DataFrame:
+    """The Markdown report of each run that passed its gate, given its :func:`run_counts`.
 
-    ``file_line`` numbers all lines, and ``line_no`` only those with text; it is null for others.
+    Each ``line`` is a row, and ``REPORT_ORDER`` puts a run's lines in order.
     """
-    passing = quality_results.where(passed()).select(
-        "run_id", "check_count", "failed_count", "status"
-    )
-    runs = star.runs.join(passing, "run_id").join(run_counts(star), "run_id")
-    runs = checkpoint(runs.withColumn("loaded_at", utc_text("loaded_at")))
-
-    groups = sample_group_counts(star.samples)
-    groups = salted_join(groups, runs.select("run_id"), RUN, ["group_name"], "left_semi")
-    groups = with_position(groups, RUN, ["group_name"])
-    head_text_lines = sum(text != "" for text, *_ in _REPORT_HEAD)
-    group_lines = groups.select(
+    passing = quality_results.where(passed()).select("run_id", "check_count", "failed_count", "status")
+    parts = stacked(runs, passing, counts.select("run_id", *ROW_COUNTS))
+    runs = parts.groupBy("run_id").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))
+    runs = runs.where(F.isnotnull("status") & F.isnotnull("loaded_at"))
+    runs = Lookup(runs.withColumn("loaded_at", utc_text("loaded_at")), RUN)
+
+    groups = runs.pick(sample_group_counts(samples), "group_name").select(
         "run_id",
-        (len(_REPORT_HEAD) + F.col("position")).alias("file_line"),
-        (head_text_lines + F.col("position")).alias("line_no"),
+        F.lit(len(_REPORT_HEAD)).alias("place"),
+        "group_name",
         _report_line("| %s | %s |", "group_name", "sample_count").alias("line"),
     )
+    places = [*enumerate(_REPORT_HEAD), *enumerate(_REPORT_TAIL, start=len(_REPORT_HEAD) + 1)]
+    fixed = (F.struct(F.lit(n).alias("place"), _report_line(*x).alias("line")) for n, x in places)
+    return stacked(runs.table.select("run_id", F.inline(F.array(*fixed))), groups)
+
+
+def numbered_report_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each report that have text, with their ``line_no`` from 1."""
+    numbered = with_position(lines.where("line != ''"), RUN, REPORT_ORDER)
+    return numbered.select("run_id", F.col("position").cast("int").alias("line_no"), "line")
+
 
-    fixed, line_no = [], 0
-    for file_line, (text, *values) in enumerate(_REPORT_HEAD + _REPORT_TAIL, start=1):
-        line_no += text != ""
-        shift = or_zero("count") if file_line > len(_REPORT_HEAD) else F.lit(0)
-        fixed.append(
-            F.struct(
-                (shift + file_line).alias("file_line"),
-                (shift + (line_no if text else None)).alias("line_no"),
-                _report_line(text, *values).alias("line"),
-            )
-        )
-    runs = runs.join(groups.groupBy("run_id").count(), "run_id", "left")
-    lines = runs.select("run_id", F.inline(F.array(*fixed))).unionByName(group_lines)
-    return lines.withColumn("line_no", F.col("line_no").cast("int"))
+def report_texts(lines: DataFrame) -> DataFrame:
+    """Each run's ``report`` as one text, without its blank lines."""
+    in_order = F.sort_array(F.collect_list(F.struct(*REPORT_ORDER, "line")))["line"]
+    return lines.where("line != ''").groupBy("run_id").agg(F.array_join(in_order, "\n").alias("report"))

@@ -23,8 +23,11 @@ class NotAQuery(ValueError):
 
 @contextmanager
 def warehouse_views(star: Star) -> Iterator[SparkSession]:
-    """Expose the tables under their names, and afterwards restore the session's own views."""
-    spark, tables = star.runs.sparkSession, star.by_name()
+    """Expose the tables under their names, and afterwards restore the session's own views.
+
+    ``dim_run`` is also known as ``pipeline_run``.
+    """
+    spark, tables = star.runs.sparkSession, star.by_name() | {"pipeline_run": star.runs}
     catalog = spark.catalog
     with _VIEWS_IN_USE:
         hidden = {

@@ -95,6 +95,8 @@ RULES = (
 )
 
 _COUNT_RULES = [rule for rule in RULES if rule.faults in raw_checks.COUNT_FAULTS]
+_NEED_MATRIX_HEADER = {5, 6, 7, 8, 9, 10, 12, 13, 14, 15}
+_NEED_SHEET_HEADER = {11, 12, 16}
 
 
 def _combine(key: str, *parts: DataFrame) -> DataFrame:
@@ -107,26 +109,29 @@ def _combine(key: str, *parts: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*map(F.expr, totals)).toDF(*rows.columns)
 
 
-def _unreadable_tallies(files: TsvFiles) -> DataFrame:
+def _unreadable_tallies(side: TsvFiles) -> DataFrame:
     """One row per file, which also brings in those that have only blank lines."""
-    return files.lines.groupBy(files.key).agg(
-        F.count_if(F.isnull("line")).alias("unreadable_files")
-    )
+    return side.files.select(side.key, F.col("unreadable").alias("unreadable_files"))
 
 
-def _matrix_tallies(matrices: Matrices) -> list[DataFrame]:
-    # Libraries are checked left to right, so the first fault is the least (position, rule).
-    rule = F.coalesce(*(F.when(F.col(rule.faults) > 0, rule.number) for rule in _COUNT_RULES))
-    fault = F.struct("position", rule.alias("rule"), F.col("library_name").alias("library"))
-    counts = raw_checks.count_tallies(matrices).select(
-        matrices.key, *raw_checks.COUNT_FAULTS, F.when(rule.isNotNull(), fault).alias("first_bad")
-    )
-    return [
+def _with_matrix_tallies(matrices: Matrices, *more: DataFrame) -> DataFrame:
+    """Libraries are checked left to right, so ``first_bad`` is the least position and rule."""
+    tallies = _combine(
+        matrices.key,
         raw_checks.header_tallies(matrices),
-        raw_checks.gene_tallies(matrices),
-        counts,
+        matrices.headers.select(matrices.key, F.col("names").alias("first_names")),
+        raw_checks.row_tallies(matrices),
         _unreadable_tallies(matrices),
-    ]
+        *more,
+    )
+    kinds = len(_COUNT_RULES)
+    rule = (_COUNT_RULES[0].number + F.col("first_fault") % kinds).cast("int")
+    library = F.expr(f"get(first_names, int(first_fault div {kinds}) - 1) AS library")
+    return tallies.withColumn("first_bad", F.struct(rule.alias("rule"), library))
+
+
+def _carried(runs: DataFrame | None) -> list[str]:
+    return [] if runs is None else [name for name in runs.columns if name.endswith("_sha256")]
 
 
 def _run_tallies(
@@ -150,12 +155,16 @@ def _run_tallies(
         "if(sheet_rows = 0, sample_id, NULL) AS first_missing",
         "if(library_columns = 0, sample_id, NULL) AS first_extra",
     )
-    others = (runs.select(key) for runs in more_runs)
-    tallies = _combine(
-        key, *_matrix_tallies(matrices), samples, _unreadable_tallies(sheets), *others
+    others = (
+        runs.select(key, *(F.col(name).alias(f"first_{name}") for name in _carried(runs)))
+        for runs in more_runs
     )
-    return raw_checks.with_missing_columns(tallies, sheets).withColumns(
+    lacking = sheets.headers.select(key, sheets.missing_columns().alias("first_lacking"))
+    tallies = _with_matrix_tallies(matrices, samples, lacking, _unreadable_tallies(sheets), *others)
+    everything = ",".join(sorted(sheets.dialect.sheet_columns.values()))
+    return tallies.withColumns(
         {
+            "missing_columns": F.coalesce("first_lacking", F.lit(everything)),
             "metadata_null_fraction": raw_checks.null_fraction(sheets),
             "null_limit": F.lit(float(null_limit)),
         }
@@ -185,7 +194,7 @@ def validate_runs(
 ) -> DataFrame:
     """Per run, the first broken rule with a ``message``, or the size of the passing data.
 
-    ``runs`` lists runs to validate even if both their files are empty.
+    ``runs`` lists runs to validate even if both their files are empty; its digests are kept.
     """
     tallies = _run_tallies(matrices, sheets, null_limit, *([] if runs is None else [runs]))
     sound = F.isnull("failure")
@@ -203,30 +212,29 @@ def validate_runs(
         *(F.when(sound, size).alias(name) for name, size in sizes.items()),
         "metadata_null_fraction",
         "failure.message",
+        *(F.col(f"first_{name}").alias(name) for name in _carried(runs)),
     )
 
 
 def rule_results(matrices: Matrices, sheets: Sheets, null_limit: float = 0.0) -> DataFrame:
     """Every rule's number of faults in every run, so that all can be fixed in one go.
 
-    A wrong header leaves the meaning of the fields open, so later rules are then left out.
+    A wrong header leaves the meaning of a file's fields open. The rules about those fields are
+    then SKIPPED, with null faults, while the other file is still judged in full.
     """
+
+    def faults(rule: Rule) -> Column:
+        has_matrix = F.lit(rule.number not in _NEED_MATRIX_HEADER) | (F.col("recognised") == 1)
+        has_sheet = F.lit(rule.number not in _NEED_SHEET_HEADER) | (F.col("missing_columns") == "")
+        return F.when(has_matrix & has_sheet, _faults(rule)).alias("faults")
+
     results = (
-        F.struct(
-            F.lit(rule.number).alias("rule"),
-            F.lit(rule.name).alias("rule_name"),
-            _faults(rule).alias("faults"),
-        )
+        F.struct(F.lit(rule.number).alias("rule"), F.lit(rule.name).alias("rule_name"), faults(rule))
         for rule in RULES
     )
-    headers_ok = F.expr("recognised = 1 AND missing_columns = ''").alias("headers_ok")
-    return (
-        _run_tallies(matrices, sheets, null_limit)
-        .select(matrices.key, headers_ok, F.inline(F.array(*results)))
-        .where("headers_ok OR rule <= 2")
-        .drop("headers_ok")
-        .withColumn("status", pass_if(F.col("faults") == 0))
-    )
+    status = F.when(F.isnull("faults"), "SKIPPED").otherwise(pass_if(F.col("faults") == 0))
+    tallies = _run_tallies(matrices, sheets, null_limit)
+    return tallies.select(matrices.key, F.inline(F.array(*results))).withColumn("status", status)
 
 
 def validate_matrices(matrices: Matrices, files: DataFrame) -> DataFrame:
@@ -235,6 +243,6 @@ def validate_matrices(matrices: Matrices, files: DataFrame) -> DataFrame:
     ids = add_up([key, "sample_id"], raw_checks.library_id_tallies(matrices))
     repeats = ids.selectExpr(key, "library_columns - 1 AS repeated_library_ids")
     failure = _first_failure([rule for rule in RULES if not rule.needs_sheet])
-    return _combine(key, *_matrix_tallies(matrices), repeats, files.select(key)).select(
+    return _with_matrix_tallies(matrices, repeats, files.select(key)).select(
         key, (F.col("unreadable_files") == 0).alias("readable"), failure["message"].alias("reason")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.functions.json_text import is_json_object
-from exprlake.functions.labels import passed
+from exprlake.functions.labels import pass_if, passed
 from exprlake.functions.numbers import exact_sum
 from exprlake.functions.times import now, now_text
 from exprlake.operators.provenance import run_records
@@ -20,23 +20,27 @@ from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import RUN, SAMPLE, SCHEMAS, Star
 from exprlake.sources.tsv import Matrices, Sheets
 
+# Every run that was examined is listed, so one that has become invalid loses its earlier rows.
 CURATED = {
-    "manifests": Table(SCHEMAS["manifests"], RUN),
-    "genes": Table(SCHEMAS["dim_gene"], RUN, "manifests"),
-    "samples": Table(SCHEMAS["dim_sample"], RUN, "manifests"),
+    "runs": Table("run_id string", RUN),
+    "manifests": Table(SCHEMAS["manifests"], RUN, "runs"),
+    "genes": Table(SCHEMAS["dim_gene"], RUN, "runs"),
+    "samples": Table(SCHEMAS["dim_sample"], RUN, "runs"),
     "expression": Table(
         "run_id string, gene_id long, sample_id string, library_name string, expression_value long",
         RUN,
-        "manifests",
+        "runs",
     ),
-    "summaries": Table(SUMMARY_SCHEMAS["transform"], RUN, "manifests", "json"),
+    "summaries": Table(SUMMARY_SCHEMAS["transform"], RUN, "runs", "json"),
 }
 
 _DATASETS = ("manifests", "genes", "samples", "expression")
 
 
-def write_curated(matrices: Matrices, sheets: Sheets, manifests: DataFrame, folder: str) -> Batch:
-    """Curate the runs in ``manifests``, which must be valid, replacing their earlier output."""
+def write_curated(
+    matrices: Matrices, sheets: Sheets, manifests: DataFrame, examined: DataFrame, folder: str
+) -> Batch:
+    """Replace the output of the ``examined`` runs with that of the valid ones in ``manifests``."""
     matrices, sheets = matrices.only(manifests), sheets.only(manifests)
     batch = TableSet(manifests.sparkSession, folder, CURATED).begin()
     batch.write(
@@ -44,6 +48,7 @@ def write_curated(matrices: Matrices, sheets: Sheets, manifests: DataFrame, fold
         genes=gene_dimension(matrices),
         samples=sample_dimension(sheets),
         manifests=manifests,
+        runs=examined,
     )
     counts = run_counts(Star(*map(batch.read, _DATASETS)))
     counts = counts.withColumnsRenamed({"genes": "gene_rows", "samples": "sample_rows"})
@@ -54,16 +59,32 @@ def write_curated(matrices: Matrices, sheets: Sheets, manifests: DataFrame, fold
     return batch
 
 
-def curate(raw: RawLayer, folder: str, settings: Settings = Settings()) -> DataFrame:
-    """Curate the runs that are valid and have a readable manifest.
+def withdraw_curated(runs: DataFrame, folder: str) -> None:
+    """Take the listed runs' rows out of the curated tables, if they have any."""
+    curated = TableSet(runs.sparkSession, folder, CURATED)
+    present = Lookup(curated.read("manifests", among=Lookup(runs, RUN)).select("run_id"), RUN)
+    if not present.is_empty:
+        curated.publish(runs=present.table)
 
-    Returns one row per written sample, with its total count and its run's row counts.
+
+def curate(raw: RawLayer, folder: str, settings: Settings = Settings()) -> tuple[DataFrame, Batch]:
+    """Curate the runs that are valid and have a readable manifest; the others keep no rows.
+
+    Returns each run's ``status``, with a ``message`` if it was left out, and the written batch.
     """
-    matrices, sheets = read_headers(raw, settings.dialect)
-    valid = checkpoint(validate_runs(matrices, sheets, settings.null_limit)).where(passed())
-    manifests = raw.manifests.join(valid, "run_id", "left_semi").where(is_json_object("body"))
-    written = write_curated(matrices, sheets, checkpoint(manifests), folder)
+    matrices, sheets = read_headers(raw.matrix_lines, raw.sheet_lines, settings.dialect)
+    verdicts = validate_runs(matrices, sheets, settings.null_limit, raw.manifests)
+    unreadable = F.when(~is_json_object("body"), "the manifest is absent or not a JSON object")
+    verdicts = verdicts.join(raw.manifests, "run_id", "left").select(
+        "run_id", "body", F.coalesce("message", unreadable).alias("message")
+    )
+    verdicts = checkpoint(verdicts.withColumn("status", pass_if(F.isnull("message"))))
+    written = write_curated(matrices, sheets, verdicts.where(passed()), verdicts, folder)
+    return verdicts.select("run_id", "status", "message"), written
 
+
+def sample_totals(written: Batch) -> DataFrame:
+    """One row per sample of a curated batch, with its total count and its run's row counts."""
     samples = written.read("samples")
     libraries = written.read("expression").groupBy(*SAMPLE, "library_name")
     totals = libraries.agg(exact_sum("expression_value").alias("total_count"))
@@ -73,10 +94,13 @@ def curate(raw: RawLayer, folder: str, settings: Settings = Settings()) -> DataF
     return salted_join(samples.join(totals, list(SAMPLE)), counts, RUN, ["sample_id"])
 
 
-def read_curated(spark: SparkSession, folder: str, runs: Lookup | None = None) -> Star:
+def read_curated(
+    spark: SparkSession, folder: str, runs: Lookup | None = None, exactly: bool = True
+) -> Star:
     """The curated runs in warehouse form: run records from the manifests, and stamped facts."""
-    curated = TableSet(spark, folder, CURATED)
-    manifests, genes, samples, expression = curated.read_together(*_DATASETS, among=runs)
+    manifests, genes, samples, expression = TableSet(spark, folder, CURATED).read_together(
+        *_DATASETS, among=runs, exactly=exactly
+    )
     moment = now()
     facts = expression.withColumn("written_at", moment)
     return Star(run_records(manifests, moment), genes, samples, facts)

@@ -1,5 +1,7 @@
 """Gate: run the built-in and users' own quality checks, and save the results."""
 
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -7,16 +9,26 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.json_text import JSON_OUTPUT
 from exprlake.functions.labels import pass_if, passed
+from exprlake.functions.numbers import or_zero
 from exprlake.functions.times import now_text
-from exprlake.operators.quality import gate_verdicts
+from exprlake.operators.quality import gate_verdicts, run_tallies
 from exprlake.operators.user_sql import NotAQuery, read_only_query, warehouse_views
 from exprlake.session import checkpoint, concurrently
 from exprlake.sinks.table_set import Table, TableSet
-from exprlake.skew import stacked
+from exprlake.skew import Lookup, stacked
 from exprlake.sources.documents import SUMMARY_SCHEMAS
+from exprlake.sources.files import file_bodies, files_at
 from exprlake.sources.tables import RUN, Star
-
-QUALITY = {"results": Table(SUMMARY_SCHEMAS["quality"], RUN, format="json")}
+from exprlake.storage import qualified
+
+# Scripts may give any number of checks, so each is a JSON record of its own beside the run's
+# result. One without a run counts for all runs that have the same ``checked_at``.
+_SCRIPT_CHECKS = "checked_at string, failed boolean, run_id string, script_name string, result variant"
+QUALITY = {
+    "results": Table(SUMMARY_SCHEMAS["quality"], RUN, format="json"),
+    "script_checks": Table(_SCRIPT_CHECKS, RUN, "results", "json"),
+    "common_checks": Table(_SCRIPT_CHECKS, format="json"),
+}
 
 SCRIPT_RESULTS = {
     "verdicts": Table(
@@ -35,27 +47,23 @@ class StageFailed(RuntimeError):
 def raise_on_failure(results: DataFrame, column: str = "status", good: str = "PASS") -> None:
     """Raise :class:`StageFailed`, with a few examples, unless ``column`` is always ``good``."""
     failures = results.where(~F.col(column).eqNullSafe(good))
-    examples = failures.select(F.to_json(F.struct("*"))).take(5)
+    examples = failures.select(F.to_json(F.struct("*"))).take(20)
     if examples:
         shown = "\n".join(example[0] for example in examples)
         raise StageFailed(f"{failures.count()} did not pass, such as:\n{shown}")
 
 
-def gate(star: Star, folder: str) -> DataFrame:
-    """Run the eight checks, save a JSON result for every run, and return the verdicts."""
-    verdicts = checkpoint(gate_verdicts(star))
-    results = verdicts.withColumn("checked_at", now_text())
-    TableSet(verdicts.sparkSession, folder, QUALITY).publish(results=results)
-    return verdicts.drop("checks")
-
+def read_scripts(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The ``script_name`` and ``sql_text`` of some files; the text of an absent one is null."""
+    urls = F.lit(sorted({qualified(spark, location) for location in locations}))
+    urls = spark.range(1, numPartitions=1).select(F.explode(urls).alias("url"))
+    return checkpoint(urls.join(file_bodies(files_at(urls)), "url", "left").toDF("script_name", "sql_text"))
 
-def read_quality_results(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest result that :func:`gate` saved for each run."""
-    return TableSet(spark, folder, QUALITY).read("results")
 
-
-def _script_checks(spark: SparkSession, name: str, text: str) -> DataFrame:
+def _script_checks(spark: SparkSession, name: str, text: str | None) -> DataFrame:
     """Run a script to its end, and give each result row whole, with whether it ``failed``."""
+    if text is None:
+        raise NotAQuery("The script is absent or not UTF-8.")
     rows = read_only_query(spark, text)
     names, seen = [], set()
     for place, column in enumerate(rows.columns, start=1):
@@ -65,18 +73,15 @@ def _script_checks(spark: SparkSession, name: str, text: str) -> DataFrame:
         raise NotAQuery("The result has no status column.")
     checks = rows.toDF(*names).select(
         F.lit(name).alias("script_name"),
+        (F.col("run_id") if "run_id" in seen else F.lit(None)).cast("string").alias("run_id"),
         F.parse_json(F.to_json(F.struct("*"), JSON_OUTPUT)).alias("result"),
         F.col("status").cast("string").alias("status"),
     )
     return checkpoint(checks.withColumn("failed", ~passed()).drop("status"))
 
 
-def run_sql_checks(star: Star, scripts: DataFrame, folder: str) -> DataFrame:
-    """Run each script's ``sql_text`` read-only, save its rows as JSON, and return its verdict.
-
-    Every result row is a check that passes if its ``status`` is exactly PASS. A script that is
-    refused or cannot run gets the status ERROR and an ``error`` text, and stops no other.
-    """
+def _run_scripts(star: Star, scripts: DataFrame) -> DataFrame:
+    """The checks of all scripts, and one more row per script with its ``error`` if it had one."""
     with warehouse_views(star) as spark:
 
         def attempt(script: Row) -> DataFrame:
@@ -91,16 +96,79 @@ def run_sql_checks(star: Star, scripts: DataFrame, folder: str) -> DataFrame:
         texts = scripts.select("script_name", "sql_text").toLocalIterator()
         attempts = concurrently(spark, attempt, texts)
 
-    schema = "script_name string, result variant, failed boolean, error string"
-    rows = stacked(spark.createDataFrame([], schema).limit(0), *attempts)
-    ran = F.max("error").isNull()
+    schema = "script_name string, run_id string, result variant, failed boolean, error string"
+    return stacked(spark.createDataFrame([], schema).limit(0), *attempts)
+
+
+def run_sql_checks(star: Star, scripts: DataFrame, folder: str) -> DataFrame:
+    """Run each script's ``sql_text`` read-only, save its rows as JSON, and return its verdict.
+
+    Every result row is a check that passes if its ``status`` is exactly PASS. A script that is
+    refused or cannot run gets the status ERROR and an ``error`` text, and stops no other.
+    """
+    rows, ran = _run_scripts(star, scripts), F.max("error").isNull()
     verdicts = rows.groupBy("script_name").agg(
         F.when(ran, F.count("failed")).alias("check_count"),
         F.when(ran, F.count_if("failed")).alias("failed_count"),
         F.when(ran, pass_if(F.count_if("failed") == 0)).otherwise("ERROR").alias("status"),
         F.max("error").alias("error"),
     )
-    saved = TableSet(spark, folder, SCRIPT_RESULTS).publish(
+    saved = TableSet(rows.sparkSession, folder, SCRIPT_RESULTS).publish(
         verdicts=verdicts, checks=rows.where(F.isnotnull("failed"))
     )
     return saved.read("verdicts").select(*verdicts.columns)
+
+
+def _gating_checks(star: Star, scripts: DataFrame) -> DataFrame:
+    """The scripts' checks, where a script that cannot run is one failed check without a run."""
+    error = F.to_variant_object(F.struct("error", F.lit("ERROR").alias("status")))
+    rows = _run_scripts(star, scripts).where(F.isnotnull("failed") | F.isnotnull("error"))
+    return rows.withColumn("result", F.coalesce("result", error)).fillna({"failed": True})
+
+
+def _with_script_checks(verdicts: DataFrame, checks: DataFrame) -> DataFrame:
+    totals = (
+        F.count("*").alias("more"),
+        F.count_if("failed").alias("more_failed"),
+        F.collect_set(F.when(F.col("failed"), F.col("script_name"))).alias("scripts"),
+    )
+    common = checks.where(F.isnull("run_id")).agg(*totals).first()
+    scripts = F.array_union(F.coalesce("scripts", F.array()), F.lit(common.scripts))
+    counted = verdicts.join(checks.groupBy("run_id").agg(*totals), "run_id", "left").withColumns(
+        {
+            "check_count": F.col("check_count") + or_zero("more") + common.more,
+            "failed_count": F.col("failed_count") + or_zero("more_failed") + common.more_failed,
+            "failed_checks": F.concat_ws(",", F.nullif("failed_checks", F.lit("")), F.sort_array(scripts)),
+        }
+    )
+    return counted.withColumn("status", pass_if(F.col("failed_count") == 0)).select(verdicts.columns)
+
+
+def gate(
+    star: Star, folder: str, scripts: DataFrame | None = None, tallies: DataFrame | None = None
+) -> DataFrame:
+    """Run the eight checks and any ``scripts``, save every run's result, and return the verdicts.
+
+    A script's row is a check of the run in its ``run_id``, or of every run if it names none.
+    With ``tallies`` from :func:`run_tallies`, only their runs are judged.
+    """
+    verdicts = gate_verdicts(run_tallies(star) if tallies is None else tallies)
+    if scripts is None:
+        tables = {"results": checkpoint(verdicts)}
+    else:
+        checks = _gating_checks(star, scripts)
+        results = checkpoint(_with_script_checks(verdicts, checks))
+        tables = {
+            "results": results,
+            "script_checks": Lookup.of_keys(results).pick(checks),
+            "common_checks": checks.where(F.isnull("run_id")),
+        }
+    moment = now_text()
+    dated = {name: rows.withColumn("checked_at", moment) for name, rows in tables.items()}
+    TableSet(verdicts.sparkSession, folder, QUALITY).publish(**dated)
+    return tables["results"].drop("checks")
+
+
+def read_quality_results(spark: SparkSession, folder: str, runs: Lookup | None = None) -> DataFrame:
+    """The latest result that :func:`gate` saved for each run, or for the listed ones."""
+    return TableSet(spark, folder, QUALITY).read("results", runs)

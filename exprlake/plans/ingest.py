@@ -3,23 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.functions.labels import passed, run_file
+from exprlake.functions.labels import passed
 from exprlake.functions.times import now
 from exprlake.operators.provenance import build_manifests, digest_requested, verify_deliveries
 from exprlake.session import checkpoint
 from exprlake.sinks.files import copy_files, write_text_files
-from exprlake.skew import splittable_join
-from exprlake.sources.raw import COUNTS_FILE, MANIFEST_FILE, SAMPLES_FILE
+from exprlake.skew import Lookup
+from exprlake.sources.raw import COUNTS_FILE, MANIFEST_FILE, SAMPLES_FILE, raw_path
 
 
 def verify(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Each distinct request with its verdict and fingerprints. Reads each file once."""
-    return checkpoint(verify_deliveries(requests, checkpoint(digest_requested(requests, files))))
+    return checkpoint(verify_deliveries(requests, digest_requested(requests, files)))
 
 
 def _copy(role: str, name: str, packed: bool) -> Column:
     return F.struct(
-        run_file(name).alias("name"),
+        raw_path(name).alias("name"),
         F.col(f"{role}_url").alias("url"),
         F.lit(packed).alias("packed"),
         F.col(f"{role}_sha256").alias("sha256"),
@@ -30,7 +30,7 @@ def publish_raw(deliveries: DataFrame, files: DataFrame, folder: str) -> None:
     """Write each passing delivery's matrix, sheet and, last of all, manifest to its own folder."""
     both = F.array(_copy("counts", COUNTS_FILE, True), _copy("samples", SAMPLES_FILE, False))
     copies = deliveries.where(passed()).select(F.inline(both))
-    copy_files(splittable_join(copies, files, ["url"]), folder)
+    copy_files(Lookup(copies, ["url"]).join(files), folder)
 
     manifests = build_manifests(deliveries, now())
     write_text_files(manifests.withColumnRenamed("body", "line"), MANIFEST_FILE, [], folder)

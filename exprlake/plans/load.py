@@ -5,12 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprlake.functions.labels import passed
 from exprlake.functions.numbers import or_zero
 from exprlake.functions.times import now_text
 from exprlake.operators.constraints import load_verdicts, meets_constraints
 from exprlake.operators.quality import run_tallies
-from exprlake.operators.summaries import latest_runs, run_counts
+from exprlake.operators.summaries import latest_runs, run_sizes
 from exprlake.session import checkpoint
 from exprlake.sinks.table_set import Batch, Table, TableSet
 from exprlake.skew import Lookup
@@ -21,7 +20,16 @@ from exprlake.sources.tables import RUN, SCHEMAS, STAR_TABLES, Star
 # id in a warehouse of all runs, and its dataset in one that keeps only the current run.
 WAREHOUSE = {
     "published": Table("place string, run_id string", ("place",)),
-    **{name: Table(SCHEMAS[name], RUN, "published") for name in STAR_TABLES},
+    **{
+        name: Table(SCHEMAS[name], RUN, "published", bucketed=name != "dim_run")
+        for name in STAR_TABLES
+    },
+    "run_sizes": Table(
+        "run_id string, genes long, samples long, expression_rows long, total_count long, "
+        "group_count long",
+        RUN,
+        "published",
+    ),
     "load_reports": Table(SUMMARY_SCHEMAS["load"], RUN, "published", "json"),
 }
 
@@ -37,30 +45,37 @@ def _write_runs(batch: Batch, star: Star, place: str) -> None:
     tables = F.expr(
         "struct(genes AS dim_gene, samples AS dim_sample, expression_rows AS fact_expression)"
     )
-    counts = run_counts(Star(*map(batch.read, STAR_TABLES)))
+    batch.write(run_sizes=run_sizes(Star(*map(batch.read, STAR_TABLES))))
     fields = {"loaded_at": now_text(), "status": F.lit("PASS"), "tables": tables}
-    batch.write(load_reports=counts.withColumns(fields))
+    batch.write(load_reports=batch.read("run_sizes").withColumns(fields))
 
 
-def load(star: Star, folder: str, before_publish: Callable[[], None] | None = None) -> DataFrame:
-    """Load the runs that meet all constraints; a run that is loaded again replaces itself.
+def publish_runs(
+    star: Star, tallies: DataFrame, folder: str, before_publish: Callable[[], None] | None = None
+) -> Batch:
+    """Load the runs whose ``tallies`` meet all constraints; one loaded again replaces itself.
 
-    Returns each run's violations and loaded rows. ``before_publish`` is called once the rows are
-    written; if it raises, the warehouse stays as it was.
+    ``before_publish`` is called once the rows are written; if it raises, the warehouse stays as
+    it was.
     """
-    verdicts = checkpoint(load_verdicts(star))
-    batch = TableSet(verdicts.sparkSession, folder, WAREHOUSE).begin()
-    _write_runs(batch, star.only(verdicts.where(passed())), place="run_id")
+    batch = TableSet(tallies.sparkSession, folder, WAREHOUSE).begin()
+    _write_runs(batch, star.only(tallies.where(meets_constraints())), place="run_id")
     if before_publish:
         before_publish()
     batch.commit()
+    return batch
+
 
-    reports = batch.read("load_reports").select("run_id", "tables")
-    return verdicts.join(reports, "run_id", "left").select(
+def load(star: Star, folder: str, before_publish: Callable[[], None] | None = None) -> DataFrame:
+    """:func:`publish_runs` for all runs. Returns each run's violations and loaded rows."""
+    tallies = checkpoint(run_tallies(star))
+    verdicts = load_verdicts(star, tallies)
+    batch = publish_runs(star, tallies, folder, before_publish)
+    return verdicts.join(batch.read("run_sizes"), "run_id", "left").select(
         *verdicts.columns,
-        or_zero("tables.dim_gene").alias("genes_loaded"),
-        or_zero("tables.dim_sample").alias("samples_loaded"),
-        or_zero("tables.fact_expression").alias("facts_loaded"),
+        or_zero("genes").alias("genes_loaded"),
+        or_zero("samples").alias("samples_loaded"),
+        or_zero("expression_rows").alias("facts_loaded"),
     )
 
 

@@ -8,10 +8,36 @@ from pyspark.sql import functions as F
 from exprlake.functions.labels import passed
 from exprlake.session import write_through
 from exprlake.sinks.table_set import Table, TableSet
-from exprlake.skew import Lookup
+from exprlake.skew import Lookup, stacked
 from exprlake.sources.tables import RUN
 
-PROGRESS = {"runs": Table("run_id string, inputs string, status string, reason string", RUN)}
+# What a run carries from stage to stage, where it is known.
+MARKS = ("content", "manifest", "counts_sha256", "samples_sha256")
+
+_COLUMNS = ("run_id", "inputs", "status", "reason", *MARKS)
+PROGRESS = {"runs": Table(", ".join(f"{name} string" for name in _COLUMNS), RUN)}
+
+
+class Pending(Lookup):
+    """The runs that a stage must process, and whether the stage before has just processed all."""
+
+    def __init__(self, runs: DataFrame):
+        is_fresh = F.col("fresh") if "fresh" in runs.columns else F.lit(False)
+        super().__init__(runs, RUN, fresh=F.count_if(is_fresh))
+        self.all_fresh = self.totals["fresh"] == self.count
+
+
+class Handover[T]:
+    """What one stage computed for its pending runs, kept for the next stage."""
+
+    def __init__(self):
+        self._value = None
+
+    def covering(self, runs: Pending, compute: Callable[[], T]) -> T:
+        """The value for at least these runs."""
+        if self._value is None or not runs.all_fresh:
+            self._value = compute()
+        return self._value
 
 
 def fingerprint(*values: Column | str) -> Column:
@@ -20,22 +46,39 @@ def fingerprint(*values: Column | str) -> Column:
 
 
 def run_pending(
-    folder: str, runs: DataFrame, inputs: Column, work: Callable[[Lookup], DataFrame]
+    folder: str, runs: DataFrame, inputs: Column, work: Callable[[Pending], DataFrame | None]
 ) -> DataFrame:
     """Call ``work`` with the runs that the record does not show as finished with these ``inputs``.
 
-    ``work`` returns a ``status`` and ``reason`` per run and must be safe to repeat. The result is
-    all of ``runs``, each with its new or recorded status and reason.
+    ``work`` must be safe to repeat. It returns a ``status`` and ``reason`` per run, or nothing if
+    all pass. The result is all of ``runs`` with their marks, their new or recorded status and
+    reason, and whether these are ``fresh``.
     """
     record, key = TableSet(runs.sparkSession, folder, PROGRESS), ["run_id", "inputs"]
-    runs = runs.drop("status", "reason").withColumn("inputs", inputs)
-    finished = record.read("runs").where(F.isnotnull("status"))
-    pending = Lookup(runs.join(finished, key, "left_anti"), RUN)
-    if not pending.is_empty:
-        if record.commits():
-            # Output is about to be replaced, so what was recorded about it no longer holds.
-            record.publish(runs=pending.table.selectExpr(*key, "NULL AS status", "NULL AS reason"))
+    is_first, recorded = not record.commits(), record.read("runs")
+    runs = stacked(runs.drop("status", "reason").withColumn("inputs", inputs), recorded.limit(0))
+    finished = recorded.where(F.isnotnull("status")).select(*key, "status", "reason")
+    pending = Pending(runs.join(finished, key, "left_anti"))
+    results = runs.drop("status", "reason").join(finished, key).select(*_COLUMNS)
+    results = (results if is_first else write_through(results)).withColumn("fresh", F.lit(False))
+    if pending.is_empty:
+        return results
+
+    if not is_first:
+        # Output is about to be replaced, so what was recorded about it no longer holds.
+        record.publish(runs=pending.table)
+    done, statuses = pending.table.withColumn("status", F.lit("PASS")), work(pending)
+    if statuses is not None:
         reason = F.when(~passed(), F.col("reason")).alias("reason")
-        statuses = work(pending).select("run_id", "status", reason)
-        record.publish(runs=pending.table.join(statuses, "run_id"))
-    return write_through(runs.join(record.read("runs"), key).drop("inputs"))
+        statuses = statuses.select("run_id", "status", reason)
+        done = done.drop("status", "reason").join(statuses, "run_id")
+    done = record.publish(runs=done).read("runs")
+    return results.unionByName(done.withColumn("fresh", F.lit(True)))
+
+
+def forget(folder: str, runs: Lookup) -> None:
+    """Mark the runs as unfinished, so that the stage is done again should they reach it."""
+    record = TableSet(runs.table.sparkSession, folder, PROGRESS)
+    finished = Lookup(record.read("runs", among=runs).where(F.isnotnull("status")), RUN)
+    if not finished.is_empty:
+        record.publish(runs=finished.table.withColumn("status", F.lit(None)))

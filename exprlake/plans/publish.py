@@ -1,24 +1,42 @@
 """Files for people and their tools: Markdown run reports and wide count matrices."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from exprlake.functions.labels import passed
 from exprlake.operators.export import exportable_runs, matrix_lines, sheet_lines
-from exprlake.operators.summaries import report_lines
+from exprlake.operators.summaries import REPORT_ORDER, report_lines, report_texts, run_counts
+from exprlake.plans.gate import gate
 from exprlake.session import checkpoint
-from exprlake.sinks.files import write_text_files
+from exprlake.sinks.files import replace_existing_files, write_text_files
 from exprlake.sources.raw import COUNTS_FILE, SAMPLES_FILE
 from exprlake.sources.tables import Star
 from exprlake.sources.tsv import Dialect
 
 REPORT_FILE = "report.md"
+WITHDRAWAL_NOTICE = "# Report withdrawn\n\nThis run failed when it was last processed.\n"
+
+
+def withdraw_reports(runs: DataFrame, folder: str) -> None:
+    """Replace any earlier report of the listed runs with a notice that it no longer holds."""
+    replace_existing_files(runs, REPORT_FILE, WITHDRAWAL_NOTICE, folder)
 
 
 def write_reports(star: Star, quality_results: DataFrame, folder: str) -> DataFrame:
-    """Write a report for each run whose saved quality result passed; return its lines of text."""
-    lines = checkpoint(report_lines(star, quality_results))
-    write_text_files(lines, REPORT_FILE, ["file_line"], folder)
-    return lines.where(F.isnotnull("line_no")).select("run_id", "line_no", "line")
+    """Report on the runs whose result passed, withdraw the others' reports, and return the lines."""
+    withdraw_reports(quality_results.where(~passed()), folder)
+    lines = checkpoint(report_lines(star.runs, run_counts(star), star.samples, quality_results))
+    write_text_files(lines, REPORT_FILE, REPORT_ORDER, folder)
+    return lines
+
+
+def gate_and_report(star: Star, scripts: DataFrame | None, folder: str) -> DataFrame:
+    """Gate all runs into ``folder/quality``, and keep ``folder/reports`` for those that pass.
+
+    Returns the verdict of each run in ``dim_run``, with the text of its ``report`` if it has one.
+    """
+    verdicts = gate(star, f"{folder}/quality", scripts)
+    reports = report_texts(write_reports(star, verdicts, f"{folder}/reports"))
+    return verdicts.join(star.runs, "run_id", "left_semi").join(reports, "run_id", "left")
 
 
 def export_matrices(star: Star, folder: str, dialect: Dialect = Dialect()) -> DataFrame:

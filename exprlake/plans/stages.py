@@ -4,46 +4,49 @@ A step takes the runs that reached it, and returns them with a ``status`` and a
 ``reason``. Runs carry two marks that change with their inputs: ``content`` and ``manifest``.
 """
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprlake.functions.labels import names_where
-from exprlake.operators.constraints import VIOLATIONS
+from exprlake.functions.labels import pass_if
+from exprlake.operators.constraints import broken_constraints, meets_constraints
 from exprlake.operators.provenance import SOURCE_FINGERPRINT
-from exprlake.plans.curate import read_curated, write_curated
+from exprlake.operators.quality import run_tallies
+from exprlake.operators.summaries import REPORT_ORDER, report_lines
+from exprlake.plans.curate import read_curated, withdraw_curated, write_curated
 from exprlake.plans.gate import gate, read_quality_results
 from exprlake.plans.ingest import publish_raw
-from exprlake.plans.load import load, read_warehouse
-from exprlake.plans.progress import fingerprint, run_pending
-from exprlake.plans.publish import write_reports
+from exprlake.plans.load import WAREHOUSE, publish_runs, read_warehouse
+from exprlake.plans.progress import Handover, Pending, fingerprint, forget, run_pending
+from exprlake.plans.publish import REPORT_FILE, withdraw_reports
 from exprlake.plans.validate import Settings, read_headers, validate
 from exprlake.session import checkpoint
+from exprlake.sinks.files import write_text_files
+from exprlake.sinks.table_set import TableSet
 from exprlake.skew import Lookup
 from exprlake.sources.raw import RawLayer
-from exprlake.sources.tables import Star
-from exprlake.sources.tsv import Dialect, Matrices, Sheets
+from exprlake.sources.tables import RUN, Star
+from exprlake.storage import exists
 
 
-class RawReader:
-    """Opens raw files by run. Curation gets what validation has just opened, if that is enough."""
+class RawReader(Handover):
+    """Opens raw files by run."""
 
-    def __init__(self, read: Callable[[DataFrame], RawLayer], dialect: Dialect):
-        self._read, self._dialect = read, dialect
-        self._runs = self._files = None
+    def __init__(self, read: Callable[[DataFrame], RawLayer], settings: Settings):
+        super().__init__()
+        self._read, self._dialect = read, settings.dialect
 
-    def open(self, runs: Lookup) -> tuple[Matrices, Sheets, DataFrame]:
+    def open(self, runs: Pending) -> tuple:
         """The matrices, sheets and manifests of at least these runs."""
-        if self._runs is None or not self._runs.join(runs.table, "left_anti").isEmpty():
-            raw = self._read(runs.table)
-            self._runs, self._files = runs, (*read_headers(raw, self._dialect), raw.manifests)
-        return self._files
 
+        def read() -> tuple:
+            raw = self._read(runs.table)
+            return *read_headers(raw.matrix_lines, raw.sheet_lines, self._dialect), raw.manifests
 
-def _all_pass(runs: Lookup) -> DataFrame:
-    return runs.table.withColumns({"status": F.lit("PASS"), "reason": F.lit(None)})
+        return self.covering(runs, read)
 
 
 @dataclass(frozen=True)
@@ -51,44 +54,49 @@ class Stages:
     """The stages over one output folder, which has a subfolder for each.
 
     ``before_publish`` is called when a load has written its rows but not yet made them visible.
+    ``scripts`` are the user's own checks, which the gate runs over the whole warehouse.
     """
 
     spark: SparkSession
     folder: str
     settings: Settings = Settings()
     before_publish: Callable[[], None] | None = None
+    scripts: DataFrame | None = None
 
     def raw_files(self, runs: DataFrame) -> RawLayer:
-        """The ingested files of the listed runs."""
+        """The ingested files of some runs, listed with their digests as in ``dim_run``."""
         return RawLayer.read_files(f"{self.folder}/raw", runs)
 
     def warehouse(self, runs: Lookup | None = None) -> Star:
         """All runs loaded so far, or just the listed ones."""
         return read_warehouse(self.spark, f"{self.folder}/warehouse", runs)
 
-    def quality_results(self) -> DataFrame:
-        """The latest quality result of each loaded run."""
-        return read_quality_results(self.spark, f"{self.folder}/quality")
+    def run_sizes(self) -> DataFrame:
+        """The sizes that were counted when each run was loaded."""
+        return TableSet(self.spark, f"{self.folder}/warehouse", WAREHOUSE).read("run_sizes")
+
+    def quality_results(self, runs: Lookup | None = None) -> DataFrame:
+        """The latest quality result of each loaded run, or of the listed ones."""
+        return read_quality_results(self.spark, f"{self.folder}/quality", runs)
 
     def ingest(self, verified: DataFrame, files: DataFrame) -> DataFrame:
         """Publish verified deliveries, and give them their marks."""
 
-        def work(pending: Lookup) -> DataFrame:
-            publish_raw(_all_pass(pending), files, f"{self.folder}/raw")
-            return _all_pass(pending)
+        def work(pending: Pending) -> None:
+            sound = pending.table.withColumn("status", F.lit("PASS"))
+            publish_raw(sound, files, f"{self.folder}/raw")
 
         origin = "counts_url", "samples_url", "compressed_sha256"
         marks = {
             "content": fingerprint("counts_sha256", "samples_sha256"),
             "manifest": fingerprint(*SOURCE_FINGERPRINT, *origin),
         }
-        runs = self._resume("ingest", verified.withColumns(marks), work, F.col("manifest"))
-        return runs.select("run_id", "counts_sha256", "samples_sha256", *marks)
+        return self._resume("ingest", verified.withColumns(marks), work, F.col("manifest"))
 
     def validate(self, runs: DataFrame, raw: RawReader) -> DataFrame:
         """Validate again only if the files or the settings have changed."""
 
-        def work(pending: Lookup) -> DataFrame:
+        def work(pending: Pending) -> DataFrame:
             matrices, sheets, _ = raw.open(pending)
             folder = f"{self.folder}/validation"
             verdicts = validate(matrices, sheets, folder, self.settings.null_limit, pending.table)
@@ -100,51 +108,63 @@ class Stages:
     def curate(self, runs: DataFrame, raw: RawReader) -> DataFrame:
         """Curate the runs that have a readable manifest."""
 
-        def work(pending: Lookup) -> DataFrame:
+        def work(pending: Pending) -> None:
             matrices, sheets, manifests = raw.open(pending)
             manifests = checkpoint(pending.pick(manifests))
-            write_curated(matrices, sheets, manifests, f"{self.folder}/curated")
-            return _all_pass(pending)
+            write_curated(matrices, sheets, manifests, manifests, f"{self.folder}/curated")
 
-        return self._resume("curate", runs.where(F.isnotnull("manifest")), work)
+        return self._resume("curate", runs.where(F.isnotnull("manifest")), work, self._curated_from())
 
-    def load(self, runs: DataFrame) -> DataFrame:
+    def load(self, runs: DataFrame, counted: Handover) -> DataFrame:
         """Load curated runs; the reason for a failure is the kinds of violation."""
 
-        def work(pending: Lookup) -> DataFrame:
-            curated = read_curated(self.spark, f"{self.folder}/curated", pending)
-            verdicts = load(curated, f"{self.folder}/warehouse", self.before_publish)
-            broken = names_where({name: F.col(name) > 0 for name in VIOLATIONS})
-            return verdicts.withColumn("reason", broken)
+        def work(pending: Pending) -> DataFrame:
+            curated = read_curated(self.spark, f"{self.folder}/curated", pending, exactly=False)
+            tallies = counted.covering(pending, lambda: checkpoint(run_tallies(curated.among(pending))))
+            publish_runs(curated, tallies, f"{self.folder}/warehouse", self.before_publish)
+            status, reason = pass_if(meets_constraints()), broken_constraints()
+            return tallies.withColumns({"status": status, "reason": reason})
 
-        return self._resume("load", runs, work)
+        return self._resume("load", runs, work, self._curated_from())
 
-    def gate(self, runs: DataFrame) -> DataFrame:
-        """Check loaded runs; the reason for a failure is the failed checks."""
+    def gate(self, runs: DataFrame, counted: Handover) -> DataFrame:
+        """Check loaded runs, again if the scripts have changed; the reason is the failed checks."""
 
-        def work(pending: Lookup) -> DataFrame:
-            verdicts = gate(self.warehouse(pending), f"{self.folder}/quality")
+        def work(pending: Pending) -> DataFrame:
+            tallies = counted.covering(pending, lambda: run_tallies(self.warehouse(pending)))
+            folder, loaded = f"{self.folder}/quality", tallies.where(meets_constraints())
+            verdicts = gate(self.warehouse(), folder, self.scripts, loaded)
             return verdicts.withColumnRenamed("failed_checks", "reason")
 
-        return self._resume("gate", runs, work)
+        texts = [] if self.scripts is None else self.scripts.select("sql_text").collect()
+        digest = hashlib.sha256(repr(sorted(map(repr, texts))).encode()).hexdigest()
+        return self._resume("gate", runs, work, self._curated_from(F.lit(digest)))
 
     def report(self, runs: DataFrame) -> DataFrame:
         """Report on runs that passed their gate."""
 
-        def work(pending: Lookup) -> DataFrame:
-            write_reports(self.warehouse(pending), self.quality_results(), f"{self.folder}/reports")
-            return _all_pass(pending)
-
-        return self._resume("report", runs, work)
-
-    def _resume(
-        self,
-        stage: str,
-        runs: DataFrame,
-        work: Callable[[Lookup], DataFrame],
-        inputs: Column | None = None,
-    ) -> DataFrame:
-        """By default a stage depends on all that a run's curated tables are made from."""
-        if inputs is None:
-            inputs = fingerprint("content", "manifest", F.lit(repr(self.settings.dialect)))
+        def work(pending: Pending) -> None:
+            warehouse = TableSet(self.spark, f"{self.folder}/warehouse", WAREHOUSE)
+            names = ("dim_run", "run_sizes", "dim_sample")
+            *per_run, samples = warehouse.read_together(*names, among=pending, exactly=False)
+            results = self.quality_results(pending)
+            lines = report_lines(*map(pending.pick, per_run), samples, results)
+            write_text_files(lines, REPORT_FILE, REPORT_ORDER, f"{self.folder}/reports")
+
+        return self._resume("report", runs, work, self._curated_from())
+
+    def withdraw(self, stage: str, runs: DataFrame) -> None:
+        """Undo what ``curate`` or ``report`` did earlier for runs that no longer get that far."""
+        output, undo = {
+            "curate": (f"{self.folder}/curated", withdraw_curated),
+            "report": (f"{self.folder}/reports", withdraw_reports),
+        }[stage]
+        if exists(self.spark, output) and not (failed := Lookup(runs.select("run_id"), RUN)).is_empty:
+            forget(f"{self.folder}/progress/{stage}", failed)
+            undo(failed.table, output)
+
+    def _curated_from(self, *more: Column) -> Column:
+        return fingerprint("content", "manifest", F.lit(repr(self.settings.dialect)), *more)
+
+    def _resume(self, stage: str, runs: DataFrame, work: Callable, inputs: Column) -> DataFrame:
         return run_pending(f"{self.folder}/progress/{stage}", runs, inputs, work)

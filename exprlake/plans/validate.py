@@ -3,17 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from exprlake.functions.labels import passed
 from exprlake.functions.times import now_text
 from exprlake.operators.provenance import raw_digests
 from exprlake.operators.raw_checks import bad_fields, unmatched_samples
 from exprlake.operators.validation import validate_runs
-from exprlake.session import checkpoint, concurrently
+from exprlake.session import checkpoint, concurrently, measured
 from exprlake.sinks.table_set import Table, TableSet
 from exprlake.skew import Lookup
 from exprlake.sources.documents import SUMMARY_SCHEMAS
-from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import RUN
 from exprlake.sources.tsv import Dialect, Matrices, Sheets, TsvFiles
 
@@ -48,12 +48,15 @@ class Settings:
     dialect: Dialect = Dialect()
 
 
-def read_headers(raw: RawLayer, dialect: Dialect = Dialect()) -> tuple[Matrices, Sheets]:
-    """The matrices and sheets, with their headers found once for all the steps of a job."""
-    matrices = Matrices.of(raw.matrix_lines, dialect=dialect)
-    sheets = Sheets.of(raw.sheet_lines, dialect=dialect)
-    spark = raw.matrix_lines.sparkSession
-    return tuple(concurrently(spark, TsvFiles.with_saved_headers, (matrices, sheets)))
+def read_headers(
+    matrix_lines: DataFrame, sheet_lines: DataFrame, dialect: Dialect = Dialect()
+) -> tuple[Matrices, Sheets]:
+    """The matrices and sheets, whose headers are found side by side."""
+
+    def read(kind: type[TsvFiles]) -> TsvFiles:
+        return kind.of(matrix_lines if kind is Matrices else sheet_lines, dialect=dialect)
+
+    return tuple(concurrently(matrix_lines.sparkSession, read, (Matrices, Sheets)))
 
 
 def validate(
@@ -69,23 +72,22 @@ def validate(
     runs whose files may both be empty. If it has their ``counts_sha256`` and ``samples_sha256``,
     the files are not hashed again.
     """
-    verdicts = checkpoint(validate_runs(matrices, sheets, null_limit, runs))
-    if runs is not None and "counts_sha256" in runs.columns:
-        digests = runs.select("run_id", "counts_sha256", "samples_sha256")
-    else:
-        valid = Lookup.of_keys(verdicts.where(passed()))
+    verdicts = validate_runs(matrices, sheets, null_limit, runs)
+    verdicts, found = measured(checkpoint, verdicts, failures=F.count_if(~passed()))
+    summaries = verdicts.where(passed())
+    if "counts_sha256" not in verdicts.columns:
+        valid = Lookup(summaries.select("run_id"), RUN)
         digests = raw_digests(*(valid.pick(files.lines, "line_no") for files in (matrices, sheets)))
-    summaries = verdicts.where(passed()).join(digests, "run_id")
-    TableSet(verdicts.sparkSession, folder, VALIDATION).publish(
-        verdicts=verdicts,
-        summaries=summaries.withColumn("checked_at", now_text()),
-        unmatched_samples=unmatched_samples(matrices, sheets),
-    )
-    return verdicts.drop("metadata_null_fraction")
+        summaries = summaries.join(digests, "run_id")
+    tables = {"verdicts": verdicts, "summaries": summaries.withColumn("checked_at", now_text())}
+    if found["failures"]:
+        tables["unmatched_samples"] = unmatched_samples(matrices, sheets)
+    TableSet(verdicts.sparkSession, folder, VALIDATION).publish(**tables)
+    return verdicts.drop("metadata_null_fraction", "counts_sha256", "samples_sha256")
 
 
 def quarantine_bad_fields(matrices: Matrices, folder: str) -> DataFrame:
     """Save and return every bad matrix field. Scanning a run again replaces its entries."""
-    runs = matrices.lines.select("run_id").distinct()
+    runs = matrices.files.select("run_id")
     quarantine = TableSet(runs.sparkSession, folder, QUARANTINE)
     return quarantine.publish(runs=runs, bad_fields=bad_fields(matrices)).read("bad_fields")

@@ -2,6 +2,9 @@
 
 All runs move through a stage together. A run that fails drops out and holds up no other. Starting
 the job again redoes only the stages whose inputs or settings have changed, or that never finished.
+
+A run that passed before and fails now loses its report, and its curated rows if it is invalid. Its
+last good load stays in the warehouse, with the raw files that it was made from.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +13,11 @@ from pyspark.sql import functions as F
 from exprlake.functions.labels import passed
 from exprlake.functions.numbers import or_zero
 from exprlake.operators.provenance import changed_sources, raw_signatures
-from exprlake.operators.summaries import run_contents, sample_group_counts
+from exprlake.operators.summaries import run_contents
 from exprlake.plans.ingest import verify
-from exprlake.plans.stages import RawReader, Stages
+from exprlake.plans.stages import Handover, RawReader, Stages
 from exprlake.session import checkpoint
-from exprlake.skew import Lookup, stacked
+from exprlake.skew import stacked
 from exprlake.sources.raw import RawLayer
 from exprlake.sources.tables import Star
 
@@ -23,6 +26,10 @@ def _is_loaded() -> Column:
     return F.col("outcome").isin("QUALITY_FAILED", "REPORTED")
 
 
+def _ended(runs: DataFrame, outcome: str) -> DataFrame:
+    return runs.where(~passed()).select("run_id", F.lit(outcome).alias("outcome"), "reason")
+
+
 def _not_loaded_by_another() -> Column:
     """A request that matches its own run may have stopped after the load, so it is carried on."""
     return F.isnull("matched_run_id") | (F.col("matched_run_id") == F.col("run_id"))
@@ -44,20 +51,15 @@ class Lake(Stages):
             deliveries = checkpoint(plan.where(_not_loaded_by_another()))
         outcomes = self._process(deliveries, files)
 
-        star = self.warehouse(Lookup.of_keys(outcomes.where(_is_loaded())))
-        groups = sample_group_counts(star.samples).groupBy("run_id").count()
-        sizes = run_contents(star).join(groups, "run_id").join(self.quality_results(), "run_id")
-        sizes = sizes.selectExpr(
-            "run_id",
-            "gene_rows AS gene_count",
-            "sample_rows AS sample_count",
-            "fact_rows AS expression_rows",
-            "total_count",
-            "count AS group_count",
-            "failed_count",
+        parts = stacked(
+            deliveries.select("run_id", "dataset"),
+            outcomes,
+            self.run_sizes().withColumnsRenamed({"genes": "gene_count", "samples": "sample_count"}),
+            self.quality_results().select("run_id", "failed_count"),
         )
-        requested = deliveries.select("run_id", "dataset")
-        return requested.join(outcomes, "run_id").join(sizes, "run_id", "left")
+        runs = parts.groupBy("run_id").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))
+        sizes = {name: F.when(_is_loaded(), F.col(name)) for name in parts.columns[4:]}
+        return runs.where(F.isnotnull("outcome")).withColumns(sizes)
 
     def load_changed(
         self, requests: DataFrame, files: DataFrame, loaded: Star | None = None
@@ -72,37 +74,32 @@ class Lake(Stages):
         outcomes = self._process(changed if loaded else plan.where(_not_loaded_by_another()), files)
 
         new_runs = changed.join(outcomes.where(_is_loaded()), "run_id", "left_semi")
-        added = self.warehouse(Lookup.of_keys(new_runs)).facts.groupBy("run_id").count()
+        added = self.run_sizes().join(new_runs, "run_id", "left_semi")
+        facts_added = or_zero("expression_rows").alias("facts_added")
         return plan.join(added, "run_id", "left").select(
-            "run_id", "dataset", "action", "matched_run_id", or_zero("count").alias("facts_added")
+            "run_id", "dataset", "action", "matched_run_id", facts_added
         )
 
     def load_raw(self, raw: RawLayer) -> DataFrame:
         """Validate, curate and load raw runs; return what the warehouse then holds of each run."""
-        reader = RawReader(raw.only, self.settings.dialect)
+        reader = RawReader(raw.only, self.settings)
         validated = self.validate(checkpoint(raw_signatures(raw)), reader)
-        self.load(self.curate(validated.where(passed()), reader))
+        self.withdraw("curate", validated.where(~passed() | F.isnull("manifest")))
+        self.load(self.curate(validated.where(passed()), reader), Handover())
         return run_contents(self.warehouse()).drop("loaded_at")
 
     def _process(self, deliveries: DataFrame, files: DataFrame) -> DataFrame:
         """Run all stages, and give each run's ``outcome`` and ``reason``."""
-        reader = RawReader(self.raw_files, self.settings.dialect)
-        ingested = self.ingest(deliveries.where(passed()), files)
-        validated = self.validate(ingested, reader)
-        curated = self.curate(validated.where(passed()), reader)
-        loaded = self.load(curated)
-        gated = self.gate(loaded.where(passed()))
-        reported = self.report(gated.where(passed()))
+        reader, tallies = RawReader(self.raw_files, self.settings), Handover()
+        refused = _ended(deliveries.withColumn("reason", F.col("status")), "INGEST_FAILED")
+        validated = self.validate(self.ingest(deliveries.where(passed()), files), reader)
+        failed = stacked(refused, _ended(validated, "VALIDATION_FAILED"))
+        self.withdraw("curate", failed)
 
-        endings = {
-            "INGEST_FAILED": deliveries.where(~passed()).withColumn("reason", F.col("status")),
-            "VALIDATION_FAILED": validated.where(~passed()),
-            "LOAD_FAILED": loaded.where(~passed()),
-            "QUALITY_FAILED": gated.where(~passed()),
-            "REPORTED": reported,
-        }
-        outcomes = (
-            runs.select("run_id", F.lit(name).alias("outcome"), "reason")
-            for name, runs in endings.items()
-        )
-        return stacked(*outcomes)
+        loaded = self.load(self.curate(validated.where(passed()), reader), tallies)
+        gated = self.gate(loaded.where(passed()), tallies)
+        failed = stacked(failed, _ended(loaded, "LOAD_FAILED"), _ended(gated, "QUALITY_FAILED"))
+        self.withdraw("report", failed)
+
+        reported = self.report(gated.where(passed()))
+        return stacked(failed, reported.select("run_id", F.lit("REPORTED").alias("outcome")))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprlake.operators import provenance, raw_checks
+from exprlake.operators import provenance, raw_checks, reconcile
 from exprlake.plans.ingest import ingest, verify
+from exprlake.plans.pairs import FilePairs
 from exprlake.plans.workflow import Lake
 from exprlake.session import work_folder
 from exprlake.sources.files import file_lines, is_gzip_name, unreadable_files
@@ -67,9 +68,20 @@ def scan_gzip_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreadable_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed files that do not unpack or are not UTF-8, which scans leave out."""
-    return unreadable_files(file_lines(_files(spark, folder)))
+    return unreadable_files(_files(spark, folder))
 
 
 def duplicate_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files whose data landed under several urls, however it was compressed."""
     return provenance.duplicate_files(_files(spark, folder))
+
+
+def curate_file_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and curate each request's two files as they are, plain or gzip, without checksums."""
+    pairs = FilePairs.open(*_deliveries(spark, folder))
+    return pairs.curate(work_folder(spark, "curated")).drop("message")
+
+
+def reconcile_with_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each loaded run's rows are just those that its source files give."""
+    return reconcile.reconcile_with_sources(Star.read(spark, folder), _files(spark, folder))

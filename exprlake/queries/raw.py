@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from exprlake.operators import provenance, raw_checks, reshape, validation
-from exprlake.plans.curate import curate
+from exprlake.plans.curate import curate, sample_totals
 from exprlake.plans.validate import quarantine_bad_fields, read_headers, validate
 from exprlake.plans.workflow import Lake
 from exprlake.session import work_folder
@@ -23,20 +23,25 @@ def _sheets(spark: SparkSession, folder: str) -> Sheets:
     return Sheets.of(read_table(spark, folder, "sheet_lines"))
 
 
+def _both(spark: SparkSession, folder: str) -> tuple[Matrices, Sheets]:
+    raw = RawLayer.read(spark, folder)
+    return read_headers(raw.matrix_lines, raw.sheet_lines)
+
+
 def validate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's first broken rule, or the size of its data; passing runs get a saved summary."""
-    matrices, sheets = read_headers(RawLayer.read(spark, folder))
-    return validate(matrices, sheets, work_folder(spark, "validation")).drop("message")
+    return validate(*_both(spark, folder), work_folder(spark, "validation")).drop("message")
 
 
 def validation_rule_results(spark: SparkSession, folder: str) -> DataFrame:
     """The number of faults under every validation rule in every run, not only the first."""
-    return validation.rule_results(*read_headers(RawLayer.read(spark, folder)))
+    return validation.rule_results(*_both(spark, folder))
 
 
 def curate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Write the valid runs as typed datasets, and read each sample's totals back."""
-    return curate(RawLayer.read(spark, folder), work_folder(spark, "curated"))
+    _, written = curate(RawLayer.read(spark, folder), work_folder(spark, "curated"))
+    return sample_totals(written)
 
 
 def resume_stopped_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +93,7 @@ def expression_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_structure_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's faults in headers, emptiness and row widths."""
-    return raw_checks.structure_checks(_matrices(spark, folder), _sheets(spark, folder))
+    return raw_checks.structure_checks(*_both(spark, folder))
 
 
 def raw_gene_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +103,7 @@ def raw_gene_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_sets_match(spark: SparkSession, folder: str) -> DataFrame:
     """The sample ids on which a matrix and its sheet disagree, or which either repeats."""
-    return raw_checks.unmatched_samples(_matrices(spark, folder), _sheets(spark, folder))
+    return raw_checks.unmatched_samples(*_both(spark, folder))
 
 
 def library_count_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,10 +155,12 @@ rules AS (
         'sample_sets_match', 'counts_present', 'counts_non_negative', 'counts_integral',
         'metadata_null_fraction']) AS rule_name
     FROM runs)
-SELECT run_id, rule, rule_name, count(fault.rule) AS faults,
-       if(faults = 0, 'PASS', 'FAIL') AS status
+SELECT run_id, rule, rule_name,
+       if(rule >= 5 AND rule NOT IN (11, 16) AND run_id NOT IN (FROM good_matrix)
+          OR rule IN (11, 12, 16) AND run_id NOT IN (FROM good_sheet),
+          NULL, count(fault.rule)) AS faults,
+       CASE WHEN faults = 0 THEN 'PASS' WHEN faults > 0 THEN 'FAIL' ELSE 'SKIPPED' END AS status
 FROM rules LEFT JOIN fault USING (run_id, rule)
-WHERE rule <= 2 OR run_id IN (FROM good_matrix INTERSECT FROM good_sheet)
 GROUP BY run_id, rule, rule_name
 """
 

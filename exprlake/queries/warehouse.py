@@ -9,8 +9,9 @@ from exprlake.queries.inputs import read_facts, read_genes, read_runs, read_samp
 from exprlake.session import work_folder
 from exprlake.sources.tables import Star, read_table
 
+GATE_SCRIPTS = ["library_depth.sql", "plausible_sizes.sql", "replicates.sql", "runs_have_facts.sql"]
+
 # Repeated dimension rows multiply a fact. They are counted first, so the join itself does not.
-# The hint keeps Spark from taking well-compressed facts for the smaller side.
 EXPRESSION_BY_DATASET_AND_GROUP = """
 WITH long_genes AS (
     SELECT run_id, gene_id, gene_length, count(*) AS copies
@@ -19,8 +20,7 @@ WITH long_genes AS (
     SELECT run_id, sample_id, dataset, group_name, count(*) AS copies
     FROM dim_sample JOIN dim_run USING (run_id) GROUP BY ALL
 ), matches AS (
-    SELECT /*+ SHUFFLE_HASH(g) */
-        dataset, group_name, gene_id, expression_value, g.copies * s.copies AS copies
+    SELECT dataset, group_name, gene_id, expression_value, g.copies * s.copies AS copies
     FROM fact_expression
     JOIN long_genes g USING (run_id, gene_id)
     JOIN samples s USING (run_id, sample_id)
@@ -68,7 +68,15 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     star, output = read_star(spark, folder), work_folder(spark, "reports")
     gate.gate(star, f"{output}/quality")
     results = gate.read_quality_results(spark, f"{output}/quality")
-    return publish.write_reports(star, results, f"{output}/reports")
+    return summaries.numbered_report_lines(publish.write_reports(star, results, f"{output}/reports"))
+
+
+def sql_gated_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate every run on the built-in checks and four SQL scripts, and report on those that pass."""
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(GATE_SCRIPTS)).alias("script_name"))
+    scripts = names.join(read_table(spark, folder, "check_scripts"), "script_name", "left")
+    gated = publish.gate_and_report(read_star(spark, folder), scripts, work_folder(spark, "gated"))
+    return gated.drop("failed_checks")
 
 
 def run_sql_checks(spark: SparkSession, folder: str) -> DataFrame:

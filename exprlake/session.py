@@ -81,9 +81,14 @@ def write_through(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
-def measured(
-    save: Callable[[DataFrame], DataFrame], rows: DataFrame, **totals: Column
-) -> tuple[DataFrame, dict]:
+def execute(rows: DataFrame) -> None:
+    """Compute ``rows`` for what that does, and keep none of them."""
+    rows.write.format("noop").mode("append").save()
+
+
+def measured[T](
+    save: Callable[[DataFrame], T], rows: DataFrame, **totals: Column
+) -> tuple[T, dict]:
     """``save`` the rows, and aggregate some ``totals`` over them in the same job."""
     observation = Observation()
     saved = save(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))

@@ -8,17 +8,20 @@ import hashlib
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from exprlake.functions.labels import run_file
+from exprlake.session import execute
 from exprlake.sources.files import file_chunks, for_each_file, spread_out
 from exprlake.sources.line_files import fold_files
-from exprlake.storage import qualified, write_atomically
+from exprlake.storage import arrow_path, exists, qualified, write_atomically
 
 
 def copy_files(copies: DataFrame, folder: str) -> None:
     """Copy each landed file (``url``, ``content``) to ``folder/name``, unpacking it if ``packed``.
 
     The copy is refused if its digest is not ``sha256``: the source changed after it was verified.
+    Content in the table is written by the task that holds it, and only bare urls are dealt out.
     """
     root = qualified(copies.sparkSession, folder)
 
@@ -35,7 +38,8 @@ def copy_files(copies: DataFrame, folder: str) -> None:
         return [(name,)]
 
     work = copies.select("name", "url", "content", "packed", "sha256")
-    for_each_file(spread_out(work, "name"), copy, "name string").count()
+    held, stored = work.where(F.isnotnull("content")), work.where(F.isnull("content"))
+    execute(for_each_file(held.union(spread_out(stored, "name")), copy, "name string"))
 
 
 def write_text_files(lines: DataFrame, file_name: str, order: Sequence[str], folder: str) -> None:
@@ -47,4 +51,19 @@ def write_text_files(lines: DataFrame, file_name: str, order: Sequence[str], fol
         return (name,)
 
     named = lines.withColumn("name", run_file(file_name))
-    fold_files(named, "name", order, write, "name string").count()
+    execute(fold_files(named, "name", order, write, "name string"))
+
+
+def replace_existing_files(runs: DataFrame, file_name: str, text: str, folder: str) -> None:
+    """Put ``text`` in place of the file of each listed run that has one."""
+    if not exists(runs.sparkSession, folder):
+        return
+    root = qualified(runs.sparkSession, folder)
+
+    def replace(name: str) -> Iterator[tuple]:
+        system, path = arrow_path(f"{root}/{name}")
+        if system.get_file_info(path).is_file:
+            write_atomically(root, name, [text.encode()])
+            yield (name,)
+
+    execute(for_each_file(runs.select(run_file(file_name).alias("name")), replace, "name string"))

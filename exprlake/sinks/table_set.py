@@ -1,30 +1,42 @@
 """Parquet and JSON tables that change together, all or nothing.
 
 A change is written to new ``<table>/batch=<id>`` folders and takes effect when the empty file
-``_commits/<id>`` appears. Nothing is overwritten or deleted, so a job that stops at any point
-leaves the previous state readable. A folder has one writer at a time.
+``_commits/<number>/<id>`` appears. Nothing is overwritten or deleted, so a job that stops at any
+point leaves the previous state readable. Of two writers that start from the same state, only the
+first to commit succeeds.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exprlake.functions.json_text import JSON_OUTPUT
-from exprlake.session import checkpoint, concurrently
+from exprlake.session import checkpoint, concurrently, execute, measured, task_count
 from exprlake.skew import Lookup
-from exprlake.storage import create_marker, escape_glob, names_in
+from exprlake.storage import claim_folder, escape_glob, paths_matching
 
 _OPTIONS = {"parquet": {"compression": "zstd"}, "json": JSON_OUTPUT}
 _COMPACTED = "compacted"
 
 
 def _number(batch: str) -> int:
-    return int(batch.partition("-")[0])
+    return int(batch.split("-")[0])
+
+
+def _bucket_count(batch: str) -> int:
+    return int(batch.split("-")[1])
+
+
+def _spread(rows: DataFrame) -> list[str]:
+    """The columns by which the rows of a hot key can be dealt to several tasks."""
+    return [name for name, kind in rows.dtypes if kind in ("string", "bigint")]
 
 
 @dataclass(frozen=True)
@@ -35,17 +47,36 @@ class Table:
     - With one, a batch replaces all earlier rows of the keys that it holds.
     - With an ``owner`` too, rows last as long as the row of that table which has the same
       ``key`` and came in the same batch. That is how a run's facts follow the run.
+
+    A ``bucketed`` table has a subfolder per hash bucket of its first key column, so that a lookup
+    opens only the buckets it needs. The tables of a bucketed owner must be bucketed too.
     """
 
     schema: str
     key: tuple[str, ...] = ()
     owner: str | None = None
     format: str = "parquet"
+    bucketed: bool = False
+
+    def bucket(self, batch: str) -> Column:
+        """The bucket of a row in the folder that holds this batch."""
+        return F.pmod(F.xxhash64(self.key[0]), _bucket_count(batch)).cast("int").alias("bucket")
+
+
+class Part(NamedTuple):
+    """What one batch wrote to one bucket, or to the whole of a table without buckets."""
+
+    batch: str
+    bucket: int | None
+    path: str
 
 
 @dataclass(frozen=True)
 class TableSet:
-    """The tables of one ``layout``, stored under ``folder``."""
+    """The tables of one ``layout``, stored under ``folder``.
+
+    The first batch fixes the number of buckets: ``spark.exprlake.buckets``, or one per task.
+    """
 
     spark: SparkSession
     folder: str
@@ -53,17 +84,8 @@ class TableSet:
 
     def commits(self) -> list[str]:
         """The ids of all committed batches, oldest first."""
-        return names_in(self.spark, f"{self.folder}/_commits")
-
-    def live_batches(self) -> list[str]:
-        """The committed batches that readers use: those from the last compaction on."""
-        commits = self.commits()
-        start = max((commit for commit in commits if commit.endswith(_COMPACTED)), default="")
-        return [commit for commit in commits if commit >= start]
-
-    def next_number(self) -> int:
-        """The number of the next batch. It stays right if markers of unused batches expire."""
-        return max(map(_number, self.commits()), default=-1) + 1
+        markers = paths_matching(self.spark, f"{self.folder}/_commits", "[0-9]*/[0-9]*")
+        return [marker.partition("/")[2] for marker in markers]
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was committed."""
@@ -71,8 +93,12 @@ class TableSet:
 
     def begin(self, label: str = "write") -> "Batch":
         """Start a change. Readers see nothing of it until it is committed."""
-        number = self.next_number()
-        return Batch(self, number, f"{number:09d}-{uuid.uuid4().hex[:12]}-{label}")
+        if commits := self.commits():
+            number, buckets = _number(commits[-1]) + 1, _bucket_count(commits[-1])
+        else:
+            setting = self.spark.conf.get("spark.exprlake.buckets", None)
+            number, buckets = 0, int(setting or task_count(self.spark))
+        return Batch(self, f"{number:09d}-{buckets}-{uuid.uuid4().hex[:12]}-{label}")
 
     def publish(self, label: str = "write", **tables: DataFrame) -> "Batch":
         """Write and commit a change in one step."""
@@ -85,17 +111,39 @@ class TableSet:
         """The current rows of a table; with ``among``, only those of the keys listed there."""
         return self.read_together(name, among=among)[0]
 
-    def read_together(self, *names: str, among: Lookup | None = None) -> list[DataFrame]:
+    def read_together(
+        self, *names: str, among: Lookup | None = None, exactly: bool = True
+    ) -> list[DataFrame]:
         """Like :meth:`read` for several tables, all as of the same commit.
 
-        Owners are looked up first, so the large tables are read only from the batches that hold
-        something wanted.
+        Unless ``exactly``, any rows of unlisted keys may come along, for the caller to leave out.
         """
-        batches = self.live_batches()
-        nearby = among.scan_filter() if among and batches else F.lit(True)
+        commits, buckets = self.commits(), None
+        tables = (self.layout[name] for name in names)
+        keyed = [table for table in tables if among and table.bucketed and table.key[0] in among.keys]
+        if keyed and commits:
+            touched = F.array_join(F.collect_set(keyed[0].bucket(commits[0]).cast("string")), " ")
+            _, found = measured(execute, among.table, buckets=touched)
+            buckets = {keyed[0].key[:1]: set(map(int, found["buckets"].split()))}
+        return self._current(names, commits, buckets, among, exactly)
+
+    def _current(
+        self,
+        names: Sequence[str],
+        commits: list[str],
+        buckets: Mapping[tuple, Collection] | None,
+        among: Lookup | None = None,
+        exactly: bool = True,
+    ) -> list[DataFrame]:
+        """Owners are looked up first, so large tables are read only where they hold something."""
+
+        def live(name: str) -> list[Part]:
+            only = (buckets or {}).get(self.layout[name].key[:1])
+            parts = self._live_parts(name, commits)
+            return [p for p in parts if only is None or p.bucket is None or p.bucket in only]
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return among.pick(rows.where(nearby)) if among else rows
+            return among.pick(rows, *_spread(rows)) if among else rows
 
         def versions(name: str, rows: DataFrame) -> DataFrame:
             newest = F.max("batch").over(Window.partitionBy(*self.layout[name].key))
@@ -103,51 +151,88 @@ class TableSet:
 
         @cache
         def owners(name: str, link: tuple[str, ...]) -> tuple[list[str], Lookup]:
-            rows = checkpoint(wanted(versions(name, self.scan(name, batches))))
-            # At most one row per live batch.
-            in_use = rows.where("NOT replaced").select("batch").distinct()
-            holding = [row.batch for row in in_use.collect()]
+            rows = self.scan(name, live(name))
+            is_own_key = link == self.layout[name].key
+            rows = versions(name, wanted(rows)) if is_own_key else wanted(versions(name, rows))
+            in_use = F.collect_set(F.when(~F.col("replaced"), F.col("batch")))
+            rows, found = measured(checkpoint, rows, batches=F.array_join(in_use, " "))
+            holding = found["batches"].split()
             stale = rows.where(F.col("replaced") & F.col("batch").isin(holding))
-            return holding, Lookup.of_keys(stale, [*link, "batch"])
+            return holding, Lookup(stale.select(*link, "batch"), [*link, "batch"])
 
         def current(name: str) -> DataFrame:
-            table = self.layout[name]
-            if not table.key or len(batches) <= 1:
-                return wanted(self.scan(name, batches))
-            if not table.owner:
-                return versions(name, wanted(self.scan(name, batches))).where("NOT replaced")
-            holding, stale = owners(table.owner, table.key)
-            return stale.join(wanted(self.scan(name, holding)), "left_anti")
+            table, parts = self.layout[name], live(name)
+            if not table.key or len(commits) <= 1:
+                rows = self.scan(name, parts)
+            elif not table.owner:
+                return versions(name, wanted(self.scan(name, parts))).where("NOT replaced")
+            else:
+                holding, stale = owners(table.owner, table.key)
+                rows = self.scan(name, [part for part in parts if part.batch in holding])
+                rows = stale.join(rows, "left_anti", _spread(rows))
+            return wanted(rows) if exactly else rows
 
         return [current(name).to(StructType.fromDDL(self.layout[name].schema)) for name in names]
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch, so that readers skip all earlier ones."""
-        self.publish(_COMPACTED, **dict(zip(self.layout, self.read_together(*self.layout))))
+    def compact(self, min_parts: int = 0) -> None:
+        """Rewrite current rows as one batch, so that readers skip the earlier ones.
+
+        With ``min_parts``, only those buckets of keyed tables that so many batches have written to.
+        """
+        batch, commits, rewritten = self.begin(_COMPACTED), self.commits(), {}
+        for head in (name for name, table in self.layout.items() if not table.owner):
+            family = [name for name, table in self.layout.items() if head in (name, table.owner)]
+            table = self.layout[head]
+            parts = Counter(part.bucket for part in self._live_parts(head, commits))
+            crowded = {bucket for bucket, count in parts.items() if count >= min_parts}
+            if crowded and (table.key or not min_parts):
+                buckets = {table.key[:1]: crowded} if table.bucketed else None
+                rewritten |= zip(family, self._current(family, commits, buckets))
+        if rewritten:
+            batch.write(**rewritten)
+            batch.commit()
 
     def unused_folders(self) -> list[str]:
         """The folders of compacted and abandoned batches, which a retention policy may expire."""
-        live, next_number = set(self.live_batches()), self.next_number()
+        commits = self.commits()
+        last = max(map(_number, commits), default=-1)
         return [
-            f"{self.folder}/{name}/batch={batch}"
+            f"{self.folder}/{name}/{part.path}"
             for name in self.layout
-            for batch in self._written_batches(name)
-            if batch not in live and _number(batch) < next_number
+            for part in sorted(set(self.parts(name)) - set(self._live_parts(name, commits)))
+            if _number(part.batch) <= last
         ]
 
-    def scan(self, name: str, batches: list[str]) -> DataFrame:
-        """All rows that the given batches wrote to a table, each with its ``batch``."""
+    def parts(self, name: str, batch: str = "*") -> list[Part]:
+        """What all batches, or one, have written to a table, committed or not."""
+        is_bucketed = self.layout[name].bucketed
+        pattern = f"batch={batch}/bucket=*" if is_bucketed else f"batch={batch}"
+
+        def part(path: str) -> Part:
+            values = [step.partition("=")[2] for step in path.split("/")]
+            return Part(values[0], int(values[1]) if is_bucketed else None, path)
+
+        return list(map(part, paths_matching(self.spark, f"{self.folder}/{name}", pattern)))
+
+    def _live_parts(self, name: str, commits: list[str]) -> list[Part]:
+        """The committed parts of each bucket from its last compaction on."""
+        committed, head = set(commits), self.layout[name].owner or name
+        since = {
+            part.bucket: part.batch
+            for part in self.parts(head, f"*-{_COMPACTED}")
+            if part.batch in committed
+        }
+        parts = (part for part in self.parts(name) if part.batch in committed)
+        return [part for part in parts if part.batch >= since.get(part.bucket, since.get(None, ""))]
+
+    def scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        """All rows in the given parts of a table, each with its ``batch``."""
         table, root = self.layout[name], f"{self.folder}/{name}"
         schema = f"{table.schema}, batch string"
-        written = sorted(set(batches).intersection(self._written_batches(name)))
-        if not written:
+        if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{escape_glob(root)}/batch={batch}" for batch in written]
-        return self.spark.read.load(paths, table.format, schema, basePath=root)
-
-    def _written_batches(self, name: str) -> list[str]:
-        entries = names_in(self.spark, f"{self.folder}/{name}")
-        return [entry.removeprefix("batch=") for entry in entries if entry.startswith("batch=")]
+        paths = [f"{escape_glob(root)}/{part.path}" for part in parts]
+        return self.spark.read.load(paths, table.format, schema, basePath=root).drop("bucket")
 
 
 @dataclass(frozen=True)
@@ -155,7 +240,6 @@ class Batch:
     """One change to a :class:`TableSet`."""
 
     tables: TableSet
-    number: int
     id: str
 
     def write(self, **tables: DataFrame) -> None:
@@ -163,20 +247,24 @@ class Batch:
 
         def write_one(name: str) -> None:
             table = self.tables.layout[name]
-            rows = tables[name].to(StructType.fromDDL(table.schema))
+            rows, folders = tables[name].to(StructType.fromDDL(table.schema)), []
+            if table.bucketed:
+                # Unlike a repartition, this lets Spark give a hot bucket to several tasks.
+                folders = ["bucket"]
+                rows = rows.select("*", table.bucket(self.id)).hint("rebalance", "bucket")
             if table.key:
-                rows = rows.sortWithinPartitions(*table.key)
-            folder = f"{self.tables.folder}/{name}/batch={self.id}"
-            rows.write.save(folder, table.format, **_OPTIONS[table.format])
+                rows = rows.sortWithinPartitions(*folders, *table.key)
+            target = f"{self.tables.folder}/{name}/batch={self.id}"
+            rows.write.partitionBy(*folders).save(target, table.format, **_OPTIONS[table.format])
 
         concurrently(self.tables.spark, write_one, tables)
 
     def read(self, name: str) -> DataFrame:
         """Read back what this batch wrote to a table, committed or not."""
-        return self.tables.scan(name, [self.id]).drop("batch")
+        return self.tables.scan(name, self.tables.parts(name, self.id)).drop("batch")
 
     def commit(self) -> None:
-        """Make everything that this batch wrote visible at once."""
-        if self.tables.next_number() != self.number:
+        """Make everything that this batch wrote visible at once, by claiming its number."""
+        place = f"{self.tables.folder}/_commits/{_number(self.id):09d}"
+        if not claim_folder(self.tables.spark, place, self.id):
             raise RuntimeError(f"Another job changed {self.tables.folder}; run this one again.")
-        create_marker(self.tables.spark, f"{self.tables.folder}/_commits/{self.id}")

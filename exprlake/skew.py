@@ -69,14 +69,16 @@ class Lookup:
 
     If it proves small it is broadcast, which spares the large side a shuffle. The planner could
     only guess the size of a computed table, and learns it after that shuffle has been written.
+    Any further ``totals`` are aggregated in the same pass.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **totals: Column):
         sizes = (_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
         size = or_zero(F.sum(sum(sizes, F.lit(_ROW_BYTES))))
-        self.table, totals = measured(checkpoint, table, count=F.count(F.lit(1)), size=size)
-        self.keys, self.count = list(keys), totals["count"]
-        self.is_empty, self.is_small = self.count == 0, totals["size"] <= BROADCAST_BYTES
+        totals |= {"count": F.count(F.lit(1)), "size": size}
+        self.table, self.totals = measured(checkpoint, table, **totals)
+        self.keys, self.count = list(keys), self.totals["count"]
+        self.is_empty, self.is_small = self.count == 0, self.totals["size"] <= BROADCAST_BYTES
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str] = ("run_id",)) -> Self:

@@ -11,6 +11,7 @@ import hashlib
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +23,7 @@ from exprlake.session import task_count, write_through
 from exprlake.storage import arrow_path, qualified
 
 CHUNK_BYTES = 1 << 20
+_GZIP_START = b"\x1f\x8b"
 _DIGESTS = "struct<bytes long, md5 string, sha256 string>"
 DIGESTED_FILES = f"url string, landed_at timestamp, stored {_DIGESTS}, unpacked {_DIGESTS}"
 _ENTRIES = "url string, landed_at timestamp, is_file boolean"
@@ -66,9 +68,15 @@ def _unpack(chunks: Iterable[bytes]) -> Iterator[bytes]:
         raise zlib.error("the gzip data is empty or cut short")
 
 
-def file_chunks(url: str, content: bytes | None, packed: bool) -> Iterator[bytes]:
-    """A file's bytes in pieces. If ``packed``, all but whole gzip members raise ``zlib.error``."""
+def file_chunks(url: str, content: bytes | None, packed: bool | None) -> Iterator[bytes]:
+    """A file's bytes in pieces. If ``packed``, all but whole gzip members raise ``zlib.error``.
+
+    If it is ``None``, the first two bytes decide.
+    """
     chunks = _stored_chunks(url, content)
+    if packed is None:
+        first = next(chunks, b"")
+        chunks, packed = chain([first], chunks), first.startswith(_GZIP_START)
     return _unpack(chunks) if packed else chunks
 
 
@@ -155,7 +163,21 @@ def _is_text(chunks: Iterable[bytes]) -> bool:
     return True
 
 
-def _line_blocks(url: str, content: bytes | None, packed: bool) -> Iterator[tuple]:
+def _text_sources(files: DataFrame, packed: Column | None) -> DataFrame:
+    return files.select("url", "content", (is_gzip_name() if packed is None else packed).alias("packed"))
+
+
+def _describe_text(url: str, content: bytes | None, packed: bool | None) -> Iterator[tuple]:
+    plain = _Digests(file_chunks(url, content, packed))
+    yield url, plain.sha256.hexdigest() if _is_text(plain) else None
+
+
+def describe_texts(files: DataFrame, packed: Column | None = None) -> DataFrame:
+    """Each file's ``url`` and the ``sha256`` of its text; null if :func:`file_lines` finds none."""
+    return for_each_file(_text_sources(files, packed), _describe_text, "url string, sha256 string")
+
+
+def _line_blocks(url: str, content: bytes | None, packed: bool | None) -> Iterator[tuple]:
     """Cut a file at line ends into blocks of about a chunk, each with its first line's number."""
     if not _is_text(file_chunks(url, content, packed)):
         yield url, 1, None
@@ -172,13 +194,14 @@ def _line_blocks(url: str, content: bytes | None, packed: bool) -> Iterator[tupl
         yield url, line_no, unfinished.decode()
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """The ``url``, ``line_no`` and ``line`` of every line; ``.gz`` files are unpacked.
+def file_lines(files: DataFrame, packed: Column | None = None) -> DataFrame:
+    """The ``url``, ``line_no`` and ``line`` of every line.
 
+    Files named ``.gz`` are unpacked, or those where ``packed`` is true; a null goes by content.
     A file that does not unpack or is not UTF-8 gives just one row, with a null line. The lines
     are written once, so files are read once and later steps split a huge file over many tasks.
     """
-    sources = files.select("url", "content", is_gzip_name().alias("packed"))
+    sources = _text_sources(files, packed)
     blocks = for_each_file(sources, _line_blocks, "url string, first_line long, block string")
     lines = blocks.select(
         "url", "first_line", F.posexplode_outer(F.split("block", "\n")).alias("offset", "line")
@@ -186,9 +209,9 @@ def file_lines(files: DataFrame) -> DataFrame:
     return write_through(lines.selectExpr("url", "first_line + offset AS line_no", "line"))
 
 
-def unreadable_files(lines: DataFrame) -> DataFrame:
-    """The files that :func:`file_lines` could not read."""
-    return lines.where(F.isnull("line")).drop("line_no", "line")
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The files that do not unpack or are not UTF-8."""
+    return describe_texts(files).where(F.isnull("sha256")).select("url")
 
 
 def _whole_file(url: str, content: bytes | None) -> Iterator[tuple]:

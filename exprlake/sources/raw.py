@@ -1,4 +1,8 @@
-"""The raw layer: each run's unpacked matrix, sample sheet and manifest."""
+"""The raw layer: each run's unpacked matrix, sample sheet and manifest.
+
+Matrices and sheets are kept under their digest, so a new delivery never replaces the files that a
+loaded run was made from. The manifest names the current ones.
+"""
 
 from dataclasses import dataclass
 from typing import Self
@@ -7,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.functions.labels import run_file
-from exprlake.session import concurrently
+from exprlake.session import checkpoint
 from exprlake.skew import Lookup
+from exprlake.sources.documents import scan_manifests
 from exprlake.sources.files import file_bodies, file_lines, files_in_folder, spread_out
 from exprlake.sources.tables import read_table
 from exprlake.storage import qualified
@@ -17,22 +22,32 @@ COUNTS_FILE = "counts.txt"
 SAMPLES_FILE = "samples.txt"
 MANIFEST_FILE = "manifest.json"
 
+_DIGEST_COLUMNS = {COUNTS_FILE: "counts_sha256", SAMPLES_FILE: "samples_sha256"}
+
+
+def raw_path(name: str) -> Column:
+    """The path of one of a run's three files below the raw folder."""
+    return run_file(name, _DIGEST_COLUMNS.get(name))
+
 
 def run_of_url() -> Column:
     """The ``run_id`` that a raw file's ``url`` names."""
-    return F.url_decode(F.regexp_extract("url", r"/run_id=([^/]*)/[^/]*\z", 1)).alias("run_id")
+    encoded = F.regexp_extract("url", r"/run_id=([^/]*)(?:/sha256=[^/]*)?/[^/]*\z", 1)
+    return F.url_decode(encoded).alias("run_id")
 
 
 def published_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs in a raw folder. A run counts once it has its manifest, which is written last."""
-    files = files_in_folder(spark, folder)
-    return files.where(F.col("url").endswith(f"/{MANIFEST_FILE}")).select(run_of_url())
+    """The runs in a raw folder, with their digests. A run's manifest is written last."""
+    files = files_in_folder(spark, folder).where(F.col("url").endswith(f"/{MANIFEST_FILE}"))
+    manifests = scan_manifests(file_bodies(files).select(run_of_url(), "body"))
+    return checkpoint(manifests.select("run_id", *_DIGEST_COLUMNS.values()))
 
 
-def published_files(folder: str, runs: DataFrame, name: str) -> DataFrame:
-    """One of the files of each listed run, in the form of landed files."""
+def published_files(folder: str, runs: DataFrame, *names: str) -> DataFrame:
+    """Some of the files of each run, listed with its digests, in the form of landed files."""
     root = F.lit(f"{qualified(runs.sparkSession, folder)}/")
-    urls = spread_out(runs.select(F.concat(root, run_file(name)).alias("url")))
+    locations = F.array_compact(F.array(*(F.concat(root, raw_path(name)) for name in names)))
+    urls = spread_out(runs.select(F.explode(locations).alias("url")))
     return urls.selectExpr("url", "timestamp(NULL) AS landed_at", "binary(NULL) AS content")
 
 
@@ -52,19 +67,18 @@ class RawLayer:
 
     @classmethod
     def read_files(cls, folder: str, runs: DataFrame) -> Self:
-        """Read the files that ingestion published for the listed runs."""
-
-        def lines(name: str) -> DataFrame:
-            files = published_files(folder, runs, name)
-            return file_lines(files).select(run_of_url(), "line_no", "line")
-
-        both = concurrently(runs.sparkSession, lines, (COUNTS_FILE, SAMPLES_FILE))
+        """Read the files that ingestion published for the runs, listed with their digests."""
+        lines = file_lines(published_files(folder, runs, COUNTS_FILE, SAMPLES_FILE))
+        both = (
+            lines.where(F.col("url").endswith(name)).select(run_of_url(), "line_no", "line")
+            for name in (COUNTS_FILE, SAMPLES_FILE)
+        )
         manifests = file_bodies(published_files(folder, runs, MANIFEST_FILE))
         return cls(*both, manifests.select(run_of_url(), "body"))
 
     def only(self, runs: DataFrame) -> Self:
         """The files of the listed runs."""
-        listed = Lookup.of_keys(runs)
+        listed = Lookup(runs.select("run_id"), ["run_id"])
         return type(self)(
             listed.pick(self.matrix_lines, "line_no"),
             listed.pick(self.sheet_lines, "line_no"),

@@ -83,7 +83,10 @@ class Star:
 
     def only(self, runs: DataFrame) -> Self:
         """The rows of the listed runs."""
-        listed = Lookup.of_keys(runs)
+        return self.among(Lookup(runs.select(*RUN), RUN))
+
+    def among(self, listed: Lookup) -> Self:
+        """The rows of the runs in a lookup."""
         return type(self)(
             listed.pick(self.runs),
             listed.pick(self.genes, "gene_id"),

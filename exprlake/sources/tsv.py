@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.functions.labels import names_where, sample_id_of, stripped
-from exprlake.session import write_through
+from exprlake.session import measured, write_through
 from exprlake.sources.files import file_lines, files_in_folder
 
 # The field texts that mean "no value", as spreadsheets, R and pandas write them.
@@ -95,40 +95,55 @@ def _from_position(fields: str, first: int) -> Column:
 class TsvFiles:
     """Tab-separated files, told apart by the column ``key``.
 
-    ``headers`` has one row per file that has any content, with its ``names`` and ``width``.
+    ``files`` has one row per file that has lines, with its ``height`` in rows and its number of
+    ``unreadable`` lines. ``headers`` are those with any content, with ``names`` and ``width``.
     """
 
     lines: DataFrame
+    files: DataFrame
     headers: DataFrame
     key: str
     dialect: Dialect
 
     @classmethod
     def of(cls, lines: DataFrame, key: str = "run_id", dialect: Dialect = Dialect()) -> Self:
-        """Read a table of ``key``, ``line_no`` and ``line``."""
-        first = F.min(F.struct("line_no", "line")).alias("first")
-        ends = (
-            lines.where(F.isnotnull(key) & _has_content())
-            .groupBy(key)
-            .agg(first, F.max("line_no").alias("last_line"))
+        """Find the headers in a table of ``key``, ``line_no`` and ``line``, without sorting it.
+
+        First lines are picked up on the way, as part of the grouping key. Only if some file starts
+        with blank lines does a second scan fetch the lines up to the latest header.
+        """
+        place = F.when(_has_content(), F.col("line_no"))
+        opening = F.when(place == 1, F.col("line")).alias("header")
+        pieces = lines.where(F.isnotnull(key)).groupBy(key, opening)
+        pieces = pieces.agg(
+            F.min(place).alias("header_line"),
+            F.max(place).alias("last_line"),
+            F.count(place).alias("filled"),
+            F.count_if(F.isnull("line")).alias("unreadable"),
         )
-        headers = ends.select(
-            key,
-            F.col("first.line_no").alias("header_line"),
-            "last_line",
-            _split_fields(F.col("first.line_no"), F.col("first.line")).alias("names"),
+        files = pieces.groupBy(key).agg(
+            F.min("header_line").alias("header_line"),
+            F.max("last_line").alias("last_line"),
+            (F.sum("filled") - 1).alias("height"),
+            F.sum("unreadable").alias("unreadable"),
+            F.max("header").alias("header"),
         )
-        return cls(lines, headers.withColumn("width", F.size("names")), key, dialect)
+        is_late = F.col("header_line") != 1
+        files, late = measured(write_through, files, last=F.max(F.when(is_late, files.header_line)))
+        if late["last"] is not None:
+            early = lines.select(key, F.col("line_no").alias("header_line"), "line")
+            early = early.where(is_late & (F.col("header_line") <= late["last"]))
+            files = files.join(early, [key, "header_line"], "left")
+            files = write_through(files.withColumn("header", F.coalesce("line", "header")).drop("line"))
+        headers = files.where(F.isnotnull("header_line"))
+        headers = headers.withColumn("names", _split_fields(F.col("header_line"), F.col("header")))
+        return cls(lines, files, headers.withColumn("width", F.size("names")), key, dialect)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> Self:
         """Read every plain or gzip file below a folder, keyed by ``url``."""
         return cls.of(file_lines(files_in_folder(spark, folder)), "url", dialect)
 
-    def with_saved_headers(self) -> Self:
-        """The same files with their headers found once, for plans that use them many times."""
-        return replace(self, headers=write_through(self.headers))
-
     def having(self, condition: Column) -> Self:
         """Only the files whose header meets a condition."""
         return replace(self, headers=self.headers.where(condition))
@@ -168,11 +183,12 @@ class Matrices(TsvFiles):
         """Only the matrices whose header starts with the gene and length columns."""
         return self.having(self.leading_columns_ok())
 
-    def libraries(self) -> DataFrame:
+    def libraries(self, *from_header: str) -> DataFrame:
         """The ``position``, ``library_name`` and ``sample_id`` of every library column."""
         names = F.posexplode(_from_position("names", FIRST_LIBRARY)).alias("index", "library_name")
-        return self.headers.select(self.key, names).select(
+        return self.headers.select(self.key, *from_header, names).select(
             self.key,
+            *from_header,
             (F.col("index") + FIRST_LIBRARY).alias("position"),
             "library_name",
             sample_id_of("library_name").alias("sample_id"),

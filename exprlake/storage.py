@@ -37,10 +37,30 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, which is atomic on object stores too."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
     system, path = _hadoop_path(spark, location)
-    system.create(path, False).close()
+    return system.exists(path)
+
+
+def paths_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a glob, relative to that folder."""
+    system, path = _hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
+    found = (entry.getPath().toString() for entry in system.globStatus(path) or ())
+    return sorted("/".join(name.split("/")[-1 - pattern.count("/") :]) for name in found)
+
+
+def claim_folder(spark: SparkSession, folder: str, name: str) -> bool:
+    """Create a folder that holds the empty file ``name``, unless someone else has been first.
+
+    It is prepared aside and renamed. That is one step wherever renaming a folder is atomic; on
+    other stores, callers must not overlap.
+    """
+    draft = f"{folder.rpartition('/')[0]}/_{name}"
+    system, marker = _hadoop_path(spark, f"{draft}/{name}")
+    system.create(marker, False).close()
+    system.rename(marker.getParent(), _hadoop_path(spark, folder)[1])
+    return exists(spark, f"{folder}/{name}")
 
 
 def arrow_path(location: str) -> tuple[fs.FileSystem, str]:

@@ -18,18 +18,21 @@ from exprlake.sources.tsv import Dialect, Matrices
 from exprlake.streaming.runner import start_merging
 
 DELIVERIES = {
-    "files": Table(DIGESTED_FILES, ("url",)),
+    "files": Table(DIGESTED_FILES, ("url",), bucketed=True),
     "requests": Table(f"{SCHEMAS['source_requests']}, status string, ready_at timestamp", RUN),
 }
 
 MATRICES = {
-    "files": Table("url string, status string", ("url",)),
+    "files": Table("url string, status string", ("url",), bucketed=True),
     "expression": Table(
         "url string, gene_id long, sample_id string, library_name string, expression_value long",
         ("url",),
         "files",
+        bucketed=True,
+    ),
+    "quarantine": Table(
+        "url string, status string, reason string", ("url",), "files", bucketed=True
     ),
-    "quarantine": Table("url string, status string, reason string", ("url",), "files"),
 }
 
 
@@ -79,7 +82,7 @@ def curate_arrivals(
     tables = TableSet(files.sparkSession, folder, MATRICES)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        matrices = Matrices.of(file_lines(rows), "url", dialect).with_saved_headers()
+        matrices = Matrices.of(file_lines(rows), "url", dialect)
         status = F.when(~F.col("readable"), "UNREADABLE").when(F.isnull("reason"), "CURATED")
         verdicts = validate_matrices(matrices, rows)
         verdicts = checkpoint(verdicts.withColumn("status", status.otherwise("INVALID")))

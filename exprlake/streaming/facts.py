@@ -14,8 +14,8 @@ from exprlake.streaming.runner import start_merging
 
 # Facts are replaced a sample at a time, so a batch never rewrites the whole of a large run.
 FACTS = {
-    "samples": Table("run_id string, sample_id string", SAMPLE),
-    "facts": Table(SCHEMAS["fact_expression"], SAMPLE, "samples"),
+    "samples": Table("run_id string, sample_id string", SAMPLE, bucketed=True),
+    "facts": Table(SCHEMAS["fact_expression"], SAMPLE, "samples", bucketed=True),
     "quarantine": Table(f"{SCHEMAS['fact_expression']}, reason string"),
 }
 
@@ -27,18 +27,25 @@ HOURLY_QUALITY = {
         "run_id string, window_start timestamp, facts long, null_rows long, negative_rows long, "
         "unknown_genes long, unknown_samples long, status string",
         _HOUR,
+        bucketed=True,
     )
 }
 
 COMPLETION = {
-    "samples": Table("run_id string, sample_id string, cells long, filled_at timestamp", SAMPLE),
+    "samples": Table(
+        "run_id string, sample_id string, cells long, filled_at timestamp", SAMPLE, bucketed=True
+    ),
     "cells": Table(
-        "run_id string, gene_id long, sample_id string, written_at timestamp", SAMPLE, "samples"
+        "run_id string, gene_id long, sample_id string, written_at timestamp",
+        SAMPLE,
+        "samples",
+        bucketed=True,
     ),
     "runs": Table(
         "run_id string, expected_cells long, received_cells long, status string, "
         "completed_at timestamp",
         RUN,
+        bucketed=True,
     ),
 }
 

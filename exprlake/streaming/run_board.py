@@ -16,6 +16,7 @@ BOARD = {
     "runs": Table(
         "run_id string, last_stage string, saved_at timestamp, status string, next_stage string",
         RUN,
+        bucketed=True,
     )
 }
 

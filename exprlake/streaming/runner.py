@@ -1,8 +1,8 @@
 """Applying a stream to stored tables, exactly once.
 
 No row may be dropped for being late, so no watermark could ever clear a state store. The state is
-therefore the stored tables themselves, and each micro-batch rewrites only the keys it touches.
-The tables are compacted now and then, so that reading them does not get slower without end.
+therefore the stored tables themselves, and each micro-batch reads only the buckets and rewrites only
+the keys that it touches. A bucket is compacted once many micro-batches have written to it.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exprlake.sinks.table_set import Batch, TableSet
 
-MAX_LIVE_BATCHES = 256
+MAX_LIVE_BATCHES = 32
 
 
 def start_merging(
@@ -31,8 +31,7 @@ def start_merging(
         label = f"stream{number}"
         if tables.has(label):
             return
-        if len(tables.live_batches()) >= MAX_LIVE_BATCHES:
-            tables.compact()
+        tables.compact(min_parts=MAX_LIVE_BATCHES)
         batch = tables.begin(label)
         merge(rows, batch)
         batch.commit()

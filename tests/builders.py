@@ -81,6 +81,11 @@ def md5(data: bytes) -> str:
     return hashlib.md5(data).hexdigest()
 
 
+def sha256(text: str) -> str:
+    """The hex SHA-256 of a text in UTF-8."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def delivery(run: str, matrix: str | bytes = MATRIX, sheet: str = SHEET, **changes) -> tuple:
     """A request row and its two file rows."""
     counts, samples = matrix.encode() if isinstance(matrix, str) else matrix, sheet.encode()

@@ -23,16 +23,28 @@ def spark() -> SparkSession:
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    """A folder with all input tables, holding some six hundred runs of each kind."""
+    return _data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """A folder with all input tables, holding some sixty runs of each kind."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """A folder with all input tables, holding a handful of runs."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture

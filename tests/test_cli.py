@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from exprlake.cli import main
+from exprlake.plans.curate import read_curated
 from exprlake.queries.streams_sql import STREAM_QUALITY_MONITOR
 from exprlake.streaming.facts import read_hourly_quality
 from tests.builders import MATRIX, SHEET, md5, rows_of
@@ -67,7 +68,7 @@ def test_single_stages_exit_with_one_after_saving(spark, tmp_path, capsys):
     steps = (
         ("ingest --requests {0}/requests.json --out {0}/raw", "NO_COUNTS"),
         ("validate --raw {0}/raw --out {0}/validation", "raw_gene_id_present"),
-        ("curate --raw {0}/raw --out {0}/curated", ""),
+        ("curate --raw {0}/raw --out {0}/curated", '"run_id":"invalid"'),
         ("load --curated {0}/curated --out {0}/warehouse", ""),
         ("gate --warehouse {0}/warehouse --out {0}/quality", "gene_length_positive"),
         ("check --warehouse {0}/warehouse --scripts {0}/good --out {0}/checks", '"depth.sql"'),
@@ -79,6 +80,37 @@ def test_single_stages_exit_with_one_after_saving(spark, tmp_path, capsys):
     assert [path.parent.name for path in tmp_path.glob("reports/*/*.md")] == ["run_id=good"]
 
 
+def test_two_plain_files_are_validated_and_curated_without_ingestion(spark, tmp_path, capsys):
+    (tmp_path / "counts.tsv").write_text(MATRIX)
+    (tmp_path / "sheet.tsv").write_bytes(gzip.compress(SHEET.encode()))
+    pair = f"--counts {tmp_path}/counts.tsv --samples {tmp_path}/sheet.tsv --out {tmp_path}"
+    assert _run(f"validate {pair}/checked") == _run(f"curate {pair}/curated") == 0
+    summary = spark.read.json(f"{tmp_path}/checked/summaries")
+    assert rows_of(summary, "gene_count", "sample_count", "expression_value_count") == [(2, 2, 4)]
+    assert read_curated(spark, f"{tmp_path}/curated").facts.count() == 4
+
+    (tmp_path / "counts.tsv").write_text(MATRIX.replace("\t5", "\t-5"))
+    assert _run(f"curate {pair}/curated") == 1
+    assert "A-1_fc has negative counts" in capsys.readouterr().err
+    assert read_curated(spark, f"{tmp_path}/curated").facts.isEmpty()
+
+
+def test_the_users_sql_decides_whether_a_run_has_a_report(spark, tmp_path, capsys):
+    request = {"run_id": "a", "pipeline_version": "1", **_delivery(tmp_path / "in")}
+    (tmp_path / "requests.json").write_text(json.dumps(request))
+    script, report = tmp_path / "gate.sql", tmp_path / "lake/reports/run_id=a/report.md"
+    command = f"run --requests {tmp_path}/requests.json --sql {script} --out {tmp_path}/lake"
+
+    script.write_text("SELECT run_id, 'FAIL' AS status FROM pipeline_run")
+    assert _run(command) == 1 and "gate.sql" in capsys.readouterr().err and not report.exists()
+    script.write_text("SELECT 'PASS' AS status FROM dim_sample")
+    assert _run(command) == 0 and "Checks run: **10**" in report.read_text()
+
+    lake = f"--warehouse {tmp_path}/lake/warehouse --out {tmp_path}/lake"
+    assert _run(f"release {lake} --sql {script} --sql {tmp_path}/absent.sql") == 1
+    assert "PASS" not in report.read_text()
+
+
 def test_a_stream_that_is_run_again_adds_nothing(spark, small_tables, out):
     command = f"stream quality --input {small_tables} --out"
     assert _run(command, out) == _run(command, out) == 0
@@ -90,6 +122,7 @@ def test_a_stream_that_is_run_again_adds_nothing(spark, small_tables, out):
     [
         "run --dataset d --out {0}",
         "validate --raw {0}/absent --out {0}",
+        "curate --counts {0}/counts.tsv --out {0}",
         "load --curated {0}/absent --out {0}",
         "gate --warehouse {0}/absent --out {0}",
         "query sample_pca --input {0}/absent",

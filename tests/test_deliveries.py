@@ -7,10 +7,12 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from exprlake import skew
+from exprlake.operators.provenance import ROLES, verify_checksums
 from exprlake.queries import deliveries, streams
 from exprlake.queries.warehouse_sql import QUALITY_GATE
 from tests.brute_force import is_sound_matrix, is_whole, number, parse, process, unpack
-from tests.builders import md5, rows_of
+from tests.builders import at, by_key, delivery, md5, rows_of, table
 from tests.comparison import connect
 
 
@@ -175,3 +177,32 @@ def test_streamed_matrices(spark, tables, files):
 
     expected = ((url, *status(parse(f["data"]))) for url, f in files.items() if url.endswith(".gz"))
     _assert_rows(streams.stream_curate_matrices(spark, tables), expected)
+
+
+def test_curate_file_pairs(spark, tables, files, requests):
+    def plain(url: str) -> bytes | None:
+        content = files.get(url, {}).get("content")
+        return unpack(content) if (content or b"").startswith(b"\x1f\x8b") else content
+
+    found = by_key(deliveries.curate_file_pairs(spark, tables))
+    assert len(found) == len(requests)
+    for request in requests:
+        row, pair = found[request["run_id"]], [plain(request[f"{role}_url"]) for role in ROLES]
+        if None in map(parse, pair):
+            assert row[1:] == ("UNREADABLE", *[None] * 8)
+        elif process(*pair)[0] == "VALIDATION_FAILED":
+            assert row.status == "INVALID" and row.failed_rule is not None and not any(row[4:])
+        else:
+            header, rows = parse(pair[0])
+            values = [number(field) for fields in rows for field in fields[2:]]
+            sizes = len(rows), len(header) - 2, len(values), sum(values)
+            digests = (hashlib.sha256(data).hexdigest() for data in pair)
+            assert row[1:] == ("CURATED", None, None, *sizes, *digests)
+
+
+def test_files_that_nobody_requested_are_never_opened(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    request, landed = delivery("a")
+    landed.append(("file:/absent/file", at(0), None))
+    inputs = table(spark, "source_requests", [request]), table(spark, "source_files", landed)
+    assert rows_of(verify_checksums(*inputs), "status") == [("PASS",)] * 2

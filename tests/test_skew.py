@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from exprlake import skew
 from exprlake.operators import vectors
 from exprlake.operators.components import connected_components
-from exprlake.queries import raw, warehouse
+from exprlake.queries import deliveries, raw, warehouse
 from exprlake.sources.tsv import Matrices
 from tests.builders import facts, lines, rows_of, table
 
@@ -115,3 +115,24 @@ def test_facts_are_exploded_after_the_last_shuffle(spark, small_tables, configur
 
 def test_the_quality_suite_needs_no_join(spark, small_tables, capsys):
     assert "Join" not in _plan(capsys, warehouse.quality_suite(spark, small_tables))
+
+
+@pytest.mark.parametrize(
+    ("query", "scanned"),
+    [
+        (warehouse.foreign_key_violations, "fact_expression"),
+        (warehouse.quality_suite, "fact_expression"),
+        (warehouse.warehouse_sql, "fact_expression"),
+        (raw.validation_rule_results, "matrix_lines"),
+        (raw.library_count_checks, "matrix_lines"),
+    ],
+)
+def test_a_plan_scans_its_large_table_once(spark, small_tables, configure, capsys, query, scanned):
+    configure(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "1000"})
+    plan = _plan(capsys, query(spark, small_tables))
+    assert plan.count(f"/{scanned}.parquet") == 1 and "ShuffledHashJoin" not in plan
+
+
+def test_listing_unreadable_files_reads_them_directly(spark, small_tables):
+    (source,) = deliveries.unreadable_source_files(spark, small_tables).inputFiles()
+    assert source.endswith("source_files.parquet")

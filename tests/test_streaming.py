@@ -83,6 +83,31 @@ def test_an_older_fact_never_replaces_a_newer_one(spark, tmp_path, out):
     assert rows_of(facts.read_facts(spark, out)) == [("r", 1, "s", "a", 5, at(2))]
 
 
+def test_a_micro_batch_reads_and_rewrites_only_its_buckets(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_LIVE_BATCHES", 2)
+    stored, opened, scan = TableSet(spark, out, facts.FACTS), [], TableSet.scan
+
+    def arrive(part: int, runs: list[str]) -> None:
+        rows = arrow_table("fact_expression", [(run, 1, "s", "l", part, at(part)) for run in runs])
+        _land(tmp_path, "fact_expression", part, rows)
+        arriving = stream_table(spark, str(tmp_path), "fact_expression")
+        facts.upsert_facts(arriving, out).awaitTermination()
+
+    arrive(0, [f"run{n}" for n in range(1600)])
+    first = stored.parts("facts")
+    touched = [row.run_id for row in stored.scan("facts", first[:1]).collect()]
+    assert len(first) > 1 and len(touched) > 256
+
+    monkeypatch.setattr(TableSet, "scan", lambda *x: opened.extend(x[2]) or scan(*x))
+    arrive(1, touched)
+    arrive(2, touched[1:])
+    written = set(stored.parts("facts")) - set(first)
+    assert {part.bucket for part in [*opened, *written]} == {first[0].bucket}
+    assert stored.has("compacted") and len(written) == 3
+    counts = dict(facts.read_facts(spark, out).groupBy("expression_value").count().collect())
+    assert counts == {0: 1600 - len(touched), 1: 1, 2: len(touched) - 1}
+
+
 def test_quality_monitor(spark, tables, feed, dimensions, out):
     feed(lambda arriving: facts.monitor_quality(arriving, *dimensions, out), "fact_expression")
     hours = facts.read_hourly_quality(spark, out)

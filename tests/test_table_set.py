@@ -1,7 +1,10 @@
 """Publishing several tables at once."""
 
+from contextlib import suppress
+
 import pytest
 
+from exprlake.session import concurrently
 from exprlake.sinks.table_set import Table, TableSet
 from exprlake.skew import Lookup
 from tests.builders import rows_of, table
@@ -56,3 +59,15 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(stored):
     assert [rows_of(rows) for rows in after] == before
     assert all(stored.commits()[-1] in path for rows in after for path in rows.inputFiles())
     assert len(stored.unused_folders()) == 6
+
+
+def test_of_simultaneous_commits_just_one_succeeds(spark, stored):
+    def commit(batch) -> bool:
+        with suppress(RuntimeError):
+            batch.commit()
+            return True
+        return False
+
+    rivals = [stored.begin() for _ in range(6)]
+    winners = [batch.id for batch, won in zip(rivals, concurrently(spark, commit, rivals)) if won]
+    assert len(winners) == 1 and stored.commits()[2:] == winners

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from exprlake.operators import reshape
-from exprlake.operators.validation import validate_runs
+from exprlake.operators.validation import rule_results, validate_runs
 from exprlake.plans.curate import CURATED, curate
 from exprlake.plans.validate import QUARANTINE, VALIDATION, quarantine_bad_fields, validate
 from exprlake.sinks.table_set import TableSet
@@ -137,3 +137,11 @@ def test_curating_again_replaces_only_that_run(spark, out):
     assert rows_of(saved.read("manifests")) == [("a", manifest()), ("b", manifest())]
     footers = [pq.read_metadata(path) for path in Path(out, "expression").rglob("*.parquet")]
     assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
+def test_a_bad_header_skips_only_the_rules_about_its_own_file(spark):
+    matrices = {"a": MATRIX.replace("\t5", "\t-5"), "b": MATRIX.replace("Length", "Size")}
+    sheets = {"a": SHEET.replace("Status", "State"), "b": SHEET.replace("B.2", "A.1")}
+    results = rule_results(Matrices.of(lines(spark, matrices)), Sheets.of(lines(spark, sheets)))
+    statuses = "".join(row.status[0] for row in results.orderBy("run_id", "rule").collect())
+    assert (statuses[:17], statuses[17:]) == ("PPFPPPPPPPPSSPFPS", "PFPPPSSSSSSFSSSSP")

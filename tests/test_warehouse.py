@@ -13,10 +13,13 @@ from exprlake.plans.gate import StageFailed, gate, raise_on_failure, read_qualit
 from exprlake.plans.load import WAREHOUSE, load, read_warehouse, refresh_current
 from exprlake.plans.publish import export_matrices, write_reports
 from exprlake.plans.validate import Settings
+from exprlake.queries.warehouse import GATE_SCRIPTS, sql_gated_reports
+from exprlake.queries.warehouse_sql import QUALITY_SUITE, RUN_REPORT
 from exprlake.sinks.table_set import TableSet
 from exprlake.skew import Lookup
 from exprlake.sources.tables import Star
 from tests.builders import at, by_key, manifest, raw_layer, rows_of, run_rows, snapshot, star, table
+from tests.comparison import connect
 
 COMPLETE = "expression_matrix_complete"
 
@@ -213,3 +216,20 @@ def test_audit_documents_are_loaded_once(spark, out):
     )
     assert list(document) == sorted(document) and document["status"] is None
     assert refused["body"] == '{"cut'
+
+
+def test_gated_reports_follow_from_the_scripts_run_elsewhere(spark, tables):
+    with connect(tables) as database:
+        scripts = dict(database.sql("FROM check_scripts").fetchall())
+        results = (database.sql(scripts[name]).to_arrow_table() for name in GATE_SCRIPTS)
+        checks = [row for result in results for row in result.to_pylist()]
+        checks += database.sql(QUALITY_SUITE).to_arrow_table().to_pylist()
+        lines = sorted(database.sql(RUN_REPORT).fetchall())
+    gated = by_key(sql_gated_reports(spark, tables))
+    assert {row.status for row in gated.values()} == {"PASS", "FAIL"}
+    for run, row in gated.items():
+        failed = [check["status"] != "PASS" for check in checks if check.get("run_id", run) == run]
+        report = "\n".join(line for owner, _, line in lines if owner == run)
+        report = report.replace("Checks run: **8**", f"Checks run: **{len(failed)}**")
+        outcome = ("FAIL", None) if any(failed) else ("PASS", report)
+        assert row[1:] == (len(failed), sum(failed), *outcome)

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from exprlake.plans.curate import curate, read_curated
 from exprlake.plans.ingest import ingest
+from exprlake.plans.publish import WITHDRAWAL_NOTICE
 from exprlake.plans.validate import Settings
 from exprlake.plans.workflow import Lake
 from tests.builders import (
@@ -55,7 +57,8 @@ def test_ingestion_publishes_exact_bytes_once(spark, out):
         ("not gzip", "BAD_GZIP"),
         ("packed md5", "COUNTS_MISMATCH"),
     ]
-    counts, record, samples = (Path(out, name).read_bytes() for name in sorted(snapshot(out)))
+    names = sorted(snapshot(out), key=lambda name: Path(name).name)
+    counts, record, samples = (Path(out, name).read_bytes() for name in names)
     assert (counts, samples) == (odd, SHEET.encode())
     assert json.loads(record)["sources"]["counts"]["md5"] == md5(odd)
 
@@ -143,3 +146,39 @@ def test_content_is_skipped_only_once_it_has_passed_its_gate(spark, out):
     outcomes = lake.run(*deliveries(spark, *earlier, *later), skip_loaded=True)
     assert set(by_key(outcomes)) == {"a", "b", "b again", "c"}
     assert snapshot(out) == before and lake.warehouse().facts.count() == 16
+
+
+def test_a_run_that_stops_passing_loses_its_output_but_not_its_last_good_load(spark, out):
+    lake, report = Lake(spark, out), Path(out, "reports/run_id=a/report.md")
+
+    def outcome(matrix: str) -> str:
+        return lake.run(*deliveries(spark, delivery("a", matrix))).first().outcome
+
+    assert outcome(MATRIX) == "REPORTED"
+    assert outcome(MATRIX + "x\n") == "VALIDATION_FAILED"
+    assert read_curated(spark, f"{out}/curated").facts.isEmpty()
+    assert report.read_text() == WITHDRAWAL_NOTICE
+    assert lake.warehouse().facts.count() == 4
+    source = lake.raw_files(lake.warehouse().runs).matrix_lines.orderBy("line_no")
+    assert [row.line for row in source.collect()] == MATRIX.splitlines()
+
+    assert outcome(MATRIX) == "REPORTED" and "**PASS**" in report.read_text()
+    assert read_curated(spark, f"{out}/curated").facts.count() == 4
+    assert outcome(MATRIX.replace("900", "0.5")) == "QUALITY_FAILED"
+    assert report.read_text() == WITHDRAWAL_NOTICE
+
+
+def test_curating_again_withdraws_runs_that_have_become_invalid(spark, out):
+    curate(raw_layer(spark, dict.fromkeys("abc", (MATRIX, SHEET, manifest()))), out)
+    later = {"a": (MATRIX + "x\n", SHEET, manifest()), "b": (MATRIX, SHEET, "{")}
+    verdicts, _ = curate(raw_layer(spark, later), out)
+    assert rows_of(verdicts, "run_id", "status") == [("a", "FAIL"), ("b", "FAIL")]
+    assert rows_of(read_curated(spark, out).facts, "run_id") == [("c",)] * 4
+
+
+def test_one_delivery_takes_few_jobs(spark, out):
+    context, inputs = spark.sparkContext, deliveries(spark, delivery("a"))
+    context.setJobGroup(out, "one delivery")
+    Lake(spark, out).run(*inputs).collect()
+    context.setJobGroup("", "")
+    assert len(context.statusTracker().getJobIdsForGroup(out)) <= 93
