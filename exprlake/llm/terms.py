@@ -93,11 +93,15 @@ def _likelihood_ratio(yes: Column, no: Column, all_yes: float, all_no: float) ->
     return 2 * (apart - log_likelihood(F.lit(all_yes), F.lit(all_no)))
 
 
-def select_terms(docs: DataFrame, labels: Lookup, max_terms: int, strictness: float) -> pa.Array:
+def select_terms(
+    docs: DataFrame, labels: Lookup, max_terms: int, strictness: float, min_odds_ratio: float
+) -> pa.Array:
     """At most ``max_terms`` terms whose presence depends on the label, over all labelled rows.
 
     A term's G statistic must exceed ``strictness`` times twice the logarithm of the number of
-    terms, which is about the largest value that chance alone produces.
+    terms, which is about the largest value that chance alone produces. With many labels even
+    the commonest words pass that test, so a term must also change the odds of the label by the
+    factor ``min_odds_ratio``, up or down.
     """
     # Weights are summed as whole millionths, so that the order of addition cannot matter.
     unit = 1_000_000
@@ -113,7 +117,9 @@ def select_terms(docs: DataFrame, labels: Lookup, max_terms: int, strictness: fl
 
     totals = weights.join(docs.select("doc_id")).select(*sides).agg(*sums).first()
     evidence = _likelihood_ratio(F.col("yes"), F.col("no"), *totals)
+    yes, no = ((F.col(side) + 0.5) / (totals[side] - F.col(side) + 0.5) for side in ("yes", "no"))
     chosen = tallies.where(evidence >= strictness * 2 * math.log(max(n_terms, 1)))
+    chosen = chosen.where(F.greatest(yes / no, no / yes) >= min_odds_ratio)
     chosen = chosen.orderBy(evidence.desc(), "term").limit(max_terms)
     return chosen.select("term").toArrow()["term"].combine_chunks().cast(pa.string())
 

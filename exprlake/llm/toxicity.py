@@ -31,7 +31,7 @@ _NEIGHBOURS = "array<struct<doc_id: long, similarity: double, label: double>>"
 
 @dataclass(frozen=True)
 class Voting:
-    """``k`` neighbours vote. See :func:`select_terms` for ``max_terms`` and ``strictness``.
+    """``k`` neighbours vote. The next three settings are those of :func:`select_terms`.
 
     The index holds all labelled rows, or a seeded sample if they exceed ``max_examples`` rows or
     ``max_postings`` terms in total. That bounds its broadcast at 25 bytes per posting.
@@ -40,6 +40,7 @@ class Voting:
     k: int = 10
     max_terms: int = 20_000
     strictness: float = 1.0
+    min_odds_ratio: float = 3.0
     max_examples: int = 50_000
     max_postings: int = 1_000_000
 
@@ -157,7 +158,9 @@ def score_toxicity(
     Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
     docs, known = docs.select(F.col("doc_id").cast("long"), "text"), label_lookup(labels, label)
-    vocabulary = select_terms(docs, known, voting.max_terms, voting.strictness)
+    vocabulary = select_terms(
+        docs, known, voting.max_terms, voting.strictness, voting.min_odds_ratio
+    )
     counted, n_docs = write_and_count(count_terms(docs, vocabulary))
     idf = _inverse_frequencies(counted, n_docs, len(vocabulary))
     examples = Examples(_sample_examples(counted, known, voting), idf)

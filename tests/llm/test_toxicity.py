@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from exprlake.llm import queries
 from exprlake.llm.block_max import BlockMaxIndex
 from exprlake.llm.boosted_trees import sigmoid
+from exprlake.llm.sampling import label_lookup
 from exprlake.llm.tables import read_table
+from exprlake.llm.terms import select_terms
 from exprlake.llm.toxicity import Voting, fit_sigmoid, score_toxicity
 from tests.builders import by_key, rows_of, table
 from tests.llm.corpus import documents, numbered, odd_texts, prose
@@ -57,7 +59,8 @@ def test_evidence_holds_the_exact_cosines_over_all_labelled_terms(spark):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
     labels = _labels(spark, [(n, int(n % 4 == 0)) for n in range(40)])
-    scored = score_toxicity(numbered(spark, texts), labels, voting=Voting(k=3, strictness=-1))
+    every_term = Voting(k=3, strictness=-1, min_odds_ratio=0)
+    scored = score_toxicity(numbered(spark, texts), labels, voting=every_term)
     for row in scored.collect():
         cosines = vectors[:40] @ vectors[row.doc_id]
         assert [n.similarity for n in row.evidence] == pytest.approx(sorted(cosines)[:-4:-1])
@@ -76,6 +79,16 @@ def test_odd_rows_with_a_bounded_index(spark, either_join):
     assert len({n.doc_id for row in scored.values() for n in row.evidence}) <= 50
 
 
+def test_a_significant_but_weak_term_is_not_selected(spark):
+    is_toxic, id_ = F.col("id") % 2 == 0, F.col("id").alias("doc_id")
+    common = F.when(F.col("id") % 101 < F.when(is_toxic, 60).otherwise(50), "the")
+    text = F.concat_ws(" ", "id", common, F.when(is_toxic, "zarf")).alias("text")
+    rows = spark.range(20_000).select(id_, text, is_toxic.cast("int").alias("toxic"))
+    known = label_lookup(rows, "toxic")
+    assert select_terms(rows, known, 9, 1, min_odds_ratio=1).to_pylist() == ["zarf", "the"]
+    assert select_terms(rows, known, 9, 1, min_odds_ratio=3).to_pylist() == ["zarf"]
+
+
 def test_no_labels_and_no_rows(spark):
     twice = documents(spark, [(1, "text")] * 2)
     assert rows_of(score_toxicity(twice, _labels(spark, []))) == [(1, 0.5, [])] * 2
@@ -88,9 +101,8 @@ def test_calibration_recovers_a_known_curve():
     assert fit_sigmoid(votes, rows, toxic) == pytest.approx([-3, 7], abs=1e-3)
 
 
-def test_held_out_accuracy(spark, tables):
-    larger = tables.replace("sf0.01", "sf0.1")
-    scored = queries.toxicity_scores(spark, larger).where("held_out")
-    groups = scored.join(read_table(spark, larger, "labels"), "doc_id").groupBy("toxic")
+def test_held_out_accuracy(spark, large_tables):
+    scored = queries.toxicity_scores(spark, large_tables).where("held_out")
+    groups = scored.join(read_table(spark, large_tables, "labels"), "doc_id").groupBy("toxic")
     right = dict(groups.agg(F.expr("avg(int(predicted = toxic))")).collect())
     assert right[0] >= 0.99 and right[1] >= 0.8
