@@ -154,14 +154,15 @@ rules AS (
         'raw_length_positive', 'matrix_has_libraries', 'library_ids_unique', 'sample_names_unique',
         'sample_sets_match', 'counts_present', 'counts_non_negative', 'counts_integral',
         'metadata_null_fraction']) AS rule_name
-    FROM runs)
-SELECT run_id, rule, rule_name,
-       if(rule >= 5 AND rule NOT IN (11, 16) AND run_id NOT IN (FROM good_matrix)
-          OR rule IN (11, 12, 16) AND run_id NOT IN (FROM good_sheet),
-          NULL, count(fault.rule)) AS faults,
-       CASE WHEN faults = 0 THEN 'PASS' WHEN faults > 0 THEN 'FAIL' ELSE 'SKIPPED' END AS status
-FROM rules LEFT JOIN fault USING (run_id, rule)
-GROUP BY run_id, rule, rule_name
+    FROM runs),
+judged AS (
+    SELECT *, rule >= 5 AND rule NOT IN (11, 16) AND run_id NOT IN (FROM good_matrix)
+              OR rule IN (11, 12, 16) AND run_id NOT IN (FROM good_sheet) AS skipped
+    FROM rules)
+SELECT run_id, rule, rule_name, if(skipped, NULL, count(fault.rule)) AS faults,
+       CASE WHEN skipped THEN 'SKIPPED' WHEN faults = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM judged LEFT JOIN fault USING (run_id, rule)
+GROUP BY run_id, rule, rule_name, skipped
 """
 
 CURATE_DATASET = f"""{_VALIDATED}
