@@ -1,6 +1,5 @@
 """SentencePiece encoding with source offsets, and decoding."""
 
-import hashlib
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -15,6 +14,13 @@ from exprlake.llm.words import plain_text, text_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+_ROUND_TRIP = f"{_ENCODED}, packed binary, decoded string"
+
+
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return pa.array((np.asarray(row.values, "<u4").tobytes() for row in ids), pa.binary())
+
 
 class PieceTokenizer:
     """A model file, read once on the submitting machine and broadcast.
@@ -37,16 +43,30 @@ class PieceTokenizer:
         A null text is empty, and gives only the begin and end ids (where the model has them).
         Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
         """
+        return self._map(docs, add_begin, add_end, decode=False)
+
+    def round_trip(
+        self, docs: DataFrame, add_begin: bool = True, add_end: bool = True
+    ) -> DataFrame:
+        """:meth:`encode`, with the text ``decoded`` from the ids in the same pass.
+
+        ``packed`` holds the ids as little-endian 32-bit integers, the form that trainers read.
+        """
+        return self._map(docs, add_begin, add_end, decode=True)
+
+    def _map(self, docs: DataFrame, add_begin: bool, add_end: bool, decode: bool) -> DataFrame:
         model = self._model
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
                 pieces = model.value.encode(batch["text"], add_begin, add_end)
+                if decode:
+                    ids = pieces["ids"]
+                    pieces |= {"packed": _packed(ids), "decoded": model.value.decode(ids)}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **pieces})
 
         texts = docs.select(F.col("doc_id").cast("long"), plain_text().alias("text"))
-        schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-        return texts.mapInArrow(encode_batches, schema)
+        return texts.mapInArrow(encode_batches, _ROUND_TRIP if decode else _ENCODED)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text that a column of ids stands for; null for null."""
@@ -56,13 +76,3 @@ class PieceTokenizer:
             return model.value.decode(lists)
 
         return F.arrow_udf(decode_batch, "string")(ids)
-
-
-def ids_sha256(ids: Column | str = "ids") -> Column:
-    """The SHA-256 of ids as little-endian 32-bit integers, the form in which trainers read them."""
-
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (np.asarray(row.values, "<u4") if row.is_valid else b"" for row in lists)
-        return pa.array((hashlib.sha256(row).hexdigest() for row in packed), pa.string())
-
-    return F.arrow_udf(digest, "string")(ids)

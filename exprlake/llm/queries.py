@@ -8,7 +8,7 @@ from exprlake.llm.line_dedup import deduplicate_lines
 from exprlake.llm.mixing import Mixture, cyclic_weights, plan_mixture
 from exprlake.llm.nearest import nearest_neighbours
 from exprlake.llm.personal_data import RECOGNIZERS, find_personal_data
-from exprlake.llm.pieces import PieceTokenizer, ids_sha256
+from exprlake.llm.pieces import PieceTokenizer
 from exprlake.llm.quality_classifier import classify_quality
 from exprlake.llm.quality_rules import judge_documents
 from exprlake.llm.tables import read_table
@@ -32,12 +32,11 @@ def _with_prediction(scored: DataFrame, held_out: Column, *more: str) -> DataFra
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    tokenizer = PieceTokenizer(spark)
-    return tokenizer.encode(_documents(spark, folder)).select(
+    return PieceTokenizer(spark).round_trip(_documents(spark, folder)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256().alias("ids_sha256"),
-        F.sha2(tokenizer.decode(), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -103,5 +102,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """The words taken from each document if sources weigh 1, 2 and 3 in turn, up to three epochs."""
+    """The words taken from each document if sources weigh 1, 2 and 3 in turn, up to 3 epochs."""
     return plan_mixture(_documents(spark, folder), STANDARD_MIXTURE)
