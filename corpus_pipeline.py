@@ -38,9 +38,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every document into token ids with their byte spans."""
-    encoded = PieceTokenizer(spark).encode(docs)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Turn every document into token ids with their byte spans, and digest what they decode to."""
+    return PieceTokenizer(spark).round_trip(docs).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        "starts",
+        "ends",
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
