@@ -61,7 +61,11 @@ def _group_levels(sums: DataFrame, penalties: _Penalties, tolerance: float) -> L
     start = start.agg(F.sum("weight").alias("mass"), F.sum("unexplained").alias("residual"))
     start = start.withColumns({"level": F.lit(0.0), "direction": mean_residual, "is_open": is_open})
     states = [write_through(start)]
-    while not (moving := Lookup(states[-1].where("is_open").select(*_LEVEL, "direction"), _LEVEL)).is_empty:
+    while True:
+        unsettled = states[-1].where("is_open")
+        moving = Lookup(unsettled.select(*_LEVEL, "direction"), _LEVEL)
+        if moving.is_empty:
+            break
         pushed = _with_batch_effects(moving.join(sums), F.expr("weight * direction"), penalties)
         both = stacked(states[-1].where("is_open"), pushed.select(*_LEVEL, "unexplained"))
         state = both.groupBy(*_LEVEL).agg(*(F.sum(x).alias(x) for x in (*carried, "unexplained")))
@@ -96,7 +100,8 @@ def remove_batch_effects(
     penalties = _Penalties(run_penalty, flowcell_penalty)
     latest = latest_runs(runs).select("run_id", F.lit(1).alias("latest"))
     is_current = (or_zero("latest") > 0).alias("is_current")
-    listed = Lookup(runs.join(latest, "run_id", "left").select("run_id", "dataset", is_current), RUN)
+    listed = runs.join(latest, "run_id", "left").select("run_id", "dataset", is_current)
+    listed = Lookup(listed, RUN)
     groups = sample_groups(samples.where(is_known("cell_type") & is_known("status")))
     labels = listed.join(sample_flowcells(facts), spread=["sample_id"])
     labels = labels.join(groups, list(SAMPLE), "left").withColumns(

@@ -65,7 +65,7 @@ def _draw_candidates(points: DataFrame, fits: _Fits, count: int, seed: int) -> _
     racers = _for_each_fit(points, fits, race, "speed double, profile array<double>")
     winners = top_rows(racers, ["restart"], [F.desc("speed"), "profile"], count).toArrow()
     profiles, restarts = as_matrix(winners["profile"]), np.asarray(winners["restart"])
-    return {n: np.unique([*centres, *profiles[restarts == n]], axis=0) for n, centres in fits.items()}
+    return {n: np.unique([*fits[n], *profiles[restarts == n]], axis=0) for n in fits}
 
 
 def _gather_members(points: DataFrame, fits: _Fits) -> dict[int, _Members]:
@@ -81,7 +81,8 @@ def _gather_members(points: DataFrame, fits: _Fits) -> dict[int, _Members]:
         return {"entry": np.arange(sums.size), "units": sums.ravel()}
 
     parts = _for_each_fit(points, fits, add_up, "entry long, units long")
-    total = (F.sum(F.col("units").cast("decimal(20,0)")).cast("double") * _FITTING_UNIT).alias("sum")
+    units = F.sum(F.col("units").cast("decimal(20,0)"))
+    total = (units.cast("double") * _FITTING_UNIT).alias("sum")
     sums = parts.groupBy("restart", "entry").agg(total).toArrow().sort_by("entry")
 
     def members(restart: int, centres: np.ndarray) -> _Members:

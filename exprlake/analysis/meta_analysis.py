@@ -1,4 +1,4 @@
-"""Pooling the evidence of independent studies under random effects (DerSimonian and Laird, 1986)."""
+"""Pooling independent studies under random effects (DerSimonian and Laird, 1986)."""
 
 import math
 
@@ -57,5 +57,5 @@ def meta_analysis(
     independent = _independent_runs(runs)
     chosen = (independent.pick(rows, "sample_id") for rows in (facts, samples))
     testable = welch_contrasts(*chosen, control).where(F.isnotnull("variance"))
-    studies = testable.select("run_id", *_POOL, F.col("log2_fold_change").alias("effect"), "variance")
+    studies = testable.selectExpr("run_id", *_POOL, "log2_fold_change AS effect", "variance")
     return pool_studies(checkpoint(studies))

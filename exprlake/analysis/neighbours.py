@@ -67,11 +67,13 @@ def _nearest(queries: DataFrame, targets: DataFrame, limit: int | None) -> DataF
 def _descend(queries: DataFrame, children: DataFrame, limit: int | None) -> DataFrame:
     """Move each query from its nodes into their children."""
     reached = _nearest(queries, children, limit)
-    return write_through(reached.selectExpr(*SAMPLE, "profile", "bound", "distance", "target AS node"))
+    reached = reached.selectExpr(*SAMPLE, "profile", "bound", "distance", "target AS node")
+    return write_through(reached)
 
 
 def _at_root(samples: DataFrame) -> DataFrame:
-    return samples.select(*SAMPLE, "profile", F.lit(math.inf).alias("bound"), F.lit(_ROOT).alias("node"))
+    start = {"bound": F.lit(math.inf), "node": F.lit(_ROOT)}
+    return samples.select(*SAMPLE, "profile").withColumns(start)
 
 
 def _split(filed: DataFrame, leaf: int, branches: int) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,7 @@
 """Making counts comparable between samples."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -80,21 +82,22 @@ def _exact_ratio(y: Column, r: Column) -> list[Column]:
     return digits
 
 
-def _trimmed(genes: Column, percent: int) -> Column:
-    """The places of the genes outside the lowest and the highest ``percent``; ties keep order."""
-    cut = F.floor(F.size(genes) * percent / 100).cast("int")
-    return F.slice(F.sort_array(genes)["place"], cut + 1, F.size(genes) - 2 * cut)
+def _trimmed(places: Column, keys: Callable[[Column], list[Column]], percent: int) -> Column:
+    """The places outside the lowest and the highest ``percent`` by ``keys``; ties keep order."""
+    ordered = F.sort_array(F.transform(places, lambda n: F.struct(*keys(n), n.alias("place"))))
+    cut = F.floor(F.size(places) * percent / 100).cast("int")
+    return F.slice(ordered["place"], cut + 1, F.size(places) - 2 * cut)
 
 
 def _with_log_factor(vectors: DataFrame, ratio_trim: int, level_trim: int) -> DataFrame:
     """Add the trimmed, precision-weighted mean log ratio of ``reads`` to ``base``."""
     reads, base, total, base_total = map(F.col, ("reads", "base", "total", "base_total"))
 
-    def by_ratio(place: Column) -> Column:
-        return F.struct(*_exact_ratio(reads[place], base[place]), place.alias("place"))
-
-    def by_level(place: Column) -> Column:
-        return F.struct(reads[place].cast("decimal(19,0)") * base[place], place.alias("place"))
+    def inside(ratio: Callable, kind: str) -> Column:
+        shared = F.col("shared")
+        by_ratio = _trimmed(shared, lambda n: ratio(reads[n], base[n]), ratio_trim)
+        by_level = _trimmed(shared, lambda n: [reads[n].cast(kind) * base[n]], level_trim)
+        return F.array_intersect(by_ratio, by_level)
 
     def precision(place: Column) -> Column:
         y, r = reads[place], base[place]
@@ -105,12 +108,13 @@ def _with_log_factor(vectors: DataFrame, ratio_trim: int, level_trim: int) -> Da
         return precision(place) * F.log2((reads[place] / total) / (base[place] / base_total))
 
     places = F.sequence(F.lit(0), F.size(reads) - 1)
-    orders = {"ratios": F.transform("shared", by_ratio), "levels": F.transform("shared", by_level)}
-    kept = F.array_intersect(*map(_trimmed, map(F.col, orders), (ratio_trim, level_trim)))
+    # Beyond this, doubles could no longer tell all ratios and products apart.
+    fits_doubles = F.array_max(reads).cast("double") * F.array_max(base) < 2**52
+    kept = F.when(fits_doubles, inside(lambda y, r: [y / r], "double"))
+    kept = kept.otherwise(inside(_exact_ratio, "decimal(19,0)"))
     mean = array_sum(F.transform("kept", weighted)) / array_sum(F.transform("kept", precision))
     return (
         vectors.withColumn("shared", F.filter(places, lambda n: (reads[n] > 0) & (base[n] > 0)))
-        .withColumns(orders)
         .withColumn("kept", kept)
         .withColumn("log_factor", F.when(F.size("shared") >= 2, mean).otherwise(0.0))
     )
@@ -141,7 +145,8 @@ def _share_targets(reads: pa.Array, targets: pa.Array) -> pa.Array:
     """In each sample, give a count the target of its rank, and equal counts the mean of theirs."""
     sample, counts = owners(reads), flat(reads)
     order = np.lexsort((counts, sample))
-    tie = np.cumsum((np.diff(counts[order], prepend=-1) != 0) | (np.diff(sample, prepend=-1) != 0)) - 1
+    is_new = (np.diff(counts[order], prepend=-1) != 0) | (np.diff(sample, prepend=-1) != 0)
+    tie = np.cumsum(is_new) - 1
     values = np.empty(len(counts))
     values[order] = (np.bincount(tie, flat(targets)) / np.bincount(tie))[tie]
     return pa.ListArray.from_arrays(np.searchsorted(sample, np.arange(len(reads) + 1)), values)

@@ -143,9 +143,10 @@ def predict_cell_types(profiles: DataFrame, samples: DataFrame, runs: DataFrame)
     nearest = compare_in_tiles("all", *sides, _nearest_overall, schema)
     foreign = Lookup.of_keys(own.table, ["dataset", "label"]).join(nearest, "left_anti", SAMPLE)
 
-    options = (x.select(*SAMPLE, F.struct("gap", "label").alias("option")) for x in (corrected, foreign))
+    option, best = F.struct("gap", "label").alias("option"), F.min("option")["label"]
+    options = (rows.select(*SAMPLE, option) for rows in (corrected, foreign))
     return (
         stacked(known.select(*SAMPLE, "cell_type"), *options)
         .groupBy(*SAMPLE)
-        .agg(F.max("cell_type").alias("cell_type"), F.min("option")["label"].alias("predicted_cell_type"))
+        .agg(F.max("cell_type").alias("cell_type"), best.alias("predicted_cell_type"))
     )

@@ -157,7 +157,8 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
         verdicts = validate(*files, args.out, args.null_limit, raw_file_digests(args.raw, runs))
     else:
         verdicts = _file_pair(spark, args).validate(args.out)
-    verdicts.select("run_id", "status", "gene_count", "sample_count", "expression_value_count").show()
+    sizes = ("gene_count", "sample_count", "expression_value_count")
+    verdicts.select("run_id", "status", *sizes).show(truncate=False)
     raise_on_failure(verdicts)
 
 
@@ -239,7 +240,7 @@ def _option_groups() -> tuple[ArgumentParser, ...]:
     unpacked.add_argument("--counts", help="location of a count matrix")
     unpacked.add_argument("--samples", help="location of its sample sheet")
     unpacked.add_argument("--run-id", help="by default derived from the two locations")
-    checks.add_argument("--sql", action="append", metavar="FILE", help="a check that runs must pass")
+    checks.add_argument("--sql", action="append", metavar="FILE", help="a check to gate runs on")
     sources.add_argument("--requests", help="JSON lines or .parquet with one request per row")
     sources.add_argument("--files", help="Parquet table of landed files; by default urls are read")
     sources.add_argument("--dataset", help="name of the dataset, for a single delivery")

@@ -17,7 +17,7 @@ def _log_beta_with_half(a: np.ndarray) -> np.ndarray:
     """log B(a, 1/2), from the asymptotic series (DLMF 5.11.8) at a point moved well above zero."""
     shift = 24
     z = a + shift
-    series = 0.5 * np.log(z) - 1 / (8 * z) + 1 / (192 * z**3) - 1 / (640 * z**5) + 17 / (14336 * z**7)
+    series = 0.5 * np.log(z) + np.polyval([17 / 14336, -1 / 640, 1 / 192, -1 / 8], z**-2.0) / z
     steps = math.prod(1 + 0.5 / (a + step) for step in range(shift))
     return math.lgamma(0.5) - series + np.log(steps)
 

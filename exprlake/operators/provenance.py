@@ -50,7 +50,8 @@ def requested_files(requests: DataFrame, **fields: str) -> DataFrame:
     files = (
         F.struct(
             F.lit(role).alias("role"),
-            *(F.col(f"{role}_{field}").alias(name) for name, field in {"url": "url", **fields}.items()),
+            F.col(f"{role}_url").alias("url"),
+            *(F.col(f"{role}_{field}").alias(name) for name, field in fields.items()),
         )
         for role in ROLES
     )
@@ -91,8 +92,9 @@ def verify_deliveries(requests: DataFrame, digests: DataFrame) -> DataFrame:
     """
     wanted = requests.withColumn("url", F.explode(F.array(*(f"{role}_url" for role in ROLES))))
     file = F.when(F.isnotnull("stored"), F.struct("landed_at", "stored", "unpacked"))
-    files = (F.max(F.when(F.col("url") == F.col(f"{role}_url"), file)).alias(role) for role in ROLES)
-    paired = splittable_join(wanted, digests, ["url"], "left").groupBy(*requests.columns).agg(*files)
+    files = (F.max(F.when(F.expr(f"url = {role}_url"), file)).alias(role) for role in ROLES)
+    found = splittable_join(wanted, digests, ["url"], "left")
+    paired = found.groupBy(*requests.columns).agg(*files)
 
     status = (
         F.when(F.isnull("counts"), "NO_COUNTS")
@@ -218,7 +220,8 @@ def raw_file_digests(folder: str, runs: DataFrame) -> DataFrame:
         )
         for role, name in zip(ROLES, (COUNTS_FILE, SAMPLES_FILE))
     )
-    return checkpoint(runs.select("run_id").join(counts, "run_id", "left").join(samples, "run_id", "left"))
+    listed = runs.select("run_id")
+    return checkpoint(listed.join(counts, "run_id", "left").join(samples, "run_id", "left"))
 
 
 def raw_integrity(raw: RawLayer) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.numbers import or_zero
+from exprlake.operators.provenance import ROLES
 from exprlake.operators.reshape import expression_table, gene_dimension, sample_dimension
 from exprlake.session import checkpoint
 from exprlake.skew import Lookup, add_up, splittable_join, stacked
@@ -33,7 +34,7 @@ def _compare(runs: DataFrame, traced: Lookup, stored: DataFrame, rebuilt: DataFr
     has_source = F.isnotnull("url")
     differs = or_zero("missing_rows") + or_zero("extra_rows") > 0
     status = F.when(~has_source, "NO_SOURCE").when(differs, "DIFFERS").otherwise("MATCH")
-    found = runs.select("run_id").join(traced.table, "run_id", "left").join(counts, "run_id", "left")
+    found = runs.join(traced.table, "run_id", "left").join(counts, "run_id", "left")
     return found.select(
         "run_id",
         F.col("url").alias("source_url"),
@@ -51,7 +52,7 @@ def reconcile_with_sources(star: Star, files: DataFrame, dialect: Dialect = Dial
     """
     texts = describe_texts(files).where(F.isnotnull("sha256"))
     sources = checkpoint(texts.groupBy("sha256").agg(F.min("url").alias("url")))
-    counts, samples = (_trace(star.runs, sources, f"{role}_sha256") for role in ("counts", "samples"))
+    counts, samples = (_trace(star.runs, sources, f"{role}_sha256") for role in ROLES)
     matrices = Matrices.of(file_lines(counts.pick(files)), "url", dialect)
     sheets = Sheets.of(file_lines(samples.pick(files)), "url", dialect)
     tables = {

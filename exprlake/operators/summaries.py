@@ -66,13 +66,13 @@ def run_sizes(star: Star) -> DataFrame:
         star.runs.select("run_id"),
         star.genes.selectExpr("run_id", "1 AS genes"),
         groups.drop("group_name"),
-        star.facts.selectExpr("run_id", "1 AS facts", "expression_value"),
+        star.facts.selectExpr("run_id", "1 AS facts", "expression_value AS value"),
     )
     return rows.groupBy("run_id").agg(
         F.count("genes").alias("genes"),
         or_zero(F.sum("samples")).alias("samples"),
         F.count("facts").alias("expression_rows"),
-        F.when(F.count("facts") == 0, 0).otherwise(exact_sum("expression_value")).alias("total_count"),
+        F.when(F.count("facts") == 0, 0).otherwise(exact_sum("value")).alias("total_count"),
         F.count("samples").alias("group_count"),
     )
 
@@ -110,7 +110,8 @@ def report_lines(
 
     Each ``line`` is a row, and ``REPORT_ORDER`` puts a run's lines in order.
     """
-    passing = quality_results.where(passed()).select("run_id", "check_count", "failed_count", "status")
+    verdict = ("check_count", "failed_count", "status")
+    passing = quality_results.where(passed()).select("run_id", *verdict)
     parts = stacked(runs, passing, counts.select("run_id", *ROW_COUNTS))
     runs = parts.groupBy("run_id").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))
     runs = runs.where(F.isnotnull("status") & F.isnotnull("loaded_at"))
@@ -136,4 +137,5 @@ def numbered_report_lines(lines: DataFrame) -> DataFrame:
 def report_texts(lines: DataFrame) -> DataFrame:
     """Each run's ``report`` as one text, without its blank lines."""
     in_order = F.sort_array(F.collect_list(F.struct(*REPORT_ORDER, "line")))["line"]
-    return lines.where("line != ''").groupBy("run_id").agg(F.array_join(in_order, "\n").alias("report"))
+    report = F.array_join(in_order, "\n").alias("report")
+    return lines.where("line != ''").groupBy("run_id").agg(report)

@@ -229,7 +229,9 @@ def rule_results(matrices: Matrices, sheets: Sheets, null_limit: float = 0.0) ->
         return F.when(has_matrix & has_sheet, _faults(rule)).alias("faults")
 
     results = (
-        F.struct(F.lit(rule.number).alias("rule"), F.lit(rule.name).alias("rule_name"), faults(rule))
+        F.struct(
+            F.lit(rule.number).alias("rule"), F.lit(rule.name).alias("rule_name"), faults(rule)
+        )
         for rule in RULES
     )
     status = F.when(F.isnull("faults"), "SKIPPED").otherwise(pass_if(F.col("faults") == 0))

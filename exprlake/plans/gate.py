@@ -23,7 +23,9 @@ from exprlake.storage import qualified
 
 # Scripts may give any number of checks, so each is a JSON record of its own beside the run's
 # result. One without a run counts for all runs that have the same ``checked_at``.
-_SCRIPT_CHECKS = "checked_at string, failed boolean, run_id string, script_name string, result variant"
+_SCRIPT_CHECKS = (
+    "checked_at string, failed boolean, result variant, run_id string, script_name string"
+)
 QUALITY = {
     "results": Table(SUMMARY_SCHEMAS["quality"], RUN, format="json"),
     "script_checks": Table(_SCRIPT_CHECKS, RUN, "results", "json"),
@@ -57,7 +59,8 @@ def read_scripts(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """The ``script_name`` and ``sql_text`` of some files; the text of an absent one is null."""
     urls = F.lit(sorted({qualified(spark, location) for location in locations}))
     urls = spark.range(1, numPartitions=1).select(F.explode(urls).alias("url"))
-    return checkpoint(urls.join(file_bodies(files_at(urls)), "url", "left").toDF("script_name", "sql_text"))
+    scripts = urls.join(file_bodies(files_at(urls)), "url", "left")
+    return checkpoint(scripts.toDF("script_name", "sql_text"))
 
 
 def _script_checks(spark: SparkSession, name: str, text: str | None) -> DataFrame:
@@ -133,15 +136,16 @@ def _with_script_checks(verdicts: DataFrame, checks: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("failed"), F.col("script_name"))).alias("scripts"),
     )
     common = checks.where(F.isnull("run_id")).agg(*totals).first()
-    scripts = F.array_union(F.coalesce("scripts", F.array()), F.lit(common.scripts))
+    scripts = F.sort_array(F.array_union(F.coalesce("scripts", F.array()), F.lit(common.scripts)))
     counted = verdicts.join(checks.groupBy("run_id").agg(*totals), "run_id", "left").withColumns(
         {
             "check_count": F.col("check_count") + or_zero("more") + common.more,
             "failed_count": F.col("failed_count") + or_zero("more_failed") + common.more_failed,
-            "failed_checks": F.concat_ws(",", F.nullif("failed_checks", F.lit("")), F.sort_array(scripts)),
+            "failed_checks": F.concat_ws(",", F.nullif("failed_checks", F.lit("")), scripts),
         }
     )
-    return counted.withColumn("status", pass_if(F.col("failed_count") == 0)).select(verdicts.columns)
+    judged = counted.withColumn("status", pass_if(F.col("failed_count") == 0))
+    return judged.select(*verdicts.columns)
 
 
 def gate(

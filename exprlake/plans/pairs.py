@@ -28,7 +28,7 @@ class FilePairs:
 
     @classmethod
     def open(cls, requests: DataFrame, files: DataFrame, settings: Settings = Settings()) -> Self:
-        """Read the files at each ``counts_url`` and ``samples_url``, plain or gzip by their bytes."""
+        """Read each ``counts_url`` and ``samples_url``, as plain text or gzip by its bytes."""
         wanted = Lookup(requested_files(requests).distinct(), ["url"])
         named, by_content = wanted.pick(files), F.lit(None).cast("boolean")
         described = wanted.table.join(describe_texts(named, by_content), "url", "left")
@@ -50,7 +50,8 @@ class FilePairs:
             {
                 "status": status,
                 "message": F.when(readable, F.col("message")).otherwise(unreadable),
-                **{name: F.when(readable, F.col(name)) for name in ("failed_rule", "failed_library")},
+                "failed_rule": F.when(readable, F.col("failed_rule")),
+                "failed_library": F.when(readable, F.col("failed_library")),
             }
         )
 
@@ -65,7 +66,8 @@ class FilePairs:
         written = write_curated(self.matrices, self.sheets, no_manifests, verdicts, folder)
 
         total = exact_sum("expression_value").alias("total_count")
-        sizes = written.read("summaries").select("run_id", "gene_rows", "sample_rows", "expression_rows")
+        counts = ("gene_rows", "sample_rows", "expression_rows")
+        sizes = written.read("summaries").select("run_id", *counts)
         sizes = sizes.join(written.read("expression").groupBy("run_id").agg(total), "run_id")
         sizes = sizes.join(self.runs.drop("readable"), "run_id")
         status = F.when(passed(), "CURATED").otherwise(F.col("status")).alias("status")

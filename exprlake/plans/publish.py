@@ -22,7 +22,7 @@ def withdraw_reports(runs: DataFrame, folder: str) -> None:
 
 
 def write_reports(star: Star, quality_results: DataFrame, folder: str) -> DataFrame:
-    """Report on the runs whose result passed, withdraw the others' reports, and return the lines."""
+    """Report on the runs that passed, withdraw the others' reports, and return the lines."""
     withdraw_reports(quality_results.where(~passed()), folder)
     lines = checkpoint(report_lines(star.runs, run_counts(star), star.samples, quality_results))
     write_text_files(lines, REPORT_FILE, REPORT_ORDER, folder)

@@ -113,14 +113,16 @@ class Stages:
             manifests = checkpoint(pending.pick(manifests))
             write_curated(matrices, sheets, manifests, manifests, f"{self.folder}/curated")
 
-        return self._resume("curate", runs.where(F.isnotnull("manifest")), work, self._curated_from())
+        with_manifest = runs.where(F.isnotnull("manifest"))
+        return self._resume("curate", with_manifest, work, self._curated_from())
 
     def load(self, runs: DataFrame, counted: Handover) -> DataFrame:
         """Load curated runs; the reason for a failure is the kinds of violation."""
 
         def work(pending: Pending) -> DataFrame:
             curated = read_curated(self.spark, f"{self.folder}/curated", pending, exactly=False)
-            tallies = counted.covering(pending, lambda: checkpoint(run_tallies(curated.among(pending))))
+            listed = curated.among(pending)
+            tallies = counted.covering(pending, lambda: checkpoint(run_tallies(listed)))
             publish_runs(curated, tallies, f"{self.folder}/warehouse", self.before_publish)
             status, reason = pass_if(meets_constraints()), broken_constraints()
             return tallies.withColumns({"status": status, "reason": reason})
@@ -159,7 +161,10 @@ class Stages:
             "curate": (f"{self.folder}/curated", withdraw_curated),
             "report": (f"{self.folder}/reports", withdraw_reports),
         }[stage]
-        if exists(self.spark, output) and not (failed := Lookup(runs.select("run_id"), RUN)).is_empty:
+        if not exists(self.spark, output):
+            return
+        failed = Lookup(runs.select("run_id"), RUN)
+        if not failed.is_empty:
             forget(f"{self.folder}/progress/{stage}", failed)
             undo(failed.table, output)
 

@@ -77,7 +77,7 @@ def duplicate_source_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_file_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and curate each request's two files as they are, plain or gzip, without checksums."""
+    """Validate and curate each request's two files, plain or gzip, without checksums."""
     pairs = FilePairs.open(*_deliveries(spark, folder))
     return pairs.curate(work_folder(spark, "curated")).drop("message")
 

@@ -68,12 +68,13 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     star, output = read_star(spark, folder), work_folder(spark, "reports")
     gate.gate(star, f"{output}/quality")
     results = gate.read_quality_results(spark, f"{output}/quality")
-    return summaries.numbered_report_lines(publish.write_reports(star, results, f"{output}/reports"))
+    lines = publish.write_reports(star, results, f"{output}/reports")
+    return summaries.numbered_report_lines(lines)
 
 
 def sql_gated_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Gate every run on the built-in checks and four SQL scripts, and report on those that pass."""
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(GATE_SCRIPTS)).alias("script_name"))
+    names = spark.tvf.explode(F.lit(GATE_SCRIPTS)).toDF("script_name")
     scripts = names.join(read_table(spark, folder, "check_scripts"), "script_name", "left")
     gated = publish.gate_and_report(read_star(spark, folder), scripts, work_folder(spark, "gated"))
     return gated.drop("failed_checks")

@@ -120,7 +120,7 @@ class TableSet:
         """
         commits, buckets = self.commits(), None
         tables = (self.layout[name] for name in names)
-        keyed = [table for table in tables if among and table.bucketed and table.key[0] in among.keys]
+        keyed = [t for t in tables if among and t.bucketed and t.key[0] in among.keys]
         if keyed and commits:
             touched = F.array_join(F.collect_set(keyed[0].bucket(commits[0]).cast("string")), " ")
             _, found = measured(execute, among.table, buckets=touched)

@@ -164,7 +164,8 @@ def _is_text(chunks: Iterable[bytes]) -> bool:
 
 
 def _text_sources(files: DataFrame, packed: Column | None) -> DataFrame:
-    return files.select("url", "content", (is_gzip_name() if packed is None else packed).alias("packed"))
+    packed = is_gzip_name() if packed is None else packed
+    return files.select("url", "content", packed.alias("packed"))
 
 
 def _describe_text(url: str, content: bytes | None, packed: bool | None) -> Iterator[tuple]:

@@ -134,7 +134,8 @@ class TsvFiles:
             early = lines.select(key, F.col("line_no").alias("header_line"), "line")
             early = early.where(is_late & (F.col("header_line") <= late["last"]))
             files = files.join(early, [key, "header_line"], "left")
-            files = write_through(files.withColumn("header", F.coalesce("line", "header")).drop("line"))
+            files = files.withColumn("header", F.coalesce("line", "header"))
+            files = write_through(files.drop("line"))
         headers = files.where(F.isnotnull("header_line"))
         headers = headers.withColumn("names", _split_fields(F.col("header_line"), F.col("header")))
         return cls(lines, files, headers.withColumn("width", F.size("names")), key, dialect)

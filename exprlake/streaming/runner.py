@@ -1,8 +1,8 @@
 """Applying a stream to stored tables, exactly once.
 
 No row may be dropped for being late, so no watermark could ever clear a state store. The state is
-therefore the stored tables themselves, and each micro-batch reads only the buckets and rewrites only
-the keys that it touches. A bucket is compacted once many micro-batches have written to it.
+therefore the stored tables themselves, and each micro-batch reads only the buckets and rewrites
+only the keys that it touches. A bucket is compacted once many micro-batches have written to it.
 """
 
 from collections.abc import Callable

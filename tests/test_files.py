@@ -87,7 +87,8 @@ def test_a_folder_of_gzip_matrices_lists_unreadable_files_and_goes_on(spark, out
         ("b.gz", 4, "p", 2, 0, 0),
         ("c.gz", 3, "z", 0, 0, 0),
     ]
-    assert set(by_key(_named(unreadable_files(files_in_folder(spark, out))), "url")) == set(UNREADABLE)
+    unreadable = unreadable_files(files_in_folder(spark, out))
+    assert set(by_key(_named(unreadable), "url")) == set(UNREADABLE)
 
 
 def test_a_folder_of_matrices_with_own_missing_tokens(spark, out):

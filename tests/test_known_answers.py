@@ -10,7 +10,17 @@ import pytest
 from exprlake.analysis.meta_analysis import pool_studies
 from exprlake.cli import QUERIES
 from exprlake.sources.tables import SCHEMAS
-from tests.builders import MATRIX, SHEET, arrow_table, at, delivery, rows_of, run_rows, sha256, table
+from tests.builders import (
+    MATRIX,
+    SHEET,
+    arrow_table,
+    at,
+    delivery,
+    rows_of,
+    run_rows,
+    sha256,
+    table,
+)
 
 # log2(1 + counts per million) of a gene with a quarter, half and three quarters of the reads.
 QUARTER, HALF, MOST = (math.log2(1 + 250_000 * n) for n in (1, 2, 3))
@@ -111,9 +121,11 @@ def test_flowcell_confounding(answers):
 
 
 def test_stage_funnel(answers):
-    saved = [("a", "validate", 0), ("a", "transform", 1), ("a", "transform", 9), ("a", "quality", 3)]
+    saved = [("a", "validate", 0), ("a", "transform", 1), ("a", "transform", 9)]
+    saved += [("a", "quality", 3)]
     saved += [("b", "validate", 0), ("b", "transform", 2)]
-    rows = [(run, stage, at(hour), "{}") for run, stage, hour in saved] + [("b", "load", at(3), "{")]
+    rows = [(run, stage, at(hour), "{}") for run, stage, hour in saved]
+    rows.append(("b", "load", at(3), "{"))
     expected = [
         ("validate", 2, 0, None, None),
         ("transform", 2, 1, 5400.0, 7200.0),
