@@ -95,7 +95,8 @@ class Forest:
                 forest.thresholds[tree, nodes - 1 : 2 * nodes - 1] = edges[feature, last_left]
                 node = 2 * node + (binned[feature[node], every_row] > last_left[node])
             gradient, curvature = (np.bincount(node, slope, leaf_count) for slope in slopes)
-            forest.leaves[tree] = -settings.learning_rate * gradient / (curvature + settings.penalty)
+            newton_step = -gradient / (curvature + settings.penalty)
+            forest.leaves[tree] = settings.learning_rate * newton_step
             logits += forest.leaves[tree, node]
         return forest
 

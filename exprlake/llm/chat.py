@@ -85,7 +85,7 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Parse each formatted row into its ``turns`` and the unescaped ``loss_text`` under its mask."""
+    """Parse each formatted row into its ``turns`` and the unescaped, masked ``loss_text``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for *place, text, spans in _rows(batches):

@@ -160,7 +160,8 @@ class LineIndex:
     def save(self, folder: str) -> None:
         """Write the index to a new folder. Loading it also ends a long chain of updates."""
         geometry = {name: getattr(self.repeated, name) for name in ("shards", "buckets", "size")}
-        values = (F.lit(value).alias(name) for name, value in (asdict(self.rule) | geometry).items())
+        settings = asdict(self.rule) | geometry
+        values = (F.lit(value).alias(name) for name, value in settings.items())
         tables = {
             "references": self.references,
             "counts": self.counts,

@@ -42,7 +42,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
 
 @dataclass(frozen=True)
 class Mixture:
-    """What to mix: ``budget`` times the corpus's words, no source more than ``max_epochs`` times."""
+    """A mixture of ``budget`` times the corpus's words, with at most ``max_epochs`` per source."""
 
     weighting: Weighting
     budget: float = 1.0
@@ -139,7 +139,8 @@ def _last_epoch(sized: DataFrame, sources: Lookup) -> DataFrame:
 
 
 def _plan(sized: DataFrame, mixture: Mixture) -> Lookup:
-    totals = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    sums = (F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    totals = sized.groupBy("key").agg(*sums)
     totals = write_through(totals.withColumn("source", F.col("key")[0]))
     targets = _water_fill(write_through(mixture.weighting(totals)), mixture)
     epochs = or_zero(F.floor(F.try_divide("target", "source_size")))

@@ -68,7 +68,8 @@ def _points(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _closest(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
     order = np.lexsort((vec_ids, scores, query_ids))
     rank = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores}).take(order[rank < k])
+    matches = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+    return matches.take(order[rank < k])
 
 
 def _shortlist(k: int, queries: tuple, points: tuple, radii: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -140,8 +141,8 @@ class _Layout:
     def fit(cls, vectors: DataFrame, count: int, length: int, search: Search) -> Self:
         pilot = bounded_sample(vectors, count, search.pilot_size, ["vec_id", "vector"])
         radii = _scan(vectors, pilot, search.k).groupBy("query_id").agg(F.max("score").alias("far"))
-        radius = radii.where((radii.far > 0) & (radii.far < math.inf)).agg(F.median("far")).first()[0]
-        radius = radius or 1.0
+        radii = radii.where((radii.far > 0) & (radii.far < math.inf))
+        radius = radii.agg(F.median("far")).first()[0] or 1.0
         width = search.width_ratio * radius
         family = HashFamily.draw(length, search.tables, search.functions, width, search.seed)
         return cls(search, family, max(math.ceil(count / _CELL_VECTORS), 1), radius)
@@ -177,7 +178,8 @@ class _Layout:
             for row, query in enumerate(zip(_points(batch)[1], batch["radius"].to_pylist())):
                 cells, buckets = self._route(*query, scouting)
                 copies = batch.take(np.full(len(cells), row))
-                yield copies.append_column("buckets", buckets).append_column("cell", pa.array(cells))
+                copies = copies.append_column("buckets", buckets)
+                yield copies.append_column("cell", pa.array(cells))
 
 
 def _probe(vectors: DataFrame, queries: DataFrame, layout: _Layout, scouting: bool) -> DataFrame:

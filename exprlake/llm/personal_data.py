@@ -161,7 +161,8 @@ def personal_spans(
 
     def search(plain: Column) -> Column:
         def all_kinds(hinted: Column) -> Column:
-            kinds = (_spans_of(r, plain, hinted[hints.index(r.hint)], min_score) for r in recognizers)
+            found = {hint: hinted[place] for place, hint in enumerate(hints)}
+            kinds = (_spans_of(r, plain, found[r.hint], min_score) for r in recognizers)
             return F.concat(*kinds)
 
         return let(F.array(*map(plain.rlike, hints)), all_kinds)

@@ -2,6 +2,7 @@
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_STRIPPED_LINE = r"regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')"
 _LINES = """
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)"""
@@ -34,7 +35,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 
 REPEATED_LINES = rf"""
 WITH lines AS (
-    SELECT *, {_LOWER.format(r"regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')")} AS key
+    SELECT *, {_LOWER.format(_STRIPPED_LINE)} AS key
     FROM ({_LINES})
 ), keepers AS (
     SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 20

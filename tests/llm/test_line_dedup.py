@@ -39,7 +39,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 def test_odd_rows_lose_the_right_lines_and_can_be_restored(spark, either_join):
     rows = [(100 + n, text) for n, text in enumerate(odd_texts() * 3)]
-    rows += [(n, f"{FOOTER[:19]}\n{FOOTER[:20]}\n\n \t{FOOTER}\r\n{FOOTER}") for n in (1, 2, 2, None)]
+    variants = f"{FOOTER[:19]}\n{FOOTER[:20]}\n\n \t{FOOTER}\r\n{FOOTER}"
+    rows += [(n, variants) for n in (1, 2, 2, None)]
     rows += [(0, FOOTER.replace("All", "ALL")), (-1, FOOTER.upper()), (1, "other")]
     rows += [(7, prose(7))] * 3 + [(8, prose(7))]
     docs = documents(spark, rows)

@@ -31,7 +31,8 @@ def _assert_standard_mixture(plan: list) -> None:
     order = sorted(sizes, key=lambda source: (source is None, source))
     targets = _targets(sizes, {source: 1 + n % 3 for n, source in enumerate(order)})
     for row in plan:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.copies <= 3 and abs(row.copies - row.target / max(row.source_size, 1)) < 1
     for source, target in targets.items():
         assert abs(taken[source] - target) <= max(r.size for r in plan if r.source == source) / 2
@@ -49,7 +50,8 @@ def test_caps_cascade_and_a_hot_source_is_cut_into_ranges(spark, monkeypatch, ei
 
     mixed = mix_documents(docs.repartition(7), queries.STANDARD_MIXTURE)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == +Counter({r[0]: r.copies for r in plan})
+    planned = +Counter({row.doc_id: row.copies for row in plan})
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_the_query_meets_its_targets(spark, tables):

@@ -51,7 +51,8 @@ def test_random_fragments_give_the_spans_of_the_plain_patterns(spark):
 
 
 def test_long_runs_and_many_matches(spark):
-    texts = ["a" * 10**6 + " @", "1 " * 10**6, "7" * 10**6, "a@b" + ".c" * 10**5, "é a@b.c" * 50_000]
+    texts = ["a" * 10**6 + " @", "1 " * 10**6, "7" * 10**6, "a@b" + ".c" * 10**5]
+    texts.append("é a@b.c" * 50_000)
     letters, spaced, digits, dotted, many = _spans(spark, texts)
     assert letters == spaced == digits == [] and dotted[0][1:3] == (0, 200_003)
     assert [span[:3] for span in many] == _plain_spans(texts[-1])

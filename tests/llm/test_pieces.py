@@ -89,4 +89,5 @@ def test_the_round_trip_query_equals_the_library(spark, tables):
     for doc in pq.read_table(f"{tables}/documents.parquet").to_pylist():
         ids = LIBRARY.encode(doc["text"] or "", add_bos=True, add_eos=True)
         hashed = struct.pack(f"<{len(ids)}I", *ids), LIBRARY.decode(ids).encode()
-        assert digests[doc["doc_id"]] == (len(ids), *(hashlib.sha256(x).hexdigest() for x in hashed))
+        expected = (len(ids), *(hashlib.sha256(data).hexdigest() for data in hashed))
+        assert digests[doc["doc_id"]] == expected
