@@ -17,11 +17,19 @@ from pyspark.sql import functions as F
 from exprlake.functions.arrays import as_lists, owners
 from exprlake.functions.numbers import or_zero
 from exprlake.llm.shingles import shingle_sets
-from exprlake.llm.words import Words, lists_of, map_texts, offsets_of, plain_text, ranges, text_batches
+from exprlake.llm.words import (
+    Words,
+    lists_of,
+    map_texts,
+    offsets_of,
+    plain_text,
+    ranges,
+    text_batches,
+)
 from exprlake.session import write_and_count, write_through
 from exprlake.skew import Lookup, splittable_join
 
-STEM_CHARS = 4
+STEM_CHARS = 5
 _FAMILY_MARKS = 3
 
 
@@ -35,7 +43,7 @@ class TermCounts(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: pa.Array | None = None) -> Self:
-        """Count all terms, or those of a ``vocabulary``. Each distinct word is cut up once."""
+        """Count all terms. Those outside a given ``vocabulary`` share the code after its last."""
         words = Words.of(texts)
         pieces = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+")
         runs = pieces.flatten().cast(pa.string())
@@ -46,8 +54,7 @@ class TermCounts(NamedTuple):
         word = np.concatenate([owners(pieces)[lengths > least] for least in (0, STEM_CHARS)])
 
         vocabulary = pc.unique(terms) if vocabulary is None else vocabulary
-        code = np.asarray(pc.index_in(terms, vocabulary).fill_null(-1))
-        word, code = word[code >= 0], code[code >= 0]
+        code = np.asarray(pc.index_in(terms, vocabulary).fill_null(len(vocabulary)))
         per_word = np.bincount(word, minlength=len(words.vocabulary))
         places = ranges(offsets_of(per_word)[words.codes], per_word[words.codes])
         owner = np.repeat(words.owners, per_word[words.codes])
@@ -80,7 +87,8 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             side: np.bincount(found.codes, np.asarray(batch[side])[found.owners], len(found.terms))
             for side in ("yes", "no")
         }
-        yield pa.record_batch({"term": found.terms} | {k: v.astype(np.int64) for k, v in sums.items()})
+        sums = {side: values.astype(np.int64) for side, values in sums.items()}
+        yield pa.record_batch({"term": found.terms, **sums})
 
 
 def _likelihood_ratio(yes: Column, no: Column, all_yes: float, all_no: float) -> Column:
@@ -125,7 +133,7 @@ def select_terms(
 
 
 def count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Per row, its ``doc_id``, the ascending numbers of its known ``terms``, and their ``counts``."""
+    """Per row, its ``doc_id``, the ascending codes of its ``terms``, and their ``counts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):

@@ -1,12 +1,15 @@
 """Toxicity from the nearest labelled examples, with those examples as evidence.
 
-Documents are compared by exact TF-IDF cosine over the terms that the labels show to matter. A few
-abusive words would vanish in the cosine over all terms, which mostly measures topic and language.
+Documents are compared by exact TF-IDF cosine. The terms that the labels show to matter each have a
+dimension, and all others share one. A few abusive words would vanish in a cosine over all terms,
+which mostly measures topic and language; the shared dimension keeps their density in view.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
+from itertools import count, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import flat, owners
-from exprlake.functions.numbers import or_zero
+from exprlake.functions.numbers import array_sum, or_zero
 from exprlake.llm.block_max import BlockMaxIndex
 from exprlake.llm.boosted_trees import sigmoid
 from exprlake.llm.sampling import bounded_sample, label_lookup, uniform
 from exprlake.llm.terms import count_terms, select_terms
 from exprlake.llm.words import lists_of, offsets_of
-from exprlake.session import write_and_count, write_through
+from exprlake.session import task_count, write_and_count, write_through
 from exprlake.skew import Lookup
 
 # The weight of an imaginary harmless neighbour, which keeps a few distant ones from deciding.
 _DOUBT = 0.25
 _VOTE_DIGITS = 3
+_SEARCHES_PER_TASK = 100_000
 _NEIGHBOURS = "array<struct<doc_id: long, similarity: double, label: double>>"
 
 
@@ -33,15 +37,18 @@ _NEIGHBOURS = "array<struct<doc_id: long, similarity: double, label: double>>"
 class Voting:
     """``k`` neighbours vote. The next three settings are those of :func:`select_terms`.
 
-    The index holds all labelled rows, or a seeded sample if they exceed ``max_examples`` rows or
-    ``max_postings`` terms in total. That bounds its broadcast at 25 bytes per posting.
+    Terms are selected from a seeded sample of at most ``max_labels`` labels, few enough to be
+    broadcast to the texts. The index holds a sample of at most ``max_examples`` labelled rows and
+    ``max_postings`` terms in total, at 25 bytes per posting. Inverse frequencies come from all
+    documents, and the calibration from all labels.
     """
 
     k: int = 10
     max_terms: int = 20_000
     strictness: float = 1.0
     min_odds_ratio: float = 3.0
-    max_examples: int = 50_000
+    max_labels: int = 500_000
+    max_examples: int = 200_000
     max_postings: int = 1_000_000
 
 
@@ -52,25 +59,39 @@ def _unit_weights(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> tuple[np.
     return owner, terms, weights / np.sqrt(np.bincount(owner, np.square(weights)))[owner]
 
 
+def _vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """The terms and weights of each row, in a form that shows equal vectors to be equal."""
+    owner, terms, weights = _unit_weights(rows, idf)
+    for start, end in pairwise(offsets_of(np.bincount(owner, minlength=len(rows))).tolist()):
+        yield terms[start:end].tobytes(), weights[start:end].tobytes()
+
+
 class Examples:
-    """Labelled term counts in an index. Rows with the same strongest term share blocks."""
+    """Labelled term counts in an index for the ``k`` nearest.
+
+    Rows with the same strongest term share blocks. Of equal vectors only the first ``k`` can ever
+    win a tie, so the others are not stored.
+    """
 
-    def __init__(self, rows: pa.Table, idf: np.ndarray):
+    def __init__(self, rows: pa.Table, idf: np.ndarray, k: int):
+        earlier = defaultdict(count)
+        can_win = [next(earlier[vector]) < k for vector in _vectors(rows, idf)]
+        rows = rows.filter(pa.array(can_win, pa.bool_()))
         owner, terms, weights = _unit_weights(rows, idf)
-        strongest = np.lexsort((-weights, owner))[np.searchsorted(owner, np.arange(len(rows)))]
-        rows = rows.take(np.lexsort((rows["doc_id"], -weights[strongest], terms[strongest])))
+        by_strength = np.lexsort((-weights, terms == len(idf) - 1, owner))
+        strongest = by_strength[np.searchsorted(owner, np.arange(len(rows)))]
+        rows = rows.take(np.lexsort((-weights[strongest], terms[strongest])))
         self._ids, self._labels = np.asarray(rows["doc_id"]), np.asarray(rows["label"])
-        self._idf, self._index = idf, BlockMaxIndex(*_unit_weights(rows, idf), len(idf))
+        self._k, self._idf, self._index = k, idf, BlockMaxIndex(*_unit_weights(rows, idf), len(idf))
 
-    def nearest(self, rows: pa.RecordBatch, k: int) -> pa.Array:
+    def nearest(self, rows: pa.RecordBatch) -> pa.Array:
         """For each of some rows of term counts, the most similar examples, best first."""
-        owner, terms, weights = _unit_weights(rows, self._idf)
-        offsets = offsets_of(np.bincount(owner, minlength=len(rows))).tolist()
-        nobody = np.zeros(0, np.int64), np.zeros(0)
-        found = [
-            self._index.search(terms[start:end], weights[start:end], k) if end > start else nobody
-            for start, end in pairwise(offsets)
-        ]
+
+        def search(terms: bytes, weights: bytes) -> tuple:
+            query = np.frombuffer(terms, np.int32), np.frombuffer(weights)
+            return self._index.search(*query, self._k)
+
+        found = list(starmap(cache(search), _vectors(rows, self._idf)))
         examples, cosines = map(np.concatenate, zip(*found))
         fields = [self._ids[examples], cosines, self._labels[examples]]
         neighbours = pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "label"])
@@ -92,22 +113,25 @@ def _sample_examples(counted: DataFrame, labels: Lookup, voting: Voting) -> pa.T
     return sample.where(F.col("postings") <= voting.max_postings).toArrow()
 
 
-def _with_neighbours(counted: DataFrame, examples: Examples, k: int) -> DataFrame:
+def _with_neighbours(counted: DataFrame, n_docs: int, examples: Examples) -> DataFrame:
     shared = counted.sparkSession.sparkContext.broadcast(examples)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            neighbours = shared.value.nearest(batch, k)
+            neighbours = shared.value.nearest(batch)
             yield pa.record_batch({"doc_id": batch["doc_id"], "neighbours": neighbours})
 
-    return counted.mapInArrow(search, f"doc_id long, neighbours {_NEIGHBOURS}")
+    # Term counts are so compact that their size says nothing about the work of searching for them.
+    tasks = max(task_count(counted.sparkSession), n_docs // _SEARCHES_PER_TASK)
+    spread = counted.repartition(tasks)
+    return spread.mapInArrow(search, f"doc_id long, neighbours {_NEIGHBOURS}")
 
 
 def _vote(neighbours: Column) -> Column:
     """The toxic share of the neighbours, each weighing (1 - cosine distance) squared."""
 
     def total(value) -> Column:
-        return F.aggregate(neighbours, F.lit(0.0), lambda sum_, n: sum_ + n.similarity**2 * value(n))
+        return array_sum(F.transform(neighbours, lambda n: n.similarity**2 * value(n)))
 
     return total(lambda neighbour: neighbour.label) / (total(lambda _: 1) + _DOUBT)
 
@@ -140,7 +164,8 @@ def fit_sigmoid(votes: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.nd
 def _calibrate(searched: DataFrame, labels: Lookup, k: int) -> np.ndarray:
     """Fit to the votes that all labelled rows get from their neighbours other than themselves."""
     others = F.slice(F.filter("neighbours", lambda n: n.doc_id != F.col("doc_id")), 1, k)
-    votes = labels.join(searched).select(F.round(_vote(others), _VOTE_DIGITS).alias("vote"), "label")
+    vote = F.round(_vote(others), _VOTE_DIGITS).alias("vote")
+    votes = labels.join(searched).select(vote, "label")
     tally = votes.groupBy("vote").agg(F.count("*"), or_zero(F.sum("label"))).toArrow()
     return fit_sigmoid(*map(np.asarray, tally.sort_by("vote").columns))
 
@@ -152,20 +177,22 @@ def score_toxicity(
 
     The evidence is the ``doc_id``, ``similarity`` and ``label`` of the nearest examples. Ties
     between them are broken in a fixed order, so only the text decides a score. Texts without a
-    selected term, null and empty ones among them, have no evidence and the score of no vote.
+    term, null and empty ones among them, have no evidence and the score of no toxic vote.
 
     Null labels are ignored and conflicting ones averaged; without any, every score is 0.5.
     Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
     docs, known = docs.select(F.col("doc_id").cast("long"), "text"), label_lookup(labels, label)
+    sample = bounded_sample(known.table, known.count, voting.max_labels, ["doc_id"])
+    sample = Lookup(sample, ["doc_id"])
     vocabulary = select_terms(
-        docs, known, voting.max_terms, voting.strictness, voting.min_odds_ratio
+        docs, sample, voting.max_terms, voting.strictness, voting.min_odds_ratio
     )
     counted, n_docs = write_and_count(count_terms(docs, vocabulary))
-    idf = _inverse_frequencies(counted, n_docs, len(vocabulary))
-    examples = Examples(_sample_examples(counted, known, voting), idf)
+    idf = _inverse_frequencies(counted, n_docs, len(vocabulary) + 1)
+    examples = Examples(_sample_examples(counted, known, voting), idf, voting.k + 1)
 
-    searched = write_through(_with_neighbours(counted, examples, voting.k + 1))
+    searched = write_through(_with_neighbours(counted, n_docs, examples))
     intercept, slope = _calibrate(searched, known, voting.k).tolist()
     evidence = F.slice("neighbours", 1, voting.k)
     score = 1 / (1 + F.exp(-intercept - slope * _vote(evidence)))

@@ -50,11 +50,13 @@ def test_the_index_finds_the_exact_best_rows_and_skips_blocks(monkeypatch):
 def test_evidence_holds_the_exact_cosines_over_all_labelled_terms(spark):
     texts = [_text(n) for n in range(60)]
     counts = [
-        Counter(words + [word[:4] + "*" for word in words if len(word) > 4])
+        Counter(words + [word[:5] + "*" for word in words if len(word) > 5])
         for words in (re.findall("[a-z]+", text.lower()) for text in texts)
     ]
+    known = sum(counts[:40], Counter())
+    counts = [Counter(term if term in known else "" for term in c.elements()) for c in counts]
     held = Counter(term for terms in counts for term in terms)
-    idf = {term: 1 + math.log(61 / (1 + held[term])) for term in sum(counts[:40], Counter())}
+    idf = {term: 1 + math.log(61 / (1 + n)) for term, n in held.items()}
     vectors = np.array([[c[t] and (1 + math.log(c[t])) * idf[t] for t in idf] for c in counts])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -105,4 +107,4 @@ def test_held_out_accuracy(spark, large_tables):
     scored = queries.toxicity_scores(spark, large_tables).where("held_out")
     groups = scored.join(read_table(spark, large_tables, "labels"), "doc_id").groupBy("toxic")
     right = dict(groups.agg(F.expr("avg(int(predicted = toxic))")).collect())
-    assert right[0] >= 0.99 and right[1] >= 0.8
+    assert right[0] >= 0.99 and right[1] >= 0.85
