@@ -22,14 +22,25 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.numbers import or_zero
 from exprlake.llm.set_tiles import link_across, link_within
-from exprlake.llm.shingles import count_unique_shingles, shingle_sets
+from exprlake.llm.shingles import last_hash, shingle_sets, unique_in_sets, unique_in_texts
 from exprlake.llm.words import lists_of, plain_text, text_batches
 from exprlake.operators.components import connected_components
-from exprlake.session import write_through
-from exprlake.skew import Lookup, Side, compare_in_tiles, first_row, splittable_join
-
-TILE_SHINGLES = 500_000
-TILE_SETS = 2000
+from exprlake.session import measured, write_through
+from exprlake.skew import (
+    Lookup,
+    Side,
+    compare_in_tiles,
+    first_row,
+    splittable_join,
+    stacked,
+    with_position,
+)
+
+# All sets of a tile are compared with each other, so they are few. The sides of a two-sided tile
+# are copied for each other, which is the cheaper the more sets they hold.
+TILE_SHINGLES = 1_000_000
+TILE_SETS = 128
+SIDE_SETS = 1024
 
 # Documents are set aside if over two fifths of their shingles are their own.
 _OWN_SHARE = 0.4
@@ -40,6 +51,10 @@ def _identity() -> Column:
     return F.array(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("identity")
 
 
+def _counted_share(threshold: Fraction) -> float:
+    return min(max((1 - threshold) / _OWN_SHARE, 0.05), 1.0)
+
+
 def _open_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Every row's ``size``, and its ``shingles`` and their ``digest`` unless it is set aside."""
 
@@ -55,8 +70,7 @@ def _open_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             columns = [batch["identity"], pa.array(sizes), pa.array(digests, pa.binary()), sets]
             yield pa.record_batch(columns, ["identity", "size", "digest", "shingles"])
 
-    share = min(max((1 - threshold) / _OWN_SHARE, 0.05), 1.0)
-    unique = Lookup(count_unique_shingles(docs, width, share), ["doc_id"])
+    unique = Lookup(unique_in_texts(docs, width, _counted_share(threshold)), ["doc_id"])
     texts = unique.join(docs.select(F.col("doc_id").cast("long"), "text"), "left")
     texts = texts.select(
         _identity(), plain_text().alias("text"), or_zero("n_unique").alias("n_unique")
@@ -66,19 +80,37 @@ def _open_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return write_through(sets.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _prefix_entries(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shingles that can be the rarest that a set has in common with a partner, by ``band``.
+def _prefixes(nodes: DataFrame, total_size: int, threshold: Fraction) -> DataFrame:
+    """The shingles that can be the first that a set has in common with a partner.
 
-    If one is, the overlap is at most the number of shingles from it to the most frequent one.
-    ``reach`` is the largest partner for which that would be enough.
+    All sets order their shingles alike: first those that nobody else has, then one share of the
+    hash range from rare to frequent, then the rest by hash. If a shingle is the first in common,
+    the ``overlap`` is at most the number from it to the last.
     """
-    part, whole = threshold.numerator, threshold.denominator
-    shingles = nodes.select("node", "size", F.explode("shingles").alias("shingle"))
+
+    def suffices(overlap: Column) -> Column:
+        return overlap * threshold.denominator >= F.col("size") * threshold.numerator
+
+    limit, size = last_hash(_counted_share(threshold)), F.col("size")
+    early = F.filter("shingles", lambda shingle, n: (shingle <= limit) | suffices(size - n))
+    unique = Lookup(unique_in_sets(nodes, total_size), ["node"])
+    sets = unique.join(nodes.withColumn("shingles", early), "left")
+    sets = sets.withColumn("shared", size - or_zero("n_unique")).where(suffices(F.col("shared")))
+
+    shingles = sets.select("node", "size", "shared", F.explode("shingles").alias("shingle"))
     frequencies = shingles.groupBy("shingle").count().where("count > 1")
-    shared = splittable_join(shingles, frequencies.hint("merge"), ["shingle"])
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    prefix = shared.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
-    prefix = prefix.where(F.col("overlap") * whole >= F.col("size") * part)
+    frequency = F.when(F.col("shingle") <= limit, F.col("count")).asc_nulls_last()
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(frequency, "shingle"))
+    ranked = splittable_join(shingles, frequencies.hint("merge"), ["shingle"])
+    return ranked.withColumn("overlap", ranked.shared - rank + 1).where(suffices(F.col("overlap")))
+
+
+def _banded(prefix: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each prefix shingle in every size ``band`` that the smaller of a pair can have.
+
+    ``reach`` is the largest partner for which the overlap would be enough.
+    """
+    part, whole = threshold.numerator, threshold.denominator
 
     def band(size: Column) -> Column:
         return F.floor(F.log(size) / max(-2 * math.log(threshold), 0.1))
@@ -91,22 +123,52 @@ def _prefix_entries(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return entries.withColumn("is_host", (F.col("band") == band(size)) & (F.col("reach") >= size))
 
 
-def _gatherings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of ``leader, band, node, size`` in which every two linked nodes meet somewhere.
+def _gatherings(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``leader, band, node, size, reach`` in which every two linked nodes meet somewhere.
 
     A host is a set that can be the smaller of a pair in its bucket. The leader is the host with
     most room to spare, which in a group of near copies is the one closest to all others.
     """
     bucket = ["shingle", "band"]
-    entries = write_through(_prefix_entries(nodes, threshold))
+    entries = write_through(_banded(prefixes, threshold))
     room = F.struct(F.col("reach") - F.col("size"), "node")
     hosts = entries.where("is_host").groupBy(*bucket)
     hosts = hosts.agg(
-        F.max(room)["node"].alias("leader"), F.min("size").alias("low"), F.max("reach").alias("high")
+        F.max(room)["node"].alias("leader"),
+        F.min("size").alias("low"),
+        F.max("reach").alias("high"),
     )
     members = splittable_join(entries, hosts.hint("merge"), bucket)
     members = members.where("size BETWEEN low AND high AND reach >= low AND node != leader")
-    return write_through(members.select(*_GATHERING, "node", "size").distinct())
+    members = members.groupBy(*_GATHERING, "node", "size").agg(F.max("reach").alias("reach"))
+    return write_through(members)
+
+
+def _share_of_tile(sets: int) -> Column:
+    return F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / sets))
+
+
+def _links_of_the_loose(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare the members that have not reached their leader with the others of their gathering.
+
+    A gathering is cut into tiles in the order of size, and a loose member visits them only up to
+    its reach. One that many edits separate from a group of near copies thus skips the group.
+    """
+    member = [*_GATHERING, "node", "root", "size"]
+    marks = stacked(
+        members.selectExpr(*member, "size AS mark", "false AS visits"),
+        members.where("root != leader").selectExpr(*member, "reach AS mark", "true AS visits"),
+    )
+    placed = with_position(marks, _GATHERING, ["mark", "visits", "node"])
+    key = [*_GATHERING, "node"]
+    placed = Lookup(placed, key).join(members.select(*key, "shingles"))
+    own = F.floor(F.col("position") / SIDE_SETS)
+    tiles = F.sequence(F.when(F.col("visits"), 0).otherwise(own), own)
+    seated = placed.withColumn("tile", F.explode(tiles))
+    seated = seated.withColumn("tile", F.array(*_GATHERING, "tile"))
+    share = _share_of_tile(SIDE_SETS)
+    sides = (Side(seated.where(side), ["node"], share) for side in ("visits", "NOT visits"))
+    return compare_in_tiles("tile", *sides, partial(link_across, threshold), "node long, root long")
 
 
 def _links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -115,26 +177,27 @@ def _links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     Each tile of a large gathering holds the leader too. Members that reach the leader there need
     no further look at each other, so only the rest are compared across tiles.
     """
-    share = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
-    members = _gatherings(nodes, threshold)
-    sizes = members.groupBy(*_GATHERING).agg(F.ceil(F.sum(share)).alias("tiles"))
-    large = Lookup(sizes.where("tiles > 1"), _GATHERING)
-
-    tile = or_zero(F.pmod(F.xxhash64("node"), F.col("tiles"))).alias("tile")
-    seats = large.join(members, "left", spread=["node"]).select(*_GATHERING, tile, "node")
-    seats = seats.unionByName(seats.withColumn("node", F.col("leader")).distinct())
-    tiles = splittable_join(seats, nodes.drop("size"), ["node"]).groupBy(*_GATHERING, "tile")
-    schema = "leader long, band long, node long, root long"
-    rooted = write_through(tiles.applyInArrow(lambda t: link_within(threshold, t), schema))
+    nodes, totals = measured(write_through, nodes, size=or_zero(F.sum("size")))
+    members = _gatherings(_prefixes(nodes, totals["size"], threshold), threshold)
+    tiles = F.ceil(F.sum(_share_of_tile(TILE_SETS))).alias("tiles")
+    large = Lookup(members.groupBy(*_GATHERING).agg(tiles).where("tiles > 1"), _GATHERING)
+
+    seats = large.join(members, "left", spread=["node"]).select(
+        *_GATHERING,
+        or_zero(F.pmod(F.xxhash64("node"), F.col("tiles"))).alias("tile"),
+        F.isnotnull("tiles").alias("divided"),
+        "node",
+        "reach",
+    )
+    leaders = seats.withColumn("node", F.col("leader")).drop("reach").distinct()
+    seated = Lookup(stacked(seats, leaders), ["node"]).join(nodes)
+    schema = ", ".join([*map(" ".join, seated.dtypes), "root long"])
+    rooted = seated.groupBy(*_GATHERING, "tile")
+    rooted = write_through(rooted.applyInArrow(lambda tile: link_within(threshold, tile), schema))
     links = rooted.select("node", "root")
     if large.is_empty:
         return links
-
-    divided = large.pick(rooted, "node").withColumn("gathering", F.array(*_GATHERING))
-    divided = write_through(splittable_join(divided, nodes, ["node"]))
-    loose, everyone = (Side(s, ["node"], share) for s in (divided.where("root != leader"), divided))
-    compare = partial(link_across, threshold)
-    return links.union(compare_in_tiles("gathering", loose, everyone, compare, "node long, root long"))
+    return links.union(_links_of_the_loose(rooted.where("divided AND node != leader"), threshold))
 
 
 def _classify(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -147,7 +210,7 @@ def _classify(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame,
     equals = Lookup(candidates.groupBy("digest").agg(F.min("row").alias("node")), ["digest"])
     nodes = equals.join(candidates).where("row = node").select("node", "size", "shingles")
 
-    components = Lookup(connected_components(_links(write_through(nodes), exact)), ["node"])
+    components = Lookup(connected_components(_links(nodes, exact)), ["node"])
     rows = components.join(equals.join(candidates), "left")
     rows = rows.select("identity", "size", F.coalesce("component", "node").alias("component"))
     order = F.struct(F.isnull(F.col("identity")[0]), "identity")

@@ -59,11 +59,16 @@ class SetTile:
 
 
 def link_within(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """Each member's ``root`` among those it is connected to; the ``leader`` if that is one."""
+    """Each member's ``root`` among those it is connected to; the ``leader`` if that is one.
+
+    Only the members of a ``divided`` gathering keep their shingles, for further comparisons.
+    """
     tile = tile.take(np.argsort(np.asarray(pc.not_equal(tile["node"], tile["leader"]))))
     labels = np.arange(len(tile))
     SetTile(tile["shingles"]).connect(labels, threshold)
-    return tile.select(["leader", "band", "node"]).append_column("root", tile["node"].take(labels))
+    rooted = tile.append_column("root", tile["node"].take(labels)).drop_columns("shingles")
+    kept = pc.if_else(tile["divided"], tile["shingles"], pa.scalar(None, tile["shingles"].type))
+    return rooted.append_column("shingles", kept)
 
 
 def link_across(threshold: Fraction, left: pa.Table, right: pa.Table) -> pa.Table:

@@ -5,8 +5,7 @@ below one in ten million that any of their different shingles are confused.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprlake.functions.arrays import flat
+from exprlake.functions.arrays import flat, owners
 from exprlake.functions.numbers import or_zero
 from exprlake.llm.words import (
     Words,
+    bounded_slices,
     lists_of,
     offsets_of,
     plain_text,
@@ -72,28 +72,19 @@ def _packets(lists: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.record_batch({"shard": np.arange(len(sizes)), **lists}).filter(sizes > 0)
 
 
-def _send_shingles(
-    width: int, share: float, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Deal the shingles out. One that is already repeated here is sent once, as ``shared``."""
+def _send(shards: int, shingles: np.ndarray, holders: pa.Array) -> pa.RecordBatch:
+    """Deal shingles out. One that is already repeated here is sent once, as ``shared``."""
 
-    def shard_of(shingles: np.ndarray) -> np.ndarray:
-        return (((shingles >> 32) & 0xFFFFFF) % shards).astype(np.min_scalar_type(shards))
+    def shard_of(values: np.ndarray) -> np.ndarray:
+        return (((values >> 32) & 0xFFFFFF) % shards).astype(np.min_scalar_type(shards))
 
-    for chunk in text_batches(batches, _PACKET_TEXT_BYTES):
-        parts = []
-        for batch in text_batches([chunk]):
-            shingles, sizes = shingle_sets(batch["text"], width)
-            ids, is_counted = batch["doc_id"], (shingles >> 56) & 0xFF < 256 * share
-            tags = (np.repeat(np.asarray(tag), sizes) for tag in (ids.fill_null(0), ids.is_valid()))
-            parts.append([values[is_counted] for values in (shingles, *tags)])
-        shingles, holders, has_id = map(np.concatenate, zip(*parts))
-        is_own = _occurs_once(shingles) & has_id
-        own, shared = shingles[is_own], np.asarray(pc.unique(pa.array(shingles[~is_own])))
-        yield _packets(
-            _dealt(shard_of(own), shards, own=own.astype(np.int32), holders=holders[is_own])
-            | _dealt(shard_of(shared), shards, shared=shared.astype(np.int32))
-        )
+    is_own = _occurs_once(shingles) & np.asarray(holders.is_valid())
+    own, shared = shingles[is_own], np.asarray(pc.unique(pa.array(shingles[~is_own])))
+    holders = np.asarray(holders.filter(is_own))
+    return _packets(
+        _dealt(shard_of(own), shards, own=own.astype(np.int32), holders=holders)
+        | _dealt(shard_of(shared), shards, shared=shared.astype(np.int32))
+    )
 
 
 def _credit_holders(shards: int, packets: pa.Table) -> pa.Table:
@@ -105,30 +96,67 @@ def _credit_holders(shards: int, packets: pa.Table) -> pa.Table:
 
 
 def _add_credits(packets: pa.Table) -> pa.Table:
-    credits = pa.table({"doc_id": flat(packets["ids"]), "count": flat(packets["counts"])})
-    totals = credits.group_by("doc_id", use_threads=False).aggregate([("count", "sum")])
+    credits = pa.table({"holder": flat(packets["ids"]), "count": flat(packets["counts"])})
+    totals = credits.group_by("holder", use_threads=False).aggregate([("count", "sum")])
     return totals.rename_columns({"count_sum": "n_unique"})
 
 
-def count_unique_shingles(docs: DataFrame, width: int, share: float) -> DataFrame:
-    """Per ``doc_id``, a lower bound ``n_unique`` on its shingles that no other row has.
+def _count_unique(rows: DataFrame, read: Callable, expected: float) -> DataFrame:
+    """Per holder, a lower bound on its shingles that occur once among about ``expected``.
 
-    The bound comes from all documents' shingles in one ``share`` of the hash range. They travel
-    as 32 bits, and a collision can only lower it. Ids that are null or repeated get no row.
+    ``read`` turns batches of rows into chunks of shingles and their holders. Shingles travel as
+    32 bits, and a collision can only lower the bound.
     """
-    text_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
-    expected = share * text_bytes / _BYTES_PER_WORD
-    shards = max(math.ceil(expected / _SHARD_SHINGLES), task_count(docs.sparkSession))
-
-    texts = docs.select(F.col("doc_id").cast("long"), plain_text().alias("text"))
-    sent = texts.mapInArrow(
-        partial(_send_shingles, width, share, shards),
+    shards = max(math.ceil(expected / _SHARD_SHINGLES), task_count(rows.sparkSession))
+    sent = rows.mapInArrow(
+        lambda batches: (_send(shards, *chunk) for chunk in read(batches)),
         "shard long, own array<int>, holders array<long>, shared array<int>",
     )
     credits = sent.groupBy("shard").applyInArrow(
         lambda packets: _credit_holders(shards, packets),
         "shard long, ids array<long>, counts array<int>",
     )
-    totals = credits.groupBy("shard").applyInArrow(_add_credits, "doc_id long, n_unique long")
+    return credits.groupBy("shard").applyInArrow(_add_credits, "holder long, n_unique long")
+
+
+def last_hash(share: float) -> int:
+    """The hash up to which that share of all shingles lies."""
+    return int(share * 2**64) - 2**63 - 1
+
+
+def unique_in_texts(docs: DataFrame, width: int, share: float) -> DataFrame:
+    """Per ``doc_id``, a lower bound ``n_unique`` on its shingles that no other row has.
+
+    The bound comes from all documents' shingles up to the :func:`last_hash` of ``share``. Ids that
+    are null or repeated get no row.
+    """
+    limit = last_hash(share)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for chunk in text_batches(batches, _PACKET_TEXT_BYTES):
+            counted, holders = [], []
+            for batch in text_batches([chunk]):
+                shingles, sizes = shingle_sets(batch["text"], width)
+                owner, is_counted = np.arange(len(sizes)).repeat(sizes), shingles <= limit
+                counted.append(shingles[is_counted])
+                holders.append(batch["doc_id"].take(owner[is_counted]))
+            yield np.concatenate(counted), pa.concat_arrays(holders)
+
+    text_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
+    texts = docs.select(F.col("doc_id").cast("long"), plain_text().alias("text"))
+    totals = _count_unique(texts, read, share * text_bytes / _BYTES_PER_WORD)
     repeated_ids = texts.groupBy("doc_id").count().where("count > 1")
-    return totals.join(repeated_ids, "doc_id", "left_anti")
+    return totals.toDF("doc_id", "n_unique").join(repeated_ids, "doc_id", "left_anti")
+
+
+def unique_in_sets(nodes: DataFrame, total_size: int) -> DataFrame:
+    """Per ``node``, a close lower bound ``n_unique`` on its ``shingles`` that no other has."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for rows in bounded_slices(pc.list_value_length(batch["shingles"]), _SHARD_SHINGLES):
+                sets, ids = batch["shingles"][rows], batch["node"][rows]
+                yield flat(sets), ids.take(owners(sets))
+
+    totals = _count_unique(nodes.select("node", "shingles"), read, total_size)
+    return totals.toDF("node", "n_unique")

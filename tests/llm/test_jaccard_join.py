@@ -37,7 +37,8 @@ def _families(seed: int) -> list[str]:
         words = list(texts[draw.choice([0, 1, 2, draw.randrange(len(texts))])])
         for _ in range(draw.randrange(4)):
             at = draw.randrange(len(words) + 1)
-            words[at : at + draw.choice([0, 1, 1, 8])] = [f"x{draw.randrange(9)}"] * draw.randrange(2)
+            replacement = [f"x{draw.randrange(9)}"] * draw.randrange(2)
+            words[at : at + draw.choice([0, 1, 1, 8])] = replacement
         texts.append(words + footer * (draw.random() < 0.15))
     return [" ".join(words) for words in texts]
 
@@ -45,6 +46,7 @@ def _families(seed: int) -> list[str]:
 @pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (5, "0.8"), (1, "0.5"), (3, "1")])
 def test_components_equal_brute_force_in_tiny_tiles(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 7)
+    monkeypatch.setattr(jaccard_join, "SIDE_SETS", 5)
     texts = _families(seed=width)
     found = near_duplicate_components(numbered(spark, texts), width, float(threshold))
     assert sorted(map(tuple, found.collect())) == brute_force(texts, width, threshold)
