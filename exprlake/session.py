@@ -1,15 +1,16 @@
 """Session set-up, and intermediate results that survive the loss of an executor."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from exprlake.storage import escape_glob
+from exprlake.storage import escape_glob, hadoop_path
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -74,10 +75,13 @@ def write_through(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits that plan's partitioning and size estimate. Both compound from pass to
     pass of a loop, and the estimate is far too low for lines read from a short list of files.
+    The folder that this makes lasts until the application ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "rows")
     rows.write.parquet(folder, compression="zstd")
+    system, just_made = hadoop_path(spark, folder)
+    system.deleteOnExit(just_made)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
@@ -101,6 +105,21 @@ def write_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, totals["size"]
 
 
+class _WithCode:
+    """Unpickles as its value, whose classes travel along instead of being imported."""
+
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_model(spark: SparkSession, model) -> Broadcast:
+    """Broadcast an object of bounded size to executors that have no copy of this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to cut work into when the size of its input says nothing about it."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

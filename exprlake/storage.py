@@ -18,20 +18,21 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The JVM's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute location with its scheme, which means the same on every executor."""
-    system, path = _hadoop_path(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.makeQualified(path).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, path = _hadoop_path(spark, folder)
+    system, path = hadoop_path(spark, folder)
     if not system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
@@ -39,13 +40,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
-    system, path = _hadoop_path(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.exists(path)
 
 
 def paths_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob, relative to that folder."""
-    system, path = _hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
+    system, path = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
     found = (entry.getPath().toString() for entry in system.globStatus(path) or ())
     return sorted("/".join(name.split("/")[-1 - pattern.count("/") :]) for name in found)
 
@@ -57,9 +58,9 @@ def claim_folder(spark: SparkSession, folder: str, name: str) -> bool:
     other stores, callers must not overlap.
     """
     draft = f"{folder.rpartition('/')[0]}/_{name}"
-    system, marker = _hadoop_path(spark, f"{draft}/{name}")
+    system, marker = hadoop_path(spark, f"{draft}/{name}")
     system.create(marker, False).close()
-    system.rename(marker.getParent(), _hadoop_path(spark, folder)[1])
+    system.rename(marker.getParent(), hadoop_path(spark, folder)[1])
     return exists(spark, f"{folder}/{name}")
 
 
