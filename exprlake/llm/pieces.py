@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from exprlake.llm.piece_model import PieceModel
 from exprlake.llm.words import plain_text, text_batches
+from exprlake.session import broadcast_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -31,7 +32,7 @@ class PieceTokenizer:
 
     def __init__(self, spark: SparkSession, model_path: str | os.PathLike | None = None):
         path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-        self._model = spark.sparkContext.broadcast(PieceModel(path.read_bytes()))
+        self._model = broadcast_model(spark, PieceModel(path.read_bytes()))
 
     def encode(self, docs: DataFrame, add_begin: bool = True, add_end: bool = True) -> DataFrame:
         """For every row, its ``doc_id``, the ``ids`` of its whole ``text``, and their spans.

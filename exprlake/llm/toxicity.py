@@ -23,7 +23,7 @@ from exprlake.llm.boosted_trees import sigmoid
 from exprlake.llm.sampling import bounded_sample, label_lookup, uniform
 from exprlake.llm.terms import count_terms, select_terms
 from exprlake.llm.words import lists_of, offsets_of
-from exprlake.session import task_count, write_and_count, write_through
+from exprlake.session import broadcast_model, task_count, write_and_count, write_through
 from exprlake.skew import Lookup
 
 # The weight of an imaginary harmless neighbour, which keeps a few distant ones from deciding.
@@ -114,7 +114,7 @@ def _sample_examples(counted: DataFrame, labels: Lookup, voting: Voting) -> pa.T
 
 
 def _with_neighbours(counted: DataFrame, n_docs: int, examples: Examples) -> DataFrame:
-    shared = counted.sparkSession.sparkContext.broadcast(examples)
+    shared = broadcast_model(counted.sparkSession, examples)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import struct
+import subprocess
+import sys
 from functools import cache
 from itertools import product
 from pathlib import Path
@@ -17,6 +19,7 @@ from hypothesis import strategies as st
 from exprlake.llm import queries
 from exprlake.llm.piece_model import PieceModel
 from exprlake.llm.pieces import DEFAULT_MODEL, PieceTokenizer
+from exprlake.session import broadcast_model
 from tests.llm.corpus import documents, numbered, odd_texts
 
 MODEL = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
@@ -91,3 +94,9 @@ def test_the_round_trip_query_equals_the_library(spark, tables):
         hashed = struct.pack(f"<{len(ids)}I", *ids), LIBRARY.decode(ids).encode()
         expected = (len(ids), *(hashlib.sha256(data).hexdigest() for data in hashed))
         assert digests[doc["doc_id"]] == expected
+
+
+def test_a_broadcast_model_needs_no_copy_of_the_package(spark, tmp_path):
+    model = broadcast_model(spark, PieceModel(MODEL))
+    load = f"import pickle; pickle.load(open({model._path!r}, 'rb')).normalizer.normalize(b'a')"
+    subprocess.run([sys.executable, "-I", "-c", load], cwd=tmp_path, check=True)
