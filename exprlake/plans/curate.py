@@ -76,7 +76,7 @@ def curate(raw: RawLayer, folder: str, settings: Settings = Settings()) -> tuple
     verdicts = validate_runs(matrices, sheets, settings.null_limit, raw.manifests)
     unreadable = F.when(~is_json_object("body"), "the manifest is absent or not a JSON object")
     verdicts = verdicts.join(raw.manifests, "run_id", "left").select(
-        "run_id", "body", F.coalesce("message", unreadable).alias("message")
+        "run_id", "body", F.coalesce(unreadable, "message").alias("message")
     )
     verdicts = checkpoint(verdicts.withColumn("status", pass_if(F.isnull("message"))))
     written = write_curated(matrices, sheets, verdicts.where(passed()), verdicts, folder)

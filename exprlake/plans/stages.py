@@ -73,11 +73,11 @@ class Stages:
 
     def run_sizes(self) -> DataFrame:
         """The sizes that were counted when each run was loaded."""
-        return TableSet(self.spark, f"{self.folder}/warehouse", WAREHOUSE).read("run_sizes")
+        return self._tables().read("run_sizes")
 
-    def quality_results(self, runs: Lookup | None = None) -> DataFrame:
-        """The latest quality result of each loaded run, or of the listed ones."""
-        return read_quality_results(self.spark, f"{self.folder}/quality", runs)
+    def quality_results(self) -> DataFrame:
+        """The latest quality result of each loaded run."""
+        return read_quality_results(self.spark, f"{self.folder}/quality")
 
     def ingest(self, verified: DataFrame, files: DataFrame) -> DataFrame:
         """Publish verified deliveries, and give them their marks."""
@@ -130,30 +130,33 @@ class Stages:
         return self._resume("load", runs, work, self._curated_from())
 
     def gate(self, runs: DataFrame, counted: Handover) -> DataFrame:
-        """Check loaded runs, again if the scripts have changed; the reason is the failed checks."""
+        """Check loaded runs; the reason for a failure is the failed checks.
+
+        Scripts see the whole warehouse, so they run again whenever they or it have changed.
+        """
 
         def work(pending: Pending) -> DataFrame:
             tallies = counted.covering(pending, lambda: run_tallies(self.warehouse(pending)))
-            folder, loaded = f"{self.folder}/quality", tallies.where(meets_constraints())
-            verdicts = gate(self.warehouse(), folder, self.scripts, loaded)
+            folder = f"{self.folder}/quality"
+            verdicts = gate(self.warehouse(), folder, self.scripts, pending.pick(tallies))
             return verdicts.withColumnRenamed("failed_checks", "reason")
 
-        texts = [] if self.scripts is None else self.scripts.select("sql_text").collect()
-        digest = hashlib.sha256(repr(sorted(map(repr, texts))).encode()).hexdigest()
+        seen = []
+        if self.scripts is not None:
+            seen = sorted(map(repr, self.scripts.collect())) + self._tables().commits()[-1:]
+        digest = hashlib.sha256(repr(seen).encode()).hexdigest()
         return self._resume("gate", runs, work, self._curated_from(F.lit(digest)))
 
     def report(self, runs: DataFrame) -> DataFrame:
-        """Report on runs that passed their gate."""
+        """Report on runs that passed their gate, again whenever the gate's inputs have changed."""
 
         def work(pending: Pending) -> None:
-            warehouse = TableSet(self.spark, f"{self.folder}/warehouse", WAREHOUSE)
             names = ("dim_run", "run_sizes", "dim_sample")
-            *per_run, samples = warehouse.read_together(*names, among=pending, exactly=False)
-            results = self.quality_results(pending)
-            lines = report_lines(*map(pending.pick, per_run), samples, results)
+            *per_run, samples = self._tables().read_together(*names, among=pending, exactly=False)
+            lines = report_lines(*map(pending.pick, per_run), samples, self.quality_results())
             write_text_files(lines, REPORT_FILE, REPORT_ORDER, f"{self.folder}/reports")
 
-        return self._resume("report", runs, work, self._curated_from())
+        return self._resume("report", runs, work, F.col("inputs"))
 
     def withdraw(self, stage: str, runs: DataFrame) -> None:
         """Undo what ``curate`` or ``report`` did earlier for runs that no longer get that far."""
@@ -168,6 +171,9 @@ class Stages:
             forget(f"{self.folder}/progress/{stage}", failed)
             undo(failed.table, output)
 
+    def _tables(self) -> TableSet:
+        return TableSet(self.spark, f"{self.folder}/warehouse", WAREHOUSE)
+
     def _curated_from(self, *more: Column) -> Column:
         return fingerprint("content", "manifest", F.lit(repr(self.settings.dialect)), *more)
 
