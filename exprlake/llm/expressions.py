@@ -13,30 +13,28 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _scan(numbers: Column, start: Column) -> Column:
-    """``start`` followed by its running sum with the numbers. Each step copies the array."""
-
-    def extend(sums: Column, number: Column) -> Column:
-        return F.concat(sums, F.array(F.element_at(sums, -1) + number))
-
-    return F.aggregate(numbers, F.array(start.cast("long")), extend)
+def running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """For each of one or more non-negative numbers, the sum or maximum up to and including it.
 
+    Each step of a scan copies the array so far. Scanning in blocks keeps that cheap for arrays of
+    a million elements.
+    """
+    zero = F.lit(0).cast("long")
 
-def running_sums(numbers: Column) -> Column:
-    """For each element of a non-empty array, the sum up to and including it.
+    def scan(values: Column, start: Column) -> Column:
+        def extend(so_far: Column, value: Column) -> Column:
+            return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value)))
 
-    Scanning in blocks keeps the copying small for arrays of a million elements.
-    """
+        return F.aggregate(values, F.array(start), extend)
 
     def in_blocks(whole: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(whole), F.lit(_BLOCK))
         return F.transform(firsts, lambda first: F.slice(whole, first, _BLOCK))
 
     def scan_blocks(blocks: Column) -> Column:
-        zero = F.lit(0).cast("long")
-        totals = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: a + b))
-        starts = F.slice(_scan(totals, zero), 1, F.size(blocks))
-        scanned = F.zip_with(blocks, starts, lambda b, start: F.slice(_scan(b, start), 2, _BLOCK))
+        totals = F.transform(blocks, lambda b: F.aggregate(b, zero, lambda x, y: combine(x, y)))
+        starts = F.slice(scan(totals, zero), 1, F.size(blocks))
+        scanned = F.zip_with(blocks, starts, lambda b, start: F.slice(scan(b, start), 2, _BLOCK))
         return F.flatten(scanned)
 
     return let(let(numbers, in_blocks), scan_blocks)

@@ -6,12 +6,13 @@ lower their score.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.llm import checksums
-from exprlake.llm.expressions import let, running_sums
+from exprlake.llm.expressions import let, running
 from exprlake.llm.words import plain_text
 
 CONTEXT_CHARS = 40
@@ -132,7 +133,7 @@ def _confirmed(recognizer: Recognizer, matches: Column, gaps: Column) -> Column:
         return F.when(recognizer.confirm(matches[index]), found)
 
     strides = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
-    return F.transform(running_sums(strides), span)
+    return F.transform(running(add, strides), span)
 
 
 def _spans_of(recognizer: Recognizer, text: Column, is_hinted: Column, min_score: float) -> Column:
@@ -170,6 +171,32 @@ def personal_spans(
     return let(plain_text(text), search)
 
 
+def redacted(text: Column | str, spans: Column | str) -> Column:
+    """The text with ``[kind]`` in place of each span. Overlapping spans share the first's tag."""
+
+    def rewrite(chars: Column, ordered: Column, hidden_to: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.slice(chars, (start + 1).cast("int"), (end - start).cast("int"))
+            return F.array_join(part, "")
+
+        def up_to_tag(span: Column, index: Column) -> Column:
+            tagged = F.format_string("%s[%s]", between(hidden_to[index], span.start), span.kind)
+            return F.when(span.start >= hidden_to[index], tagged)
+
+        rest = between(F.element_at(hidden_to, -1), F.size(chars))
+        return F.concat(F.array_join(F.transform(ordered, up_to_tag), ""), rest)
+
+    def with_spans(ordered: Column) -> Column:
+        ends = F.array_prepend(running(F.greatest, ordered["end"]), F.lit(0).cast("long"))
+        chars = F.split(plain_text(text), "")
+        rewritten = let(chars, lambda c: let(ends, lambda e: rewrite(c, ordered, e)))
+        return F.coalesce(F.when(F.size(ordered) > 0, rewritten), text)
+
+    fields = ("start", "end", "kind")
+    by_start = F.transform(spans, lambda span: F.struct(*(span[x].alias(x) for x in fields)))
+    return let(F.sort_array(by_start), with_spans)
+
+
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> DataFrame:

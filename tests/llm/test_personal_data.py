@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 
 from exprlake.llm import queries
-from exprlake.llm.personal_data import find_personal_data
+from exprlake.llm.personal_data import find_personal_data, personal_spans, redacted
 from tests.llm.corpus import documents, numbered, odd_texts
 
 
@@ -75,6 +75,18 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert dict(zip(expected, _spans(spark, list(expected)))) == expected
 
 
+def test_redaction_hides_overlapping_spans_together(spark):
+    expected = {
+        "😀 a@b.c, 10.0.0.1": "😀 [email], [ip]",
+        "me@10.0.0.1.example +1 555 010 9999 é": "[email] [phone] é",
+        "x@y.z " * 2000: "[email] " * 2000,
+        "nothing": "nothing",
+        None: None,
+    }
+    docs = numbered(spark, list(expected))
+    assert dict(docs.select("text", redacted("text", personal_spans())).collect()) == expected
+
+
 def test_repeated_rows_and_no_rows(spark):
     assert find_personal_data(documents(spark, [(None, "a@b.c")] * 2)).count() == 2
     assert _spans(spark, []) == []
