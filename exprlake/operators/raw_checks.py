@@ -106,16 +106,13 @@ def count_tallies(matrices: Matrices) -> DataFrame:
 
 
 def sheet_tallies(sheets: Sheets) -> DataFrame:
-    """Per sheet and sample id: its rows, their width faults, and missing required fields."""
+    """One in ``sheet_rows`` for each row, with its width faults and missing required fields."""
     null_cells = sum(F.isnull(name).cast("int") for name in sheets.dialect.sheet_columns)
-    return (
-        sheets.sample_rows()
-        .groupBy(sheets.key, sheets.label("sample_name").alias("sample_id"))
-        .agg(
-            F.count("*").alias("sheet_rows"),
-            *_count_each(_width_faults()),
-            F.sum(null_cells).alias("null_cells"),
-        )
+    tallies = {"sheet_rows": F.lit(1), **_width_faults(), "null_cells": null_cells}
+    return sheets.sample_rows().select(
+        sheets.key,
+        sheets.label("sample_name").alias("sample_id"),
+        *(value.alias(name) for name, value in tallies.items()),
     )
 
 

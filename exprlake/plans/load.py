@@ -41,11 +41,13 @@ def read_warehouse(spark: SparkSession, folder: str, runs: Lookup | None = None)
 
 def _write_runs(batch: Batch, star: Star, place: str) -> None:
     """Write runs without committing them, with load reports counted from the written rows."""
-    batch.write(**star.by_name(), published=star.runs.withColumn("place", F.col(place)))
+    batch.write(**star.by_name())
+    written = Star(*map(batch.read, STAR_TABLES))
+    published = written.runs.withColumn("place", F.col(place))
+    batch.write(published=published, run_sizes=run_sizes(written))
     tables = F.expr(
         "struct(genes AS dim_gene, samples AS dim_sample, expression_rows AS fact_expression)"
     )
-    batch.write(run_sizes=run_sizes(Star(*map(batch.read, STAR_TABLES))))
     fields = {"loaded_at": now_text(), "status": F.lit("PASS"), "tables": tables}
     batch.write(load_reports=batch.read("run_sizes").withColumns(fields))
 
