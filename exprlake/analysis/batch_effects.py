@@ -15,7 +15,7 @@ from exprlake.functions.numbers import or_zero
 from exprlake.operators.sample_labels import is_known, sample_flowcells, sample_groups
 from exprlake.operators.summaries import latest_runs
 from exprlake.operators.vectors import cells, sequenced_vectors, with_gene_values
-from exprlake.session import checkpoint, write_through
+from exprlake.session import checkpoint, measured, write_through
 from exprlake.skew import Lookup, stacked
 from exprlake.sources.tables import GENE, RUN, SAMPLE
 
@@ -50,36 +50,44 @@ def _with_batch_effects(sums: DataFrame, excess: Column, penalties: _Penalties)
     )
 
 
+def _per_gene(total: Column) -> Column:
+    return total.over(Window.partitionBy("gene_id"))
+
+
+def _conjugate_step(state: DataFrame, sums: DataFrame, penalties: _Penalties) -> DataFrame:
+    """Move each gene's levels along their ``direction`` as far as helps, then turn it."""
+    directions = Lookup(state.select(*_LEVEL, "direction"), _LEVEL)
+    pushed = _with_batch_effects(directions.join(sums), F.expr("weight * direction"), penalties)
+    both = stacked(state.drop("is_open"), pushed.select(*_LEVEL, "unexplained"))
+    state = both.groupBy(*_LEVEL).agg(*(F.sum(name).alias(name) for name in both.columns[2:]))
+
+    misfit = _per_gene(F.expr("sum(residual * residual / mass)"))
+    curvature = _per_gene(F.expr("sum(direction * unexplained)"))
+    moved = {
+        "level": F.expr("level + stride * direction"),
+        "residual": F.expr("residual - stride * unexplained"),
+    }
+    turned = F.expr("residual / mass") + misfit / F.col("before") * F.col("direction")
+    return (
+        state.withColumns({"before": misfit, "stride": misfit / curvature})
+        .withColumns(moved)
+        .select(*_LEVEL, "mass", *moved, turned.alias("direction"))
+    )
+
+
 def _group_levels(sums: DataFrame, penalties: _Penalties, tolerance: float) -> Lookup:
     """Each gene's ``level`` in each group. A gene stops once no group's mean residual is larger."""
-    gene, mean_residual = Window.partitionBy("gene_id"), F.col("residual") / F.col("mass")
-    misfit = F.sum(F.col("residual") * mean_residual).over(gene)
-    is_open = F.max(F.abs(mean_residual)).over(gene) > tolerance
-    carried = ("mass", "level", "residual", "direction")
-
-    start = _with_batch_effects(sums, F.col("total"), penalties).groupBy(*_LEVEL)
-    start = start.agg(F.sum("weight").alias("mass"), F.sum("unexplained").alias("residual"))
-    start = start.withColumns({"level": F.lit(0.0), "direction": mean_residual, "is_open": is_open})
-    states = [write_through(start)]
+    state = _with_batch_effects(sums, F.col("total"), penalties).groupBy(*_LEVEL)
+    state = state.agg(F.sum("weight").alias("mass"), F.sum("unexplained").alias("residual"))
+    state = state.withColumns({"level": F.lit(0.0), "direction": F.expr("residual / mass")})
+    settled, is_open = [], _per_gene(F.expr("max(abs(residual) / mass)")) > tolerance
     while True:
-        unsettled = states[-1].where("is_open")
-        moving = Lookup(unsettled.select(*_LEVEL, "direction"), _LEVEL)
-        if moving.is_empty:
-            break
-        pushed = _with_batch_effects(moving.join(sums), F.expr("weight * direction"), penalties)
-        both = stacked(states[-1].where("is_open"), pushed.select(*_LEVEL, "unexplained"))
-        state = both.groupBy(*_LEVEL).agg(*(F.sum(x).alias(x) for x in (*carried, "unexplained")))
-        curvature = F.sum(F.expr("direction * unexplained")).over(gene)
-        state = state.withColumns({"before": misfit, "stride": misfit / curvature}).withColumns(
-            {
-                "level": F.expr("level + stride * direction"),
-                "residual": F.expr("residual - stride * unexplained"),
-            }
-        )
-        direction = mean_residual + misfit / F.col("before") * F.col("direction")
-        state = state.withColumns({"direction": direction, "is_open": is_open})
-        states.append(write_through(state.select(*_LEVEL, *carried, "is_open")))
-    return Lookup(stacked(*states).where("NOT is_open").select(*_LEVEL, "level"), _LEVEL)
+        state = state.withColumn("is_open", is_open)
+        state, totals = measured(write_through, state, open=F.count_if("is_open"))
+        settled.append(state.where("NOT is_open").select(*_LEVEL, "level"))
+        if not totals["open"]:
+            return Lookup(stacked(*settled), _LEVEL)
+        state = _conjugate_step(state.where("is_open"), sums, penalties)
 
 
 def remove_batch_effects(

@@ -196,12 +196,18 @@ class TableSet:
         """The folders of compacted and abandoned batches, which a retention policy may expire."""
         commits = self.commits()
         last = max(map(_number, commits), default=-1)
+        live = {name: set(self._live_parts(name, commits)) for name in self.layout}
+        in_use = {part.batch for parts in live.values() for part in parts}
         return [
             f"{self.folder}/{name}/{part.path}"
             for name in self.layout
-            for part in sorted(set(self.parts(name)) - set(self._live_parts(name, commits)))
-            if _number(part.batch) <= last
-        ]
+            for part in self.parts(name)
+            if part not in live[name] and _number(part.batch) <= last
+        ] + [self.commit_folder(batch) for batch in commits[:-1] if batch not in in_use]
+
+    def commit_folder(self, batch: str) -> str:
+        """The folder that a batch must claim to be committed."""
+        return f"{self.folder}/_commits/{_number(batch):09d}"
 
     def parts(self, name: str, batch: str = "*") -> list[Part]:
         """What all batches, or one, have written to a table, committed or not."""
@@ -265,6 +271,5 @@ class Batch:
 
     def commit(self) -> None:
         """Make everything that this batch wrote visible at once, by claiming its number."""
-        place = f"{self.tables.folder}/_commits/{_number(self.id):09d}"
-        if not claim_folder(self.tables.spark, place, self.id):
+        if not claim_folder(self.tables.spark, self.tables.commit_folder(self.id), self.id):
             raise RuntimeError(f"Another job changed {self.tables.folder}; run this one again.")

@@ -1,5 +1,6 @@
 """Publishing several tables at once."""
 
+from collections import Counter
 from contextlib import suppress
 
 import pytest
@@ -58,7 +59,8 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(stored):
     after = stored.read_together(*LAYOUT)
     assert [rows_of(rows) for rows in after] == before
     assert all(stored.commits()[-1] in path for rows in after for path in rows.inputFiles())
-    assert len(stored.unused_folders()) == 6
+    freed = Counter(folder.split("/")[-2] for folder in stored.unused_folders())
+    assert freed == dict.fromkeys([*LAYOUT, "_commits"], 2)
 
 
 def test_of_simultaneous_commits_just_one_succeeds(spark, stored):
