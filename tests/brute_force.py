@@ -63,6 +63,25 @@ def is_sound_matrix(header: list[str], rows: list[list]) -> bool:
     )
 
 
+def source_rows(table: str, data: bytes) -> list[tuple]:
+    """The rows of a warehouse table that a file gives, without run and time."""
+
+    def whole(text: str | None) -> int | None:
+        return None if number(text) is None else int(number(text))
+
+    header, rows = parse(data)
+    if table == "dim_sample" and set(REQUIRED) <= set(header):
+        records = ([row[header.index(name)] for name in REQUIRED] for row in rows)
+        labelled = ((file, *((x or "nan").strip() for x in labels)) for file, *labels in records)
+        return [(name, f, a.lower(), b.lower(), f"{a}.{b}".lower()) for f, name, a, b in labelled]
+    if table == "dim_sample" or header[:2] != ["EntrezGeneID", "Length"]:
+        return []
+    if table == "dim_gene":
+        return [(whole(row[0]), whole(row[1])) for row in rows]
+    libraries = list(zip(sample_ids(header), header[2:]))
+    return [(whole(row[0]), *name, whole(n)) for row in rows for name, n in zip(libraries, row[2:])]
+
+
 def process(counts: bytes, samples: bytes) -> tuple:
     """A verified delivery's outcome, then its genes, samples, cells, total, groups and failures."""
     not_loaded = (None,) * 6

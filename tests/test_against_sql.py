@@ -14,7 +14,7 @@ from exprlake.operators import vectors
 from exprlake.queries import audit_sql, expression_sql, raw_sql, streams_sql, warehouse_sql
 from exprlake.sources.tables import SCHEMAS
 from tests.builders import arrow_table, by_key
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, assert_same_table, connect
 from tests.random_tables import random_tables
 
 STATEMENTS = {
@@ -102,6 +102,22 @@ def test_query_matches_sql_on_damaged_tables(spark, damaged_tables, large_input_
     assert_matches_sql(QUERIES[name](spark, damaged_tables), STATEMENTS[name], damaged_tables)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "curate_file_pairs",
+        "reconcile_with_sources",
+        "sql_gated_reports",
+        "predict_cell_type",
+        "sources_to_report",
+    ],
+)
+def test_the_paths_for_large_inputs_give_the_same_rows(spark, damaged_tables, request, name):
+    usual = QUERIES[name](spark, damaged_tables).toArrow()
+    request.getfixturevalue("large_input_paths")
+    assert_same_table(QUERIES[name](spark, damaged_tables).toArrow(), usual)
+
+
 def test_dispersion_trend_on_damaged_tables(spark, damaged_tables, large_input_paths):
     """Some random runs give fits so ill-conditioned that DuckDB itself misses the ninth digit.
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +11,7 @@ from exprlake import skew
 from exprlake.operators.provenance import ROLES, verify_checksums
 from exprlake.queries import deliveries, streams
 from exprlake.queries.warehouse_sql import QUALITY_GATE
-from tests.brute_force import is_sound_matrix, is_whole, number, parse, process, unpack
+from tests.brute_force import is_sound_matrix, is_whole, number, parse, process, source_rows, unpack
 from tests.builders import at, by_key, delivery, md5, rows_of, table
 from tests.comparison import connect
 
@@ -200,6 +200,30 @@ def test_curate_file_pairs(spark, tables, files, requests):
             assert row[1:] == ("CURATED", None, None, *sizes, *digests)
 
 
+def test_reconcile_with_sources(spark, tables, files):
+    sources = {
+        hashlib.sha256(file["data"]).hexdigest(): url
+        for url, file in sorted(files.items(), reverse=True)
+        if parse(file["data"])
+    }
+    runs, expected = pq.read_table(f"{tables}/dim_run.parquet").to_pylist(), []
+    for name in ("dim_gene", "dim_sample", "fact_expression"):
+        stored = defaultdict(Counter)
+        for row in pq.read_table(f"{tables}/{name}.parquet").to_pylist():
+            row.pop("written_at", None)
+            stored[row.pop("run_id")][tuple(row.values())] += 1
+        for run in runs:
+            digest = run["samples_sha256" if name == "dim_sample" else "counts_sha256"]
+            url, held = sources.get((digest or "").lower()), stored[run["run_id"]]
+            outcome = (None, None, None, "NO_SOURCE")
+            if url:
+                given = Counter(source_rows(name, files[url]["data"]))
+                counts = (rows.total() for rows in (given, given - held, held - given))
+                outcome = (*counts, "MATCH" if given == held else "DIFFERS")
+            expected.append((run["run_id"], name, url, held.total(), *outcome))
+    assert rows_of(deliveries.reconcile_with_sources(spark, tables)) == sorted(expected, key=repr)
+
+
 def test_files_that_nobody_requested_are_never_opened(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     request, landed = delivery("a")
