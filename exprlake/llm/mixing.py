@@ -172,7 +172,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     caps cannot hold the budget, all sources with a weight stop at their cap.
 
     A null text has size 0, and null is a source of its own. A source without words, or whose
-    weight is null or not positive, is left out. Rows equal in id and text get equal copies. Other
+    weight is null or not positive, is left out. Rows equal in id and text are drawn as one. Other
     columns are ignored, no rows give no rows, and partitioning does not change the result.
     """
     sized = write_through(_sized(docs, mixture.seed, F.col("doc_id")))
