@@ -19,7 +19,7 @@ from exprlake.functions.arrays import owners
 from exprlake.functions.numbers import or_zero
 from exprlake.llm.cuckoo import ShardedFilter
 from exprlake.llm.expressions import let
-from exprlake.llm.words import plain_text, text_batches
+from exprlake.llm.words import in_small_batches, plain_text, text_batches
 from exprlake.session import measured, write_through
 from exprlake.skew import Lookup, add_up
 from exprlake.storage import escape_glob
@@ -57,7 +57,7 @@ def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     texts = docs.select(*_identity(), plain_text().alias("text"))
     schema = "doc_id long, text_hash long, position int, key binary"
-    return write_through(texts.mapInArrow(split, schema))
+    return write_through(in_small_batches(texts).mapInArrow(split, schema))
 
 
 def _references(lines: DataFrame) -> DataFrame:

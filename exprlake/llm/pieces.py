@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprlake.llm.piece_model import PieceModel
-from exprlake.llm.words import plain_text, text_batches
+from exprlake.llm.words import in_small_batches, plain_text, text_batches
 from exprlake.session import broadcast_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -67,7 +67,8 @@ class PieceTokenizer:
                 yield pa.record_batch({"doc_id": batch["doc_id"], **pieces})
 
         texts = docs.select(F.col("doc_id").cast("long"), plain_text().alias("text"))
-        return texts.mapInArrow(encode_batches, _ROUND_TRIP if decode else _ENCODED)
+        schema = _ROUND_TRIP if decode else _ENCODED
+        return in_small_batches(texts).mapInArrow(encode_batches, schema)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text that a column of ids stands for; null for null."""

@@ -9,6 +9,7 @@ from exprlake.functions.arrays import flat
 from exprlake.llm.boosted_trees import Boosting, Forest
 from exprlake.llm.sampling import bounded_sample, label_lookup
 from exprlake.llm.text_statistics import COUNTS, text_statistics
+from exprlake.llm.words import in_small_batches
 from exprlake.session import write_through
 
 # Every count enters as a rate, except the number of words itself.
@@ -61,6 +62,6 @@ def classify_quality(
     are ignored and conflicting ones averaged. Without any label, every score is 0.5.
     """
     counts = text_statistics().alias("counts")
-    counted = write_through(docs.select(F.col("doc_id").cast("long"), counts))
+    counted = write_through(in_small_batches(docs).select(F.col("doc_id").cast("long"), counts))
     model = fit_quality_model(counted, labels, label, max_examples, boosting)
     return counted.select("doc_id", quality_score(model, F.col("counts")).alias("score"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from exprlake.llm.quantile_sketch import build_sketches, merge_sketches, read_quantiles
 from exprlake.llm.text_statistics import text_statistics
+from exprlake.llm.words import in_small_batches
 from exprlake.session import write_through
 from exprlake.skew import Lookup
 
@@ -69,7 +70,8 @@ def _fails_base(counts: Column) -> Column:
 
 def _counted(docs: DataFrame, *carried: Column) -> DataFrame:
     group = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
-    return docs.select(*carried, group.alias("group"), text_statistics().alias("counts"))
+    counts = text_statistics().alias("counts")
+    return in_small_batches(docs).select(*carried, group.alias("group"), counts)
 
 
 def _sketch(counted: DataFrame, policy: Policy) -> DataFrame:

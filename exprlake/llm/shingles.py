@@ -19,6 +19,7 @@ from exprlake.functions.numbers import or_zero
 from exprlake.llm.words import (
     Words,
     bounded_slices,
+    in_small_batches,
     lists_of,
     offsets_of,
     plain_text,
@@ -108,7 +109,7 @@ def _count_unique(rows: DataFrame, read: Callable, expected: float) -> DataFrame
     32 bits, and a collision can only lower the bound.
     """
     shards = max(math.ceil(expected / _SHARD_SHINGLES), task_count(rows.sparkSession))
-    sent = rows.mapInArrow(
+    sent = in_small_batches(rows).mapInArrow(
         lambda batches: (_send(shards, *chunk) for chunk in read(batches)),
         "shard long, own array<int>, holders array<long>, shared array<int>",
     )

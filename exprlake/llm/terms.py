@@ -19,6 +19,7 @@ from exprlake.functions.numbers import or_zero
 from exprlake.llm.shingles import shingle_sets
 from exprlake.llm.words import (
     Words,
+    in_small_batches,
     lists_of,
     map_texts,
     offsets_of,
@@ -113,7 +114,7 @@ def select_terms(
     """
     # Weights are summed as whole millionths, so that the order of addition cannot matter.
     unit = 1_000_000
-    weights = _weighted_labels(docs, labels)
+    weights = _weighted_labels(in_small_batches(docs), labels)
     sides = [
         F.round(unit * F.col("weight") * share).cast("long").alias(side)
         for side, share in (("yes", F.col("label")), ("no", 1 - F.col("label")))

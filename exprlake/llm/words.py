@@ -8,14 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import owners
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -26,6 +27,16 @@ def plain_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands Python 4 MB at a time unless it says otherwise.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
