@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprlake.functions.numbers import or_zero
-from exprlake.llm.set_tiles import link_across, link_within
+from exprlake.llm.set_tiles import link_across, link_within, list_links
 from exprlake.llm.shingles import last_hash, shingle_sets, unique_in_sets, unique_in_texts
 from exprlake.llm.words import lists_of, plain_text, text_batches
 from exprlake.operators.components import connected_components
@@ -144,6 +145,12 @@ def _gatherings(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     return write_through(members)
 
 
+def _gathered(nodes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The nodes, saved, and their :func:`_gatherings`."""
+    nodes, totals = measured(write_through, nodes, size=or_zero(F.sum("size")))
+    return nodes, _gatherings(_prefixes(nodes, totals["size"], threshold), threshold)
+
+
 def _share_of_tile(sets: int) -> Column:
     return F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / sets))
 
@@ -177,8 +184,7 @@ def _links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     Each tile of a large gathering holds the leader too. Members that reach the leader there need
     no further look at each other, so only the rest are compared across tiles.
     """
-    nodes, totals = measured(write_through, nodes, size=or_zero(F.sum("size")))
-    members = _gatherings(_prefixes(nodes, totals["size"], threshold), threshold)
+    nodes, members = _gathered(nodes, threshold)
     tiles = F.ceil(F.sum(_share_of_tile(TILE_SETS))).alias("tiles")
     large = Lookup(members.groupBy(*_GATHERING).agg(tiles).where("tiles > 1"), _GATHERING)
 
@@ -200,22 +206,85 @@ def _links(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return links.union(_links_of_the_loose(rooted.where("divided AND node != leader"), threshold))
 
 
-def _classify(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The rows set aside, and the others with the identity of the ``first`` in their component."""
+def _every_link(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """All linked nodes ``a`` and ``b``, each pair once, with their ``similarity``."""
+    nodes, members = _gathered(nodes, threshold)
+    gathering = F.array(*_GATHERING).alias("gathering")
+    seats = members.select(gathering, F.explode(F.array("node", "leader")).alias("node"))
+    seated = write_through(Lookup(seats.distinct(), ["node"]).join(nodes))
+    side, compare = Side(seated, ["node"], _share_of_tile(SIDE_SETS)), partial(list_links, threshold)
+    links = compare_in_tiles("gathering", side, side, compare, "a long, b long, similarity double")
+    return write_through(links.distinct())
+
+
+class _Sets(NamedTuple):
+    """The rows set aside, the other ``rows`` with their ``node``, and the distinct ``nodes``."""
+
+    alone: DataFrame
+    rows: DataFrame
+    nodes: DataFrame
+    threshold: Fraction
+
+
+def _distinct_sets(docs: DataFrame, width: int, threshold: float) -> _Sets:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the width positive.")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sets = _open_sets(docs, width, exact)
     candidates = sets.where(F.isnotnull("digest"))
     equals = Lookup(candidates.groupBy("digest").agg(F.min("row").alias("node")), ["digest"])
-    nodes = equals.join(candidates).where("row = node").select("node", "size", "shingles")
+    rows = equals.join(candidates)
+    nodes = rows.where("row = node").select("node", "size", "shingles")
+    return _Sets(sets.where(F.isnull("digest")), rows, nodes, exact)
+
 
-    components = Lookup(connected_components(_links(nodes, exact)), ["node"])
-    rows = components.join(equals.join(candidates), "left")
+def _classify(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The rows set aside, and the others with the identity of the ``first`` in their component."""
+    sets = _distinct_sets(docs, width, threshold)
+    components = Lookup(connected_components(_links(sets.nodes, sets.threshold)), ["node"])
+    rows = components.join(sets.rows, "left")
     rows = rows.select("identity", "size", F.coalesce("component", "node").alias("component"))
     order = F.struct(F.isnull(F.col("identity")[0]), "identity")
     firsts = rows.groupBy("component").agg(F.min(order)["identity"].alias("first"))
-    return sets.where(F.isnull("digest")), Lookup(firsts, ["component"]).join(rows)
+    return sets.alone, Lookup(firsts, ["component"]).join(rows)
+
+
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus, without expanding copies into pairs.
+
+    A class is the rows with the same shingles, named by their smallest id. ``members`` has every
+    row's ``doc_id``, ``class_id`` and ``n_links``, the number of other rows that it links with.
+    ``pairs`` has ``left_id``, ``right_id`` and ``similarity`` once for every two linked classes.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similarity_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarityJoin:
+    """Every link behind :func:`near_duplicate_components`, which treats odd rows alike.
+
+    ``left_id`` is the smaller id, and null counts as the largest. Near copies that all differ and
+    all link make quadratically many pairs; to find only the groups, ask for the components.
+    """
+    sets = _distinct_sets(docs, width, threshold)
+    doc_id = F.col("identity")[0].alias("doc_id")
+    totals = F.struct(F.min(doc_id).alias("id"), F.count("*").alias("rows"), "node").alias("class")
+    classes = Lookup(sets.rows.groupBy("node").agg(totals), ["node"])
+    links = _every_link(sets.nodes, sets.threshold)
+    for end in "ab":
+        links = classes.join(links.withColumnRenamed(end, "node"))
+        links = links.drop("node").withColumnRenamed("class", end)
+    ids = F.array_sort(F.array("a.id", "b.id"))
+    pairs = links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
+
+    ends = (F.struct(f"{end}.node", f"{other}.rows") for end, other in ("ab", "ba"))
+    beyond = links.select(F.inline(F.array(*ends))).groupBy("node")
+    beyond = Lookup(beyond.agg(F.sum("rows").alias("beyond")), ["node"])
+    n_links = (F.col("class.rows") - 1 + or_zero("beyond")).alias("n_links")
+    members = beyond.join(classes.join(sets.rows), "left")
+    members = members.select(doc_id, F.col("class.id").alias("class_id"), n_links)
+    return SimilarityJoin(members.union(sets.alone.select(doc_id, doc_id, F.lit(0))), pairs)
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -3,6 +3,7 @@
 The bitmap bound is that of Sandes, Teodoro and Melo (Information Systems, 2020).
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -37,22 +38,26 @@ class SetTile:
         a, b = (self._elements[self._offsets[i] : self._offsets[i + 1]] for i in (one, other))
         return np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b)
 
+    def candidates(self, one: int, others: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
+        """The others that sizes and bitmaps cannot rule out, each with the overlap it needs."""
+        part, whole = threshold.numerator, threshold.numerator + threshold.denominator
+        needed = -(-part * (self.sizes[one] + self.sizes[others]) // whole)
+        fits = needed <= np.minimum(self.sizes[one], self.sizes[others])
+        fits[fits] = self.overlap_bounds(one, others[fits]) >= needed[fits]
+        return zip(others[fits].tolist(), needed[fits].tolist())
+
     def connect(self, labels: np.ndarray, threshold: Fraction, split: int | None = None) -> None:
         """Give linked sets the smallest of their ``labels``, in place.
 
         With ``split``, only the sets before it are compared with those from it on. Sets that have
         the same label by then are skipped, so a tile of near copies takes linear time.
         """
-        part, whole = threshold.numerator, threshold.numerator + threshold.denominator
         for one in range(split or len(labels) - 1):
             first = split or one + 1
             others = first + np.flatnonzero(labels[first:] != labels[one])
             if not len(others):
                 continue
-            needed = -(-part * (self.sizes[one] + self.sizes[others]) // whole)
-            fits = needed <= np.minimum(self.sizes[one], self.sizes[others])
-            fits[fits] = self.overlap_bounds(one, others[fits]) >= needed[fits]
-            for other, least in zip(others[fits].tolist(), needed[fits].tolist()):
+            for other, least in self.candidates(one, others, threshold):
                 if labels[one] != labels[other] and self.overlap(one, other) >= least:
                     kept, merged = sorted((labels[one], labels[other]))
                     labels[labels == merged] = kept
@@ -78,3 +83,20 @@ def link_across(threshold: Fraction, left: pa.Table, right: pa.Table) -> pa.Tabl
     before = labels.copy()
     SetTile(tile["shingles"]).connect(labels, threshold, split=len(left))
     return pa.table({"node": roots[before], "root": roots[labels]}).filter(before != labels)
+
+
+def list_links(threshold: Fraction, left: pa.Table, right: pa.Table) -> pa.Table:
+    """Every link from a node on the left to a larger one on the right, with its similarity."""
+    both = pa.concat_tables(side.select(["node", "shingles"]) for side in (left, right))
+    nodes, tile = np.asarray(both["node"]), SetTile(both["shingles"])
+
+    def links() -> Iterator[tuple]:
+        for one in range(len(left)):
+            others = len(left) + np.flatnonzero(nodes[len(left) :] > nodes[one])
+            for other, least in tile.candidates(one, others, threshold):
+                if (overlap := tile.overlap(one, other)) >= least:
+                    yield one, other, overlap
+
+    a, b, common = np.fromiter(links(), np.dtype((np.int64, 3))).T
+    similarity = common / (tile.sizes[a] + tile.sizes[b] - common)
+    return pa.table({"a": nodes[a], "b": nodes[b], "similarity": similarity})

@@ -11,17 +11,25 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from exprlake.llm import jaccard_join, queries, queries_sql
-from exprlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
+from exprlake.llm.jaccard_join import (
+    drop_near_duplicates,
+    near_duplicate_components,
+    similarity_join,
+)
 from exprlake.llm.set_tiles import SetTile
 from tests.builders import rows_of
 from tests.llm.corpus import ascii_lower, documents, numbered, odd_texts, prose, words_of
 
 
-def brute_force(texts: list[str | None], width: int, threshold: str) -> list[tuple]:
-    sets = [
+def _shingles(texts: list[str | None], width: int) -> list[set]:
+    return [
         {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
         for words in (words_of(ascii_lower(text)) for text in texts)
     ]
+
+
+def brute_force(texts: list[str | None], width: int, threshold: str) -> list[tuple]:
+    sets = _shingles(texts, width)
     labels = np.arange(len(sets))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and labels[i] != labels[j] and len(a & b) >= Fraction(threshold) * len(a | b):
@@ -52,6 +60,32 @@ def test_components_equal_brute_force_in_tiny_tiles(spark, monkeypatch, width, t
     assert sorted(map(tuple, found.collect())) == brute_force(texts, width, threshold)
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (1, "0.5")])
+def test_the_join_lists_and_counts_every_link(spark, monkeypatch, width, threshold):
+    monkeypatch.setattr(jaccard_join, "SIDE_SETS", 16)
+    texts = [*_families(seed=width), None, "", ""]
+    sets = _shingles(texts, width)
+    class_ids = [sets.index(shingles) if shingles else n for n, shingles in enumerate(sets)]
+    n_links, pairs = np.zeros(len(sets), int), []
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        if a and len(a & b) >= Fraction(threshold) * len(a | b):
+            n_links[[i, j]] += 1
+            if (class_ids[i], class_ids[j]) == (i, j):
+                pairs.append((i, j, len(a & b) / len(a | b)))
+
+    found = similarity_join(numbered(spark, texts), width, float(threshold))
+    assert sorted(map(tuple, found.pairs.collect())) == pairs
+    members = list(zip(range(len(texts)), class_ids, n_links))
+    assert sorted(map(tuple, found.members.collect())) == members
+
+
+def test_the_join_counts_repeated_rows_and_puts_null_ids_last(spark, either_join):
+    rows = [(None, prose(1) + " x"), (7, prose(1)), (7, prose(1)), (3, None)]
+    found = similarity_join(documents(spark, rows))
+    assert rows_of(found.pairs) == [(7, None, 56 / 57)]
+    assert rows_of(found.members) == [(3, 3, 0), (7, 7, 2), (7, 7, 2), (None, None, 2)]
+
+
 def test_odd_texts_and_a_pair_exactly_at_the_threshold(spark, either_join):
     words = prose(5, 24).split()
     texts = [*odd_texts(), *odd_texts(), "ONE", odd_texts()[-1] + " more"]
@@ -74,6 +108,7 @@ def test_repeated_and_null_ids_leave_one_whole_row_per_group(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_components(numbered(spark, [])).count() == 0
+    assert [rows.count() for rows in similarity_join(numbered(spark, []))] == [0, 0]
 
 
 @given(st.lists(st.sets(st.integers(-60, 60), min_size=1), min_size=2, max_size=5))
