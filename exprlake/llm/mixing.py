@@ -87,27 +87,31 @@ def _water_fill(sources: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _top_up(candidates: Column, missing: Column) -> Column:
-    """The draws of the candidates that still fit, in turn, into the ``missing`` words.
+    """The candidates that still fit, in turn, into the ``missing`` words, with the rows ``taken``.
 
-    The smallest one that did not fit is added last, if that comes nearer than leaving it out.
+    The smallest row that did not fit is added last, if that comes nearer than leaving it out.
     """
 
-    def state(missing: Column, draws: Column, smallest: Column) -> Column:
-        return F.struct(missing.alias("missing"), draws.alias("draws"), smallest.alias("smallest"))
+    def state(missing: Column, taken: Column, smallest: Column) -> Column:
+        return F.struct(missing.alias("missing"), taken.alias("taken"), smallest.alias("smallest"))
 
     def step(now: Column, doc: Column) -> Column:
-        taken = state(now.missing - doc.size, F.array_append(now.draws, doc.draw), now.smallest)
-        smallest = F.least(now.smallest, F.struct(doc.size.alias("size"), doc.draw.alias("draw")))
-        return F.when(doc.size <= now.missing, taken).otherwise(
-            state(now.missing, now.draws, smallest)
-        )
+        size = doc.size / doc.rows
+        fitting = F.least(doc.rows, F.greatest(F.floor(now.missing / size), F.lit(0)))
+        spare = F.when(fitting < doc.rows, F.struct(size.alias("size"), doc.draw.alias("draw")))
+        taken = F.array_append(now.taken, fitting)
+        return state(now.missing - fitting * size, taken, F.least(now.smallest, spare))
 
     def finish(now: Column) -> Column:
-        is_nearer = now.smallest["size"] < 2 * now.missing
-        return F.when(is_nearer, F.array_append(now.draws, now.smallest.draw)).otherwise(now.draws)
+        nearer = F.when(now.smallest["size"] < 2 * now.missing, now.smallest.draw)
 
-    nothing = F.lit(None).cast("struct<size: long, draw: double>")
-    start = state(missing, F.array().cast("array<double>"), nothing)
+        def settle(doc: Column, taken: Column) -> Column:
+            return doc.withField("taken", taken + doc.draw.eqNullSafe(nearer).cast("long"))
+
+        return F.filter(F.zip_with(candidates, now.taken, settle), lambda doc: doc.taken > 0)
+
+    nothing = F.lit(None).cast("struct<size: double, draw: double>")
+    start = state(missing, F.array().cast("array<long>"), nothing)
     return F.aggregate(candidates, start, step, finish)
 
 
@@ -115,26 +119,31 @@ def _last_epoch(sized: DataFrame, sources: Lookup) -> DataFrame:
     """Per source, the ``cutoff`` below which draws fill its ``rest``, and the ``top_up`` beyond.
 
     A source's draws are cut into ranges, and only the range in which the rest runs out is sorted.
+    Equal rows share a draw; where only some of them fit, ``quotas`` says how many.
     """
     ranged = sources.join(sized.where("size > 0"), spread=["draw"]).where("rest > 0")
     ranged = ranged.withColumn("range", F.floor(F.col("draw") * F.col("ranges")))
 
     def with_missing(rows: DataFrame, order: str) -> DataFrame:
         """The words still ``missing`` before each value of ``order``."""
-        sums = rows.groupBy("key", "rest", order).agg(F.sum("size").alias("size"))
+        sums = rows.groupBy("key", "rest", order)
+        sums = sums.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         before = F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
         return sums.withColumn("missing", F.col("rest") - before).where("missing < size")
 
     last_ranges = with_missing(ranged, "range").where("missing >= 0")
     last_ranges = last_ranges.select("key", "range", F.col("missing").alias("rest"))
     inside = Lookup(last_ranges, ["key", "range"]).join(ranged.drop("rest"))
-    candidates = F.sort_array(F.collect_list(F.struct("draw", "size")))
+    candidates = F.sort_array(F.collect_list(F.struct("draw", "size", "rows")))
     beyond = with_missing(inside, "draw").groupBy("key")
     beyond = beyond.agg(candidates.alias("candidates"), F.max("missing").alias("missing"))
+    beyond = beyond.withColumn("chosen", _top_up(F.col("candidates"), F.col("missing")))
+    divided = F.filter("chosen", lambda doc: doc.taken < doc.rows)
     return beyond.select(
         "key",
         F.col("candidates")[0]["draw"].alias("cutoff"),
-        _top_up(F.col("candidates"), F.col("missing")).alias("top_up"),
+        F.filter("chosen", lambda doc: doc.taken == doc.rows)["draw"].alias("top_up"),
+        F.map_from_arrays(divided["draw"], divided["taken"]).alias("quotas"),
     )
 
 
@@ -154,13 +163,26 @@ def _plan(sized: DataFrame, mixture: Mixture) -> Lookup:
         ranges.alias("ranges"),
     )
     sources = Lookup(sources, ["key"])
-    return Lookup(sources.table.join(_last_epoch(sized, sources), "key", "left"), ["key"])
+    plan = sources.table.join(_last_epoch(sized, sources), "key", "left")
+    return Lookup(plan, ["key"], with_quotas=F.count_if(F.size("quotas") > 0))
 
 
 def _with_copies(sized: DataFrame, plan: Lookup) -> DataFrame:
-    once_more = (F.col("draw") < F.col("cutoff")) | F.array_contains("top_up", F.col("draw"))
-    copies = F.col("epochs") + or_zero(once_more.cast("long"))
-    return plan.join(sized, spread=["draw"]).withColumn("copies", copies.cast("int"))
+    """Add each row's ``copies``. Only rows under a quota are numbered, across tasks."""
+
+    def with_copies(rows: DataFrame, once_more: Column) -> DataFrame:
+        copies = (F.col("epochs") + or_zero(once_more.cast("long"))).cast("int")
+        return rows.select(*sized.columns, "source_size", "target", copies.alias("copies"))
+
+    rows, quota = plan.join(sized, spread=["draw"]), F.try_element_at("quotas", "draw")
+    is_drawn = (F.col("draw") < F.col("cutoff")) | F.array_contains("top_up", F.col("draw"))
+    if not plan.totals["with_quotas"]:
+        return with_copies(rows, is_drawn)
+    equals = rows.where(quota.isNotNull()).withColumn("arrival", F.monotonically_increasing_id())
+    order = [F.xxhash64(F.struct(*sized.columns).cast("string")), "arrival"]
+    numbered = with_position(write_through(equals), ["key", "draw"], order)
+    within_quota = with_copies(numbered, F.col("position") <= quota)
+    return with_copies(rows.where(quota.isNull()), is_drawn).union(within_quota)
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -172,7 +194,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     caps cannot hold the budget, all sources with a weight stop at their cap.
 
     A null text has size 0, and null is a source of its own. A source without words, or whose
-    weight is null or not positive, is left out. Rows equal in id and text are drawn as one. Other
+    weight is null or not positive, is left out. Repeated rows each count as a document. Other
     columns are ignored, no rows give no rows, and partitioning does not change the result.
     """
     sized = write_through(_sized(docs, mixture.seed, F.col("doc_id")))

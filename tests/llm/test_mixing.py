@@ -54,6 +54,21 @@ def test_caps_cascade_and_a_hot_source_is_cut_into_ranges(spark, monkeypatch, ei
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+def test_a_target_is_met_even_if_most_rows_are_one_repeated_row(spark, either_join):
+    rows = [(None, "the same again", lang, "a") for lang in ("de", "en") * 150]
+    rows += [(n, "some other words here", None, source) for n, source in enumerate("abc" * 40)]
+    docs = documents(spark, rows)
+    plan = plan_mixture(docs, queries.STANDARD_MIXTURE).collect()
+    _assert_standard_mixture(plan)
+    assert len(plan) == len(rows)
+    assert {row.copies for row in plan if row.doc_id is None} == {0, 1}
+
+    one, other = (
+        rows_of(mix_documents(docs.repartition(n), queries.STANDARD_MIXTURE)) for n in (1, 7)
+    )
+    assert one == other and len(one) == sum(row.copies for row in plan)
+
+
 def test_the_query_meets_its_targets(spark, tables):
     _assert_standard_mixture(queries.source_mixture(spark, tables).collect())
 
