@@ -46,6 +46,7 @@ SIDE_SETS = 1024
 # Documents are set aside if over two fifths of their shingles are their own.
 _OWN_SHARE = 0.4
 _GATHERING = ["leader", "band"]
+_LINKS = "a long, b long, similarity double"
 
 
 def _identity() -> Column:
@@ -212,8 +213,8 @@ def _every_link(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     gathering = F.array(*_GATHERING).alias("gathering")
     seats = members.select(gathering, F.explode(F.array("node", "leader")).alias("node"))
     seated = write_through(Lookup(seats.distinct(), ["node"]).join(nodes))
-    side, compare = Side(seated, ["node"], _share_of_tile(SIDE_SETS)), partial(list_links, threshold)
-    links = compare_in_tiles("gathering", side, side, compare, "a long, b long, similarity double")
+    side = Side(seated, ["node"], _share_of_tile(SIDE_SETS))
+    links = compare_in_tiles("gathering", side, side, partial(list_links, threshold), _LINKS)
     return write_through(links.distinct())
 
 
