@@ -105,9 +105,12 @@ def _inverse_frequencies(counted: DataFrame, n_docs: int, n_terms: int) -> np.nd
 
 
 def _sample_examples(counted: DataFrame, labels: Lookup, voting: Voting) -> pa.Table:
+    """Rows are thinned out where they lie, so only about ``max_postings`` reach the final cut."""
     labelled = labels.join(counted.where(F.size("terms") > 0))
+    rows, postings = labelled.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    affordable = 1 + rows * voting.max_postings // (postings or 1)
     identity = ["doc_id", "terms", "counts"]
-    sample = bounded_sample(labelled, labelled.count(), voting.max_examples, identity)
+    sample = bounded_sample(labelled, rows, min(voting.max_examples, affordable), identity)
     so_far = Window.orderBy(uniform(*identity)).rowsBetween(Window.unboundedPreceding, 0)
     sample = sample.withColumn("postings", F.sum(F.size("terms")).over(so_far))
     return sample.where(F.col("postings") <= voting.max_postings).toArrow()
