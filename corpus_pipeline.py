@@ -13,6 +13,7 @@ from exprlake.llm.pieces import PieceTokenizer
 from exprlake.llm.quality_rules import filter_documents
 from exprlake.llm.queries import STANDARD_MIXTURE
 from exprlake.llm.tables import read_table
+from exprlake.llm.words import WORD
 from exprlake.session import write_through
 
 
@@ -33,8 +34,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source has its weight. Copies keep their id."""
-    return mix_documents(docs, STANDARD_MIXTURE)
+    """Repeat or leave out documents so that every source has its weight. Copies keep their id.
+
+    Documents that have lost all their words add nothing to a source, and would only become empty
+    training examples, so the mixture holds none.
+    """
+    return mix_documents(docs, STANDARD_MIXTURE).where(F.col("text").rlike(WORD))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert decoded.count((10, flat)) == 2 and len(decoded) == 5
 
 
+def test_copies_that_lost_all_their_lines_are_not_mixed_in(spark):
+    docs = documents(spark, [(n, prose(1)) for n in range(4)]).selectExpr("*", "0L AS n_chars")
+    shortened = write_through(corpus_pipeline.line_dedup(spark, docs, ""))
+    assert shortened.where("text = ''").count() == 3
+    mixed = corpus_pipeline.mix_sources(spark, shortened, "")
+    assert rows_of(mixed, "doc_id", "text") == [(3, prose(1))]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 @pytest.mark.parametrize("texts", [[], odd_texts()[:-1] * 2], ids=["empty", "odd"])
 def test_stages_take_odd_input(spark, name, texts):
