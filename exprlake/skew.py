@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from exprlake.functions.numbers import or_zero
 from exprlake.session import checkpoint, measured
@@ -61,6 +61,9 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         items = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes_of(item, kind.elementType))
         return 24 + or_zero(items)
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
     return F.lit(8)
 
 

@@ -10,6 +10,7 @@ from exprlake import skew
 from exprlake.operators import vectors
 from exprlake.operators.components import connected_components
 from exprlake.queries import deliveries, raw, warehouse
+from exprlake.session import checkpoint
 from exprlake.sources.tsv import Matrices
 from tests.builders import facts, lines, rows_of, table
 
@@ -21,6 +22,11 @@ MANY_TASKS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SMALL_TASKS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def _plan(capsys, result) -> str:
@@ -50,12 +56,7 @@ def test_positions_and_medians_of_groups_that_span_tasks(spark, configure):
 
 
 def test_spark_splits_a_hot_key_even_between_two_aggregates(spark, configure, capsys):
-    small = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    configure(NO_BROADCAST | MANY_TASKS | small)
+    configure(NO_BROADCAST | MANY_TASKS | SMALL_TASKS)
     rows = spark.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, id % 500, 0) AS key", "id"
     )
@@ -70,6 +71,13 @@ def test_salt_spreads_a_hot_key_without_adaptive_help(spark, configure):
     assert joined.count() == 9000 and _largest_share(joined) < 0.4
 
 
+def test_a_key_too_large_for_its_salts_is_split_further(spark, configure):
+    configure(NO_BROADCAST | MANY_TASKS | SMALL_TASKS | {"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(200_000, numPartitions=8).selectExpr("'hot' AS key", "id")
+    joined = skew.salted_join(rows, table(spark, "key string", [("hot",)]), ["key"], ["id"])
+    assert _largest_share(checkpoint(joined)) < 0.5 / skew.SALTS
+
+
 def test_a_long_matrix_meets_its_header_in_many_tasks(spark, configure):
     configure(NO_BROADCAST | MANY_TASKS)
     assert _largest_share(Matrices.of(lines(spark, {"hot": "1\t2\t3\n" * 20_000})).rows()) < 0.2
@@ -84,6 +92,11 @@ def test_a_lookup_is_broadcast_only_if_measured_small(spark, monkeypatch, capsys
     assert join in _plan(capsys, picked) and picked.count() == 5
 
 
+def test_a_lookup_measures_what_its_maps_hold(spark):
+    wide = spark.range(1).selectExpr("id", "map('key', repeat('x', 5000)) AS settings")
+    assert skew.Lookup(wide, ["id"]).totals["size"] > 5000
+
+
 def test_repeats_of_a_crowded_sample_are_settled_before_it_is_gathered(spark, monkeypatch, capsys):
     monkeypatch.setattr(vectors, "FACTS_PER_BLOCK", 100)
     crowded = [("hot", n % 2, "a", n) for n in range(500)]
