@@ -9,6 +9,8 @@ from exprlake.analysis.batch_effects import remove_batch_effects
 from exprlake.analysis.clustering import cluster_profiles
 from exprlake.analysis.imputation import impute_counts
 from exprlake.analysis.neighbours import similar_samples
+from exprlake.queries import models
+from exprlake.queries.inputs import read_facts
 from exprlake.sources.tables import CELL, SAMPLE, Star
 from tests.builders import at, facts, rows_of, table
 
@@ -142,7 +144,8 @@ def test_a_rare_distant_population_among_many_profiles_gets_its_own_cluster(spar
 
 def _check_neighbours(found: pd.DataFrame, points: pd.DataFrame, recall: float = 0.93) -> None:
     x, runs = points.to_numpy(), points.index.get_level_values(0).to_numpy()
-    distances = np.where(runs[:, None] == runs, np.inf, np.linalg.norm(x[:, None] - x, axis=2))
+    distances = np.array([np.linalg.norm(x - point, axis=1) for point in x])
+    distances[runs[:, None] == runs] = np.inf
     own = points.index.get_indexer(list(zip(found.run_id, found.sample_id)))
     other = points.index.get_indexer(list(zip(found.other_run_id, found.other_sample_id)))
 
@@ -160,6 +163,14 @@ def test_similar_samples_against_all_distances(profiled, points):
     _check_neighbours(similar_samples(profiled, slack=1, leaf=16).toPandas(), points, recall=1)
 
 
+@pytest.mark.parametrize("size", ["tables", "large_tables"])
+def test_similar_samples_keep_their_recall_as_the_warehouse_grows(spark, request, size):
+    folder = request.getfixturevalue(size)
+    known = _by_sample(profiles.sample_profiles(read_facts(spark, folder)))
+    points = pd.DataFrame(known.profile.tolist(), known.index)
+    _check_neighbours(models.similar_samples(spark, folder).toPandas(), points, recall=0.99)
+
+
 def test_similar_samples_beside_a_dominant_run_and_many_copies(spark):
     draw = np.random.default_rng(7)
     rows = [("hot", f"s{n}", draw.normal(0, 1, 6).tolist()) for n in range(900)]
