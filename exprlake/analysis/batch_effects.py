@@ -3,24 +3,36 @@
 Each gene's log CPM is modelled as group + run + flowcell within the run. The three are fitted
 jointly by least squares, with a ridge penalty on the two batch terms only, so a difference that
 biology can explain is kept. For given group levels the batch terms are two grouped averages. The
-levels themselves are found by conjugate gradients, for all genes at once, from grouped sums alone.
+levels themselves are found by conjugate gradients, from grouped sums alone.
+
+Genes do not affect each other, so they are dealt to tasks once and no step of the fit is shuffled.
+A task holds about ``CELLS_PER_TASK`` cells, or four numbers per sample for a gene that has more.
 """
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exprlake.functions.arrays import owners
 from exprlake.functions.numbers import or_zero
 from exprlake.operators.sample_labels import is_known, sample_flowcells, sample_groups
 from exprlake.operators.summaries import latest_runs
-from exprlake.operators.vectors import cells, sequenced_vectors, with_gene_values
-from exprlake.session import checkpoint, measured, write_through
-from exprlake.skew import Lookup, stacked
-from exprlake.sources.tables import GENE, RUN, SAMPLE
+from exprlake.operators.vectors import cells, labelled_vectors, with_gene_entries
+from exprlake.packing import pack, pack_table, unpack_table
+from exprlake.session import measured, task_count, write_through
+from exprlake.skew import Lookup
+from exprlake.sources.tables import RUN, SAMPLE
+
+CELLS_PER_TASK = 500_000
 
-_BATCH = ("run_id", "gene_id", "flowcell_key")
-_LEVEL = ("gene_id", "group_key")
+_BATCH = ("run_key", "flowcell_key")
+_EFFECTS = ("gene_id", "run_effect", "flowcell_effect")
+_EFFECT_LISTS = "gene_id array<long>, run_effect array<double>, flowcell_effect array<double>"
 
 # Unlabelled samples form one mixed group, whose members say less about their batch.
 _UNLABELLED_WEIGHT = 0.1
@@ -31,65 +43,108 @@ class _Penalties(NamedTuple):
     flowcell: float
 
 
-def _with_batch_effects(sums: DataFrame, excess: Column, penalties: _Penalties) -> DataFrame:
-    """Add the effects that best explain the weighted values ``excess``, and what they leave."""
-    batch, run = Window.partitionBy(*_BATCH), Window.partitionBy(*GENE)
-    weight, effects = F.col("weight"), F.col("run_effect") + F.col("flowcell_effect")
-    share = penalties.flowcell / F.col("damped_weight")
-    in_batch = {
-        "damped_weight": F.sum(weight).over(batch) + penalties.flowcell,
-        "batch_excess": F.sum(excess).over(batch),
-    }
-    run_effect = F.sum(share * excess).over(run) / (F.sum(share * weight).over(run) + penalties.run)
-    flowcell_effect = F.expr("batch_excess / damped_weight") - (1 - share) * F.col("run_effect")
-    return (
-        sums.withColumns(in_batch)
-        .withColumn("run_effect", run_effect)
-        .withColumn("flowcell_effect", flowcell_effect)
-        .withColumn("unexplained", excess - weight * effects)
-    )
-
-
-def _per_gene(total: Column) -> Column:
-    return total.over(Window.partitionBy("gene_id"))
+def _nested(outer: np.ndarray, keys: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the keys within each outer number. Returns each row's number, and a row of each."""
+    inner = pc.dictionary_encode(keys.combine_chunks(), null_encoding="encode")
+    pairs = pc.dictionary_encode(outer * len(inner.dictionary) + np.asarray(inner.indices))
+    numbers, rows = np.asarray(pairs.indices).astype(int), np.empty(len(pairs.dictionary), int)
+    rows[numbers] = np.arange(len(numbers))
+    return numbers, rows
+
+
+class _Design:
+    """The ``weight`` of each group ``level`` in each ``batch``, and the ``run`` of each batch."""
+
+    def __init__(
+        self,
+        level: np.ndarray,
+        batch: np.ndarray,
+        weight: np.ndarray,
+        run: np.ndarray,
+        penalties: _Penalties,
+    ):
+        self.level, self.batch, self.weight, self.run = level, batch, weight, run
+        batch_weight = np.bincount(batch, weight)
+        self.damped_weight = batch_weight + penalties.flowcell
+        self.share = penalties.flowcell / self.damped_weight
+        self.run_weight = np.bincount(run, self.share * batch_weight) + penalties.run
+
+    def effects(self, excess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each batch's run and flowcell effect that best explain the weighted values ``excess``."""
+        in_batch = np.bincount(self.batch, excess)
+        of_run = (np.bincount(self.run, self.share * in_batch) / self.run_weight)[self.run]
+        return of_run, in_batch / self.damped_weight - (1 - self.share) * of_run
+
+    def unexplained(self, excess: np.ndarray) -> np.ndarray:
+        """What those effects leave of ``excess`` in each level."""
+        return np.bincount(self.level, excess - self.weight * sum(self.effects(excess))[self.batch])
+
+
+def _group_levels(
+    design: _Design, total: np.ndarray, gene: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """The value of each level. Its ``gene`` stops once no group's mean residual is larger."""
+    mass, residual = np.bincount(design.level, design.weight), design.unexplained(total)
+    levels, direction = np.zeros(len(mass)), residual / mass
+    misfit = np.bincount(gene, residual * direction)
+    while (is_open := np.bincount(gene, np.abs(residual) / mass > tolerance) > 0).any():
+        pushed = design.unexplained(design.weight * direction[design.level])
+        curvature = np.bincount(gene, direction * pushed)
+        stride = (misfit / np.where(is_open, curvature, np.inf))[gene]
+        levels, residual = levels + stride * direction, residual - stride * pushed
+        before, misfit = misfit, np.bincount(gene, residual * residual / mass)
+        direction = residual / mass + (misfit / np.where(is_open, before, np.inf))[gene] * direction
+    return levels
+
+
+def _fit_genes(packs: pa.Table, penalties: _Penalties, tolerance: float) -> pa.Table:
+    """The effects of every batch on some genes, from all cells of these."""
+    rows = unpack_table(packs, [*_BATCH, "group_key", "log_cpm"])
+    gene_ids, gene = np.unique(np.asarray(packs["gene_id"]), return_inverse=True)
+    gene = gene[owners(packs["log_cpm"])]
+    level, level_rows = _nested(gene, rows["group_key"])
+    run, _ = _nested(gene, rows["run_key"])
+    batch, batch_rows = _nested(run, rows["flowcell_key"])
+    stratum, strata = _nested(batch, rows["group_key"])
+
+    weight = np.where(np.asarray(rows["group_key"].is_valid()), 1.0, _UNLABELLED_WEIGHT)
+    total = np.bincount(stratum, weight * np.asarray(rows["log_cpm"]))
+    weight = np.bincount(stratum, weight)
+    design = _Design(level[strata], batch[strata], weight, run[batch_rows], penalties)
+    levels = _group_levels(design, total, gene[level_rows], tolerance)
+    effects = design.effects(total - weight * levels[design.level])
+    names = rows.select(_BATCH).take(batch_rows).columns
+    return pa.table([*names, gene_ids[gene[batch_rows]], *effects], names=[*_BATCH, *_EFFECTS])
+
+
+def _batch_effects(
+    vectors: DataFrame, parts: int, penalties: _Penalties, tolerance: float
+) -> DataFrame:
+    """Each batch's effects as ``entries``. Genes, then batches, are dealt into ``parts``."""
 
+    def fit(packs: pa.Table) -> pa.Table:
+        effects = _fit_genes(packs, penalties, tolerance)
+        part = (np.asarray(effects["run_key"]) ^ np.asarray(effects["flowcell_key"])) % parts
+        return pack_table(effects.append_column("part", pa.array(part)), ["part"])
 
-def _conjugate_step(state: DataFrame, sums: DataFrame, penalties: _Penalties) -> DataFrame:
-    """Move each gene's levels along their ``direction`` as far as helps, then turn it."""
-    directions = Lookup(state.select(*_LEVEL, "direction"), _LEVEL)
-    pushed = _with_batch_effects(directions.join(sums), F.expr("weight * direction"), penalties)
-    both = stacked(state.drop("is_open"), pushed.select(*_LEVEL, "unexplained"))
-    state = both.groupBy(*_LEVEL).agg(*(F.sum(name).alias(name) for name in both.columns[2:]))
+    def by_batch(packs: pa.Table) -> pa.Table:
+        return pack_table(unpack_table(packs, [*_BATCH, *_EFFECTS]).sort_by("gene_id"), _BATCH)
 
-    misfit = _per_gene(F.expr("sum(residual * residual / mass)"))
-    curvature = _per_gene(F.expr("sum(direction * unexplained)"))
-    moved = {
-        "level": F.expr("level + stride * direction"),
-        "residual": F.expr("residual - stride * unexplained"),
-    }
-    turned = F.expr("residual / mass") + misfit / F.col("before") * F.col("direction")
+    tasks = max(parts // 4, min(parts, task_count(vectors.sparkSession)))
+    values = cells(vectors).select("gene_id", *_BATCH, "group_key", "log_cpm")
+    batch_lists = "run_key array<long>, flowcell_key array<long>"
     return (
-        state.withColumns({"before": misfit, "stride": misfit / curvature})
-        .withColumns(moved)
-        .select(*_LEVEL, "mass", *moved, turned.alias("direction"))
+        pack(values, ["gene_id"])
+        .withColumn("part", F.pmod(F.xxhash64("gene_id"), parts))
+        .repartition(tasks, "part")
+        .groupBy("part")
+        .applyInArrow(fit, f"part long, {batch_lists}, {_EFFECT_LISTS}")
+        .groupBy("part")
+        .applyInArrow(by_batch, f"run_key long, flowcell_key long, {_EFFECT_LISTS}")
+        .select(*_BATCH, F.arrays_zip(*_EFFECTS).alias("entries"))
     )
 
 
-def _group_levels(sums: DataFrame, penalties: _Penalties, tolerance: float) -> Lookup:
-    """Each gene's ``level`` in each group. A gene stops once no group's mean residual is larger."""
-    state = _with_batch_effects(sums, F.col("total"), penalties).groupBy(*_LEVEL)
-    state = state.agg(F.sum("weight").alias("mass"), F.sum("unexplained").alias("residual"))
-    state = state.withColumns({"level": F.lit(0.0), "direction": F.expr("residual / mass")})
-    settled, is_open = [], _per_gene(F.expr("max(abs(residual) / mass)")) > tolerance
-    while True:
-        state = state.withColumn("is_open", is_open)
-        state, totals = measured(write_through, state, open=F.count_if("is_open"))
-        settled.append(state.where("NOT is_open").select(*_LEVEL, "level"))
-        if not totals["open"]:
-            return Lookup(stacked(*settled), _LEVEL)
-        state = _conjugate_step(state.where("is_open"), sums, penalties)
-
-
 def remove_batch_effects(
     runs: DataFrame,
     samples: DataFrame,
@@ -113,19 +168,18 @@ def remove_batch_effects(
     groups = sample_groups(samples.where(is_known("cell_type") & is_known("status")))
     labels = listed.join(sample_flowcells(facts), spread=["sample_id"])
     labels = labels.join(groups, list(SAMPLE), "left").withColumns(
-        {"group_key": F.xxhash64("group_name"), "flowcell_key": F.xxhash64("flowcell")}
+        {
+            "run_key": F.xxhash64("run_id"),
+            "flowcell_key": F.xxhash64("flowcell"),
+            "group_key": F.when(F.isnotnull("group_name"), F.xxhash64("group_name")),
+        }
     )
-    vectors = checkpoint(sequenced_vectors(facts, labels))
+    size = F.sum(F.size("genes"))
+    vectors, totals = measured(write_through, labelled_vectors(facts, labels), size=size)
 
-    weight = F.when(F.isnull("group_name"), _UNLABELLED_WEIGHT).otherwise(1.0)
-    sums = cells(vectors).groupBy(*_BATCH, "group_key").agg(
-        F.sum(weight).alias("weight"), F.sum(weight * F.col("log_cpm")).alias("total")
-    )
-    sums = checkpoint(sums.repartition(*GENE).sortWithinPartitions(*_BATCH))
-    levelled = _group_levels(sums, penalties, tolerance).join(sums)
-    effects = _with_batch_effects(levelled, F.expr("total - weight * level"), penalties)
-    effects = effects.select(*_BATCH, "run_effect", "flowcell_effect").distinct()
-    adjusted = with_gene_values(vectors, effects, ["run_id", "flowcell_key"])
+    parts = math.ceil((totals["size"] or 1) / CELLS_PER_TASK)
+    effects = _batch_effects(vectors, parts, penalties, tolerance)
+    adjusted = with_gene_entries(vectors, effects, _BATCH)
     return cells(adjusted, "run_effect", "flowcell_effect").selectExpr(
         "dataset",
         *SAMPLE,
