@@ -76,3 +76,12 @@ def traffic(spark, tmp_path, monkeypatch, configure):
 def test_batch_effects_are_fitted_without_a_shuffle_per_step(spark, folder, traffic):
     result, used = traffic(models.remove_batch_effects, spark, folder)
     assert result.corrected_log_cpm.count() == FACTS and used["rows"] < FACTS / 4
+
+
+def test_profiles_are_not_shuffled_once_per_split(spark, traffic):
+    draw = np.random.default_rng(0)
+    points = np.repeat(10 * draw.normal(size=(20, 8)), 50, axis=0) + draw.normal(size=(1000, 8))
+    rows = [(f"run{n % 7}", f"S{n}", point) for n, point in enumerate(points.tolist())]
+    profiles = table(spark, "run_id string, sample_id string, profile array<double>", rows)
+    result, used = traffic(lambda: neighbours.similar_samples(profiles, leaf=64, branches=4))
+    assert len(result) == 5 * len(rows) and used["rows"] < 50 * len(rows)
