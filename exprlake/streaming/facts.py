@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from exprlake.functions.labels import any_null, pass_if
 from exprlake.functions.numbers import or_zero
 from exprlake.functions.times import utc_hour_start
+from exprlake.packing import merge_packs, pack
 from exprlake.sinks.table_set import Batch, Table, TableSet
 from exprlake.skew import Lookup, add_up, first_row, splittable_join, stacked
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, SCHEMAS
@@ -36,7 +37,7 @@ COMPLETION = {
         "run_id string, sample_id string, cells long, filled_at timestamp", SAMPLE, bucketed=True
     ),
     "cells": Table(
-        "run_id string, gene_id long, sample_id string, written_at timestamp",
+        "run_id string, sample_id string, gene_id array<long>, written_at array<timestamp>",
         SAMPLE,
         "samples",
         bucketed=True,
@@ -137,6 +138,20 @@ def _run_progress(filled: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def _of_known_genes(packs: DataFrame, genes: DataFrame) -> DataFrame:
+    """Each sample's arrays without the genes that its run does not list, if any are left."""
+    known = merge_packs(pack(genes.select(*GENE).dropna(), RUN), RUN, "gene_id")
+    listed = "filter(arrays_zip(gene_id, written_at), c -> NOT array_contains(strays, c.gene_id))"
+    return (
+        splittable_join(packs, known.withColumnRenamed("gene_id", "known"), RUN)
+        # As a generated column this is computed once per sample, not once per gene.
+        .withColumn("strays", F.explode(F.array(F.array_except("gene_id", "known"))))
+        .where(F.size("strays") < F.size("gene_id"))
+        .withColumn("cells", F.expr(listed))
+        .select(*SAMPLE, "cells.gene_id", "cells.written_at")
+    )
+
+
 def track_completion(
     facts: DataFrame, genes: DataFrame, samples: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
@@ -149,13 +164,13 @@ def track_completion(
         named = rows.select(*SAMPLE).distinct()
         touched = Lookup(named.join(_known(run_samples, SAMPLE), list(SAMPLE)), SAMPLE)
 
-        arrivals = touched.pick(rows.select(*CELL, "written_at"))
-        arrivals = splittable_join(arrivals, _known(run_genes, GENE), GENE, "left_semi")
+        arrivals = touched.pick(pack(rows.select(*CELL, "written_at").dropna(subset=CELL), SAMPLE))
         arrivals = arrivals.unionByName(tables.read("cells", among=touched))
-        batch.write(cells=arrivals.groupBy(*CELL).agg(F.min("written_at").alias("written_at")))
+        earliest = merge_packs(arrivals, SAMPLE, "gene_id", written_at="ascending")
+        batch.write(cells=_of_known_genes(earliest, run_genes))
 
-        filled = F.count("*").alias("cells"), F.max("written_at").alias("filled_at")
-        batch.write(samples=batch.read("cells").groupBy(*SAMPLE).agg(*filled))
+        filled = "bigint(size(gene_id)) AS cells", "array_max(written_at) AS filled_at"
+        batch.write(samples=batch.read("cells").selectExpr(*SAMPLE, *filled))
 
         untouched = touched.join(tables.read("samples", among=runs), "left_anti")
         all_samples = stacked(batch.read("samples"), untouched)

@@ -85,3 +85,8 @@ def test_profiles_are_not_shuffled_once_per_split(spark, traffic):
     profiles = table(spark, "run_id string, sample_id string, profile array<double>", rows)
     result, used = traffic(lambda: neighbours.similar_samples(profiles, leaf=64, branches=4))
     assert len(result) == 5 * len(rows) and used["rows"] < 50 * len(rows)
+
+
+def test_completion_shuffles_samples_instead_of_facts(spark, folder, traffic):
+    result, used = traffic(streams.stream_run_completion, spark, folder)
+    assert result.received_cells.sum() == FACTS and used["rows"] < FACTS / 4
