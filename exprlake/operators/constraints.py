@@ -49,17 +49,27 @@ def _orphans(facts: DataFrame, parent: DataFrame, key: tuple[str, ...]) -> DataF
 
 
 def foreign_key_violations(star: Star) -> DataFrame:
-    """One row per fact and ``parent_table`` that lacks the run, gene or sample it names."""
+    """One row per fact and ``parent_table`` that lacks the run, gene or sample it names.
 
-    def known_keys(name: str) -> Lookup:
-        keys = star.by_name()[name].select(*PRIMARY_KEYS[name]).distinct()
-        return Lookup(keys.withColumn(name, F.lit(True)), PRIMARY_KEYS[name])
+    The distinct keys are checked, not the facts. Only facts of runs with a broken key are joined.
+    """
 
-    facts = star.facts
-    for parent in concurrently(facts.sparkSession, known_keys, PARENT_TABLES):
-        facts = parent.join(facts, "left", CELL if parent.keys == list(RUN) else ())
-    lacking = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in PARENT_TABLES)))
-    return facts.where(any_null(PARENT_TABLES)).select(
+    def broken_keys(name: str) -> Lookup:
+        key = PRIMARY_KEYS[name]
+        named = star.facts.select(*key, F.lit(True).alias(name))
+        known = star.by_name()[name].select(*key, F.lit(False).alias(name)).dropna()
+        keys = named.union(known).groupBy(*key).agg(F.min(name).alias(name))
+        return Lookup(keys.where(F.col(name)), key)
+
+    broken = concurrently(star.facts.sparkSession, broken_keys, PARENT_TABLES)
+    runs = stacked(*(keys.table for keys in broken)).selectExpr("run_id", "true AS is_suspect")
+    facts = Lookup(runs.distinct(), RUN).join(star.facts, "left", CELL)
+    facts = facts.where("is_suspect OR run_id IS NULL")
+    for keys in broken:
+        facts = keys.join(facts, "left", CELL if keys.keys == list(RUN) else ())
+    faults = (F.when(F.col(name) | any_null(PRIMARY_KEYS[name]), name) for name in PARENT_TABLES)
+    lacking = F.array_compact(F.array(*faults))
+    return facts.select(
         F.explode(lacking).alias("parent_table"), *CELL, "library_name", "expression_value"
     )
 

@@ -90,3 +90,8 @@ def test_profiles_are_not_shuffled_once_per_split(spark, traffic):
 def test_completion_shuffles_samples_instead_of_facts(spark, folder, traffic):
     result, used = traffic(streams.stream_run_completion, spark, folder)
     assert result.received_cells.sum() == FACTS and used["rows"] < FACTS / 4
+
+
+def test_facts_of_sound_runs_are_not_joined_to_their_parents(spark, folder, traffic):
+    result, used = traffic(warehouse.foreign_key_violations, spark, folder)
+    assert result.empty and used["rows"] < FACTS / 4
