@@ -12,6 +12,7 @@ from exprlake.sources.tables import Star, read_table
 GATE_SCRIPTS = ["library_depth.sql", "plausible_sizes.sql", "replicates.sql", "runs_have_facts.sql"]
 
 # Repeated dimension rows multiply a fact. They are counted first, so the join itself does not.
+# Genes come last, so that a gene's facts add up in one task.
 EXPRESSION_BY_DATASET_AND_GROUP = """
 WITH long_genes AS (
     SELECT run_id, gene_id, gene_length, count(*) AS copies
@@ -22,8 +23,8 @@ WITH long_genes AS (
 ), matches AS (
     SELECT dataset, group_name, gene_id, expression_value, g.copies * s.copies AS copies
     FROM fact_expression
-    JOIN long_genes g USING (run_id, gene_id)
     JOIN samples s USING (run_id, sample_id)
+    JOIN long_genes g USING (run_id, gene_id)
 )
 SELECT dataset, group_name, sum(copies) AS fact_rows, count(DISTINCT gene_id) AS genes,
        sum(copies * expression_value) AS total_count,

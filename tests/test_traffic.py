@@ -95,3 +95,9 @@ def test_completion_shuffles_samples_instead_of_facts(spark, folder, traffic):
 def test_facts_of_sound_runs_are_not_joined_to_their_parents(spark, folder, traffic):
     result, used = traffic(warehouse.foreign_key_violations, spark, folder)
     assert result.empty and used["rows"] < FACTS / 4
+
+
+def test_the_star_join_adds_up_each_gene_before_its_last_shuffle(spark, folder, traffic, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    result, used = traffic(warehouse.warehouse_sql, spark, folder)
+    assert result.fact_rows.sum() == FACTS and used["rows"] < 2.6 * FACTS
