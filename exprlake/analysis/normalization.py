@@ -1,10 +1,10 @@
 """Making counts comparable between samples."""
 
-from collections.abc import Callable
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import flat, owners
@@ -18,7 +18,7 @@ from exprlake.operators.vectors import (
     with_gene_values,
     with_run_values,
 )
-from exprlake.session import checkpoint
+from exprlake.session import checkpoint, write_through
 from exprlake.skew import first_row, salted_join
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE
 
@@ -73,51 +73,46 @@ def median_ratio_size_factors(facts: DataFrame) -> DataFrame:
     return sized.select(*SAMPLE, "genes_used", "size_factor")
 
 
-def _exact_ratio(y: Column, r: Column) -> list[Column]:
-    """The first three digits of y / r in base 2^63, which order all ratios of 63-bit counts."""
-    base, digits = F.lit(str(2**63)).cast("decimal(19,0)"), []
-    for _ in range(3):
-        digits.append(F.call_function("div", y, r))
-        y = (y % r).cast("decimal(19,0)") * base
-    return digits
+def _inside(keys: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each key is outside the lowest and the highest ``percent``; ties keep order."""
+    cut, kept = len(keys) * percent // 100, np.zeros(len(keys), bool)
+    kept[keys.argsort(kind="stable")[cut : len(keys) - cut]] = True
+    return kept
 
 
-def _trimmed(places: Column, keys: Callable[[Column], list[Column]], percent: int) -> Column:
-    """The places outside the lowest and the highest ``percent`` by ``keys``; ties keep order."""
-    ordered = F.sort_array(F.transform(places, lambda n: F.struct(*keys(n), n.alias("place"))))
-    cut = F.floor(F.size(places) * percent / 100).cast("int")
-    return F.slice(ordered["place"], cut + 1, F.size(places) - 2 * cut)
-
-
-def _with_log_factor(vectors: DataFrame, ratio_trim: int, level_trim: int) -> DataFrame:
-    """Add the trimmed, precision-weighted mean log ratio of ``reads`` to ``base``."""
-    reads, base, total, base_total = map(F.col, ("reads", "base", "total", "base_total"))
-
-    def inside(ratio: Callable, kind: str) -> Column:
-        shared = F.col("shared")
-        by_ratio = _trimmed(shared, lambda n: ratio(reads[n], base[n]), ratio_trim)
-        by_level = _trimmed(shared, lambda n: [reads[n].cast(kind) * base[n]], level_trim)
-        return F.array_intersect(by_ratio, by_level)
-
-    def precision(place: Column) -> Column:
-        y, r = reads[place], base[place]
-        own = F.greatest(total - y, F.lit(1)) / (total * y)
-        return 1 / (own + (base_total - r) / (base_total * r))
-
-    def weighted(place: Column) -> Column:
-        return precision(place) * F.log2((reads[place] / total) / (base[place] / base_total))
-
-    places = F.sequence(F.lit(0), F.size(reads) - 1)
+def _log_factor(
+    y: np.ndarray, r: np.ndarray, total: float, base_total: float, ratio_trim: int, level_trim: int
+) -> float:
+    """The trimmed, precision-weighted mean log ratio of the positive counts ``y`` to ``r``."""
+    if len(y) < 2:
+        return 0.0
     # Beyond this, doubles could no longer tell all ratios and products apart.
-    fits_doubles = F.array_max(reads).cast("double") * F.array_max(base) < 2**52
-    kept = F.when(fits_doubles, inside(lambda y, r: [y / r], "double"))
-    kept = kept.otherwise(inside(_exact_ratio, "decimal(19,0)"))
-    mean = array_sum(F.transform("kept", weighted)) / array_sum(F.transform("kept", precision))
-    return (
-        vectors.withColumn("shared", F.filter(places, lambda n: (reads[n] > 0) & (base[n] > 0)))
-        .withColumn("kept", kept)
-        .withColumn("log_factor", F.when(F.size("shared") >= 2, mean).otherwise(0.0))
-    )
+    if int(y.max()) * int(r.max()) < 2**52:
+        ratios, levels = y / r, y * r
+    else:
+        ratios = np.array(list(map(Fraction, y.tolist(), r.tolist())))
+        levels = y.astype(object) * r.astype(object)
+    kept = _inside(ratios, ratio_trim) & _inside(levels, level_trim)
+    y, r = y[kept], r[kept]
+    precision = 1 / (np.maximum(total - y, 1) / (total * y) + (base_total - r) / (base_total * r))
+    return float(precision @ np.log2((y / total) / (r / base_total))) / float(precision.sum())
+
+
+def _with_log_factor(paired: DataFrame, ratio_trim: int, level_trim: int) -> DataFrame:
+    """Add the :func:`_log_factor` of each vector against the base vector beside it."""
+
+    def factors(*columns: pa.Array) -> pa.Array:
+        found = []
+        for total, base_total, *lists in zip(*columns):
+            genes, reads, base_genes, base = (values.values.to_numpy() for values in lists)
+            places = np.searchsorted(base_genes[:-1], genes)
+            shared = (base_genes[places] == genes) & (reads > 0) & (base[places] > 0)
+            counts = reads[shared], base[places[shared]], total.as_py(), base_total.as_py()
+            found.append(_log_factor(*counts, ratio_trim, level_trim))
+        return pa.array(found, pa.float64())
+
+    columns = "total", "base_total", "genes", "reads", "base_genes", "base"
+    return paired.withColumn("log_factor", F.arrow_udf(factors, "double")(*columns))
 
 
 def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int = 5) -> DataFrame:
@@ -126,11 +121,10 @@ def trimmed_mean_factors(facts: DataFrame, ratio_trim: int = 30, level_trim: int
     The trims are the percentages of genes dropped at each end, by ratio and by expression level.
     """
     vectors = sample_vectors(facts).where("has_reads")
-    vectors = checkpoint(vectors.withColumn("library_size", library_size()))
+    vectors = write_through(vectors.withColumn("library_size", library_size()))
     deepest = first_row(vectors, RUN, [F.desc("total"), F.desc("library_size"), "sample_id"])
-    baseline = cells(deepest).selectExpr(*GENE, "reads AS base", "total AS base_total")
-    paired = with_gene_values(vectors, baseline).withColumn("base_total", F.array_max("base_total"))
-    factors = _with_log_factor(paired, ratio_trim, level_trim)
+    base = deepest.selectExpr(*RUN, "genes AS base_genes", "reads AS base", "total AS base_total")
+    factors = _with_log_factor(with_run_values(vectors, base), ratio_trim, level_trim)
     factors = checkpoint(factors.select(*SAMPLE, "library_size", "log_factor"))
     centres = factors.groupBy("run_id").agg(F.avg("log_factor").alias("centre"))
     return salted_join(factors, centres, RUN, ["sample_id"]).selectExpr(

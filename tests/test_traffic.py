@@ -101,3 +101,15 @@ def test_the_star_join_adds_up_each_gene_before_its_last_shuffle(spark, folder,
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result, used = traffic(warehouse.warehouse_sql, spark, folder)
     assert result.fact_rows.sum() == FACTS and used["rows"] < 2.6 * FACTS
+
+
+def test_trimmed_means_of_long_genomes_take_little_time(spark, traffic):
+    sample, gene = F.col("id") % 2, F.floor(F.col("id") / 2)
+    facts = spark.range(60_000).select(
+        F.lit("run").alias("run_id"),
+        gene.alias("gene_id"),
+        sample.cast("string").alias("sample_id"),
+        ((1 + sample) * (1 + gene % 97)).alias("expression_value"),
+    )
+    result, used = traffic(normalization.trimmed_mean_factors, facts)
+    assert list(result.norm_factor) == pytest.approx([1, 1]) and used["seconds"] < 5
