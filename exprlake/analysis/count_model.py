@@ -22,8 +22,8 @@ from exprlake.analysis.normalization import with_size_factors
 from exprlake.functions.arrays import dense
 from exprlake.functions.significance import two_sided_p, with_q_value
 from exprlake.operators.sample_labels import is_known, sample_conditions
-from exprlake.operators.vectors import by_block, cells, sequenced_vectors, usable_facts
-from exprlake.session import checkpoint
+from exprlake.operators.vectors import cells, sequenced_vectors, usable_facts, within_runs
+from exprlake.session import write_through
 from exprlake.skew import Lookup, cogroup, salted_join, stacked
 from exprlake.sources.tables import GENE, RUN
 
@@ -57,14 +57,14 @@ _FITS = (
 def _sized_vectors(facts: DataFrame, samples: DataFrame) -> DataFrame:
     """Labelled samples with their ``size``: the median ratio, or else the relative depth."""
     labels = sample_conditions(samples.where(is_known("cell_type") & is_known("status")))
-    vectors = checkpoint(sequenced_vectors(facts, labels))
+    vectors = write_through(sequenced_vectors(facts, labels))
     typical = vectors.groupBy("run_id").agg(F.exp(F.avg(F.log("total"))).alias("typical_total"))
     sized = (
         salted_join(with_size_factors(vectors), typical, RUN, ["sample_id"])
         .withColumn("size", F.coalesce("size_factor", F.col("total") / F.col("typical_total")))
         .withColumn("depth", F.floor(F.log2("size") * _DEPTH_STEPS_PER_DOUBLING))
     )
-    return checkpoint(by_block(sized.select(*vectors.columns, "size", "depth")))
+    return write_through(sized.select(*vectors.columns, "size", "depth"))
 
 
 def _gene_moments(vectors: DataFrame) -> DataFrame:
@@ -187,6 +187,20 @@ def _fit_block(strata: pa.Table, genes: pa.Table) -> pa.Table:
     )
 
 
+def _stratum_sums(vectors: DataFrame) -> DataFrame:
+    """Per stratum and ``block`` of genes, arrays of each gene's sums."""
+    stratum = ["run_id", "block", *FACTORS, "depth", *(f"base_{factor}" for factor in FACTORS)]
+    return (
+        cells(vectors)
+        .withColumn("block", F.pmod(F.xxhash64("gene_id"), "blocks"))
+        .groupBy(*stratum, "gene_id")
+        .agg(*(F.expr(_SUMS[name]).alias(name) for name in ("n", "reads", "size")))
+        .groupBy(*stratum)
+        .agg(F.collect_list(F.struct("gene_id", "n", "reads", "size")).alias("sums"))
+        .selectExpr(*stratum, "sums.gene_id AS genes", "sums.n", "sums.reads", "sums.size")
+    )
+
+
 def _fit_blocks(vectors: DataFrame, genes: DataFrame, control: str) -> DataFrame:
     """Sum each gene's cells by stratum, and fit the genes of a run in blocks of bounded size."""
     designs = vectors.groupBy("run_id").agg(
@@ -199,20 +213,10 @@ def _fit_blocks(vectors: DataFrame, genes: DataFrame, control: str) -> DataFrame
     blocks = F.ceil(F.expr("strata * levels * count") / SUMS_PER_TASK)
     designs = Lookup(designs.withColumn("blocks", blocks).drop("strata", "levels", "count"), RUN)
 
-    stratum = ["run_id", "block", *FACTORS, "depth"]
-    sums = (
-        cells(designs.join(vectors, spread=["block"]))
-        .withColumn("block", F.pmod(F.xxhash64("gene_id"), "blocks"))
-        .groupBy(*stratum, "gene_id")
-        .agg(*(F.expr(_SUMS[name]).alias(name) for name in ("n", "reads", "size")))
-        .groupBy(*stratum)
-        .agg(F.collect_list(F.struct("gene_id", "n", "reads", "size")).alias("sums"))
-        .selectExpr(*stratum, "sums.gene_id AS genes", "sums.n", "sums.reads", "sums.size")
-    )
     placed = designs.join(genes, spread=["gene_id"]).select(
         *genes.columns, F.pmod(F.xxhash64("gene_id"), "blocks").alias("block")
     )
-    strata = designs.join(sums, spread=["block"])
+    strata = within_runs(designs.join(vectors, spread=["block"]), _stratum_sums)
     return cogroup(strata, placed, ["run_id", "block"]).applyInArrow(_fit_block, _FITS)
 
 
@@ -229,7 +233,8 @@ def fit_count_models(
     ``converged`` tells whether the gene's fit came to rest.
     """
     vectors = _sized_vectors(facts, samples)
-    genes = checkpoint(_shared_dispersions(checkpoint(_gene_moments(vectors)), prior_freedom))
+    moments = write_through(within_runs(vectors, _gene_moments))
+    genes = write_through(_shared_dispersions(moments, prior_freedom))
     fits = _fit_blocks(vectors, genes, control)
 
     comparison = ["run_id", "factor", "level"]

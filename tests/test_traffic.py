@@ -113,3 +113,8 @@ def test_trimmed_means_of_long_genomes_take_little_time(spark, traffic):
     )
     result, used = traffic(normalization.trimmed_mean_factors, facts)
     assert list(result.norm_factor) == pytest.approx([1, 1]) and used["seconds"] < 5
+
+
+def test_count_models_shuffle_their_fits_but_no_cells(spark, folder, traffic):
+    result, used = traffic(models.count_model_differential, spark, folder)
+    assert result.p_value.count() == RUNS * GENES * 10 and used["rows"] < 0.75 * FACTS
