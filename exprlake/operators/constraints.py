@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.labels import any_null, names_where, pass_if
 from exprlake.functions.numbers import or_zero
+from exprlake.packing import count_items
 from exprlake.session import concurrently
 from exprlake.skew import Lookup, splittable_join, stacked
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, STAR_TABLES, Star
@@ -29,14 +30,24 @@ def not_null_violations(star: Star) -> DataFrame:
     return found.select("table_name", *CELL, "null_columns")
 
 
+def _repeated_keys(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    if key != CELL:
+        counts = table.where(~any_null(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+        return counts.where("row_count > 1")
+    samples = count_items(table, SAMPLE, "gene_id").where(F.array_max("copies") > 1)
+    counts = F.inline(F.arrays_zip("gene_id", F.col("copies").alias("row_count")))
+    return samples.select(*SAMPLE, counts).where("row_count > 1")
+
+
 def primary_key_violations(star: Star) -> DataFrame:
     """Every key that repeats, and whether its rows are ``conflicting`` beyond their write time."""
 
     def violations(name: str) -> DataFrame:
         # Only keys are shuffled to find the repeats; values are compared for those few alone.
         table, key = star.by_name()[name].drop("written_at"), PRIMARY_KEYS[name]
-        counts = table.where(~any_null(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
-        versions = Lookup(counts.where("row_count > 1"), key).join(table).distinct()
+        repeated = Lookup(_repeated_keys(table, key), key)
+        suspects = Lookup.of_keys(repeated.table).pick(table, *key)
+        versions = repeated.join(suspects).distinct()
         keys = versions.groupBy(*key, "row_count").agg((F.count("*") > 1).alias("conflicting"))
         return keys.withColumn("table_name", F.lit(name))
 

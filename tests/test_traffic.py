@@ -118,3 +118,8 @@ def test_trimmed_means_of_long_genomes_take_little_time(spark, traffic):
 def test_count_models_shuffle_their_fits_but_no_cells(spark, folder, traffic):
     result, used = traffic(models.count_model_differential, spark, folder)
     assert result.p_value.count() == RUNS * GENES * 10 and used["rows"] < 0.75 * FACTS
+
+
+def test_repeated_keys_are_found_without_shuffling_each_key(spark, folder, traffic):
+    result, used = traffic(warehouse.primary_key_violations, spark, folder)
+    assert result.empty and used["rows"] < FACTS / 4
