@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from exprlake.operators.constraints import meets_constraints
 from exprlake.operators.quality import passes_all_checks, run_tallies
 from exprlake.operators.sample_labels import sample_libraries
+from exprlake.packing import collect_arrays
+from exprlake.session import checkpoint
 from exprlake.skew import stacked, with_position
-from exprlake.sources.tables import GENE, RUN, SAMPLE, Star
+from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, Star
 from exprlake.sources.tsv import Dialect
 
 
-def exportable_runs(star: Star) -> DataFrame:
+def exportable_runs(star: Star) -> Star:
     """The runs with facts that pass all constraints and checks, and so fill a whole matrix."""
     sound = meets_constraints() & passes_all_checks() & (F.col("fact_rows") > 0)
-    return run_tallies(star).where(sound).select("run_id")
+    return star.passing(checkpoint(run_tallies(star)), sound)
 
 
 def _in_sample_order(field: Column) -> Column:
@@ -32,7 +34,8 @@ def matrix_lines(star: Star, dialect: Dialect = Dialect()) -> DataFrame:
         "run_id", F.lit(1).alias("line_no"), F.concat_ws("\t", *titles, "fields").alias("line")
     )
 
-    counts = star.facts.groupBy(*GENE).agg(_in_sample_order(F.col("expression_value")))
+    counts = collect_arrays(star.facts.select(*CELL, "expression_value"), GENE, "fields")
+    counts = counts.withColumn("fields", F.col("fields.expression_value").cast("array<string>"))
     rows = counts.join(with_position(star.genes, RUN, ["gene_id"]), list(GENE)).select(
         "run_id",
         (F.col("position") + 1).alias("line_no"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.labels import any_null, pass_if
+from exprlake.packing import count_packed_items, pack
 from exprlake.skew import add_up
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, Star
 
@@ -44,27 +45,26 @@ def _flags(table: DataFrame, *key: Column | str, **conditions: Column) -> DataFr
 
 
 def _fact_tallies(facts: DataFrame) -> DataFrame:
-    """The facts of each key, counted once and then listed under its gene and under its sample."""
-    keys = facts.groupBy(*CELL).agg(
-        F.count("*").alias("facts"),
-        F.count_if(F.col("expression_value") < 0).alias("negative_facts"),
-        F.count_if(any_null(facts.columns)).alias("null_rows"),
-    )
+    """The facts, packed once and then counted under their gene and under their sample."""
+    faults = {"negative_facts": F.col("expression_value") < 0, "null_rows": any_null(facts.columns)}
+    packs = pack(_flags(facts, *CELL, **faults), [*SAMPLE, *faults])
     of_gene, is_keyed = F.col("parent") == "gene", (~any_null(CELL)).cast("long")
-    once = {
-        "sample_id": F.col("sample_id"),
-        "fact_rows": F.col("facts"),
-        "keyed_facts": is_keyed * F.col("facts"),
-        "distinct_keys": is_keyed,
-        "negative_facts": F.col("negative_facts"),
-        "null_rows": F.col("null_rows"),
-    }
-    return keys.withColumn("parent", F.explode(F.lit(list(_PARENTS)))).select(
-        "run_id",
+    # Counts by gene add up, so a large run's stay as spread out as they were read.
+    keys = {name: F.when(of_gene, F.col(name)) for name in ("task", *faults)}
+    keys["sample_id"] = F.when(~of_gene, F.col("sample_id"))
+    sides = packs.withColumn("task", F.spark_partition_id())
+    sides = sides.withColumn("parent", F.explode(F.lit(list(_PARENTS)))).withColumns(keys)
+    counts = count_packed_items(sides, ["run_id", "parent", *keys], "gene_id")
+    entries = F.inline(F.arrays_zip("gene_id", F.col("copies").alias("facts")))
+    return counts.select(*SAMPLE, "parent", *faults, entries).select(
+        *SAMPLE,
         "parent",
         "facts",
         F.when(of_gene, F.col("gene_id")).alias("gene_id"),
-        *(F.when(~of_gene, value).alias(name) for name, value in once.items()),
+        F.when(of_gene, F.col("facts")).alias("fact_rows"),
+        (is_keyed * F.col("facts")).alias("keyed_facts"),
+        is_keyed.alias("distinct_keys"),
+        *((F.col(name) * F.col("facts")).alias(name) for name in faults),
     )
 
 
@@ -84,7 +84,7 @@ def run_tallies(star: Star) -> DataFrame:
     """Per run, every count that the quality checks and the load constraints need, from one scan.
 
     Facts and dimension rows are counted per key side by side instead of being joined, so a hot
-    key shrinks before the shuffle. Only the count of distinct keys shuffles as much as the facts.
+    key shrinks before the shuffle. Distinct keys are counted from arrays of each sample's genes.
     """
     runs, genes, samples, facts = star.by_name().values()
     every = F.lit(True)

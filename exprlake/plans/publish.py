@@ -6,7 +6,7 @@ from exprlake.functions.labels import passed
 from exprlake.operators.export import exportable_runs, matrix_lines, sheet_lines
 from exprlake.operators.summaries import REPORT_ORDER, report_lines, report_texts, run_counts
 from exprlake.plans.gate import gate
-from exprlake.session import checkpoint
+from exprlake.session import checkpoint, write_through
 from exprlake.sinks.files import replace_existing_files, write_text_files
 from exprlake.sources.raw import COUNTS_FILE, SAMPLES_FILE
 from exprlake.sources.tables import Star
@@ -41,8 +41,8 @@ def gate_and_report(star: Star, scripts: DataFrame | None, folder: str) -> DataF
 
 def export_matrices(star: Star, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Write a TSV matrix and its sample sheet for each clean run; return the matrix lines."""
-    clean = star.only(checkpoint(exportable_runs(star)))
-    lines = checkpoint(matrix_lines(clean, dialect))
+    clean = exportable_runs(star)
+    lines = write_through(matrix_lines(clean, dialect))
     write_text_files(lines, COUNTS_FILE, ["line_no"], folder)
     write_text_files(sheet_lines(clean, dialect), SAMPLES_FILE, ["sample_id"], folder)
     return lines

@@ -123,3 +123,8 @@ def test_count_models_shuffle_their_fits_but_no_cells(spark, folder, traffic):
 def test_repeated_keys_are_found_without_shuffling_each_key(spark, folder, traffic):
     result, used = traffic(warehouse.primary_key_violations, spark, folder)
     assert result.empty and used["rows"] < FACTS / 4
+
+
+def test_an_export_shuffles_its_facts_at_most_once(spark, folder, traffic):
+    result, used = traffic(warehouse.export_count_matrix, spark, folder)
+    assert len(result) == RUNS * (GENES + 1) and used["rows"] < FACTS
