@@ -128,3 +128,8 @@ def test_repeated_keys_are_found_without_shuffling_each_key(spark, folder, traff
 def test_an_export_shuffles_its_facts_at_most_once(spark, folder, traffic):
     result, used = traffic(warehouse.export_count_matrix, spark, folder)
     assert len(result) == RUNS * (GENES + 1) and used["rows"] < FACTS
+
+
+def test_reports_shuffle_no_facts(spark, folder, traffic):
+    result, used = traffic(warehouse.run_report, spark, folder)
+    assert result.run_id.nunique() == RUNS and used["rows"] < FACTS / 4
