@@ -133,3 +133,8 @@ def test_an_export_shuffles_its_facts_at_most_once(spark, folder, traffic):
 def test_reports_shuffle_no_facts(spark, folder, traffic):
     result, used = traffic(warehouse.run_report, spark, folder)
     assert result.run_id.nunique() == RUNS and used["rows"] < FACTS / 4
+
+
+def test_a_load_shuffles_facts_only_into_their_buckets(spark, folder, traffic):
+    result, used = traffic(warehouse.load_warehouse, spark, folder)
+    assert result.facts_loaded.sum() == FACTS and used["rows"] < 1.5 * FACTS
