@@ -138,3 +138,10 @@ def test_reports_shuffle_no_facts(spark, folder, traffic):
 def test_a_load_shuffles_facts_only_into_their_buckets(spark, folder, traffic):
     result, used = traffic(warehouse.load_warehouse, spark, folder)
     assert result.facts_loaded.sum() == FACTS and used["rows"] < 1.5 * FACTS
+
+
+def test_gated_reports_shuffle_no_facts(spark, folder, traffic):
+    scripts = [(name, "SELECT 'PASS' AS status") for name in warehouse.GATE_SCRIPTS]
+    table(spark, "check_scripts", scripts).write.parquet(f"{folder}/check_scripts.parquet")
+    result, used = traffic(warehouse.sql_gated_reports, spark, folder)
+    assert result.report.count() == RUNS and used["rows"] < FACTS / 4
