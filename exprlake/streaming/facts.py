@@ -9,7 +9,7 @@ from exprlake.functions.numbers import or_zero
 from exprlake.functions.times import utc_hour_start
 from exprlake.packing import merge_packs, pack
 from exprlake.sinks.table_set import Batch, Table, TableSet
-from exprlake.skew import Lookup, add_up, first_row, splittable_join, stacked
+from exprlake.skew import Lookup, add_up, splittable_join, stacked
 from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, SCHEMAS
 from exprlake.streaming.runner import start_merging
 
@@ -20,6 +20,12 @@ FACTS = {
     "quarantine": Table(f"{SCHEMAS['fact_expression']}, reason string"),
 }
 
+_NEWEST_FIRST = {
+    "written_at": "descending",
+    "expression_value": "descending",
+    "library_name": "ascending",
+}
+
 _HOUR = ("run_id", "window_start")
 _FAULTS = ("null_rows", "negative_rows", "unknown_genes", "unknown_samples")
 
@@ -61,9 +67,9 @@ def upsert_facts(facts: DataFrame, folder: str, every: str | None = None) -> Str
         accepted = rows.where(reason.isNull())
         touched = Lookup.of_keys(accepted, SAMPLE)
         versions = accepted.unionByName(tables.read("facts", among=touched))
-        newest_first = [F.desc("written_at"), F.desc("expression_value"), "library_name"]
+        newest = merge_packs(pack(versions, SAMPLE), SAMPLE, "gene_id", **_NEWEST_FIRST)
         batch.write(
-            facts=first_row(versions, [*SAMPLE, "gene_id"], newest_first),
+            facts=newest.select(*SAMPLE, F.inline(F.arrays_zip("gene_id", *_NEWEST_FIRST))),
             samples=touched.table,
             quarantine=rows.withColumn("reason", reason).where(F.isnotnull("reason")),
         )

@@ -145,3 +145,8 @@ def test_gated_reports_shuffle_no_facts(spark, folder, traffic):
     table(spark, "check_scripts", scripts).write.parquet(f"{folder}/check_scripts.parquet")
     result, used = traffic(warehouse.sql_gated_reports, spark, folder)
     assert result.report.count() == RUNS and used["rows"] < FACTS / 4
+
+
+def test_an_upsert_shuffles_facts_only_into_their_buckets(spark, folder, traffic):
+    result, used = traffic(streams.stream_fact_upsert, spark, folder)
+    assert len(result) == FACTS and used["rows"] < 1.5 * FACTS
