@@ -150,3 +150,8 @@ def test_gated_reports_shuffle_no_facts(spark, folder, traffic):
 def test_an_upsert_shuffles_facts_only_into_their_buckets(spark, folder, traffic):
     result, used = traffic(streams.stream_fact_upsert, spark, folder)
     assert len(result) == FACTS and used["rows"] < 1.5 * FACTS
+
+
+def test_the_gate_shuffles_no_facts(spark, folder, traffic):
+    result, used = traffic(warehouse.quality_gate, spark, folder)
+    assert list(result.status) == RUNS * ["PASS"] and used["rows"] < FACTS / 4
