@@ -155,3 +155,8 @@ def test_an_upsert_shuffles_facts_only_into_their_buckets(spark, folder, traffic
 def test_the_gate_shuffles_no_facts(spark, folder, traffic):
     result, used = traffic(warehouse.quality_gate, spark, folder)
     assert list(result.status) == RUNS * ["PASS"] and used["rows"] < FACTS / 4
+
+
+def test_the_quality_suite_shuffles_no_facts(spark, folder, traffic):
+    result, used = traffic(warehouse.quality_suite, spark, folder)
+    assert list(result.status) == 8 * RUNS * ["PASS"] and used["rows"] < FACTS / 4
