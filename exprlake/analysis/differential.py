@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.significance import two_sided_p, with_q_value
 from exprlake.operators.sample_labels import sample_conditions, sample_groups
-from exprlake.operators.vectors import cells, sequenced_vectors
+from exprlake.operators.vectors import cells, labelled_vectors, sequenced_vectors, within_runs
 from exprlake.session import checkpoint
 from exprlake.skew import salted_join
 from exprlake.sources.tables import GENE, RUN
@@ -17,13 +17,8 @@ _SMALLEST_SQUARED_ERROR = 1e-12
 _SMALLEST_SPREAD = 1e-18
 
 
-def welch_contrasts(facts: DataFrame, samples: DataFrame, control: str = CONTROL) -> DataFrame:
-    """The difference in log CPM between each status and the control of its run and cell type.
-
-    Its ``variance`` and degrees of ``freedom`` are null where the replicates hardly differ.
-    """
-    labelled = cells(sequenced_vectors(facts, sample_conditions(samples)))
-    sides = labelled.groupBy(*GENE, "cell_type", "status").agg(
+def _contrasts(vectors: DataFrame, control: str) -> DataFrame:
+    sides = cells(vectors).groupBy(*GENE, "cell_type", "status").agg(
         F.count("*").alias("n"),
         F.avg("log_cpm").alias("mean"),
         (F.var_samp("log_cpm") / F.count("*")).alias("error"),
@@ -46,6 +41,15 @@ def welch_contrasts(facts: DataFrame, samples: DataFrame, control: str = CONTROL
     )
 
 
+def welch_contrasts(facts: DataFrame, samples: DataFrame, control: str = CONTROL) -> DataFrame:
+    """The difference in log CPM between each status and the control of its run and cell type.
+
+    Its ``variance`` and degrees of ``freedom`` are null where the replicates hardly differ.
+    """
+    labelled = labelled_vectors(facts, sample_conditions(samples))
+    return within_runs(labelled, lambda vectors: _contrasts(vectors, control))
+
+
 def welch_tests(facts: DataFrame, samples: DataFrame, control: str = CONTROL) -> DataFrame:
     """Welch's t-test for each of the :func:`welch_contrasts`, adjusted within its comparison."""
     p_value = two_sided_p(F.col("log2_fold_change") / F.sqrt("variance"), F.col("freedom"))

@@ -160,3 +160,8 @@ def test_the_gate_shuffles_no_facts(spark, folder, traffic):
 def test_the_quality_suite_shuffles_no_facts(spark, folder, traffic):
     result, used = traffic(warehouse.quality_suite, spark, folder)
     assert list(result.status) == 8 * RUNS * ["PASS"] and used["rows"] < FACTS / 4
+
+
+def test_welch_tests_shuffle_no_group_means(spark, folder, traffic):
+    result, used = traffic(expression.differential_expression, spark, folder)
+    assert len(result) == FACTS / 4 and used["rows"] < FACTS / 3
