@@ -43,8 +43,10 @@ def write_curated(
     """Replace the output of the ``examined`` runs with that of the valid ones in ``manifests``."""
     matrices, sheets = matrices.only(manifests), sheets.only(manifests)
     batch = TableSet(manifests.sparkSession, folder, CURATED).begin()
+    # Facts take tens of times the memory of their lines, so only the lines are sorted.
     batch.write(
-        expression=expression_table(matrices),
+        presorted=["expression"],
+        expression=expression_table(matrices.file_by_file()),
         genes=gene_dimension(matrices),
         samples=sample_dimension(sheets),
         manifests=manifests,

@@ -153,6 +153,10 @@ class TsvFiles:
         """Only the files whose key is listed."""
         return replace(self, headers=self.headers.join(files, self.key, "left_semi"))
 
+    def file_by_file(self) -> Self:
+        """The same files, whose :meth:`rows` come in order of key within each task."""
+        return replace(self, headers=self.headers.hint("merge"))
+
     def rows(self, *from_header: Column | str) -> DataFrame:
         """Each row's ``line_no``, ``line`` and ``fields``, with the header's ``width``.
 
