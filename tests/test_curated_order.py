@@ -9,7 +9,7 @@ from exprlake.plans.workflow import Lake
 from tests.builders import deliveries, delivery
 
 
-@pytest.mark.parametrize("job", [Lake.load_changed])
+@pytest.mark.parametrize("job", [Lake.load_changed, Lake.run])
 def test_only_the_warehouse_buckets_sort_facts(spark, out, monkeypatch, job):
     frame, sorts = type(spark.range(0)), []
     sort = frame.sortWithinPartitions
