@@ -9,8 +9,10 @@ from exprlake.operators.vectors import (
     TIE_DECIMALS,
     by_block,
     cells,
+    labelled_vectors,
     sample_vectors,
     sequenced_vectors,
+    within_runs,
 )
 from exprlake.skew import Lookup, salted_join, top_rows
 from exprlake.sources.tables import GENE, RUN, SAMPLE
@@ -34,10 +36,8 @@ def expressed_genes(facts: DataFrame, samples: DataFrame, min_count: int = 10) -
     )
 
 
-def group_summary(facts: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each gene's detection, mean count, and mean and spread of log CPM in each group of a run."""
-    labelled = cells(sequenced_vectors(facts, sample_groups(samples)))
-    return labelled.groupBy("run_id", "group_name", "gene_id").agg(
+def _group_statistics(vectors: DataFrame) -> DataFrame:
+    return cells(vectors).groupBy("run_id", "group_name", "gene_id").agg(
         F.count("*").alias("samples"),
         F.count_if(F.col("reads") > 0).alias("detected_samples"),
         F.avg("reads").alias("mean_count"),
@@ -46,6 +46,11 @@ def group_summary(facts: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def group_summary(facts: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each gene's detection, mean count, and mean and spread of log CPM in each group of a run."""
+    return within_runs(labelled_vectors(facts, sample_groups(samples)), _group_statistics)
+
+
 def most_variable_genes(facts: DataFrame, limit: int = 50) -> DataFrame:
     """The genes whose log CPM varies most between the samples of each run."""
     counts = cells(sequenced_vectors(facts))

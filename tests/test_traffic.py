@@ -165,3 +165,8 @@ def test_the_quality_suite_shuffles_no_facts(spark, folder, traffic):
 def test_welch_tests_shuffle_no_group_means(spark, folder, traffic):
     result, used = traffic(expression.differential_expression, spark, folder)
     assert len(result) == FACTS / 4 and used["rows"] < FACTS / 3
+
+
+def test_group_summaries_are_made_where_their_run_is(spark, folder, traffic):
+    result, used = traffic(expression.group_expression_summary, spark, folder)
+    assert result.samples.sum() == FACTS and used["rows"] < FACTS / 4
