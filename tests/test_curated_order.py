@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from exprlake.plans.workflow import Lake
-from tests.builders import deliveries, delivery
+from tests.builders import MATRIX, SHEET, deliveries, delivery, manifest, raw_layer
 
 
-@pytest.mark.parametrize("job", [Lake.load_changed, Lake.run])
+@pytest.mark.parametrize("job", [Lake.load_changed, Lake.run, Lake.load_raw])
 def test_only_the_warehouse_buckets_sort_facts(spark, out, monkeypatch, job):
     frame, sorts = type(spark.range(0)), []
     sort = frame.sortWithinPartitions
@@ -20,7 +20,11 @@ def test_only_the_warehouse_buckets_sort_facts(spark, out, monkeypatch, job):
         return sort(rows, *keys)
 
     monkeypatch.setattr(frame, "sortWithinPartitions", noted)
-    job(Lake(spark, out), *deliveries(spark, *map(delivery, "dbfaec"))).collect()
+    if job is Lake.load_raw:
+        inputs = [raw_layer(spark, dict.fromkeys("dbfaec", (MATRIX, SHEET, manifest())))]
+    else:
+        inputs = deliveries(spark, *map(delivery, "dbfaec"))
+    job(Lake(spark, out), *inputs).collect()
     assert sorts == [("bucket", "run_id")]
     files = Path(out, "curated", "expression").rglob("*.parquet")
     runs = [pq.ParquetFile(file).read()["run_id"].to_pylist() for file in files]
