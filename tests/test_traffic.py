@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from exprlake import skew
 from exprlake.analysis import neighbours, normalization
+from exprlake.operators.vectors import sample_vectors
 from exprlake.queries import expression, models, streams, warehouse
 from tests.builders import run_rows, star, table
 
@@ -170,3 +171,10 @@ def test_welch_tests_shuffle_no_group_means(spark, folder, traffic):
 def test_group_summaries_are_made_where_their_run_is(spark, folder, traffic):
     result, used = traffic(expression.group_expression_summary, spark, folder)
     assert result.samples.sum() == FACTS and used["rows"] < FACTS / 4
+
+
+def test_vectors_are_gathered_without_a_sorting_aggregate(spark, folder, capsys):
+    vectors = sample_vectors(spark.read.parquet(f"{folder}/fact_expression.parquet"))
+    assert [row.genes for row in vectors.collect()] == RUNS * SAMPLES * [list(range(GENES))]
+    vectors.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
