@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.labels import any_null, pass_if
-from exprlake.packing import count_packed_items, pack
+from exprlake.operators.fact_tallies import fact_tallies
 from exprlake.skew import add_up
-from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, Star
+from exprlake.sources.tables import RUN, Star
 
 # Each check's records checked and records failed, as SQL over a run's tallies.
 CHECKS = {
@@ -22,8 +22,6 @@ CHECKS = {
     "expression_matrix_complete": ("1", "NOT fact_rows <=> try_multiply(gene_rows, sample_rows)"),
 }
 
-_PARENTS = ("gene", "sample")
-
 
 def check_results(checks: Mapping[str, tuple[str, str]]) -> Column:
     """An array of check results in order of name, from SQL for records checked and failed."""
@@ -44,57 +42,20 @@ def _flags(table: DataFrame, *key: Column | str, **conditions: Column) -> DataFr
     return table.select(*key, *(met.cast("long").alias(name) for name, met in conditions.items()))
 
 
-def _fact_tallies(facts: DataFrame) -> DataFrame:
-    """The facts, packed once and then counted under their gene and under their sample."""
-    faults = {"negative_facts": F.col("expression_value") < 0, "null_rows": any_null(facts.columns)}
-    packs = pack(_flags(facts, *CELL, **faults), [*SAMPLE, *faults])
-    of_gene, is_keyed = F.col("parent") == "gene", (~any_null(CELL)).cast("long")
-    # Counts by gene add up, so a large run's stay as spread out as they were read.
-    keys = {name: F.when(of_gene, F.col(name)) for name in ("task", *faults)}
-    keys["sample_id"] = F.when(~of_gene, F.col("sample_id"))
-    sides = packs.withColumn("task", F.spark_partition_id())
-    sides = sides.withColumn("parent", F.explode(F.lit(list(_PARENTS)))).withColumns(keys)
-    counts = count_packed_items(sides, ["run_id", "parent", *keys], "gene_id")
-    entries = F.inline(F.arrays_zip("gene_id", F.col("copies").alias("facts")))
-    return counts.select(*SAMPLE, "parent", *faults, entries).select(
-        *SAMPLE,
-        "parent",
-        "facts",
-        F.when(of_gene, F.col("gene_id")).alias("gene_id"),
-        F.when(of_gene, F.col("facts")).alias("fact_rows"),
-        (is_keyed * F.col("facts")).alias("keyed_facts"),
-        is_keyed.alias("distinct_keys"),
-        *((F.col(name) * F.col("facts")).alias(name) for name in faults),
-    )
-
-
-def _relationships(per_key: DataFrame) -> DataFrame:
-    """What joining facts to each dimension would give, from both row counts per key."""
-    has_key = F.isnotnull("gene_id") | F.isnotnull("sample_id")
-    matches = F.when(has_key, F.col("gene_rows") + F.col("sample_rows")).otherwise(0)
-    columns = {"repeated_parents": F.greatest(matches - 1, F.lit(0))}
-    for parent in _PARENTS:
-        facts = F.when(F.col("parent") == parent, F.col("facts"))
-        columns[f"{parent}_links"] = facts * F.greatest(matches, F.lit(1))
-        columns[f"{parent}_orphans"] = F.when(matches == 0, facts)
-    return per_key.withColumns(columns).drop("parent", "gene_id", "sample_id", "facts")
-
-
 def run_tallies(star: Star) -> DataFrame:
-    """Per run, every count that the quality checks and the load constraints need, from one scan.
+    """Per run, every count that the quality checks and the load constraints need.
 
-    Facts and dimension rows are counted per key side by side instead of being joined, so a hot
-    key shrinks before the shuffle. Distinct keys are counted from arrays of each sample's genes.
+    Facts are scanned once, and counted beside their dimension rows instead of being joined.
     """
-    runs, genes, samples, facts = star.by_name().values()
+    runs, genes, samples, _ = star.by_name().values()
     every = F.lit(True)
-    per_key = add_up(
-        ["parent", *CELL],
-        _fact_tallies(facts),
+    return add_up(
+        RUN,
+        _flags(runs, *RUN, run_rows=every, null_rows=any_null(runs.columns)),
+        fact_tallies(star),
         _flags(
             genes,
-            *GENE,
-            F.lit("gene").alias("parent"),
+            *RUN,
             gene_rows=every,
             null_gene_ids=F.isnull("gene_id"),
             non_positive_lengths=F.col("gene_length") <= 0,
@@ -102,15 +63,12 @@ def run_tallies(star: Star) -> DataFrame:
         ),
         _flags(
             samples,
-            *SAMPLE,
-            F.lit("sample").alias("parent"),
+            *RUN,
             sample_rows=every,
             incomplete_samples=any_null(samples.columns),
             null_rows=any_null(samples.columns),
         ),
     )
-    listed = _flags(runs, *RUN, run_rows=every, null_rows=any_null(runs.columns))
-    return add_up(RUN, listed, _relationships(per_key))
 
 
 def quality_suite(star: Star) -> DataFrame:

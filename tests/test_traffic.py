@@ -178,3 +178,8 @@ def test_vectors_are_gathered_without_a_sorting_aggregate(spark, folder, capsys)
     assert [row.genes for row in vectors.collect()] == RUNS * SAMPLES * [list(range(GENES))]
     vectors.explain()
     assert "ObjectHashAggregate" not in capsys.readouterr().out
+
+
+def test_reports_shuffle_no_row_per_gene(spark, folder, traffic):
+    result, used = traffic(warehouse.run_report, spark, folder)
+    assert result.run_id.nunique() == RUNS and used["rows"] < RUNS * GENES
