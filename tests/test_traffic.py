@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from exprlake import skew
 from exprlake.analysis import neighbours, normalization
 from exprlake.operators.vectors import sample_vectors
+from exprlake.plans import publish
 from exprlake.queries import expression, models, streams, warehouse
+from exprlake.sources.tables import Star
 from tests.builders import run_rows, star, table
 
 RUNS, GENES, SAMPLES = 4, 400, 40
@@ -183,3 +185,12 @@ def test_vectors_are_gathered_without_a_sorting_aggregate(spark, folder, capsys)
 def test_reports_shuffle_no_row_per_gene(spark, folder, traffic):
     result, used = traffic(warehouse.run_report, spark, folder)
     assert result.run_id.nunique() == RUNS and used["rows"] < RUNS * GENES
+
+
+def test_a_gate_with_scripts_shuffles_no_row_per_gene(spark, folder, traffic, out):
+    depth = """SELECT run_id, if(sum(expression_value) > 0, 'PASS', 'FAIL') AS status
+               FROM fact_expression GROUP BY run_id, sample_id"""
+    scripts = table(spark, "check_scripts", [("depth.sql", depth)])
+    result, used = traffic(publish.gate_and_report, Star.read(spark, folder), scripts, out)
+    assert list(result.check_count) == RUNS * [8 + SAMPLES] and result.report.count() == RUNS
+    assert used["rows"] < RUNS * GENES
