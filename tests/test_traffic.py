@@ -194,3 +194,8 @@ def test_a_gate_with_scripts_shuffles_no_row_per_gene(spark, folder, traffic, ou
     result, used = traffic(publish.gate_and_report, Star.read(spark, folder), scripts, out)
     assert list(result.check_count) == RUNS * [8 + SAMPLES] and result.report.count() == RUNS
     assert used["rows"] < RUNS * GENES
+
+
+def test_the_gate_shuffles_no_row_per_gene(spark, folder, traffic):
+    result, used = traffic(warehouse.quality_gate, spark, folder)
+    assert list(result.status) == RUNS * ["PASS"] and used["rows"] < RUNS * GENES / 2
