@@ -199,3 +199,8 @@ def test_a_gate_with_scripts_shuffles_no_row_per_gene(spark, folder, traffic, ou
 def test_the_gate_shuffles_no_row_per_gene(spark, folder, traffic):
     result, used = traffic(warehouse.quality_gate, spark, folder)
     assert list(result.status) == RUNS * ["PASS"] and used["rows"] < RUNS * GENES / 2
+
+
+def test_the_quality_suite_shuffles_no_row_per_gene(spark, folder, traffic):
+    result, used = traffic(warehouse.quality_suite, spark, folder)
+    assert list(result.status) == 8 * RUNS * ["PASS"] and used["rows"] < RUNS * GENES / 2
