@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from exprlake.functions.labels import passed
 from exprlake.session import write_through
-from exprlake.sinks.table_set import Table, TableSet
+from exprlake.sinks.table_set import Batch, Table, TableSet
 from exprlake.skew import Lookup, stacked
 from exprlake.sources.tables import RUN
 
@@ -23,7 +23,9 @@ class Pending(Lookup):
 
     def __init__(self, runs: DataFrame):
         is_fresh = F.col("fresh") if "fresh" in runs.columns else F.lit(False)
-        super().__init__(runs, RUN, fresh=F.count_if(is_fresh))
+        hashes = (F.hex(F.bit_xor(F.xxhash64(F.lit(n), "run_id", "inputs"))) for n in (0, 1))
+        signature = F.concat_ws("_", F.count(F.lit(1)), *hashes)
+        super().__init__(runs, RUN, fresh=F.count_if(is_fresh), signature=signature)
         self.all_fresh = self.totals["fresh"] == self.count
 
 
@@ -76,6 +78,15 @@ def run_pending(
     return results.unionByName(done.withColumn("fresh", F.lit(True)))
 
 
+def saved_for(folder: str, runs: Pending, rows: DataFrame) -> DataFrame:
+    """Save ``rows``, or read those that an earlier attempt saved for the same runs and inputs."""
+    saved = TableSet(rows.sparkSession, folder, {"rows": Table(rows.schema.toDDL())})
+    signature = runs.totals["signature"]
+    earlier = [commit for commit in saved.commits() if commit.endswith(f"-{signature}")]
+    batch = Batch(saved, earlier[-1]) if earlier else saved.publish(signature, rows=rows)
+    return batch.read("rows")
+
+
 def forget(folder: str, runs: Lookup) -> None:
     """Mark the runs as unfinished, so that the stage is done again should they reach it."""
     record = TableSet(runs.table.sparkSession, folder, PROGRESS)

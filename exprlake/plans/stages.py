@@ -20,7 +20,7 @@ from exprlake.plans.curate import read_curated, withdraw_curated, write_curated
 from exprlake.plans.gate import gate, read_quality_results
 from exprlake.plans.ingest import publish_raw
 from exprlake.plans.load import WAREHOUSE, publish_runs, read_warehouse
-from exprlake.plans.progress import Handover, Pending, fingerprint, forget, run_pending
+from exprlake.plans.progress import Handover, Pending, fingerprint, forget, run_pending, saved_for
 from exprlake.plans.publish import REPORT_FILE, withdraw_reports
 from exprlake.plans.validate import Settings, read_headers, validate
 from exprlake.session import checkpoint
@@ -117,12 +117,15 @@ class Stages:
         return self._resume("curate", with_manifest, work, self._curated_from())
 
     def load(self, runs: DataFrame, counted: Handover) -> DataFrame:
-        """Load curated runs; the reason for a failure is the kinds of violation."""
+        """Load curated runs; the reason for a failure is the kinds of violation.
+
+        The tallies are saved first, so a load that was stopped need not count the facts again.
+        """
 
         def work(pending: Pending) -> DataFrame:
             curated = read_curated(self.spark, f"{self.folder}/curated", pending, exactly=False)
-            listed = curated.among(pending)
-            tallies = counted.covering(pending, lambda: checkpoint(run_tallies(listed)))
+            counts, kept = run_tallies(curated.among(pending)), f"{self.folder}/progress/tallies"
+            tallies = counted.covering(pending, lambda: saved_for(kept, pending, counts))
             publish_runs(curated, tallies, f"{self.folder}/warehouse", self.before_publish)
             status, reason = pass_if(meets_constraints()), broken_constraints()
             return tallies.withColumns({"status": status, "reason": reason})
