@@ -1,9 +1,14 @@
 """Each sample's best-correlated partners within its run, found exactly.
 
-A run's samples are dealt into blocks of bounded size. A task multiplies two blocks and keeps only
-the best partners of each sample, so pairs never become rows and no run has to fit into a task.
+A run's samples are dealt into a few panels of bounded size. A task compares two panels, block by
+block, and keeps only the best partners of each sample. So pairs never become rows, no run has to
+fit into a task, and a sample is copied once per panel instead of once per block.
 """
 
+from itertools import combinations_with_replacement, product
+from math import ceil
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,13 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprlake.functions.arrays import dense_log_cpm, flat
-from exprlake.operators.vectors import TIE_DECIMALS, content_digest, run_shapes, sample_vectors
+from exprlake.operators.vectors import TIE_DECIMALS, content_digest, sample_vectors
 from exprlake.session import checkpoint
 from exprlake.skew import Lookup, salted_join, top_rows
 from exprlake.sources.tables import RUN, SAMPLE
 
 MIN_SHARED_GENES = 3
 _BLOCK_CELLS = 2_000_000
+_PANEL_CELLS = 6_000_000
+
+# What a sample costs by itself, in cells, so that very short samples fill a panel too.
+_SAMPLE_CELLS = 20
+
+# A run gets up to this many panels just to occupy more tasks; further ones only to save memory.
+_PARALLEL_PANELS = 4
+
+# Ranks below every correlation.
+_NO_SCORE = -2.0
 
 # Below this share of its sum of squares, a variance from sums has lost too many digits.
 _CANCELLATION = 1e-4
@@ -54,59 +69,106 @@ def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     return shared.astype(np.int64), correlation.clip(-1, 1)
 
 
-def _best(
-    block: pa.Table, others: pa.Table, shared: np.ndarray, correlation: np.ndarray, limit: int
-) -> pa.Table:
-    """``others`` is sorted by id, so taking the first maximum gives ties to the smallest."""
-    score = correlation.round(TIE_DECIMALS)
-    remaining, chosen = np.nan_to_num(score, nan=-2), np.zeros(score.shape, bool)
-    for _ in range(min(limit, len(others))):
-        best = np.arange(len(block)), remaining.argmax(axis=1)
-        chosen[best], remaining[best] = True, -2
-    rows, columns = np.nonzero(chosen & np.isfinite(score))
-    return pa.table(
-        {
-            "run_id": block["run_id"].take(rows),
-            "sample_id": block["sample_id"].take(rows),
-            "other_sample_id": others["sample_id"].take(columns),
-            "shared_genes": shared[rows, columns],
-            "correlation": correlation[rows, columns],
-            "score": score[rows, columns],
+class _Block:
+    """Some ``rows`` of a tile, in order of sample id, and their best partners so far."""
+
+    def __init__(self, tile: pa.Table, rows: np.ndarray, genes: np.ndarray, limit: int):
+        self.tile, self.rows, self.genes = tile, rows, genes
+        self.best = {
+            "score": np.full((len(rows), limit), _NO_SCORE),
+            "other": np.zeros((len(rows), limit), np.int64),
+            "shared_genes": np.zeros((len(rows), limit), np.int64),
+            "correlation": np.zeros((len(rows), limit)),
         }
-    )
+        # Where no cell is absent, a correlation is the product of two centred unit vectors.
+        self.units, vectors = None, tile.take(rows)
+        if len(flat(vectors["genes"])) == len(rows) * len(genes):
+            matrix = dense_log_cpm(vectors, genes)
+            matrix -= matrix.min(axis=1, keepdims=True)
+            matrix -= matrix.mean(axis=1, keepdims=True)
+            with np.errstate(invalid="ignore"):
+                self.units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    def correlate(self, other: Self) -> tuple[np.ndarray, np.ndarray]:
+        """The shared genes and the correlation of every sample here with every one there."""
+        if self.units is None or other.units is None:
+            sides = (_centred(self.tile.take(side.rows), self.genes) for side in (self, other))
+            return _correlate(*sides)
+        correlation = self.units @ other.units.T
+        return np.broadcast_to(len(self.genes), correlation.shape), correlation
+
+    def offer(
+        self, others: np.ndarray, shared: np.ndarray, correlation: np.ndarray, places: np.ndarray
+    ) -> None:
+        """Keep the best of the partners so far and ``others``; ties go to the first by place."""
+        limit, highest = self.best["score"].shape[1], np.fmax.reduce(correlation, axis=1)
+        rows = np.flatnonzero(highest.round(TIE_DECIMALS) >= self.best["score"][:, -1])
+        remaining = np.fmax(correlation[rows].round(TIE_DECIMALS), _NO_SCORE)
+        found = {name: [values[rows]] for name, values in self.best.items()}
+        for _ in range(min(limit, len(others))):
+            columns = remaining.argmax(axis=1)
+            found["score"].append(remaining[np.arange(len(rows)), columns])
+            found["other"].append(others[columns])
+            found["shared_genes"].append(shared[rows, columns])
+            found["correlation"].append(correlation[rows, columns].clip(-1, 1))
+            remaining[np.arange(len(rows)), columns] = _NO_SCORE
+        found = {name: np.column_stack(values) for name, values in found.items()}
+        order = np.lexsort((places[found["other"]], -found["score"]))[:, :limit]
+        for name, values in found.items():
+            self.best[name][rows] = np.take_along_axis(values, order, axis=1)
+
+    def partners(self) -> pa.Table:
+        """One row per sample and partner."""
+        rows, columns = np.nonzero(self.best["score"] > _NO_SCORE)
+        found = {name: values[rows, columns] for name, values in self.best.items()}
+        ids = {name: self.tile[name].take(self.rows[rows]) for name in SAMPLE}
+        ids["other_sample_id"] = self.tile["sample_id"].take(found.pop("other"))
+        return pa.table(ids | found)
+
+
+def _search(tile: pa.Table, limit: int, block_samples: int) -> pa.Table:
+    """The best partners in the opposite panel, or in their own if the tile has just one."""
+    tile = tile.combine_chunks()
+    genes = np.sort(pc.unique(pc.list_flatten(tile["genes"])))
+    by_id = np.asarray(pc.sort_indices(tile["sample_id"]), np.int64)
+    places, size = np.argsort(by_id), min(block_samples, ceil(_BLOCK_CELLS / len(genes)))
+    has_gaps = np.asarray(pc.list_value_length(tile["genes"])) < len(genes)
+
+    def blocks_of(side: str) -> list[_Block]:
+        rows = np.flatnonzero(pc.equal(tile["panel"], tile[side]))
+        rows = rows[np.argsort(has_gaps[rows], kind="stable")]
+        pieces = (rows[start : start + size] for start in range(0, len(rows), size))
+        return [_Block(tile, by_id[np.sort(places[piece])], genes, limit) for piece in pieces]
+
+    is_alone = tile["low"][0] == tile["high"][0]
+    low, high = blocks_of("low"), [] if is_alone else blocks_of("high")
+    for left, right in combinations_with_replacement(low, 2) if is_alone else product(low, high):
+        shared, correlation = left.correlate(right)
+        if left is right:
+            np.fill_diagonal(correlation, np.nan)
+        else:
+            right.offer(left.rows, shared.T, correlation.T, places)
+        left.offer(right.rows, shared, correlation, places)
+    return pa.concat_tables(block.partners() for block in low + high)
 
 
 def _partners(vectors: DataFrame, limit: int, block_samples: int) -> DataFrame:
-    """Search each pair of a run's blocks once, for the samples on both of its sides."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("sample_id")
-        genes = np.unique(flat(tile["genes"]))
-        low, high = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
-        shared, correlation = _correlate(_centred(low, genes), _centred(high, genes))
-        if tile["low"][0] == tile["high"][0]:
-            np.fill_diagonal(correlation, np.nan)
-            return _best(low, high, shared, correlation, limit)
-        return pa.concat_tables(
-            [
-                _best(low, high, shared, correlation, limit),
-                _best(high, low, shared.T, correlation.T, limit),
-            ]
-        )
-
-    per_block = F.least(F.lit(block_samples), F.ceil(_BLOCK_CELLS / F.col("gene_count")))
-    blocks = F.ceil(F.col("sample_count") / per_block).alias("blocks")
-    runs = run_shapes(vectors).select("run_id", blocks)
+    """Search each pair of a run's panels once, for the samples on both of its sides."""
+    to_fit = F.ceil(F.sum(F.size("genes") + _SAMPLE_CELLS) / _PANEL_CELLS)
+    to_spread = F.least(F.ceil(F.count("*") / block_samples), F.lit(_PARALLEL_PANELS))
+    runs = vectors.groupBy("run_id").agg(F.greatest(to_fit, to_spread).alias("panels"))
     tiles = (
-        salted_join(vectors, runs, RUN, ["sample_id"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("sample_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        Lookup(runs.where("panels > 1"), RUN)
+        .join(vectors, "left", ["sample_id"])
+        .fillna({"panels": 1})
+        .withColumn("panel", F.pmod(F.xxhash64("sample_id"), "panels"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
+        .withColumns({"low": F.least("panel", "other"), "high": F.greatest("panel", "other")})
     )
     partners = tiles.groupBy("run_id", "low", "high").applyInArrow(
-        search,
-        "run_id string, sample_id string, other_sample_id string, shared_genes long, "
-        "correlation double, score double",
+        lambda tile: _search(tile, limit, block_samples),
+        "run_id string, sample_id string, other_sample_id string, score double, "
+        "shared_genes long, correlation double",
     )
     return top_rows(partners, SAMPLE, [F.desc("score"), "other_sample_id"], limit)
 

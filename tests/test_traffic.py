@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exprlake import skew
-from exprlake.analysis import neighbours, normalization
+from exprlake.analysis import correlation, neighbours, normalization
 from exprlake.operators.vectors import sample_vectors
 from exprlake.plans import publish
 from exprlake.queries import expression, models, streams, warehouse
@@ -204,3 +204,17 @@ def test_the_gate_shuffles_no_row_per_gene(spark, folder, traffic):
 def test_the_quality_suite_shuffles_no_row_per_gene(spark, folder, traffic):
     result, used = traffic(warehouse.quality_suite, spark, folder)
     assert list(result.status) == 8 * RUNS * ["PASS"] and used["rows"] < RUNS * GENES / 2
+
+
+def test_correlation_copies_a_sample_per_panel_instead_of_per_block(spark, traffic):
+    counts = np.random.default_rng(0).integers(1, 500, (200, 12))
+    cells = [("run", gene, f"S{n:03}", int(count)) for (n, gene), count in np.ndenumerate(counts)]
+    schema = "run_id string, gene_id long, sample_id string, expression_value long"
+    result, used = traffic(correlation.best_correlated, table(spark, schema, cells), 3, 8)
+
+    exact = np.corrcoef(np.log2(1 + 1e6 * counts / counts.sum(axis=1, keepdims=True)))
+    best = np.argsort(-exact, axis=1)[:, 1:4]
+    result = result.sort_values(["sample_id", "rank"])
+    assert list(result.other_sample_id) == [f"S{n:03}" for n in best.ravel()]
+    assert list(result.correlation) == pytest.approx(np.take_along_axis(exact, best, 1).ravel())
+    assert used["rows"] < 25 * len(counts)
