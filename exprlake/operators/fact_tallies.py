@@ -1,137 +1,229 @@
-"""Facts counted by key and matched with their dimensions, without a row per gene or fact.
+"""Facts counted by key and matched with their dimensions, without a row per gene, sample or fact.
 
-Each task sums up a chunk of facts as *packs*: the genes of each sample, and each run's facts per
-gene. Dimension rows are packed under the same keys, so one shuffle brings both together.
+Each task sums up a chunk of rows as one *tile* per run: the distinct genes and samples with their
+counts, and the filled cells of that matrix as ranges. A full matrix is a single range. One shuffle
+brings a run's tiles together, whatever the order of the rows. A large run is cut by sample into
+*parts* of about a million facts, which are merged apart from each other.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from exprlake.functions.arrays import flat, owners
+from exprlake import packing
+from exprlake.functions.arrays import Lists, flat
 from exprlake.functions.labels import any_null
-from exprlake.packing import map_chunks, pack, pack_table, sorted_pack_merger
+from exprlake.packing import key_starts, map_chunks, sorted_merger
 from exprlake.skew import stacked
-from exprlake.sources.tables import CELL, GENE, RUN, SAMPLE, Star
+from exprlake.sources.tables import CELL, GENE, SAMPLE, Star
 
-# A pack's ``kind`` is the dimension that it is matched with, or the fault that it counts.
 _PARENTS = ("gene", "sample")
-_FAULTS = ("negative_facts", "null_rows")
-_KEYS = ("run_id", "kind", "sample_id")
-
-# Null ``copies`` stand for one of each gene.
-_PACKS = "run_id string, kind string, sample_id string, gene_id array<long>, copies array<long>"
+_KEYS = ("run_id", "part")
+_SUMS = ("keyed_facts", "negative_facts", "null_rows")
+_CHUNKS_PER_PART = 4
+
+# Cells are numbered sample by sample. ``size`` is the number of cells and ids that a tile holds.
+_TILES = (
+    "run_id string, part long, size long, starts array<long>, lengths array<long>, "
+    "gene_id array<long>, gene_facts array<long>, gene_copies array<long>, "
+    "sample_id array<string>, sample_facts array<long>, sample_copies array<long>, "
+) + ", ".join(f"{name} long" for name in _SUMS)
 _TALLIES = (
-    "run_id string, kind string, facts long, links long, orphans long, repeated_parents long, "
-    "keyed_facts long, distinct_keys long"
-)
+    "run_id string, repeated_parents long, distinct_keys long, fact_rows long, "
+    "gene_links long, sample_links long, gene_orphans long, sample_orphans long, "
+) + ", ".join(f"{name} long" for name in _SUMS)
 
 
-def _by_gene(samples: pa.Table) -> pa.Table:
-    """From packs of samples, each run's distinct genes with their ``copies``."""
-    runs = samples["run_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    genes = samples["gene_id"]
-    facts = pa.table({"run": runs.indices.take(owners(genes)), "gene_id": pc.list_flatten(genes)})
-    counts = facts.group_by(["run", "gene_id"], use_threads=False).aggregate([([], "count_all")])
-    packs = pack_table(counts.rename_columns({"count_all": "copies"}), ["run"])
-    return packs.append_column("run_id", runs.dictionary.take(packs["run"]))
+def _table_maker(ddl: str) -> Callable[[dict], pa.Table]:
+    """Turns columns by name into a table of this schema, in which the others are null."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
+    def as_table(columns: dict) -> pa.Table:
+        nulls = {field.name: pa.nulls(len(columns["run_id"]), field.type) for field in schema}
+        return pa.table(nulls | columns).cast(schema)
 
-def _fact_packs(facts: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_PACKS))
+    return as_table
 
-    def of_kind(kind: str, packs: pa.Table) -> pa.Table:
-        columns = {field.name: pa.nulls(len(packs), field.type) for field in schema}
-        columns |= dict(zip(packs.column_names, packs.columns), kind=pa.repeat(kind, len(packs)))
-        return pa.table(columns).select(schema.names).cast(schema)
 
-    def sum_up(chunk: pa.Table) -> pa.Table:
-        samples = pack_table(chunk.select(CELL), SAMPLE)
-        packs = [of_kind("sample", samples), of_kind("gene", _by_gene(samples))]
-        for fault in _FAULTS:
-            if pc.any(chunk[fault]).as_py():
-                faulty = pack_table(chunk.select(CELL).filter(chunk[fault]), SAMPLE)
-                packs.append(of_kind(fault, _by_gene(faulty)))
-        return pa.concat_tables(packs)
-
-    faults = F.col("expression_value") < 0, any_null(facts.columns)
-    flags = (fault.alias(name) for name, fault in zip(_FAULTS, faults))
-    return map_chunks(facts.select(*CELL, *flags), sum_up, _PACKS)
-
-
-def _dimension_packs(star: Star) -> DataFrame:
-    genes = pack(star.genes.select(*GENE), RUN).withColumn("kind", F.lit("gene"))
-    samples = star.samples.selectExpr(*SAMPLE, "'sample' AS kind", "array(bigint(NULL)) AS gene_id")
-    return stacked(genes, samples).withColumn("is_parent", F.lit(True))
-
-
-def _with_counts(packs: pa.RecordBatch) -> pa.RecordBatch:
-    """Spell out how many ``facts`` and dimension rows (``parents``) each gene stands for."""
-    owner = owners(packs["gene_id"])
-    copies = np.ones(len(owner), np.int64)
-    copies[np.asarray(packs["copies"].is_valid())[owner]] = flat(packs["copies"])
-    parents = copies * np.asarray(packs["is_parent"].fill_null(False))[owner]
-    offsets = np.searchsorted(owner, np.arange(len(packs) + 1))
-    counts = (pa.ListArray.from_arrays(offsets, values) for values in (copies - parents, parents))
-    kept = {name: packs[name] for name in (*_KEYS, "gene_id")}
-    return pa.record_batch(kept | dict(zip(("facts", "parents"), counts)))
-
-
-def _tally(packs: pa.Table) -> pa.Table:
-    """What joining facts to their dimension would give, from one merged pack per key."""
-    owner, facts, parents = owners(packs["gene_id"]), flat(packs["facts"]), flat(packs["parents"])
-    starts = np.searchsorted(owner, np.arange(len(packs)))
-
-    def per_pack(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts, dtype=np.int64)
-
-    has_gene = np.asarray(pc.list_flatten(packs["gene_id"]).is_valid())
-    has_run, has_sample = (np.asarray(packs[name].is_valid()) for name in SAMPLE)
-    gene_matches, sample_matches = parents * has_gene, per_pack(parents) * has_sample
-    matches = gene_matches + sample_matches[owner]
-    repeats = per_pack(np.maximum(gene_matches - 1, 0)) + np.maximum(sample_matches - 1, 0)
-    return pa.table(
-        {
-            "run_id": packs["run_id"],
-            "kind": packs["kind"],
-            "facts": per_pack(facts),
-            "links": per_pack(facts * np.maximum(matches, 1)),
-            "orphans": per_pack(facts * (matches == 0)),
-            "repeated_parents": repeats,
-            "keyed_facts": per_pack(facts * has_gene) * (has_run & has_sample),
-            "distinct_keys": per_pack(has_gene) * (has_run & has_sample),
+def _ranks(values: pa.ChunkedArray | np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each value's place among the distinct ones, and those in order. Null counts as one."""
+    whole = pa.array(values) if isinstance(values, np.ndarray) else values.combine_chunks()
+    encoded = whole.dictionary_encode(null_encoding="encode")
+    order = np.asarray(pc.sort_indices(encoded.dictionary))
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.arange(len(order))
+    return ranks[np.asarray(encoded.indices)], encoded.dictionary.take(order)
+
+
+def _sums(owner: np.ndarray, values: np.ndarray | pa.ChunkedArray | int, count: int) -> np.ndarray:
+    sums = np.zeros(count, np.int64)
+    np.add.at(sums, owner, np.asarray(values, np.int64))
+    return sums
+
+
+def _sizes(lists: Lists) -> np.ndarray:
+    return np.asarray(pc.list_value_length(lists).fill_null(0), np.int64)
+
+
+class _Axis:
+    """The distinct ``ids`` of each ``owner`` in a row, and the ``place`` of every id given."""
+
+    def __init__(self, owner: np.ndarray, ids: pa.ChunkedArray | np.ndarray, owners: int):
+        ranks, distinct = _ranks(ids)
+        self.place, pairs = _ranks(owner * len(distinct) + ranks)
+        self.owner, ranks = np.divmod(np.asarray(pairs), len(distinct))
+        self.ids = distinct.take(ranks)
+        self.offsets = np.searchsorted(self.owner, np.arange(owners + 1))
+
+    def columns(self, parent: str, **counts: np.ndarray | int) -> dict[str, pa.Array]:
+        """The ids as a list per owner, and beside them some counts added up by id."""
+        sums = {name: _sums(self.place, values, len(self.ids)) for name, values in counts.items()}
+        return {
+            f"{parent}_{name}": pa.ListArray.from_arrays(self.offsets, values)
+            for name, values in {"id": self.ids, **sums}.items()
         }
-    )
 
 
-def _of_kind(kind: str, count: str, name: str) -> Column:
-    return F.when(F.col("kind") == kind, F.col(count)).alias(name)
+def _ranges(genes: _Axis, samples: _Axis, gene: np.ndarray, sample: np.ndarray) -> dict:
+    """The distinct cells as ranges. ``gene`` and ``sample`` pick them from the axes' given ids."""
+    heights, widths, tile = np.diff(genes.offsets), np.diff(samples.offsets), samples.owner
+    # One unused number after each tile keeps a range from running on into the next.
+    firsts = np.append(0, np.cumsum(heights * widths + 1))
+    tops = firsts[tile] + (np.arange(len(tile)) - samples.offsets[tile]) * heights[tile]
+    cells = np.sort((tops - genes.offsets[tile])[samples.place[sample]] + genes.place[gene])
+    starts = cells[np.diff(cells, prepend=-2) > 1]
+    lengths = cells[np.diff(cells, append=firsts[-1]) > 1] - starts + 1
+    offsets = np.searchsorted(starts, firsts)
+    owner = np.repeat(np.arange(len(heights)), np.diff(offsets))
+    return {
+        "starts": pa.ListArray.from_arrays(offsets, starts - firsts[owner]),
+        "lengths": pa.ListArray.from_arrays(offsets, lengths),
+        "size": heights + widths + _sums(owner, lengths, len(heights)),
+    }
+
+
+def _cells(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each filled cell, where its gene and its sample are among those of all the tiles."""
+    starts, lengths = flat(tiles["starts"]), flat(tiles["lengths"])
+    tile = np.repeat(np.repeat(np.arange(len(tiles)), _sizes(tiles["starts"])), lengths)
+    cells = np.arange(len(tile)) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    heights, widths = _sizes(tiles["gene_id"]), _sizes(tiles["sample_id"])
+    sample, gene = np.divmod(cells, heights[tile])
+    return gene + (np.cumsum(heights) - heights)[tile], sample + (np.cumsum(widths) - widths)[tile]
+
+
+def _large_runs(star: Star, limit: int) -> pa.Table:
+    """The number of ``parts`` of each run with more than ``limit`` facts."""
+    sizes = star.sizes
+    if sizes is None:
+        sizes = star.facts.groupBy("run_id").agg(F.count("*").alias("expression_rows"))
+    runs = sizes.select("run_id", F.ceil(F.col("expression_rows") / limit).alias("parts"))
+    large = [run.asDict() for run in runs.where("parts > 1").collect()]
+    return pa.Table.from_pylist(large, to_arrow_schema(runs.schema))
+
+
+def _tiles(rows: DataFrame, large: pa.Table, limit: int) -> DataFrame:
+    """Facts or the rows of one dimension as tiles. Genes go to every part of their run."""
+    as_table = _table_maker(_TILES)
+    parents = [parent for parent in _PARENTS if f"{parent}_id" in rows.columns]
+    flags = [name for name in _SUMS if name in rows.columns]
+
+    def sum_up(chunk: pa.Table) -> pa.Table:
+        run, runs = _ranks(chunk["run_id"])
+        counts = np.asarray(large["parts"].take(pc.index_in(runs, large["run_id"])).fill_null(1))
+        part = counts[run] - 1
+        if "sample" in parents and part.any():
+            sample, names = _ranks(chunk["sample_id"].cast(pa.binary()))
+            part = np.array([zlib.crc32(name or b"") for name in names.to_pylist()])[sample]
+            part %= counts[run]
+        parts = _Axis(run, part, len(runs))
+        tile, count = parts.place, len(parts.ids)
+        tiles = {"run_id": runs.take(parts.owner), "part": parts.ids}
+        tiles |= {name: _sums(tile, chunk[name].fill_null(False), count) for name in flags}
+        axes = [_Axis(tile, chunk[f"{parent}_id"], count) for parent in parents]
+        if len(axes) == 1:
+            tiles |= axes[0].columns(parents[0], copies=1)
+            return as_table(tiles | {"size": np.diff(axes[0].offsets)})
+        for parent, axis in zip(parents, axes):
+            tiles |= axis.columns(parent, facts=1)
+        keyed = np.asarray(chunk["keyed_facts"])
+        return as_table(tiles | _ranges(*axes, keyed, keyed))
+
+    tiles = map_chunks(rows, sum_up, _TILES, limit)
+    if "sample" in parents:
+        return tiles
+    return tiles.withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
+
+
+def _merge(tiles: pa.Table) -> dict:
+    """One tile for each part of a run, from tiles that are sorted by both."""
+    is_first = key_starts(tiles, _KEYS)
+    tile, count, axes = np.cumsum(is_first) - 1, is_first.sum(), []
+    merged = {name: tiles[name].filter(is_first) for name in _KEYS}
+    merged |= {name: _sums(tile, tiles[name].fill_null(0), count) for name in _SUMS}
+    for parent in _PARENTS:
+        ids = tiles[f"{parent}_id"]
+        sizes = _sizes(ids)
+        counts = {name: np.zeros(sizes.sum(), np.int64) for name in ("facts", "copies")}
+        for name, values in counts.items():
+            given = tiles[f"{parent}_{name}"]
+            values[np.repeat(np.asarray(given.is_valid()), sizes)] = flat(given)
+        axes.append(_Axis(np.repeat(tile, sizes), pc.list_flatten(ids), count))
+        merged |= axes[-1].columns(parent, **counts)
+    return merged | _ranges(*axes, *_cells(tiles))
+
+
+def _tally(tiles: pa.RecordBatch) -> dict:
+    """What joining facts to their dimensions would give, from merged tiles."""
+
+    def per_tile(lists: str, values: np.ndarray) -> np.ndarray:
+        return _sums(np.repeat(np.arange(len(tiles)), _sizes(tiles[lists])), values, len(tiles))
+
+    tallies, repeats = {name: tiles[name] for name in ("run_id", *_SUMS)}, {}
+    for parent in _PARENTS:
+        ids, facts = f"{parent}_id", flat(tiles[f"{parent}_facts"])
+        has_id = np.asarray(pc.list_flatten(tiles[ids]).is_valid())
+        matches = flat(tiles[f"{parent}_copies"]) * has_id
+        tallies[f"{parent}_links"] = per_tile(ids, facts * np.maximum(matches, 1))
+        tallies[f"{parent}_orphans"] = per_tile(ids, facts * (matches == 0))
+        repeats[parent] = per_tile(ids, np.maximum(matches - 1, 0))
+    return tallies | {
+        "fact_rows": per_tile("gene_facts", flat(tiles["gene_facts"])),
+        "distinct_keys": per_tile("lengths", flat(tiles["lengths"])),
+        # Every part has all genes of its run, so only the first one counts their repeats.
+        "repeated_parents": repeats["sample"] + repeats["gene"] * (np.asarray(tiles["part"]) == 0),
+    }
 
 
 def fact_tallies(star: Star) -> DataFrame:
-    """Counts of facts, their faults, keys, links and orphans, in rows to be added up by run."""
-    merge = sorted_pack_merger(_KEYS, "gene_id", sums=("facts", "parents"))
+    """Counts of facts, their faults, keys, links and orphans, in rows to be added up by run.
+
+    The star's ``sizes`` decide which runs are cut into parts, and never change a count. If it has
+    none, the call itself reads the facts' ``run_id`` column.
+    """
+    limit = _CHUNKS_PER_PART * packing.CHUNK_ROWS
+    as_tiles, as_tallies = _table_maker(_TILES), _table_maker(_TALLIES)
+    merge = sorted_merger(lambda tiles: as_tiles(_merge(tiles)), "size", limit)
 
     def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for merged in merge(map(_with_counts, batches)):
+        for merged in merge(batches):
             if len(merged):
-                yield from _tally(pa.table(merged)).to_batches()
-
-    packs = stacked(_fact_packs(star.facts), _dimension_packs(star))
-    in_order = packs.repartition(*_KEYS).sortWithinPartitions(*_KEYS)
-    return in_order.mapInArrow(tally_all, _TALLIES).select(
-        "run_id",
-        "repeated_parents",
-        "keyed_facts",
-        "distinct_keys",
-        _of_kind("gene", "facts", "fact_rows"),
-        *(_of_kind(fault, "facts", fault) for fault in _FAULTS),
-        *(_of_kind(parent, "links", f"{parent}_links") for parent in _PARENTS),
-        *(_of_kind(parent, "orphans", f"{parent}_orphans") for parent in _PARENTS),
+                yield from as_tallies(_tally(merged)).to_batches()
+
+    facts = star.facts.select(
+        *CELL,
+        (~any_null(CELL)).alias("keyed_facts"),
+        (F.col("expression_value") < 0).alias("negative_facts"),
+        any_null(star.facts.columns).alias("null_rows"),
     )
+    large = _large_runs(star, limit)
+    tables = facts, star.genes.select(*GENE), star.samples.select(*SAMPLE)
+    tiles = stacked(*(_tiles(rows, large, limit) for rows in tables))
+    return tiles.repartition(*_KEYS).sortWithinPartitions(*_KEYS).mapInArrow(tally_all, _TALLIES)

@@ -45,7 +45,7 @@ def _flags(table: DataFrame, *key: Column | str, **conditions: Column) -> DataFr
 def run_tallies(star: Star) -> DataFrame:
     """Per run, every count that the quality checks and the load constraints need.
 
-    Facts are scanned once, and counted beside their dimension rows instead of being joined.
+    Whole facts are scanned once, and counted beside their dimension rows instead of being joined.
     """
     runs, genes, samples, _ = star.by_name().values()
     every = F.lit(True)

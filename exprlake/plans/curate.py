@@ -100,9 +100,9 @@ def read_curated(
     spark: SparkSession, folder: str, runs: Lookup | None = None, exactly: bool = True
 ) -> Star:
     """The curated runs in warehouse form: run records from the manifests, and stamped facts."""
-    manifests, genes, samples, expression = TableSet(spark, folder, CURATED).read_together(
-        *_DATASETS, among=runs, exactly=exactly
+    manifests, genes, samples, expression, sizes = TableSet(spark, folder, CURATED).read_together(
+        *_DATASETS, "summaries", among=runs, exactly=exactly
     )
     moment = now()
     facts = expression.withColumn("written_at", moment)
-    return Star(run_records(manifests, moment), genes, samples, facts)
+    return Star(run_records(manifests, moment), genes, samples, facts, sizes)

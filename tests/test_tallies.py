@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from exprlake import packing
+from exprlake.operators.fact_tallies import fact_tallies
 from exprlake.operators.quality import run_tallies
 from exprlake.sources.tables import Star
-from tests.builders import at, by_key, facts, table
+from tests.builders import at, by_key, facts, rows_of, table
 
 
 @pytest.mark.parametrize("chunk", [1, 7, 1000])
@@ -43,3 +45,28 @@ def test_tallies_of_null_and_repeated_keys(spark, monkeypatch, chunk):
             expected[f"{parent}_orphans"] = sum(cell[place] not in listed for cell in own)
             expected["repeated_parents"] += listed.total() - len(listed)
         assert {name: tallies[name] for name in expected} == dict(expected)
+
+
+def _one_run(spark, genes: list, samples: list[str]) -> Star:
+    """A run with a fact for each gene and sample, dealt to three tasks."""
+    return Star(
+        table(spark, "dim_run", [("a", "study", "1", "c", "s", at(0))]),
+        table(spark, "dim_gene", [("a", gene, 900) for gene in genes]),
+        table(spark, "dim_sample", [("a", name, "f", "t", "s", "t.s") for name in samples]),
+        facts(spark, [("a", gene, name, 5) for gene in genes for name in samples]).repartition(3),
+    )
+
+
+def test_a_large_run_is_merged_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK_ROWS", 100)
+    parts = fact_tallies(_one_run(spark, [*range(9), 0], [f"S{n}" for n in range(400)])).toPandas()
+    assert parts.fact_rows.sum() == 4000 and parts.fact_rows.max() < 800
+    assert (parts.distinct_keys.sum(), parts.repeated_parents.sum()) == (3600, 1)
+    assert (parts.gene_links.sum(), parts.gene_orphans.sum()) == (4800, 0)
+
+
+@pytest.mark.parametrize("sizes", [[], [("a", None)], [("a", 10**7), ("a", 10**8), ("b", 10**7)]])
+def test_wrong_sizes_change_no_count(spark, sizes):
+    run = _one_run(spark, [1, 2, 2, None], ["A", "B", "B", None])
+    sized = replace(run, sizes=table(spark, "run_id string, expression_rows long", sizes))
+    assert rows_of(run_tallies(sized)) == rows_of(run_tallies(run))

@@ -13,6 +13,7 @@ from exprlake.analysis import correlation, neighbours, normalization
 from exprlake.operators.vectors import sample_vectors
 from exprlake.plans import publish
 from exprlake.queries import expression, models, streams, warehouse
+from exprlake.session import checkpoint
 from exprlake.sources.tables import Star
 from tests.builders import run_rows, star, table
 
@@ -218,3 +219,18 @@ def test_correlation_copies_a_sample_per_panel_instead_of_per_block(spark, traff
     assert list(result.other_sample_id) == [f"S{n:03}" for n in best.ravel()]
     assert list(result.correlation) == pytest.approx(np.take_along_axis(exact, best, 1).ravel())
     assert used["rows"] < 25 * len(counts)
+
+
+def test_gated_reports_shuffle_no_row_per_sample_of_scattered_facts(spark, traffic, out):
+    rows, genes, samples = run_rows("wide"), range(6), [f"S{n}" for n in range(1000)]
+    moment = rows["dim_run"][0][-1]
+    rows["dim_gene"] = [("wide", gene, 1500) for gene in genes]
+    rows["dim_sample"] = [("wide", name, "f", "t", "s", "t.s") for name in samples]
+    rows["fact_expression"] = [("wide", g, name, "f", 5, moment) for g in genes for name in samples]
+    filled = "SELECT if(count(*) = 6000, 'PASS', 'FAIL') AS status FROM fact_expression"
+    scripts = table(spark, "check_scripts", [("filled.sql", filled)])
+    wide = star(spark, rows)
+    scattered = Star(wide.runs, wide.genes, wide.samples, checkpoint(wide.facts.repartition(6)))
+    result, used = traffic(publish.gate_and_report, scattered, scripts, out)
+    assert list(result.status) == ["PASS"] and "Expression rows: **6,000**" in result.report[0]
+    assert used["rows"] < len(samples) / 4
