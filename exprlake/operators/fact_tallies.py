@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from exprlake import packing
 from exprlake.functions.arrays import Lists, flat
 from exprlake.functions.labels import any_null
+from exprlake.functions.short_numbers import restore, shorten
 from exprlake.packing import key_starts, map_chunks, sorted_merger
 from exprlake.skew import stacked
 from exprlake.sources.tables import CELL, GENE, SAMPLE, Star
@@ -30,11 +31,16 @@ _SUMS = ("keyed_facts", "negative_facts", "null_rows")
 _CHUNKS_PER_PART = 4
 
 # Cells are numbered sample by sample. ``size`` is the number of cells and ids that a tile holds.
-_TILES = (
-    "run_id string, part long, size long, starts array<long>, lengths array<long>, "
-    "gene_id array<long>, gene_facts array<long>, gene_copies array<long>, "
-    "sample_id array<string>, sample_facts array<long>, sample_copies array<long>, "
-) + ", ".join(f"{name} long" for name in _SUMS)
+# Lists of numbers travel shortened, since scattered facts need several numbers each.
+_ASCENDING = ("gene_id", "starts")
+_NUMBERS = (*_ASCENDING, "lengths", "gene_facts", "gene_copies", "sample_facts", "sample_copies")
+_TILES = ", ".join(
+    [
+        "run_id string, part long, size long, sample_id array<string>",
+        *(f"{name} array<byte>" for name in _NUMBERS),
+        *(f"{name} long" for name in _SUMS),
+    ]
+)
 _TALLIES = (
     "run_id string, repeated_parents long, distinct_keys long, fact_rows long, "
     "gene_links long, sample_links long, gene_orphans long, sample_orphans long, "
@@ -42,16 +48,24 @@ _TALLIES = (
 
 
 def _table_maker(ddl: str) -> Callable[[dict], pa.Table]:
-    """Turns columns by name into a table of this schema, in which the others are null."""
+    """Turns named columns into a table of this schema: lists shortened, absent columns null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def as_table(columns: dict) -> pa.Table:
         nulls = {field.name: pa.nulls(len(columns["run_id"]), field.type) for field in schema}
-        return pa.table(nulls | columns).cast(schema)
+        lists = columns.keys() & _NUMBERS
+        short = {name: shorten(columns[name], name in _ASCENDING) for name in lists}
+        return pa.table(nulls | columns | short).cast(schema)
 
     return as_table
 
 
+def _restored(tiles: pa.Table) -> pa.Table:
+    """Tiles with their lists of numbers in full."""
+    full = {name: restore(tiles[name].combine_chunks(), name in _ASCENDING) for name in _NUMBERS}
+    return pa.table(dict(zip(tiles.column_names, tiles.columns)) | full)
+
+
 def _ranks(values: pa.ChunkedArray | np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Each value's place among the distinct ones, and those in order. Null counts as one."""
     whole = pa.array(values) if isinstance(values, np.ndarray) else values.combine_chunks()
@@ -180,7 +194,7 @@ def _merge(tiles: pa.Table) -> dict:
     return merged | _ranges(*axes, *_cells(tiles))
 
 
-def _tally(tiles: pa.RecordBatch) -> dict:
+def _tally(tiles: pa.Table) -> dict:
     """What joining facts to their dimensions would give, from merged tiles."""
 
     def per_tile(lists: str, values: np.ndarray) -> np.ndarray:
@@ -210,12 +224,12 @@ def fact_tallies(star: Star) -> DataFrame:
     """
     limit = _CHUNKS_PER_PART * packing.CHUNK_ROWS
     as_tiles, as_tallies = _table_maker(_TILES), _table_maker(_TALLIES)
-    merge = sorted_merger(lambda tiles: as_tiles(_merge(tiles)), "size", limit)
+    merge = sorted_merger(lambda tiles: as_tiles(_merge(_restored(tiles))), "size", limit)
 
     def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for merged in merge(batches):
             if len(merged):
-                yield from as_tallies(_tally(merged)).to_batches()
+                yield from as_tallies(_tally(_restored(pa.table(merged)))).to_batches()
 
     facts = star.facts.select(
         *CELL,

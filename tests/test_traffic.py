@@ -45,7 +45,7 @@ def folder(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def traffic(spark, tmp_path, monkeypatch, configure):
-    """Run a job without broadcasts. Gives its result, and its shuffled rows and task seconds."""
+    """Run a job without broadcasts. Gives its result, shuffled rows and bytes, and task seconds."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
@@ -70,6 +70,7 @@ def traffic(spark, tmp_path, monkeypatch, configure):
         for line in (tmp_path / name).read_text().splitlines():
             if task := json.loads(line).get("Task Metrics"):
                 totals["rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 totals["seconds"] += task["Executor CPU Time"] / 1e9
         assert totals["rows"]
         return result, totals
@@ -234,3 +235,11 @@ def test_gated_reports_shuffle_no_row_per_sample_of_scattered_facts(spark, traff
     result, used = traffic(publish.gate_and_report, scattered, scripts, out)
     assert list(result.status) == ["PASS"] and "Expression rows: **6,000**" in result.report[0]
     assert used["rows"] < len(samples) / 4
+
+
+def test_the_gate_shuffles_few_bytes_per_scattered_fact(spark, folder, traffic, tmp_path):
+    for name, rows in Star.read(spark, folder).by_name().items():
+        dealt = rows.repartition(4, *rows.columns) if name == "fact_expression" else rows
+        dealt.write.parquet(f"{tmp_path}/{name}.parquet")
+    result, used = traffic(warehouse.quality_gate, spark, str(tmp_path))
+    assert list(result.status) == RUNS * ["PASS"] and used["bytes"] < 2 * FACTS
