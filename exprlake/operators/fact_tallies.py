@@ -27,7 +27,7 @@ from exprlake.sources.tables import CELL, GENE, SAMPLE, Star
 
 _PARENTS = ("gene", "sample")
 _KEYS = ("run_id", "part")
-_SUMS = ("keyed_facts", "negative_facts", "null_rows")
+_SUMS = ("keyed_facts", "negative_facts", "non_positive_lengths", "incomplete_samples", "null_rows")
 _CHUNKS_PER_PART = 4
 
 # Cells are numbered sample by sample. ``size`` is the number of cells and ids that a tile holds.
@@ -44,6 +44,7 @@ _TILES = ", ".join(
 _TALLIES = (
     "run_id string, repeated_parents long, distinct_keys long, fact_rows long, "
     "gene_links long, sample_links long, gene_orphans long, sample_orphans long, "
+    "gene_rows long, sample_rows long, null_gene_ids long, "
 ) + ", ".join(f"{name} long" for name in _SUMS)
 
 
@@ -144,7 +145,10 @@ def _large_runs(star: Star, limit: int) -> pa.Table:
 
 
 def _tiles(rows: DataFrame, large: pa.Table, limit: int) -> DataFrame:
-    """Facts or the rows of one dimension as tiles. Genes go to every part of their run."""
+    """Facts or the rows of one dimension as tiles, with their flags added up.
+
+    Genes go to every part of their run, but count as rows only in the first.
+    """
     as_table = _table_maker(_TILES)
     parents = [parent for parent in _PARENTS if f"{parent}_id" in rows.columns]
     flags = [name for name in _SUMS if name in rows.columns]
@@ -152,7 +156,7 @@ def _tiles(rows: DataFrame, large: pa.Table, limit: int) -> DataFrame:
     def sum_up(chunk: pa.Table) -> pa.Table:
         run, runs = _ranks(chunk["run_id"])
         counts = np.asarray(large["parts"].take(pc.index_in(runs, large["run_id"])).fill_null(1))
-        part = counts[run] - 1
+        part = counts[run] - 1  # Genes get the last, and are copied to those before it below.
         if "sample" in parents and part.any():
             sample, names = _ranks(chunk["sample_id"].cast(pa.binary()))
             part = np.array([zlib.crc32(name or b"") for name in names.to_pylist()])[sample]
@@ -173,7 +177,8 @@ def _tiles(rows: DataFrame, large: pa.Table, limit: int) -> DataFrame:
     tiles = map_chunks(rows, sum_up, _TILES, limit)
     if "sample" in parents:
         return tiles
-    return tiles.withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
+    copies = tiles.withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
+    return copies.withColumns({name: F.when(F.col("part") == 0, F.col(name)) for name in flags})
 
 
 def _merge(tiles: pa.Table) -> dict:
@@ -200,24 +205,26 @@ def _tally(tiles: pa.Table) -> dict:
     def per_tile(lists: str, values: np.ndarray) -> np.ndarray:
         return _sums(np.repeat(np.arange(len(tiles)), _sizes(tiles[lists])), values, len(tiles))
 
-    tallies, repeats = {name: tiles[name] for name in ("run_id", *_SUMS)}, {}
-    for parent in _PARENTS:
-        ids, facts = f"{parent}_id", flat(tiles[f"{parent}_facts"])
-        has_id = np.asarray(pc.list_flatten(tiles[ids]).is_valid())
-        matches = flat(tiles[f"{parent}_copies"]) * has_id
+    tallies, repeats, nulls = {name: tiles[name] for name in ("run_id", *_SUMS)}, {}, {}
+    for parent, is_original in (("gene", np.asarray(tiles["part"]) == 0), ("sample", True)):
+        ids = f"{parent}_id"
+        facts, copies = flat(tiles[f"{parent}_facts"]), flat(tiles[f"{parent}_copies"])
+        matches = copies * np.asarray(pc.list_flatten(tiles[ids]).is_valid())
         tallies[f"{parent}_links"] = per_tile(ids, facts * np.maximum(matches, 1))
         tallies[f"{parent}_orphans"] = per_tile(ids, facts * (matches == 0))
-        repeats[parent] = per_tile(ids, np.maximum(matches - 1, 0))
+        tallies[f"{parent}_rows"] = per_tile(ids, copies) * is_original
+        repeats[parent] = per_tile(ids, np.maximum(matches - 1, 0)) * is_original
+        nulls[parent] = per_tile(ids, copies - matches) * is_original
     return tallies | {
         "fact_rows": per_tile("gene_facts", flat(tiles["gene_facts"])),
         "distinct_keys": per_tile("lengths", flat(tiles["lengths"])),
-        # Every part has all genes of its run, so only the first one counts their repeats.
-        "repeated_parents": repeats["sample"] + repeats["gene"] * (np.asarray(tiles["part"]) == 0),
+        "repeated_parents": repeats["gene"] + repeats["sample"],
+        "null_gene_ids": nulls["gene"],
     }
 
 
 def fact_tallies(star: Star) -> DataFrame:
-    """Counts of facts, their faults, keys, links and orphans, in rows to be added up by run.
+    """Counts of facts and dimension rows, their faults, keys and links, to be added up by run.
 
     The star's ``sizes`` decide which runs are cut into parts, and never change a count. If it has
     none, the call itself reads the facts' ``run_id`` column.
@@ -237,7 +244,15 @@ def fact_tallies(star: Star) -> DataFrame:
         (F.col("expression_value") < 0).alias("negative_facts"),
         any_null(star.facts.columns).alias("null_rows"),
     )
+    genes = star.genes.select(
+        *GENE,
+        (F.col("gene_length") <= 0).alias("non_positive_lengths"),
+        any_null(star.genes.columns).alias("null_rows"),
+    )
+    incomplete = any_null(star.samples.columns)
+    samples = star.samples.select(
+        *SAMPLE, incomplete.alias("incomplete_samples"), incomplete.alias("null_rows")
+    )
     large = _large_runs(star, limit)
-    tables = facts, star.genes.select(*GENE), star.samples.select(*SAMPLE)
-    tiles = stacked(*(_tiles(rows, large, limit) for rows in tables))
+    tiles = stacked(*(_tiles(rows, large, limit) for rows in (facts, genes, samples)))
     return tiles.repartition(*_KEYS).sortWithinPartitions(*_KEYS).mapInArrow(tally_all, _TALLIES)

@@ -38,37 +38,15 @@ def check_results(checks: Mapping[str, tuple[str, str]]) -> Column:
     return F.array(*results)
 
 
-def _flags(table: DataFrame, *key: Column | str, **conditions: Column) -> DataFrame:
-    return table.select(*key, *(met.cast("long").alias(name) for name, met in conditions.items()))
-
-
 def run_tallies(star: Star) -> DataFrame:
     """Per run, every count that the quality checks and the load constraints need.
 
-    Whole facts are scanned once, and counted beside their dimension rows instead of being joined.
+    Whole rows are scanned once, and facts are counted beside their dimension rows instead of
+    being joined.
     """
-    runs, genes, samples, _ = star.by_name().values()
-    every = F.lit(True)
-    return add_up(
-        RUN,
-        _flags(runs, *RUN, run_rows=every, null_rows=any_null(runs.columns)),
-        fact_tallies(star),
-        _flags(
-            genes,
-            *RUN,
-            gene_rows=every,
-            null_gene_ids=F.isnull("gene_id"),
-            non_positive_lengths=F.col("gene_length") <= 0,
-            null_rows=any_null(genes.columns),
-        ),
-        _flags(
-            samples,
-            *RUN,
-            sample_rows=every,
-            incomplete_samples=any_null(samples.columns),
-            null_rows=any_null(samples.columns),
-        ),
-    )
+    incomplete = any_null(star.runs.columns).cast("long")
+    runs = star.runs.select(*RUN, F.lit(1).alias("run_rows"), incomplete.alias("null_rows"))
+    return add_up(RUN, runs, fact_tallies(star))
 
 
 def quality_suite(star: Star) -> DataFrame:

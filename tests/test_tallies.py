@@ -70,3 +70,12 @@ def test_wrong_sizes_change_no_count(spark, sizes):
     run = _one_run(spark, [1, 2, 2, None], ["A", "B", "B", None])
     sized = replace(run, sizes=table(spark, "run_id string, expression_rows long", sizes))
     assert rows_of(run_tallies(sized)) == rows_of(run_tallies(run))
+
+
+def test_faulty_dimension_rows_of_a_run_in_parts_count_once(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK_ROWS", 1)
+    genes = table(spark, "dim_gene", [("a", 1, 0), ("a", 1, None), *2 * [("a", None, -5)]])
+    run = replace(_one_run(spark, [1, 2, 3], ["A", "B", "B", "C", None]), genes=genes)
+    expected = {"gene_rows": 4, "null_gene_ids": 2, "non_positive_lengths": 3}
+    expected |= {"sample_rows": 5, "incomplete_samples": 1, "null_rows": 7, "repeated_parents": 2}
+    assert run_tallies(run).select(*expected).first().asDict() == expected

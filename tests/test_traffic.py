@@ -243,3 +243,10 @@ def test_the_gate_shuffles_few_bytes_per_scattered_fact(spark, folder, traffic,
         dealt.write.parquet(f"{tmp_path}/{name}.parquet")
     result, used = traffic(warehouse.quality_gate, spark, str(tmp_path))
     assert list(result.status) == RUNS * ["PASS"] and used["bytes"] < 2 * FACTS
+
+
+def test_the_quality_suite_reads_and_shuffles_each_dimension_once(spark, folder, traffic, capsys):
+    warehouse.quality_suite(spark, folder).explain()
+    assert capsys.readouterr().out.count("FileScan") == 4
+    result, used = traffic(warehouse.quality_suite, spark, folder)
+    assert list(result.status) == 8 * RUNS * ["PASS"] and used["bytes"] < FACTS / 4
